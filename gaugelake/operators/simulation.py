@@ -1,0 +1,76 @@
+"""Test data: a fleet's ordinary readings, and faults planted in any readings with their labels kept."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gaugelake.functions.draws import choice, uniform
+from gaugelake.functions.times import HOUR, MINUTE, date_text, hour_text, shift, slot_start
+from gaugelake.operators.reshape import finite_metrics
+from gaugelake.schemas import METRIC_NAMES, METRICS, READING
+
+# What a faulty sensor multiplies its value by: two sizes of drop and two of spike.
+SPIKE_FACTORS = (0.2, 0.3, 3.0, 3.5)
+
+# Lowest value, highest value and decimal places of each metric on a healthy device.
+NORMAL_RANGES = {"temp_c": (20.0, 28.0, 2), "humidity_pc": (35.0, 65.0, 2), "vibration_g": (0.1, 3.0, 3)}
+
+
+def numbered_fleet(spark: SparkSession, devices: int, sites: Sequence[str]) -> DataFrame:
+    """Devices ``dev-000``, ``dev-001`` and so on, dealt out over ``sites``."""
+    site = F.get(F.lit(list(sites)), (F.col("id") % len(sites)).cast("int"))
+    return spark.range(devices).select(F.format_string("dev-%03d", "id").alias("device_id"), site.alias("location"))
+
+
+def synthetic_readings(fleet: DataFrame, batch_time: Column | datetime, per_device: int = 40, seed: int = 42) -> DataFrame:
+    """One healthy reading per device for each of the last ``per_device`` minutes before the batch hour."""
+    ago = F.explode(F.sequence(F.lit(1), F.lit(per_device)))
+    event_time = shift(slot_start(F.lit(batch_time), HOUR), -F.col("ago") * MINUTE)
+    timed = fleet.withColumn("ago", ago).withColumn("event_time", event_time)
+    identity = F.xxhash64("device_id", "event_time")
+    values = {
+        name: F.round(low + (high - low) * uniform(seed, name, identity), places)
+        for name, (low, high, places) in NORMAL_RANGES.items()
+    }
+    return timed.withColumns(values).select(*READING)
+
+
+def _with_originals(readings: DataFrame) -> DataFrame:
+    originals = {f"orig_{metric.suffix}": F.col(metric.name) for metric in METRICS}
+    return finite_metrics(readings).select(*READING).withColumns(originals | {"identity": F.xxhash64(*READING)})
+
+
+def inject_spikes(readings: DataFrame, rate: float = 0.03, seed: int = 42) -> DataFrame:
+    """Multiply a share ``rate`` of the values by a fault factor. ``orig_*`` and ``factor_*`` say what was done."""
+    factors, values = {}, {}
+    for metric in METRICS:
+        value, factor = F.col(metric.name), f"factor_{metric.suffix}"
+        picked = value.isNotNull() & (uniform(seed, f"spike/{metric.name}", F.col("identity")) < rate)
+        factors[factor] = F.when(picked, choice(SPIKE_FACTORS, uniform(seed, factor, F.col("identity"))))
+        values[metric.name] = F.coalesce(F.round(value * F.col(factor), 2), value)
+    return _with_originals(readings).withColumns(factors).withColumns(values).drop("identity")
+
+
+def mask_missing(readings: DataFrame, rate: float = 0.02, seed: int = 42) -> DataFrame:
+    """Blank a share ``rate`` of the values, each metric on its own. ``orig_*`` keep what was there."""
+    kept = {name: F.when(uniform(seed, f"mask/{name}", F.col("identity")) >= rate, F.col(name)) for name in METRIC_NAMES}
+    return _with_originals(readings).withColumns(kept).drop("identity")
+
+
+def as_raw(readings: DataFrame, batch_time: Column | datetime) -> DataFrame:
+    """Typed readings as the text a device would send, filed under the hour of ``batch_time``."""
+    clock = F.unix_seconds("event_time")
+    time = F.format_string(
+        "%sT%s:%02d:%02d",
+        date_text("event_time"),
+        hour_text("event_time"),
+        F.floor(F.pmod(clock, F.lit(HOUR)) / MINUTE),
+        F.pmod(clock, F.lit(MINUTE)),
+    )
+    text = {name: F.col(name).cast("string") for name in METRIC_NAMES}
+    batch = {"dt": date_text(F.lit(batch_time)), "hour": hour_text(F.lit(batch_time))}
+    return readings.select(*READING).withColumns({"event_time": time} | text | batch)
