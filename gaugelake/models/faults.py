@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.models import normal
 from gaugelake.runtime import checkpoint
-from gaugelake.schemas import METRICS, ddl
+from gaugelake.schemas import METRICS
+
+INTERCEPT = "intercept"
 
 
 def _features() -> dict[str, Column]:
@@ -40,38 +41,35 @@ def _ramp(value: Column, start: float, end: float) -> Column:
 
 @dataclass(frozen=True)
 class FaultClassifier:
-    """The devices' normal behaviour, and a logistic regression on a reading's departures from it."""
+    """The devices' normal behaviour, and the weights of a logistic regression on departures from it."""
 
     context: DataFrame
-    pipeline: PipelineModel
+    weights: Mapping[str, float]
 
     @classmethod
     def train(cls, reviews: DataFrame, history: DataFrame) -> FaultClassifier:
         """Learn from the reviews that have a verdict. ``history`` only supplies what is normal."""
         context, features = normal.fit(history), _features()
         decided = normal.with_residuals(reviews.where(F.col("is_fault").isNotNull()), context)
-        columns = (value.alias(name) for name, value in features.items())
-        examples = decided.select(*columns, F.col("is_fault").cast("double").alias("label"))
+        examples = decided.select(F.array(*features.values()).alias("features"), F.col("is_fault").cast("long").alias("label"))
         # One featureless example of each verdict keeps the fit defined when the reviews lack either.
-        blank = (F.lit(0.0).alias(name) for name in features)
-        prior = reviews.sparkSession.range(0, 2, 1, 1).select(*blank, F.col("id").cast("double").alias("label"))
-        stages = [
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-            LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4),
-        ]
-        return cls(context, Pipeline(stages=stages).fit(checkpoint(examples.unionByName(prior))))
+        prior = reviews.sparkSession.range(0, 2, 1, 1).select(F.lit([0.0] * len(features)), "id")
+        training = checkpoint(examples.union(prior)).withColumn("features", array_to_vector("features"))
+        fitted = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
+        return cls(context, dict(zip(features, map(float, fitted.coefficients))) | {INTERCEPT: float(fitted.intercept)})
 
     def predict(self, readings: DataFrame) -> DataFrame:
         """The readings with a ``fault_score`` from 0 to 1, and ``predicted_fault`` from one half up."""
-        scored = self.pipeline.transform(normal.with_residuals(readings, self.context).withColumns(_features()))
-        probability = vector_to_array("probability")[1]
-        return scored.select(*readings.columns, probability.alias("fault_score"), (probability >= 0.5).alias("predicted_fault"))
+        log_odds = sum((self.weights[name] * value for name, value in _features().items()), F.lit(self.weights[INTERCEPT]))
+        scored = normal.with_residuals(readings, self.context).select(*readings.columns, (1 / (1 + F.exp(-log_odds))).alias("fault_score"))
+        return scored.withColumn("predicted_fault", F.col("fault_score") >= 0.5)
 
     def save(self, path: str) -> None:
-        """Store the classifier in a folder that must be new."""
+        """Store the classifier as two Parquet tables in a folder that must be new."""
+        weights = F.struct(*(F.lit(weight).alias(name) for name, weight in self.weights.items()))
         self.context.write.parquet(f"{path}/context")
-        self.pipeline.save(f"{path}/pipeline")
+        self.context.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(weights))).write.parquet(f"{path}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FaultClassifier:
-        return cls(spark.read.schema(ddl(normal.MODEL)).parquet(f"{path}/context"), PipelineModel.load(f"{path}/pipeline"))
+        return cls(spark.read.parquet(f"{path}/context"), spark.read.parquet(f"{path}/weights").first().asDict())

@@ -19,7 +19,7 @@ BELIEVABLE_DEGREES = 8.0
 
 def _inputs() -> Inputs:
     """The normal temperature at the reading's time, and the measured one's believable departure from it."""
-    usual = F.coalesce(normal.expected(TEMPERATURE), F.lit(0.0))
+    usual = F.coalesce(predict(F.col("temp_c_cycle"), normal.time_of_day()), F.lit(0.0))
     departure = F.col("temp_c") - usual
     return Inputs(usual, F.when(F.abs(departure) <= BELIEVABLE_DEGREES, departure).otherwise(0.0))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.times import DAY
 from gaugelake.models.planes import PLANE, Inputs, fit_planes, predict, with_planes
 from gaugelake.operators.quantiles import quantiles
-from gaugelake.operators.reshape import finite_metrics
+from gaugelake.operators.reshape import computed_once, finite_metrics
 from gaugelake.operators.skew import lookup
 from gaugelake.schemas import METRICS, READING, Metric
 
@@ -69,21 +69,18 @@ def updated(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy("device_id").agg(*newest)
 
 
-def expected(metric: Metric) -> Column:
-    """The normal value of a metric at a row's time, for rows that have their planes."""
-    return predict(F.col(f"{metric.name}_cycle"), time_of_day())
-
-
 def with_residuals(readings: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``expected_<metric>`` and, as each metric's score, the distance from it in spreads; 0 where unknown."""
-    rows = with_planes(finite_metrics(readings), model).withColumns({f"expected_{m.name}": expected(m) for m in METRICS})
+    clock = time_of_day()
+    levels = {f"expected_{metric.name}": predict(F.col(f"{metric.name}_cycle"), clock) for metric in METRICS}
+    rows = with_planes(finite_metrics(readings), model).withColumns(levels)
 
     def residual(metric: Metric) -> Column:
         level = F.col(f"expected_{metric.name}")
         spread = F.greatest(F.col(f"{metric.name}_cycle.spread"), F.abs(level) * SMALLEST_SPREAD, F.lit(1e-9))
         return F.coalesce((F.col(metric.name) - level) / spread, F.lit(0.0))
 
-    return rows.withColumns({metric.score: residual(metric) for metric in METRICS})
+    return computed_once(rows, **{metric.score: residual(metric) for metric in METRICS})
 
 
 def outlier_scores(readings: DataFrame, model: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ with a row per device, and a row with no device id for those it has never seen.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.operators.reshape import computed_once
 from gaugelake.operators.skew import lookup
 from gaugelake.runtime import checkpoint
 
@@ -21,12 +22,10 @@ PLANE = "struct<intercept: double, first: double, second: double, spread: double
 # Values beyond this are transmission errors, and their squares would swamp the fleet's sums.
 LARGEST_VALUE = 1e6
 
-# The inputs are a and b, the target is y.
+# The sums that are kept of the inputs a and b and of the target y.
 _PRODUCTS = ("aa", "ab", "bb", "ay", "by", "yy")
 _SUMS = ("n", "a", "b", "y", *_PRODUCTS)
 
-Number = TypeVar("Number", Column, float)
-
 
 class Inputs(NamedTuple):
     """The two inputs of a regression, which must never be null."""
@@ -40,82 +39,76 @@ def fit_planes(rows: DataFrame, targets: Mapping[str, Column], inputs: Inputs, r
 
     ``ridge`` is the weight of the fleet's slopes, in the units of the inputs' summed squares.
     """
-    terms = rows.select(
-        "device_id",
-        inputs.first.alias("a"),
-        inputs.second.alias("b"),
-        *(F.when(F.abs(target) < LARGEST_VALUE, target).alias(name) for name, target in targets.items()),
+    devices = checkpoint(_device_sums(rows, targets, inputs))
+    fleet = devices.groupBy("target").agg(*(F.expr(f"sum(`{key}`) AS `{key}`") for key in _SUMS))
+
+    # The fleet's slopes come from the variation within devices, so differences in level do not tilt them.
+    within = _centred(devices).groupBy("target").agg(*(F.expr(f"sum(`{key}`) AS `{key}`") for key in ("n", *_PRODUCTS)))
+    priors = _solved(within.selectExpr("*", "0D AS prior_first", "0D AS prior_second"), ridge).selectExpr(
+        "target", "first AS prior_first", "second AS prior_second", "greatest(error / n, 1e-18) AS noise"
     )
-    devices = checkpoint(terms.groupBy("device_id").agg(*map(_sums, targets)))
-    totals = devices.agg(*map(_fleet_sums, targets)).first()
-
-    planes, fleet = [], []
-    for name in targets:
-        sums = totals[name].asDict()
-        if sums["n"] is None:
-            planes.append(F.lit(None).cast(PLANE).alias(name))
-            fleet.append(planes[-1])
-            continue
-        within = {product: sums[f"within_{product}"] for product in _PRODUCTS}
-        slopes = _slopes(within, (0.0, 0.0), ridge)
-        noise = max(_squared_error(within, slopes), 0.0) / sums["n"]
-        own = {key: F.col(name)[key] for key in _SUMS}
-        planes.append(F.when(own["n"].isNotNull(), _plane(own, slopes, noise, ridge)).alias(name))
-        fleet.append(_plane(sums, slopes, noise, ridge).alias(name))
-    unseen = rows.sparkSession.range(1).select(F.lit(None).cast("string").alias("device_id"), *fleet)
-    return devices.select("device_id", *planes).unionByName(unseen)
+    # The priors have one row per target.
+    sums = devices.unionByName(fleet, allowMissingColumns=True).join(F.broadcast(priors), "target")
+
+    # Spreads differ by factors between devices, so the fleet's counts as two more values on a log scale.
+    variance = "exp(((n - 1) * ln(greatest(error / greatest(n - 1, 1), noise / 1e4)) + 2 * ln(noise)) / (n + 1))"
+    plane = f"struct((y - first * a - second * b) / n AS intercept, first, second, sqrt({variance}) AS spread)"
+    planes = _solved(_tempered(_centred(sums)), ridge).selectExpr("device_id", "target", f"{plane} AS plane")
+    picks = (F.expr(f"max(if(target = '{name}', plane, NULL)) AS {name}") for name in targets)
+    return checkpoint(planes.groupBy("device_id").agg(*picks))
 
 
 def with_planes(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Each row with its device's planes, or the fleet's where the device has none."""
-    names = [name for name in model.columns if name != "device_id"]
     fleet = model.where(F.col("device_id").isNull()).first()
-    joined = lookup(rows, model, ["device_id"])
-    return joined.withColumns({name: F.coalesce(name, _literal(fleet and fleet[name])) for name in names})
 
+    def fallback(name: str) -> Column:
+        return (F.struct(*map(F.lit, fleet[name])) if fleet and fleet[name] else F.lit(None)).cast(PLANE)
 
-def predict(plane: Column, inputs: Inputs) -> Column:
-    return plane["intercept"] + plane["first"] * inputs.first + plane["second"] * inputs.second
+    names = [name for name in model.columns if name != "device_id"]
+    return lookup(rows, model, ["device_id"]).withColumns({name: F.coalesce(name, fallback(name)) for name in names})
 
 
-def _literal(plane: tuple[float, ...] | None) -> Column:
-    return (F.lit(None) if plane is None else F.struct(*map(F.lit, plane))).cast(PLANE)
+def predict(plane: Column, inputs: Inputs) -> Column:
+    return plane["intercept"] + plane["first"] * inputs.first + plane["second"] * inputs.second
 
 
-def _sums(target: str) -> Column:
-    factors = {"n": "1D", "a": "a", "b": "b", "y": target}
-    sums = (f"sum(if({target} IS NULL, NULL, {' * '.join(factors[f] for f in key)})) AS `{key}`" for key in _SUMS)
-    return F.expr(f"struct({', '.join(sums)})").alias(target)
+def _device_sums(rows: DataFrame, targets: Mapping[str, Column], inputs: Inputs) -> DataFrame:
+    """One row per device and target that has values, with the sums named in ``_SUMS``."""
 
+    def sums_of(target: str) -> str:
+        factors = {"n": "1D", "a": "a", "b": "b", "y": target}
+        products = {key: " * ".join(factors[letter] for letter in key) for key in _SUMS}
+        sums = (f"sum(if({target} IS NULL, NULL, {product})) AS `{key}`" for key, product in products.items())
+        return f"struct('{target}' AS target, {', '.join(sums)})"
 
-def _fleet_sums(target: str) -> Column:
-    """The devices' sums added up, and likewise their products taken around each device's own means."""
-    plain = (f"sum({target}.`{key}`) AS `{key}`" for key in _SUMS)
-    within = (f"sum({target}.`{p}` - {target}.{p[0]} * {target}.{p[1]} / {target}.n) AS within_{p}" for p in _PRODUCTS)
-    return F.expr(f"struct({', '.join([*plain, *within])})").alias(target)
+    believable = (F.when(F.abs(target) < LARGEST_VALUE, target).alias(name) for name, target in targets.items())
+    terms = rows.select("device_id", inputs.first.alias("a"), inputs.second.alias("b"), *believable)
+    wide = terms.groupBy("device_id").agg(F.expr(f"array({', '.join(map(sums_of, targets))}) AS sums"))
+    return wide.select("device_id", F.inline("sums")).where("n > 0")
 
 
-def _slopes(centred: Mapping[str, Number], prior: tuple[float, float], ridge: float) -> tuple[Number, Number]:
-    aa, ab, bb = centred["aa"] + ridge, centred["ab"], centred["bb"] + ridge
-    ay, by = centred["ay"] + ridge * prior[0], centred["by"] + ridge * prior[1]
-    determinant = aa * bb - ab * ab
-    return (ay * bb - by * ab) / determinant, (by * aa - ay * ab) / determinant
+def _centred(sums: DataFrame) -> DataFrame:
+    """Take the sums of products around the row's own means."""
+    return sums.withColumns({pair: F.expr(f"`{pair}` - {pair[0]} * {pair[1]} / n") for pair in _PRODUCTS})
 
 
-def _squared_error(centred: Mapping[str, Number], slopes: tuple[Number, Number]) -> Number:
-    first, second = slopes
-    explained = first * (2 * centred["ay"] - first * centred["aa"] - 2 * second * centred["ab"])
-    return centred["yy"] - explained - second * (2 * centred["by"] - second * centred["bb"])
+def _tempered(centred: DataFrame) -> DataFrame:
+    """Scale the prior slopes down where they would predict more variation than a device, say a frozen one, has."""
+    predicted = "prior_first * (prior_first * aa + 2 * prior_second * ab) + prior_second * prior_second * bb"
+    share = F.expr(f"if(n > 2, sqrt(least(greatest(yy, 0) / nullif(abs({predicted}), 0), 1)), 1)")
+    scaled = {name: F.col(name) * F.col("share") for name in ("prior_first", "prior_second")}
+    return computed_once(centred, share=share).withColumns(scaled)
 
 
-def _plane(sums: Mapping[str, Number], prior: tuple[float, float], noise: float, ridge: float) -> Column:
-    """The spread counts the fleet's ``noise`` as two more values, so it is defined for a single reading."""
-    centred = {p: sums[p] - sums[p[0]] * sums[p[1]] / sums["n"] for p in _PRODUCTS}
-    first, second = _slopes(centred, prior, ridge)
-    variance = (_squared_error(centred, (first, second)) + 2 * noise) / (sums["n"] + 1)
-    return F.struct(
-        F.lit((sums["y"] - first * sums["a"] - second * sums["b"]) / sums["n"]).alias("intercept"),
-        F.lit(first).alias("first"),
-        F.lit(second).alias("second"),
-        F.sqrt(F.greatest(F.lit(variance), F.lit(0.0))).alias("spread"),
+def _solved(centred: DataFrame, ridge: float) -> DataFrame:
+    """Add the slopes ``first`` and ``second``, by Cramer's rule, and the summed squared ``error`` they leave."""
+    aa, ay = f"(aa + {ridge})", f"(ay + {ridge} * prior_first)"
+    bb, by = f"(bb + {ridge})", f"(`by` + {ridge} * prior_second)"
+    slopes = computed_once(
+        centred,
+        first=F.expr(f"({ay} * {bb} - {by} * ab) / ({aa} * {bb} - ab * ab)"),
+        second=F.expr(f"({by} * {aa} - {ay} * ab) / ({aa} * {bb} - ab * ab)"),
     )
+    error = "yy - first * (2 * ay - first * aa - 2 * second * ab) - second * (2 * `by` - second * bb)"
+    return slopes.withColumn("error", F.expr(error))

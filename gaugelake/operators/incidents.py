@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import MINUTE, slot_number, slot_start
+from gaugelake.functions.times import DAY, MINUTE, slot_number, slot_start
 from gaugelake.operators.components import connected_components
 from gaugelake.operators.scoring import peak_score
 from gaugelake.operators.series import in_days, next_value, previous_value, sessions
@@ -61,14 +64,14 @@ def context(flagged: DataFrame, reach: int = 10 * MINUTE) -> DataFrame:
     seen = in_days(instants, "event_time", reach, reach).withColumn("micros", F.unix_micros("event_time"))
 
     # Each day's first and last normal instant are kept too: they answer for days that have none nearby.
-    at_edge = F.col("prev_normal_time").isNull() | F.col("next_normal_time").isNull()
-    kept = checkpoint(seen.withColumns(around | nearest).where((F.col("own") & F.col("is_anomaly")) | at_edge))
+    inside_day = reduce(and_, (slot_number(name, DAY).eqNullSafe(F.col("day")) for name in nearest))
+    kept = checkpoint(seen.withColumns(around | nearest).where(F.col("own") & (F.col("is_anomaly") | ~inside_day)))
     days = kept.groupBy("device_id", "day").agg(F.min("normal_time").alias("first"), F.max("normal_time").alias("last"))
     by_day = Window.partitionBy("device_id").orderBy("day")
     carried = days.select(
         "device_id", "day", previous_value("last", by_day).alias("earlier"), next_value("first", by_day).alias("later")
     )
-    return lookup(kept.where("own AND is_anomaly"), carried, ["device_id", "day"]).select(
+    return lookup(kept.where("is_anomaly"), carried, ["device_id", "day"]).select(
         "device_id",
         "event_time",
         F.coalesce("prev_normal_time", "earlier").alias("prev_normal_time"),
