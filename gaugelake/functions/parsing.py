@@ -37,12 +37,14 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number; a sign, an exponent and surrounding spaces are allowed."""
-    return F.when(_matches(text, NUMBER), finite(text.try_cast("double")))
+    number = F.when(_matches(text, NUMBER), text).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_time(text: Column) -> Column:
     """A real UTC time written exactly ``yyyy-MM-dd'T'HH:mm:ss``."""
-    return F.when(_matches(text, TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    wall_clock = F.when(_matches(text, TIME), text).try_cast("timestamp_ntz")
+    return F.timestamp_seconds((wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long"))
 
 
 def parse_zoned_time(text: Column) -> Column:

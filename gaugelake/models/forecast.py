@@ -7,11 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import HOUR, seconds_between, shift, slot_start
+from gaugelake.functions.times import HOUR, seconds_between, shift
 from gaugelake.models.normal import time_of_day
 from gaugelake.models.planes import fit_planes, predict, with_planes
-from gaugelake.operators.quantiles import medians
-from gaugelake.operators.reshape import finite_metrics
+from gaugelake.operators.quantiles import hourly_medians
 from gaugelake.runtime import checkpoint
 
 # The fleet's daily cycle weighs as much as this many hourly points spread over a day.
@@ -21,19 +20,13 @@ FLEET_HOURS = 1.0
 HALF_LIFE = 8 * HOUR
 
 
-def hourly_medians(readings: DataFrame) -> DataFrame:
-    """Each device's median ``temp_c`` per ``hour_start``, which spikes and drops do not move."""
-    measured = finite_metrics(readings).dropna(subset=["temp_c"]).withColumn("hour_start", slot_start("event_time", HOUR))
-    return medians(measured, ["device_id", "hour_start"], ["temp_c"])
-
-
 def forecast_temperature(history: DataFrame, start: datetime, hours: int = 24) -> DataFrame:
     """``forecast_temp_c`` for every device of ``history`` and each of the ``hours`` from ``start``.
 
     The forecast is the device's daily cycle plus its recent departure from that cycle, which follows
     drift and level shifts. Only hourly medians are learned from, so all devices cost about the same.
     """
-    points, clock = checkpoint(hourly_medians(history)), time_of_day("hour_start")
+    points, clock = checkpoint(hourly_medians(history, "temp_c")), time_of_day("hour_start")
     fitted = with_planes(points, fit_planes(points, {"cycle": F.col("temp_c")}, clock, FLEET_HOURS / 2))
     cycle = F.coalesce(predict(F.col("cycle"), clock), F.lit(0.0))
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.parsing import is_blank, parse_number, parse_time, parse_zoned_time
 from gaugelake.functions.times import calendar_fields
+from gaugelake.operators.reshape import computed_once
 from gaugelake.schemas import METRIC_NAMES, SILVER
 
 
 def parse_event_time(raw: DataFrame) -> DataFrame:
     """Type ``event_time``; anything but a real time in the exact layout becomes null."""
-    return raw.withColumn("event_time", parse_time(F.col("event_time")))
+    return computed_once(raw, event_time=parse_time(F.col("event_time")))
 
 
 def cast_metrics(raw: DataFrame) -> DataFrame:
@@ -52,14 +53,14 @@ def rejected(raw: DataFrame) -> DataFrame:
         .when(parse_time(F.col("event_time")).isNull(), "bad_time")
         .when(is_blank(F.col("device_id")), "missing_device")
     )
-    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return computed_once(raw, reason=reason).where(F.col("reason").isNotNull())
 
 
 def recover_zoned(raw: DataFrame) -> DataFrame:
     """Silver rows, with their ``raw_time``, for readings dropped only because of a zone or a fraction."""
     text = F.col("raw_time")
     candidates = raw.withColumnRenamed("event_time", "raw_time").where(parse_time(text).isNull())
-    timed = drop_missing_keys(candidates.withColumn("event_time", parse_zoned_time(text)))
+    timed = drop_missing_keys(computed_once(candidates, event_time=parse_zoned_time(text)))
     return with_calendar(cast_metrics(timed)).select("raw_time", *SILVER)
 
 

@@ -5,34 +5,42 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.moments import deviation, moments, pooled, repeated
-from gaugelake.operators.reshape import finite_metrics, melt, metric_values, per_metric
+from gaugelake.functions.moments import deviation, pooled, repeated
+from gaugelake.functions.parsing import finite
+from gaugelake.operators.reshape import SERIES, metric_values
 from gaugelake.operators.scoring import THRESHOLD
 from gaugelake.operators.skew import lookup
-from gaugelake.runtime import Measured, checkpoint, measure
+from gaugelake.runtime import checkpoint, measure
 
-SERIES = ("device_id", "metric")
+# What a sensor takes from one pass to the next, and how it starts.
+_CARRIED = {"value_count": None, "rounds": 0, "pivot": 0.0, "floor": -math.inf, "ceiling": math.inf}
 
+# Sums taken around a pivot more than this many deviations from the mean have lost too many digits to act on.
+_FARTHEST_PIVOT = 300
 
-def sigma_clipped_baselines(readings: DataFrame, threshold: float = THRESHOLD, max_passes: int = 10) -> DataFrame:
+
+def sigma_clipped_baselines(readings: DataFrame, threshold: float = THRESHOLD, max_rounds: int = 10) -> DataFrame:
     """Per sensor, drop values beyond the threshold and estimate again, until none is left to drop.
 
     The readings are reduced once to counts per distinct value. A pass narrows each unsettled
     sensor's interval and sums the counts inside it, so the kept values are never rewritten.
     """
     counts = checkpoint(metric_values(readings, ["device_id"]).groupBy(*SERIES, "value").count())
-    state = _judge(_unclipped(readings), threshold)
-    finished = []
-    for passes in range(max_passes + 1):
-        is_last = passes == max_passes or not state.facts["unsettled"]
-        finished.append(state.frame.where(F.lit(is_last) | ~F.col("unsettled")).withColumn("rounds", F.lit(passes)))
-        if is_last:
+    estimate, advance = _estimator(), _advancer(threshold, max_rounds)
+    kept, settled = counts.withColumns({name: F.lit(start) for name, start in _CARRIED.items()}), []
+    inside, unsettled = F.col("value").between(F.col("floor"), F.col("ceiling")), F.count_if("unsettled")
+    while True:
+        estimated = kept.groupBy(*SERIES).agg(*estimate)
+        state = measure(estimated.select(*SERIES, "value_count", "stats", *advance), unsettled=unsettled)
+        settled.append(state.frame.where("NOT unsettled"))
+        if not state.facts["unsettled"]:
             break
-        state = _judge(_clip(counts, state), threshold)
-    return reduce(DataFrame.unionByName, finished).select(
+        pending = state.narrowed(state.frame.where("unsettled").select(*SERIES, *_CARRIED))
+        kept = lookup(counts, pending, SERIES, "inner").where(inside)
+    return reduce(DataFrame.unionByName, settled).select(
         *SERIES,
         "value_count",
         F.col("stats.n").alias("kept_count"),
@@ -42,42 +50,26 @@ def sigma_clipped_baselines(readings: DataFrame, threshold: float = THRESHOLD, m
     )
 
 
-def _unclipped(readings: DataFrame) -> DataFrame:
-    """Every sensor before the first pass. Later sums are taken around a rough median, which no outlier can move."""
-    wide = finite_metrics(readings).groupBy("device_id").agg(
-        *per_metric(
-            lambda value: F.struct(
-                F.count(value).alias("value_count"),
-                F.percentile_approx(value, 0.5, 20).alias("pivot"),
-                F.lit(-math.inf).alias("floor"),
-                F.lit(math.inf).alias("ceiling"),
-                moments(value).alias("stats"),
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-            )
-        )
-    )
-    long = melt(wide, ["device_id"], lambda metric: {"state": F.col(metric.name)})
-    return long.select(*SERIES, "state.*").where(F.col("value_count") > 0)
-
+def _estimator() -> list[Column]:
+    """Aggregates over a sensor's kept value counts: what it carries, its ``stats``, and its ``low`` and ``high``."""
+    low, high, total = F.min("value"), F.max("value"), F.sum("count")
+    stats = F.when(low == high, repeated(low, total)).otherwise(pooled(repeated(F.col("value"), F.col("count")), F.col("pivot")))
+    carried = {name: F.min(name) for name in _CARRIED} | {"value_count": F.coalesce(F.min("value_count"), total)}
+    return [value.alias(name) for name, value in (carried | {"stats": stats, "low": low, "high": high}).items()]
 
-def _judge(state: DataFrame, threshold: float) -> Measured:
-    """Narrow each interval to the current band; a sensor is unsettled if a kept value now lies outside."""
-    mean, band = F.col("stats.mean"), threshold * F.nullif(F.nanvl(deviation(F.col("stats")), F.lit(0.0)), F.lit(0.0))
-    narrowed = state.withColumns({"floor": F.greatest("floor", mean - band), "ceiling": F.least("ceiling", mean + band)})
-    outside = (F.col("low") < F.col("floor")) | (F.col("high") > F.col("ceiling"))
-    return measure(narrowed.withColumn("unsettled", outside), unsettled=F.count_if("unsettled"))
 
-
-def _clip(counts: DataFrame, state: Measured) -> DataFrame:
-    value, carried = F.col("value"), ["value_count", "pivot", "floor", "ceiling"]
-    unsettled = state.narrowed(state.frame.where("unsettled").select(*SERIES, *carried))
-    kept = lookup(counts, unsettled, SERIES, "inner").where(value.between(F.col("floor"), F.col("ceiling")))
-    constant = repeated(F.min(value), F.sum("count"))
-    stats = F.when(F.min(value) == F.max(value), constant).otherwise(pooled(repeated(value, F.col("count")), F.col("pivot")))
-    return kept.groupBy(*SERIES).agg(
-        *(F.min(name).alias(name) for name in carried),
-        stats.alias("stats"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    )
+def _advancer(threshold: float, max_rounds: int) -> list[Column]:
+    """The columns for the next pass. It sums around the new mean, and only does that if these sums were imprecise."""
+    mean, std = F.col("stats.mean"), deviation(F.col("stats"))
+    varies = (F.col("low") < F.col("high")) & finite(mean).isNotNull()
+    imprecise = varies & (F.abs(mean - F.col("pivot")) > F.greatest(_FARTHEST_PIVOT * std, 1e-14 * F.abs(mean), F.lit(1e-150)))
+    floor, ceiling = mean - threshold * std, mean + threshold * std
+    outside = (std > 0) & finite(std).isNotNull() & ((F.col("low") < floor) | (F.col("high") > ceiling))
+    clips = varies & ~imprecise & outside & (F.col("rounds") < max_rounds)
+    return [
+        (imprecise | clips).alias("unsettled"),
+        (F.col("rounds") + clips.cast("int")).alias("rounds"),
+        F.greatest("floor", F.when(clips, floor)).alias("floor"),
+        F.least("ceiling", F.when(clips, ceiling)).alias("ceiling"),
+        mean.alias("pivot"),
+    ]

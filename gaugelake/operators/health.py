@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.moments import moments
 from gaugelake.functions.times import DAY, HOUR, MINUTE, batch_start, seconds_between, shift, slot_number, slot_start
-from gaugelake.operators.reshape import finite_metrics, melt, metric_values, per_metric
+from gaugelake.operators.reshape import SERIES, finite_metrics, melt, metric_values, per_metric
 from gaugelake.operators.scoring import as_baselines, score, trips
 from gaugelake.operators.series import in_days, next_value, runs
 from gaugelake.operators.skew import running_sums
 from gaugelake.schemas import METRIC_NAMES, METRICS, Metric
 
-SERIES = ("device_id", "metric")
-
 
 def reporting_gaps(readings: DataFrame, longer_than: int = HOUR) -> DataFrame:
     """Stretches of more than ``longer_than`` seconds without a reading; ``gap_end`` is null if still silent.
@@ -53,7 +51,7 @@ def stuck_sensor_runs(readings: DataFrame, min_instants: int = 10) -> DataFrame:
 def location_history(readings: DataFrame) -> DataFrame:
     """Each device's stays as validity periods. Padding and case of a location do not make a move."""
     place = F.lower(F.trim("location"))
-    points = readings.where(place != "").groupBy("device_id", "event_time").agg(F.min(place).alias("value"))
+    points = readings.where(F.trim("location") != "").groupBy("device_id", "event_time").agg(F.min(place).alias("value"))
     return runs(points, ["device_id"]).select(
         "device_id",
         F.col("run_start").alias("valid_from"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.parsing import is_blank, parse_number
 from gaugelake.functions.times import HOUR, batch_start, calendar_fields, seconds_between, slot_number
 from gaugelake.operators.cleaning import clean, has_keys, parse_event_time
-from gaugelake.operators.reshape import finite_metrics, melt, per_metric
+from gaugelake.operators.reshape import finite_metrics, melt
 from gaugelake.operators.scoring import flag
 from gaugelake.operators.skew import lookup
 from gaugelake.schemas import BATCH, METRIC_NAMES, READING
@@ -39,17 +39,18 @@ def stage_row_counts(raw: DataFrame, history: DataFrame) -> DataFrame:
 def quality_profile(raw: DataFrame) -> DataFrame:
     """Per batch hour and metric: how many texts are numbers, are missing, or would be lost in casting."""
 
-    def profile(text: Column) -> Column:
-        number = parse_number(text)
+    def profile(name: str) -> Column:
+        number, blank = F.col(f"{name}_number"), is_blank(F.col(name))
         return F.struct(
             F.count(number).alias("valid_count"),
-            F.count_if(is_blank(text)).alias("missing_count"),
-            (F.count_if(~is_blank(text)) - F.count(number)).alias("invalid_count"),
+            F.count_if(blank).alias("missing_count"),
+            F.count_if(~blank & number.isNull()).alias("invalid_count"),
             F.min(number).alias("min_value"),
             F.max(number).alias("max_value"),
-        )
+        ).alias(name)
 
-    wide = raw.groupBy(*BATCH).agg(*per_metric(profile))
+    parsed = raw.withColumns({f"{name}_number": parse_number(F.col(name)) for name in METRIC_NAMES})
+    wide = parsed.groupBy(*BATCH).agg(*map(profile, METRIC_NAMES))
     return melt(wide, BATCH, lambda metric: {"profile": F.col(metric.name)}).select(*BATCH, "metric", "profile.*")
 
 

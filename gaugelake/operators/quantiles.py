@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.functions.parsing import finite
+from gaugelake.functions.times import HOUR, slot_start
 from gaugelake.operators.skew import crowded_keys, lookup, running_sums
 
 
@@ -15,6 +17,12 @@ def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
     return quantiles(rows, keys, columns, [0.5]).select(*keys, *(F.col(name)[0].alias(name) for name in columns))
 
 
+def hourly_medians(readings: DataFrame, metric: str) -> DataFrame:
+    """Each device's median of a metric per ``hour_start`` with finite values, which spikes and drops do not move."""
+    measured = readings.where(finite(F.col(metric)).isNotNull()).withColumn("hour_start", slot_start("event_time", HOUR))
+    return medians(measured, ["device_id", "hour_start"], [metric])
+
+
 def quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
     """One row per non-null key; each column becomes the array of its interpolated quantiles, null without values.
 

@@ -11,12 +11,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.operators.skew import lookup
-from gaugelake.runtime import measure
+from gaugelake.runtime import checkpoint, measure
+
+UNCUT = 0
 
 Step = Callable[[list[float], list[float]], tuple[list[tuple[int, float]], list[float]]]
 
@@ -28,54 +31,51 @@ class Recurrence:
     start: Sequence[float]
     run: Step
 
+    def over(self, values: str, start: Column) -> Column:
+        """The ``positions`` and ``signals`` that an array of values reports, and its ``end`` state. Nulls are skipped."""
+        run = self.run
+
+        @F.pandas_udf("positions array<int>, signals array<double>, end array<double>")
+        def run_each(blocks: pd.Series, starts: pd.Series) -> pd.DataFrame:
+            results = []
+            for block, state in zip(blocks, starts):
+                present = np.flatnonzero(~np.isnan(block))
+                found, end = run(block[present].tolist(), state.tolist())
+                results.append((present[[position for position, _ in found]], [signal for _, signal in found], end))
+            return pd.DataFrame(results, columns=["positions", "signals", "end"])
+
+        return run_each(values, start)
+
 
-def scan(points: DataFrame, keys: Sequence[str], recurrence: Recurrence, has_blocks: bool) -> DataFrame:
+def scan(blocks: DataFrame, keys: Sequence[str], recurrence: Recurrence, any_cut: bool) -> DataFrame:
     """The keys, ``event_time`` and ``signal`` of the points that the recurrence reports.
 
-    ``points`` has the keys, an ``event_time``, a ``value`` and a ``block`` that rises with time.
-    Block 0 stands for a series that is not cut; if no series is, one pass does it all.
+    ``blocks`` has the keys, a ``block`` number that rises with time, and arrays of ``times`` and
+    ``values`` in time order. A series in one piece has the block ``UNCUT``; if all do, one pass is enough.
     """
-    keys, run, start = list(keys), recurrence.run, list(recurrence.start)
-    if has_blocks:
-        points = measure(points).frame
-        starts = _settle(points.where(F.col("block") != 0), keys, recurrence)
-        points = lookup(points, starts, [*keys, "block"])
-
-    def signals(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("event_time")
-        carried = block["start"].iloc[0] if "start" in block else None
-        found, _ = run(block["value"].tolist(), start if carried is None else list(carried))
-        reported = block.iloc[[position for position, _ in found]]
-        return reported[[*keys, "event_time"]].assign(signal=[signal for _, signal in found])
-
-    # Times travel as integers, which spares pandas a conversion to and from the session's time zone.
-    points = points.withColumn("event_time", F.unix_micros("event_time"))
-    schema = points.select(*keys, "event_time", F.col("value").alias("signal")).schema
-    found = points.groupBy(*keys, "block").applyInPandas(signals, schema)
-    return found.withColumn("event_time", F.timestamp_micros("event_time"))
-
-
-def _settle(points: DataFrame, keys: list[str], recurrence: Recurrence) -> DataFrame:
-    """The state that each block really starts in."""
-    run, block_keys = recurrence.run, [*keys, "block"]
-    first: Column = F.lit([float(part) for part in recurrence.start])
-    points = points.withColumn("event_time", F.unix_micros("event_time"))
-
-    def end_state(block: pd.DataFrame) -> pd.DataFrame:
-        _, end = run(block.sort_values("event_time")["value"].tolist(), list(block["start"].iloc[0]))
-        return block.head(1)[[*block_keys, "start"]].assign(end=[end])
-
-    def run_blocks(started: DataFrame) -> DataFrame:
-        schema = started.select(*block_keys, "start", F.col("start").alias("end")).schema
-        return started.groupBy(*block_keys).applyInPandas(end_state, schema)
+    start = F.lit(list(recurrence.start))
+    if any_cut:
+        blocks = checkpoint(blocks)
+        starts = _settle(blocks.where(F.col("block") != UNCUT), list(keys), recurrence)
+        blocks, start = lookup(blocks, starts, [*keys, "block"]), F.coalesce("start", start)
+    results = blocks.select(*keys, "times", recurrence.over("values", start).alias("result"))
+    times = F.transform("result.positions", lambda position: F.get("times", position))
+    return results.select(*keys, F.inline(F.arrays_zip(times, "result.signals")).alias("event_time", "signal"))
+
+
+def _settle(blocks: DataFrame, keys: list[str], recurrence: Recurrence) -> DataFrame:
+    """The ``start`` state that each block really has. Only states, never values, are ordered by series."""
+    block_keys, first = [*keys, "block"], F.lit(list(recurrence.start))
+
+    def ends(started: DataFrame) -> DataFrame:
+        return started.select(*block_keys, "start", recurrence.over("values", F.col("start"))["end"].alias("end"))
 
     handed_over = F.coalesce(F.lag("end").over(Window.partitionBy(*keys).orderBy("block")), first)
-    blocks = run_blocks(points.withColumn("start", first))
+    states = ends(blocks.withColumn("start", first))
     while True:
-        checked = blocks.withColumn("due", handed_over).withColumn("stale", F.col("due") != F.col("start"))
-        state = measure(checked, stale=F.count_if("stale"))
-        if not state.facts["stale"]:
-            return state.frame.select(*block_keys, "start")
-        stale = state.narrowed(state.frame.where("stale").select(*block_keys, F.col("due").alias("start")))
-        rerun = run_blocks(lookup(points, stale, block_keys, "inner"))
-        blocks = state.frame.where("NOT stale").select(*rerun.columns).unionByName(rerun)
+        is_stale = F.col("due") != F.col("start")
+        checked = measure(states.withColumn("due", handed_over), stale=F.count_if(is_stale))
+        if not checked.facts["stale"]:
+            return checked.frame.select(*block_keys, "start")
+        stale = checked.narrowed(checked.frame.where(is_stale).select(*block_keys, F.col("due").alias("start")))
+        states = checked.frame.where(~is_stale).drop("due").unionByName(ends(lookup(blocks, stale, block_keys, "inner")))

@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from gaugelake.functions.parsing import finite
 from gaugelake.schemas import METRICS, Metric
 
+# The columns that name one sensor in long form.
+SERIES = ("device_id", "metric")
+
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns. Spark would copy a plain projection into every later filter; it cannot with a generator."""
+    """Like ``withColumns``, for costly expressions.
+
+    Spark copies a plain projection into every later filter on it. It cannot do that with a generator.
+    """
     packed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return frame.select("*", F.inline(F.array(packed)))
+    unpacked = frame.select("*", F.explode(F.array(packed)).alias("_computed"))
+    return unpacked.withColumns({name: F.col(f"_computed.{name}") for name in columns}).drop("_computed")
 
 
 def finite_metrics(readings: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:

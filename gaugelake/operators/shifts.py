@@ -9,18 +9,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import DAY, HOUR, slot_number
-from gaugelake.operators.quantiles import medians
-from gaugelake.operators.recurrences import Recurrence, scan
-from gaugelake.operators.reshape import finite_metrics, melt
+from gaugelake.functions.times import DAY, slot_number
+from gaugelake.operators.quantiles import hourly_medians
+from gaugelake.operators.recurrences import UNCUT, Recurrence, scan
+from gaugelake.operators.reshape import SERIES, melt
 from gaugelake.operators.scoring import THRESHOLD, device_baselines, score, trips
 from gaugelake.operators.skew import lookup
 from gaugelake.runtime import Measured, group_rows, measure
-from gaugelake.schemas import METRICS, Metric
+from gaugelake.schemas import METRICS, SCORES, Metric
 
-SERIES = ("device_id", "metric")
-
-# Added to day numbers so that the blocks of a cut series are positive for any four-digit year.
+# Added to day numbers so that no day of a four-digit year is mistaken for an uncut series.
 _DAYS_BEFORE_EPOCH = 1_000_000
 
 
@@ -74,23 +72,33 @@ def _baselines(readings: DataFrame) -> Measured:
 def _scan_scores(
     readings: DataFrame, baselines: Measured, counts: Callable[[Metric], Column], recurrence: Recurrence
 ) -> DataFrame:
-    """Run a recurrence over each varying sensor's mean score per instant. Crowded devices are cut into days."""
+    """Run a recurrence over each varying sensor's mean score per instant.
+
+    A block is gathered into one row. It is a whole device only if that was counted and found small,
+    and otherwise one day of it, which has at most 86,400 whole-second instants.
+    """
     limit = group_rows(readings.sparkSession)
-    block = F.when(F.col("readings") > limit, slot_number("event_time", DAY) + _DAYS_BEFORE_EPOCH).otherwise(0)
-    instants = (
+    block = F.when(F.col("readings") > limit, slot_number("event_time", DAY) + _DAYS_BEFORE_EPOCH).otherwise(UNCUT)
+    blocks = (
         score(readings, baselines, own_history=True)
         .groupBy("device_id", block.alias("block"), "event_time")
         .agg(*(F.avg(F.when(counts(m) & (F.col(m.std) > 0), F.col(m.score))).alias(m.score) for m in METRICS))
+        .groupBy("device_id", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("event_time", *SCORES))).alias("points"))
     )
-    points = melt(instants, ["device_id", "block", "event_time"], lambda metric: {"value": F.col(metric.score)})
-    return scan(points.dropna(subset=["value"]), SERIES, recurrence, (baselines.facts["longest"] or 0) > limit)
+    series = melt(
+        blocks,
+        ["device_id", "block"],
+        lambda metric: {"times": F.col("points.event_time"), "values": F.col(f"points.{metric.score}")},
+    )
+    return scan(series, SERIES, recurrence, any_cut=(baselines.facts["longest"] or 0) > limit)
 
 
 def change_point_segments(readings: DataFrame, min_points: int = 6, min_gain: float = 30.0) -> DataFrame:
     """Each device's hourly median temperatures, cut at their level shifts by binary segmentation.
 
     A cut must leave ``min_points`` hours on each side and lower the squared error by more than
-    ``min_gain``. Spark reduces the readings to medians, so a device's task gets one point per hour.
+    ``min_gain``. Spark reduces the readings to medians, so a device's series has one point per hour.
     """
 
     def best_cut(levels: np.ndarray) -> int | None:
@@ -102,21 +110,28 @@ def change_point_segments(readings: DataFrame, min_points: int = 6, min_gain: fl
         # Gains that differ only by rounding are ties, and ties go to the earliest cut.
         return int(left[np.argmax(gains >= gains.max() * (1 - 1e-12))]) if gains.max() > min_gain else None
 
-    def segments(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("hour")
-        hours, levels = series["hour"].to_numpy(), series["temp_c"].to_numpy()
-        device, found, pending = series["device_id"].iloc[0], [], [(0, len(levels))]
+    def segments(levels: np.ndarray) -> list[dict[str, float]]:
+        found, pending = [], [(0, len(levels))]
         while pending:
             start, end = pending.pop()
             cut = best_cut(levels[start:end])
             if cut is None:
-                found.append((device, hours[start], hours[end - 1], end - start, levels[start:end].mean()))
+                found.append({"start": start, "points": end - start, "level": levels[start:end].mean()})
             else:
                 pending += [(start, start + cut), (start + cut, end)]
-        return pd.DataFrame(found, columns=["device_id", "first_hour", "last_hour", "points", "level"])
-
-    measured = finite_metrics(readings).dropna(subset=["temp_c"]).withColumn("hour", slot_number("event_time", HOUR))
-    hourly = medians(measured, ["device_id", "hour"], ["temp_c"])
-    schema = "device_id string, first_hour bigint, last_hour bigint, points int, level double"
-    cut = hourly.groupBy("device_id").applyInPandas(segments, schema)
-    return cut.withColumns({name: F.timestamp_seconds(F.col(name) * HOUR) for name in ("first_hour", "last_hour")})
+        return found
+
+    @F.pandas_udf("array<struct<start: int, points: int, level: double>>")
+    def segment_each(series: pd.Series) -> pd.Series:
+        return series.map(segments)
+
+    devices = hourly_medians(readings, "temp_c").groupBy("device_id")
+    series = devices.agg(F.sort_array(F.collect_list(F.struct("hour_start", "temp_c"))).alias("hours"))
+    cut = series.select("device_id", "hours.hour_start", F.inline(segment_each("hours.temp_c")))
+    return cut.select(
+        "device_id",
+        F.get("hour_start", F.col("start")).alias("first_hour"),
+        F.get("hour_start", F.col("start") + F.col("points") - 1).alias("last_hour"),
+        "points",
+        "level",
+    )

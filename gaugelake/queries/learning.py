@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugelake.models import forecast, imputation, normal, profiles
 from gaugelake.models.faults import FaultClassifier
 from gaugelake.models.quality import match_reviews, quality
+from gaugelake.operators.quantiles import hourly_medians
 from gaugelake.queries.extracts import extract, history
 from gaugelake.runtime import checkpoint, scratch_folder
 
@@ -51,7 +52,7 @@ def device_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def temperature_forecast(spark: SparkSession, folder: str, hold_out_from: datetime = HOLD_OUT_FROM) -> DataFrame:
     """Forecast each device's temperature for the 24 held-out hours, beside the median it then really had."""
     earlier, later = _split(history(spark, folder), hold_out_from)
-    actual = forecast.hourly_medians(later).withColumnRenamed("temp_c", "actual_temp_c")
+    actual = hourly_medians(later, "temp_c").withColumnRenamed("temp_c", "actual_temp_c")
     return forecast.forecast_temperature(earlier, hold_out_from).join(actual, ["device_id", "hour_start"], "left")
 
 

@@ -17,6 +17,7 @@ from gaugelake.sources.lake import CSV_OPTIONS, BatchHour, Lake
 ANY_FILE_AGE = "36500d"
 
 _BATCH_FOLDER = r"dt=(\d{4}-\d\d-\d\d)/hour=(\d\d)/"
+_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
 
 
 def read_landed(lake: Lake, hours: Sequence[BatchHour]) -> DataFrame:
@@ -27,7 +28,8 @@ def read_landed(lake: Lake, hours: Sequence[BatchHour]) -> DataFrame:
 def read_uploaded(lake: Lake, hours: Sequence[BatchHour]) -> DataFrame:
     """The six text columns of files with any header, each bound by name. Fields must hold no line breaks.
 
-    Files are read as lines, so one huge upload is split over many tasks like any other input.
+    Files are read as lines, so one huge upload is split over many tasks like any other input. A line
+    that repeats its file's header is skipped.
     """
     paths = lake.bronze.paths(hour.folder for hour in hours)
     if not paths:
@@ -57,18 +59,21 @@ def stream_landed(lake: Lake, max_bytes: int | None = None) -> DataFrame:
 
 
 def file_uploads(lake: Lake, uploads: DataFrame) -> list[BatchHour]:
-    """Store each upload's body as a file of the batch hour its key names, or else the one it arrived in.
+    """Store each upload's body under the batch hour its key names, or else the one it arrived in.
 
-    The uploads replace whatever those hours held. The result is every batch hour that bronze now has.
+    Uploads with the same header line are packed into shared files, since a file per upload would
+    leave millions of tiny ones. They replace whatever their hours held. The result is every batch
+    hour that bronze now has.
     """
     named = [F.nullif(F.regexp_extract("object_key", _BATCH_FOLDER, group), F.lit("")) for group in (1, 2)]
     files = uploads.select(
         "body",
         F.coalesce(named[0], date_text("landed_at")).alias("dt"),
         F.coalesce(named[1], hour_text("landed_at")).alias("hour"),
+        F.md5(F.regexp_extract("body", _FIRST_LINE, 1)).alias("header"),
     )
-    bodies = lake.table(lake.bronze.name, {"body": "string"} | BATCH, BATCH, format="text", options={"maxRecordsPerFile": "1"})
-    bodies.replace(files)
+    columns = dict.fromkeys(files.columns, "string")
+    lake.table(lake.bronze.name, columns, BATCH, split_by=("header",), format="text", options={}).replace(files)
     return landed_hours(lake)
 
 

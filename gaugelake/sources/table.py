@@ -190,10 +190,11 @@ class Table:
         staged = f"{self.journal}/staged/{change}"
         present = set(rows.columns)
         declared = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items() if name in present]
-        if file_number is None:
-            arranged = rows.selectExpr(*declared).hint("rebalance", *self.partitions)
-        else:
-            arranged = rows.withColumn("_file", file_number).repartition(*self.partitions, "_file").selectExpr(*declared)
+        if file_number is not None:
+            rows = rows.withColumn("_file", file_number).repartition(*self.partitions, "_file")
+        arranged = rows.selectExpr(*declared)
+        if self.partitions and file_number is None:
+            arranged = arranged.hint("rebalance", *self.partitions)
         if self.partitions or self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partitions, *self.sort_by)
         writer = arranged.write.format(self.format).options(**self.options).partitionBy(*self.partitions)
