@@ -53,8 +53,8 @@ def first_records(notices: DataFrame) -> DataFrame:
     return notices.select("notice_id", "sent_at", *named).distinct()
 
 
-def resolve_notices(notices: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each notice with the ``version_id`` and ``anomalies`` of its document as it stood when the notice was sent.
+def resolve_notices(records: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each of the :func:`first_records` with the ``version_id`` and ``anomalies`` its document had when it was sent.
 
     Versions and notices of a key are laid on one time line and the latest version is carried forward,
     so a key that is rewritten and announced all the time never pairs each notice with each version.
@@ -67,7 +67,7 @@ def resolve_notices(notices: DataFrame, totals: DataFrame) -> DataFrame:
         F.col("version_id").alias("id"),
         F.struct("written_at", "version_id", "anomalies").alias("version"),
     )
-    reads = first_records(notices).select(
+    reads = records.select(
         document, F.col("sent_at").alias("at"), F.lit(True).alias("is_notice"), F.col("notice_id").alias("id")
     )
     line = writes.unionByName(reads, allowMissingColumns=True)

@@ -17,9 +17,7 @@ from gaugelake.operators.reshape import computed_once, finite_metrics, melt, per
 from gaugelake.operators.scoring import THRESHOLD, as_baselines, is_anomalous, score
 from gaugelake.operators.skew import lookup
 from gaugelake.runtime import checkpoint
-from gaugelake.schemas import BATCH, METRIC_NAMES, METRICS, READING, SCORES, Metric
-
-INSTANT = ("device_id", "event_time")
+from gaugelake.schemas import BATCH, INSTANT, METRIC_NAMES, METRICS, READING, SCORES, Metric
 
 # The upper quartile of the standard normal distribution, which scales a MAD to a deviation.
 MAD_SCALE = 0.6745

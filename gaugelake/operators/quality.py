@@ -13,8 +13,9 @@ from gaugelake.functions.times import HOUR, batch_start, calendar_fields, second
 from gaugelake.operators.cleaning import clean, has_keys, parse_event_time
 from gaugelake.operators.reshape import finite_metrics, melt
 from gaugelake.operators.scoring import flag
-from gaugelake.operators.skew import lookup
-from gaugelake.schemas import BATCH, METRIC_NAMES, READING
+from gaugelake.operators.skew import sieve
+from gaugelake.runtime import measure
+from gaugelake.schemas import BATCH, INSTANT, METRIC_NAMES, READING
 
 
 def cleaning_counts() -> list[Column]:
@@ -77,19 +78,18 @@ def reconcile(raw: DataFrame, history: DataFrame) -> DataFrame:
     Both sides are reduced to distinct values before they meet, so however many rows share a device
     and an instant, no join key has more than one row per batch hour.
     """
-    key = ["device_id", "event_time"]
-    values = F.struct(*METRIC_NAMES).alias("values")
-    incoming = clean(raw).groupBy(*key, values, *BATCH).count()
+    key, values = list(INSTANT), F.struct(*METRIC_NAMES).alias("values")
+    arrived = measure(clean(raw).groupBy(*key, values, *BATCH).count())
 
     # Most of the history is older than anything in the load, and is left out before it is shuffled.
     hour = slot_number("event_time", HOUR).alias("event_hour")
-    touched = clean(raw).select(hour).distinct()
-    stored = lookup(finite_metrics(history).select(*key, values, hour), touched, ["event_hour"], "semi")
+    touched = measure(arrived.frame.select(hour).distinct())
+    stored = sieve(sieve(finite_metrics(history).select(*key, values, hour), touched, ["event_hour"]), arrived, key)
 
     same_values = stored.select(*key, "values").distinct().withColumn("equal", F.lit(True))
     same_key = stored.select(*key).distinct().withColumn("known", F.lit(True))
     per_key = (
-        incoming.join(same_values, [*key, "values"], "left")
+        arrived.frame.join(same_values, [*key, "values"], "left")
         .groupBy(*key, *BATCH)
         .agg(F.sum("count").alias("rows"), F.sum(F.when(F.col("equal"), F.col("count")).otherwise(0)).alias("resent"))
         .join(same_key, key, "left")

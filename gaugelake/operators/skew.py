@@ -60,6 +60,16 @@ def lookup(
     return salted.join(copies.hint(strategy), [*keys, "_lane"], how).drop("_lane")
 
 
+def sieve(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose key is not in ``wanted``, if that takes no shuffle; otherwise leave them all in.
+
+    For a small batch against a large table, this keeps the table out of the shuffle that follows.
+    """
+    if wanted.size > broadcast_bytes(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(wanted.frame.select(*keys)), list(keys), "semi")
+
+
 def _with_lanes(frame: DataFrame, crowded: DataFrame, keys: list[str]) -> DataFrame:
     renamed = {key: f"_crowded_{key}" for key in keys}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import utc_date
-from gaugelake.operators.alerts import decide, resolve_notices
+from gaugelake.operators.alerts import decide, first_records, resolve_notices
+from gaugelake.operators.skew import sieve
 from gaugelake.operators.summaries import hour_counts, newest_counts, totals
 from gaugelake.runtime import Measured, checkpoint, measure
 from gaugelake.schemas import BATCH, VERDICT
@@ -62,14 +63,17 @@ def report_invalid(parsed: DataFrame) -> Measured:
 
 def answer_notices(lake: Lake, notices: DataFrame, documents: DataFrame) -> None:
     """Record a verdict for each notice that has none yet, and an alert for each verdict that calls for one."""
-    verdicts = decide(resolve_notices(notices, report_invalid(totals(documents)).frame))
-    stored = measure(verdicts.withColumn("sent_date", utc_date("sent_at")), failed=F.count_if(F.col("status") == "FAILED"))
+    records = measure(first_records(notices))
+    named = report_invalid(totals(sieve(documents, records, ["bucket", "object_key"])))
+    verdicts = decide(resolve_notices(records.frame, named.frame)).withColumn("sent_date", utc_date("sent_at"))
+    stored = measure(verdicts, failed=F.count_if(F.col("status") == "FAILED"))
     if stored.facts["failed"]:
         log.warning("%d notices name a document that did not exist when they were sent", stored.facts["failed"])
 
     # A redelivered notice has the same sending time, so only those dates can hold an earlier answer.
     dates = notice_verdicts(lake).folders_of(stored.frame)
-    for table, rows in ((notice_alerts(lake), stored.frame.where("status = 'ALERT'")), (notice_verdicts(lake), stored.frame)):
+    alerts = stored.frame.where(F.col("status") == "ALERT")
+    for table, rows in ((notice_alerts(lake), alerts), (notice_verdicts(lake), stored.frame)):
         table.recover()
         table.append(rows.join(table.read(dates).select("notice_id"), "notice_id", "anti"))
 

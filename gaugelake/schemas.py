@@ -41,6 +41,9 @@ READING = {
     "location": "string",
 }
 
+# Stored readings may share these two, but they are what a correction or a copy is matched on.
+INSTANT = ("device_id", "event_time")
+
 # The hour a reading was filed under on arrival, and the hour it was measured in.
 BATCH = {"dt": "string", "hour": "string"}
 CALENDAR = {"year": "int", "month": "int", "day": "int", "hour": "int"}

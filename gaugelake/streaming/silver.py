@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugelake.operators.cleaning import clean, to_silver, with_calendar
-from gaugelake.runtime import checkpoint
-from gaugelake.schemas import READING
+from gaugelake.operators.skew import sieve
+from gaugelake.runtime import measure
+from gaugelake.schemas import INSTANT, READING
 from gaugelake.sources.bronze import stream_landed
 from gaugelake.sources.lake import Lake
 from gaugelake.streaming.runner import start_stream
@@ -33,9 +34,9 @@ def append_distinct(lake: Lake, raw: DataFrame, every: str | None = None) -> Str
     def handle(batch: DataFrame, receipt: str) -> None:
         if lake.silver.has(receipt):
             return
-        arrived = checkpoint(with_calendar(batch))
-        stored = lake.readings(lake.silver.folders_of(arrived))
-        both = arrived.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
+        arrived = measure(with_calendar(batch))
+        stored = sieve(lake.readings(lake.silver.folders_of(arrived.frame)), arrived, INSTANT)
+        both = arrived.frame.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
         unseen = both.groupBy(*READING).agg(F.bool_or("stored").alias("stored")).where("NOT stored")
         lake.silver.append(with_calendar(unseen), [receipt])
 
