@@ -14,6 +14,9 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run many short plans that repeat; these let their generated code be compiled once, and faster.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming aggregates keep every key, because no reading is ever too late; that needs state on disk.
     "spark.sql.streaming.stateStore.providerClass": (
