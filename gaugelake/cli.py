@@ -2,147 +2,182 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gaugelake.operators import simulation
 from gaugelake.operators.scoring import THRESHOLD
-from gaugelake.plans import corrections, gold, hourly, loading, maintenance
-from gaugelake.plans.dashboards import refresh_dashboards
-from gaugelake.queries import alerts, dashboards, detection, health, learning, streams
-from gaugelake.queries import gold as gold_queries
-from gaugelake.queries import loading as loading_queries
-from gaugelake.queries import maintenance as maintenance_queries
+from gaugelake.plans import corrections, dashboards, gold, hourly, loading, maintenance
+from gaugelake.queries.registry import named_queries
 from gaugelake.schemas import BRONZE, ddl
 from gaugelake.session import build_session
 from gaugelake.sources import catalog
 from gaugelake.sources.lake import BatchHour, Lake
 from gaugelake.streaming.silver import clean_new_files
 
-Query = Callable[[SparkSession, str], DataFrame]
-
-
-def named_queries() -> dict[str, Query]:
-    """Every public function of the query modules, by name."""
-    modules = (loading_queries, gold_queries, dashboards, alerts, detection, health, maintenance_queries, streams, learning)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+_BATCH_HOUR = {"type": BatchHour.parse, "metavar": "yyyy-MM-ddTHH"}
+
+ARGUMENTS = {
+    "root": {"help": "the lake's folder or URI"},
+    "raw": {"help": "Parquet with the six raw text columns, dt and hour"},
+    "hour": _BATCH_HOUR,
+    "hours": _BATCH_HOUR | {"nargs": "+"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name"},
+    "folder": {"help": "a folder of Parquet extracts"},
+    "target": {"help": "a new folder for the Parquet files"},
+    "--no-device-folders": {"action": "store_true", "help": "file silver and gold by event hour only"},
+    "--threshold": {"type": float, "default": THRESHOLD, "help": "deviations beyond which a value is flagged"},
+    "--database": {"default": catalog.DEFAULT_DATABASE},
+    "--every": {"help": 'keep running and look again at this interval, such as "1 minute"'},
+    "--keep-days": {"type": int, "required": True},
+    "--today": {"type": date.fromisoformat, "help": "count back from this date, not from silver's newest"},
+    "--devices": {"type": int, "default": 50},
+    "--per-device": {"type": int, "default": 40},
+    "--spike-rate": {"type": float, "default": 0.03},
+    "--sites": {"nargs": "+", "default": ["north", "east", "south", "west"]},
+    "--seed": {"type": int, "default": 42},
+    "--output": {"help": "a new folder for the result as Parquet; without it a few rows are shown"},
+}
+LAKE = ("root", "--no-device-folders")
+
+Action = Callable[[Namespace], None]
+COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {}
+
+
+def command(*arguments: str) -> Callable[[Action], Action]:
+    """Offer a function as the subcommand of its name, with its docstring as the help text."""
+
+    def register(action: Action) -> Action:
+        COMMANDS[action.__name__.removesuffix("_command")] = action, arguments
+        return action
+
+    return register
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = ArgumentParser(prog="gaugelake", description="Sensor telemetry jobs on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (action, taken) in COMMANDS.items():
+        subcommand = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        subcommand.set_defaults(action=action)
+        for argument in taken:
+            subcommand.add_argument(argument, **ARGUMENTS[argument])
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gaugelake").setLevel(logging.INFO)
-    options.run(options)
+    options.action(options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gaugelake", description="Sensor telemetry jobs on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _lake(options: Namespace) -> Lake:
+    return Lake(build_session(), options.root, by_device=not options.no_device_folders)
+
+
+def _raw(options: Namespace) -> DataFrame:
+    return build_session().read.schema(ddl(BRONZE)).parquet(options.raw)
 
-    def job(name: str, action: Callable[[Lake, argparse.Namespace], object], purpose: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        command.add_argument("root", help="the lake's folder or URI")
-        command.add_argument("--no-device-folders", action="store_true", help="file silver and gold by event hour only")
-        command.set_defaults(run=lambda o: action(Lake(build_session(), o.root, not o.no_device_folders), o))
-        return command
-
-    def takes_raw(command: argparse.ArgumentParser) -> None:
-        command.add_argument("raw", help="Parquet with the six raw text columns, dt and hour")
-
-    def takes_threshold(command: argparse.ArgumentParser) -> None:
-        command.add_argument("--threshold", type=float, default=THRESHOLD, help="deviations beyond which a value is flagged")
-
-    def takes_database(command: argparse.ArgumentParser) -> None:
-        command.add_argument("--database", default=catalog.DEFAULT_DATABASE)
-
-    command = job("run", _run, "take raw readings through the whole hourly run and print the verdict")
-    for add in (takes_raw, takes_threshold, takes_database):
-        add(command)
-    takes_raw(job("land", lambda lake, o: loading.land(lake, _raw(lake, o)), "write raw readings to bronze as CSV"))
-    command = job("silver", lambda lake, o: loading.run_silver(lake, o.hours), "clean bronze batch hours into silver")
-    command.add_argument("hours", nargs="+", type=BatchHour.parse, metavar="yyyy-MM-ddTHH")
-    command = job("follow", _follow, "clean every bronze file that is new since the last call into silver")
-    command.add_argument("--every", help='keep running and look again at this interval, such as "1 minute"')
-    takes_threshold(job("gold", lambda lake, o: gold.run_gold(lake, o.threshold), "score silver; replace gold and the summary"))
-    takes_database(job("catalog", _catalog, "declare the SQL tables and print the five newest summary rows"))
-    takes_threshold(job("dashboards", _dashboards, "replace the four dashboard datasets"))
-    takes_raw(job("quarantine", lambda lake, o: loading.quarantine(lake, _raw(lake, o)), "set aside rows that cleaning drops"))
-    takes_raw(job("upsert", lambda lake, o: corrections.upsert(lake, _raw(lake, o)), "merge corrections into silver"))
-    job("deduplicate", lambda lake, o: maintenance.deduplicate(lake), "remove copies of readings from silver")
-    job("compact", lambda lake, o: maintenance.compact(lake), "merge silver's small files")
-    command = job("archive", _archive, "move silver's older days to the archive")
-    command.add_argument("--keep-days", type=int, required=True)
-    command.add_argument("--today", type=date.fromisoformat, help="count back from this date, not from silver's newest")
-
-    command = commands.add_parser("simulate", help="write one made-up batch of raw readings with spikes and gaps")
-    command.add_argument("output", help="a new folder for the Parquet files")
-    command.add_argument("hour", type=BatchHour.parse, metavar="yyyy-MM-ddTHH")
-    command.add_argument("--devices", type=int, default=50)
-    command.add_argument("--per-device", type=int, default=40)
-    command.add_argument("--spike-rate", type=float, default=0.03)
-    command.add_argument("--sites", nargs="+", default=["north", "east", "south", "west"])
-    command.add_argument("--seed", type=int, default=42)
-    command.set_defaults(run=_simulate)
-
-    commands.add_parser("queries", help="list the named queries").set_defaults(run=_list_queries)
-    command = commands.add_parser("query", help="run a named query on a folder of Parquet extracts")
-    command.add_argument("name", choices=sorted(named_queries()), metavar="name")
-    command.add_argument("folder")
-    command.add_argument("--output", help="a new folder for the result as Parquet; without it a few rows are shown")
-    command.set_defaults(run=_query)
-    return parser
-
-
-def _raw(lake: Lake, options: argparse.Namespace) -> DataFrame:
-    return lake.spark.read.schema(ddl(BRONZE)).parquet(options.raw)
-
-
-def _run(lake: Lake, options: argparse.Namespace) -> None:
-    result = hourly.run_hourly(lake, _raw(lake, options), options.database, options.threshold)
+
+@command(*LAKE, "raw", "--database", "--threshold")
+def run_command(options: Namespace) -> None:
+    """Take raw readings through the whole hourly run and print the verdict."""
+    result = hourly.run_hourly(_lake(options), _raw(options), options.database, options.threshold)
     print(result.status, result.anomalies)
 
 
-def _follow(lake: Lake, options: argparse.Namespace) -> None:
-    clean_new_files(lake, options.every).awaitTermination()
+@command(*LAKE, "raw")
+def land_command(options: Namespace) -> None:
+    """Write raw readings to bronze as CSV."""
+    loading.land(_lake(options), _raw(options))
+
+
+@command(*LAKE, "hours")
+def silver_command(options: Namespace) -> None:
+    """Clean bronze batch hours into silver."""
+    loading.run_silver(_lake(options), options.hours)
+
+
+@command(*LAKE, "--every")
+def follow_command(options: Namespace) -> None:
+    """Clean every bronze file that is new since the last call into silver."""
+    clean_new_files(_lake(options), options.every).awaitTermination()
 
 
-def _catalog(lake: Lake, options: argparse.Namespace) -> None:
+@command(*LAKE, "--threshold")
+def gold_command(options: Namespace) -> None:
+    """Score silver, and replace gold and the summary."""
+    gold.run_gold(_lake(options), options.threshold)
+
+
+@command(*LAKE, "--database")
+def catalog_command(options: Namespace) -> None:
+    """Declare the SQL tables and print the five newest summary rows."""
+    lake = _lake(options)
     catalog.declare_tables(lake, options.database)
     for row in hourly.validate_summary(lake.spark, options.database):
         print(*row)
 
 
-def _dashboards(lake: Lake, options: argparse.Namespace) -> None:
-    refresh_dashboards(lake, lake.readings(), options.threshold)
+@command(*LAKE, "--threshold")
+def dashboards_command(options: Namespace) -> None:
+    """Replace the four dashboard datasets."""
+    lake = _lake(options)
+    dashboards.refresh_dashboards(lake, lake.readings(), options.threshold)
+
+
+@command(*LAKE, "raw")
+def quarantine_command(options: Namespace) -> None:
+    """Set aside the raw rows that cleaning drops."""
+    loading.quarantine(_lake(options), _raw(options))
+
+
+@command(*LAKE, "raw")
+def upsert_command(options: Namespace) -> None:
+    """Merge resent and corrected readings into silver."""
+    corrections.upsert(_lake(options), _raw(options))
+
+
+@command(*LAKE)
+def deduplicate_command(options: Namespace) -> None:
+    """Remove copies of readings from silver."""
+    maintenance.deduplicate(_lake(options))
+
+
+@command(*LAKE)
+def compact_command(options: Namespace) -> None:
+    """Merge silver's small files."""
+    maintenance.compact(_lake(options))
 
 
-def _archive(lake: Lake, options: argparse.Namespace) -> None:
-    maintenance.archive_old_days(lake, options.keep_days, options.today)
+@command(*LAKE, "--keep-days", "--today")
+def archive_command(options: Namespace) -> None:
+    """Move silver's older days to the archive."""
+    maintenance.archive_old_days(_lake(options), options.keep_days, options.today)
 
 
-def _simulate(options: argparse.Namespace) -> None:
+@command("target", "hour", "--devices", "--per-device", "--spike-rate", "--sites", "--seed")
+def simulate_command(options: Namespace) -> None:
+    """Write one made-up batch of raw readings with spikes and gaps."""
     fleet = simulation.numbered_fleet(build_session(), options.devices, options.sites)
     healthy = simulation.synthetic_readings(fleet, options.hour.start, options.per_device, options.seed)
-    faulty = simulation.mask_missing(simulation.inject_spikes(healthy, options.spike_rate, options.seed), seed=options.seed)
-    simulation.as_raw(faulty, options.hour.start).write.parquet(options.output)
+    spiked = simulation.inject_spikes(healthy, options.spike_rate, options.seed)
+    masked = simulation.mask_missing(spiked, seed=options.seed)
+    simulation.as_raw(masked, options.hour.start).write.parquet(options.target)
 
 
-def _list_queries(options: argparse.Namespace) -> None:
+@command()
+def queries_command(options: Namespace) -> None:
+    """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name}: {inspect.getdoc(query)}")
 
 
-def _query(options: argparse.Namespace) -> None:
+@command("name", "folder", "--output")
+def query_command(options: Namespace) -> None:
+    """Run a named query on a folder of Parquet extracts."""
     result = named_queries()[options.name](build_session(), options.folder)
     if options.output:
         result.write.parquet(options.output)

@@ -16,12 +16,13 @@ def parse_document(body: Column) -> Column:
     Spark's parser stops after the first value and would accept ``[1] junk``. Parsing the body as
     the first item of an array whose second item is a known marker makes it read to the end.
     """
+
+    def first_if_complete(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant"))
+
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
-    checked = F.transform(
-        F.array(wrapped),
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant")),
-    )
-    return checked[0]
+    # Passing the value through a lambda keeps Spark from parsing it once for each use.
+    return F.transform(F.array(wrapped), first_if_complete)[0]
 
 
 def is_invalid(body: Column, document: Column) -> Column:

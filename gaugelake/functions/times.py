@@ -48,6 +48,12 @@ def hour_text(time: Column | str) -> Column:
     return F.lpad(utc_hour(time).cast("string"), 2, "0")
 
 
+def time_text(time: Column | str) -> Column:
+    """The UTC time as ``yyyy-MM-dd'T'HH:mm:ss``."""
+    minute, second = F.pmod(slot_number(time, MINUTE), F.lit(60)), F.pmod(F.unix_seconds(time), F.lit(60))
+    return F.format_string("%sT%s:%02d:%02d", date_text(time), hour_text(time), minute, second)
+
+
 def calendar_fields(time: Column | str) -> dict[str, Column]:
     """The UTC year, month, day and hour of ``time``."""
     date = utc_date(time)

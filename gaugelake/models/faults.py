@@ -28,7 +28,8 @@ def _features() -> dict[str, Column]:
         score = F.col(metric.score)
         ratio = F.try_divide(metric.name, f"expected_{metric.name}")
         distances.append(F.abs(score))
-        ratios.append(F.when(ratio.isNull(), 0.0).otherwise(_ramp(F.abs(F.log(F.greatest(ratio, F.lit(0.01)))), 0.3, 1.0)))
+        log_ratio = F.when(ratio.isNull(), 0.0).otherwise(F.log(F.greatest(ratio, F.lit(0.01))))
+        ratios.append(_ramp(F.abs(log_ratio), 0.3, 1.0))
         features[f"{metric.label}_above"] = _ramp(score, 2, 6)
         features[f"{metric.label}_below"] = _ramp(-score, 2, 6)
         features[f"{metric.label}_ratio"] = ratios[-1]
@@ -51,7 +52,8 @@ class FaultClassifier:
         """Learn from the reviews that have a verdict. ``history`` only supplies what is normal."""
         context, features = normal.fit(history), _features()
         decided = normal.with_residuals(reviews.where(F.col("is_fault").isNotNull()), context)
-        examples = decided.select(F.array(*features.values()).alias("features"), F.col("is_fault").cast("long").alias("label"))
+        label = F.col("is_fault").cast("long").alias("label")
+        examples = decided.select(F.array(*features.values()).alias("features"), label)
         # One featureless example of each verdict keeps the fit defined when the reviews lack either.
         prior = reviews.sparkSession.range(0, 2, 1, 1).select(F.lit([0.0] * len(features)), "id")
         training = checkpoint(examples.union(prior)).withColumn("features", array_to_vector("features"))
@@ -60,8 +62,9 @@ class FaultClassifier:
 
     def predict(self, readings: DataFrame) -> DataFrame:
         """The readings with a ``fault_score`` from 0 to 1, and ``predicted_fault`` from one half up."""
-        log_odds = sum((self.weights[name] * value for name, value in _features().items()), F.lit(self.weights[INTERCEPT]))
-        scored = normal.with_residuals(readings, self.context).select(*readings.columns, (1 / (1 + F.exp(-log_odds))).alias("fault_score"))
+        log_odds = self.weights[INTERCEPT] + sum(self.weights[name] * value for name, value in _features().items())
+        probability = (1 / (1 + F.exp(-log_odds))).alias("fault_score")
+        scored = normal.with_residuals(readings, self.context).select(*readings.columns, probability)
         return scored.withColumn("predicted_fault", F.col("fault_score") >= 0.5)
 
     def save(self, path: str) -> None:

@@ -47,7 +47,8 @@ def without_outliers(readings: DataFrame, metrics: Sequence[Metric] = METRICS) -
         margin = FENCE * (high - low)
         return F.when(F.col(name).between(low - margin, high + margin), F.col(name))
 
-    return lookup(values, boxes, ["device_id"]).withColumns({name: inside(name) for name in names}).select(*values.columns)
+    fenced = lookup(values, boxes, ["device_id"]).withColumns({name: inside(name) for name in names})
+    return fenced.select(*values.columns)
 
 
 def fit_cycles(ordinary: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
@@ -86,5 +87,6 @@ def with_residuals(readings: DataFrame, model: DataFrame) -> DataFrame:
 def outlier_scores(readings: DataFrame, model: DataFrame) -> DataFrame:
     """Each reading with an ``outlier_score`` from 0 to 1, higher for more unusual, and ``is_outlier``."""
     distance = F.sqrt(sum(F.col(metric.score) ** 2 for metric in METRICS))
-    scored = with_residuals(readings, model).withColumn("outlier_score", 1 - OUTLIER_DISTANCE / (distance + OUTLIER_DISTANCE))
+    score = 1 - OUTLIER_DISTANCE / (distance + OUTLIER_DISTANCE)
+    scored = with_residuals(readings, model).withColumn("outlier_score", score)
     return scored.select(*READING, "outlier_score", (F.col("outlier_score") > 0.5).alias("is_outlier"))

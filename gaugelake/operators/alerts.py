@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import HOUR, MINUTE, shift, slot_number
+from gaugelake.functions.moments import zscore
+from gaugelake.functions.times import HOUR, MINUTE, shift, slot_number, slot_start
 from gaugelake.operators.cleaning import clean
 from gaugelake.operators.detectors import score_by_batch
 from gaugelake.operators.scoring import THRESHOLD, device_moments, is_anomalous
@@ -42,10 +43,39 @@ def batch_verdicts(raw: DataFrame, history: DataFrame, threshold: float = THRESH
     rows = scored.select(*BATCH, is_anomalous(threshold).alias("is_anomaly"))
     # A batch whose rows were all dropped still gets its verdict.
     padded = rows.unionByName(raw.select(*BATCH), allowMissingColumns=True)
-    counts = padded.groupBy(*BATCH).agg(F.count("is_anomaly").alias("kept_rows"), F.count_if("is_anomaly").alias("anomalies"))
+    counts = padded.groupBy(*BATCH).agg(
+        F.count("is_anomaly").alias("kept_rows"), F.count_if("is_anomaly").alias("anomalies")
+    )
     return counts.withColumn("status", status(F.col("anomalies")))
 
 
+def surges(flagged: DataFrame, trailing_hours: int = 24, threshold: float = THRESHOLD) -> DataFrame:
+    """A verdict per event hour on whether its share of anomalies is far above that of the hours before it.
+
+    A large fleet has anomalies in every hour, so alerting on any at all says nothing. ``surge_score``
+    is the excess over ``expected_count`` in binomial deviations, and 0 where there is no earlier rate.
+    """
+    hourly = flagged.groupBy(slot_start("event_time", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("readings"), F.count_if("is_anomaly").alias("anomalies")
+    )
+    own = F.col("ahead") == 0
+    earlier = [F.sum(F.when(~own, F.col(name))) for name in ("anomalies", "readings")]
+    hours = (
+        hourly.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(trailing_hours))))
+        .groupBy(shift("hour_start", F.col("ahead") * HOUR).alias("hour_start"))
+        .agg(
+            F.sum(F.when(own, F.col("readings"))).alias("reading_count"),
+            F.sum(F.when(own, F.col("anomalies"))).alias("anomaly_count"),
+            F.try_divide(*earlier).alias("rate"),
+        )
+        .dropna(subset=["reading_count"])
+    )
+    expected = F.col("reading_count") * F.col("rate")
+    excess = zscore(F.col("anomaly_count"), expected, F.sqrt(expected * (1 - F.col("rate"))))
+    verdict = F.when(excess > threshold, "ALERT").otherwise("OK")
+    return hours.withColumns({"expected_count": expected, "surge_score": excess, "status": verdict}).drop("rate")
+
+
 def first_records(notices: DataFrame) -> DataFrame:
     """Each notice once, however often it was delivered, with the document that its first record names."""
     first = F.get("records", 0)

@@ -29,17 +29,17 @@ def sigma_clipped_baselines(readings: DataFrame, threshold: float = THRESHOLD, m
     sensor's interval and sums the counts inside it, so the kept values are never rewritten.
     """
     counts = checkpoint(metric_values(readings, ["device_id"]).groupBy(*SERIES, "value").count())
-    estimate, advance = _estimator(), _advancer(threshold, max_rounds)
-    kept, settled = counts.withColumns({name: F.lit(start) for name, start in _CARRIED.items()}), []
-    inside, unsettled = F.col("value").between(F.col("floor"), F.col("ceiling")), F.count_if("unsettled")
+    estimate, advance = _estimates(), _next_state(threshold, max_rounds)
+    kept = counts.withColumns({name: F.lit(start) for name, start in _CARRIED.items()})
+    settled = []
     while True:
-        estimated = kept.groupBy(*SERIES).agg(*estimate)
-        state = measure(estimated.select(*SERIES, "value_count", "stats", *advance), unsettled=unsettled)
+        advanced = kept.groupBy(*SERIES).agg(*estimate).select(*SERIES, "value_count", "stats", *advance)
+        state = measure(advanced, unsettled=F.count_if("unsettled"))
         settled.append(state.frame.where("NOT unsettled"))
         if not state.facts["unsettled"]:
             break
         pending = state.narrowed(state.frame.where("unsettled").select(*SERIES, *_CARRIED))
-        kept = lookup(counts, pending, SERIES, "inner").where(inside)
+        kept = lookup(counts, pending, SERIES, "inner").where("value BETWEEN `floor` AND `ceiling`")
     return reduce(DataFrame.unionByName, settled).select(
         *SERIES,
         "value_count",
@@ -50,19 +50,22 @@ def sigma_clipped_baselines(readings: DataFrame, threshold: float = THRESHOLD, m
     )
 
 
-def _estimator() -> list[Column]:
+def _estimates() -> list[Column]:
     """Aggregates over a sensor's kept value counts: what it carries, its ``stats``, and its ``low`` and ``high``."""
     low, high, total = F.min("value"), F.max("value"), F.sum("count")
-    stats = F.when(low == high, repeated(low, total)).otherwise(pooled(repeated(F.col("value"), F.col("count")), F.col("pivot")))
+    spread_out = pooled(repeated(F.col("value"), F.col("count")), F.col("pivot"))
+    stats = F.when(low == high, repeated(low, total)).otherwise(spread_out)
     carried = {name: F.min(name) for name in _CARRIED} | {"value_count": F.coalesce(F.min("value_count"), total)}
     return [value.alias(name) for name, value in (carried | {"stats": stats, "low": low, "high": high}).items()]
 
 
-def _advancer(threshold: float, max_rounds: int) -> list[Column]:
+def _next_state(threshold: float, max_rounds: int) -> list[Column]:
     """The columns for the next pass. It sums around the new mean, and only does that if these sums were imprecise."""
     mean, std = F.col("stats.mean"), deviation(F.col("stats"))
     varies = (F.col("low") < F.col("high")) & finite(mean).isNotNull()
-    imprecise = varies & (F.abs(mean - F.col("pivot")) > F.greatest(_FARTHEST_PIVOT * std, 1e-14 * F.abs(mean), F.lit(1e-150)))
+    # A pivot cannot come closer to the mean than the precision of a double allows.
+    close_enough = F.greatest(_FARTHEST_PIVOT * std, 1e-14 * F.abs(mean), F.lit(1e-150))
+    imprecise = varies & (F.abs(mean - F.col("pivot")) > close_enough)
     floor, ceiling = mean - threshold * std, mean + threshold * std
     outside = (std > 0) & finite(std).isNotNull() & ((F.col("low") < floor) | (F.col("high") > ceiling))
     clips = varies & ~imprecise & outside & (F.col("rounds") < max_rounds)

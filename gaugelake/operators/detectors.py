@@ -1,4 +1,4 @@
-"""Other baselines to judge a reading against, each closing a blind spot of the whole-history rule."""
+"""Other baselines to compare a reading with, each closing a blind spot of the whole-history rule."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.moments import deviation, merge, moments, pack, pooled, repeated, zscore
+from gaugelake.functions.parsing import finite
 from gaugelake.functions.times import HOUR, slot_start, utc_hour
 from gaugelake.operators.quantiles import medians
 from gaugelake.operators.reshape import computed_once, finite_metrics, melt, per_metric
 from gaugelake.operators.scoring import THRESHOLD, as_baselines, is_anomalous, score
+from gaugelake.operators.series import up_to
 from gaugelake.operators.skew import lookup
 from gaugelake.runtime import checkpoint
 from gaugelake.schemas import BATCH, INSTANT, METRIC_NAMES, METRICS, READING, SCORES, Metric
@@ -51,39 +53,6 @@ def leave_one_out(readings: DataFrame, threshold: float = THRESHOLD) -> DataFram
     A value is taken out of its device's moments by subtraction. For the two extremes that could
     cancel nearly all the spread, so their baselines are instead added up from the values between them.
     """
-    values = _values(readings)
-    ends = values.groupBy("device_id").agg(
-        F.count("*").alias("readings"),
-        *(F.struct(F.min(n).alias("low"), F.max(n).alias("high")).alias(f"{n}_ends") for n in METRIC_NAMES),
-    )
-
-    def parts(name: str) -> dict[str, Column]:
-        value, low, high = F.col(name), F.col(f"{name}_ends.low"), F.col(f"{name}_ends.high")
-        return {
-            f"{name}_inner": moments(F.when((value > low) & (value < high), value)),
-            f"{name}_low": repeated(F.min(value), F.count_if(value == low)),
-            f"{name}_high": repeated(F.max(value), F.count_if((value == high) & (low < high))),
-        }
-
-    table = (
-        lookup(values, ends, ["device_id"], weight="readings")
-        .groupBy("device_id")
-        .agg(F.count("*").alias("readings"), *(v.alias(k) for name in METRIC_NAMES for k, v in parts(name).items()))
-    )
-
-    def one_less(end: str) -> Column:
-        return F.col(end).withField("n", F.col(end)["n"] - 1)
-
-    partial, whole = {}, {}
-    for name in METRIC_NAMES:
-        inner, low, high = f"{name}_inner", f"{name}_low", f"{name}_high"
-        partial[f"{name}_upper"] = merge(F.col(inner), F.col(high))
-        partial[f"{name}_lower"] = merge(F.col(inner), F.col(low))
-        whole[f"{name}_all"] = merge(F.col(f"{name}_upper"), F.col(low))
-        whole[f"{name}_but_low"] = merge(F.col(f"{name}_upper"), one_less(low))
-        whole[f"{name}_but_high"] = merge(F.col(f"{name}_lower"), one_less(high))
-    table = computed_once(computed_once(table, **partial), **whole)
-    table = table.drop(*partial, *(f"{name}_inner" for name in METRIC_NAMES))
 
     def others(metric: Metric) -> Column:
         value, every = F.col(metric.name), F.col(f"{metric.name}_all")
@@ -95,39 +64,62 @@ def leave_one_out(readings: DataFrame, threshold: float = THRESHOLD) -> DataFram
             .otherwise(pack(rest, every["mean"] - pull, every["m2"] - step * pull * every["n"]))
         )
 
+    values = _values(readings)
+    table = _without_extremes(_split_at_extremes(values))
     return _outliers(lookup(values, table, ["device_id"], weight="readings"), others, threshold)
 
 
-def rolling(readings: DataFrame, seconds: int = HOUR, min_values: int = 10, threshold: float = THRESHOLD) -> DataFrame:
-    """Values far from their device's values of the preceding ``seconds``, the same instant excluded.
+def _split_at_extremes(values: DataFrame) -> DataFrame:
+    """Per device and metric, the moments of its lowest value's copies, of its highest's, and of what lies between."""
+    count = F.count("*").alias("readings")
+    ends = [F.array(F.min(name), F.max(name)).alias(f"{name}_ends") for name in METRIC_NAMES]
+    parts = []
+    for name in METRIC_NAMES:
+        value, low, high = F.col(name), F.col(f"{name}_ends")[0], F.col(f"{name}_ends")[1]
+        parts += [
+            repeated(F.min(value), F.count_if(value == low)).alias(f"{name}_low"),
+            moments(F.when((value > low) & (value < high), value)).alias(f"{name}_inner"),
+            repeated(F.max(value), F.count_if((value == high) & (low < high))).alias(f"{name}_high"),
+        ]
+    bounded = lookup(values, values.groupBy("device_id").agg(count, *ends), ["device_id"], weight="readings")
+    return bounded.groupBy("device_id").agg(count, *parts)
+
+
+def _without_extremes(parts: DataFrame) -> DataFrame:
+    """Add each metric's moments over all values, over all but one lowest, and over all but one highest."""
+    halves, wholes = {}, {}
+    for name in METRIC_NAMES:
+        low, inner, high = (F.col(f"{name}_{part}") for part in ("low", "inner", "high"))
+        halves[f"{name}_upper"], halves[f"{name}_lower"] = merge(inner, high), merge(inner, low)
+        wholes[f"{name}_all"] = merge(F.col(f"{name}_upper"), low)
+        wholes[f"{name}_but_low"] = merge(F.col(f"{name}_upper"), low.withField("n", low["n"] - 1))
+        wholes[f"{name}_but_high"] = merge(F.col(f"{name}_lower"), high.withField("n", high["n"] - 1))
+    merged = computed_once(computed_once(parts, **halves), **wholes)
+    return merged.drop(*halves, *(f"{name}_inner" for name in METRIC_NAMES))
+
 
-    Time is cut into blocks of that length, so a baseline is the start of the value's own block plus
-    the end of the block before. Each is a growing frame over instants, which costs one addition per
-    row, subtracts nothing, and gives a task at most two blocks of one device's instants.
+def young_devices(readings: DataFrame, min_values: int = 11, threshold: float = THRESHOLD) -> DataFrame:
+    """Values of sensors too young for their own baseline, compared with the older sensors at their location.
+
+    A sensor with fewer than ``min_values`` values borrows the pooled baseline of those that have enough.
     """
-    values, micros = _values(readings), seconds * 1_000_000
-    instants = values.groupBy(*INSTANT).agg(*per_metric(moments))
-    lent = F.col("lent")
-    blocks = instants.withColumn("lent", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "block": F.floor(F.unix_micros("event_time") / micros) + lent.cast("int"),
-            "offset": F.pmod(F.unix_micros("event_time"), F.lit(micros)),
-        }
+    values = finite_metrics(readings).select(*READING)
+    ages = values.groupBy("device_id").agg(
+        F.count("*").alias("readings"), *((F.count(name) >= min_values).alias(f"{name}_old") for name in METRIC_NAMES)
     )
-    block = Window.partitionBy("device_id", "block")
-    for side, counts, order in (
-        ("head", ~lent, block.orderBy("offset", "lent")),
-        ("tail", lent, block.orderBy(F.desc("offset"), F.desc("lent"))),
-    ):
-        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-        through = order.rowsBetween(Window.unboundedPreceding, 0)
-        parts = {name: F.when(counts, F.col(name)) for name in METRIC_NAMES}
-        blocks = blocks.withColumns(
-            {f"{name}_pivot": F.first(part["mean"], ignorenulls=True).over(through) for name, part in parts.items()}
-        ).withColumns({f"{name}_{side}": pooled(part, F.col(f"{name}_pivot"), earlier) for name, part in parts.items()})
+    aged = lookup(values, ages, ["device_id"], weight="readings").dropna(subset=["location"])
+    old = {name: F.col(f"{name}_old") for name in METRIC_NAMES}
+    sites = aged.groupBy("location").agg(*(moments(F.when(old[n], F.col(n))).alias(f"{n}_site") for n in METRIC_NAMES))
+    young = lookup(aged.where(~reduce(and_, old.values())), sites, ["location"])
+    return _outliers(young, lambda m: F.when(~old[m.name], F.col(f"{m.name}_site")), threshold)
 
-    bases = {f"{name}_base": merge(F.col(f"{name}_head"), F.col(f"{name}_tail")) for name in METRIC_NAMES}
-    judged = computed_once(blocks.where(~lent), **bases)
+
+def rolling(readings: DataFrame, seconds: int = HOUR, min_values: int = 10, threshold: float = THRESHOLD) -> DataFrame:
+    """Values far from their device's values of the preceding ``seconds``, the same instant excluded.
+
+    Baselines are computed per instant, and only those of instants that may hold an outlier are
+    brought back to the readings.
+    """
 
     def may_trip(name: str) -> Column:
         """No value of an instant lies further than the root of its ``m2`` from the instant's mean."""
@@ -135,11 +127,40 @@ def rolling(readings: DataFrame, seconds: int = HOUR, min_values: int = 10, thre
         reach = F.abs(own["mean"] - base["mean"]) + F.sqrt(own["m2"])
         return (base["n"] >= min_values) & (base["m2"] > 0) & (reach > 0.999 * threshold * deviation(base))
 
-    suspects = judged.where(reduce(or_, map(may_trip, METRIC_NAMES))).select(*INSTANT, *bases)
+    values = _values(readings)
+    instants = _with_trailing_moments(values.groupBy(*INSTANT).agg(*per_metric(moments)), seconds)
+    suspects = instants.where(reduce(or_, map(may_trip, METRIC_NAMES))).drop(*METRIC_NAMES)
     found = _outliers(lookup(values, suspects, INSTANT, "inner"), lambda m: F.col(f"{m.name}_base"), threshold)
     return found.where(F.col("base_count") >= min_values)
 
 
+def _with_trailing_moments(instants: DataFrame, seconds: int) -> DataFrame:
+    """Add ``<metric>_base``, the moments of the device's instants in the ``seconds`` before each.
+
+    Time is cut into blocks of that length, and every instant is also ``lent`` to the next block. A
+    baseline is then the head of the own block plus the tail of the lent one. Each is a growing frame,
+    which costs one addition per row, subtracts nothing, and gives a task two blocks of one device.
+    """
+    lent, micros = F.col("lent"), seconds * 1_000_000
+    blocks = instants.withColumn("lent", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "block": F.floor(F.unix_micros("event_time") / micros) + lent.cast("int"),
+            "offset": F.pmod(F.unix_micros("event_time"), F.lit(micros)),
+        }
+    )
+    block = Window.partitionBy("device_id", "block")
+    forward, backward = block.orderBy("offset", "lent"), block.orderBy(F.desc("offset"), F.desc("lent"))
+    for side, belongs, order in (("head", ~lent, forward), ("tail", lent, backward)):
+        pivots, sums = {}, {}
+        for name in METRIC_NAMES:
+            part = F.when(belongs, F.col(name))
+            pivots[f"{name}_pivot"] = F.first(part["mean"], ignorenulls=True).over(up_to(order, 0))
+            sums[f"{name}_{side}"] = pooled(part, F.col(f"{name}_pivot"), up_to(order, -1))
+        blocks = blocks.withColumns(pivots).withColumns(sums)
+    bases = {f"{name}_base": merge(F.col(f"{name}_head"), F.col(f"{name}_tail")) for name in METRIC_NAMES}
+    return computed_once(blocks.where(~lent), **bases).select(*instants.columns, *bases)
+
+
 def robust(readings: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Values far from their device's median, in units of the median absolute deviation (Iglewicz and Hoaglin, 1993).
 
@@ -151,11 +172,12 @@ def robust(readings: DataFrame, threshold: float = 3.5) -> DataFrame:
     distances = {f"{name}_mad": F.abs(F.col(name) - F.col(f"{name}_median")) for name in METRIC_NAMES}
     spreads = medians(centred.withColumns(distances), ["device_id"], list(distances))
 
-    def judge(metric: Metric) -> dict[str, Column]:
+    def scored(metric: Metric) -> dict[str, Column]:
         value, median, mad = (F.col(f"{metric.name}{part}") for part in ("", "_median", "_mad"))
-        return {"value": value, "median_value": median, "mad": mad, "score": F.try_divide(MAD_SCALE * (value - median), mad)}
+        distance = F.try_divide(MAD_SCALE * (value - median), mad)
+        return {"value": value, "median_value": median, "mad": mad, "score": distance}
 
-    return melt(lookup(centred, spreads, ["device_id"]), INSTANT, judge).where(F.abs("score") > threshold)
+    return melt(lookup(centred, spreads, ["device_id"]), INSTANT, scored).where(F.abs("score") > threshold)
 
 
 def seasonal(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -167,8 +189,9 @@ def seasonal(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def peer_deviation(readings: DataFrame, min_devices: int = 3) -> DataFrame:
     """Each device's hourly median against the median of all devices' medians at its location."""
     site = ["location", "hour_start"]
-    located = finite_metrics(readings).dropna(subset=["location"]).withColumn("hour_start", slot_start("event_time", HOUR))
-    devices = checkpoint(medians(located, [*site, "device_id"], METRIC_NAMES))
+    located = finite_metrics(readings).dropna(subset=["location"])
+    hourly = located.withColumn("hour_start", slot_start("event_time", HOUR))
+    devices = checkpoint(medians(hourly, [*site, "device_id"], METRIC_NAMES))
     counts = devices.groupBy(*site).agg(*(F.count(name).alias(f"{name}_devices") for name in METRIC_NAMES))
     peers = medians(devices, site, METRIC_NAMES).withColumnsRenamed({name: f"{name}_peers" for name in METRIC_NAMES})
 
@@ -189,21 +212,19 @@ def multivariate(readings: DataFrame, limit: float = DISTANCE_LIMIT) -> DataFram
     whose metrics are constant or collinear have no usable inverse and are skipped.
     """
     complete = finite_metrics(readings).dropna(subset=list(METRIC_NAMES)).select(*READING)
-    pairs = list(combinations(METRICS, 2))
+    pairs = {f"r_{a.suffix}{b.suffix}": (a, b) for a, b in combinations(METRICS, 2)}
     stats = complete.groupBy("device_id").agg(
         F.count("*").alias("readings"),
         *per_metric(moments),
-        *(F.covar_samp(a.name, b.name).alias(f"r_{a.suffix}{b.suffix}") for a, b in pairs),
+        *(F.covar_samp(a.name, b.name).alias(pair) for pair, (a, b) in pairs.items()),
     )
-    correlations = {
-        f"r_{a.suffix}{b.suffix}": F.try_divide(f"r_{a.suffix}{b.suffix}", F.col(a.std) * F.col(b.std)) for a, b in pairs
-    }
+    correlations = {pair: F.try_divide(pair, F.col(a.std) * F.col(b.std)) for pair, (a, b) in pairs.items()}
     xy, xz, yz = map(F.col, correlations)
     usable = (
         as_baselines(stats)
         .withColumns(correlations)
         .withColumn("determinant", 1 + 2 * xy * xz * yz - xy * xy - xz * xz - yz * yz)
-        .where((F.col("readings") > len(METRICS)) & F.col("determinant").between(1e-9, 2))
+        .where((F.col("readings") > len(METRICS)) & (finite(F.col("determinant")) >= 1e-9))
         .where(reduce(and_, (F.col(metric.std) > 0 for metric in METRICS)))
     )
     x, y, z = map(F.col, SCORES)
@@ -222,7 +243,7 @@ def score_by_batch(kept: DataFrame, prior: DataFrame, own_batch: bool, min_value
     batches = kept.groupBy("device_id", *BATCH).agg(F.count("*").alias("readings"), *per_metric(moments))
     parts = batches.unionByName(prior, allowMissingColumns=True)
     in_order = Window.partitionBy("device_id").orderBy(F.asc_nulls_first("dt"), "hour")
-    known = in_order.rowsBetween(Window.unboundedPreceding, 0 if own_batch else -1)
+    known = up_to(in_order, 0 if own_batch else -1)
     pivots = {f"{name}_pivot": F.first(f"{name}.mean", ignorenulls=True).over(in_order) for name in METRIC_NAMES}
     accumulated = (
         parts.withColumns(pivots)

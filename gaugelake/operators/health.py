@@ -48,10 +48,42 @@ def stuck_sensor_runs(readings: DataFrame, min_instants: int = 10) -> DataFrame:
     return runs(points, SERIES, min_instants).select(*SERIES, "run_start", "run_end", "value", "instants")
 
 
+def sensor_outages(readings: DataFrame, min_instants: int = 10) -> DataFrame:
+    """Runs of instants at which a device reported without a metric; ``recovered_at`` is null while that lasts."""
+    instants = finite_metrics(readings).groupBy("device_id", "event_time").agg(*per_metric(F.count))
+    points = melt(instants, ["device_id", "event_time"], lambda m: {"value": F.when(F.col(m.name) == 0, True)})
+    return runs(points, SERIES, min_instants).select(
+        *SERIES,
+        F.col("run_start").alias("outage_start"),
+        F.col("run_end").alias("outage_end"),
+        "instants",
+        F.col("next_start").alias("recovered_at"),
+    )
+
+
+def _placed(readings: DataFrame) -> DataFrame:
+    """The readings that name a location, with it as ``place``, free of padding and case."""
+    return readings.where(F.trim("location") != "").withColumn("place", F.lower(F.trim("location")))
+
+
+def shared_ids(readings: DataFrame) -> DataFrame:
+    """The ids that report from several places within one minute, so that their baseline mixes several units."""
+    minutes = _placed(readings).groupBy("device_id", slot_number("event_time", MINUTE).alias("minute"))
+    devices = (
+        minutes.agg(F.count_distinct("place").alias("places"))
+        .groupBy("device_id")
+        .agg(
+            F.count("*").alias("active_minutes"),
+            F.count_if(F.col("places") > 1).alias("shared_minutes"),
+            F.max("places").alias("most_places"),
+        )
+    )
+    return devices.where(F.col("shared_minutes") > 0)
+
+
 def location_history(readings: DataFrame) -> DataFrame:
     """Each device's stays as validity periods. Padding and case of a location do not make a move."""
-    place = F.lower(F.trim("location"))
-    points = readings.where(F.trim("location") != "").groupBy("device_id", "event_time").agg(F.min(place).alias("value"))
+    points = _placed(readings).groupBy("device_id", "event_time").agg(F.min("place").alias("value"))
     return runs(points, ["device_id"]).select(
         "device_id",
         F.col("run_start").alias("valid_from"),
@@ -142,7 +174,9 @@ def drift_trends(readings: DataFrame) -> DataFrame:
 def latest_readings(kept: DataFrame) -> DataFrame:
     """Per device: its latest reading, its number of readings and its latest batch hour. Also works on a stream."""
     latest = F.max(F.struct(F.col("event_time").alias("last_event_time"), *METRIC_NAMES)).alias("latest")
-    devices = kept.groupBy("device_id").agg(latest, F.count("*").alias("reading_count"), F.max(batch_start()).alias("last_batch"))
+    devices = kept.groupBy("device_id").agg(
+        latest, F.count("*").alias("reading_count"), F.max(batch_start()).alias("last_batch")
+    )
     return devices.select("device_id", "latest.*", "reading_count", "last_batch")
 
 

@@ -27,7 +27,8 @@ def _span() -> list[Column]:
 
 def episodes(anomalies: DataFrame, gap: int = 10 * MINUTE) -> DataFrame:
     """A device's anomalies merged for as long as each follows the one before within ``gap`` seconds."""
-    slots = anomalies.groupBy("device_id", slot_number("event_time", gap)).agg(*_span(), F.max(peak_score()).alias("peak"))
+    peak = F.max(peak_score()).alias("peak")
+    slots = anomalies.groupBy("device_id", slot_number("event_time", gap)).agg(*_span(), peak)
     return (
         sessions(slots, ["device_id"], gap)
         .groupBy("device_id", F.col("session_start").alias("episode_start"))
@@ -103,7 +104,8 @@ def incident_clusters(anomalies: DataFrame, gap: int = 5 * MINUTE) -> DataFrame:
     into sessions. Only a device session that visits several location sessions joins anything further,
     which leaves a far smaller graph, of location sessions, for the connected components.
     """
-    cells = checkpoint(anomalies.groupBy("device_id", "location", slot_number("event_time", gap).alias("slot")).agg(*_span()))
+    slot = slot_number("event_time", gap).alias("slot")
+    cells = checkpoint(anomalies.groupBy("device_id", "location", slot).agg(*_span()))
 
     def sessions_of(key: str, name: str) -> DataFrame:
         slots = cells.dropna(subset=[key]).groupBy(key, "slot")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.parsing import is_blank, parse_number
-from gaugelake.functions.times import HOUR, batch_start, calendar_fields, seconds_between, slot_number
+from gaugelake.functions.times import DAY, HOUR, batch_start, calendar_fields, seconds_between, slot_number
 from gaugelake.operators.cleaning import clean, has_keys, parse_event_time
 from gaugelake.operators.reshape import finite_metrics, melt
 from gaugelake.operators.scoring import flag
@@ -72,6 +72,22 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(raw: DataFrame, oldest_days: int = 30) -> DataFrame:
+    """The devices that stamp readings after their batch hour, or too long before it to be merely late.
+
+    Such rows are kept, so each wrong clock opens event hours in silver that nothing else uses.
+    """
+    delay = F.col("delay")
+    kept = clean(raw).select("device_id", seconds_between("event_time", batch_start()).alias("delay"))
+    devices = kept.groupBy("device_id").agg(
+        F.count("*").alias("reading_count"),
+        F.count_if(delay < 0).alias("ahead_rows"),
+        F.count_if(delay > oldest_days * DAY).alias("reset_rows"),
+        F.greatest(-F.min(delay), F.lit(0)).alias("max_ahead_s"),
+    )
+    return devices.where("ahead_rows > 0 OR reset_rows > 0")
+
+
 def reconcile(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Per batch hour: how many kept rows are new, resend a stored reading, or contradict the stored ones.
 

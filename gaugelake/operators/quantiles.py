@@ -19,8 +19,9 @@ def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 
 def hourly_medians(readings: DataFrame, metric: str) -> DataFrame:
     """Each device's median of a metric per ``hour_start`` with finite values, which spikes and drops do not move."""
-    measured = readings.where(finite(F.col(metric)).isNotNull()).withColumn("hour_start", slot_start("event_time", HOUR))
-    return medians(measured, ["device_id", "hour_start"], [metric])
+    measured = readings.where(finite(F.col(metric)).isNotNull())
+    hourly = measured.withColumn("hour_start", slot_start("event_time", HOUR))
+    return medians(hourly, ["device_id", "hour_start"], [metric])
 
 
 def quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
@@ -35,10 +36,10 @@ def quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shar
     direct = small.groupBy(*keys).agg(*(F.percentile(name, list(shares)).alias(name) for name in columns))
     if not crowded.rows:
         return direct
-    return direct.unionByName(_ranked_quantiles(lookup(rows, crowded, keys, "semi"), keys, columns, shares))
+    return direct.unionByName(_by_rank(lookup(rows, crowded, keys, "semi"), keys, columns, shares))
 
 
-def _ranked_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def _by_rank(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
     # Nulls stay, with no weight, so that a key without any value still gets its row.
     counts = (
         rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))

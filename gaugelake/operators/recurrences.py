@@ -32,7 +32,7 @@ class Recurrence:
     run: Step
 
     def over(self, values: str, start: Column) -> Column:
-        """The ``positions`` and ``signals`` that an array of values reports, and its ``end`` state. Nulls are skipped."""
+        """The ``positions`` and ``signals`` that an array reports, and its ``end`` state. Nulls are skipped."""
         run = self.run
 
         @F.pandas_udf("positions array<int>, signals array<double>, end array<double>")
@@ -78,4 +78,5 @@ def _settle(blocks: DataFrame, keys: list[str], recurrence: Recurrence) -> DataF
         if not checked.facts["stale"]:
             return checked.frame.select(*block_keys, "start")
         stale = checked.narrowed(checked.frame.where(is_stale).select(*block_keys, F.col("due").alias("start")))
-        states = checked.frame.where(~is_stale).drop("due").unionByName(ends(lookup(blocks, stale, block_keys, "inner")))
+        rerun = ends(lookup(blocks, stale, block_keys, "inner"))
+        states = checked.frame.where(~is_stale).drop("due").unionByName(rerun)

@@ -23,7 +23,8 @@ DEVICE = ("device_id",)
 
 def device_moments(readings: DataFrame, by: Sequence[str] = DEVICE, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """One row per key: its number of ``readings`` and, under each metric's name, that metric's moments."""
-    return finite_metrics(readings, metrics).groupBy(*by).agg(F.count("*").alias("readings"), *per_metric(moments, metrics))
+    groups = finite_metrics(readings, metrics).groupBy(*by)
+    return groups.agg(F.count("*").alias("readings"), *per_metric(moments, metrics))
 
 
 def merge_moments(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -86,7 +87,9 @@ def is_anomalous(threshold: Column | float = THRESHOLD, metrics: Sequence[Metric
     return peak_score(metrics) > threshold
 
 
-def anomalies(readings: DataFrame, baselines: DataFrame | Measured | None = None, threshold: float = THRESHOLD) -> DataFrame:
+def anomalies(
+    readings: DataFrame, baselines: DataFrame | Measured | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
     """The anomalous readings, scored; each once however many of its metrics trip."""
     return score(readings, baselines).where(is_anomalous(threshold))
 

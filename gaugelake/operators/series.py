@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from gaugelake.functions.times import DAY, shift, slot_number
 
 
+def up_to(window: WindowSpec, offset: int) -> WindowSpec:
+    """The growing frame of all rows up to the current one (0) or the one before it (-1)."""
+    return window.rowsBetween(Window.unboundedPreceding, offset)
+
+
 def previous_value(column: str, window: WindowSpec) -> Column:
     """The nearest earlier non-null value."""
     return F.expr(f"lag({column}) IGNORE NULLS").over(window)
@@ -40,52 +45,60 @@ def runs(points: DataFrame, keys: Sequence[str], min_length: int = 1) -> DataFra
     ``points`` has one row per key and ``event_time``. The result has the keys, ``value``, ``run_start``,
     ``run_end``, the number of ``instants`` and ``next_start``, the time of the point after the run.
     """
-    value, time = F.col("value"), F.col("event_time")
-    in_day = Window.partitionBy(*keys, "day").orderBy("event_time")
-    so_far = in_day.rowsBetween(Window.unboundedPreceding, 0)
-    neighbours = points.withColumn("day", slot_number("event_time", DAY)).withColumns(
-        {
-            "position": F.row_number().over(in_day),
-            "next_time": F.lead(time).over(in_day),
-            "starts": ~F.coalesce(value == F.lag(value).over(in_day), F.lit(False)),
-            "ends": ~F.coalesce(value == F.lead(value).over(in_day), F.lit(False)),
-        }
-    )
-    at_edge = (F.col("position") == 1) | F.col("next_time").isNull()
-    single = F.col("starts") & F.col("ends")
-    marks = neighbours.where((F.col("starts") | F.col("ends")) & (at_edge | ~single | F.lit(min_length <= 1)))
-    first_position = F.max(F.when(F.col("starts"), F.col("position"))).over(so_far)
-    pieces = (
-        marks.withColumns(
-            {
-                "run_start": F.max(F.when(F.col("starts"), time)).over(so_far),
-                "instants": (F.col("position") - first_position + 1).cast("long"),
-                "opens_day": first_position == 1,
-            }
-        )
-        .where("ends")
-        .withColumn("inner_day", F.when(~F.col("opens_day") & F.col("next_time").isNotNull(), F.col("day")))
-        .where(F.col("inner_day").isNull() | (F.col("instants") >= min_length))
-    )
-
     # Only a day's first and last piece can continue across midnight; the others stay with their day.
+    inner_day = F.when(~F.col("opens_day") & F.col("next_time").isNotNull(), F.col("day"))
+    pieces = _daily_pieces(points, keys, min_length).withColumn("inner_day", inner_day)
+    pieces = pieces.where(F.col("inner_day").isNull() | (F.col("instants") >= min_length))
+
     across = Window.partitionBy(*keys, "inner_day").orderBy("run_start")
-    continues = F.col("opens_day") & F.coalesce(value == F.lag(value).over(across), F.lit(False))
+    stitches = {
+        "is_new": ~(F.col("opens_day") & _equals(F.lag("value").over(across))),
+        "next_time": F.coalesce("next_time", F.lead("run_start").over(across)),
+    }
     return (
-        pieces.withColumns({"is_new": ~continues, "next_time": F.coalesce("next_time", F.lead("run_start").over(across))})
+        pieces.withColumns(stitches)
         .withColumn("run", F.count_if("is_new").over(across))
         .groupBy(*keys, "inner_day", "run", "value")
         .agg(
             F.min("run_start").alias("run_start"),
-            F.max(time).alias("run_end"),
+            F.max("event_time").alias("run_end"),
             F.sum("instants").alias("instants"),
-            F.max_by("next_time", time).alias("next_start"),
+            F.max_by("next_time", "event_time").alias("next_start"),
         )
-        .where(value.isNotNull() & (F.col("instants") >= min_length))
+        .where(F.col("value").isNotNull() & (F.col("instants") >= min_length))
         .drop("inner_day", "run")
     )
 
 
+def _equals(neighbour: Column) -> Column:
+    return F.coalesce(F.col("value") == neighbour, F.lit(False))
+
+
+def _daily_pieces(points: DataFrame, keys: Sequence[str], min_length: int) -> DataFrame:
+    """The last point of each run within a day, with the run's start, its length and whether it ``opens_day``."""
+    in_day = Window.partitionBy(*keys, "day").orderBy("event_time")
+    neighbours = points.withColumn("day", slot_number("event_time", DAY)).withColumns(
+        {
+            "position": F.row_number().over(in_day),
+            "next_time": F.lead("event_time").over(in_day),
+            "starts": ~_equals(F.lag("value").over(in_day)),
+            "ends": ~_equals(F.lead("value").over(in_day)),
+        }
+    )
+    # Only the two ends of a run are needed, and a lone point only if it can count or touches midnight.
+    starts, ends = F.col("starts"), F.col("ends")
+    at_edge = (F.col("position") == 1) | F.col("next_time").isNull()
+    marks = neighbours.where((starts != ends) | (starts & (at_edge | F.lit(min_length <= 1))))
+
+    first_position = F.max(F.when(starts, F.col("position"))).over(up_to(in_day, 0))
+    spans = {
+        "run_start": F.max(F.when(starts, F.col("event_time"))).over(up_to(in_day, 0)),
+        "instants": (F.col("position") - first_position + 1).cast("long"),
+        "opens_day": first_position == 1,
+    }
+    return marks.withColumns(spans).where(ends)
+
+
 def sessions(slots: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Add ``session_start``, the first time of the chain of events at most ``gap`` seconds apart.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.draws import choice, uniform
-from gaugelake.functions.times import HOUR, MINUTE, date_text, hour_text, shift, slot_start
+from gaugelake.functions.times import HOUR, MINUTE, date_text, hour_text, shift, slot_start, time_text
 from gaugelake.operators.reshape import finite_metrics
 from gaugelake.schemas import METRIC_NAMES, METRICS, READING
 
@@ -26,7 +26,9 @@ def numbered_fleet(spark: SparkSession, devices: int, sites: Sequence[str]) -> D
     return spark.range(devices).select(F.format_string("dev-%03d", "id").alias("device_id"), site.alias("location"))
 
 
-def synthetic_readings(fleet: DataFrame, batch_time: Column | datetime, per_device: int = 40, seed: int = 42) -> DataFrame:
+def synthetic_readings(
+    fleet: DataFrame, batch_time: Column | datetime, per_device: int = 40, seed: int = 42
+) -> DataFrame:
     """One healthy reading per device for each of the last ``per_device`` minutes before the batch hour."""
     ago = F.explode(F.sequence(F.lit(1), F.lit(per_device)))
     event_time = shift(slot_start(F.lit(batch_time), HOUR), -F.col("ago") * MINUTE)
@@ -57,20 +59,13 @@ def inject_spikes(readings: DataFrame, rate: float = 0.03, seed: int = 42) -> Da
 
 def mask_missing(readings: DataFrame, rate: float = 0.02, seed: int = 42) -> DataFrame:
     """Blank a share ``rate`` of the values, each metric on its own. ``orig_*`` keep what was there."""
-    kept = {name: F.when(uniform(seed, f"mask/{name}", F.col("identity")) >= rate, F.col(name)) for name in METRIC_NAMES}
+    draws = {name: uniform(seed, f"mask/{name}", F.col("identity")) for name in METRIC_NAMES}
+    kept = {name: F.when(draw >= rate, F.col(name)) for name, draw in draws.items()}
     return _with_originals(readings).withColumns(kept).drop("identity")
 
 
 def as_raw(readings: DataFrame, batch_time: Column | datetime) -> DataFrame:
     """Typed readings as the text a device would send, filed under the hour of ``batch_time``."""
-    clock = F.unix_seconds("event_time")
-    time = F.format_string(
-        "%sT%s:%02d:%02d",
-        date_text("event_time"),
-        hour_text("event_time"),
-        F.floor(F.pmod(clock, F.lit(HOUR)) / MINUTE),
-        F.pmod(clock, F.lit(MINUTE)),
-    )
     text = {name: F.col(name).cast("string") for name in METRIC_NAMES}
     batch = {"dt": date_text(F.lit(batch_time)), "hour": hour_text(F.lit(batch_time))}
-    return readings.select(*READING).withColumns({"event_time": time} | text | batch)
+    return readings.select(*READING).withColumns({"event_time": time_text("event_time")} | text | batch)

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.documents import anomaly_count, anomaly_total, elements, integer_field, is_invalid, parse_document
+from gaugelake.functions.documents import (
+    anomaly_count,
+    anomaly_total,
+    elements,
+    integer_field,
+    is_invalid,
+    parse_document,
+)
 from gaugelake.functions.times import calendar_start, date_text, hour_text
 from gaugelake.operators.reshape import computed_once
 from gaugelake.schemas import CALENDAR

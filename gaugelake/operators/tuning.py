@@ -47,7 +47,9 @@ def spike_detectability(readings: DataFrame, factors: Sequence[float] = SPIKE_FA
 
         def outcome(factor: float) -> Column:
             caught = F.abs(zscore(value * factor, F.col(metric.mean), F.col(metric.std))) > THRESHOLD
-            return F.struct(F.lit(factor).alias("factor"), F.count(value).alias("normal_values"), F.count_if(caught).alias("caught"))
+            return F.struct(
+                F.lit(factor).alias("factor"), F.count(value).alias("normal_values"), F.count_if(caught).alias("caught")
+            )
 
         return F.array(*map(outcome, factors)).alias(metric.name)
 
@@ -63,7 +65,8 @@ def spike_detectability(readings: DataFrame, factors: Sequence[float] = SPIKE_FA
 def evaluate(reviews: DataFrame, history: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """Per threshold: the rule's hits and misses against technicians' verdicts, with precision and recall."""
     fault = F.col("is_fault")
-    judged = score(reviews.where(fault.isNotNull()), device_baselines(history)).select(fault, peak_score().alias("peak"))
+    scored = score(reviews.where(fault.isNotNull()), device_baselines(history))
+    judged = scored.select(fault, peak_score().alias("peak"))
 
     def outcomes(threshold: float) -> Column:
         flagged = F.col("peak") > threshold

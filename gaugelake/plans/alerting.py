@@ -55,9 +55,10 @@ def fleet_summary(lake: Lake) -> Table:
 
 def report_invalid(parsed: DataFrame) -> Measured:
     """Checkpoint parsed documents and log how many were not valid JSON, naming one of them."""
-    stored = measure(parsed, invalid=F.count_if("invalid"), example=F.min(F.when(F.col("invalid"), F.col("version_id"))))
+    example = F.min(F.when(F.col("invalid"), F.col("version_id")))
+    stored = measure(parsed, invalid=F.count_if("invalid"), example=example)
     if stored.facts["invalid"]:
-        log.warning("%(invalid)d documents are not valid JSON and list nothing, such as version %(example)d", stored.facts)
+        log.warning("%(invalid)d documents are not valid JSON, such as version %(example)d", stored.facts)
     return stored
 
 

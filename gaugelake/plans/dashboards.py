@@ -65,13 +65,12 @@ def describe_dashboards(lake: Lake) -> DataFrame:
         "metric_means_by_location": F.col("reading_count"),
         "summary_statistics": F.col("value_count"),
     }
-    described = (
-        dataset(lake, name)
-        .read()
-        .agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"), F.coalesce(F.sum(n), F.lit(0)).alias("covered"))
-        for name, n in covered.items()
-    )
-    return reduce(DataFrame.unionByName, described)
+
+    def describe(name: str) -> DataFrame:
+        total = F.coalesce(F.sum(covered[name]), F.lit(0)).alias("covered")
+        return dataset(lake, name).read().agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"), total)
+
+    return reduce(DataFrame.unionByName, map(describe, DATASETS))
 
 
 def hourly_rollup(lake: Lake) -> Table:

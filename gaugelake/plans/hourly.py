@@ -6,7 +6,6 @@ import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -114,7 +113,7 @@ def run_verdicts(lake: Lake) -> Table:
 
 
 def record_verdict(lake: Lake, run: str) -> Row:
-    """Judge the summary document and store the verdict, once per run."""
+    """Total the summary document and store the verdict, once per run."""
     verdicts = run_verdicts(lake)
     if not verdicts.has(run):
         verdicts.append(decide(totals(read_summary_document(lake))).withColumn("run", F.lit(run)), [run])
@@ -125,14 +124,15 @@ def record_verdict(lake: Lake, run: str) -> Row:
 
 def layer_counts(lake: Lake) -> DataFrame:
     """Per event hour: the rows in silver and in gold, and the summary's count, which should equal gold's."""
-    hour, one = slot_start("event_time", HOUR).alias("hour_start"), F.lit(1)
-    layers = {
-        "silver_rows": lake.readings().select(hour, one.alias("silver_rows")),
-        "gold_rows": lake.gold.read().select(hour, one.alias("gold_rows")),
-        "summary_count": lake.summary.read().select(batch_start().alias("hour_start"), F.col("anomaly_count").alias("summary_count")),
-    }
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layers.values())
-    return rows.groupBy("hour_start").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in layers))
+    hour, one, zero = slot_start("event_time", HOUR), F.lit(1), F.lit(0)
+    rows = (
+        lake.readings()
+        .select(hour, one, zero, zero)
+        .union(lake.gold.read().select(hour, zero, one, zero))
+        .union(lake.summary.read().select(batch_start(), zero, zero, "anomaly_count"))
+    )
+    counts = ("silver_rows", "gold_rows", "summary_count")
+    return rows.toDF("hour_start", *counts).groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def _run_name(hours: Sequence[BatchHour]) -> str:

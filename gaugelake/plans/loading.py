@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gaugelake.functions.times import time_text
 from gaugelake.operators.cleaning import cast_metrics, drop_missing_keys, parse_event_time, rejected, with_calendar
 from gaugelake.operators.quality import cleaning_counts
 from gaugelake.sources.bronze import read_uploaded
@@ -66,8 +67,8 @@ def run_silver(lake: Lake, hours: Sequence[BatchHour], read: BronzeReader = read
     raw = read(lake, due)
     log.info("silver: input schema %s", raw.schema.simpleString())
     typed = parse_event_time(raw)
-    for row in drop_missing_keys(typed).select("event_time", "device_id").take(5):
-        log.info("silver: cleaned row from %s at %s", row.device_id, row.event_time)
+    for device, time in drop_missing_keys(typed).select("device_id", time_text("event_time")).take(5):
+        log.info("silver: cleaned row from %s at %s", device, time)
 
     seen = Observation()
     kept = with_calendar(cast_metrics(drop_missing_keys(typed.observe(seen, *cleaning_counts()))))

@@ -55,7 +55,7 @@ def compact(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> int:
     needed = F.least(F.ceil(F.sum("bytes") / target_bytes), F.count("*"))
     files = silver.files().groupBy(*silver.partitions)
     partitions = measure(files.agg(F.count("*").alias("files"), F.sum("rows").alias("rows"), needed.alias("needed")))
-    hours = partitions.frame.groupBy(*CALENDAR).agg(F.sum("rows"), F.bool_or(F.col("needed") < F.col("files")).alias("due"))
+    hours = partitions.frame.groupBy(*CALENDAR).agg(F.sum("rows"), F.expr("bool_or(needed < files) AS due"))
     due = {silver.folder(*hour): rows for *hour, rows, _ in hours.where("due").collect()}
     if due:
         rows = lookup(silver.read(due), partitions, silver.partitions, weight="rows")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugelake.operators import alerts, summaries
+from gaugelake.operators import alerts, scoring, summaries
 from gaugelake.plans import alerting
 from gaugelake.queries.extracts import extract, history, raw_readings, scratch_lake
 from gaugelake.schemas import CALENDAR
@@ -22,7 +22,8 @@ def summary_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per element of every summary document; invalid documents are logged and list nothing."""
-    parsed = alerting.report_invalid(summaries.parse(extract(spark, folder, "summary_files").select("version_id", "body")))
+    bodies = extract(spark, folder, "summary_files").select("version_id", "body")
+    parsed = alerting.report_invalid(summaries.parse(bodies))
     return summaries.listed_hours(parsed.frame).select("version_id", "element_no", *CALENDAR, "anomaly_count")
 
 
@@ -42,3 +43,8 @@ def summary_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def batch_scoped_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict per batch hour on that batch's own anomalies, so that one old anomaly does not alert forever."""
     return alerts.batch_verdicts(raw_readings(spark, folder), history(spark, folder))
+
+
+def anomaly_surge_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict per event hour that alerts only if anomalies are far more frequent than in the 24 hours before."""
+    return alerts.surges(scoring.flag(history(spark, folder)))

@@ -8,6 +8,7 @@ from gaugelake.queries.common_sql import (
     NOTICES,
     PEAK,
     READING,
+    SCORED,
     SCORES,
     TOTALS,
     baseline_columns,
@@ -29,7 +30,9 @@ FROM matched
 SUMMARY_JSON_SCAN = f"WITH {ELEMENTS} SELECT * FROM elements"
 
 SUMMARY_FETCH_HOUR = """
-WITH wanted AS (SELECT bucket, printf('%02d', unnest(range(24))) AS proc_hour FROM (SELECT DISTINCT bucket FROM summary_files))
+WITH wanted AS (
+    SELECT bucket, printf('%02d', unnest(range(24))) AS proc_hour FROM (SELECT DISTINCT bucket FROM summary_files)
+)
 SELECT w.bucket, proc_hour, version_id IS NOT NULL AS found, version_id, body
 FROM wanted w LEFT JOIN summary_files f
   ON f.bucket = w.bucket AND object_key = 'gold_summary/dt=2024-02-29/hour=' || proc_hour || '/summary.json'
@@ -50,9 +53,28 @@ QUALIFY row_number() OVER (PARTITION BY bucket, proc_date, proc_hour ORDER BY wr
 BATCH_SCOPED_ALERTS = f"""
 WITH {HISTORY}, {KEPT},
 both_sides AS (SELECT {READING}, '' AS dt, '' AS hour FROM history UNION ALL SELECT {READING}, dt, hour FROM kept),
-based AS (SELECT *, {baseline_columns('OVER w')} FROM both_sides WINDOW w AS (PARTITION BY device_id ORDER BY dt, hour)),
+based AS (
+    SELECT *, {baseline_columns('OVER w')} FROM both_sides WINDOW w AS (PARTITION BY device_id ORDER BY dt, hour)
+),
 judged AS (SELECT dt, hour, {PEAK} > 3 AS is_anomaly FROM (SELECT *, {SCORES} FROM based))
 SELECT dt, hour, count(is_anomaly) AS kept_rows, count(*) FILTER (is_anomaly) AS anomalies,
        CASE WHEN anomalies > 0 THEN 'ALERT' ELSE 'OK' END AS status
 FROM (SELECT DISTINCT dt, hour FROM bronze_readings) LEFT JOIN judged USING (dt, hour) GROUP BY dt, hour
 """
+
+ANOMALY_SURGE_ALERTS = f"""
+WITH {SCORED},
+hours AS (
+    SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS reading_count,
+           count(*) FILTER (is_anomaly) AS anomaly_count
+    FROM scored GROUP BY ALL
+),
+rated AS (
+    SELECT *, sum(anomaly_count) OVER w / sum(reading_count) OVER w AS rate FROM hours
+    WINDOW w AS (ORDER BY hour_start RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING)
+)
+SELECT * EXCLUDE (rate), reading_count * rate AS expected_count,
+       coalesce((anomaly_count - expected_count) / nullif(sqrt(expected_count * (1 - rate)), 0), 0) AS surge_score,
+       CASE WHEN surge_score > 3 THEN 'ALERT' ELSE 'OK' END AS status
+FROM rated
+"""

@@ -85,7 +85,8 @@ _FIELDS = r"""list_transform(
 UPLOAD_LINES = rf"""
 numbered AS (
     SELECT upload_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM (SELECT upload_id, list_filter(string_split_regex(body, '\r?\n'), lambda l: l <> '') AS lines FROM bronze_files)
+    FROM (SELECT upload_id, list_filter(string_split_regex(body, '\r?\n'), lambda l: l <> '') AS lines
+            FROM bronze_files)
 ),
 split AS (SELECT upload_id, line_no, {_FIELDS} AS fields FROM numbered),
 headers AS (SELECT upload_id, fields AS names FROM split WHERE line_no = 1),
@@ -96,7 +97,8 @@ UPLOADED = f"{UPLOAD_LINES}, bound AS (SELECT upload_id, {_BOUND} FROM data_line
 
 def _integer(name: str) -> str:
     field = f"element, '$.{name}'"
-    return f"CASE WHEN json_type({field}) IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract({field}) AS INT) END AS {name}"
+    is_integer = f"json_type({field}) IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_integer} THEN try_cast(json_extract({field}) AS INT) END AS {name}"
 
 
 _COUNT = number("json_extract_string(element, '$.anomaly_count')")
@@ -109,7 +111,8 @@ documents AS (
     FROM summary_files
 ),
 items AS (
-    SELECT *, CASE json_type(body) WHEN 'ARRAY' THEN json_extract(body, '$[*]') WHEN 'OBJECT' THEN [body::JSON] END AS items
+    SELECT *, CASE json_type(body) WHEN 'ARRAY' THEN json_extract(body, '$[*]')
+            WHEN 'OBJECT' THEN [body::JSON] END AS items
     FROM documents
 ),
 elements AS (
@@ -123,7 +126,8 @@ totals AS (
     FROM documents LEFT JOIN elements USING (version_id) GROUP BY ALL
 )"""
 NOTICES = f"""notices AS (
-    SELECT DISTINCT notice_id, {utc('sent_at')} AS sent_at, records[1].bucket AS bucket, records[1].object_key AS object_key
+    SELECT DISTINCT notice_id, {utc('sent_at')} AS sent_at, records[1].bucket AS bucket,
+           records[1].object_key AS object_key
     FROM storage_notices
 )"""
 MESSAGE = "CASE WHEN anomalies > 0 THEN anomalies || ' anomalies detected in ' || bucket || '/' || object_key END"

@@ -25,11 +25,14 @@ SELECT 'hour' AS grain, date_trunc('hour', event_time) AS period_start, {_COUNTS
 UNION ALL SELECT 'day', date_trunc('day', event_time)::TIMESTAMP, {_COUNTS} FROM scored GROUP BY ALL
 """
 
-ANOMALIES_BY_DEVICE = f"WITH {SCORED} SELECT device_id, count(*) AS anomaly_count FROM scored WHERE is_anomaly GROUP BY ALL"
+ANOMALIES_BY_DEVICE = f"""
+WITH {SCORED} SELECT device_id, count(*) AS anomaly_count FROM scored WHERE is_anomaly GROUP BY ALL
+"""
 
 METRIC_MEANS_BY_LOCATION = f"""
 WITH {HISTORY}
-SELECT location, count(*) AS reading_count, {each_metric('avg({m.name}) AS avg_{m.name}')} FROM history GROUP BY location
+SELECT location, count(*) AS reading_count, {each_metric('avg({m.name}) AS avg_{m.name}')}
+FROM history GROUP BY location
 """
 
 SUMMARY_STATISTICS = f"""

@@ -15,6 +15,11 @@ def leave_one_out_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return detectors.leave_one_out(history(spark, folder))
 
 
+def young_device_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Outliers of sensors with under eleven values, which the plain rule can never flag, by their site's baseline."""
+    return detectors.young_devices(history(spark, folder))
+
+
 def rolling_zscore_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Values far from their device's previous hour, which drift and old history cannot hide."""
     return detectors.rolling(history(spark, folder))

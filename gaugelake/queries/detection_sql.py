@@ -31,11 +31,23 @@ based AS (
 {_OUTLIERS}
 """
 
+YOUNG_DEVICE_ANOMALIES = f"""
+WITH {VALUES},
+aged AS (SELECT *, count(*) OVER (PARTITION BY device_id, metric) < 11 AS is_young FROM vals),
+sites AS (
+    SELECT location, metric, count(*) AS base_count, avg(value) AS base_mean, {deviation('value')} AS base_std
+    FROM aged WHERE NOT is_young GROUP BY location, metric
+),
+based AS (SELECT * FROM aged JOIN sites USING (location, metric) WHERE is_young)
+{_OUTLIERS}
+"""
+
 ROLLING_ZSCORE_ANOMALIES = f"""
 WITH {VALUES},
 based AS (
     SELECT *, {_BASE} FROM vals
-    WINDOW w AS (PARTITION BY device_id, metric ORDER BY epoch_us(event_time) RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING)
+    WINDOW w AS (PARTITION BY device_id, metric ORDER BY epoch_us(event_time)
+            RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING)
 )
 {_OUTLIERS} AND base_count >= 10
 """
@@ -50,8 +62,11 @@ ROBUST_ZSCORE_ANOMALIES = f"""
 WITH {VALUES},
 centres AS (SELECT device_id, metric, {_median('value')} AS median_value FROM vals GROUP BY device_id, metric),
 centred AS (SELECT * FROM vals JOIN centres USING (device_id, metric)),
-spreads AS (SELECT device_id, metric, {_median('abs(value - median_value)')} AS mad FROM centred GROUP BY device_id, metric)
-SELECT device_id, event_time, metric, value, median_value, mad, 0.6745 * (value - median_value) / nullif(mad, 0) AS score
+spreads AS (
+    SELECT device_id, metric, {_median('abs(value - median_value)')} AS mad FROM centred GROUP BY device_id, metric
+)
+SELECT device_id, event_time, metric, value, median_value, mad,
+       0.6745 * (value - median_value) / nullif(mad, 0) AS score
 FROM centred JOIN spreads USING (device_id, metric) WHERE abs(score) > 3.5
 """
 
@@ -67,8 +82,12 @@ devices AS (
     SELECT location, date_trunc('hour', event_time) AS hour_start, metric, device_id, median(value) AS device_median
     FROM vals WHERE location IS NOT NULL GROUP BY ALL
 ),
-peers AS (SELECT location, hour_start, metric, count(*) AS device_count, median(device_median) AS peer_median FROM devices GROUP BY ALL)
-SELECT location, hour_start, metric, device_id, device_count, device_median, peer_median, device_median - peer_median AS deviation
+peers AS (
+    SELECT location, hour_start, metric, count(*) AS device_count, median(device_median) AS peer_median
+    FROM devices GROUP BY ALL
+)
+SELECT location, hour_start, metric, device_id, device_count, device_median, peer_median,
+       device_median - peer_median AS deviation
 FROM devices JOIN peers USING (location, hour_start, metric) WHERE device_count >= 3
 """
 
@@ -82,20 +101,23 @@ devices AS (
 ),
 -- A Cholesky factor of the correlation matrix turns the three scores into independent ones.
 factored AS (
-    SELECT *, sqrt(greatest(1 - th * th, 1e-300)) AS hh, (hv - th * tv) / hh AS vh, 1 - tv * tv - vh * vh AS vv FROM devices
+    SELECT *, sqrt(greatest(1 - th * th, 1e-300)) AS hh, (hv - th * tv) / hh AS vh, 1 - tv * tv - vh * vh AS vv
+    FROM devices
 ),
 whitened AS (
     SELECT *, {SCORES}, (z_hum - th * z_temp) / hh AS second, z_vib - tv * z_temp - vh * second AS third
     FROM complete JOIN factored USING (device_id) WHERE hh * hh * vv >= 1e-9
 )
-SELECT {READING}, z_temp * z_temp + second * second + third * third / vv AS distance_sq FROM whitened WHERE distance_sq > 14.16
+SELECT {READING}, z_temp * z_temp + second * second + third * third / vv AS distance_sq
+FROM whitened WHERE distance_sq > 14.16
 """
 
 ANOMALY_EPISODES = f"""
 WITH {SCORED},
 instants AS (SELECT device_id, event_time, count(*) AS n, max(peak) AS peak FROM scored WHERE is_anomaly GROUP BY ALL),
 marked AS (
-    SELECT *, coalesce(event_time > lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) + INTERVAL 600 SECOND, true) AS opens
+    SELECT *, coalesce(event_time > lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time)
+            + INTERVAL 600 SECOND, true) AS opens
     FROM instants
 ),
 numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY device_id ORDER BY event_time) AS episode FROM marked)
@@ -108,8 +130,10 @@ ANOMALY_CONTEXT = f"""
 WITH {SCORED}, timed AS (SELECT *, epoch_us(event_time) AS micros, NOT is_anomaly AS normal FROM scored),
 seen AS (
     SELECT device_id, event_time, is_anomaly,
-           max(event_time) FILTER (normal) OVER (w RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_normal_time,
-           min(event_time) FILTER (normal) OVER (w RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_normal_time,
+           max(event_time) FILTER (normal) OVER (w
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_normal_time,
+           min(event_time) FILTER (normal) OVER (w
+                   RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_normal_time,
            count(*) FILTER (normal) OVER near AS normal_count,
            {each_metric('avg({m.name}) FILTER (normal) OVER near AS avg_{m.name}')}
     FROM timed
@@ -121,7 +145,8 @@ SELECT DISTINCT ON (device_id, event_time) * EXCLUDE (is_anomaly) FROM seen WHER
 
 SITE_WIDE_INCIDENTS = f"""
 WITH {SCORED}
-SELECT location, time_bucket(INTERVAL 10 MINUTE, event_time) AS slot_start, count(DISTINCT device_id) AS reporting_devices,
+SELECT location, time_bucket(INTERVAL 10 MINUTE, event_time) AS slot_start,
+       count(DISTINCT device_id) AS reporting_devices,
        count(DISTINCT device_id) FILTER (is_anomaly) AS anomalous_devices, count(*) FILTER (is_anomaly) AS anomaly_count
 FROM scored WHERE location IS NOT NULL
 GROUP BY ALL HAVING anomalous_devices >= 2 AND 2 * anomalous_devices > reporting_devices
@@ -129,7 +154,8 @@ GROUP BY ALL HAVING anomalous_devices >= 2 AND 2 * anomalous_devices > reporting
 
 THRESHOLD_SWEEP = f"""
 WITH {SCORED}, {_THRESHOLDS}
-SELECT threshold, count(peak) AS anomaly_count, {each_metric('count(*) FILTER (abs({m.score}) > threshold) AS {m.label}_count')},
+SELECT threshold, count(peak) AS anomaly_count,
+       {each_metric('count(*) FILTER (abs({m.score}) > threshold) AS {m.label}_count')},
        count(DISTINCT device_id) AS device_count, count(DISTINCT date_trunc('hour', event_time)) AS hour_count
 FROM thresholds LEFT JOIN scored ON peak > threshold GROUP BY threshold
 """
@@ -142,7 +168,8 @@ normal AS (
     WHERE coalesce(abs((value - base_mean) / nullif(base_std, 0)), 0) <= 3
 )
 SELECT device_id, metric, factor, count(*) AS normal_values,
-       count(*) FILTER (abs((value * factor - base_mean) / nullif(base_std, 0)) > 3) AS caught, caught / normal_values AS caught_share
+       count(*) FILTER (abs((value * factor - base_mean) / nullif(base_std, 0)) > 3) AS caught,
+       caught / normal_values AS caught_share
 FROM normal GROUP BY device_id, metric, factor
 """
 
@@ -155,6 +182,7 @@ SELECT threshold, count(*) FILTER (peak > threshold AND is_fault) AS true_pos,
        count(*) FILTER (peak > threshold AND NOT is_fault) AS false_pos,
        count(*) FILTER (peak <= threshold AND is_fault) AS false_neg,
        count(*) FILTER (peak <= threshold AND NOT is_fault) AS true_neg,
-       true_pos / nullif(true_pos + false_pos, 0) AS precision_rate, true_pos / nullif(true_pos + false_neg, 0) AS recall_rate
+       true_pos / nullif(true_pos + false_pos, 0) AS precision_rate,
+       true_pos / nullif(true_pos + false_neg, 0) AS recall_rate
 FROM thresholds LEFT JOIN judged ON true GROUP BY threshold
 """

@@ -17,7 +17,7 @@ from gaugelake.sources import catalog
 
 
 def gold_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings more than three deviations from their device's mean, with baselines and scores; nothing is written."""
+    """The readings over three deviations from their device's mean, with baselines and scores; nothing is written."""
     return scoring.anomalies(history(spark, folder)).select(*GOLD)
 
 

@@ -12,7 +12,9 @@ SELECT {READING}, year, month, day, hour, {each_metric('{m.mean}, {m.std}')}, {_
 
 GOLD_JOB = GOLD_ANOMALIES
 
-DEVICE_BASELINES = f"WITH {HISTORY} SELECT device_id, count(*) AS readings, {baseline_columns()} FROM history GROUP BY device_id"
+DEVICE_BASELINES = f"""
+WITH {HISTORY} SELECT device_id, count(*) AS readings, {baseline_columns()} FROM history GROUP BY device_id
+"""
 
 DEVICE_ZSCORES = f"WITH {SCORED} SELECT {READING}, {_SCORES}, is_anomaly FROM scored"
 
@@ -21,7 +23,8 @@ WITH {COMBINED},
 before AS (SELECT {READING}, is_new, is_anomaly AS was FROM ({scored('combined', 'device_id, is_new')})),
 after AS ({scored('before')})
 SELECT {READING},
-       CASE WHEN is_new THEN 'new' WHEN was AND is_anomaly THEN 'kept' WHEN was THEN 'withdrawn' ELSE 'promoted' END AS change
+       CASE WHEN is_new THEN 'new' WHEN was AND is_anomaly THEN 'kept' WHEN was THEN 'withdrawn'
+               ELSE 'promoted' END AS change
 FROM after WHERE is_anomaly OR (was AND NOT is_new)
 """
 
@@ -32,7 +35,8 @@ WITH {SCORED} SELECT year, month, day, hour, count(*) AS anomaly_count FROM scor
 CATALOG_SETUP_JOB = f"""
 WITH {SCORED},
 hours AS (SELECT {_PER_HOUR}, count(*) AS readings, count(*) FILTER (is_anomaly) AS anomalies FROM scored GROUP BY ALL)
-SELECT 'silver_events' AS table_name, proc_date AS dt, proc_hour AS hour, readings AS row_count, NULL::INT AS anomaly_count
+SELECT 'silver_events' AS table_name, proc_date AS dt, proc_hour AS hour, readings AS row_count,
+       NULL::INT AS anomaly_count
 FROM hours
 UNION ALL SELECT 'gold_anomalies', proc_date, proc_hour, anomalies, NULL FROM hours WHERE anomalies > 0
 UNION ALL SELECT 'gold_summary', proc_date, proc_hour, 1, anomalies::INT FROM hours WHERE anomalies > 0
@@ -45,6 +49,8 @@ GROUP BY ALL ORDER BY proc_date DESC, proc_hour DESC LIMIT 5
 """
 
 HOURLY_RUN_JOB = f"""
-WITH {COMBINED}, hours AS (SELECT {_PER_HOUR}, count(*) AS anomaly_count FROM ({scored('combined')}) WHERE is_anomaly GROUP BY ALL)
+WITH {COMBINED}, hours AS (
+    SELECT {_PER_HOUR}, count(*) AS anomaly_count FROM ({scored('combined')}) WHERE is_anomaly GROUP BY ALL
+)
 SELECT *, (sum(anomaly_count) OVER ())::BIGINT AS anomalies, 'ALERT' AS status FROM hours
 """

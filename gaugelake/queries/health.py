@@ -37,3 +37,13 @@ def distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
 def device_drift_trends(spark: SparkSession, folder: str) -> DataFrame:
     """A straight-line trend through each sensor's normal values, to find calibration drift and growing vibration."""
     return health.drift_trends(history(spark, folder))
+
+
+def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead sensors on live devices: ten instants or more without a value, all of which score as normal."""
+    return health.sensor_outages(history(spark, folder))
+
+
+def shared_device_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that several units send under, such as a factory default, whose baselines fit none of them."""
+    return health.shared_ids(history(spark, folder))

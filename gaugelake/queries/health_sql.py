@@ -1,11 +1,12 @@
 """The results of the device health queries, in DuckDB's SQL."""
 
-from gaugelake.queries.common_sql import HISTORY, KEPT, VALUES, deviation, long_form
+from gaugelake.queries.common_sql import HISTORY, KEPT, VALUES, deviation, each_metric, long_form
 
 REPORTING_GAPS = f"""
 WITH {HISTORY},
 pairs AS (
-    SELECT device_id, event_time AS gap_start, lead(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS gap_end,
+    SELECT device_id, event_time AS gap_start,
+           lead(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS gap_end,
            max(event_time) OVER () AS newest
     FROM (SELECT DISTINCT device_id, event_time FROM history)
 )
@@ -15,7 +16,10 @@ FROM pairs WHERE gap_seconds > 3600
 
 STUCK_SENSOR_RUNS = f"""
 WITH {VALUES},
-points AS (SELECT device_id, metric, event_time, CASE WHEN min(value) = max(value) THEN min(value) END AS value FROM vals GROUP BY 1, 2, 3),
+points AS (
+    SELECT device_id, metric, event_time, CASE WHEN min(value) = max(value) THEN min(value) END AS value
+    FROM vals GROUP BY 1, 2, 3
+),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY device_id, metric ORDER BY event_time)
               - row_number() OVER (PARTITION BY device_id, metric, value ORDER BY event_time) AS island
@@ -27,13 +31,19 @@ FROM islands WHERE value IS NOT NULL GROUP BY device_id, metric, value, island H
 
 DEVICE_LOCATION_HISTORY = f"""
 WITH {HISTORY},
-points AS (SELECT device_id, event_time, min(lower(trim(location, ' '))) AS place FROM history WHERE trim(location, ' ') <> '' GROUP BY ALL),
+points AS (
+    SELECT device_id, event_time, min(lower(trim(location, ' '))) AS place
+    FROM history WHERE trim(location, ' ') <> '' GROUP BY ALL
+),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_time)
               - row_number() OVER (PARTITION BY device_id, place ORDER BY event_time) AS island
     FROM points
 ),
-stays AS (SELECT device_id, min(event_time) AS valid_from, place, count(*) AS instants FROM islands GROUP BY device_id, place, island)
+stays AS (
+    SELECT device_id, min(event_time) AS valid_from, place, count(*) AS instants
+    FROM islands GROUP BY device_id, place, island
+)
 SELECT device_id, valid_from, lead(valid_from) OVER (PARTITION BY device_id ORDER BY valid_from) AS valid_to,
        place AS location, instants
 FROM stays
@@ -41,7 +51,10 @@ FROM stays
 
 RESAMPLE_AND_FILL = f"""
 WITH {VALUES},
-minutes AS (SELECT device_id, metric, date_trunc('minute', event_time) AS minute_start, avg(value) AS value FROM vals GROUP BY ALL),
+minutes AS (
+    SELECT device_id, metric, date_trunc('minute', event_time) AS minute_start, avg(value) AS value
+    FROM vals GROUP BY ALL
+),
 pairs AS (
     SELECT *, lead(value) OVER w AS next_value, date_diff('minute', minute_start, lead(minute_start) OVER w) AS span
     FROM minutes WINDOW w AS (PARTITION BY device_id, metric ORDER BY minute_start)
@@ -80,6 +93,32 @@ normal AS (
 )
 SELECT device_id, metric, count(*) AS value_count,
        CASE WHEN min(value) < max(value) THEN regr_slope(value, days) ELSE 0 END AS slope_per_day,
-       regr_intercept(value, days) AS end_value, CASE WHEN min(value) < max(value) THEN regr_r2(value, days) END AS r_squared
+       regr_intercept(value, days) AS end_value,
+       CASE WHEN min(value) < max(value) THEN regr_r2(value, days) END AS r_squared
 FROM normal GROUP BY device_id, metric HAVING min(days) < 0
 """
+
+_PRESENCE = each_metric(
+    "SELECT device_id, '{m.name}' AS metric, event_time, count({m.name}) = 0 AS missing FROM history GROUP BY ALL",
+    " UNION ALL ",
+)
+SENSOR_OUTAGES = f"""
+WITH {HISTORY},
+islands AS (
+    SELECT *, count(*) FILTER (NOT missing) OVER w AS island, lead(event_time) OVER w AS next_time
+    FROM ({_PRESENCE}) WINDOW w AS (PARTITION BY device_id, metric ORDER BY event_time)
+)
+SELECT device_id, metric, min(event_time) AS outage_start, max(event_time) AS outage_end, count(*) AS instants,
+       last(next_time ORDER BY event_time) AS recovered_at
+FROM islands WHERE missing GROUP BY device_id, metric, island HAVING instants >= 10
+"""
+
+SHARED_DEVICE_IDS = f"""
+WITH {HISTORY},
+minutes AS (
+    SELECT device_id, count(DISTINCT lower(trim(location, ' '))) AS places
+    FROM history WHERE trim(location, ' ') <> '' GROUP BY device_id, date_trunc('minute', event_time)
+)
+SELECT device_id, count(*) AS active_minutes, count(*) FILTER (places > 1) AS shared_minutes, max(places) AS most_places
+FROM minutes GROUP BY device_id HAVING shared_minutes > 0
+"""

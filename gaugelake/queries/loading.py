@@ -28,7 +28,7 @@ def silver_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw readings typed, without those that lack a time or device, and with their event hour; nothing is written."""
+    """The raw readings that have a time and a device, typed and with their event hour; nothing is written."""
     return cleaning.to_silver(raw_readings(spark, folder))
 
 
@@ -77,3 +77,8 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch hour, how many readings are new, already stored, or in conflict with the history."""
     return quality.reconcile(raw_readings(spark, folder), history(spark, folder))
+
+
+def device_clock_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """The devices whose clocks run ahead or were reset, which scatters their readings over stray event hours."""
+    return quality.clock_faults(raw_readings(spark, folder))

@@ -93,7 +93,8 @@ WITH parts AS (
       AND regexp_full_match(event_time, '{TIME_PATTERN}(\.\d{{1,6}})?(Z|[+-]\d\d:[0-5]\d)?')
 ),
 shifted AS (
-    SELECT *, coalesce(try_cast(zone.sign || '1' AS INT) * (60 * try_cast(zone.hours AS INT) + try_cast(zone.minutes AS INT)), 0) AS east
+    SELECT *, coalesce(try_cast(zone.sign || '1' AS INT) * (60 * try_cast(zone.hours AS INT)
+            + try_cast(zone.minutes AS INT)), 0) AS east
     FROM parts
 ),
 typed AS (
@@ -106,7 +107,8 @@ SELECT raw_time, {READING}, {CALENDAR} FROM typed
 
 LATE_ARRIVAL_REPORT = f"""
 WITH {KEPT}
-SELECT dt, hour, count(*) FILTER (delay BETWEEN 0 AND 3600) AS on_time_rows, count(*) FILTER (delay > 3600) AS late_rows,
+SELECT dt, hour, count(*) FILTER (delay BETWEEN 0 AND 3600) AS on_time_rows,
+       count(*) FILTER (delay > 3600) AS late_rows,
        count(*) FILTER (delay < 0) AS future_rows, max(delay) AS max_delay_s,
        count(DISTINCT date_trunc('hour', event_time)) AS event_hours
 FROM (SELECT *, date_diff('second', event_time, {BATCH_START}) AS delay FROM kept) GROUP BY dt, hour
@@ -125,3 +127,11 @@ SELECT dt, hour, count(*) FILTER (NOT known) AS new_rows, count(*) FILTER (equal
        count(*) FILTER (known AND NOT equal) AS conflicting_rows
 FROM compared GROUP BY ALL
 """
+
+DEVICE_CLOCK_FAULTS = f"""
+WITH {KEPT}
+SELECT device_id, count(*) AS reading_count, count(*) FILTER (ahead > 0) AS ahead_rows,
+       count(*) FILTER (ahead < -30 * 86400) AS reset_rows, greatest(max(ahead), 0) AS max_ahead_s
+FROM (SELECT *, date_diff('second', {BATCH_START}, event_time) AS ahead FROM kept)
+GROUP BY device_id HAVING ahead_rows + reset_rows > 0
+"""

@@ -7,7 +7,8 @@ SILVER_DEDUPLICATE = f"WITH {STORED} SELECT {READING}, count(*) AS copies FROM s
 SILVER_UPSERT = f"""
 WITH {STORED}, {KEPT},
 latest AS (
-    SELECT DISTINCT {READING} FROM kept QUALIFY rank() OVER (PARTITION BY device_id, event_time ORDER BY dt DESC, hour DESC) = 1
+    SELECT DISTINCT {READING}
+    FROM kept QUALIFY rank() OVER (PARTITION BY device_id, event_time ORDER BY dt DESC, hour DESC) = 1
 )
 SELECT {READING}, 'history' AS origin FROM stored ANTI JOIN latest USING (device_id, event_time)
 UNION ALL SELECT {READING}, 'updated' FROM latest SEMI JOIN stored USING (device_id, event_time)
@@ -16,7 +17,10 @@ UNION ALL SELECT {READING}, 'inserted' FROM latest ANTI JOIN stored USING (devic
 
 SILVER_BACKFILL_RELANDED = f"""
 WITH {UPLOADED},
-counted AS (SELECT object_key, upload_id, count(device_id) AS kept FROM bronze_files LEFT JOIN uploaded USING (upload_id) GROUP BY ALL)
+counted AS (
+    SELECT object_key, upload_id, count(device_id) AS kept
+    FROM bronze_files LEFT JOIN uploaded USING (upload_id) GROUP BY ALL
+)
 SELECT object_key, max(upload_id) AS upload_id, count(*) AS uploads,
        arg_min(kept, upload_id) AS first_rows, arg_max(kept, upload_id) AS silver_rows
 FROM counted GROUP BY object_key
@@ -24,8 +28,12 @@ FROM counted GROUP BY object_key
 
 SILVER_RETENTION = f"""
 WITH {STORED},
-days AS (SELECT event_time::DATE AS event_date, count(*) AS row_count, count(DISTINCT device_id) AS device_count FROM stored GROUP BY ALL)
-SELECT event_date, CASE WHEN max(event_date) OVER () - event_date < 3 THEN 'silver' ELSE 'archive' END AS tier, row_count, device_count
+days AS (
+    SELECT event_time::DATE AS event_date, count(*) AS row_count, count(DISTINCT device_id) AS device_count
+    FROM stored GROUP BY ALL
+)
+SELECT event_date, CASE WHEN max(event_date) OVER () - event_date < 3 THEN 'silver' ELSE 'archive' END AS tier,
+       row_count, device_count
 FROM days
 """
 

@@ -91,7 +91,8 @@ def alert_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Give each summary document its ALERT or OK as it is written, exactly once, and read the verdicts back."""
     lake = scratch_lake(spark)
     _replay_documents(lake, folder, partial(alerts.judge_documents, lake))
-    return alerts.document_verdicts(lake).read().select("version_id", "bucket", "object_key", "status", "anomalies", "message")
+    verdicts = alerts.document_verdicts(lake).read()
+    return verdicts.select("version_id", "bucket", "object_key", "status", "anomalies", "message")
 
 
 def stream_alert_throttle(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,8 @@ STREAM_DEDUPLICATE = f"WITH {KEPT} SELECT DISTINCT {READING} FROM kept"
 
 STREAM_HOURLY_LOCATION_METRICS = f"""
 WITH {KEPT}
-SELECT location, date_trunc('hour', event_time) AS hour_start, count(*) AS reading_count, {each_metric('avg({m.name}) AS avg_{m.name}')}
+SELECT location, date_trunc('hour', event_time) AS hour_start, count(*) AS reading_count,
+       {each_metric('avg({m.name}) AS avg_{m.name}')}
 FROM kept GROUP BY ALL
 """
 
@@ -36,7 +37,8 @@ WITH {KEPT}, batched AS (SELECT *, {BATCH_START} AS batch FROM kept)
 SELECT device_id, event_time AS last_event_time, {each_metric('{m.name}')}, count(*) OVER w AS reading_count,
        max(batch) OVER w AS last_batch, max(batch) OVER w + INTERVAL 24 HOUR < max(batch) OVER () AS silent
 FROM batched WINDOW w AS (PARTITION BY device_id)
-QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY event_time DESC, {each_metric('{m.name} DESC NULLS LAST')}) = 1
+QUALIFY row_number()
+        OVER (PARTITION BY device_id ORDER BY event_time DESC, {each_metric('{m.name} DESC NULLS LAST')}) = 1
 """
 
 STREAM_BASELINE_SCORING = f"""
@@ -48,7 +50,8 @@ STREAM_RUNNING_ZSCORE = f"""
 WITH {KEPT},
 based AS (
     SELECT *, {baseline_columns('OVER w')}, {each_metric('count({m.name}) OVER w AS n_{m.suffix}')}
-    FROM kept WINDOW w AS (PARTITION BY device_id ORDER BY epoch_us({BATCH_START}) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    FROM kept WINDOW w AS (PARTITION BY device_id ORDER BY epoch_us({BATCH_START})
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 enough AS (SELECT * REPLACE ({each_metric('CASE WHEN n_{m.suffix} >= 10 THEN {m.std} END AS {m.std}')}) FROM based)
 SELECT {READING}, dt, hour, {_SCORES} FROM (SELECT *, {SCORES} FROM enough) WHERE {PEAK} > 3
@@ -58,14 +61,16 @@ STREAM_GOLD_REFRESH = f"WITH {KEPT} SELECT {READING}, {_SCORES} FROM ({scored('k
 
 ALERT_ON_ARRIVAL = f"""
 WITH {TOTALS}
-SELECT version_id, bucket, object_key, CASE WHEN anomalies > 0 THEN 'ALERT' ELSE 'OK' END AS status, anomalies, {MESSAGE} AS message
+SELECT version_id, bucket, object_key, CASE WHEN anomalies > 0 THEN 'ALERT' ELSE 'OK' END AS status, anomalies,
+       {MESSAGE} AS message
 FROM totals
 """
 
 STREAM_ALERT_THROTTLE = f"""
 WITH RECURSIVE {TOTALS},
 queue AS (
-    SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY written_at, version_id) AS place FROM totals WHERE anomalies > 0
+    SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY written_at, version_id) AS place
+    FROM totals WHERE anomalies > 0
 ),
 sent AS (
     SELECT bucket, place, written_at, version_id FROM queue WHERE place = 1
@@ -73,7 +78,8 @@ sent AS (
     SELECT q.bucket, min(q.place), min(q.written_at), arg_min(q.version_id, q.place)
     FROM sent s JOIN queue q ON q.bucket = s.bucket AND q.written_at >= s.written_at + INTERVAL 6 HOUR GROUP BY q.bucket
 )
-SELECT q.version_id, q.bucket, q.written_at, q.anomalies, CASE WHEN q.place = s.place THEN 'SENT' ELSE 'SUPPRESSED' END AS action,
+SELECT q.version_id, q.bucket, q.written_at, q.anomalies,
+       CASE WHEN q.place = s.place THEN 'SENT' ELSE 'SUPPRESSED' END AS action,
        s.version_id AS sent_version_id
 FROM queue q ASOF JOIN sent s ON q.bucket = s.bucket AND q.place >= s.place
 """

@@ -34,7 +34,8 @@ def declare_table(table: Table, database: str, name: str, columns: Columns) -> s
     """Declare one external table, and its database if that is absent; register its partitions and give its name."""
     spark, qualified = table.spark, table_name(database, name)
     table.storage.make_folder(table.path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_text(f'{table.root}/_warehouse/{database}')}")
+    warehouse = f"{table.root}/_warehouse/{database}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_text(warehouse)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(columns)}) USING {table.format} "
         f"PARTITIONED BY ({', '.join(map(_quoted, table.partitions))}) LOCATION {_text(table.path)}"

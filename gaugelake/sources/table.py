@@ -106,8 +106,8 @@ class Table:
             F.input_file_block_start().alias("start"),
             F.input_file_block_length().alias("bytes"),
         )
-        counted = splits.groupBy(*splits.columns).count()
-        return counted.groupBy(*self.partitions, "file").agg(F.sum("count").alias("rows"), F.sum("bytes").alias("bytes"))
+        files = splits.groupBy(*splits.columns).count().groupBy(*self.partitions, "file")
+        return files.agg(F.sum("count").alias("rows"), F.sum("bytes").alias("bytes"))
 
     def append(self, rows: DataFrame, receipts: Sequence[str] = ()) -> bool:
         """Add rows. Once the change is in place, :meth:`has` is true for each of the ``receipts``."""

@@ -70,4 +70,5 @@ def score_and_retrain(
         models.append(retrained.withColumn("version", F.lit(version + 1)), [receipt])
         log.info("adaptive: scored %d readings with version %d and trained the next", kept.rows, version)
 
-    return start_stream(lake, "score_and_retrain", clean(raw).select(*READING, batch_start().alias("batch_time")), handle, every)
+    cleaned = clean(raw).select(*READING, batch_start().alias("batch_time"))
+    return start_stream(lake, "score_and_retrain", cleaned, handle, every)

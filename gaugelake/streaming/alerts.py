@@ -69,7 +69,9 @@ def judge_documents(lake: Lake, documents: DataFrame, every: str | None = None)
     return start_stream(lake, "judge_documents", documents, handle, every)
 
 
-def throttle_alerts(lake: Lake, documents: DataFrame, quiet: int = QUIET_SECONDS, every: str | None = None) -> StreamingQuery:
+def throttle_alerts(
+    lake: Lake, documents: DataFrame, quiet: int = QUIET_SECONDS, every: str | None = None
+) -> StreamingQuery:
     """Send at most one alert per fleet every ``quiet`` seconds. Documents must arrive in the order written.
 
     The sent alerts are the throttle's memory, and only their last ``quiet`` seconds are read. They
@@ -111,7 +113,8 @@ def match_notices(
         reach = F.explode(F.array(utc_date(shift("first_sent", -within)), utc_date("last_sent"))).alias("date")
         dates = checkpoint(written.select("date").union(slots.select(reach)).distinct())
         folders = open_documents.folders_of(dates)
-        nearby = seen.folders_of(dates.select(F.explode(F.sequence(F.date_sub("date", 1), F.date_add("date", 1))).alias("date")))
+        neighbours = F.explode(F.sequence(F.date_sub("date", 1), F.date_add("date", 1))).alias("date")
+        nearby = seen.folders_of(dates.select(neighbours))
         still_open = unannounced(open_documents.read(folders).unionByName(written), seen.read(nearby), within)
         open_documents.replace(still_open, folders, [receipt])
 

@@ -27,7 +27,9 @@ def running_anomalies(lake: Lake) -> Table:
     return lake.table("running_anomalies", READING | BATCH | SCORES, ["dt"])
 
 
-def flag_against_stored(lake: Lake, raw: DataFrame, threshold: float = THRESHOLD, every: str | None = None) -> StreamingQuery:
+def flag_against_stored(
+    lake: Lake, raw: DataFrame, threshold: float = THRESHOLD, every: str | None = None
+) -> StreamingQuery:
     """Append to :func:`live_anomalies` the readings that are far from the lake's baselines as they are at the start."""
     table, baselines = live_anomalies(lake), measure(as_baselines(lake.baselines.read()))
 
@@ -62,7 +64,9 @@ def flag_against_earlier(
     return start_stream(lake, "flag_against_earlier", clean(raw), handle, every)
 
 
-def keep_gold_current(lake: Lake, raw: DataFrame, threshold: float = THRESHOLD, every: str | None = None) -> StreamingQuery:
+def keep_gold_current(
+    lake: Lake, raw: DataFrame, threshold: float = THRESHOLD, every: str | None = None
+) -> StreamingQuery:
     """Append each batch to silver and bring gold back in line with scoring all of silver at once.
 
     The stream must be silver's only source. Baselines are folded forward instead of recomputed, so a

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugelake.runtime import setting
 from gaugelake.sources.lake import Lake
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 Handler = Callable[[DataFrame, str], None]
 
 
@@ -29,7 +31,7 @@ def start_stream(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for stateful streams; the batch work after them still wants it.
-        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", lake.spark.conf.get("spark.sql.adaptive.enabled")):
+        with setting(batch.sparkSession, ADAPTIVE, lake.spark.conf.get(ADAPTIVE)):
             handle(batch, f"{name}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{lake.root}/_checkpoints/{name}")

@@ -21,7 +21,8 @@ def clean_new_files(lake: Lake, every: str | None = None, max_bytes: int | None
     Files are told apart by name, so deliver more rows by appending to bronze; an hour that is landed
     again counts as new files. ``max_bytes`` cuts a backlog into micro-batches of about that size.
     """
-    return start_stream(lake, "clean_new_files", to_silver(stream_landed(lake, max_bytes)), lake.silver.append_once, every)
+    cleaned = to_silver(stream_landed(lake, max_bytes))
+    return start_stream(lake, "clean_new_files", cleaned, lake.silver.append_once, every)
 
 
 def append_distinct(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -86,11 +86,12 @@ def change_points(rows: list[tuple]) -> Iterator[tuple]:
         best = max(gains, key=gains.get, default=None)
         return [part] if best is None or gains[best] <= 30 else segments(part[:best]) + segments(part[best:])
 
-    for (device, metric), points in sensors(rows).items():
-        hours = defaultdict(list)
-        for time, value in points if metric == "temp_c" else []:
-            hours[time.replace(minute=0, second=0)].append(value)
-        for part in segments(sorted((hour, statistics.median(values)) for hour, values in hours.items())) if hours else []:
+    hours = defaultdict(lambda: defaultdict(list))
+    for (device, _), points in sensors(row[:3] for row in rows).items():
+        for time, value in points:
+            hours[device][time.replace(minute=0, second=0)].append(value)
+    for device, own in hours.items():
+        for part in segments(sorted((hour, statistics.median(values)) for hour, values in own.items())):
             yield device, part[0][0], part[-1][0], len(part), statistics.mean(level for _, level in part)
 
 
@@ -109,7 +110,8 @@ def incidents(anomalies: list[tuple]) -> Iterator[tuple]:
         return shared and abs((one[0] - other[0]).total_seconds()) <= 300
 
     numbers = range(len(anomalies))
-    for group in components(numbers, (pair for pair in combinations(numbers, 2) if linked(*(anomalies[n] for n in pair)))):
+    links = [(one, other) for one, other in combinations(numbers, 2) if linked(anomalies[one], anomalies[other])]
+    for group in components(numbers, links):
         members = [anomalies[number] for number in group]
         start, device = min(row[:2] for row in members)
         places = {row[5] for row in members} - {None}

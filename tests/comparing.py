@@ -29,7 +29,9 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with times as UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    columns = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    )
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
@@ -44,9 +46,10 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable[Sequence], expected
     """The same rows in any order, repeats included."""
     got = _ordered(rows_of(actual) if isinstance(actual, (DataFrame, pa.Table)) else actual)
     wanted = _ordered(expected)
+    counts = f"{len(got)} rows for {len(wanted)} expected"
     for left, right in zip(got, wanted):
-        assert len(left) == len(right) and all(map(_same, left, right)), f"{left} is not {right} ({len(got)} and {len(wanted)} rows)"
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}; first extra: {(got[len(wanted):] + wanted[len(got):])[0]}"
+        assert len(left) == len(right) and all(map(_same, left, right)), f"{left} is not {right}; {counts}"
+    assert len(got) == len(wanted), f"{counts}; the first extra is {(got[len(wanted):] + wanted[len(got):])[0]}"
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
@@ -58,7 +61,9 @@ def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
 
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+        return exact, [
+            (math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)
+        ]
 
     return sorted((tuple(map(_plain, row)) for row in rows), key=key)
 

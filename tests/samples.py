@@ -32,22 +32,47 @@ ARROW_TYPES = {
 ODD_DEVICES = ["007", "7", "dev-001", "DEV-001", "dev-001 ", " ", "gw1/dev:2=3%a"]
 ODD_PLACES = ["Mill", " mill ", "Yard, North", 'The "Old" Hall\\B', "Ombrül 第二", "", None]
 BAD_TIMES = [
-    None, "", "junk", "2024-02-30T08:00:00", "2024-03-01T24:00:00", "2024-03-01T08:00:60", "2024-03-01 08:00:00",
-    "2024-3-01T08:00:00", " 2024-03-01T08:00:00", "2024-03-01T08:00", "2024-03-01T08:00:00+18:01",
-    "2024-03-01T08:00:00.1234567", "2024-03-01T08:00:00z", "2024-03-01T08:00:00+0200", "2024-02-30T08:00:00Z",
+    None,
+    "",
+    "junk",
+    "2024-02-30T08:00:00",
+    "2024-03-01T24:00:00",
+    "2024-03-01T08:00:60",
+    "2024-03-01 08:00:00",
+    "2024-3-01T08:00:00",
+    " 2024-03-01T08:00:00",
+    "2024-03-01T08:00",
+    "2024-03-01T08:00:00+18:01",
+    "2024-03-01T08:00:00.1234567",
+    "2024-03-01T08:00:00z",
+    "2024-03-01T08:00:00+0200",
+    "2024-02-30T08:00:00Z",
 ]
-ZONED_TIMES = ["2024-03-01T08:00:00Z", "2024-03-01T08:00:00.25", "2024-03-01T01:00:00+02:00", "2024-02-29T23:59:59.000001-18:00"]
-ODD_NUMBERS = [
-    None, "", " ", "n/a", "null", "NaN", "Infinity", "-Infinity", "1,5", "21 °C", "1.5d", "1_0", "0x10", "1e999", "\t21",
-    " 21.5 ", "+21.50", "2.15e1", "21.", ".5", "-127",
+ZONED_TIMES = [
+    "2024-03-01T08:00:00Z", "2024-03-01T08:00:00.25", "2024-03-01T01:00:00+02:00", "2024-02-29T23:59:59.000001-18:00"
 ]
+FAR_TIMES = ["0001-01-01T00:00:00", "1969-12-31T23:59:59", "9999-12-31T23:59:59"]
+NOT_NUMBERS = [None, "", " ", "n/a", "null", "NaN", "Infinity", "-Infinity", "1,5", "21 °C", "1.5d", "1_0", "0x10"]
+ODD_NUMBERS = [*NOT_NUMBERS, "1e999", "\t21", " 21.5 ", "+21.50", "2.15e1", "21.", ".5", "-127"]
 ODD_BODIES = [
-    "", " \n", "[]\n", "[", "upload interrupted", "7", '"text"', "null", '[{"anomaly_count": 2}] junk', "[{'anomaly_count': 2}]",
-    '[{"anomaly_count": 2},]', '[{"anomaly_count": 2}], [{"anomaly_count": 3}]', '[3, null, "x", [{"anomaly_count": 2}]]',
+    "",
+    " \n",
+    "[]\n",
+    "[",
+    "upload interrupted",
+    "7",
+    '"text"',
+    "null",
+    '[{"anomaly_count": 2}] junk',
+    "[{'anomaly_count': 2}]",
+    '[{"anomaly_count": 2},]',
+    '[{"anomaly_count": 2}], [{"anomaly_count": 3}]',
+    '[3, null, "x", [{"anomaly_count": 2}]]',
     '{"year": 2024, "month": 2, "day": 29, "hour": 1, "anomaly_count": 7}',
     '[{"anomaly_count": 2}, {"anomaly_count": -2}]',
     '[{"year": "2024", "month": 2.0, "day": 29, "hour": 3000000000, "Anomaly_Count": 4}]',
-    '[{"year": 2024, "month": 2, "day": 30, "hour": 1, "anomaly_count": 1}, {"year": 2024, "month": 2, "day": 29, "hour": 24}]',
+    '[{"year": 2024, "month": 2, "day": 30, "hour": 1, "anomaly_count": 1}]',
+    '[{"year": 2024, "month": 2, "day": 29, "hour": 24}]',
 ]
 ODD_COUNTS = [None, "3", "2.9", "many", 2.9, -2.9, -4, True, [1], 1e2]
 
@@ -103,9 +128,13 @@ def odd_history(seed: int = 1) -> list[tuple]:
         temp = level + draw.gauss(0, 0.5)
         drawn = [round(temp, 2), round(110 - 2.5 * temp + draw.gauss(0, 1), 2), round(draw.uniform(1, 1.4), 3)]
         spiked = [round(value * draw.choice([0.2, 3.5]), 2) if draw.random() < 0.03 else value for value in drawn]
-        return [draw.choice([None, math.nan, math.inf, -math.inf]) if draw.random() < 0.04 else value for value in spiked]
+        return [
+            draw.choice([None, math.nan, math.inf, -math.inf]) if draw.random() < 0.04 else value for value in spiked
+        ]
 
-    stretches = [range(-48 * 60 - 10, -48 * 60 + 10), range(-23 * 60 - 20, -23 * 60 + 20), range(20, 100), range(159, 185)]
+    stretches = [
+        range(-48 * 60 - 10, -48 * 60 + 10), range(-23 * 60 - 20, -23 * 60 + 20), range(20, 100), range(159, 185)
+    ]
     grid = [step for stretch in stretches for step in stretch]
     for number, device in enumerate(ODD_DEVICES):
         place = ODD_PLACES[0]
@@ -118,10 +147,16 @@ def odd_history(seed: int = 1) -> list[tuple]:
     rows += [(minutes(draw.choice(grid)), "dev-000", *values(24), draw.choice(ODD_PLACES)) for _ in range(600)]
     rows += [(minutes(step), "frozen", 0.1, None, 1.5 if step != 55 else 1.6, "Mill") for step in grid]
     rows += [(minutes(80), "frozen", 0.1, None, 1.7, "Mill"), (minutes(0), "single", 5.0, 5.0, 5.0, None)]
-    rows += [(minutes(step * 24 * 60), "sparse", 80.0 if step == -1 else 20.0, 50.0, 1.0, "Mill") for step in (-4, -1, 0)]
+    rows += [
+        (minutes(step * 24 * 60), "sparse", 80.0 if step == -1 else 20.0, 50.0, 1.0, "Mill") for step in (-4, -1, 0)
+    ]
+    rows += [(minutes(55 + step), "young", 20.0 + 60 * step, 50.0, None, "Mill") for step in range(2)]
+    rows += [(minutes(50 + step), "patchy", 20.0, 50.0 if step in (3, 16) else None, 1.0, None) for step in range(26)]
     rows += [(minutes(0), "sparse", 20.0, 50.0, 1.0, "Mill")] * 12
     rows += [(minutes(step), "collinear", 20.0 + step, 50.0 - step, 1.0 + step % 2, None) for step in range(12)]
-    rows += [(minutes(step), "lopsided", 1e9 if step == 7 else 20.0 + step % 2 / 100, None, None, None) for step in range(30)]
+    rows += [
+        (minutes(step), "lopsided", 1e9 if step == 7 else 20.0 + step % 2 / 100, None, None, None) for step in range(30)
+    ]
     return rows + draw.sample(rows, 60)
 
 
@@ -130,7 +165,14 @@ def odd_raw(history: list[tuple], seed: int = 2) -> list[tuple]:
     for hour in range(1, 7):
         batch = at("2024-03-02 00:00") + timedelta(hours=hour * hour)
         fresh = [
-            (batch - timedelta(minutes=ago), device, round(draw.gauss(24, 1), 2), round(draw.gauss(50, 3), 1), 1.25, "Mill")
+            (
+                batch - timedelta(minutes=ago),
+                device,
+                round(draw.gauss(24, 1), 2),
+                round(draw.gauss(50, 3), 1),
+                1.25,
+                "Mill",
+            )
             for device in ["dev-000", "dev-000", "new", "frozen", *ODD_DEVICES[hour:]]
             for ago in (61, 60, *range(-1, 12))
         ]
@@ -141,10 +183,13 @@ def odd_raw(history: list[tuple], seed: int = 2) -> list[tuple]:
             rows.append((*row, batch.strftime("%Y-%m-%d"), batch.strftime("%H")))
     rows += [(time, "dev-001", "1", "2", "3", None, "2024-03-02", "01") for time in BAD_TIMES + ZONED_TIMES]
     rows += [("2000-01-01T00:00:00", "reset", text, "2", "3", None, "2024-03-02", "01") for text in ODD_NUMBERS]
+    rows += [(time, "reset", "1", "2", "3", None, "2024-03-02", "04") for time in FAR_TIMES]
     return rows + [("junk", None, None, None, None, None, "2024-03-04", "00")]
 
 
-def csv_text(header: Sequence[str], rows: Iterable[Sequence], ending: str = "\n", quoting: int = csv.QUOTE_MINIMAL) -> str:
+def csv_text(
+    header: Sequence[str], rows: Iterable[Sequence], ending: str = "\n", quoting: int = csv.QUOTE_MINIMAL
+) -> str:
     """A file with this header, from rows in the standard column order."""
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=ending, quoting=quoting)
@@ -155,7 +200,14 @@ def csv_text(header: Sequence[str], rows: Iterable[Sequence], ending: str = "\n"
 
 def odd_uploads(rows: list[tuple], seed: int = 3) -> list[tuple]:
     draw, names = random.Random(seed), list(RAW)
-    headers = [names, names[::-1], [*names[:5], "battery_v", "location"], names[:5], ["ts", "device", *names[2:]], [n.upper() for n in names]]
+    headers = [
+        names,
+        names[::-1],
+        [*names[:5], "battery_v", "location"],
+        names[:5],
+        ["ts", "device", *names[2:]],
+        [n.upper() for n in names],
+    ]
     bodies = [
         csv_text(header, draw.sample(rows[:130], 15), ending, quoting)
         for header in headers
@@ -163,27 +215,53 @@ def odd_uploads(rows: list[tuple], seed: int = 3) -> list[tuple]:
     ]
     plain = bodies[0]
     short, long = "2024-03-02T00:50:00,dev-001,2", '2024-03-02T00:51:00,dev-001,1,2,3,"a,b",c,d'
-    bodies += ["", "\r\n\n", csv_text(names, []), plain.partition("\n")[2], "\n\r\n" + plain + plain, f"{plain}\n,\n{long}\n{short}"]
+    bodies += [
+        "",
+        "\r\n\n",
+        csv_text(names, []),
+        plain.partition("\n")[2],
+        "\n\r\n" + plain + plain,
+        f"{plain}\n,\n{long}\n{short}",
+    ]
     uploads = [
-        (100 - number, f"bronze/dt=2024-03-02/hour=0{number % 2}/file-{number}.csv", at("2024-03-02 00:55") + timedelta(minutes=number), body)
+        (
+            100 - number,
+            f"bronze/dt=2024-03-02/hour=0{number % 2}/file-{number}.csv",
+            at("2024-03-02 00:55") + timedelta(minutes=number),
+            body,
+        )
         for number, body in enumerate(bodies)
     ]
     late = csv_text(names, [("2024-02-01T00:00:00", "dev-001", "1", "2", "3", "Mill")])
-    again = [(uploads[0][1], late), (uploads[0][1], bodies[2]), (uploads[1][1], ""), (uploads[12][1], plain), (uploads[3][1], late)]
+    again = [
+        (uploads[0][1], late),
+        (uploads[0][1], bodies[2]),
+        (uploads[1][1], ""),
+        (uploads[12][1], plain),
+        (uploads[3][1], late),
+    ]
     return uploads + [(200 + number, key, at("2024-03-02 05:00"), body) for number, (key, body) in enumerate(again)]
 
 
 def odd_documents(seed: int = 4) -> list[tuple]:
     draw, bodies = random.Random(seed), list(ODD_BODIES)
     for _ in range(100):
-        counts = [draw.choice(ODD_COUNTS) if draw.random() < 0.2 else draw.randint(0, 5) for _ in range(draw.randint(1, 4))]
-        hours = [{"year": 2024, "month": 2, "day": 29, "hour": draw.randint(0, 5), "anomaly_count": count} for count in counts]
+        counts = [
+            draw.choice(ODD_COUNTS) if draw.random() < 0.2 else draw.randint(0, 5) for _ in range(draw.randint(1, 4))
+        ]
+        hours = [
+            {"year": 2024, "month": 2, "day": 29, "hour": draw.randint(0, 5), "anomaly_count": count}
+            for count in counts
+        ]
         bodies.append(json.dumps(hours, indent=draw.choice([None, 2])))
-    keys = ["gold_summary/summary.json"] * 3 + [f"gold_summary/dt=2024-02-29/hour={hour}/summary.json" for hour in ("00", "23", "7")]
+    hourly = [f"gold_summary/dt=2024-02-29/hour={hour}/summary.json" for hour in ("00", "23", "7")]
+    keys, buckets = ["gold_summary/summary.json"] * 3 + hourly, ["central"] * 3 + ["Central", "east"]
     ids = draw.sample(range(1000), len(bodies))
+    times = [minutes(draw.randint(-8, 8) * 120 + draw.choice([55, 60, 60 + 1e-7])) for _ in bodies]
     return [
-        (version, draw.choice(["central"] * 3 + ["Central", "east"]), draw.choice(keys), minutes(draw.randint(-8, 8) * 120 + draw.choice([55, 60, 60 + 1e-7])), body)
-        for version, body in zip(ids, bodies)
+        (
+            version, draw.choice(buckets), draw.choice(keys), time, body
+        ) for version, time, body in zip(ids, times, bodies)
     ]
 
 
@@ -193,7 +271,9 @@ def odd_notices(documents: list[tuple], seed: int = 5) -> list[tuple]:
         record, nothing = {"bucket": bucket, "object_key": key}, {"bucket": None, "object_key": key}
         encoded = {"bucket": bucket, "object_key": key.replace("/", "%2F")}
         records = draw.choice([[record]] * 8 + [None, [], [None], [nothing, record], [record, nothing], [encoded]])
-        notices.append((number, written_at + timedelta(seconds=draw.choice([-1, 0, 5, 600, 600.000001, 7200])), records))
+        notices.append(
+            (number, written_at + timedelta(seconds=draw.choice([-1, 0, 5, 600, 600.000001, 7200])), records)
+        )
     return notices + notices[:9]
 
 
@@ -208,7 +288,9 @@ def write_odd_extracts(folder: Path) -> None:
         "bronze_files": odd_uploads(raw_rows),
         "summary_files": documents,
         "storage_notices": odd_notices(documents),
-        "reviewed_readings": [(number, *row, draw.choice([True, False, False, None])) for number, row in enumerate(reviews)],
+        "reviewed_readings": [
+            (number, *row, draw.choice([True, False, False, None])) for number, row in enumerate(reviews)
+        ],
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(EXTRACTS[name], rows), folder / f"{name}.parquet")

@@ -17,7 +17,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at(step: int = 0, touching: str = "") -> Iterator[None]:
-    """Make the rename or marker with this number, among those whose target contains ``touching``, and all later ones fail."""
+    """Fail from the rename or marker with this number on, counting those whose target contains ``touching``."""
     steps, stopped = count(), []
 
     def failing(operation):

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from gaugelake import Lake
-from gaugelake.cli import main, named_queries
+from gaugelake.cli import main
+from gaugelake.queries.registry import named_queries
 
 
 def test_a_simulated_batch_goes_through_every_stage(spark, tmp_path, capsys):
     root, batch = str(tmp_path / "lake"), str(tmp_path / "batch")
     main(["simulate", batch, "2024-03-01T00", "--devices", "5"])
-    for command in (["land", root, batch], ["silver", root, "2024-03-01T00"], ["gold", root], ["dashboards", root], ["compact", root]):
+    steps = [["land", root, batch], ["silver", root, "2024-03-01T00"], ["gold", root], ["dashboards", root]]
+    for command in [*steps, ["compact", root]]:
         main(command)
     lake = Lake(spark, root)
     anomalies = lake.gold.read().count()

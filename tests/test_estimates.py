@@ -20,7 +20,9 @@ from tests.samples import at, minutes, odd_history, readings
 def long_history() -> list[tuple]:
     """The odd history, and a device with far more values than a sketch keeps."""
     draw = random.Random(0)
-    return odd_history() + [(minutes(0), "busy", draw.expovariate(1), draw.gauss(0, 1), None, "Mill") for _ in range(20_000)]
+    return odd_history() + [
+        (minutes(0), "busy", draw.expovariate(1), draw.gauss(0, 1), None, "Mill") for _ in range(20_000)
+    ]
 
 
 def is_quantile(estimate: float, share: float, values: list[float]) -> bool:
@@ -37,7 +39,10 @@ def test_quantiles_are_within_one_percent_of_rank(spark):
     found = rows_of(sketches.metric_quantiles(readings(spark, long_history()).repartition(5)))
     assert_same_rows([row[:4] for row in found], [(*group, len(values)) for group, values in groups.items()])
     for row in found:
-        assert all(is_quantile(estimate, share, groups[row[:3]]) for estimate, share in zip(row[4:], sketches.PERCENTILES.values()))
+        assert all(
+            is_quantile(estimate, share, groups[row[:3]])
+            for estimate, share in zip(row[4:], sketches.PERCENTILES.values())
+        )
 
 
 def test_fence_counts_are_exact_for_the_reported_quartiles(spark):
@@ -47,7 +52,9 @@ def test_fence_counts_are_exact_for_the_reported_quartiles(spark):
     for device, metric, count, q1, q3, low, high in found:
         values, reach = sensors[device, metric], 1.5 * (q3 - q1)
         assert is_quantile(q1, 0.25, values) and is_quantile(q3, 0.75, values)
-        assert (count, low, high) == (len(values), sum(v < q1 - reach for v in values), sum(v > q3 + reach for v in values))
+        assert (count, low, high) == (
+            len(values), sum(v < q1 - reach for v in values), sum(v > q3 + reach for v in values)
+        )
 
 
 def test_active_devices_are_within_five_percent(spark):
@@ -74,7 +81,9 @@ def test_spikes_are_marked_and_follow_the_rate(spark, medium_folder):
     spiked = detection.inject_spikes(spark, medium_folder)
     for metric in METRICS:
         rows = rows_of(spiked.select(metric.name, f"orig_{metric.suffix}", f"factor_{metric.suffix}"))
-        assert all(value == old if factor is None else abs(value - old * factor) <= 0.00501 for value, old, factor in rows)
+        assert all(
+            value == old if factor is None else abs(value - old * factor) <= 0.00501 for value, old, factor in rows
+        )
         factors = Counter(factor for _, _, factor in rows if factor is not None)
         assert near(factors.total(), sum(old is not None for _, old, _ in rows), 0.03)
         assert all(near(factors[factor], factors.total(), 0.25) for factor in simulation.SPIKE_FACTORS)
@@ -102,12 +111,17 @@ def test_a_synthetic_batch_fills_the_minutes_before_its_hour_and_survives_cleani
     made = simulation.synthetic_readings(simulation.numbered_fleet(spark, 3, ["a", "b"]), batch)
     expected = [(minutes(minute), f"dev-00{number}", "aba"[number]) for number in range(3) for minute in range(20, 60)]
     assert_same_rows(made.select("event_time", "device_id", "location"), expected)
-    for values, (low, high, places) in zip(zip(*rows_of(made.select(*METRIC_NAMES))), simulation.NORMAL_RANGES.values()):
+    columns = zip(*rows_of(made.select(*METRIC_NAMES)))
+    for values, (low, high, places) in zip(columns, simulation.NORMAL_RANGES.values()):
         assert all(low <= value <= high and round(value, places) == value for value in values) and len(set(values)) > 60
-    assert_same_rows(cleaning.clean(simulation.as_raw(made, batch)), rows_of(made.select(*READING, F.lit("2024-03-01"), F.lit("00"))))
+    assert_same_rows(
+        cleaning.clean(simulation.as_raw(made, batch)), rows_of(made.select(*READING, F.lit("2024-03-01"), F.lit("00")))
+    )
 
 
 def test_the_load_test_covers_every_device_and_place(spark, odd_folder):
     fleet = {(row[1], row[5]) for row in odd_history()}
-    made = detection.synthetic_readings(spark, odd_folder).groupBy("device_id", "location").agg(F.count("*"), F.min("event_time"))
+    made = detection.synthetic_readings(spark, odd_folder).groupBy("device_id", "location").agg(
+        F.count("*"), F.min("event_time")
+    )
     assert_same_rows(made, [(*member, 40, minutes(260)) for member in fleet])

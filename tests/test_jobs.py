@@ -44,11 +44,13 @@ def test_landing_gives_any_text_back(lake):
     draw = random.Random(0)
     # Made-up text, drawn from the characters that CSV treats specially.
     pieces = [",", '"', "\\", " ", "\t", "\n", "\r", "\r\n", "#", "null", "é", "第"]
-    rows = [[("".join(draw.choices(pieces, k=draw.randint(0, 4))) or None) for _ in RAW] + ["2024-03-01", "09"] for _ in range(400)]
-    rows += [[None] * 6 + ["2024-03-01", "09"], [*RAW, "2024-03-01", "09"]]
+    texts = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) or None for _ in RAW] for _ in range(400)]
+    rows = [[*fields, "2024-03-01", "09"] for fields in [*texts, [None] * 6, RAW]]
     loading.land(lake, frame(lake.spark, BRONZE, rows))
     assert_same_rows(lake.bronze.read(), rows)
-    assert all(Path(lake.bronze.path, name).read_text().startswith(",".join(RAW) + "\n") for name in data_files(lake.bronze))
+    assert all(
+        Path(lake.bronze.path, name).read_text().startswith(",".join(RAW) + "\n") for name in data_files(lake.bronze)
+    )
 
 
 def test_landing_again_replaces_only_that_hour(lake):
@@ -103,7 +105,8 @@ def test_a_large_upload_is_read_in_splits_by_its_own_header(lake):
 
 
 def test_quarantine_counts_reasons_and_empties_with_a_clean_redelivery(lake):
-    assert loading.quarantine(lake, raw(lake.spark, FIRST, [("junk", "a"), ("junk", None), (None, "a")])) == {"bad_time": 2, "missing_time": 1}
+    broken = raw(lake.spark, FIRST, [("junk", "a"), ("junk", None), (None, "a")])
+    assert loading.quarantine(lake, broken) == {"bad_time": 2, "missing_time": 1}
     assert loading.quarantine(lake, raw(lake.spark, FIRST, SPIKED)) == {}
     assert lake.quarantine.read().count() == 0
 
@@ -180,7 +183,8 @@ def test_a_time_range_opens_only_its_own_hours(lake):
     read = lake.readings_between(start, end)
     assert_same_rows(temperatures(read), [row for row in rows if start <= row[0] < end])
     assert len(read.inputFiles()) == 27
-    assert lake.readings_between(at("2030-01-01"), at("2030-02-01")).count() == lake.readings_between(end, start).count() == 0
+    assert lake.readings_between(at("2030-01-01"), at("2030-02-01")).count() == 0
+    assert lake.readings_between(end, start).count() == 0
 
 
 def test_upserts_agree_in_any_order_and_spare_other_hours(lake):
@@ -190,17 +194,25 @@ def test_upserts_agree_in_any_order_and_spare_other_hours(lake):
     newer = raw(lake.spark, SECOND, series("a", [3.0, 3.0], 1) * 2 + series("a", [4.0], 2))
     for batch in (older, newer, older):
         corrections.upsert(lake, batch)
-    expected = [(0, 1.0, None)] * 2 + [(1, 3.0, "updated"), (2, 3.0, "inserted"), (2, 4.0, "inserted"), (3, 2.0, "inserted"), (300, 9.0, None)]
-    assert_same_rows(lake.silver.read().select("event_time", "temp_c", "origin"), [(minutes(m), *rest) for m, *rest in expected])
+    untouched = [(0, 1.0, None), (0, 1.0, None), (300, 9.0, None)]
+    expected = untouched + [(1, 3.0, "updated"), (2, 3.0, "inserted"), (2, 4.0, "inserted"), (3, 2.0, "inserted")]
+    assert_same_rows(
+        lake.silver.read().select("event_time", "temp_c", "origin"), [(minutes(m), *rest) for m, *rest in expected]
+    )
     assert spared and spared <= data_files(lake.silver)
 
 
 def test_a_new_upload_withdraws_only_its_own_rows_even_after_a_stop(lake):
     def uploads(*files):
-        bodies = [(number, key, minutes(0), csv_text(list(RAW), map(as_text, rows))) for number, (key, rows) in enumerate(files)]
+        bodies = [
+            (number, key, minutes(0), csv_text(list(RAW), map(as_text, rows)))
+            for number, (key, rows) in enumerate(files)
+        ]
         return frame(lake.spark, EXTRACTS["bronze_files"], bodies)
 
-    log = [("a.csv", series("a", [1.0, 2.0], 59)), ("b.csv", series("a", [1.0], 59)), ("a.csv", series("a", [3.0], 200))]
+    log = [
+        ("a.csv", series("a", [1.0, 2.0], 59)), ("b.csv", series("a", [1.0], 59)), ("a.csv", series("a", [3.0], 200))
+    ]
     corrections.load_uploads(lake, uploads(*log[:2]))
     with pytest.raises(Stopped), stop_at(touching="upload_ledger"):
         corrections.load_uploads(lake, uploads(*log))
@@ -251,22 +263,29 @@ def test_late_rows_join_a_day_that_is_already_archived(lake):
 
 def test_a_batch_delivered_twice_is_folded_in_once(lake):
     baselines.build_baselines(lake, frame(lake.spark, READING, series("a", [1.0])))
-    first, second = raw(lake.spark, FIRST, series("a", [2.0]) + series("b", [None])), raw(lake.spark, SECOND, series("a", [3.0]))
+    first = raw(lake.spark, FIRST, series("a", [2.0]) + series("b", [None]))
+    second = raw(lake.spark, SECOND, series("a", [3.0]))
     assert [len(baselines.update_baselines(lake, rows)) for rows in (first, first.union(second), second)] == [1, 1, 0]
     found = baselines.read_baselines(lake).where("metric = 'temp_c'").drop("metric")
     assert_same_rows(found, [("a", 3, 2.0, 1.0), ("b", 0, None, None)])
 
 
 def test_notices_are_answered_once_and_only_alerts_are_published(lake, caplog):
-    documents = frame(lake.spark, DOCUMENT, [(1, "b", "k", minutes(0), '[{"anomaly_count": 2}]'), (2, "b", "k", minutes(5), "[{")])
+    documents = frame(
+        lake.spark, DOCUMENT, [(1, "b", "k", minutes(0), '[{"anomaly_count": 2}]'), (2, "b", "k", minutes(5), "[{")]
+    )
     record = [{"bucket": "b", "object_key": "k"}]
     notices = frame(lake.spark, NOTICE, [(10, minutes(-1), record), (11, minutes(1), record), (12, minutes(5), record)])
     with caplog.at_level(logging.WARNING, "gaugelake"):
         for _ in range(2):
             alerting.answer_notices(lake, notices, documents)
     assert "1 documents are not valid JSON" in caplog.text
-    assert_same_rows(alerting.notice_verdicts(lake).read().select("notice_id", "status"), [(10, "FAILED"), (11, "ALERT"), (12, "OK")])
-    assert_same_rows(alerting.notice_alerts(lake).read().select("subject", "message"), [(SUBJECT, "2 anomalies detected in b/k")])
+    assert_same_rows(
+        alerting.notice_verdicts(lake).read().select("notice_id", "status"), [(10, "FAILED"), (11, "ALERT"), (12, "OK")]
+    )
+    assert_same_rows(
+        alerting.notice_alerts(lake).read().select("subject", "message"), [(SUBJECT, "2 anomalies detected in b/k")]
+    )
 
 
 def test_an_older_summary_never_overwrites_a_newer_one(lake):
@@ -276,4 +295,6 @@ def test_an_older_summary_never_overwrites_a_newer_one(lake):
 
     for documents in (document(1, 0.000002, 5), document(2, 0.000001, 7), document(1, 0.000002, 5)):
         alerting.upsert_summaries(lake, documents)
-        assert_same_rows(alerting.fleet_summary(lake).read().select("hour", "anomaly_count", "version_id"), [("09", 5, 1)])
+        assert_same_rows(
+            alerting.fleet_summary(lake).read().select("hour", "anomaly_count", "version_id"), [("09", 5, 1)]
+        )

@@ -51,7 +51,8 @@ def test_a_saved_classifier_scores_odd_rows_alike_whatever_their_verdicts(spark,
     classifier = FaultClassifier.train(reviews.where("is_fault"), history(spark, odd_folder))
     classifier.save(str(tmp_path / "model"))
     scores = rows_of(classifier.predict(reviews).select("review_id", "fault_score", "predicted_fault"))
-    assert len(scores) == reviews.count() and all(0 <= score <= 1 and fault == (score >= 0.5) for _, score, fault in scores)
+    assert len(scores) == reviews.count()
+    assert all(0 <= score <= 1 and fault == (score >= 0.5) for _, score, fault in scores)
     reloaded = FaultClassifier.load(spark, str(tmp_path / "model")).predict(reviews.drop("is_fault"))
     assert_same_rows(reloaded.select("review_id", "fault_score", "predicted_fault"), scores)
 
@@ -60,7 +61,8 @@ def test_outlier_scores_rank_reviewed_faults(spark, medium_folder):
     scored = learning.unsupervised_anomaly_scores(spark, medium_folder).toArrow().to_pandas()
     assert len(scored) == len(table(medium_folder, "silver_history")) and scored.outlier_score.between(0, 1).all()
     reading = ["device_id", "event_time", *METRIC_NAMES]
-    judged = table(medium_folder, "reviewed_readings").dropna(subset="is_fault").merge(scored.drop_duplicates(reading), on=reading)
+    verdicts = table(medium_folder, "reviewed_readings").dropna(subset="is_fault")
+    judged = verdicts.merge(scored.drop_duplicates(reading), on=reading)
     assert roc_area(judged.outlier_score, judged.is_fault.astype(bool)) >= 0.9
 
 
@@ -69,7 +71,9 @@ def test_outlier_scores_exist_for_odd_rows(spark, odd_folder):
     unseen = readings(spark, [(minutes(0), "new", 1e300), (minutes(0), "new"), (minutes(0), "frozen", 0.5)])
     scored = normal.outlier_scores(rows.union(unseen), normal.fit(rows))
     assert all(0 <= score <= 1 for (score,) in rows_of(scored.select("outlier_score")))
-    flagged = scored.where("is_outlier AND device_id IN ('new', 'single') OR is_outlier AND device_id = 'frozen' AND temp_c > 0.1")
+    flagged = scored.where("is_outlier").where(
+        "device_id IN ('new', 'single') OR device_id = 'frozen' AND temp_c > 0.1"
+    )
     assert_same_rows(flagged.select("device_id", "temp_c"), [("new", 1e300), ("frozen", 0.5)])
 
 
@@ -88,7 +92,10 @@ def test_the_forecast_beats_each_devices_median(spark, medium_folder):
     later = table(medium_folder, "silver_history").query("event_time >= @CUT and device_id in @medians.index")
     actual = later.groupby(["device_id", later.event_time.dt.floor("h")]).temp_c.median().dropna()
     rows = rows.dropna()
-    assert_same_rows(rows[["device_id", "hour_start", "actual_temp_c"]].itertuples(index=False), actual.reset_index().itertuples(index=False))
+    assert_same_rows(
+        rows[["device_id", "hour_start", "actual_temp_c"]].itertuples(index=False),
+        actual.reset_index().itertuples(index=False),
+    )
     error = (rows.forecast_temp_c - rows.actual_temp_c).abs().median()
     assert error <= 0.8 * (rows.device_id.map(medians) - rows.actual_temp_c).abs().median()
 
@@ -102,9 +109,12 @@ def test_the_forecast_is_finite_for_odd_devices(spark, odd_folder):
 def test_imputation_beats_each_devices_median(spark, medium_folder):
     rows = learning.humidity_imputation(spark, medium_folder).toArrow().to_pandas()
     assert len(rows) == (table(medium_folder, "silver_history").event_time >= CUT).sum()
-    assert np.isfinite(rows.humidity_estimate).all() and rows.humidity_filled.equals(rows.humidity_pc.fillna(rows.humidity_estimate))
-    rows = rows.assign(median=rows.device_id.map(earlier_medians(medium_folder, "humidity_pc"))).dropna(subset=["humidity_pc", "median"])
-    assert (rows.humidity_estimate - rows.humidity_pc).abs().median() <= 0.6 * (rows["median"] - rows.humidity_pc).abs().median()
+    assert np.isfinite(rows.humidity_estimate).all()
+    assert rows.humidity_filled.equals(rows.humidity_pc.fillna(rows.humidity_estimate))
+    rows["usual"] = rows.device_id.map(earlier_medians(medium_folder, "humidity_pc"))
+    rows = rows.dropna(subset=["humidity_pc", "usual"])
+    error = (rows.humidity_estimate - rows.humidity_pc).abs().median()
+    assert error <= 0.6 * (rows.usual - rows.humidity_pc).abs().median()
 
 
 def test_an_estimate_ignores_the_rows_own_humidity_and_needs_only_one_earlier_value(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.parsing import csv_fields, csv_value, parse_number, parse_time, parse_zoned_time
 from gaugelake.operators import alerts, cleaning, summaries
 from tests.comparing import assert_same_rows
-from tests.samples import BAD_TIMES, ODD_BODIES, at, csv_text, frame, raw
+from tests.samples import BAD_TIMES, NOT_NUMBERS, ODD_BODIES, at, csv_text, frame, raw
 
 
 def parsed(spark, parser, texts):
@@ -19,7 +19,9 @@ def parsed(spark, parser, texts):
 
 
 def test_only_the_exact_time_layout_is_a_time(spark):
-    cases = dict.fromkeys([*BAD_TIMES, "2024-03-01T08:00:00Z", "2024-03-01T08:00:00\n", "0000-01-01T00:00:00", "２024-03-01T08:00:00"])
+    cases = dict.fromkeys(
+        [*BAD_TIMES, "2024-03-01T08:00:00Z", "2024-03-01T08:00:00\n", "0000-01-01T00:00:00", "２024-03-01T08:00:00"]
+    )
     # The second time does not exist on the clocks of the session's zone.
     cases |= {text: at(text) for text in ("2024-02-29T23:59:59", "2024-03-10T02:30:00", "1500-03-01T00:00:00")}
     assert_same_rows(parsed(spark, parse_time, cases), cases.items())
@@ -37,7 +39,7 @@ def test_a_zone_or_fraction_names_an_instant(spark):
 
 
 def test_only_finite_decimals_are_numbers(spark):
-    cases = dict.fromkeys([None, "", " ", "n/a", "NaN", "Infinity", "1,5", "21 °C", "1.5d", "1_0", "0x10", "1e999", "\t1", "1\n", ".", "٣"])
+    cases = dict.fromkeys([*NOT_NUMBERS, "1e999", "\t1", "1\n", ".", "٣"])
     cases |= {" 1.5 ": 1.5, "+2": 2.0, "1e2": 100.0, "-.5E-1": -0.05, "7.": 7.0, "-127": -127.0}
     assert_same_rows(parsed(spark, parse_number, cases), cases.items())
 
@@ -53,7 +55,11 @@ def test_csv_lines_split_as_the_standard_library_splits_them(spark):
 
 def test_cleaning_keeps_repeats_spaces_and_rows_without_metrics(spark):
     time = "2024-02-29T23:20:00"
-    rows = raw(spark, "2024-03-01T00", [(time, " ", "x"), (time, " ", "x"), (time, ""), (time, None), ("junk", "dev-1"), (None, "")])
+    rows = raw(
+        spark,
+        "2024-03-01T00",
+        [(time, " ", "x"), (time, " ", "x"), (time, ""), (time, None), ("junk", "dev-1"), (None, "")],
+    )
     assert_same_rows(cleaning.to_silver(rows), [(at(time), " ", None, None, None, None, 2024, 2, 29, 23)] * 2)
     reasons = ["missing_device", "missing_device", "bad_time", "missing_time"]
     assert_same_rows(cleaning.rejected(rows).select("reason"), [(reason,) for reason in reasons])
@@ -68,9 +74,12 @@ def test_documents_are_invalid_exactly_when_the_standard_library_says_so(spark):
         return False
 
     whole = json.dumps([{"hour": 1, "anomaly_count": 12}, {"note": "a ], b"}])
-    bodies = ODD_BODIES + [whole[:cut] for cut in range(len(whole) + 1)] + [whole + tail for tail in ("]", ",", " 1", "\n")]
+    cut_off = [whole[:cut] for cut in range(len(whole) + 1)]
+    bodies = ODD_BODIES + cut_off + [whole + tail for tail in ("]", ",", " 1", "\n")]
     documents = frame(spark, {"text": "string", "body": "string"}, [(body, body) for body in bodies])
-    assert_same_rows(summaries.parse(documents).select("text", "invalid"), [(body, is_invalid(body)) for body in bodies])
+    assert_same_rows(
+        summaries.parse(documents).select("text", "invalid"), [(body, is_invalid(body)) for body in bodies]
+    )
 
 
 def test_totals_and_verdicts(spark):
@@ -87,12 +96,17 @@ def test_totals_and_verdicts(spark):
         '[{"anomaly_count":9007199254740993}]': 9007199254740993,
         ' {"anomaly_count":7}': 7,
     }
-    documents = frame(spark, dict.fromkeys(("bucket", "object_key", "body"), "string"), [("b", body, body) for body in cases])
-    verdicts = alerts.decide(summaries.totals(documents)).select("object_key", "anomalies", "status", "subject", "message")
+    documents = frame(
+        spark, dict.fromkeys(("bucket", "object_key", "body"), "string"), [("b", body, body) for body in cases]
+    )
+    columns = ("object_key", "anomalies", "status", "subject", "message")
+    verdicts = alerts.decide(summaries.totals(documents)).select(*columns)
     assert_same_rows(
         verdicts,
         [
-            (body, total, "ALERT", alerts.SUBJECT, f"{total} anomalies detected in b/{body}") if total > 0 else (body, total, "OK", None, None)
+            (body, total, "ALERT", alerts.SUBJECT, f"{total} anomalies detected in b/{body}")
+            if total > 0
+            else (body, total, "OK", None, None)
             for body, total in cases.items()
         ],
     )

@@ -7,7 +7,7 @@ import importlib.util
 
 import pytest
 
-from gaugelake.cli import named_queries
+from gaugelake.queries.registry import named_queries
 from tests.comparing import assert_same_table, run_sql
 
 

@@ -17,7 +17,10 @@ from tests.samples import frame, minutes, odd_history, readings, series
 
 def shifted_history() -> list[tuple]:
     """The odd history, and a device with few readings a day, whose state has to cross many midnights."""
-    slow = [(minutes(step * 8 * 60), "slow", 20.0 + 3 * (step >= 12) + step % 3 / 10, None, None, None) for step in range(24)]
+    slow = [
+        (minutes(step * 8 * 60), "slow", 20.0 + 3 * (step >= 12) + step % 3 / 10, None, None, None)
+        for step in range(24)
+    ]
     return odd_history() + slow
 
 
@@ -69,7 +72,14 @@ def test_sigma_clipping(spark):
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     draw = random.Random(0)
     chain = draw.sample(range(60), 60)
-    links = [*zip(chain, chain[1:]), *((150, spoke) for spoke in range(100, 140)), (200, 201), (201, 202), (202, 200), (300, 300)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((150, spoke) for spoke in range(100, 140)),
+        (200, 201),
+        (201, 202),
+        (202, 200),
+        (300, 300),
+    ]
     groups = brute_force.components({node for link in links for node in link}, links)
     found = connected_components(frame(spark, {"a": "int", "b": "int"}, links + links[:5]), "a", "b")
     assert_same_rows(found, [(node, min(group)) for group in groups for node in group if node != min(group)])
@@ -78,10 +88,20 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 def test_incidents_follow_chains_through_devices_and_places(spark):
     draw = random.Random(0)
     scattered = [
-        (minutes(draw.randint(0, 400)), f"dev-{draw.randint(0, 7)}", None, None, None, draw.choice([*"abcdefg", "", None, None]))
+        (
+            minutes(draw.randint(0, 400)),
+            f"dev-{draw.randint(0, 7)}",
+            None,
+            None,
+            None,
+            draw.choice([*"abcdefg", "", None, None]),
+        )
         for _ in range(220)
     ]
-    relay = [(minutes(1000 + 5 * step), f"runner-{step // 2}", None, None, None, f"post-{(step + 1) // 2}") for step in range(24)]
+    relay = [
+        (minutes(1000 + 5 * step), f"runner-{step // 2}", None, None, None, f"post-{(step + 1) // 2}")
+        for step in range(24)
+    ]
     rows = scattered + relay + scattered[:10]
     expected = list(brute_force.incidents(rows))
     assert (minutes(1000), "runner-0", minutes(1115), 24, 12, 13) in expected

@@ -52,13 +52,23 @@ def test_the_measured_size_counts_nested_text(spark):
 def test_running_totals_across_slices(spark, crowded):
     draw = random.Random(0)
     values = {"hot": [draw.randint(0, 9) for _ in range(200)], "cold": [4, 1]}
-    rows = [(key, place, value, value if value > 7 else None) for key, own in values.items() for place, value in enumerate(own)]
+    rows = [
+        (key, place, value, value if value > 7 else None)
+        for key, own in values.items()
+        for place, value in enumerate(own)
+    ]
     table = frame(spark, {"key": "string", "place": "int", "n": "int", "rare": "int"}, rows)
 
     summed = running_sums(table, ["key"], ["place"], ["n"]).select("key", "place", "n_so_far", "n_total")
-    assert_same_rows(summed, [(key, *step, sum(own)) for key, own in values.items() for step in enumerate(accumulate(own))])
+    assert_same_rows(
+        summed, [(key, *step, sum(own)) for key, own in values.items() for step in enumerate(accumulate(own))]
+    )
     peaks = running_max(table, ["key"], ["place"], "rare").select("key", "place", "rare_so_far")
-    expected = [(key, place, peak if peak > 7 else None) for key, own in values.items() for place, peak in enumerate(accumulate(own, max))]
+    expected = [
+        (key, place, peak if peak > 7 else None)
+        for key, own in values.items()
+        for place, peak in enumerate(accumulate(own, max))
+    ]
     assert_same_rows(peaks, expected)
 
 
@@ -70,7 +80,9 @@ def test_quantiles_of_crowded_keys_are_exact(spark, crowded):
         "small": [1.0, 2.0],
     }
     rows = [(key, value, None) for key, own in values.items() for value in [*own, None]]
-    found = quantiles(frame(spark, {"key": "string", "x": "double", "absent": "double"}, rows), ["key"], ["x", "absent"], shares)
+    found = quantiles(
+        frame(spark, {"key": "string", "x": "double", "absent": "double"}, rows), ["key"], ["x", "absent"], shares
+    )
     assert_same_rows(
         [(key, *points, absent) for key, points, absent in rows_of(found)],
         [(key, *map(float, np.quantile(own, shares)), None) for key, own in values.items()],

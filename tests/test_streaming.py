@@ -67,7 +67,9 @@ def test_copies_are_recognised_across_restarts(lake):
 
 
 def test_location_metrics_count_nothing_twice(lake):
-    deliver_readings(lake, status.track_locations, [series("a", [1.0, 2.0], 59), series("b", [4.0])], "location_hourly/finished")
+    deliver_readings(
+        lake, status.track_locations, [series("a", [1.0, 2.0], 59), series("b", [4.0])], "location_hourly/finished"
+    )
     found = status.location_metrics(lake).read().select("location", "hour_start", "reading_count", "avg_temp_c")
     assert_same_rows(found, [(None, minutes(0), 2, 2.5), (None, minutes(60), 1, 2.0)])
 
@@ -80,7 +82,9 @@ def test_a_late_row_does_not_overwrite_a_device_status(lake):
 
 def test_stored_baselines_flag_each_arrival_once(lake):
     build_baselines(lake, readings(lake.spark, STEADY))
-    deliver_readings(lake, detection.flag_against_stored, [SPIKE, SPIKE + series("unknown", [999.0])], "live_anomalies/finished")
+    deliver_readings(
+        lake, detection.flag_against_stored, [SPIKE, SPIKE + series("unknown", [999.0])], "live_anomalies/finished"
+    )
     assert_same_rows(temperatures(detection.live_anomalies(lake)), SPIKE * 2)
 
 
@@ -97,11 +101,15 @@ def test_gold_withdraws_an_anomaly_after_a_restart(lake):
 
 
 def test_the_adaptive_detector_follows_a_new_level_and_keeps_its_versions(lake):
-    import_history(lake, readings(lake.spark, series("a", [20.0, 21.0] * 6, -10 * 24 * 60) + series("off", [5.0], -10 * 24 * 60)))
+    import_history(
+        lake, readings(lake.spark, series("a", [20.0, 21.0] * 6, -10 * 24 * 60) + series("off", [5.0], -10 * 24 * 60))
+    )
     batches = [series("a", [40.0, 41.0] * 6), series("a", [40.5, 20.5], 48 * 60) + series("off", [5.0], 48 * 60)]
     deliver_readings(lake, adaptive.score_and_retrain, batches, "adaptive/pending")
     found = adaptive.adaptive_scores(lake).read().select("model_version", "temp_c", "is_outlier")
-    assert_same_rows(found, [(0, row[2], True) for row in batches[0]] + [(1, 40.5, False), (1, 20.5, True), (1, 5.0, False)])
+    assert_same_rows(
+        found, [(0, row[2], True) for row in batches[0]] + [(1, 40.5, False), (1, 20.5, True), (1, 5.0, False)]
+    )
     assert adaptive.model_versions(lake).folders() == ["version=0", "version=1", "version=2"]
 
 
@@ -111,7 +119,11 @@ def documents(lake, *written):
 
 def test_each_document_is_judged_once(lake):
     inbox = lake.table("inbox", DOCUMENT)
-    deliver(inbox, [documents(lake, 1), documents(lake, 2)], lambda: alerts.judge_documents(lake, stream_of(inbox)), "/finished")
+    deliver(
+        inbox, [
+            documents(lake, 1), documents(lake, 2)
+        ], lambda: alerts.judge_documents(lake, stream_of(inbox)), "/finished"
+    )
     assert_same_rows(alerts.document_verdicts(lake).read().select("version_id", "status"), [(1, "ALERT"), (2, "ALERT")])
 
 
