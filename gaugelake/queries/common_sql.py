@@ -69,7 +69,8 @@ def long_form(source: str, keep: str) -> str:
     )
 
 
-STORED = f"stored AS (SELECT * REPLACE ({utc('event_time')} AS event_time) FROM silver_history)"
+# Materialised because DuckDB 2.0 can crash when a window reads dictionary-encoded Parquet directly.
+STORED = f"stored AS MATERIALIZED (SELECT * REPLACE ({utc('event_time')} AS event_time) FROM silver_history)"
 HISTORY = f"{STORED}, history AS (SELECT * REPLACE ({FINITE}) FROM stored)"
 SCORED = f"{HISTORY}, scored AS ({scored('history')})"
 VALUES = f"{HISTORY}, vals AS ({long_form('history', 'device_id, event_time, location')})"

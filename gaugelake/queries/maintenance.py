@@ -1,4 +1,4 @@
-"""Jobs that change or selectively read a stored silver layer."""
+"""Jobs that change or selectively read the stored silver layer and baselines."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import utc_date
+from gaugelake.functions.times import batch_start, utc_date
 from gaugelake.operators.uploads import with_history
-from gaugelake.plans import corrections, maintenance
+from gaugelake.plans import baselines, corrections, maintenance
 from gaugelake.queries.extracts import extract, history, lake_with_history, raw_readings, scratch_lake
 from gaugelake.schemas import READING
+from gaugelake.sources.replay import arrivals
 
 KEEP_DAYS = 3
 RANGE_START = datetime(2024, 2, 29, 21, 30)
@@ -60,3 +61,13 @@ def silver_time_range_read(
     lake = scratch_lake(spark)
     lake.silver.append(history(spark, folder))
     return lake.readings_between(start, end)
+
+
+def baseline_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Build baselines from the history and fold in the raw readings in two groups, retrying the first at the end."""
+    lake = scratch_lake(spark)
+    baselines.build_baselines(lake, history(spark, folder))
+    first, second = arrivals(raw_readings(spark, folder), batch_start())
+    for group in (first, second, first):
+        baselines.update_baselines(lake, group)
+    return baselines.read_baselines(lake)

@@ -1,6 +1,6 @@
-"""The results of the queries that change or read a stored silver layer, in DuckDB's SQL."""
+"""The results of the queries that change or read stored tables, in DuckDB's SQL."""
 
-from gaugelake.queries.common_sql import KEPT, READING, STORED, UPLOADED
+from gaugelake.queries.common_sql import COMBINED, KEPT, READING, STORED, UPLOADED, deviation, each_metric
 
 SILVER_DEDUPLICATE = f"WITH {STORED} SELECT {READING}, count(*) AS copies FROM stored GROUP BY ALL"
 
@@ -42,3 +42,10 @@ WITH {STORED}
 SELECT {READING}, year, month, day, hour FROM stored
 WHERE event_time >= TIMESTAMP '2024-02-29 21:30:00' AND event_time < TIMESTAMP '2024-03-01 02:30:00'
 """
+
+_EVERY_VALUE = each_metric("SELECT device_id, '{m.name}' AS metric, {m.name} AS value FROM combined", " UNION ALL ")
+BASELINE_INCREMENTAL_UPDATE = f"""
+WITH {COMBINED}
+SELECT device_id, metric, count(value) AS value_count, avg(value) AS mean_value, {deviation('value')} AS std_value
+FROM ({_EVERY_VALUE}) GROUP BY device_id, metric
+"""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A summary document that repeats a field is still valid JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # The legacy INT96 encoding carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
@@ -27,10 +29,12 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and whatever ``spark-submit`` passed win over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in {"spark.app.name": "gaugelake", **DEFAULTS}.items():
-        conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """The active session as it is, or a new one, where ``settings`` and ``spark-submit`` win over the defaults."""
+    if active := SparkSession.getActiveSession():
+        return active
+    chosen = dict(settings or {}) | ({"spark.master": master} if master else {})
+    # What spark-submit and spark-defaults.conf say is only known once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    submitted = SparkConf()
+    defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
+    return SparkSession.builder.appName("gaugelake").config(map=defaults | chosen).getOrCreate()

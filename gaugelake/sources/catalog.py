@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +33,22 @@ def declare_tables(lake: Lake, database: str = DEFAULT_DATABASE) -> None:
 
 
 def declare_table(table: Table, database: str, name: str, columns: Columns) -> str:
-    """Declare one external table, and its database if that is absent; register its partitions and give its name."""
+    """Declare one external table, and its database if that is absent; register its partitions and give its name.
+
+    A table of that name over another folder is an error, since queries would answer for the wrong lake.
+    """
     spark, qualified = table.spark, table_name(database, name)
-    table.storage.make_folder(table.path)
-    warehouse = f"{table.root}/_warehouse/{database}"
+    location = table.storage.qualified(table.path)
+    warehouse = table.storage.qualified(f"{table.root}/_warehouse/{database}")
+    table.storage.make_folder(location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_text(warehouse)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(columns)}) USING {table.format} "
-        f"PARTITIONED BY ({', '.join(map(_quoted, table.partitions))}) LOCATION {_text(table.path)}"
+        f"PARTITIONED BY ({', '.join(map(_quoted, table.partitions))}) LOCATION {_text(location)}"
     )
+    declared = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {qualified} AS JSON").first()[0])["location"]
+    if table.storage.qualified(declared) != location:
+        raise ValueError(f"{qualified} is already declared over {declared}, not over {location}")
     repair_partitions(spark, qualified)
     return qualified
 

@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gaugelake import Lake
 from gaugelake.operators.alerts import SUBJECT
 from gaugelake.plans import alerting, baselines, corrections, gold, hourly, loading, maintenance
 from gaugelake.queries.extracts import EXTRACTS
@@ -163,6 +164,14 @@ def test_validation_fails_without_its_table(spark):
         hourly.validate_summary(spark, database())
 
 
+def test_a_table_follows_its_own_lake_under_any_folder_name(spark, tmp_path):
+    names, own = database(), Lake(spark, str(tmp_path / "it's a 100% lake"))
+    loading.import_history(own, readings(spark, SPIKED))
+    assert spark.table(catalog.declare_table(own.silver, names, catalog.SILVER_EVENTS, SILVER)).count() == len(SPIKED)
+    with pytest.raises(ValueError, match="already declared"):
+        catalog.declare_tables(Lake(spark, str(tmp_path / "other")), names)
+
+
 def test_repair_registers_new_folders_and_forgets_lost_ones(lake):
     loading.import_history(lake, readings(lake.spark, series("a", [1.0, 2.0], 59)))
     name = catalog.declare_table(lake.silver, database(), catalog.SILVER_EVENTS, SILVER)

@@ -95,6 +95,7 @@ def test_totals_and_verdicts(spark):
         '[{"anomaly_count":null},{"anomaly_count":true},{"anomaly_count":"many"},{"anomaly_count":1e30}]': 0,
         '[{"anomaly_count":9007199254740993}]': 9007199254740993,
         ' {"anomaly_count":7}': 7,
+        '[{"anomaly_count":1,"anomaly_count":8}]': 8,
     }
     documents = frame(
         spark, dict.fromkeys(("bucket", "object_key", "body"), "string"), [("b", body, body) for body in cases]
