@@ -26,12 +26,12 @@ def sigma_clipped_baselines(readings: DataFrame, threshold: float = THRESHOLD, m
     """Per sensor, drop values beyond the threshold and estimate again, until none is left to drop.
 
     The readings are reduced once to counts per distinct value. A pass narrows each unsettled
-    sensor's interval and sums the counts inside it, so the kept values are never rewritten.
+    sensor's interval and sums the counts inside it, so the kept values need no rewriting.
     """
     counts = checkpoint(metric_values(readings, ["device_id"]).groupBy(*SERIES, "value").count())
     estimate, advance = _estimates(), _next_state(threshold, max_rounds)
     kept = counts.withColumns({name: F.lit(start) for name, start in _CARRIED.items()})
-    settled = []
+    settled, stored_sensors = [], 0
     while True:
         advanced = kept.groupBy(*SERIES).agg(*estimate).select(*SERIES, "value_count", "stats", *advance)
         state = measure(advanced, unsettled=F.count_if("unsettled"))
@@ -40,6 +40,11 @@ def sigma_clipped_baselines(readings: DataFrame, threshold: float = THRESHOLD, m
             break
         pending = state.narrowed(state.frame.where("unsettled").select(*SERIES, *_CARRIED))
         kept = lookup(counts, pending, SERIES, "inner").where("value BETWEEN `floor` AND `ceiling`")
+        # Most sensors settle early, and later passes should not keep scanning their counts.
+        stored_sensors = stored_sensors or state.rows
+        if 4 * state.facts["unsettled"] <= stored_sensors:
+            kept, stored_sensors = checkpoint(kept), state.facts["unsettled"]
+            counts = kept.select(*counts.columns)
     return reduce(DataFrame.unionByName, settled).select(
         *SERIES,
         "value_count",

@@ -17,6 +17,8 @@ from gaugelake.operators.reshape import computed_once
 from gaugelake.operators.skew import lookup
 from gaugelake.schemas import RAW
 
+LINES_PER_PIECE = 5_000
+
 
 def header_names(header: Column) -> Column:
     return F.transform(csv_fields(header), csv_value)
@@ -35,12 +37,23 @@ def bind_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return computed_once(split, **values).select(*keep, *RAW)
 
 
-def upload_rows(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def upload_pieces(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each upload's data ``lines`` in pieces, with its ``header`` line and the ``keep`` columns, which must name it.
+
+    Cutting a body into lines is cheap and parsing them is not, so the pieces are spread over the
+    cluster first. One huge upload then costs no task more than its share. An empty one has one piece.
+    """
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_PIECE))
+    pieces = computed_once(uploads, lines=text_lines(F.col("body"))).withColumn("start", F.explode(starts))
+    own_lines = F.slice("lines", F.col("start"), LINES_PER_PIECE).alias("lines")
+    spread = pieces.select(*keep, "start", F.get("lines", 0).alias("header"), own_lines).repartition(*keep, "start")
+    return spread.drop("start")
+
+
+def upload_rows(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
     """One raw row per data line of each upload's ``body``, with the upload's ``keep`` columns."""
-    lines = computed_once(uploads, lines=text_lines(F.col("body")))
-    headed = computed_once(lines, positions=header_positions(F.get("lines", 0)))
-    data = headed.select(*keep, "positions", F.posexplode("lines").alias("line_no", "line")).where("line_no > 0")
-    return bind_fields(data, keep)
+    headed = computed_once(upload_pieces(uploads, keep), positions=header_positions(F.col("header")))
+    return bind_fields(headed.select(*keep, "positions", F.explode("lines").alias("line")), keep)
 
 
 def upload_history(uploads: DataFrame) -> DataFrame:
@@ -64,10 +77,10 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 
 def audit(uploads: DataFrame) -> DataFrame:
     """One row per upload: how usable its header is, and how many lines are shorter or longer than it."""
-    lines = computed_once(with_history(uploads), lines=text_lines(F.col("body")))
+    upload = ["upload_id", "object_key", "last_upload"]
     shapes = computed_once(
-        lines,
-        names=header_names(F.get("lines", 0)),
+        upload_pieces(with_history(uploads), upload),
+        names=header_names(F.col("header")),
         widths=F.transform("lines", lambda line: F.size(csv_fields(line))),
     )
     names, width = F.col("names"), F.size("names")
@@ -82,15 +95,12 @@ def audit(uploads: DataFrame) -> DataFrame:
         .when(has("event_time", "device_id"), "partial")
         .otherwise("unusable")
     )
-    return shapes.select(
-        "upload_id",
-        "object_key",
-        status.alias("header_status"),
-        F.greatest(F.size("lines") - 1, F.lit(0)).cast("long").alias("data_lines"),
-        F.size(F.filter("widths", lambda fields: fields < width)).cast("long").alias("short_lines"),
-        F.size(F.filter("widths", lambda fields: fields > width)).cast("long").alias("long_lines"),
-        (F.col("upload_id") < F.col("last_upload")).alias("superseded"),
+    counts = shapes.groupBy(*upload, status.alias("header_status")).agg(
+        F.sum(F.size("widths")).alias("data_lines"),
+        F.sum(F.size(F.filter("widths", lambda fields: fields < width))).alias("short_lines"),
+        F.sum(F.size(F.filter("widths", lambda fields: fields > width))).alias("long_lines"),
     )
+    return counts.withColumn("superseded", F.col("upload_id") < F.col("last_upload")).drop("last_upload")
 
 
 def batch_coordinates(uploads: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The file or folder ``<name>.parquet`` in ``folder``."""
     rows = spark.read.schema(ddl(EXTRACTS[name])).parquet(f"{folder}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    # Whole documents compress so well that an extract with too few splits for the cores is still slow to parse.
-    return rows.repartition(cores) if "body" in EXTRACTS[name] and 2 * rows.rdd.getNumPartitions() <= cores else rows
+    # Summaries compress so well that an extract with too few splits for the cores is still slow to parse.
+    return rows.repartition(cores) if name == "summary_files" and 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:

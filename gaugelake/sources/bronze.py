@@ -55,6 +55,7 @@ def stream_landed(lake: Lake, max_bytes: int | None = None) -> DataFrame:
     options = CSV_OPTIONS | {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE}
     if max_bytes:
         options["maxBytesPerTrigger"] = str(max_bytes)
+    lake.bronze.storage.make_folder(lake.bronze.path)
     return lake.spark.readStream.schema(ddl(RAW)).options(**options).csv(lake.bronze.path)
 
 

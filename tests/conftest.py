@@ -16,7 +16,10 @@ from tests.samples import write_odd_extracts
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """The session's zone is far from UTC and not a whole hour off, so any reliance on it shows."""
+    """The session's zone is far from UTC and not a whole hour off, so any reliance on it shows.
+
+    A failed task is tried once more, as it would be after the loss of an executor.
+    """
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "2",
@@ -26,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # The inputs are tiny, so the JVM's optimising compiler would cost more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("FATAL")
     return session
 

@@ -9,7 +9,9 @@ import random
 from pyspark.sql import functions as F
 
 from gaugelake.functions.parsing import csv_fields, csv_value, parse_number, parse_time, parse_zoned_time
-from gaugelake.operators import alerts, cleaning, summaries
+from gaugelake.operators import alerts, cleaning, summaries, uploads
+from gaugelake.queries.extracts import EXTRACTS
+from gaugelake.schemas import RAW
 from tests.comparing import assert_same_rows
 from tests.samples import BAD_TIMES, NOT_NUMBERS, ODD_BODIES, at, csv_text, frame, raw
 
@@ -53,6 +55,16 @@ def test_csv_lines_split_as_the_standard_library_splits_them(spark):
     assert_same_rows(split, [(line, [field or None for field in next(csv.reader([line]))]) for line in lines])
 
 
+def test_a_long_upload_is_parsed_in_pieces_without_losing_a_line(spark, monkeypatch):
+    monkeypatch.setattr(uploads, "LINES_PER_PIECE", 4)
+    rows = {size: [(f"time-{line}", "dev-001", "1", "2", "3", "a,b") for line in range(size)] for size in (0, 4, 5, 23)}
+    bodies = [(size, "key", None, csv_text(list(RAW)[::-1], own)) for size, own in rows.items()]
+    files = frame(spark, EXTRACTS["bronze_files"], bodies)
+    assert uploads.upload_pieces(files, ["upload_id"]).count() == 1 + 1 + 2 + 6
+    assert_same_rows(uploads.upload_rows(files), [(size, *row) for size, own in rows.items() for row in own])
+    assert_same_rows(uploads.audit(files), [(size, "key", "compatible", size, 0, 0, size < 23) for size in rows])
+
+
 def test_cleaning_keeps_repeats_spaces_and_rows_without_metrics(spark):
     time = "2024-02-29T23:20:00"
     rows = raw(

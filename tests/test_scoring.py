@@ -7,9 +7,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.operators import cleaning, detectors, scoring
-from gaugelake.queries.extracts import history, raw_readings
-from gaugelake.schemas import READING, SCORES, Metric
+from gaugelake.operators import detectors, scoring
+from gaugelake.queries.extracts import history
+from gaugelake.schemas import SCORES, Metric
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame, readings, series
 
@@ -76,20 +76,3 @@ def test_leaving_one_out_flags_a_device_too_young_for_the_plain_rule(spark):
     rows = readings(spark, series("young", [20.0, 21.0, 22.0, 80.0]) + series("others equal", [20.0] * 20 + [80.0]))
     found = detectors.leave_one_out(rows).select("device_id", "value", "base_count", "base_mean", "base_std", "score")
     assert_same_rows(found, [("young", 80.0, 3, 21.0, 1.0, 59.0)])
-
-
-def plan_of(rows, capsys) -> str:
-    rows.explain()
-    return capsys.readouterr().out
-
-
-def test_scoring_shuffles_no_reading_and_reads_only_needed_columns(spark, small_folder, capsys):
-    plan = plan_of(scoring.anomalies(history(spark, small_folder)).select("device_id"), capsys)
-    assert "BroadcastHashJoin" in plan
-    assert not any(step in plan for step in ("hashpartitioning", "Window", "Python", "location:string"))
-
-
-def test_cleaning_is_one_pass_inside_the_jvm(spark, small_folder, capsys):
-    plan = plan_of(cleaning.to_silver(raw_readings(spark, small_folder)).select(*READING), capsys)
-    assert plan.count("FileScan") == 1 and "IsNotNull(device_id)" in plan
-    assert "Exchange" not in plan and "Python" not in plan

@@ -60,6 +60,17 @@ def test_a_file_is_read_however_old_it_is(lake):
     assert_same_rows(temperatures(lake.silver), SPIKE * 2)
 
 
+def test_a_running_stream_can_start_before_anything_has_landed(lake):
+    query = silver.clean_new_files(lake, every="100 milliseconds")
+    try:
+        for batch in ("2024-03-01T00", "2024-03-01T01"):
+            lake.bronze.append(raw(lake.spark, batch, SPIKE))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(temperatures(lake.silver), SPIKE * 2)
+
+
 def test_copies_are_recognised_across_restarts(lake):
     again = [(minutes(0), "a", "20.00"), *STEADY, *SPIKE, *SPIKE]
     deliver_readings(lake, silver.append_distinct, [STEADY * 2, again], "silver/receipts")

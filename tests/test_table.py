@@ -6,9 +6,11 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugelake import Lake
+from gaugelake.runtime import measure
 from gaugelake.sources.table import UnfinishedChange
 from tests.comparing import assert_same_rows
 from tests.samples import frame
@@ -79,6 +81,20 @@ def test_a_wrong_row_count_or_a_failed_write_changes_nothing(lake):
     assert_same_rows(table.read(), OLD)
 
 
+def test_tasks_that_die_halfway_neither_double_rows_nor_measurements(lake):
+    @F.udf("int")
+    def dies_once(value):
+        if value % 50 == 49 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+        return value
+
+    rows = lake.spark.range(0, 200, 1, 4).select(dies_once("id").alias("value"))
+    assert measure(rows, total=F.sum("value")).facts == {"total": sum(range(200))}
+    table = lake.table("table", {"value": "int"})
+    table.append(rows)
+    assert_same_rows(table.read(), [(value,) for value in range(200)])
+
+
 def test_replaced_files_are_kept(lake):
     table = filled(lake, "table")
     names = {path.name for path in Path(table.path).rglob("*.parquet")}
