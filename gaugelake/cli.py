@@ -16,7 +16,7 @@ from gaugelake.plans import corrections, dashboards, gold, hourly, loading, main
 from gaugelake.queries.registry import named_queries
 from gaugelake.schemas import BRONZE, ddl
 from gaugelake.session import build_session
-from gaugelake.sources import catalog
+from gaugelake.sources import bronze, catalog
 from gaugelake.sources.lake import BatchHour, Lake
 from gaugelake.streaming.silver import clean_new_files
 
@@ -30,7 +30,8 @@ ARGUMENTS = {
     "name": {"choices": sorted(named_queries()), "metavar": "name"},
     "folder": {"help": "a folder of Parquet extracts"},
     "target": {"help": "a new folder for the Parquet files"},
-    "--no-device-folders": {"action": "store_true", "help": "file silver and gold by event hour only"},
+    "--no-device-folders": {"action": "store_true", "help": "file a new lake's readings by event hour only"},
+    "--standard-header": {"action": "store_true", "help": "files are as landed, and fields may hold line breaks"},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "deviations beyond which a value is flagged"},
     "--database": {"default": catalog.DEFAULT_DATABASE},
     "--every": {"help": 'keep running and look again at this interval, such as "1 minute"'},
@@ -74,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _lake(options: Namespace) -> Lake:
-    return Lake(build_session(), options.root, by_device=not options.no_device_folders)
+    return Lake(build_session(), options.root, by_device=False if options.no_device_folders else None)
 
 
 def _raw(options: Namespace) -> DataFrame:
@@ -94,10 +95,11 @@ def land_command(options: Namespace) -> None:
     loading.land(_lake(options), _raw(options))
 
 
-@command(*LAKE, "hours")
+@command(*LAKE, "hours", "--standard-header")
 def silver_command(options: Namespace) -> None:
     """Clean bronze batch hours into silver."""
-    loading.run_silver(_lake(options), options.hours)
+    read = bronze.read_landed if options.standard_header else bronze.read_uploaded
+    loading.run_silver(_lake(options), options.hours, read)
 
 
 @command(*LAKE, "--every")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.moments import MOMENTS
 from gaugelake.schemas import BATCH, BRONZE, CALENDAR, GOLD, LINEAGE, METRIC_NAMES, SILVER, SUMMARY, Columns
+from gaugelake.sources.storage import Storage
 from gaugelake.sources.table import Table
 
 # Standard CSV that gives text back exactly as it went in, except that empty and null become alike.
@@ -65,13 +66,17 @@ class Lake:
 
     With ``by_device``, silver and gold have a folder per device inside each event hour. That suits
     small fleets. A large one is better off without it: each hour then holds a few big files sorted
-    by device, whose statistics skip the other devices. A lake must always be opened the same way.
+    by device, whose statistics skip the other devices. A lake that holds readings keeps its layout;
+    a new one has device folders unless told otherwise.
     """
 
-    def __init__(self, spark: SparkSession, root: str, by_device: bool = True) -> None:
+    def __init__(self, spark: SparkSession, root: str, by_device: bool | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.by_device = by_device
+        stored = _has_device_folders(Storage(spark, self.root), f"{self.root}/silver", len(CALENDAR))
+        if None not in (stored, by_device) and stored != by_device:
+            raise ValueError(f"{self.root} was written with by_device={stored}, and layouts cannot be mixed")
+        self.by_device = next(choice for choice in (stored, by_device, True) if choice is not None)
         self.bronze = self.table("bronze", BRONZE, BATCH, format="csv", options=CSV_OPTIONS)
         self.quarantine = self.table("quarantine", BRONZE | {"reason": "string"}, BATCH)
         self.silver = self.hourly_table("silver", SILVER | LINEAGE)
@@ -127,5 +132,14 @@ class Lake:
         return folders
 
 
+def _has_device_folders(storage: Storage, folder: str, levels: int) -> bool | None:
+    """What the first event hour that holds anything says, or None if there is none."""
+    names = storage.names(folder)
+    if levels == 0:
+        return names[0].startswith("device_id=") if names else None
+    answers = (_has_device_folders(storage, f"{folder}/{name}", levels - 1) for name in names if "=" in name)
+    return next((answer for answer in answers if answer is not None), None)
+
+
 def _as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=timezone.utc) if moment.tzinfo is None else moment.astimezone(timezone.utc)

@@ -78,6 +78,14 @@ def test_silver_and_gold_are_filed_by_event_hour_and_device(device_lake):
     assert_same_rows(temperatures(lake.spark.table(f"{names}.silver_events")), rows)
 
 
+@pytest.mark.parametrize("by_device", [True, False])
+def test_a_lake_keeps_the_layout_it_was_written_with(spark, tmp_path, by_device):
+    loading.import_history(Lake(spark, str(tmp_path), by_device), readings(spark, SPIKED))
+    assert Lake(spark, str(tmp_path)).by_device is by_device
+    with pytest.raises(ValueError, match="cannot be mixed"):
+        Lake(spark, str(tmp_path), not by_device)
+
+
 def test_a_batch_hour_is_loaded_once_and_an_absent_one_stays_due(lake):
     hours = [BatchHour.parse(FIRST), BatchHour.parse(SECOND)]
     loading.land(lake, raw(lake.spark, FIRST, SPIKED))
