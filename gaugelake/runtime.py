@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_BYTES = "spark.gaugelake.broadcastBytes"
 GROUP_ROWS = "spark.gaugelake.groupRows"
@@ -103,7 +103,7 @@ def _row_bytes(schema: StructType, parent: Column | None = None) -> Column:
     """One word per field and one of overhead, plus whatever does not fit in its word."""
     size = F.lit(8 * (len(schema) + 1)).cast("long")
     for field in schema:
-        if isinstance(field.dataType, (StringType, ArrayType, StructType)):
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, StructType)):
             value = F.col(field.name) if parent is None else parent[field.name]
             size += _value_bytes(value, field.dataType)
     return size
@@ -112,7 +112,7 @@ def _row_bytes(schema: StructType, parent: Column | None = None) -> Column:
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return _row_bytes(kind, value)
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, ArrayType):
         zero = F.lit(0).cast("long")
