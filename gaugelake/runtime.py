@@ -71,6 +71,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller, and later reads skip the columns and rows they do not need."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.option("compression", "zstd").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed frame with its row count, its size in bytes and any other facts asked for."""
@@ -94,9 +101,9 @@ def measure(frame: DataFrame, **facts: Column) -> Measured:
         F.sum(_row_bytes(frame.schema)).alias("size"),
         *(fact.alias(name) for name, fact in facts.items()),
     )
-    stored = checkpoint(observed)
+    kept = checkpoint(observed)
     found = dict(seen.get)
-    return Measured(stored, found.pop("rows"), found.pop("size") or 0, found)
+    return Measured(kept, found.pop("rows"), found.pop("size") or 0, found)
 
 
 def _row_bytes(schema: StructType, parent: Column | None = None) -> Column:
