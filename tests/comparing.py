@@ -11,18 +11,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugelake.queries.extracts import EXTRACTS
-
 RELATIVE, ABSOLUTE = 1e-8, 1e-9
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
-    """Run a statement in DuckDB with the folder's extracts as views."""
+    """Run a statement in DuckDB with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in EXTRACTS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
         return connection.sql(statement).to_arrow_table()
 
 
