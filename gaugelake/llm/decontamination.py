@@ -29,7 +29,7 @@ from gaugelake.llm.words import Words
 
 # Passages overlap by half, so each passage of an item lies whole within one of a document that holds it.
 ITEM_PASSAGE, DOCUMENT_PASSAGE = 32, 64
-# A passage of an item keeps this many of its rarest words however common they are.
+# Of an item passage's words that the corpus has, this many of the rarest are terms however common they are.
 _LEAST_TERMS = 8
 # All passages of the corpus together weigh this much against the benchmark's, which must not drown in them.
 _CORPUS_WEIGHT = 0.1
@@ -220,7 +220,7 @@ def _fit(corpus: DataFrame, items: DataFrame, criteria: Criteria) -> _Benchmark
     counts = _summed(corpus, partial(_count_passages, vocabulary=vocabulary), (len(vocabulary) + 1, 1), np.float64)[:, 0]
     frequency, total = counts[:-1], counts[-1]
     rows, columns = passages.entries(positions(hashes, vocabulary))
-    by_rarity = columns[np.lexsort((frequency[columns], rows))]
+    by_rarity = columns[np.lexsort((frequency[columns], frequency[columns] == 0, rows))]
     telling = frequency <= criteria.max_term_share * total
     telling[by_rarity[np.arange(len(rows)) - np.searchsorted(rows, rows) < _LEAST_TERMS]] = True
     idf = (1 + np.log((1 + total) / (1 + frequency[telling]))).astype(np.float32)
