@@ -119,8 +119,17 @@ def _target(state: tuple[bool, Tag], tag: Tag) -> tuple[tuple[bool, Tag], Tag, f
     return (False, Tag.OTHER), Tag.AIMED_INSULT if aimed and attack == Tag.INSULT else attack, 1.0
 
 
+# Each transducer's first state and its step, in the order in which they read.
+CASCADE = (
+    ("plain", _insult),
+    (0, _threat),
+    (0, _negation),
+    (False, _reported_speech),
+    ((False, Tag.OTHER), _target),
+)
+
+
 @cache
 def clause_grammar() -> Transducer:
     """The composed machine. It reads one clause and ends on one of ``READINGS``, or on ``OTHER``."""
-    cascade = (("plain", _insult), (0, _threat), (0, _negation), (False, _reported_speech), ((False, Tag.OTHER), _target))
-    return reduce(Transducer.compose, (Transducer.of(start, step) for start, step in cascade))
+    return reduce(Transducer.compose, (Transducer.of(start, step) for start, step in CASCADE))

@@ -46,7 +46,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), window=35)
     spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
     kept = F.sha2(F.coalesce(spaced, F.lit("")), 256)
-    return left.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"), "removed")
+    return left.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
