@@ -73,4 +73,8 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def positions(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Where each value stands in ``known``, or -1."""
-    return pc.index_in(pa.array(values), value_set=pa.array(known, pa.from_numpy_dtype(values.dtype))).fill_null(-1).to_numpy()
+    return (
+        pc.index_in(pa.array(values), value_set=pa.array(known, pa.from_numpy_dtype(values.dtype)))
+        .fill_null(-1)
+        .to_numpy()
+    )

@@ -114,7 +114,10 @@ class _Benchmark:
                 if evidence and (best is None or evidence[0] > best[2]):
                     found[text][item] = (self.ids[item], cosine, *evidence)
         fields = {"item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "has_answer": pa.bool_()}
-        return pa.array([list(leaks.values()) for leaks in found], pa.list_(pa.struct(fields | {"start": pa.int32(), "end": pa.int32()})))
+        return pa.array(
+            [list(leaks.values()) for leaks in found],
+            pa.list_(pa.struct(fields | {"start": pa.int32(), "end": pa.int32()})),
+        )
 
     def _candidates(self, passages: _Passages, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
         rows, columns = passages.entries(terms)
@@ -162,7 +165,9 @@ def find_leaks(
     """
     expose_package(docs.sparkSession)
     answer = valid_text(answer_col) if answer_col else F.lit(None).cast("string")
-    items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), valid_text(item_text_col).alias("text"), answer.alias("answer"))
+    items = benchmark.select(
+        F.col(item_id_col).cast("long").alias("id"), valid_text(item_text_col).alias("text"), answer.alias("answer")
+    )
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
     blocks, corpus = -(-size // criteria.block_bytes), docs.select(valid_text(text_col).alias("text"))
     searches = [F.array().cast(_LEAKS)]
@@ -217,7 +222,9 @@ def _fit(corpus: DataFrame, items: DataFrame, criteria: Criteria) -> _Benchmark
     answers = [answer if len(answer) else text[-max(len(text) // 4, 3) :] for text, answer in zip(texts, answers)]
 
     vocabulary = np.unique(hashes)
-    counts = _summed(corpus, partial(_count_passages, vocabulary=vocabulary), (len(vocabulary) + 1, 1), np.float64)[:, 0]
+    counts = _summed(
+        corpus, partial(_count_passages, vocabulary=vocabulary), (len(vocabulary) + 1, 1), np.float64
+    )[:, 0]
     frequency, total = counts[:-1], counts[-1]
     rows, columns = passages.entries(positions(hashes, vocabulary))
     by_rarity = columns[np.lexsort((frequency[columns], frequency[columns] == 0, rows))]
@@ -247,7 +254,9 @@ def _latent_basis(corpus: DataFrame, items: DataFrame, block: _Benchmark, corpus
 
     def gram_times(texts: DataFrame, length: int, stride: int, matrix: np.ndarray) -> np.ndarray:
         shared = texts.sparkSession.sparkContext.broadcast((block.terms, (idf * matrix).astype(np.float32)))
-        return idf * _summed(texts, partial(_gram_product, shared=shared, length=length, stride=stride), matrix.shape, np.float32)
+        return idf * _summed(
+            texts, partial(_gram_product, shared=shared, length=length, stride=stride), matrix.shape, np.float32
+        )
 
     of_items = partial(gram_times, items.select("text"), ITEM_PASSAGE, ITEM_PASSAGE // 2)
     draws = np.random.default_rng(rules.seed).standard_normal((len(idf), min(rules.rank + _OVERSAMPLING, len(idf))))
@@ -264,11 +273,15 @@ def _count_passages(batches: Iterator[pa.RecordBatch], total: np.ndarray, vocabu
     for piece in pieces(batches, "text"):
         words = Words.plain(piece["text"])
         passages = _Passages.of(words, DOCUMENT_PASSAGE, DOCUMENT_PASSAGE)
-        total[:-1, 0] += np.bincount(passages.entries(positions(words.hashes(), vocabulary))[1], minlength=len(vocabulary))
+        total[:-1, 0] += np.bincount(
+            passages.entries(positions(words.hashes(), vocabulary))[1], minlength=len(vocabulary)
+        )
         total[-1] += len(passages.owners)
 
 
-def _gram_product(batches: Iterator[pa.RecordBatch], total: np.ndarray, shared: Broadcast, length: int, stride: int) -> None:
+def _gram_product(
+    batches: Iterator[pa.RecordBatch], total: np.ndarray, shared: Broadcast, length: int, stride: int
+) -> None:
     terms, matrix = shared.value
     for piece in pieces(batches, "text"):
         words = Words.plain(piece["text"])
@@ -282,7 +295,9 @@ def _gram_product(batches: Iterator[pa.RecordBatch], total: np.ndarray, shared:
             total[at] += vectors
 
 
-def _sparse_product(rows: np.ndarray, columns: np.ndarray, dense: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, dense: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Some rows at a time of S @ ``dense``, where S has ones at (rows, columns) and ``rows`` is sorted.
 
     Rows of like length go together and take their first, second, ... entries in one step each.
@@ -316,7 +331,9 @@ def _summed(texts: DataFrame, add, shape: tuple[int, int], kind: type) -> np.nda
 
     schema, total = "start bigint, cells binary", np.zeros(shape)
     lanes = -(-shape[0] // _SLAB_ROWS)
-    for start, cells in texts.mapInArrow(partial_sums, schema).repartition(lanes, "start").mapInArrow(add_slabs, schema).collect():
+    for start, cells in texts.mapInArrow(
+        partial_sums, schema
+    ).repartition(lanes, "start").mapInArrow(add_slabs, schema).collect():
         total[start : start + _SLAB_ROWS] = np.frombuffer(cells).reshape(-1, shape[1])
     return total
 

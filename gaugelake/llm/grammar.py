@@ -113,7 +113,9 @@ def _target(state: tuple[bool, Tag], tag: Tag) -> tuple[tuple[bool, Tag], Tag, f
     """Remember a target and the gravest attack, in either order, and name the reading at the end."""
     aimed, attack = state
     if tag != Tag.END:
-        return (aimed or tag == Tag.TARGET, max(attack, tag) if Tag.DENIED <= tag <= Tag.MENACE else attack), Tag.OTHER, 1.0
+        return (
+            aimed or tag == Tag.TARGET, max(attack, tag) if Tag.DENIED <= tag <= Tag.MENACE else attack
+        ), Tag.OTHER, 1.0
     if attack == Tag.MENACE:
         return (False, Tag.OTHER), Tag.THREAT, 1.0 if aimed else 0.1
     return (False, Tag.OTHER), Tag.AIMED_INSULT if aimed and attack == Tag.INSULT else attack, 1.0

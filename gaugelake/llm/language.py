@@ -210,7 +210,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _kneser_ney_counts(rows: DataFrame) -> DataFrame:
-    """For the final and the trial model: how often each longest n-gram occurs, and after how many characters the others do."""
+    """Per model: how often each longest n-gram occurs, and after how many different characters each shorter one."""
 
     def suffix(length: Column) -> Column:
         return F.call_function("shiftrightunsigned", F.col("gram"), (ORDER - length) * _BITS)

@@ -52,7 +52,9 @@ class Mix:
         carried = Carried(self.documents, key=_key(F.col(self.source_col)), **figures)
         begins = F.col("epoch") * F.col("source_size") + F.col("position")
         first, end = F.greatest(F.col("start") - begins, F.lit(0)), F.least(F.col("end") - begins, F.col("size"))
-        overlapping = F.filter("stretches", lambda it: F.least(it["end"], begins + F.col("size")) > F.greatest(it["start"], begins))
+        overlapping = F.filter(
+            "stretches", lambda it: F.least(it["end"], begins + F.col("size")) > F.greatest(it["start"], begins)
+        )
         spans = (
             carried.frame.where(F.col("taken") > 0)
             .join(stretches, "key")

@@ -87,7 +87,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the held-out labels."""
     docs = table(spark, folder, "documents").select("doc_id", is_held_out().alias("held_out"), "text")
     model = fit_toxicity(docs, table(spark, folder, "labels").where(~is_held_out()))
-    return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted", F.size("clauses").alias("n_clauses"))
+    return score_toxicity(docs, model).select(
+        "doc_id", "held_out", "score", "predicted", F.size("clauses").alias("n_clauses")
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,7 +74,9 @@ class MTree:
                 objects = np.array([part[distances(part, lifted[part].mean(axis=0)).argmin()] for part in parts])
                 radii = np.array([distances(part, lifted[centre]).max() for part, centre in zip(parts, objects)])
                 targets = np.array([write(part, centre) for part, centre in zip(parts, objects)])
-            pages.append(Page(len(members) <= leaf_size, targets, vectors[objects], radii, distances(objects, lifted[router])))
+            pages.append(
+                Page(len(members) <= leaf_size, targets, vectors[objects], radii, distances(objects, lifted[router]))
+            )
             return len(pages) - 1
 
         write(np.arange(len(ids)), 0)
@@ -109,7 +111,9 @@ class MTree:
                     products[own_ids[asking, None] == targets] = _NO_SCORE
                 better = (products >= scores[asking, -1:]).any(axis=1)
                 asking, products = asking[better], products[better]
-                pool = np.hstack([scores[asking], products]), np.hstack([ids[asking], np.broadcast_to(targets, products.shape)])
+                pool = np.hstack([scores[asking], products]), np.hstack(
+                    [ids[asking], np.broadcast_to(targets, products.shape)]
+                )
                 best = np.lexsort((pool[1], -pool[0]))[:, :k]
                 scores[asking], ids[asking] = (np.take_along_axis(values, best, axis=1) for values in pool)
                 full = asking[scores[asking, -1] > _NO_SCORE]
@@ -121,7 +125,15 @@ class MTree:
                 wanted, diving = bounds[:, at] <= reach[asking], (nearest == at) & (not detour)
                 for later, rows in ((False, wanted & diving), (True, wanted & ~diving)):
                     if rows.any():
-                        entry = (later, bounds[rows, at].min(), next(turn), child, asking[rows], bounds[rows, at], distances[rows, at])
+                        entry = (
+                            later,
+                            bounds[rows, at].min(),
+                            next(turn),
+                            child,
+                            asking[rows],
+                            bounds[rows, at],
+                            distances[rows, at],
+                        )
                         heapq.heappush(queue, entry)
         return scores, ids, computed
 
@@ -132,7 +144,9 @@ def quantize(vector: Column, scale: float) -> Column:
     return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**62), F.transform(scaled, lambda x: F.floor(x)))
 
 
-def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", tree_rows: int = 8192) -> DataFrame:
+def build_index(
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", tree_rows: int = 8192
+) -> DataFrame:
     """The pages of M-trees over all integer vectors, about ``tree_rows`` to a tree; a table like any other.
 
     Rows whose id or vector is null, or whose vector holds a null, take no part; nor does a vector
@@ -144,11 +158,20 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     def load(rows: pa.Table) -> pa.Table:
         tree = MTree.load(rows["id"].to_numpy(), _matrix(rows["vector"]))
         pages = [
-            vars(page) | {"tree": rows["tree"][0].as_py(), "page": number, "sphere": tree.sphere, "objects": page.objects.tobytes()}
+            vars(page) | {
+                "tree": rows["tree"][0].as_py(),
+                "page": number,
+                "sphere": tree.sphere,
+                "objects": page.objects.tobytes(),
+            }
             for number, page in enumerate(tree.pages)
         ]
-        lists = {"targets": pa.list_(pa.int64()), "radii": pa.list_(pa.float64()), "parent_distances": pa.list_(pa.float64())}
-        plain = {"tree": pa.int32(), "page": pa.int32(), "leaf": pa.bool_(), "sphere": pa.float64(), "objects": pa.binary()}
+        lists = {
+            "targets": pa.list_(pa.int64()), "radii": pa.list_(pa.float64()), "parent_distances": pa.list_(pa.float64())
+        }
+        plain = {
+            "tree": pa.int32(), "page": pa.int32(), "leaf": pa.bool_(), "sphere": pa.float64(), "objects": pa.binary()
+        }
         return pa.Table.from_pylist(pages, pa.schema(plain | lists))
 
     rows = _usable(vectors, id_col, vector_col).withColumn("tree", F.pmod(F.xxhash64("id"), trees).cast("int"))
@@ -164,7 +187,7 @@ def top_k(
     skip_own: bool = True,
     block_queries: int = 2048,
 ) -> DataFrame:
-    """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id``, ``rank``, the id and ``score``.
+    """Each query's ``k`` highest inner products, all if fewer: ``query_id``, ``rank``, the id and ``score``.
 
     Ties go to the smaller id. With ``skip_own``, rows that have the query's id are no candidates.
     Queries take part as rows do in ``build_index``. A repeated row of the index can take several
@@ -199,7 +222,9 @@ def top_k(
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector"))
+    rows = vectors.select(
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector")
+    )
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return rows.where(F.col("id").isNotNull() & (length < 2.0**62))
 
@@ -217,5 +242,13 @@ def _read_tree(rows: pa.Table) -> MTree:
     pages = []
     for row in rows.sort_by("page").to_pylist():
         objects = np.frombuffer(row["objects"], np.int64).reshape(len(row["targets"]), -1)
-        pages.append(Page(row["leaf"], np.array(row["targets"]), objects, np.array(row["radii"]), np.array(row["parent_distances"])))
+        pages.append(
+            Page(
+                row["leaf"],
+                np.array(row["targets"]),
+                objects,
+                np.array(row["radii"]),
+                np.array(row["parent_distances"]),
+            )
+        )
     return MTree(pages, rows["sphere"][0].as_py())

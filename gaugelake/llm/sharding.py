@@ -80,7 +80,9 @@ def assign_shards(
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` to a new folder, one subfolder per shard, in the order of the slots."""
-    sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    sharded.repartitionByRange(
+        "shard", "slot"
+    ).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def minimax_cuts(
@@ -193,4 +195,6 @@ def _last_at_most(ordered: list[int], value: Column) -> Column:
     """The position of the last of ``ordered`` that does not exceed ``value``, by bisection."""
     steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])
     values = integers(ordered)
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(values, at + step) <= value, at + step).otherwise(at))
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(values, at + step) <= value, at + step).otherwise(at)
+    )

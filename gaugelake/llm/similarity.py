@@ -93,7 +93,9 @@ class Forest:
         return pa.array([column.tobytes() for column in minima.T], pa.binary(), mask=counts == 0)
 
 
-def similarity_classes(docs: DataFrame, forest: Forest = Forest(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, forest: Forest = Forest(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """For each row: its id, ``copy_of``, ``class_id`` and ``n_links``.
 
     Two rows are linked if their sets of lower-case word shingles have at least the threshold's
@@ -111,7 +113,9 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), id_col: str =
     )
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, forest: Forest = Forest(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Keep exactly one row of each class of ``similarity_classes``, the one with the smallest id."""
     _, classes = _classes(docs, forest, id_col, text_col)
     carried = Carried(docs, id=F.col(id_col), digest=digest(valid_text(text_col)))
@@ -120,8 +124,10 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), id_col: str
     return carried.restore(rows.where(F.col("stays").isNull()).unionByName(chosen))
 
 
-def similar_pairs(docs: DataFrame, forest: Forest = Forest(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The links between different texts as ``left_id``, ``right_id`` and ``jaccard``; copies go by their smallest id."""
+def similar_pairs(
+    docs: DataFrame, forest: Forest = Forest(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The links between different texts as ``left_id``, ``right_id`` and ``jaccard``; copies go by ``copy_of``."""
     _, _, blocks = _candidates(docs, forest, id_col, text_col)
     return blocks.mapInArrow(partial(_list_pairs, forest=forest), "left_id bigint, right_id bigint, jaccard double")
 
@@ -129,7 +135,9 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest(), id_col: str = "doc
 def _classes(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """The signed rows, and the class of each text that has a copy or a link."""
     rows, texts, blocks = _candidates(docs, forest, id_col, text_col)
-    verified = checkpoint(blocks.mapInArrow(partial(_sum_up_links, forest=forest), "digest binary, root binary, links bigint"))
+    verified = checkpoint(
+        blocks.mapInArrow(partial(_sum_up_links, forest=forest), "digest binary, root binary, links bigint")
+    )
     roots = connected_components(verified, "digest", "root").withColumnRenamed("node", "digest")
     links = verified.groupBy("digest").agg(F.sum("links").alias("links"))
     members = checkpoint(
@@ -153,13 +161,18 @@ def _classes(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> tup
 def _candidates(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The signed rows, the distinct texts, and the families' texts sorted into the blocks that verify them."""
     expose_package(docs.sparkSession)
-    plain = docs.select(F.col(id_col).cast("long").alias("id"), valid_text(text_col).alias("text")).withColumn("digest", digest(F.col("text")))
+    plain = docs.select(F.col(id_col).cast("long").alias("id"), valid_text(text_col).alias("text"))
+    plain = plain.withColumn("digest", digest(F.col("text")))
     sign = text_function(forest.signatures, "binary", size=1 << 19)
     rows = stored(plain.select("id", "digest", F.octet_length("text").alias("bytes"), sign("text").alias("signature")))
     texts = stored(
         rows.where(F.col("signature").isNotNull())
         .groupBy("digest")
-        .agg(F.min("id").alias("copy_of"), F.count("*").alias("copies"), *(F.any_value(name).alias(name) for name in ("bytes", "signature")))
+        .agg(
+            F.min("id").alias("copy_of"),
+            F.count("*").alias("copies"),
+            *(F.any_value(name).alias(name) for name in ("bytes", "signature")),
+        )
     )
 
     families = connected_components(_forest_edges(texts, forest), "digest", "other")
@@ -184,8 +197,11 @@ def _candidates(docs: DataFrame, forest: Forest, id_col: str, text_col: str) ->
 
 
 def _forest_edges(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Edges that connect every pair of texts which the forest finds. Only nodes with two texts or more get signatures."""
-    prefixes = (F.substring("signature", 2 * forest.depth * tree + 1, 2 * forest.shortest_prefix) for tree in range(forest.trees))
+    """Edges that connect every pair of texts which the forest finds. Only shared nodes are sent signatures."""
+    prefixes = (
+        F.substring("signature", 2 * forest.depth * tree + 1, 2 * forest.shortest_prefix)
+        for tree in range(forest.trees)
+    )
     nodes = F.array(*(F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)))
     leaves = texts.select("digest", "signature", F.posexplode(nodes).alias("tree", "node"))
     shared = leaves.groupBy("node").count().where(F.col("count") > 1)
@@ -199,7 +215,9 @@ def _forest_edges(texts: DataFrame, forest: Forest) -> DataFrame:
         .mapInArrow(partial(_climb, forest=forest), "digest binary, other binary")
     )
     # A crowded node is itself the hub of its texts. It is longer than a digest and so names no text.
-    hubs = leaves.where("crowded").select("digest", F.concat(F.lit(b"\xff" * 16), F.col("node").cast("string").cast("binary")))
+    hubs = leaves.where("crowded").select(
+        "digest", F.concat(F.lit(b"\xff" * 16), F.col("node").cast("string").cast("binary"))
+    )
     return climbed.union(hubs)
 
 
@@ -242,8 +260,10 @@ def _union(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray
     return labels
 
 
-def _links(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of blocks with their links, as two row numbers and a similarity. Each pair of a family meets in one block."""
+def _links(
+    batches: Iterator[pa.RecordBatch], forest: Forest
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of blocks with their links, as two row numbers and a similarity. A family's pairs each meet once."""
     for rows in whole_groups(batches, "block"):
         parts = [forest.shingles(rows["text"][part]) for part in slices(rows["text"])]
         shingles, counts = (np.concatenate(column) for column in zip(*parts))
@@ -253,14 +273,18 @@ def _links(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[tuple[
         for start, stop in pairwise([*np.unique(np.concatenate([run_starts(key) for key in keys])), len(rows)]):
             first = lane[start:stop] == low[start]
             sides = np.flatnonzero(first), np.flatnonzero(first if low[start] == high[start] else ~first)
-            one, other, jaccard = _intersect(shingles[offsets[start] : offsets[stop]], counts[start:stop], *sides, forest.threshold)
+            one, other, jaccard = _intersect(
+                shingles[offsets[start] : offsets[stop]], counts[start:stop], *sides, forest.threshold
+            )
             once = one < other if low[start] == high[start] else slice(None)
             found.append((one[once] + start, other[once] + start, jaccard[once]))
         yield rows, *(np.concatenate(column) for column in zip(*found))
 
 
-def _intersect(shingles: np.ndarray, counts: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
-    """The pairs of a left and a right text that reach the threshold, by a product over the shingles that texts share."""
+def _intersect(
+    shingles: np.ndarray, counts: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
+) -> tuple[np.ndarray, ...]:
+    """The pairs of a left and a right text that reach the threshold, by a product over the shared shingles."""
     column = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
     cells = np.sort(column * len(counts) + np.repeat(np.arange(len(counts)), counts))
     column, text = np.divmod(cells[run_starts(cells)], len(counts))
@@ -291,4 +315,10 @@ def _sum_up_links(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator
 def _list_pairs(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     for rows, one, other, jaccard in _links(batches, forest):
         ids = rows["copy_of"].take(one), rows["copy_of"].take(other)
-        yield pa.record_batch({"left_id": pc.min_element_wise(*ids, skip_nulls=False), "right_id": pc.max_element_wise(*ids), "jaccard": jaccard})
+        yield pa.record_batch(
+            {
+                "left_id": pc.min_element_wise(*ids, skip_nulls=False),
+                "right_id": pc.max_element_wise(*ids),
+                "jaccard": jaccard,
+            }
+        )

@@ -68,23 +68,30 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     crowded = np.array([row.minimiser for row in busiest.select("minimiser").collect()], np.int64)
     lonely = minimisers.where(F.col("count") == 1).groupBy(*_ROW).agg(F.collect_list("first").alias("lonely"))
 
+    end = F.col("first") + F.col("windows") + window - 1
     repeats = (
         texts.join(lonely.hint("shuffle_hash"), _ROW, "left")
-        .mapInArrow(partial(_pack, window=window, crowded=crowded), f"{_PLACE}, windows int, bucket bigint, packed binary")
+        .mapInArrow(
+            partial(_pack, window=window, crowded=crowded), f"{_PLACE}, windows int, bucket bigint, packed binary"
+        )
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_find_repeats, window=window), f"{_PLACE}, windows int")
         .groupBy(*_ROW)
-        .agg(F.collect_set(F.struct("first", (F.col("first") + F.col("windows") + window - 1).alias("end"))).alias("covered"))
+        .agg(F.collect_set(F.struct("first", end.alias("end"))).alias("covered"))
+    )
+    cut = F.arrow_udf(
+        _cut, "text binary, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
     )
-    cut = F.arrow_udf(_cut, "text binary, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>")
     result = carried.frame.join(repeats.hint("shuffle_hash"), _ROW, "left")
     result = result.withColumn("cut", cut.asNondeterministic()("text", "covered"))
     figures = {name: F.col("cut")[name] for name in ("n_words", "n_removed", "removed")}
     return carried.restore(result, **{text_col: F.col("cut.text").cast("string")}, **figures)
 
 
-def super_kmers(words: Words, window: int, crowded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def super_kmers(
+    words: Words, window: int, crowded: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first word, the number of windows and the bucket of each super-k-mer.
 
     One ends when its minimiser leaves the window, even if an equal one follows. Its windows therefore
@@ -133,7 +140,9 @@ def _list_minimisers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
         first, _, minimisers = super_kmers(words, window)
         owner = np.searchsorted(words.first, first, "right") - 1
         places = {name: piece[name].take(owner) for name in _ROW}
-        yield pa.record_batch(places | {"first": (first - words.first[owner]).astype(np.int32), "minimiser": minimisers})
+        yield pa.record_batch(
+            places | {"first": (first - words.first[owner]).astype(np.int32), "minimiser": minimisers}
+        )
 
 
 def _pack(batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -146,7 +155,11 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray) -
         shared = ~np.isin(first, words.first[owners] + lonely.flatten().to_numpy())
         first, counts, buckets = first[shared], counts[shared], buckets[shared]
         owner = np.searchsorted(words.first, first, "right") - 1
-        places = zip(*(piece[name].take(owner).to_pylist() for name in _ROW), (first - words.first[owner]).tolist(), counts.tolist())
+        places = zip(
+            *(piece[name].take(owner).to_pylist() for name in _ROW),
+            (first - words.first[owner]).tolist(),
+            counts.tolist(),
+        )
         spans = zip(words.starts[first].tolist(), words.ends[first + counts + window - 2].tolist())
 
         rows = []
@@ -197,7 +210,10 @@ def _cut(texts: pa.Array, covered: pa.Array) -> pa.Array:
                 text = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
             rows.append((text, own.stop - own.start, sum(end - start for start, end in removed), removed))
     span = pa.struct({"start": pa.int32(), "end": pa.int32()})
-    return pa.array(rows, pa.struct({"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(span)}))
+    return pa.array(
+        rows,
+        pa.struct({"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(span)}),
+    )
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -89,7 +89,9 @@ class ToxicityModel:
         words = Words.plain(texts)
         clauses, found = list(self.clauses(words)), [[] for _ in range(len(texts))]
         for text, reading, weight, first, last in clauses:
-            found[text].append((reading.name.lower(), weight, words.data[words.starts[first] : words.ends[last]].decode()))
+            found[text].append(
+                (reading.name.lower(), weight, words.data[words.starts[first] : words.ends[last]].decode())
+            )
         clause = pa.struct({"reading": pa.string(), "weight": pa.float64(), "text": pa.string()})
         scores = _logistic(self.features(words, clauses) @ self.weights)
         return pa.StructArray.from_arrays([pa.array(scores), pa.array(found, pa.list_(clause))], ["score", "clauses"])
@@ -155,9 +157,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None, text_col
     """
     expose_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model or ToxicityModel())
-    carried = Carried(docs, verdict=text_function(lambda texts: shared.value.judge(texts), _VERDICT)(valid_text(text_col)))
+    carried = Carried(
+        docs, verdict=text_function(lambda texts: shared.value.judge(texts), _VERDICT)(valid_text(text_col))
+    )
     score = F.col("verdict.score")
-    return carried.restore(carried.frame, score=score, predicted=(score >= 0.5).cast("int"), clauses=F.col("verdict.clauses"))
+    return carried.restore(
+        carried.frame, score=score, predicted=(score >= 0.5).cast("int"), clauses=F.col("verdict.clauses")
+    )
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +177,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms = (cells >> _TEXT_BITS).view(np.int64)
             starts, labels = run_starts(terms), piece["toxic"].to_numpy(zero_copy_only=False)
             toxic = np.add.reduceat(labels[cells.astype(np.uint16)].astype(np.int64), starts)
-            yield pa.record_batch({"term": terms[starts], "toxic": toxic, "clean": np.diff(starts, append=len(terms)) - toxic})
+            yield pa.record_batch(
+                {"term": terms[starts], "toxic": toxic, "clean": np.diff(starts, append=len(terms)) - toxic}
+            )
 
 
 def _held_terms(texts: pa.Array, terms: np.ndarray) -> pa.Array:
@@ -179,9 +187,13 @@ def _held_terms(texts: pa.Array, terms: np.ndarray) -> pa.Array:
     words = Words.plain(texts)
     keys = _term_keys(words)
     found = positions(keys.ravel(), terms).reshape(keys.shape)
-    cells, counts = np.unique(words.owners[np.nonzero(found >= 0)[1]] * len(terms) + found[found >= 0], return_counts=True)
+    cells, counts = np.unique(
+        words.owners[np.nonzero(found >= 0)[1]] * len(terms) + found[found >= 0], return_counts=True
+    )
     text, term = np.divmod(np.repeat(cells, np.minimum(counts, 4)), len(terms))
-    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), term.astype(np.int32))
+    return pa.ListArray.from_arrays(
+        np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), term.astype(np.int32)
+    )
 
 
 def _choose_terms(held: pa.Table, given: int, count: int) -> Iterator[tuple[int, float]]:
@@ -217,7 +229,9 @@ def _fit_weights(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     for _ in range(100):
         chance = _logistic(features @ weights)
         slope = features.T @ (toxic - texts * chance) - pull * (weights - PRIOR)
-        step = np.linalg.solve((features.T * texts * chance * (1 - chance)) @ features + pull * np.eye(len(PRIOR)), slope)
+        step = np.linalg.solve(
+            (features.T * texts * chance * (1 - chance)) @ features + pull * np.eye(len(PRIOR)), slope
+        )
         weights += step / max(np.abs(step).max(), 1)
     return tuple(weights.tolist())
 

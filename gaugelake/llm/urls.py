@@ -26,7 +26,7 @@ _ALWAYS, _OPEN = -(2**63), 2**63 - 1
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """Turn ``list_name``, ``pattern``, ``action`` and ``changed_at`` into what held from ``valid_from`` until ``valid_to``.
+    """Turn ``list_name``, ``pattern``, ``action`` and ``changed_at`` into intervals ``valid_from`` to ``valid_to``.
 
     The action is ``block``, ``allow`` or ``remove``, and lasts until the list's next different one
     for that pattern. Intervals include their start but not their end, and null is unbounded. An entry
@@ -53,7 +53,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
 
 
-def judge_captures(captures: DataFrame, intervals: DataFrame, url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
+def judge_captures(
+    captures: DataFrame, intervals: DataFrame, url_col: str = "url", time_col: str = "fetched_at"
+) -> DataFrame:
     """Add ``blocked`` to each capture, and the ``list_name``, ``pattern`` and ``valid_from`` of the entry that decided.
 
     Of the entries active at fetch time, that with the longest host decides, then that with the
@@ -68,7 +70,9 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, url_col: str = "ur
             "pattern",
             F.coalesce(F.unix_micros("valid_from"), F.lit(_ALWAYS)).alias("since"),
             F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN)).alias("until"),
-            F.struct(depths[0].alias("labels"), depths[1].alias("segments"), "action", "list_name", "pattern", "valid_from").alias("rule"),
+            F.struct(
+                depths[0].alias("labels"), depths[1].alias("segments"), "action", "list_name", "pattern", "valid_from"
+            ).alias("rule"),
         ),
         labels=F.max("rule.labels"),
         segments=F.max("rule.segments"),

@@ -70,11 +70,23 @@ class Archive:
             F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"),
         )
         self._store_payloads(rows)
-        captures = stored(rows.select("id", "url", "date", _address(), F.length("payload").alias("bytes"), payload_digest(F.col("payload")).alias("sha1")))
+        captures = stored(
+            rows.select(
+                "id",
+                "url",
+                "date",
+                _address(),
+                F.length("payload").alias("bytes"),
+                payload_digest(F.col("payload")).alias("sha1"),
+            )
+        )
         repeated = (
             captures.where(F.col("bytes") >= min_revisit_bytes)
             .groupBy("address")
-            .agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "url", "date"))).alias("first"), F.count("*").alias("count"))
+            .agg(
+                F.min(F.when(F.col("id").isNotNull(), F.struct("id", "url", "date"))).alias("first"),
+                F.count("*").alias("count"),
+            )
             .where(F.col("count") > 1)
         )
         self._store_records(_headers(lookup(captures, repeated, ["address"], weight="count")))
@@ -87,12 +99,14 @@ class Archive:
         self._store_records(rows.select("warc_header", "http_header", _address(), F.lit(True).alias("carries_payload")))
 
     def records(self) -> DataFrame:
-        """Every record as it was stored, and as ``content`` its payload or, for a revisit made here, the one it refers to.
+        """Every record as stored, and as ``content`` its payload or, for a revisit made here, the one it refers to.
 
         A payload that is missing or no longer matches its address fails the read.
         """
         expose_package(self.spark)
-        headers = self.spark.read.schema("warc_header binary, http_header binary, address binary, carries_payload boolean")
+        headers = self.spark.read.schema(
+            "warc_header binary, http_header binary, address binary, carries_payload boolean"
+        )
         payloads = self.spark.read.schema("address binary, blob binary").parquet(f"{self.path}/payloads")
         content = F.arrow_udf(_verified, "binary").asNondeterministic()("address", "blob")
         rows = headers.parquet(f"{self.path}/records").join(payloads, "address", "left").withColumn("content", content)
@@ -100,7 +114,9 @@ class Archive:
         return rows.select("warc_header", "http_header", payload.alias("payload"), "content")
 
     def _store_payloads(self, rows: DataFrame) -> None:
-        blobs = rows.select("payload").mapInArrow(_compressed, "address binary, blob binary").dropDuplicates(["address"])
+        blobs = (
+            rows.select("payload").mapInArrow(_compressed, "address binary, blob binary").dropDuplicates(["address"])
+        )
         blobs.write.option("compression", "none").parquet(f"{self.path}/payloads")
 
     def _store_records(self, headers: DataFrame) -> None:
@@ -129,7 +145,7 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000) ->
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all WARC files under ``path``, gzipped or not. A file that is cut off or malformed fails the read."""
+    """The records of all WARC files under ``path``, gzipped or not. A malformed file fails the read."""
     expose_package(spark)
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(_parse_files, ", ".join(f"{part} binary" for part in _PARTS))
@@ -155,9 +171,13 @@ def _headers(captures: DataFrame) -> DataFrame:
 
     revisit = F.coalesce(F.col("id") > F.col("first.id"), F.lit(False))
     own = dict(zip(("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"), identity(F.struct("id", "url", "date"))))
-    referred = dict(zip(("WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date"), identity(F.col("first"))))
+    referred = dict(
+        zip(("WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date"), identity(F.col("first")))
+    )
     referred |= {"WARC-Profile": F.lit(_SAME_PAYLOAD), "WARC-Refers-To-Page-ID": F.col("first.id")}
-    http = lines("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("bytes")})
+    http = lines(
+        "HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("bytes")}
+    )
     fields = (
         {"WARC-Type": F.when(revisit, "revisit").otherwise("response"), **own, "WARC-Page-ID": F.col("id")}
         | {name: F.when(revisit, value) for name, value in referred.items()}
@@ -167,7 +187,12 @@ def _headers(captures: DataFrame) -> DataFrame:
             "Content-Length": F.length(http) + F.when(revisit, 0).otherwise(F.col("bytes")),
         }
     )
-    return captures.select(lines("WARC/1.1", fields).alias("warc_header"), http.alias("http_header"), "address", (~revisit).alias("carries_payload"))
+    return captures.select(
+        lines("WARC/1.1", fields).alias("warc_header"),
+        http.alias("http_header"),
+        "address",
+        (~revisit).alias("carries_payload"),
+    )
 
 
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 from gaugelake.llm.batches import ranges
 
 # The multipliers of SplitMix64 (Steele, Lea and Flood, 2014).
-_GOLDEN, _MIX_ONE, _MIX_TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_GOLDEN, _MIX_ONE, _MIX_TWO = np.uint64(
+    0x9E3779B97F4A7C15
+), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _ALPHANUMERIC = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))

@@ -32,7 +32,9 @@ def test_the_common_subsequence_equals_the_plain_table(one, other):
     assert common_subsequence(np.array(one), np.array(other)) == row[-1]
 
 
-@pytest.mark.parametrize("criteria", [Criteria(), Criteria(rank=24), Criteria(block_bytes=4000)], ids=["full", "low rank", "blocks"])
+@pytest.mark.parametrize(
+    "criteria", [Criteria(), Criteria(rank=24), Criteria(block_bytes=4000)], ids=["full", "low rank", "blocks"]
+)
 def test_planted_items_are_found_and_nothing_else(spark, criteria):
     draw = random.Random(0)
     items = [prose(draw, size) for size in [10, 14, 20, 33, 60, 120] * 5]
@@ -45,18 +47,26 @@ def test_planted_items_are_found_and_nothing_else(spark, criteria):
     texts += [planted(edited(draw, item, len(item.split()) // 6)) for item in items]
     expected = {id: [id % 30] for id in range(90)} | {90: [0, 1], 91: [5]}
     texts += [planted(f"{items[1]} {items[0]}"), planted(" ".join(items[5].split()[40:90]))]
-    texts += [planted(" ".join(draw.sample(item.split(), len(item.split())))) for item in items if len(item.split()) >= 20]
+    texts += [
+        planted(" ".join(draw.sample(item.split(), len(item.split())))) for item in items if len(item.split()) >= 20
+    ]
     texts += [planted(" ".join(item.split()[:4])) for item in items] + [prose(draw, 300) for _ in range(100)]
     assert leaked(find_leaks(documents(spark, texts), table(spark, ITEMS, enumerate(items)), criteria)) == expected
 
 
 def test_a_paraphrase_counts_only_with_the_answer(spark):
     # A made-up question, its paraphrase, and filler.
-    question = "which mountain village hosts the yearly copper lantern festival beside the frozen northern lake each winter"
+    question = (
+        "which mountain village hosts the yearly copper lantern festival beside the frozen northern lake each winter"
+    )
     reworded = "name the mountain village that holds a copper lantern festival near the frozen lake every winter"
     filler = [prose(random.Random(seed), 100) for seed in range(50)]
-    docs = documents(spark, [f"{reworded}? It is Upper Vell.", f"{reworded}? Nobody knows.", "We drove to Upper Vell.", *filler])
-    result = find_leaks(docs, table(spark, f"{ITEMS}, answer string", [(7, question, "Upper Vell")]), answer_col="answer")
+    docs = documents(
+        spark, [f"{reworded}? It is Upper Vell.", f"{reworded}? Nobody knows.", "We drove to Upper Vell.", *filler]
+    )
+    result = find_leaks(
+        docs, table(spark, f"{ITEMS}, answer string", [(7, question, "Upper Vell")]), answer_col="answer"
+    )
     assert leaked(result) == {0: [7]}
     (leak,) = result.where("contaminated").first().leaks
     assert leak.has_answer and 0.5 <= leak.overlap < 0.7 and leak.cosine > 0.5
@@ -67,7 +77,9 @@ def test_odd_rows_have_defined_results(spark):
     item, short = prose(draw, 20), prose(draw, 5, "east")
     texts = [*BLANKS, item, item, f"{prose(draw, 300_000)} {item}", f"well {short}", "too short", f"{item} again"]
     docs = with_clashes(documents(spark, texts, [0, 1, 2, 3, 3, 4, 5, 6, None]), "Leaks", "contaminated")
-    benchmark = table(spark, ITEMS, [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "too short"), (None, short)])
+    benchmark = table(
+        spark, ITEMS, [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "too short"), (None, short)]
+    )
     result = find_leaks(docs, with_clashes(benchmark, "answer"))
     assert leaked(result) == {3: [1, 2], 4: [1, 2], 5: [None], None: [1, 2]}
     assert (result.count(), result.where("contaminated").count()) == (9, 5)
@@ -83,6 +95,10 @@ def test_retrieval_equals_a_search_for_every_item_in_every_text(spark, medium_fo
         return dict(rows.selectExpr(rows.columns[0], spaced).collect())
 
     items = plain("benchmark")
-    expected = {id: held for id, text in plain("documents").items() if (held := [key for key in sorted(items) if f" {items[key].strip()} " in text])}
+    expected = {
+        id: held
+        for id, text in plain("documents").items()
+        if (held := [key for key in sorted(items) if f" {items[key].strip()} " in text])
+    }
     found = queries.benchmark_leaks(spark, medium_folder).where("contaminated").collect()
     assert {row.doc_id: row.item_ids for row in found} == expected and len(expected) > 10

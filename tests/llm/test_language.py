@@ -19,7 +19,9 @@ LABELLED = "text string, lang string"
 @pytest.fixture(scope="module")
 def labelled(spark):
     draw = random.Random(0)
-    rows = [(prose(draw, draw.randint(5, 150), language), language) for language in ("north", "south") for _ in range(150)]
+    rows = [
+        (prose(draw, draw.randint(5, 150), language), language) for language in ("north", "south") for _ in range(150)
+    ]
     return table(spark, LABELLED, [*rows, rows[0], (None, "west"), ("zzz zzz", None), ("123", "north")])
 
 
@@ -35,7 +37,9 @@ def test_every_context_gives_a_distribution_even_when_pruned(labelled, models):
     assert sum(len(level.shares.hashes) for levels in pruned.levels.values() for level in levels) <= 400
     for model in (models, pruned):
         for context in contexts:
-            assert [found.sum() for found in model.probabilities(context | every_symbol)] == pytest.approx([1, 1], abs=1e-4)
+            assert [
+                found.sum() for found in model.probabilities(context | every_symbol)
+            ] == pytest.approx([1, 1], abs=1e-4)
 
 
 def test_probabilities_equal_the_textbook_recursion(spark):
@@ -72,7 +76,9 @@ def test_odd_rows_have_defined_results(spark, models):
     draw = random.Random(2)
     short, late = prose(draw, 9), prose(draw, 2_000) + " " + prose(draw, 300_000, "south")
     texts = [*BLANKS, "12 + 3 ́", short, short, late, "𠀀"]
-    result = identify_languages(with_clashes(documents(spark, texts, [None, 1, 2, 3, 4, 4, 5, 6]), "Score", "rejected"), models)
+    result = identify_languages(
+        with_clashes(documents(spark, texts, [None, 1, 2, 3, 4, 4, 5, 6]), "Score", "rejected"), models
+    )
     found = result.orderBy("doc_id").select("lang_pred", "score", "cross_entropy", "rejected").collect()
     assert [tuple(row) for row in found[:4]] == [("und", 0.0, None, True)] * 4
     assert found[4] == found[5] and found[6].lang_pred == "south" and found[7].lang_pred != "und"
@@ -81,7 +87,9 @@ def test_odd_rows_have_defined_results(spark, models):
 
 def test_a_text_is_judged_apart_from_its_neighbours(models):
     texts = ["sk", "", "la mo", "o", None, "ñ."]
-    assert models.judge(pa.array(texts)).to_pylist() == [models.judge(pa.array([text], pa.string()))[0].as_py() for text in texts]
+    assert models.judge(pa.array(texts)).to_pylist() == [
+        models.judge(pa.array([text], pa.string()))[0].as_py() for text in texts
+    ]
 
 
 def test_ties_empty_tables_and_malformed_text(spark, models):
@@ -96,7 +104,9 @@ def test_ties_empty_tables_and_malformed_text(spark, models):
 
 
 def test_held_out_documents_are_identified(spark, medium_folder):
-    found = queries.document_languages(spark, medium_folder).join(queries.table(spark, medium_folder, "documents"), "doc_id")
+    found = queries.document_languages(spark, medium_folder).join(
+        queries.table(spark, medium_folder, "documents"), "doc_id"
+    )
     held = found.where("held_out").select("lang", "lang_pred", "rejected").collect()
     assert sum(row.lang == row.lang_pred for row in held) >= 0.97 * len(held) > 100
     assert sum(row.rejected for row in held) <= 0.02 * len(held)

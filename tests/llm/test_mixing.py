@@ -19,7 +19,9 @@ def rows():
     draw = random.Random(0)
     sources = ["big"] * 150 + ["Z"] * 3 + ["é"] * 30 + [""] * 20 + [None] * 25
     made = [(id, "w\t" * draw.randint(1, 90), source) for id, source in enumerate(sources)]
-    return [*made, made[0], (None, "a b", "big"), (900, "w " * 40_000, "é"), *((901, blank, "mute") for blank in BLANKS)]
+    return [
+        *made, made[0], (None, "a b", "big"), (900, "w " * 40_000, "é"), *((901, blank, "mute") for blank in BLANKS)
+    ]
 
 
 def test_weights_rotate_by_code_point_with_null_last(spark, rows):
@@ -36,16 +38,24 @@ def test_targets_quotas_and_spans_against_one_block_at_a_time(spark, rows):
         sizes[source] += len((text or "").split())
     full: set = set()
     while True:
-        level = (sizes.total() - sum(3 * sizes[name] for name in full)) / sum(weights[name] for name in weights.keys() - full)
+        level = (sizes.total() - sum(3 * sizes[name] for name in full)) / sum(
+            weights[name] for name in weights.keys() - full
+        )
         if not (over := {name for name in weights.keys() - full if level * weights[name] > 3 * sizes[name]}):
             break
         full |= over
     targets = {name: min(3.0 * sizes[name], level * weight) for name, weight in weights.items()}
-    assert_same_rows(mix.documents.select("source", "source_size", "target").distinct(), [(name, sizes[name], targets[name]) for name in weights])
+    assert_same_rows(
+        mix.documents.select("source", "source_size", "target").distinct(),
+        [(name, sizes[name], targets[name]) for name in weights],
+    )
 
     house, won, expected = (sizes.total() + 25) // 50, Counter(), Counter()
     for block in range(house):
-        winner = max([None, *sorted(filter(lambda name: name is not None, weights))], key=lambda name: targets[name] / (2 * won[name] + 1))
+        winner = max(
+            [None, *sorted(filter(lambda name: name is not None, weights))],
+            key=lambda name: targets[name] / (2 * won[name] + 1),
+        )
         won[winner] += 1
         expected[winner, next(shard for shard in range(6) if block < house * (shard + 1) // 6)] += 1
     quotas = mix.quotas.collect()
@@ -78,6 +88,11 @@ def test_ties_missing_weights_and_empty_tables(spark):
     docs = table(spark, DOCS, [(id, "w " * 10, source) for id, source in enumerate("abcd")])
     weights = table(spark, WEIGHTS, [("b", 0.5), ("b", 0.5), ("a", 1.0), ("c", None), ("d", -1.0), ("absent", 9.0)])
     mix = mix_sources(docs, weights, share=0.75, block_words=10, shards=2)
-    assert_same_rows(mix.documents.select("source", "target", "taken"), [("a", 15.0, 20), ("b", 15.0, 10), ("c", 0.0, 0), ("d", 0.0, 0)])
-    assert_same_rows(mix_sources(docs, table(spark, WEIGHTS, [])).documents.select("target", "taken").distinct(), [(0.0, 0)])
+    assert_same_rows(
+        mix.documents.select("source", "target", "taken"),
+        [("a", 15.0, 20), ("b", 15.0, 10), ("c", 0.0, 0), ("d", 0.0, 0)],
+    )
+    assert_same_rows(
+        mix_sources(docs, table(spark, WEIGHTS, [])).documents.select("target", "taken").distinct(), [(0.0, 0)]
+    )
     assert mix_sources(table(spark, DOCS, []), weights).documents.count() == 0

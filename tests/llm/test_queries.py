@@ -19,7 +19,9 @@ WITH_SQL = ["repeated_passages", "archived_pages", "nearest_vectors", "near_dupl
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_a_query_gives_what_its_sql_gives(spark, medium_folder, name):
-    assert_same_table(getattr(queries, name)(spark, medium_folder), run_sql(getattr(queries_sql, name.upper()), medium_folder))
+    assert_same_table(
+        getattr(queries, name)(spark, medium_folder), run_sql(getattr(queries_sql, name.upper()), medium_folder)
+    )
 
 
 @pytest.mark.parametrize("query", [queries.balanced_shards, queries.source_mix])
@@ -33,14 +35,19 @@ def test_sharding_and_mixing_stay_in_the_jvm(spark, small_folder, query):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     draw = random.Random(0)
     item = prose(draw, 25)
-    clean = [(id, prose(draw, 120, language), language, "ab"[id % 3 == 0]) for id, language in enumerate(["north", "south"] * 80)]
+    clean = [
+        (id, prose(draw, 120, language), language, "ab"[id % 3 == 0])
+        for id, language in enumerate(["north", "south"] * 80)
+    ]
     clean += [(160, prose(draw, 60_000), None, None), (None, prose(draw, 50), "north", "a")]
     unreadable = [(200 + at, text, None, "a") for at, text in enumerate([*BLANKS, "совсем другое письмо " * 9])]
     copies = [clean[0], (300, *clean[1][1:]), (301, edited(draw, clean[2][1], 1), "north", "b")]
     leaks = [(400, f"{prose(draw, 90)} {item}", "north", "a")]
     table(spark, "item_id bigint, text string", [(1, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
 
-    docs = with_clashes(table(spark, DOCUMENTS, clean + unreadable + copies + leaks), "score", "leaks", "size", "copies")
+    docs = with_clashes(
+        table(spark, DOCUMENTS, clean + unreadable + copies + leaks), "score", "leaks", "size", "copies"
+    )
     columns, kept = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, str(tmp_path)))

@@ -79,5 +79,7 @@ def test_rows_get_gapless_slots_and_equal_texts_one_shard(spark, crowded, shards
 
 def test_few_rows_a_very_long_text_and_no_rows(spark):
     found = assign_shards(documents(spark, ["é" * 3_000_000, "b"]), 40).select("size", "shard", "slot").collect()
-    assert {(row.size, row.slot) for row in found} == {(6_000_016, 0), (17, 0)} and {row.shard for row in found} == {0, 1}
+    assert {
+        (row.size, row.slot) for row in found
+    } == {(6_000_016, 0), (17, 0)} and {row.shard for row in found} == {0, 1}
     assert assign_shards(documents(spark, []), 40).count() == 0

@@ -16,7 +16,10 @@ from tests.llm.corpus import BLANKS, assert_carried, documents, edited, prose, w
 def brute_force(texts: list[str | None]) -> dict[tuple[int, int], float]:
     split = [tuple((text or "").lower().split()) for text in texts]
     sets = {id: {words[at : at + 5] for at in range(max(len(words) - 4, 1))} for id, words in enumerate(split) if words}
-    pairs = {(one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other]) for one, other in combinations(sets, 2)}
+    pairs = {
+        (one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other])
+        for one, other in combinations(sets, 2)
+    }
     return {pair: jaccard for pair, jaccard in pairs.items() if jaccard >= 0.8}
 
 
@@ -38,7 +41,10 @@ def check(spark, texts, forest):
         for one, other in links:
             classes[one] = classes[other] = min(classes[one], classes[other])
     degrees = Counter(id for pair in links for id in pair)
-    expected = [(id, texts.index(text) if (text or "").split() else id, classes[id], degrees[id]) for id, text in enumerate(texts)]
+    expected = [
+        (id, texts.index(text) if (text or "").split() else id, classes[id], degrees[id])
+        for id, text in enumerate(texts)
+    ]
     assert_same_rows(similarity_classes(documents(spark, texts), forest), expected)
     return classes
 
@@ -53,7 +59,11 @@ def test_crowded_nodes_and_small_blocks_lose_no_link(spark, crowded, texts):
 
 
 def test_pairs_have_their_exact_similarity(spark, texts):
-    distinct = {(*pair, jaccard) for pair, jaccard in brute_force(texts).items() if all(texts.index(texts[id]) == id for id in pair)}
+    distinct = {
+        (*pair, jaccard)
+        for pair, jaccard in brute_force(texts).items()
+        if all(texts.index(texts[id]) == id for id in pair)
+    }
     assert_same_rows(similar_pairs(documents(spark, texts), Forest(block_texts=30)), distinct)
 
 
@@ -75,9 +85,21 @@ def test_the_prefix_shortens_as_far_as_the_recall_needs():
 def test_repeated_rows_null_ids_very_long_texts_and_clashing_columns(spark):
     draw = random.Random(2)
     twice, nameless, long, opening = prose(draw, 30), prose(draw, 30), prose(draw, 200_000), prose(draw, 3_000)
-    texts = [twice, twice, twice, nameless, nameless, long, f"{long} end", f"{opening} {prose(draw, 3_000)}", f"{opening} {prose(draw, 3_000)}"]
+    texts = [
+        twice,
+        twice,
+        twice,
+        nameless,
+        nameless,
+        long,
+        f"{long} end",
+        f"{opening} {prose(draw, 3_000)}",
+        f"{opening} {prose(draw, 3_000)}",
+    ]
     docs = with_clashes(documents(spark, texts, [1, 1, None, None, None, 3, 2, 4, 5]), "copies", "stays", "class_id")
-    expected = [(1, 1, 2), (1, 1, 2), (None, 1, 2), (None, None, 1), (None, None, 1), (3, 2, 1), (2, 2, 1), (4, 4, 0), (5, 5, 0)]
+    expected = [
+        (1, 1, 2), (1, 1, 2), (None, 1, 2), (None, None, 1), (None, None, 1), (3, 2, 1), (2, 2, 1), (4, 4, 0), (5, 5, 0)
+    ]
     assert_same_rows(similarity_classes(docs).drop("copy_of"), expected)
     kept = drop_near_duplicates(docs)
     assert_same_rows(kept.select("doc_id"), [(1,), (None,), (2,), (4,), (5,)])

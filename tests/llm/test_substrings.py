@@ -36,10 +36,21 @@ def check(spark, texts, window, ids=None):
 def tangled(seed: int) -> list[str | None]:
     draw = random.Random(seed)
     passage, line = prose(draw, 90), prose(draw, 12)
-    texts = [f"{prose(draw, draw.randint(0, 60))} {edited(draw, passage, draw.randint(0, 2))}\n{prose(draw, 20)}" for _ in range(30)]
+    texts = [
+        f"{prose(draw, draw.randint(0, 60))} {edited(draw, passage, draw.randint(0, 2))}\n{prose(draw, 20)}"
+        for _ in range(30)
+    ]
     texts += [f"{prose(draw, 40)} {line} {prose(draw, 40)}" for _ in range(20)]
     texts += [" ".join(draw.choices("ab", k=300)) for _ in range(5)]
-    return [*texts, *BLANKS, "x " * 36, "y " * 35, "p q r " * 13, passage.replace(" ", "\t\x0b"), passage.replace(" ", "\xa0")]
+    return [
+        *texts,
+        *BLANKS,
+        "x " * 36,
+        "y " * 35,
+        "p q r " * 13,
+        passage.replace(" ", "\t\x0b"),
+        passage.replace(" ", "\xa0"),
+    ]
 
 
 @pytest.mark.parametrize("window", [1, 9, 35])

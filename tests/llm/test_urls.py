@@ -25,7 +25,12 @@ def judged(spark, entries, captures):
 def test_a_log_becomes_intervals(spark):
     log = [("block", 0), ("block", 0), ("block", 5), ("remove", 10), ("allow", 20), ("block", 20), ("allow", 30)]
     entries = [("l", "HTTP://A.example./x/", *change) for change in log]
-    entries += [("l", "b.example", "block", None), ("l", None, "block", 0), ("l", "/x", "block", 0), ("l", "c.example", "ban", 0)]
+    entries += [
+        ("l", "b.example", "block", None),
+        ("l", None, "block", 0),
+        ("l", "/x", "block", 0),
+        ("l", "c.example", "ban", 0),
+    ]
     expected = [("block", minutes(0), minutes(10)), ("block", minutes(20), minutes(30)), ("allow", minutes(30), None)]
     assert_same_rows(
         validity_intervals(table(spark, ENTRIES, timed(entries))),
@@ -54,7 +59,9 @@ def test_hand_worked_verdicts(spark):
         ("http://10.0.0.2/", 1),
     ]
     passed = [("http://bad.example", 9), ("http://bad.example", 20), ("http://bad.example", None), (None, 12), ("", 12)]
-    passed += [("http://notbad.example", 12), ("http://ok.example/?u=bad.example", 12), ("http://bad.example@ok.example", 12)]
+    passed += [
+        ("http://notbad.example", 12), ("http://ok.example/?u=bad.example", 12), ("http://bad.example@ok.example", 12)
+    ]
     passed += [("http://m.bad.example/help/me", 15), ("http://10.0.0.1/", 1)]
     result = judged(spark, entries, blocked + passed)
     expected = [(*row, True) for row in timed(blocked)] + [(*row, False) for row in timed(passed)]
@@ -66,11 +73,18 @@ def test_against_replaying_the_log_with_a_hot_host(spark, crowded):
     draw = random.Random(0)
     hosts, paths = ["hot.example"] * 4 + ["a.hot.example", "cold.example"], ["", "/x", "/x/y", "/z"]
     actions = ["allow", "block", "remove"]
-    entries = [(draw.choice("pq"), draw.choice(hosts) + draw.choice(paths), draw.choice(actions), draw.randrange(40)) for _ in range(90)]
+    entries = [
+        (draw.choice("pq"), draw.choice(hosts) + draw.choice(paths), draw.choice(actions), draw.randrange(40))
+        for _ in range(90)
+    ]
     captures = [(draw.choice(hosts), draw.choice(paths), draw.randrange(45)) for _ in range(300)]
 
     def replay(host: str, path: str, time: int) -> bool:
-        state = {(name, pattern): action for name, pattern, action, at in sorted(entries, key=lambda e: (e[3], e[2])) if at <= time}
+        state = {
+            (name, pattern): action
+            for name, pattern, action, at in sorted(entries, key=lambda e: (e[3], e[2]))
+            if at <= time
+        }
         active = []
         for (_, pattern), action in state.items():
             domain, slash, prefix = pattern.partition("/")

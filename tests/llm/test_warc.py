@@ -69,13 +69,18 @@ def test_small_payloads_may_all_be_responses_and_dates_are_utc(spark, tmp_path,
 def test_files_survive_a_round_trip_byte_for_byte(spark, tmp_path):
     # Made-up records as another crawler would write them, each its own gzip member.
     blocks = [(b"text/plain", b"a\r\n\r\nb"), *[(b"application/http", b"HTTP/1.0 200 OK\r\nx:  Y\r\n\r\n\xff\x00")] * 2]
-    originals = [b"WARC/1.0\r\ncontent-type:%s\r\nCONTENT-LENGTH:  %d\r\n\r\n%s\r\n\r\n" % (kind, len(block), block) for kind, block in blocks]
+    originals = [
+        b"WARC/1.0\r\ncontent-type:%s\r\nCONTENT-LENGTH:  %d\r\n\r\n%s\r\n\r\n" % (kind, len(block), block)
+        for kind, block in blocks
+    ]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, originals)))
     archive = Archive(spark, str(tmp_path / "imported"))
     archive.store_records(read_warc(spark, str(tmp_path / "crawl.warc.gz")))
     assert pq.read_table(tmp_path / "imported" / "payloads").num_rows == 2
     write_warc(archive.records(), str(tmp_path / "out"), records_per_file=1)
-    assert sorted(filter(None, (gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("part-*")))) == sorted(originals)
+    assert sorted(
+        filter(None, (gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("part-*")))
+    ) == sorted(originals)
 
     records = stored(spark, tmp_path, ROWS).records().drop("content")
     write_warc(records, str(tmp_path / "pages"))
@@ -88,7 +93,9 @@ def test_damage_is_noticed(spark, tmp_path):
     # Made up for the test: a copy of the archive whose payload was swapped, and a file that is cut off.
     (tmp_path / "forged" / "payloads").mkdir(parents=True)
     (tmp_path / "forged" / "records").symlink_to(f"{archive.path}/records")
-    pq.write_table(payloads.set_column(1, "blob", pa.array([zstandard.compress(b"other")])), tmp_path / "forged/payloads/0.parquet")
+    pq.write_table(
+        payloads.set_column(1, "blob", pa.array([zstandard.compress(b"other")])), tmp_path / "forged/payloads/0.parquet"
+    )
     with pytest.raises(Exception, match="missing or damaged"):
         Archive(spark, str(tmp_path / "forged")).records().collect()
     (tmp_path / "short.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 10\r\n\r\nabc")
