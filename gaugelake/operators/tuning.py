@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.moments import zscore
 from gaugelake.functions.times import HOUR, slot_number
+from gaugelake.operators.faults import SPIKE_FACTORS
 from gaugelake.operators.reshape import melt
 from gaugelake.operators.scoring import THRESHOLD, device_baselines, is_anomalous, peak_score, score, trips
-from gaugelake.operators.simulation import SPIKE_FACTORS
 from gaugelake.schemas import METRICS, Metric
 
 THRESHOLDS = (2.0, 2.5, 3.0, 3.5, 4.0, 5.0)

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugelake.functions.times import HOUR, shift
-from gaugelake.operators import clipping, detectors, incidents, scoring, shifts, simulation, sketches, tuning
+from gaugelake.operators import clipping, detectors, faults, incidents, scoring, shifts, sketches, tuning
 from gaugelake.queries.extracts import extract, history
 
 
@@ -107,16 +105,9 @@ def detector_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 def inject_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The history with marked spikes and drops planted in 3 percent of its values, to try a detector on."""
-    return simulation.inject_spikes(history(spark, folder))
+    return faults.inject_spikes(history(spark, folder))
 
 
 def mask_missing(spark: SparkSession, folder: str) -> DataFrame:
     """The history with 2 percent of its values blanked, to see how cleaning and scoring cope with gaps."""
-    return simulation.mask_missing(history(spark, folder))
-
-
-def synthetic_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """A load test for the fleet in the history: a healthy next batch for each device at each of its locations."""
-    readings = history(spark, folder)
-    next_batch = shift(readings.agg(F.max("event_time")).scalar(), 2 * HOUR)
-    return simulation.synthetic_readings(readings.select("device_id", "location").distinct(), next_batch)
+    return faults.mask_missing(history(spark, folder))

@@ -8,13 +8,13 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from gaugelake.operators import cleaning, simulation, sketches
+from gaugelake.operators import faults, sketches
 from gaugelake.queries import detection
 from gaugelake.queries.extracts import history
-from gaugelake.schemas import METRIC_NAMES, METRICS, READING
+from gaugelake.schemas import METRICS
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import at, minutes, odd_history, readings
+from tests.samples import minutes, odd_history, readings
 
 
 def long_history() -> list[tuple]:
@@ -86,7 +86,7 @@ def test_spikes_are_marked_and_follow_the_rate(spark, medium_folder):
         )
         factors = Counter(factor for _, _, factor in rows if factor is not None)
         assert near(factors.total(), sum(old is not None for _, old, _ in rows), 0.03)
-        assert all(near(factors[factor], factors.total(), 0.25) for factor in simulation.SPIKE_FACTORS)
+        assert all(near(factors[factor], factors.total(), 0.25) for factor in faults.SPIKE_FACTORS)
 
 
 def test_blanks_follow_the_rate_for_each_metric_on_its_own(spark, medium_folder):
@@ -99,29 +99,8 @@ def test_blanks_follow_the_rate_for_each_metric_on_its_own(spark, medium_folder)
 
 def test_a_seed_gives_the_same_rows_however_they_are_split(spark, odd_folder):
     rows = history(spark, odd_folder)
-    for plant in (simulation.inject_spikes, simulation.mask_missing):
+    for plant in (faults.inject_spikes, faults.mask_missing):
         planted = rows_of(plant(rows))
         assert len(planted) == len(odd_history())
         assert_same_rows(plant(rows.repartition(7).sortWithinPartitions(F.desc("temp_c"))), planted)
         assert Counter(rows_of(plant(rows, seed=1))) != Counter(planted)
-
-
-def test_a_synthetic_batch_fills_the_minutes_before_its_hour_and_survives_cleaning(spark):
-    batch = at("2024-03-01 00:00")
-    made = simulation.synthetic_readings(simulation.numbered_fleet(spark, 3, ["a", "b"]), batch)
-    expected = [(minutes(minute), f"dev-00{number}", "aba"[number]) for number in range(3) for minute in range(20, 60)]
-    assert_same_rows(made.select("event_time", "device_id", "location"), expected)
-    columns = zip(*rows_of(made.select(*METRIC_NAMES)))
-    for values, (low, high, places) in zip(columns, simulation.NORMAL_RANGES.values()):
-        assert all(low <= value <= high and round(value, places) == value for value in values) and len(set(values)) > 60
-    assert_same_rows(
-        cleaning.clean(simulation.as_raw(made, batch)), rows_of(made.select(*READING, F.lit("2024-03-01"), F.lit("00")))
-    )
-
-
-def test_the_load_test_covers_every_device_and_place(spark, odd_folder):
-    fleet = {(row[1], row[5]) for row in odd_history()}
-    made = detection.synthetic_readings(spark, odd_folder).groupBy("device_id", "location").agg(
-        F.count("*"), F.min("event_time")
-    )
-    assert_same_rows(made, [(*member, 40, minutes(260)) for member in fleet])
