@@ -11,8 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,46 +19,63 @@ from gaugelake.runtime import checkpoint, measure
 
 UNCUT = 0
 
-Step = Callable[[list[float], list[float]], tuple[list[tuple[int, float]], list[float]]]
+_SIGNALS = "array<struct<event_time: timestamp, signal: double>>"
+# Adding a signal copies the list so far, so lists are built in stretches of this many points.
+_STRETCH = 128
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """``run(values, state)`` gives the ``(position, signal)`` pairs to report and the state after the last value."""
+    """``advance(state, value)`` gives the next state, an array; ``signal(state)`` is what to report of it, or null."""
 
     start: Sequence[float]
-    run: Step
+    advance: Callable[[Column, Column], Column]
+    signal: Callable[[Column], Column]
 
-    def over(self, values: str, start: Column) -> Column:
-        """The ``positions`` and ``signals`` that an array reports, and its ``end`` state. Nulls are skipped."""
-        run = self.run
+    def end(self, points: Column, start: Column) -> Column:
+        """The state after an array of ``event_time`` and ``value``."""
+        return F.aggregate(points, start, lambda state, point: self.advance(state, point["value"]))
 
-        @F.pandas_udf("positions array<int>, signals array<double>, end array<double>")
-        def run_each(blocks: pd.Series, starts: pd.Series) -> pd.DataFrame:
-            results = []
-            for block, state in zip(blocks, starts):
-                present = np.flatnonzero(~np.isnan(block))
-                found, end = run(block[present].tolist(), state.tolist())
-                results.append((present[[position for position, _ in found]], [signal for _, signal in found], end))
-            return pd.DataFrame(results, columns=["positions", "signals", "end"])
+    def signals(self, points: Column, start: Column) -> Column:
+        """The ``event_time`` and ``signal`` of each point that reports one."""
+        nothing = F.array().cast(_SIGNALS)
 
-        return run_each(values, start)
+        def run(state: Column, signals: Column, time: Column | None = None) -> Column:
+            fields = {"state": state, "signals": signals, "time": F.lit(time).cast("timestamp")}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        def reported(so_far: Column) -> Column:
+            signal = F.when(so_far["time"].isNotNull(), self.signal(so_far["state"]))
+            found = F.struct(so_far["time"].alias("event_time"), signal.alias("signal"))
+            return F.when(signal.isNull(), so_far["signals"]).otherwise(F.array_append(so_far["signals"], found))
+
+        def step(so_far: Column, point: Column) -> Column:
+            return run(self.advance(so_far["state"], point["value"]), reported(so_far), point["event_time"])
+
+        def stretch(before: Column, at: Column) -> Column:
+            def joined(own: Column) -> Column:
+                return run(own["state"], F.concat(before["signals"], reported(own)))
+
+            return F.aggregate(F.slice(points, at, _STRETCH), run(before["state"], nothing), step, joined)
+
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(points), F.lit(_STRETCH)), run(start, nothing), stretch
+        )["signals"]
 
 
 def scan(blocks: DataFrame, keys: Sequence[str], recurrence: Recurrence, any_cut: bool) -> DataFrame:
     """The keys, ``event_time`` and ``signal`` of the points that the recurrence reports.
 
-    ``blocks`` has the keys, a ``block`` number that rises with time, and arrays of ``times`` and
-    ``values`` in time order. A series in one piece has the block ``UNCUT``; if all do, one pass is enough.
+    ``blocks`` has the keys, a ``block`` number that rises with time, and an array of ``points`` in time
+    order. A series in one piece has the block ``UNCUT``; if all do, one pass is enough. Empty blocks
+    are left out, so a sensor's dead days cost no pass.
     """
-    start = F.lit(list(recurrence.start))
+    blocks, start = blocks.where(F.size("points") > 0), F.lit(list(recurrence.start))
     if any_cut:
         blocks = checkpoint(blocks)
         starts = _settle(blocks.where(F.col("block") != UNCUT), list(keys), recurrence)
         blocks, start = lookup(blocks, starts, [*keys, "block"]), F.coalesce("start", start)
-    results = blocks.select(*keys, "times", recurrence.over("values", start).alias("result"))
-    times = F.transform("result.positions", lambda position: F.get("times", position))
-    return results.select(*keys, F.inline(F.arrays_zip(times, "result.signals")).alias("event_time", "signal"))
+    return blocks.select(*keys, F.inline(recurrence.signals(F.col("points"), start)))
 
 
 def _settle(blocks: DataFrame, keys: list[str], recurrence: Recurrence) -> DataFrame:
@@ -68,7 +83,7 @@ def _settle(blocks: DataFrame, keys: list[str], recurrence: Recurrence) -> DataF
     block_keys, first = [*keys, "block"], F.lit(list(recurrence.start))
 
     def ends(started: DataFrame) -> DataFrame:
-        return started.select(*block_keys, "start", recurrence.over("values", F.col("start"))["end"].alias("end"))
+        return started.select(*block_keys, "start", recurrence.end(F.col("points"), F.col("start")).alias("end"))
 
     handed_over = F.coalesce(F.lag("end").over(Window.partitionBy(*keys).orderBy("block")), first)
     states = ends(blocks.withColumn("start", first))

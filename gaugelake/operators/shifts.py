@@ -29,17 +29,13 @@ def ewma_chart(readings: DataFrame, weight: float = 0.2) -> DataFrame:
     average itself, which for the default weight is one deviation of the values.
     """
     limit = THRESHOLD * (weight / (2 - weight)) ** 0.5
-
-    def run(scores: list[float], state: list[float]) -> tuple[list[tuple[int, float]], list[float]]:
-        (average,), outside = state, []
-        for position, value in enumerate(scores):
-            average = weight * value + (1 - weight) * average
-            if abs(average) > limit:
-                outside.append((position, average))
-        return outside, [average]
-
+    chart = Recurrence(
+        start=[0.0],
+        advance=lambda state, value: F.array(weight * value + (1 - weight) * state[0]),
+        signal=lambda state: F.when(F.abs(state[0]) > limit, state[0]),
+    )
     baselines = _baselines(readings)
-    signals = _scan_scores(readings, baselines, lambda metric: F.col(metric.name).isNotNull(), Recurrence([0.0], run))
+    signals = _scan_scores(readings, baselines, lambda metric: F.col(metric.name).isNotNull(), chart)
     bands = melt(baselines.frame, ["device_id"], lambda m: {"mean_value": F.col(m.mean), "std_value": F.col(m.std)})
     ewma = F.col("mean_value") + F.col("signal") * F.col("std_value")
     return lookup(signals, bands, SERIES).select(*SERIES, "event_time", ewma.alias("ewma"), "mean_value", "std_value")
@@ -48,19 +44,17 @@ def ewma_chart(readings: DataFrame, weight: float = 0.2) -> DataFrame:
 def cusum_alarms(readings: DataFrame, slack: float = 0.5, limit: float = 5.0) -> DataFrame:
     """Alarms of a two-sided cumulative sum of each sensor's scores (Page, 1954). Spikes are left out of it."""
 
-    def run(scores: list[float], state: list[float]) -> tuple[list[tuple[int, float]], list[float]]:
-        (up, down), alarms = state, []
-        for position, value in enumerate(scores):
-            up, down = max(0.0, up + value - slack), max(0.0, down - value - slack)
-            if up > limit or down > limit:
-                alarms.append((position, up if up > limit else -down))
-                up = down = 0.0
-        return alarms, [up, down]
+    def alarm(sums: Column) -> Column:
+        return F.when(sums[0] > limit, sums[0]).when(sums[1] > limit, -sums[1])
+
+    def advance(sums: Column, value: Column) -> Column:
+        up, down = (F.when(alarm(sums).isNull(), sums[side]).otherwise(0.0) for side in (0, 1))
+        return F.array(F.greatest(F.lit(0.0), up + value - slack), F.greatest(F.lit(0.0), down - value - slack))
 
     def is_normal(metric: Metric) -> Column:
         return F.col(metric.name).isNotNull() & ~trips(metric)
 
-    signals = _scan_scores(readings, _baselines(readings), is_normal, Recurrence([0.0, 0.0], run))
+    signals = _scan_scores(readings, _baselines(readings), is_normal, Recurrence([0.0, 0.0], advance, alarm))
     direction = F.when(F.col("signal") > 0, "up").otherwise("down")
     return signals.select(*SERIES, "event_time", direction.alias("direction"), F.abs("signal").alias("cusum"))
 
@@ -86,11 +80,14 @@ def _scan_scores(
         .groupBy("device_id", "block")
         .agg(F.sort_array(F.collect_list(F.struct("event_time", *SCORES))).alias("points"))
     )
-    series = melt(
-        blocks,
-        ["device_id", "block"],
-        lambda metric: {"times": F.col("points.event_time"), "values": F.col(f"points.{metric.score}")},
-    )
+
+    def own_points(metric: Metric) -> dict[str, Column]:
+        def as_point(point: Column) -> Column:
+            return F.struct(point["event_time"].alias("event_time"), point[metric.score].alias("value"))
+
+        return {"points": F.transform(F.filter("points", lambda point: point[metric.score].isNotNull()), as_point)}
+
+    series = melt(blocks, ["device_id", "block"], own_points)
     return scan(series, SERIES, recurrence, any_cut=(baselines.facts["longest"] or 0) > limit)
 
 
