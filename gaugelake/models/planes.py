@@ -7,20 +7,21 @@ with a row per device, and a row with no device id for those it has never seen.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.functions.parsing import finite
 from gaugelake.operators.reshape import computed_once
 from gaugelake.operators.skew import lookup
 from gaugelake.runtime import checkpoint
 
 PLANE = "struct<intercept: double, first: double, second: double, spread: double>"
 
-# Values beyond this are transmission errors, and their squares would swamp the fleet's sums.
-LARGEST_VALUE = 1e6
+# A device whose values are this many times the typical device's starts to lose its say in the fleet's plane.
+ORDINARY_RATIO = 10
 
 # The sums that are kept of the inputs a and b and of the target y.
 _PRODUCTS = ("aa", "ab", "bb", "ay", "by", "yy")
@@ -37,13 +38,16 @@ class Inputs(NamedTuple):
 def fit_planes(rows: DataFrame, targets: Mapping[str, Column], inputs: Inputs, ridge: float) -> DataFrame:
     """A plane per device for each target; rows where a target is null are left out of that one.
 
+    No value is too large to count: sums of products are taken around each device's own means.
     ``ridge`` is the weight of the fleet's slopes, in the units of the inputs' summed squares.
     """
     devices = checkpoint(_device_sums(rows, targets, inputs))
-    fleet = devices.groupBy("target").agg(*(F.expr(f"sum(`{key}`) AS `{key}`") for key in _SUMS))
+    voters = _weighted(devices)
+    plain = {pair: F.expr(f"`{pair}` + {pair[0]} * {pair[1]} / n") for pair in _PRODUCTS}
+    fleet = _centred(_total(voters.withColumns(plain), _SUMS))
 
     # The fleet's slopes come from the variation within devices, so differences in level do not tilt them.
-    within = _centred(devices).groupBy("target").agg(*(F.expr(f"sum(`{key}`) AS `{key}`") for key in ("n", *_PRODUCTS)))
+    within = _total(voters, ("n", *_PRODUCTS))
     priors = _solved(within.selectExpr("*", "0D AS prior_first", "0D AS prior_second"), ridge).selectExpr(
         "target", "first AS prior_first", "second AS prior_second", "greatest(error / n, 1e-18) AS noise"
     )
@@ -53,7 +57,7 @@ def fit_planes(rows: DataFrame, targets: Mapping[str, Column], inputs: Inputs, r
     # Spreads differ by factors between devices, so the fleet's counts as two more values on a log scale.
     variance = "exp(((n - 1) * ln(greatest(error / greatest(n - 1, 1), noise / 1e4)) + 2 * ln(noise)) / (n + 1))"
     plane = f"struct((y - first * a - second * b) / n AS intercept, first, second, sqrt({variance}) AS spread)"
-    planes = _solved(_tempered(_centred(sums)), ridge).selectExpr("device_id", "target", f"{plane} AS plane")
+    planes = _solved(_tempered(sums), ridge).selectExpr("device_id", "target", f"{plane} AS plane")
     picks = (F.expr(f"max(if(target = '{name}', plane, NULL)) AS {name}") for name in targets)
     return checkpoint(planes.groupBy("device_id").agg(*picks))
 
@@ -74,20 +78,38 @@ def predict(plane: Column, inputs: Inputs) -> Column:
 
 
 def _device_sums(rows: DataFrame, targets: Mapping[str, Column], inputs: Inputs) -> DataFrame:
-    """One row per device and target that has values, with the sums named in ``_SUMS``."""
+    """One row per device and target that has values: the ``_SUMS``, the products around the device's own means."""
 
     def sums_of(target: str) -> str:
-        factors = {"n": "1D", "a": "a", "b": "b", "y": target}
-        products = {key: " * ".join(factors[letter] for letter in key) for key in _SUMS}
-        sums = (f"sum(if({target} IS NULL, NULL, {product})) AS `{key}`" for key, product in products.items())
+        factors = {
+            letter: f"if({target} IS NULL, NULL, {value})" for letter, value in zip("naby", ("1D", "a", "b", target))
+        }
+        sums = [f"sum({value}) AS `{letter}`" for letter, value in factors.items()]
+        sums += [
+            f"covar_pop({factors[one]}, {factors[other]}) * count({target}) AS `{one}{other}`"
+            for one, other in _PRODUCTS
+        ]
         return f"struct('{target}' AS target, {', '.join(sums)})"
 
-    believable = (F.when(F.abs(target) < LARGEST_VALUE, target).alias(name) for name, target in targets.items())
-    terms = rows.select("device_id", inputs.first.alias("a"), inputs.second.alias("b"), *believable)
+    named = (target.alias(name) for name, target in targets.items())
+    terms = rows.select("device_id", inputs.first.alias("a"), inputs.second.alias("b"), *named)
     wide = terms.groupBy("device_id").agg(F.expr(f"array({', '.join(map(sums_of, targets))}) AS sums"))
     return wide.select("device_id", F.inline("sums")).where("n > 0")
 
 
+def _weighted(devices: DataFrame) -> DataFrame:
+    """Each device's sums scaled by its say in the fleet, so that one with absurd values cannot swamp all others."""
+    sized = devices.withColumn("size", F.expr("sqrt((aa + yy) / n) + (abs(a) + abs(y)) / n"))
+    typical = sized.groupBy("target").agg(F.percentile_approx("size", 0.5).alias("typical"))
+    weight = F.expr(f"if(size <= {ORDINARY_RATIO} * typical, 1, pow({ORDINARY_RATIO} * typical / size, 4))")
+    voters = sized.join(F.broadcast(typical), "target").withColumn("weight", weight).where("nanvl(weight, 0) > 0")
+    return voters.withColumns({key: F.col(key) * F.col("weight") for key in _SUMS})
+
+
+def _total(devices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return devices.groupBy("target").agg(*(F.sum(key).alias(key) for key in keys))
+
+
 def _centred(sums: DataFrame) -> DataFrame:
     """Take the sums of products around the row's own means."""
     return sums.withColumns({pair: F.expr(f"`{pair}` - {pair[0]} * {pair[1]} / n") for pair in _PRODUCTS})
@@ -105,10 +127,14 @@ def _solved(centred: DataFrame, ridge: float) -> DataFrame:
     """Add the slopes ``first`` and ``second``, by Cramer's rule, and the summed squared ``error`` they leave."""
     aa, ay = f"(aa + {ridge})", f"(ay + {ridge} * prior_first)"
     bb, by = f"(bb + {ridge})", f"(`by` + {ridge} * prior_second)"
+
+    def slope(numerator: str) -> Column:
+        return F.coalesce(finite(F.expr(f"try_divide({numerator}, {aa} * {bb} - ab * ab)")), F.lit(0.0))
+
     slopes = computed_once(
         centred,
-        first=F.expr(f"({ay} * {bb} - {by} * ab) / ({aa} * {bb} - ab * ab)"),
-        second=F.expr(f"({by} * {aa} - {ay} * ab) / ({aa} * {bb} - ab * ab)"),
+        first=slope(f"{ay} * {bb} - {by} * ab"),
+        second=slope(f"{by} * {aa} - {ay} * ab"),
     )
     error = "yy - first * (2 * ay - first * aa - 2 * second * ab) - second * (2 * `by` - second * bb)"
     return slopes.withColumn("error", F.expr(error))
