@@ -53,20 +53,45 @@ def context(flagged: DataFrame, reach: int = 10 * MINUTE) -> DataFrame:
         .withColumn("normal_time", F.when(F.col("normal_count") > 0, F.col("event_time")))
     )
 
-    # Spark re-adds a sliding frame for every row; the difference of two growing frames costs one addition.
+    # Spark re-adds a sliding frame for every row, and a difference of running sums lets a huge value far away cancel
+    # the answer. Time is cut into blocks as wide as the window, which is then one block's tail and the next one's head.
+    radius = reach * 1_000_000
+
+    def block(offset: int) -> Column:
+        return F.expr(f"micros + {offset} - pmod(micros + {offset}, {2 * radius + 1})")
+
+    def part(order: Column) -> Column:
+        in_block = Window.partitionBy("device_id", "day", "block").orderBy(order)
+        return F.struct("block", *(F.sum(name).over(in_block).alias(name) for name in sums))
+
+    def edge(name: str, order: Column) -> Column:
+        reached = Window.partitionBy("device_id", "day").orderBy(order).rangeBetween(Window.unboundedPreceding, radius)
+        return F.last(name).over(reached)
+
+    def in_window(name: str) -> Column:
+        tail = F.when(F.col("tail.block") == block(-radius), F.col("tail")[name])
+        head = F.when(F.col("head.block") > block(-radius), F.col("head")[name])
+        return F.coalesce(tail, F.lit(0)) + F.coalesce(head, F.lit(0))
+
     in_day = Window.partitionBy("device_id", "day").orderBy("micros")
-    through = in_day.rangeBetween(Window.unboundedPreceding, reach * 1_000_000)
-    before = in_day.rangeBetween(Window.unboundedPreceding, -reach * 1_000_000 - 1)
-    around = {name: F.sum(name).over(through) - F.coalesce(F.sum(name).over(before), F.lit(0)) for name in sums}
     nearest = {
         "prev_normal_time": previous_value("normal_time", in_day),
         "next_normal_time": next_value("normal_time", in_day),
     }
-    seen = in_days(instants, "event_time", reach, reach).withColumn("micros", F.unix_micros("event_time"))
+    seen = (
+        in_days(instants, "event_time", reach, reach)
+        .withColumn("micros", F.unix_micros("event_time"))
+        .withColumn("block", block(0))
+        .repartition("device_id", "day")
+        .withColumns({"head": part(F.asc("micros")), "tail": part(F.desc("micros"))})
+        .withColumns({"head": edge("head", F.asc("micros")), "tail": edge("tail", F.desc("micros"))} | nearest)
+        .withColumns({name: in_window(name) for name in sums})
+        .drop("head", "tail")
+    )
 
     # Each day's first and last normal instant are kept too: they answer for days that have none nearby.
     inside_day = reduce(and_, (slot_number(name, DAY).eqNullSafe(F.col("day")) for name in nearest))
-    kept = checkpoint(seen.withColumns(around | nearest).where(F.col("own") & (F.col("is_anomaly") | ~inside_day)))
+    kept = checkpoint(seen.where(F.col("own") & (F.col("is_anomaly") | ~inside_day)))
     days = kept.groupBy("device_id", "day").agg(F.min("normal_time").alias("first"), F.max("normal_time").alias("last"))
     by_day = Window.partitionBy("device_id").orderBy("day")
     carried = days.select(
