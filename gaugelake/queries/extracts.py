@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.plans.loading import import_history
-from gaugelake.runtime import scratch_folder
+from gaugelake.runtime import output_folder
 from gaugelake.schemas import BRONZE, DOCUMENT, NOTICE, READING, SILVER, ddl
 from gaugelake.sources.lake import Lake
 
+DEVICE_FOLDERS = "spark.gaugelake.deviceFolders"
+
 EXTRACTS = {
     "silver_history": SILVER,
     "bronze_readings": BRONZE,
@@ -23,10 +25,7 @@ EXTRACTS = {
 
 def extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The file or folder ``<name>.parquet`` in ``folder``."""
-    rows = spark.read.schema(ddl(EXTRACTS[name])).parquet(f"{folder}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    # Summaries compress so well that an extract with too few splits for the cores is still slow to parse.
-    return rows.repartition(cores) if name == "summary_files" and 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return spark.read.schema(ddl(EXTRACTS[name])).parquet(f"{folder}/{name}.parquet")
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +39,8 @@ def raw_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake. It has no folder per device, which for a whole fleet would mean a file per 40 rows."""
-    return Lake(spark, scratch_folder(spark, "lake"), by_device=False)
+    """An empty lake. Unless the session asks for them it has no device folders, which would mean a file per 40 rows."""
+    return Lake(spark, output_folder(spark, "lake"), by_device=spark.conf.get(DEVICE_FOLDERS, "false") == "true")
 
 
 def lake_with_history(spark: SparkSession, folder: str) -> Lake:

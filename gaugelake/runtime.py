@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 BROADCAST_BYTES = "spark.gaugelake.broadcastBytes"
 GROUP_ROWS = "spark.gaugelake.groupRows"
+OUTPUT_ROOT = "spark.gaugelake.outputRoot"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -65,6 +66,12 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new path for a lake or a model that a query makes: under the session's output root, or else scratch."""
+    root = spark.conf.get(OUTPUT_ROOT, None)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}" if root else scratch_folder(spark, name)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, cutting its lineage."""
     shared_folder(frame.sparkSession)
