@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.times import DAY
 from gaugelake.models.planes import PLANE, Inputs, fit_planes, predict, with_planes
-from gaugelake.operators.quantiles import quantiles
+from gaugelake.operators.quantiles import quantiles_in_one_scan
 from gaugelake.operators.reshape import computed_once, finite_metrics
 from gaugelake.operators.skew import lookup
 from gaugelake.schemas import METRICS, READING, Metric
@@ -40,7 +40,8 @@ def without_outliers(readings: DataFrame, metrics: Sequence[Metric] = METRICS) -
     """The readings with values outside their device's quartile fences as null."""
     names = [metric.name for metric in metrics]
     values = finite_metrics(readings, metrics)
-    boxes = quantiles(values, ["device_id"], names, [0.25, 0.75]).withColumnsRenamed({n: f"{n}_box" for n in names})
+    boxes = quantiles_in_one_scan(values, ["device_id"], names, [0.25, 0.75])
+    boxes = boxes.withColumnsRenamed({name: f"{name}_box" for name in names})
 
     def inside(name: str) -> Column:
         low, high = F.col(f"{name}_box")[0], F.col(f"{name}_box")[1]

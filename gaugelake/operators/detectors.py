@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.moments import deviation, merge, moments, pack, pooled, repeated, zscore
 from gaugelake.functions.parsing import finite
 from gaugelake.functions.times import HOUR, slot_start, utc_hour
-from gaugelake.operators.quantiles import medians
+from gaugelake.operators.quantiles import medians, medians_and_spreads
 from gaugelake.operators.reshape import computed_once, finite_metrics, melt, per_metric
 from gaugelake.operators.scoring import THRESHOLD, as_baselines, is_anomalous, score
 from gaugelake.operators.series import up_to
@@ -167,17 +167,15 @@ def robust(readings: DataFrame, threshold: float = 3.5) -> DataFrame:
     Spikes widen a standard deviation until drops fit inside the band; they hardly move these two.
     """
     values = _values(readings)
-    centres = medians(values, ["device_id"], METRIC_NAMES)
-    centred = lookup(values, centres.withColumnsRenamed({n: f"{n}_median" for n in METRIC_NAMES}), ["device_id"])
-    distances = {f"{name}_mad": F.abs(F.col(name) - F.col(f"{name}_median")) for name in METRIC_NAMES}
-    spreads = medians(centred.withColumns(distances), ["device_id"], list(distances))
+    stats = medians_and_spreads(values, ["device_id"], METRIC_NAMES)
+    stats = stats.withColumnsRenamed({name: f"{name}_stats" for name in METRIC_NAMES})
 
     def scored(metric: Metric) -> dict[str, Column]:
-        value, median, mad = (F.col(f"{metric.name}{part}") for part in ("", "_median", "_mad"))
+        value, median, mad = F.col(metric.name), *(F.col(f"{metric.name}_stats")[part] for part in (0, 1))
         distance = F.try_divide(MAD_SCALE * (value - median), mad)
         return {"value": value, "median_value": median, "mad": mad, "score": distance}
 
-    return melt(lookup(centred, spreads, ["device_id"]), INSTANT, scored).where(F.abs("score") > threshold)
+    return melt(lookup(values, stats, ["device_id"]), INSTANT, scored).where(F.abs("score") > threshold)
 
 
 def seasonal(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

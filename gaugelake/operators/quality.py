@@ -10,31 +10,36 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.parsing import is_blank, parse_number
 from gaugelake.functions.times import DAY, HOUR, batch_start, calendar_fields, seconds_between, slot_number
-from gaugelake.operators.cleaning import clean, has_keys, parse_event_time
+from gaugelake.operators.cleaning import cast_metrics, clean, has_keys, parse_event_time
 from gaugelake.operators.reshape import finite_metrics, melt
-from gaugelake.operators.scoring import flag
+from gaugelake.operators.scoring import device_baselines, is_anomalous, score
 from gaugelake.operators.skew import sieve
 from gaugelake.runtime import measure
 from gaugelake.schemas import BATCH, INSTANT, METRIC_NAMES, READING
 
 
-def cleaning_counts() -> list[Column]:
+def cleaning_counts(among: Column | bool = True) -> list[Column]:
     """Aggregates over raw rows with a typed time: all rows, the kept ones, and those that can be filed."""
-    filed = reduce(and_, (field.isNotNull() for field in calendar_fields("event_time").values()))
+    among, filed = F.lit(among), reduce(and_, (field.isNotNull() for field in calendar_fields("event_time").values()))
     return [
-        F.count("*").alias("raw"),
-        F.count_if(has_keys()).alias("cleaned"),
-        F.count_if(has_keys() & filed).alias("partitioned"),
+        F.count_if(among).alias("raw"),
+        F.count_if(among & has_keys()).alias("cleaned"),
+        F.count_if(among & has_keys() & filed).alias("partitioned"),
     ]
 
 
 def stage_row_counts(raw: DataFrame, history: DataFrame) -> DataFrame:
     """One row per stage of loading ``raw`` on top of ``history``, to see where rows are lost."""
-    loading = parse_event_time(raw).agg(*cleaning_counts())
-    silver = history.select(*READING).unionByName(clean(raw).select(*READING))
-    scoring = flag(silver).agg(F.count("*").alias("silver"), F.count_if("is_anomaly").alias("anomalies"))
-    stages = [counts.unpivot([], counts.columns, "stage", "row_count") for counts in (loading, scoring)]
-    return reduce(DataFrame.unionByName, stages)
+    typed = cast_metrics(parse_event_time(raw)).select(*READING, F.lit(True).alias("is_raw"))
+    rows = history.select(*READING, F.lit(False).alias("is_raw")).union(typed)
+    stored = ~F.col("is_raw") | has_keys()
+    scored = score(rows, device_baselines(rows.where(stored)), own_history=True)
+    counts = scored.agg(
+        *cleaning_counts(F.col("is_raw")),
+        F.count_if(stored).alias("silver"),
+        F.count_if(stored & is_anomalous()).alias("anomalies"),
+    )
+    return counts.unpivot([], counts.columns, "stage", "row_count")
 
 
 def quality_profile(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.parsing import finite
 from gaugelake.functions.times import HOUR, slot_start
 from gaugelake.operators.skew import crowded_keys, lookup, running_sums
+from gaugelake.runtime import checkpoint
 
 
 def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -36,16 +37,47 @@ def quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shar
     direct = small.groupBy(*keys).agg(*(F.percentile(name, list(shares)).alias(name) for name in columns))
     if not crowded.rows:
         return direct
-    return direct.unionByName(_by_rank(lookup(rows, crowded, keys, "semi"), keys, columns, shares))
+    counts = value_counts(lookup(rows, crowded, keys, "semi"), keys, columns)
+    return direct.unionByName(_wide(_by_rank(counts, keys, shares), keys, columns))
 
 
-def _by_rank(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    # Nulls stay, with no weight, so that a key without any value still gets its row.
-    counts = (
-        rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
-        .groupBy(*keys, "_column", "_value")
-        .agg(F.count("_value").alias("_n"))
-    )
+def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the count ``_n`` of each ``_value`` of each ``_column``, by position. Sensors repeat few values often.
+
+    Nulls stay, with no weight, so that a key without any value still gets its row.
+    """
+    long = rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
+    return long.groupBy(*keys, "_column", "_value").agg(F.count("_value").alias("_n"))
+
+
+def quantiles_in_one_scan(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
+    """Like :func:`quantiles`, from stored value counts. For large groups, which have few values for their rows."""
+    return _wide(_of_counts(checkpoint(value_counts(rows, keys, columns)), keys, shares), keys, columns)
+
+
+def medians_and_spreads(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key; each column becomes its median and its median absolute deviation, both from one scan."""
+    counts, series = checkpoint(value_counts(rows, keys, columns)), [*keys, "_column"]
+    centres = checkpoint(_of_counts(counts, keys, [0.5]).select(*series, F.col("_quantiles")[0].alias("_median")))
+    distance = F.abs(F.col("_value") - F.col("_median")).alias("_value")
+    distances = checkpoint(lookup(counts, centres, series).groupBy(*series, distance).agg(F.sum("_n").alias("_n")))
+    both = _of_counts(distances, keys, [0.5]).join(centres, series)
+    return _wide(both.withColumn("_quantiles", F.array("_median", F.col("_quantiles")[0])), keys, columns)
+
+
+def _of_counts(counts: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    series = [*keys, "_column"]
+    crowded = crowded_keys(counts, series)
+    small = lookup(counts, crowded, series, "anti") if crowded.rows else counts
+    direct = small.groupBy(*series).agg(F.percentile("_value", list(shares), F.col("_n")).alias("_quantiles"))
+    return direct.unionByName(
+        _by_rank(lookup(counts, crowded, series, "semi"), keys, shares)
+    ) if crowded.rows else direct
+
+
+def _by_rank(counts: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
     ranked = running_sums(counts, [*keys, "_column"], ["_value"], ["_n"])
 
     def value_at(rank: Column) -> Column:
@@ -58,8 +90,11 @@ def _by_rank(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], share
         below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
         return F.when(below == above, below).otherwise((1 - part) * below + part * above)
 
-    per_column = ranked.groupBy(*keys, "_column").agg(
+    return ranked.groupBy(*keys, "_column").agg(
         F.when(F.max("_n_total") > 0, F.array(*map(quantile, shares))).alias("_quantiles")
     )
+
+
+def _wide(per_column: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     picks = (F.max(F.when(F.col("_column") == at, F.col("_quantiles"))).alias(name) for at, name in enumerate(columns))
     return per_column.groupBy(*keys).agg(*picks)

@@ -9,6 +9,7 @@ from gaugelake.functions.moments import deviation, moments
 from gaugelake.functions.times import DAY, HOUR, calendar_start, date_text, hour_text, slot_start, utc_date
 from gaugelake.operators.reshape import finite_metrics, melt, per_metric
 from gaugelake.operators.scoring import trips
+from gaugelake.runtime import checkpoint
 from gaugelake.schemas import CALENDAR, METRIC_NAMES, METRICS
 
 
@@ -43,7 +44,10 @@ def _counts() -> list[Column]:
 
 def anomalies_over_time(flagged: DataFrame) -> DataFrame:
     """Readings and anomalies per UTC hour and per UTC day. Days are summed from the hours."""
-    hourly = flagged.groupBy(slot_start("event_time", HOUR).alias("hour_start")).agg(*_counts())
+    return _with_days(flagged.groupBy(slot_start("event_time", HOUR).alias("hour_start")).agg(*_counts()))
+
+
+def _with_days(hourly: DataFrame) -> DataFrame:
     periods = F.array(
         F.struct(F.lit("hour").alias("grain"), F.col("hour_start").alias("period_start")),
         F.struct(F.lit("day").alias("grain"), slot_start("hour_start", DAY).alias("period_start")),
@@ -83,6 +87,25 @@ def summary_statistics(readings: DataFrame) -> DataFrame:
     return melt(wide, [], lambda metric: {"stats": F.col(metric.name)}).select("metric", "stats.*")
 
 
+def dashboard_datasets(flagged: DataFrame) -> dict[str, DataFrame]:
+    """The results of the four functions above by their names, from one aggregation over grouping sets."""
+    keys = ("hour_start", "device_id", "location")
+    level = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys), F.lit("all")).alias("level")
+    rows = finite_metrics(flagged).withColumn("hour_start", slot_start("event_time", HOUR))
+    cube = checkpoint(
+        rows.groupingSets([*([key] for key in keys), []], *keys).agg(level, *_counts(), *per_metric(_describe))
+    )
+    hours, devices, locations, overall = (cube.where(F.col("level") == name) for name in (*keys, "all"))
+    means = (F.col(name)["mean_value"].alias(f"avg_{name}") for name in METRIC_NAMES)
+    statistics = melt(overall.agg(*per_metric(F.first)), [], lambda metric: {"stats": F.col(metric.name)})
+    return {
+        "anomalies_over_time": _with_days(hours),
+        "anomalies_by_device": devices.where(F.col("anomaly_count") > 0).select("device_id", "anomaly_count"),
+        "metric_means_by_location": locations.select("location", "reading_count", *means),
+        "summary_statistics": statistics.select("metric", "stats.*").fillna(0, ["value_count"]),
+    }
+
+
 def device_hourly_rollup(readings: DataFrame) -> DataFrame:
     """Per device, hour and metric: the statistics a chart needs to show a long range without hiding spikes."""
 

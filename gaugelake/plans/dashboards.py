@@ -45,15 +45,8 @@ def dataset(lake: Lake, name: str) -> Table:
 
 
 def refresh_dashboards(lake: Lake, readings: DataFrame, threshold: float = THRESHOLD) -> None:
-    """Replace all four datasets. ``readings`` fixes its files when it is created, so they show one state."""
-    flagged = flag(readings, threshold)
-    datasets = {
-        "anomalies_over_time": reports.anomalies_over_time(flagged),
-        "anomalies_by_device": reports.anomalies_by_device(flagged.where("is_anomaly")),
-        "metric_means_by_location": reports.metric_means_by_location(readings),
-        "summary_statistics": reports.summary_statistics(readings),
-    }
-    for name, rows in datasets.items():
+    """Replace all four datasets in two scans, one for the baselines and one for everything else."""
+    for name, rows in reports.dashboard_datasets(flag(readings, threshold)).items():
         dataset(lake, name).overwrite(rows)
 
 

@@ -13,7 +13,7 @@ from gaugelake.models.faults import FaultClassifier
 from gaugelake.models.quality import match_reviews, quality
 from gaugelake.operators.quantiles import hourly_medians
 from gaugelake.queries.extracts import extract, history
-from gaugelake.runtime import checkpoint, scratch_folder
+from gaugelake.runtime import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def _split(rows: DataFrame, at: datetime) -> tuple[DataFrame, DataFrame]:
 def fault_classifier(spark: SparkSession, folder: str, hold_out_from: datetime = HOLD_OUT_FROM) -> DataFrame:
     """Train and save a fault classifier on earlier reviews, score the later ones and log how well it does on them."""
     earlier, later = _split(extract(spark, folder, "reviewed_readings"), hold_out_from)
-    classifier, path = FaultClassifier.train(earlier, history(spark, folder)), scratch_folder(spark, "fault-classifier")
+    classifier, path = FaultClassifier.train(earlier, history(spark, folder)), output_folder(spark, "fault-classifier")
     classifier.save(path)
     predicted = checkpoint(classifier.predict(later).select("review_id", "is_fault", "fault_score", "predicted_fault"))
     log.info("fault classifier saved in %s; on later verdicts: %s", path, quality(predicted, "fault_score"))
@@ -37,11 +37,12 @@ def fault_classifier(spark: SparkSession, folder: str, hold_out_from: datetime =
 
 def unsupervised_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every reading by how unusual it is for its device, without labels, and log how well that ranks faults."""
-    readings = history(spark, folder)
-    scored = normal.outlier_scores(readings, normal.fit(readings)).drop("is_outlier")
-    reviewed = match_reviews(scored, extract(spark, folder, "reviewed_readings"), "outlier_score")
+    readings, reviews = history(spark, folder), extract(spark, folder, "reviewed_readings")
+    model = normal.fit(readings)
+    # A review holds a copy of its reading, so the history need not be scored for this.
+    reviewed = match_reviews(normal.outlier_scores(reviews, model), reviews, "outlier_score")
     log.info("outlier scores against the verdicts: %s", quality(reviewed, "outlier_score"))
-    return scored
+    return normal.outlier_scores(readings, model).drop("is_outlier")
 
 
 def device_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from gaugelake.operators import cleaning, health, reports, scoring
+from gaugelake.models import imputation, normal
+from gaugelake.operators import cleaning, detectors, health, quality, reports, scoring, shifts
+from gaugelake.plans import dashboards
 from gaugelake.queries.extracts import history, raw_readings
 from gaugelake.schemas import READING
 
@@ -45,3 +48,36 @@ def test_a_devices_series_is_only_ever_shuffled_in_parts(spark, small_folder, pl
     shuffles = [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)]
     assert shuffles and all(keys - {"device_id", "metric"} for keys in shuffles)
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("chart", [shifts.ewma_chart, shifts.cusum_alarms])
+def test_control_charts_run_inside_the_jvm(spark, small_folder, plan_of, chart):
+    assert "Python" not in plan_of(chart(history(spark, small_folder)))
+
+
+@pytest.mark.parametrize(
+    "job, scans",
+    [
+        (lambda lake, rows: dashboards.refresh_dashboards(lake, rows), 2),
+        (lambda _, rows: detectors.robust(rows).collect(), 2),
+        (lambda _, rows: normal.outlier_scores(rows, normal.fit(rows)).collect(), 3),
+        (lambda lake, rows: imputation.impute_humidity(rows, lake.readings()).collect(), 3),
+        (
+            lambda lake, rows: quality.stage_row_counts(
+                rows.select(*(F.col(name).cast("string") for name in READING)), lake.readings()
+            )
+            .collect(), 2
+        ),
+    ],
+    ids=["dashboards", "robust scores", "outlier scores", "imputation", "stage counts"],
+)
+def test_a_job_scans_its_input_no_more_often_than_it_must(lake, small_folder, job, scans):
+    stored, read = history(lake.spark, small_folder), lake.spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job(lake, stored.mapInArrow(counted, stored.schema))
+    assert 0 < read.value <= scans * stored.count()
