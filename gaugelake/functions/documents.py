@@ -1,54 +1,94 @@
-"""Reading summary documents, which are JSON arrays of hourly counts and are often broken."""
+"""Reading summary documents, which are JSON arrays of hourly counts and are often broken.
+
+Spark's JSON parser takes repeated fields in any session, but gives ``7`` and ``"7"`` as the same text.
+So every string of a document, field names too, gets a mark first. Values are then handled as text,
+whose first character tells their type.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugelake.functions.parsing import parse_number
+from gaugelake.functions.parsing import NUMBER, parse_number
+from gaugelake.schemas import CALENDAR
 
-_END = "end of document 5f0c9a"
+_STRING, _MARK = r'"((?:[^"\\]++|\\.)*+)"', "s"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FIELDS = ", ".join(f"{_MARK}{name} string" for name in (*CALENDAR, "anomaly_count"))
+_SPACE = r"[ \t\r\n]*+"
+# No string of a marked document can equal this.
+_END = "end"
 
 
-def parse_document(body: Column) -> Column:
-    """The document as a variant, or null unless the whole body is one valid JSON value.
+def is_blank_document(body: Column) -> Column:
+    return body.rlike(rf"\A{_SPACE}\z")
 
-    Spark's parser stops after the first value and would accept ``[1] junk``. Parsing the body as
-    the first item of an array whose second item is a known marker makes it read to the end.
-    """
 
-    def first_if_complete(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant"))
+def parse_items(body: Column) -> Column:
+    """The text of an array's items, or of any other value as the only item; null unless the body is one JSON value.
+
+    Spark's parser stops after the first value and would accept ``[1] junk``. Parsing with a known
+    item added at the very end makes it read everything.
+    """
+    is_array = body.rlike(rf"\A{_SPACE}\[")
+    marked = F.regexp_replace(body, _STRING, f'"{_MARK}$1"')
+    closed = (
+        F.when(body.rlike(rf"\A{_SPACE}\[{_SPACE}\]{_SPACE}\z"), f'["{_END}"]')
+        .when(is_array, F.regexp_replace(marked, rf"\]{_SPACE}\z", f',"{_END}"]'))
+        .otherwise(F.concat(F.lit("["), marked, F.lit(f',"{_END}"]')))
+    )
+
+    def if_complete(items: Column) -> Column:
+        complete = (F.try_element_at(items, F.lit(-1)) == _END) & (is_array | (F.size(items) == 2))
+        return F.when(complete, F.slice(items, 1, F.size(items) - 1))
 
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
     # Passing the value through a lambda keeps Spark from parsing it once for each use.
-    return F.transform(F.array(wrapped), first_if_complete)[0]
+    return F.transform(F.array(F.from_json(closed, "array<string>", _STRICT)), if_complete)[0]
 
 
-def is_invalid(body: Column, document: Column) -> Column:
+def is_invalid(body: Column, items: Column) -> Column:
     """True for a body that has content but did not parse."""
-    return document.isNull() & body.rlike(r"\S")
+    return items.isNull() & ~is_blank_document(body)
 
 
-def elements(body: Column, document: Column) -> Column:
+def elements(body: Column, items: Column) -> Column:
     """The items of an array, a lone object as the only item, and no items for anything else."""
-    items = F.when(document.isNotNull() & body.rlike(r"\A\s*\{"), F.array(document))
-    return F.coalesce(items, document.try_cast("array<variant>"), F.array().cast("array<variant>"))
+    return F.coalesce(F.when(body.rlike(rf"\A{_SPACE}[\[{{]"), items), F.array().cast("array<string>"))
+
 
+def is_object(element: Column) -> Column:
+    return F.coalesce(element.startswith("{"), F.lit(False))
 
-def integer_field(element: Column, name: str) -> Column:
+
+def fields_of(element: Column) -> Column:
+    """What the functions below read from. Of a repeated field the last counts; anything but an object has none."""
+    return F.from_json(F.when(is_object(element), element), _FIELDS)
+
+
+def integer_field(fields: Column, name: str) -> Column:
     """A field that is a JSON integer and fits an int; ``"7"`` and ``7.0`` are not."""
-    field = F.try_variant_get(element, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(field) == "BIGINT", field.try_cast("int"))
+    text = fields[_MARK + name]
+    return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast("int"))
 
 
-def anomaly_count(element: Column) -> Column:
-    """The element's count: a number or numeric string truncated toward zero, and 0 for anything else."""
-    text = F.try_variant_get(element, "$.anomaly_count", "string")
+def anomaly_count(fields: Column) -> Column:
+    """The count: a number or numeric string truncated toward zero, and 0 for anything else."""
+    value = fields[f"{_MARK}anomaly_count"]
+    text = F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(value)
     whole = F.when(text.rlike(r"\A-?\d+\z"), text.try_cast("bigint"))
     return F.coalesce(whole, parse_number(text).try_cast("bigint"), F.lit(0))
 
 
 def anomaly_total(items: Column) -> Column:
     """The sum of the elements' counts; negative counts subtract."""
-    return F.aggregate(items, F.lit(0).cast("bigint"), lambda total, item: F.try_add(total, anomaly_count(item)))
+    parsed = F.transform(items, fields_of)
+    return F.aggregate(parsed, F.lit(0).cast("bigint"), lambda total, fields: F.try_add(total, anomaly_count(fields)))
+
+
+def has_bad_count(element: Column) -> Column:
+    """Whether an object has a count that is neither a number nor a string that holds one. Null is such a count."""
+    name = f"{_MARK}anomaly_count"
+    # The parser spells a number beyond the range of doubles as an infinity.
+    numeric = fields_of(element)[name].rlike(rf"\A(?:{_MARK}?{NUMBER}|-?Infinity)\z")
+    return F.when(numeric, False).otherwise(F.array_contains(F.json_object_keys(element), name))

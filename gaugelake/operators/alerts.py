@@ -53,7 +53,8 @@ def surges(flagged: DataFrame, trailing_hours: int = 24, threshold: float = THRE
     """A verdict per event hour on whether its share of anomalies is far above that of the hours before it.
 
     A large fleet has anomalies in every hour, so alerting on any at all says nothing. ``surge_score``
-    is the excess over ``expected_count`` in binomial deviations, and 0 where there is no earlier rate.
+    is the excess over ``expected_count`` in binomial deviations, and 0 where there is no earlier reading.
+    The earlier rate gets half an anomaly more, so that a day without any still has a deviation.
     """
     hourly = flagged.groupBy(slot_start("event_time", HOUR).alias("hour_start")).agg(
         F.count("*").alias("readings"), F.count_if("is_anomaly").alias("anomalies")
@@ -66,7 +67,7 @@ def surges(flagged: DataFrame, trailing_hours: int = 24, threshold: float = THRE
         .agg(
             F.sum(F.when(own, F.col("readings"))).alias("reading_count"),
             F.sum(F.when(own, F.col("anomalies"))).alias("anomaly_count"),
-            F.try_divide(*earlier).alias("rate"),
+            ((earlier[0] + 0.5) / (earlier[1] + 1)).alias("rate"),
         )
         .dropna(subset=["reading_count"])
     )

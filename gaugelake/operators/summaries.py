@@ -9,23 +9,48 @@ from gaugelake.functions.documents import (
     anomaly_count,
     anomaly_total,
     elements,
+    fields_of,
+    has_bad_count,
     integer_field,
+    is_blank_document,
     is_invalid,
-    parse_document,
+    is_object,
+    parse_items,
 )
 from gaugelake.functions.times import calendar_start, date_text, hour_text
 from gaugelake.operators.reshape import computed_once
-from gaugelake.schemas import CALENDAR
-
-VERSION = ("version_id", "bucket", "object_key", "written_at")
+from gaugelake.operators.skew import running_max
+from gaugelake.schemas import CALENDAR, VERSION
 
 
 def parse(documents: DataFrame) -> DataFrame:
     """Replace each ``body`` with its ``elements`` and with whether it is ``invalid`` JSON, which has none."""
-    body, document = F.col("body"), F.col("document")
-    parsed = computed_once(documents, document=parse_document(body))
-    columns = {"elements": elements(body, document), "invalid": is_invalid(body, document)}
-    return parsed.withColumns(columns).drop("body", "document")
+    body, items = F.col("body"), F.col("items")
+    parsed = computed_once(documents, items=parse_items(body))
+    return parsed.withColumns(
+        {"elements": elements(body, items), "invalid": is_invalid(body, items)}
+    ).drop("body", "items")
+
+
+def broken_versions(documents: DataFrame) -> DataFrame:
+    """Every broken version with its first ``problem``, and the next sound version of its key as ``mended_by``.
+
+    Time is reversed, so that a running maximum, which splits a key that is rewritten all the time,
+    carries each sound version back to the broken ones before it.
+    """
+    body, items = F.col("body"), F.col("items")
+    problem = (
+        F.when(is_blank_document(body), "blank")
+        .when(items.isNull(), "invalid_json")
+        .when(~F.forall(items, is_object), "bad_shape")
+        .when(F.exists(items, has_bad_count), "bad_count")
+    )
+    judged = computed_once(computed_once(documents, items=parse_items(body)), problem=problem)
+    backwards = {"age": F.bitwise_not(F.unix_micros("written_at")), "number": F.bitwise_not("version_id")}
+    sound = F.when(F.col("problem").isNull(), F.struct(*backwards))
+    versions = judged.select(*VERSION, "problem").withColumns(backwards).withColumn("sound", sound)
+    mended = running_max(versions, ["bucket", "object_key"], list(backwards), "sound").dropna(subset=["problem"])
+    return mended.select(*VERSION, "problem", F.bitwise_not("sound_so_far.number").alias("mended_by"))
 
 
 def totals(documents: DataFrame) -> DataFrame:
@@ -35,8 +60,8 @@ def totals(documents: DataFrame) -> DataFrame:
 
 def listed_hours(parsed: DataFrame) -> DataFrame:
     """One typed row per element of each parsed document, numbered from 1. Hours are not checked here."""
-    element = F.col("element")
-    items = parsed.select("*", F.posexplode("elements").alias("position", "element")).drop("elements", "invalid")
+    element, read = F.col("element"), F.posexplode(F.transform("elements", fields_of)).alias("position", "element")
+    items = parsed.select("*", read).drop("elements", "invalid")
     fields = {name: integer_field(element, name) for name in CALENDAR} | {"anomaly_count": anomaly_count(element)}
     return computed_once(items, element_no=F.col("position") + 1, **fields).drop("position", "element")
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.times import utc_date
 from gaugelake.operators.alerts import decide, first_records, resolve_notices
-from gaugelake.operators.skew import sieve
-from gaugelake.operators.summaries import hour_counts, newest_counts, totals
+from gaugelake.operators.skew import lookup
+from gaugelake.operators.summaries import broken_versions, hour_counts, newest_counts, totals
 from gaugelake.runtime import Measured, checkpoint, measure
-from gaugelake.schemas import BATCH, VERDICT
+from gaugelake.schemas import BATCH, VERDICT, VERSION
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.table import Table
 
@@ -53,19 +53,39 @@ def fleet_summary(lake: Lake) -> Table:
     return lake.table("fleet_summary", FLEET_SUMMARY, BATCH, format="json", options=options)
 
 
-def report_invalid(parsed: DataFrame) -> Measured:
-    """Checkpoint parsed documents and log how many were not valid JSON, naming one of them."""
-    example = F.min(F.when(F.col("invalid"), F.col("version_id")))
-    stored = measure(parsed, invalid=F.count_if("invalid"), example=example)
+def invalid_documents(lake: Lake) -> Table:
+    """Every version that a job met and could not parse. Its total of 0 may hide anomalies."""
+    return lake.table("invalid_documents", VERSION | {"date": "date"}, ["date"])
+
+
+def broken_summaries(lake: Lake) -> Table:
+    """The latest report on broken documents."""
+    return lake.table("broken_summaries", VERSION | {"problem": "string", "mended_by": "bigint"})
+
+
+def report_invalid(lake: Lake, parsed: DataFrame) -> Measured:
+    """Checkpoint parsed documents, and add each that was not valid JSON to :func:`invalid_documents`, once."""
+    dates = F.collect_set(F.when(F.col("invalid"), utc_date("written_at").cast("string")))
+    stored, table = measure(parsed, invalid=F.count_if("invalid"), dates=dates), invalid_documents(lake)
     if stored.facts["invalid"]:
-        log.warning("%(invalid)d documents are not valid JSON, such as version %(example)d", stored.facts)
+        log.warning("%d documents are not valid JSON; %s names them all", stored.facts["invalid"], table.path)
+        table.recover()
+        known = table.read(map(table.folder, stored.facts["dates"])).select("version_id")
+        found = stored.frame.where("invalid").withColumn("date", utc_date("written_at"))
+        table.append(found.join(known, "version_id", "anti"))
     return stored
 
 
+def report_broken(lake: Lake, documents: DataFrame) -> None:
+    """Replace :func:`broken_summaries` with every broken version among ``documents``."""
+    broken_summaries(lake).overwrite(broken_versions(documents))
+
+
 def answer_notices(lake: Lake, notices: DataFrame, documents: DataFrame) -> None:
     """Record a verdict for each notice that has none yet, and an alert for each verdict that calls for one."""
     records = measure(first_records(notices))
-    named = report_invalid(totals(sieve(documents, records, ["bucket", "object_key"])))
+    keys = records.narrowed(records.frame.select("bucket", "object_key").distinct())
+    named = report_invalid(lake, totals(lookup(documents, keys, ["bucket", "object_key"], "semi")))
     verdicts = decide(resolve_notices(records.frame, named.frame)).withColumn("sent_date", utc_date("sent_at"))
     stored = measure(verdicts, failed=F.count_if(F.col("status") == "FAILED"))
     if stored.facts["failed"]:

@@ -21,12 +21,18 @@ def summary_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_json_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per element of every summary document; invalid documents are logged and list nothing."""
-    bodies = extract(spark, folder, "summary_files").select("version_id", "body")
-    parsed = alerting.report_invalid(summaries.parse(bodies))
+    """One typed row per element of every summary document; invalid documents are recorded and list nothing."""
+    parsed = alerting.report_invalid(scratch_lake(spark), summaries.parse(extract(spark, folder, "summary_files")))
     return summaries.listed_hours(parsed.frame).select("version_id", "element_no", *CALENDAR, "anomaly_count")
 
 
+def broken_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every broken summary version to a table, with its problem and the version that mended it, and read it."""
+    lake = scratch_lake(spark)
+    alerting.report_broken(lake, extract(spark, folder, "summary_files"))
+    return alerting.broken_summaries(lake).read()
+
+
 def summary_fetch_hour(spark: SparkSession, folder: str, date: str = FETCH_DATE) -> DataFrame:
     """Every fleet's current summary document for each hour of a date, with the absent ones marked."""
     return summaries.hourly_documents(extract(spark, folder, "summary_files"), date)

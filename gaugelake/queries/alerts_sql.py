@@ -12,6 +12,7 @@ from gaugelake.queries.common_sql import (
     SCORES,
     TOTALS,
     baseline_columns,
+    number,
 )
 
 SUMMARY_ALERT_JOB = f"""
@@ -70,7 +71,7 @@ hours AS (
     FROM scored GROUP BY ALL
 ),
 rated AS (
-    SELECT *, sum(anomaly_count) OVER w / sum(reading_count) OVER w AS rate FROM hours
+    SELECT *, (sum(anomaly_count) OVER w + 0.5) / (sum(reading_count) OVER w + 1) AS rate FROM hours
     WINDOW w AS (ORDER BY hour_start RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING)
 )
 SELECT * EXCLUDE (rate), reading_count * rate AS expected_count,
@@ -78,3 +79,22 @@ SELECT * EXCLUDE (rate), reading_count * rate AS expected_count,
        CASE WHEN surge_score > 3 THEN 'ALERT' ELSE 'OK' END AS status
 FROM rated
 """
+
+_COUNT = "item, '$.anomaly_count'"
+BROKEN_SUMMARY_REPORT = rf"""
+WITH {ELEMENTS},
+judged AS (
+    SELECT version_id, bucket, object_key, written_at,
+           CASE WHEN regexp_full_match(original, '[ \t\r\n]*') THEN 'blank'
+                WHEN NOT valid THEN 'invalid_json'
+                WHEN items IS NULL OR len([1 FOR item IN items IF json_type(item) IS DISTINCT FROM 'OBJECT']) > 0
+                THEN 'bad_shape'
+                WHEN len([1 FOR item IN items IF json_type({_COUNT}) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                          AND {number(f'json_extract_string({_COUNT})')} IS NULL]) > 0 THEN 'bad_count' END AS problem
+    FROM items
+)
+SELECT *, first_value(CASE WHEN problem IS NULL THEN version_id END IGNORE NULLS) OVER later AS mended_by FROM judged
+WINDOW later AS (PARTITION BY bucket, object_key ORDER BY written_at, version_id
+                 ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+QUALIFY problem IS NOT NULL
+"""

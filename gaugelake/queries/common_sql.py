@@ -86,8 +86,8 @@ _FIELDS = r"""list_transform(
 UPLOAD_LINES = rf"""
 numbered AS (
     SELECT upload_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM (SELECT upload_id, list_filter(string_split_regex(body, '\r?\n'), lambda l: l <> '') AS lines
-            FROM bronze_files)
+    FROM (SELECT upload_id, list_filter(string_split_regex(ltrim(body, chr(65279)), '\r?\n'), lambda l: l <> '')
+                 AS lines FROM bronze_files)
 ),
 split AS (SELECT upload_id, line_no, {_FIELDS} AS fields FROM numbered),
 headers AS (SELECT upload_id, fields AS names FROM split WHERE line_no = 1),
@@ -107,8 +107,8 @@ _COUNT = number("json_extract_string(element, '$.anomaly_count')")
 _TRAILING_COMMA = r"""regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), ',\s*[\]}]')"""
 ELEMENTS = f"""
 documents AS (
-    SELECT version_id, bucket, object_key, {utc('written_at')} AS written_at,
-           CASE WHEN json_valid(body) AND NOT {_TRAILING_COMMA} THEN body ELSE 'null' END AS body
+    SELECT version_id, bucket, object_key, {utc('written_at')} AS written_at, body AS original,
+           json_valid(body) AND NOT {_TRAILING_COMMA} AS valid, CASE WHEN valid THEN body ELSE 'null' END AS body
     FROM summary_files
 ),
 items AS (

@@ -59,6 +59,8 @@ LINEAGE = {
     "batch_time": "timestamp",
     "origin": "string",
     "copies": "bigint",
+    # The fields that an upload had besides the six standard ones, as text.
+    "added": "array<struct<name: string, value: string>>",
 }
 
 BASELINE = {name: "double" for metric in METRICS for name in (metric.mean, metric.std)}
@@ -66,13 +68,8 @@ SCORES = {metric.score: "double" for metric in METRICS}
 GOLD = SILVER | BASELINE | SCORES
 
 SUMMARY = {"anomaly_count": "int", "proc_date": "string", "proc_hour": "string"} | BATCH
-DOCUMENT = {
-    "version_id": "bigint",
-    "bucket": "string",
-    "object_key": "string",
-    "written_at": "timestamp",
-    "body": "string",
-}
+VERSION = {"version_id": "bigint", "bucket": "string", "object_key": "string", "written_at": "timestamp"}
+DOCUMENT = VERSION | {"body": "string"}
 NOTICE = {
     "notice_id": "bigint",
     "sent_at": "timestamp",

@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A summary document that repeats a field is still valid JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The legacy INT96 encoding carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.

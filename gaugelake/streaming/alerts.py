@@ -19,12 +19,11 @@ from gaugelake.operators.alerts import (
 from gaugelake.operators.summaries import totals
 from gaugelake.plans.alerting import report_invalid
 from gaugelake.runtime import checkpoint, measure
-from gaugelake.schemas import VERDICT
+from gaugelake.schemas import VERDICT, VERSION
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.table import Table
 from gaugelake.streaming.runner import start_stream
 
-VERSION = {"version_id": "bigint", "bucket": "string", "object_key": "string", "written_at": "timestamp"}
 DATED = {"date": "date"}
 DECISION = VERSION | VERDICT | {"action": "string", "sent_version_id": "bigint"} | DATED
 NOTICE_SLOT = {
@@ -63,7 +62,7 @@ def judge_documents(lake: Lake, documents: DataFrame, every: str | None = None)
 
     def handle(batch: DataFrame, receipt: str) -> None:
         if not table.has(receipt):
-            verdicts = decide(report_invalid(totals(batch)).frame)
+            verdicts = decide(report_invalid(lake, totals(batch)).frame)
             table.append(verdicts.withColumn("date", utc_date("written_at")), [receipt])
 
     return start_stream(lake, "judge_documents", documents, handle, every)
