@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gaugelake.operators import simulation
 from gaugelake.operators.scoring import THRESHOLD
 from gaugelake.plans import corrections, dashboards, gold, hourly, loading, maintenance
 from gaugelake.queries.registry import named_queries
@@ -25,11 +24,12 @@ _BATCH_HOUR = {"type": BatchHour.parse, "metavar": "yyyy-MM-ddTHH"}
 ARGUMENTS = {
     "root": {"help": "the lake's folder or URI"},
     "raw": {"help": "Parquet with the six raw text columns, dt and hour"},
-    "hour": _BATCH_HOUR,
+    "devices": {"nargs": "+", "help": "device ids, compared exactly"},
     "hours": _BATCH_HOUR | {"nargs": "+"},
     "name": {"choices": sorted(named_queries()), "metavar": "name"},
     "folder": {"help": "a folder of Parquet extracts"},
-    "target": {"help": "a new folder for the Parquet files"},
+    "--batch-hour": _BATCH_HOUR | {"help": "raw is a CSV file, or a folder of them, for this batch hour"},
+    "--append-run": {"type": int, "help": "keep gold as a log, and append this run's anomalies to it"},
     "--no-device-folders": {"action": "store_true", "help": "file a new lake's readings by event hour only"},
     "--standard-header": {"action": "store_true", "help": "files are as landed, and fields may hold line breaks"},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "deviations beyond which a value is flagged"},
@@ -37,11 +37,6 @@ ARGUMENTS = {
     "--every": {"help": 'keep running and look again at this interval, such as "1 minute"'},
     "--keep-days": {"type": int, "required": True},
     "--today": {"type": date.fromisoformat, "help": "count back from this date, not from silver's newest"},
-    "--devices": {"type": int, "default": 50},
-    "--per-device": {"type": int, "default": 40},
-    "--spike-rate": {"type": float, "default": 0.03},
-    "--sites": {"nargs": "+", "default": ["north", "east", "south", "west"]},
-    "--seed": {"type": int, "default": 42},
     "--output": {"help": "a new folder for the result as Parquet; without it a few rows are shown"},
 }
 LAKE = ("root", "--no-device-folders")
@@ -82,22 +77,28 @@ def _raw(options: Namespace) -> DataFrame:
     return build_session().read.schema(ddl(BRONZE)).parquet(options.raw)
 
 
-@command(*LAKE, "raw", "--database", "--threshold")
+def _files(options: Namespace) -> DataFrame:
+    return bronze.csv_files(build_session(), [options.raw], options.batch_hour)
+
+
+@command(*LAKE, "raw", "--batch-hour", "--database", "--threshold")
 def run_command(options: Namespace) -> None:
-    """Take raw readings through the whole hourly run and print the verdict."""
-    result = hourly.run_hourly(_lake(options), _raw(options), options.database, options.threshold)
+    """Take raw readings or CSV files through the whole hourly run and print the verdict."""
+    run, source = (hourly.run_uploads, _files) if options.batch_hour else (hourly.run_hourly, _raw)
+    result = run(_lake(options), source(options), options.database, options.threshold)
     print(result.status, result.anomalies)
 
 
-@command(*LAKE, "raw")
+@command(*LAKE, "raw", "--batch-hour")
 def land_command(options: Namespace) -> None:
-    """Write raw readings to bronze as CSV."""
-    loading.land(_lake(options), _raw(options))
+    """Write raw readings to bronze as CSV, or put CSV files there."""
+    land, source = (bronze.land_files, _files) if options.batch_hour else (loading.land, _raw)
+    land(_lake(options), source(options))
 
 
 @command(*LAKE, "hours", "--standard-header")
 def silver_command(options: Namespace) -> None:
-    """Clean bronze batch hours into silver."""
+    """Load what is new or changed in bronze batch hours into silver."""
     read = bronze.read_landed if options.standard_header else bronze.read_uploaded
     loading.run_silver(_lake(options), options.hours, read)
 
@@ -108,10 +109,13 @@ def follow_command(options: Namespace) -> None:
     clean_new_files(_lake(options), options.every).awaitTermination()
 
 
-@command(*LAKE, "--threshold")
+@command(*LAKE, "--threshold", "--append-run")
 def gold_command(options: Namespace) -> None:
-    """Score silver, and replace gold and the summary."""
-    gold.run_gold(_lake(options), options.threshold)
+    """Score silver, replace gold or append to it, and replace the summary."""
+    if options.append_run is None:
+        gold.run_gold(_lake(options), options.threshold)
+    else:
+        gold.append_gold(_lake(options), options.append_run, options.threshold)
 
 
 @command(*LAKE, "--database")
@@ -160,14 +164,17 @@ def archive_command(options: Namespace) -> None:
     maintenance.archive_old_days(_lake(options), options.keep_days, options.today)
 
 
-@command("target", "hour", "--devices", "--per-device", "--spike-rate", "--sites", "--seed")
-def simulate_command(options: Namespace) -> None:
-    """Write one made-up batch of raw readings with spikes and gaps."""
-    fleet = simulation.numbered_fleet(build_session(), options.devices, options.sites)
-    healthy = simulation.synthetic_readings(fleet, options.hour.start, options.per_device, options.seed)
-    spiked = simulation.inject_spikes(healthy, options.spike_rate, options.seed)
-    masked = simulation.mask_missing(spiked, seed=options.seed)
-    simulation.as_raw(masked, options.hour.start).write.parquet(options.target)
+@command(*LAKE, "devices")
+def purge_command(options: Namespace) -> None:
+    """Erase devices from silver, the archive and gold, and correct the summary."""
+    maintenance.purge_devices(_lake(options), options.devices)
+
+
+@command(*LAKE)
+def columns_command(options: Namespace) -> None:
+    """Print the fields that uploads added to silver, with their numbers of values."""
+    for name, values in loading.added_columns(_lake(options)).items():
+        print(name, values)
 
 
 @command()

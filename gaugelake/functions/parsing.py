@@ -54,8 +54,9 @@ def parse_zoned_time(text: Column) -> Column:
 
 
 def text_lines(body: Column) -> Column:
-    """The lines of a text, which may end in LF or CRLF, without the empty ones."""
-    return F.array_remove(F.split(body, r"\r?\n|\r\z"), "")
+    """The lines of a text, which may end in LF or CRLF, without the empty ones. A byte-order mark is no part of it."""
+    unmarked = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
+    return F.array_remove(F.split(unmarked, r"\r?\n|\r\z"), "")
 
 
 def csv_fields(line: Column) -> Column:

@@ -15,26 +15,42 @@ from gaugelake.functions.parsing import csv_fields, csv_value, text_lines
 from gaugelake.functions.times import HOUR, date_text, hour_text, slot_start
 from gaugelake.operators.reshape import computed_once
 from gaugelake.operators.skew import lookup
+from gaugelake.runtime import checkpoint
 from gaugelake.schemas import RAW
 
 LINES_PER_PIECE = 5_000
+PACK_BYTES = 16 * 1024 * 1024
+
+_BATCH_KEY = r"dt=(\d{4}-\d\d-\d\d)/hour=(\d\d)/(.*)"
 
 
 def header_names(header: Column) -> Column:
     return F.transform(csv_fields(header), csv_value)
 
 
-def header_positions(header: Column) -> Column:
-    """Where each of the six raw columns is in a header line, counted from 0; -1 if it is absent."""
+def header_layout(header: Column) -> dict[str, Column]:
+    """The ``positions`` of the six raw columns in a header line, -1 where absent, and its ``other`` named fields."""
     names = header_names(header)
-    return F.array(*((F.array_position(names, name) - 1).cast("int") for name in RAW))
+    numbered = F.transform(names, lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    return {
+        "positions": F.array(*((F.array_position(names, name) - 1).cast("int") for name in RAW)),
+        "other": F.filter(numbered, lambda field: ~field["name"].isin(list(RAW))),
+    }
 
 
 def bind_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The six raw columns from ``line`` and its file's header ``positions``. Absent and empty fields are null."""
-    split = computed_once(lines.select(*keep, "line", "positions"), fields=csv_fields(F.col("line")))
+    """The six raw columns from ``line`` and its file's :func:`header_layout`, and the other fields as ``added``.
+
+    Absent and empty fields are null, and are not listed in ``added``.
+    """
+    split = computed_once(lines.select(*keep, "line", "positions", "other"), fields=csv_fields(F.col("line")))
     values = {name: csv_value(F.get("fields", F.col("positions")[at])) for at, name in enumerate(RAW)}
-    return computed_once(split, **values).select(*keep, *RAW)
+
+    def named(field: Column) -> Column:
+        return F.struct(field["name"].alias("name"), csv_value(F.get("fields", field["at"])).alias("value"))
+
+    added = F.filter(F.transform("other", named), lambda field: field["value"].isNotNull())
+    return computed_once(split, **values).select(*keep, *RAW, F.when(F.size("other") > 0, added).alias("added"))
 
 
 def upload_pieces(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -52,8 +68,8 @@ def upload_pieces(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def upload_rows(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
     """One raw row per data line of each upload's ``body``, with the upload's ``keep`` columns."""
-    headed = computed_once(upload_pieces(uploads, keep), positions=header_positions(F.col("header")))
-    return bind_fields(headed.select(*keep, "positions", F.explode("lines").alias("line")), keep)
+    headed = computed_once(upload_pieces(uploads, keep), **header_layout(F.col("header")))
+    return bind_fields(headed.withColumn("line", F.explode("lines")), keep)
 
 
 def upload_history(uploads: DataFrame) -> DataFrame:
@@ -75,6 +91,32 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
     return with_history(uploads).where(F.col("upload_id") == F.col("last_upload")).select(*uploads.columns)
 
 
+def as_files(uploads: DataFrame) -> DataFrame:
+    """Each upload's ``body`` and file ``name``, with the batch hour its key names, or else that of its arrival."""
+    named = [F.nullif(F.regexp_extract("object_key", _BATCH_KEY, group), F.lit("")) for group in (1, 2, 3)]
+    return uploads.select(
+        F.coalesce(named[0], date_text("landed_at")).alias("dt"),
+        F.coalesce(named[1], hour_text("landed_at")).alias("hour"),
+        F.coalesce(named[2], F.col("object_key")).alias("name"),
+        "body",
+    )
+
+
+def packed(files: DataFrame, pack_bytes: int = PACK_BYTES) -> DataFrame:
+    """The data lines of :func:`as_files` in fewer files: each has one header and batch hour, and about ``pack_bytes``.
+
+    For a backfill, in which a file per upload would leave millions of tiny ones.
+    """
+    kind = ["dt", "hour", "header"]
+    split = computed_once(files, lines=text_lines(F.col("body"))).where(F.size("lines") > 1)
+    data = F.array_join(F.slice("lines", 2, F.size("lines")), "\n")
+    parts = checkpoint(split.select("dt", "hour", F.get("lines", 0).alias("header"), "name", data.alias("data")))
+    sizes = parts.groupBy(*kind).agg(F.ceil(F.sum(F.octet_length("data")) / pack_bytes).alias("packs"))
+    pack = F.format_string("pack-%s-%d.csv", F.md5("header"), F.pmod(F.xxhash64("name"), F.col("packs")))
+    body = F.concat_ws("\n", "header", F.sort_array(F.collect_list("data")))
+    return lookup(parts, sizes, kind).groupBy(*kind, pack.alias("name")).agg(body.alias("body")).drop("header")
+
+
 def audit(uploads: DataFrame) -> DataFrame:
     """One row per upload: how usable its header is, and how many lines are shorter or longer than it."""
     upload = ["upload_id", "object_key", "last_upload"]

@@ -16,12 +16,12 @@ from gaugelake.operators.alerts import decide
 from gaugelake.operators.reports import latest_summaries
 from gaugelake.operators.scoring import THRESHOLD
 from gaugelake.operators.summaries import totals
-from gaugelake.plans.gold import publish_summary, read_summary_document, write_gold
-from gaugelake.plans.loading import land, run_silver
+from gaugelake.plans.gold import publish_summary, read_summary_document, update_gold
+from gaugelake.plans.loading import BronzeReader, land, run_silver
 from gaugelake.schemas import VERDICT
-from gaugelake.sources.bronze import read_landed
+from gaugelake.sources.bronze import land_files, landed_hours, read_landed, read_uploaded
 from gaugelake.sources.catalog import DEFAULT_DATABASE, GOLD_SUMMARY, declare_tables, table_name
-from gaugelake.sources.lake import BatchHour, Lake, batch_hours
+from gaugelake.sources.lake import BatchHour, Lake
 from gaugelake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -63,20 +63,44 @@ def run_hourly(
 ) -> RunResult:
     """Take the batch hours in ``raw`` from raw text to a recorded verdict.
 
-    A failed stage is tried once more and then stops the run. Calling this again with the same batch
-    hours resumes after the last finished stage. Every stage is also safe to repeat on its own, so it
-    does not matter whether a stop came before or after a stage was recorded.
+    A failed stage is tried once more and then stops the run. Calling this again resumes after the
+    last finished stage, and changes nothing if all had finished. An hour that comes with other rows
+    than before replaces them. Every stage is safe to repeat on its own, so it does not matter whether
+    a stop came before or after a stage was recorded.
     """
-    hours = batch_hours(raw)
-    run = _run_name(hours)
+    hours = list(_with_retry("land", lambda: land(lake, raw)))
+    return _run_from_bronze(lake, hours, hours, database, threshold, progress_of)
+
+
+def run_uploads(
+    lake: Lake, files: DataFrame, database: str = DEFAULT_DATABASE, threshold: float = THRESHOLD
+) -> RunResult:
+    """Like :func:`run_hourly` from CSV files, given as ``dt``, ``hour``, ``name`` and ``body``.
+
+    A file replaces only an earlier one of its name. Every batch hour's folder is then compared with
+    what silver holds, so late and changed files are caught up with wherever they lie.
+    """
+    hours = _with_retry("land", lambda: land_files(lake, files))
+    return _run_from_bronze(lake, hours, landed_hours(lake), database, threshold, Progress, read_uploaded)
+
+
+def _run_from_bronze(
+    lake: Lake,
+    hours: Sequence[BatchHour],
+    folders: Sequence[BatchHour],
+    database: str,
+    threshold: float,
+    progress_of: Callable[[Lake, str], Progress],
+    read: BronzeReader = read_landed,
+) -> RunResult:
+    """Landing and loading know from their ledgers what is done. The run is then named after the silver it scores."""
+    _with_retry("silver", lambda: run_silver(lake, folders, read))
+    run = _run_name(hours, f"{max(lake.silver.changes(), default='')} {threshold}")
     progress = progress_of(lake, run)
-    stages = {
-        "land": lambda: land(lake, raw),
-        "silver": lambda: run_silver(lake, hours, read_landed),
-        "gold": lambda: write_gold(lake, threshold),
-        "summary": lambda: publish_summary(lake),
-    }
-    for stage, action in stages.items():
+    progress.record("silver")
+    for stage, action in {
+        "gold": lambda: update_gold(lake, threshold), "summary": lambda: publish_summary(lake)
+    }.items():
         if progress.is_finished(stage):
             log.info("run %s: %s is already finished", run, stage)
             continue
@@ -135,8 +159,8 @@ def layer_counts(lake: Lake) -> DataFrame:
     return rows.toDF("hour_start", *counts).groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def _run_name(hours: Sequence[BatchHour]) -> str:
-    digest = hashlib.sha256(" ".join(map(str, hours)).encode()).hexdigest()[:12]
+def _run_name(hours: Sequence[BatchHour], state: str) -> str:
+    digest = hashlib.sha256(" ".join([*map(str, hours), state]).encode()).hexdigest()[:12]
     return f"{hours[-1] if hours else 'empty'}-{digest}"
 
 

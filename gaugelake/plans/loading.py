@@ -1,29 +1,35 @@
-"""Getting readings into the lake: landing raw rows, cleaning them into silver, and keeping the rejects."""
+"""Getting readings into the lake: landing raw rows, cleaning them into silver, and keeping the rejects.
+
+Silver mirrors the bronze files. Each of its changes notes, per batch hour, which files it then holds,
+and each row names its file. That one ledger serves every loader, batch or stream: a late file is
+added, the rows of a replaced or vanished file are withdrawn, and no unchanged file is read again.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import time_text
 from gaugelake.operators.cleaning import cast_metrics, drop_missing_keys, parse_event_time, rejected, with_calendar
 from gaugelake.operators.quality import cleaning_counts
-from gaugelake.sources.bronze import read_uploaded
-from gaugelake.sources.lake import BatchHour, Lake, batch_hours
+from gaugelake.schemas import BATCH, RAW, SILVER
+from gaugelake.sources.bronze import BronzeFile, landed_files, read_uploaded
+from gaugelake.sources.lake import BatchHour, Lake, batch_hours, in_batch_hours
 from gaugelake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-BronzeReader = Callable[[Lake, Sequence[BatchHour]], DataFrame]
+BronzeReader = Callable[[Lake, Sequence[BronzeFile]], DataFrame]
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The batch hours that a load took, and its row counts before cleaning, after it and as filed."""
+    """The batch hours that a load changed, and its row counts before cleaning, after it and as filed."""
 
     hours: Sequence[BatchHour]
     raw: int = 0
@@ -31,6 +37,49 @@ class LoadReport:
     partitioned: int = 0
 
 
+@dataclass(frozen=True)
+class Revision:
+    """What it takes to bring silver in line with bronze: files to load, and keys to withdraw from some folders."""
+
+    lake: Lake
+    due: list[BronzeFile]
+    withdrawn: list[str]
+    folders: list[str]
+    ledger: dict[BatchHour, list[BronzeFile]]
+
+    @classmethod
+    def of(cls, lake: Lake, hours: Sequence[BatchHour], only: Collection[BronzeFile] | None = None) -> Revision:
+        """Compare the ledger with what the folders of ``hours`` hold now. With ``only``, no other file falls due."""
+        lake.bronze.recover()
+        lake.silver.recover()
+        present = {hour: set() for hour in sorted(hours)}
+        for file in landed_files(lake, list(present)):
+            present[file.batch].add(file)
+        due, withdrawn, folders, ledger = [], [], set(), {}
+        for hour, files in present.items():
+            remarks = lake.silver.remarks(str(hour))
+            loaded = {BronzeFile(*file) for file in remarks[-1].content} if remarks else set()
+            new = {file for file in files - loaded if only is None or file in only}
+            if gone := loaded - files:
+                folders.update(*(remark.folders for remark in remarks))
+            if new or gone:
+                ledger[hour] = sorted(loaded - gone | new)
+                due += sorted(new)
+                withdrawn += [file.key for file in gone]
+        return cls(lake, due, withdrawn, sorted(folders), ledger)
+
+    def stays(self) -> Column:
+        """Whether a row of silver outlasts this revision."""
+        return ~F.coalesce(F.col("object_key").isin(self.withdrawn), F.lit(False))
+
+    def commit(self, rows: DataFrame) -> bool:
+        """Add the due files' cleaned rows, withdraw the others and update the ledger, all in one change."""
+        silver = self.lake.silver
+        if self.folders:
+            rows = silver.read(self.folders).where(self.stays()).unionByName(rows, allowMissingColumns=True)
+        return silver.replace(rows, self.folders, remarks={str(hour): files for hour, files in self.ledger.items()})
+
+
 def batch_receipt(hour: BatchHour) -> str:
     return f"batch-{hour}"
 
@@ -43,9 +92,24 @@ def hours_due(table: Table, hours: Sequence[BatchHour]) -> list[BatchHour]:
     return due
 
 
-def land(lake: Lake, raw: DataFrame) -> None:
-    """Write raw rows, untouched, as CSV under their batch hour. An hour landed before is replaced; others stay."""
-    lake.bronze.replace(raw)
+def land(lake: Lake, raw: DataFrame) -> dict[BatchHour, str]:
+    """Write raw rows, untouched, as CSV under their batch hour, and give a fingerprint of each hour's rows.
+
+    An hour that was landed before is replaced, unless that was with just these rows; others stay.
+    """
+    lake.bronze.recover()
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*RAW))).cast("decimal(38, 0)"))
+    found = raw.groupBy(*BATCH).agg(F.concat_ws("/", F.count("*"), checksum)).collect()
+    fingerprints = dict(sorted((BatchHour(dt, hour), fingerprint) for dt, hour, fingerprint in found))
+
+    def is_landed(hour: BatchHour) -> bool:
+        remarks = lake.bronze.remarks(f"rows-{hour}")
+        return bool(remarks) and remarks[-1].content == fingerprints[hour] and bool(lake.bronze.paths([hour.folder]))
+
+    if due := [hour for hour in fingerprints if not is_landed(hour)]:
+        remarks = {f"rows-{hour}": fingerprints[hour] for hour in due}
+        lake.bronze.replace(in_batch_hours(raw, due), [hour.folder for hour in due], remarks=remarks)
+    return fingerprints
 
 
 def import_history(lake: Lake, readings: DataFrame) -> None:
@@ -54,32 +118,56 @@ def import_history(lake: Lake, readings: DataFrame) -> None:
 
 
 def run_silver(lake: Lake, hours: Sequence[BatchHour], read: BronzeReader = read_uploaded) -> LoadReport:
-    """Clean the bronze files of ``hours`` and append them to silver, filed by event hour.
+    """Make silver hold the cleaned rows of the files that the bronze folders of ``hours`` hold now.
 
-    A batch hour goes in once however often it is asked for, and one without files stays due. The
-    counts are taken during the write, so the files are parsed once.
+    Rows are filed by event hour. The counts are taken during the write, so the files are parsed once.
     """
-    lake.bronze.recover()
-    due = [hour for hour in hours_due(lake.silver, hours) if lake.bronze.paths([hour.folder])]
-    if not due:
-        log.info("silver: nothing to load")
-        return LoadReport(due)
-    raw = read(lake, due)
-    log.info("silver: input schema %s", raw.schema.simpleString())
+    revision = Revision.of(lake, hours)
+    if not revision.due:
+        log.info("silver: no file to load, %d to withdraw", len(revision.withdrawn))
+        if revision.withdrawn:
+            revision.commit(lake.silver.empty())
+        return LoadReport(list(revision.ledger))
+    raw = read(lake, revision.due)
+    log.info("silver: %d files with input schema %s", len(revision.due), raw.select(*RAW).schema.simpleString())
     typed = parse_event_time(raw)
     for device, time in drop_missing_keys(typed).select("device_id", time_text("event_time")).take(5):
         log.info("silver: cleaned row from %s at %s", device, time)
 
     seen = Observation()
     kept = with_calendar(cast_metrics(drop_missing_keys(typed.observe(seen, *cleaning_counts()))))
-    wrote_files = lake.silver.append(kept, [batch_receipt(hour) for hour in due])
+    wrote_files = revision.commit(kept)
     # Spark discards what it observed in a stage that turns out empty, which is when the counts matter most.
     counts = seen.get if wrote_files else typed.agg(*cleaning_counts()).first().asDict()
-    report = LoadReport(due, **counts)
+    report = LoadReport(list(revision.ledger), **counts)
     log.info("silver: %d raw, %d cleaned, %d final rows", report.raw, report.cleaned, report.partitioned)
     return report
 
 
+def added_columns(lake: Lake) -> dict[str, int]:
+    """The fields that uploads had besides the six standard ones, each with its number of values in silver."""
+    names = lake.silver.read().select(F.explode("added.name").alias("name"))
+    counts = dict(sorted(names.groupBy("name").count().collect()))
+    log.info("silver: added columns %s", counts)
+    return counts
+
+
+def evolved_readings(lake: Lake) -> DataFrame:
+    """Silver with a text column for each added field, null in the rows of files that lacked it.
+
+    The files keep these fields in one nested column, so a new one rewrites nothing. A field whose
+    name is taken, whatever the case, is numbered.
+    """
+    taken, columns = set(SILVER), []
+    for name in added_columns(lake):
+        label, number = name, 1
+        while label.lower() in taken:
+            label = f"{name}_{(number := number + 1)}"
+        taken.add(label.lower())
+        columns.append(F.get("added", F.array_position("added.name", name).cast("int") - 1)["value"].alias(label))
+    return lake.silver.read().select(*SILVER, *columns)
+
+
 def quarantine(lake: Lake, raw: DataFrame) -> dict[str, int]:
     """Set aside the rows that cleaning drops, replacing those of the same batch hours; count them per reason."""
     folders = [hour.folder for hour in batch_hours(raw)]

@@ -1,4 +1,4 @@
-"""Keeping silver cheap to scan: removing copies, merging small files and archiving old days."""
+"""Looking after silver: removing copies, merging small files, archiving old days and erasing devices."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gaugelake.operators.cleaning import with_calendar
 from gaugelake.operators.skew import lookup
-from gaugelake.runtime import measure
+from gaugelake.plans.gold import publish_summary
+from gaugelake.runtime import checkpoint, measure
 from gaugelake.schemas import CALENDAR, LINEAGE, READING
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.table import WHOLE_TABLE
@@ -69,13 +70,33 @@ def archive_old_days(lake: Lake, keep_days: int, today: date | None = None) -> l
     """Move all but the last ``keep_days`` calendar days of silver to the archive, and name the days moved.
 
     Days count back from ``today``, by default the newest in silver; pass it if device clocks can run
-    far ahead. The archive is sorted by device and compressed harder. Late rows of a day that was moved
-    before are added to it.
+    far ahead. The folders are renamed, so no row is ever stored twice. Late rows of a day that was
+    moved before are added to it.
     """
     lake.silver.recover()
     days = {date(*map(int, lake.silver.folder_values(folder)[:3])) for folder in lake.silver.folders()}
     old = sorted(day for day in days if (today or max(days)) - day >= timedelta(days=keep_days))
     if old:
-        moved = lake.silver.move_to(lake.archive, [lake.silver.folder(day.year, day.month, day.day) for day in old])
-        log.info("archive: moved %d rows of %d days", moved, len(old))
+        lake.silver.move_to(lake.archive, [lake.silver.folder(day.year, day.month, day.day) for day in old])
+        log.info("archive: moved %d days", len(old))
     return old
+
+
+def purge_devices(lake: Lake, devices: Sequence[str]) -> DataFrame:
+    """Erase devices from silver, the archive and gold, correct the summary, and count silver's erased rows by hour.
+
+    No baseline depends on another device, so gold needs no new scores. Only the hours that hold the
+    devices are rewritten, each checked to keep all its other rows. The old files leave the layers for
+    ``_journal/<layer>/replaced``; expiring them there is what destroys the data for good.
+    """
+    erased, found = F.col("device_id").isin(list(devices)), {}
+    for table in (lake.silver, lake.archive, lake.gold):
+        table.recover()
+        found[table.name] = checkpoint(table.read().where(erased).groupBy(*CALENDAR).agg(F.count("*").alias("rows")))
+        if folders := table.folders_of(found[table.name]):
+            others = table.read(folders).where(~erased)
+            table.replace(others, folders, expected_rows=others.count())
+            log.info("purge: rewrote %d event hours of %s", len(folders), table.name)
+    if not lake.summary.has(receipt := f"after-{max(lake.gold.changes(), default='nothing')}"):
+        publish_summary(lake, receipts=[receipt])
+    return found[lake.silver.name]

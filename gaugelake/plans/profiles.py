@@ -1,0 +1,74 @@
+"""A stored digest of silver: per device and event hour, each metric's moments and extremes.
+
+It is a small fraction of silver's size, and is renewed only for the hours that silver's journal names
+as changed. Baselines follow from the moments, and the extremes tell which hours can hold an anomaly.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gaugelake.functions.moments import MOMENTS, moments, pooled
+from gaugelake.operators.reshape import finite_metrics, per_metric
+from gaugelake.schemas import CALENDAR, METRIC_NAMES
+from gaugelake.sources.lake import Lake
+from gaugelake.sources.table import WHOLE_TABLE, Table
+
+_VALUES = f"struct<{', '.join(f'{name}: double' for name in METRIC_NAMES)}>"
+PROFILE = {
+    "device_id": "string",
+    "readings": "bigint",
+    **dict.fromkeys(METRIC_NAMES, MOMENTS),
+    "extremes": f"array<{_VALUES}>",
+    **CALENDAR,
+}
+
+
+def hour_profiles(lake: Lake) -> Table:
+    """The digest, filed by event date. Its receipts are the changes of silver that it reflects."""
+    return lake.table("hour_profiles", PROFILE, ("year", "month", "day"))
+
+
+def update_profiles(lake: Lake) -> DataFrame:
+    """Bring the digest up to date with silver and give it."""
+    table = hour_profiles(lake)
+    seen = set(table.receipts())
+    unseen = [change for change in lake.silver.changes() if change not in seen]
+    changed = {folder for change in unseen for folder in lake.silver.folders_changed_by(change)} if seen else None
+    if changed is None or WHOLE_TABLE in changed:
+        table.overwrite(_profile(lake.readings()), unseen)
+    elif unseen:
+        days = sorted({_day_of(folder) for folder in changed})
+        outermost = [folder for folder in changed if folder == _day_of(folder) or _day_of(folder) not in changed]
+        kept = table.read(days).where(~in_folders(sorted(changed)))
+        table.replace(kept.unionByName(_profile(read_hours(lake, outermost))), days, unseen)
+    return table.read()
+
+
+def pooled_moments(profiles: DataFrame) -> DataFrame:
+    """Each device's moments over all its hours, as if its readings had been aggregated at once."""
+    pivots = {f"{name}_pivot": F.min(f"{name}.mean").over(Window.partitionBy("device_id")) for name in METRIC_NAMES}
+    totals = (pooled(F.col(name), F.col(f"{name}_pivot")).alias(name) for name in METRIC_NAMES)
+    return profiles.withColumns(pivots).groupBy("device_id").agg(F.sum("readings").alias("readings"), *totals)
+
+
+def read_hours(lake: Lake, folders: list[str]) -> DataFrame:
+    """Some hour or day folders of silver. Their days are listed, and the other hours are pruned unopened."""
+    return lake.readings(sorted({_day_of(folder) for folder in folders})).where(in_folders(folders))
+
+
+def in_folders(folders: list[str]) -> Column:
+    """Whether a row's calendar columns put it in one of these hour or day folders."""
+    day = F.format_string("year=%d/month=%d/day=%d", "year", "month", "day")
+    return day.isin(folders) | F.concat(day, F.lit("/hour="), "hour").isin(folders)
+
+
+def _day_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:3])
+
+
+def _profile(readings: DataFrame) -> DataFrame:
+    extremes = F.array(*(F.struct(*per_metric(extreme)) for extreme in (F.min, F.max)))
+    hours = finite_metrics(readings).groupBy("device_id", *CALENDAR)
+    return hours.agg(F.count("*").alias("readings"), *per_metric(moments), extremes.alias("extremes"))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import date_text, hour_text
-from gaugelake.operators import reports, scoring, summaries
-from gaugelake.operators.cleaning import with_calendar
+from gaugelake.operators import reports, scoring, summaries, uploads
+from gaugelake.operators.cleaning import to_silver, with_calendar
 from gaugelake.plans import gold, hourly
-from gaugelake.queries.extracts import history, lake_with_history, raw_readings, scratch_database, scratch_lake
+from gaugelake.queries.extracts import extract, history, lake_with_history, raw_readings, scratch_database, scratch_lake
+from gaugelake.runtime import checkpoint
 from gaugelake.schemas import BASELINE, CALENDAR, GOLD, READING, SCORES, SUMMARY
 from gaugelake.sources import catalog
 
+# The batch date with which the third scoring run begins, and the times of the first two catch-up runs.
+THIRD_RUN_FROM = "2024-03-03"
+CATCH_UP_TIMES = tuple(datetime(2024, 3, 4, hour, 5, tzinfo=timezone.utc) for hour in (4, 8))
+
 
 def gold_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The readings over three deviations from their device's mean, with baselines and scores; nothing is written."""
@@ -46,6 +52,16 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return gold.refresh_gold(lake, raw_readings(spark, folder))
 
 
+def gold_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the history, then the history with each half of the raw readings, and read the log of all three runs."""
+    lake, raw = lake_with_history(spark, folder), raw_readings(spark, folder)
+    gold.append_gold(lake, 1)
+    for run_no, due in enumerate((F.col("dt") < THIRD_RUN_FROM, F.col("dt") >= THIRD_RUN_FROM), 2):
+        lake.silver.append(to_silver(raw.where(due)))
+        gold.append_gold(lake, run_no)
+    return gold.gold_log(lake).read().select("run_no", *READING, *SCORES)
+
+
 def hourly_anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Write the anomaly count of each event hour as one JSON document, and read that document back."""
     lake = scratch_lake(spark)
@@ -93,3 +109,15 @@ def hourly_run_job(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(result.anomalies).cast("bigint").alias("anomalies"),
         F.lit(result.status).alias("status"),
     )
+
+
+def upload_catch_up_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Three runs from CSV files to the verdict, each over the uploads so far; give each run's counts per event hour."""
+    lake, database, log = scratch_lake(spark), scratch_database(), extract(spark, folder, "bronze_files")
+    runs = []
+    for run_no, seen in enumerate([*(log.where(F.col("landed_at") < time) for time in CATCH_UP_TIMES), log], 1):
+        result = hourly.run_uploads(lake, uploads.as_files(uploads.current_uploads(seen)), database)
+        counts = ("hour_start", "silver_rows", F.col("summary_count").alias("anomaly_count"))
+        status = F.lit(result.status).alias("status")
+        runs.append(checkpoint(hourly.layer_counts(lake).select(F.lit(run_no).alias("run_no"), *counts, status)))
+    return reduce(DataFrame.union, runs)

@@ -1,6 +1,17 @@
 """The results of the scoring queries and of the jobs built on them, in DuckDB's SQL."""
 
-from gaugelake.queries.common_sql import COMBINED, HISTORY, READING, SCORED, baseline_columns, each_metric, scored
+from gaugelake.queries.common_sql import (
+    COMBINED,
+    HISTORY,
+    KEPT,
+    READING,
+    SCORED,
+    UPLOADED,
+    baseline_columns,
+    each_metric,
+    scored,
+    utc,
+)
 
 _SCORES = each_metric("{m.score}")
 _PER_HOUR = "strftime(event_time, '%Y-%m-%d') AS proc_date, strftime(event_time, '%H') AS proc_hour"
@@ -54,3 +65,30 @@ WITH {COMBINED}, hours AS (
 )
 SELECT *, (sum(anomaly_count) OVER ())::BIGINT AS anomalies, 'ALERT' AS status FROM hours
 """
+
+GOLD_APPEND_JOB = f"""
+WITH {HISTORY}, {KEPT},
+arrived AS (
+    SELECT {READING}, 1 AS first_run FROM history
+    UNION ALL SELECT {READING}, CASE WHEN dt < '2024-03-03' THEN 2 ELSE 3 END FROM kept
+),
+runs AS MATERIALIZED (SELECT *, unnest(range(first_run, 4))::INT AS run_no FROM arrived)
+SELECT run_no, {READING}, {_SCORES} FROM ({scored('runs', 'run_no, device_id')}) WHERE is_anomaly
+"""
+
+UPLOAD_CATCH_UP_JOB = f"""
+WITH {UPLOADED},
+seen AS (
+    SELECT run_no, max(upload_id) AS upload_id
+    FROM bronze_files
+    JOIN (VALUES (1, '2024-03-04 04:05'), (2, '2024-03-04 08:05'), (3, 'infinity')) AS runs (run_no, time)
+    ON {utc('landed_at')} < time::TIMESTAMP GROUP BY run_no, object_key
+),
+silver AS MATERIALIZED (SELECT * FROM uploaded JOIN seen USING (upload_id)),
+hours AS (
+    SELECT run_no, date_trunc('hour', event_time) AS hour_start, count(*) AS silver_rows,
+           count(*) FILTER (is_anomaly) AS anomaly_count
+    FROM ({scored('silver', 'run_no, device_id')}) GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(anomaly_count) OVER (PARTITION BY run_no) > 0 THEN 'ALERT' ELSE 'OK' END AS status FROM hours
+"""

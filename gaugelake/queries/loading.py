@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugelake.operators import cleaning, quality, uploads
-from gaugelake.plans import loading
+from gaugelake.plans import corrections, loading
 from gaugelake.queries.extracts import extract, history, raw_readings, scratch_lake
-from gaugelake.sources.bronze import file_uploads, landed_hours
+from gaugelake.sources.bronze import land_files, landed_hours
 from gaugelake.sources.lake import in_batch_hours
+from gaugelake.sources.replay import arrivals
 
 
 def bronze_landing_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,11 +24,21 @@ def bronze_landing_job(spark: SparkSession, folder: str) -> DataFrame:
 def silver_job(spark: SparkSession, folder: str) -> DataFrame:
     """File the current version of every upload in bronze, clean all batch hours into silver and read it back."""
     lake = scratch_lake(spark)
-    hours = file_uploads(lake, uploads.current_uploads(extract(spark, folder, "bronze_files")))
-    loading.run_silver(lake, hours)
+    files = uploads.as_files(uploads.current_uploads(extract(spark, folder, "bronze_files")))
+    loading.run_silver(lake, land_files(lake, uploads.packed(files)))
     return lake.readings()
 
 
+def silver_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the current uploads in two rounds, and give each reading with every field that it has beyond the six."""
+    lake, current = scratch_lake(spark), uploads.current_uploads(extract(spark, folder, "bronze_files"))
+    for arrival in arrivals(current, "landed_at"):
+        corrections.load_uploads(lake, arrival)
+    loading.added_columns(lake)
+    fields = F.inline_outer("added").alias("column_name", "value")
+    return lake.silver.read().select("event_time", "device_id", "location", fields)
+
+
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The raw readings that have a time and a device, typed and with their event hour; nothing is written."""
     return cleaning.to_silver(raw_readings(spark, folder))

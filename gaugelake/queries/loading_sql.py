@@ -135,3 +135,17 @@ SELECT device_id, count(*) AS reading_count, count(*) FILTER (ahead > 0) AS ahea
 FROM (SELECT *, date_diff('second', {BATCH_START}, event_time) AS ahead FROM kept)
 GROUP BY device_id HAVING ahead_rows + reset_rows > 0
 """
+
+SILVER_SCHEMA_EVOLUTION = f"""
+WITH {UPLOAD_LINES},
+named AS (
+    SELECT fields[list_position(names, 'event_time')] AS time, fields[list_position(names, 'device_id')] AS device_id,
+           fields[list_position(names, 'location')] AS location,
+           [pair FOR pair IN list_zip(names, fields)
+            IF pair[2] IS NOT NULL AND NOT list_contains(string_split('{READING}', ', '), pair[1])] AS added
+    FROM data_lines WHERE upload_id IN (SELECT max(upload_id) FROM bronze_files GROUP BY object_key)
+),
+listed AS (SELECT *, unnest(CASE WHEN len(added) > 0 THEN added ELSE [NULL] END) AS pair FROM named)
+SELECT {strict_time('time')} AS event_time, device_id, location, pair[1] AS column_name, pair[2] AS value
+FROM listed WHERE event_time IS NOT NULL AND device_id <> ''
+"""

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import batch_start, utc_date
+from gaugelake.functions.times import batch_start, calendar_start, utc_date
 from gaugelake.operators.uploads import with_history
-from gaugelake.plans import baselines, corrections, maintenance
+from gaugelake.plans import baselines, corrections, gold, hourly, maintenance
 from gaugelake.queries.extracts import extract, history, lake_with_history, raw_readings, scratch_lake
 from gaugelake.schemas import READING
 from gaugelake.sources.replay import arrivals
 
 KEEP_DAYS = 3
+PURGED_DEVICES = ("dev-000", "dev-029", "0007")
 RANGE_START = datetime(2024, 2, 29, 21, 30)
 RANGE_END = datetime(2024, 3, 1, 2, 30)
 
@@ -54,6 +56,16 @@ def silver_retention(spark: SparkSession, folder: str, keep_days: int = KEEP_DAY
     )
 
 
+def device_purge_job(spark: SparkSession, folder: str, devices: Sequence[str] = PURGED_DEVICES) -> DataFrame:
+    """Store and score the history, erase some devices twice over, and count per hour what went and what is left."""
+    lake = lake_with_history(spark, folder)
+    gold.run_gold(lake)
+    removed = maintenance.purge_devices(lake, devices)
+    maintenance.purge_devices(lake, devices)
+    erased = removed.select(calendar_start().alias("hour_start"), F.col("rows").alias("removed_rows"))
+    return erased.join(hourly.layer_counts(lake), "hour_start", "full").fillna(0)
+
+
 def silver_time_range_read(
     spark: SparkSession, folder: str, start: datetime = RANGE_START, end: datetime = RANGE_END
 ) -> DataFrame:

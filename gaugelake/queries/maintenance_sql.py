@@ -1,6 +1,6 @@
 """The results of the queries that change or read stored tables, in DuckDB's SQL."""
 
-from gaugelake.queries.common_sql import COMBINED, KEPT, READING, STORED, UPLOADED, deviation, each_metric
+from gaugelake.queries.common_sql import COMBINED, KEPT, READING, SCORED, STORED, UPLOADED, deviation, each_metric
 
 SILVER_DEDUPLICATE = f"WITH {STORED} SELECT {READING}, count(*) AS copies FROM stored GROUP BY ALL"
 
@@ -49,3 +49,11 @@ WITH {COMBINED}
 SELECT device_id, metric, count(value) AS value_count, avg(value) AS mean_value, {deviation('value')} AS std_value
 FROM ({_EVERY_VALUE}) GROUP BY device_id, metric
 """
+
+DEVICE_PURGE_JOB = f"""
+WITH {SCORED}, marked AS (SELECT *, device_id IN ('dev-000', 'dev-029', '0007') AS erased FROM scored)
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) FILTER (erased) AS removed_rows,
+       count(*) FILTER (NOT erased) AS silver_rows, count(*) FILTER (is_anomaly AND NOT erased) AS gold_rows,
+       gold_rows AS summary_count
+FROM marked GROUP BY hour_start
+"""

@@ -1,83 +1,159 @@
-"""Reading the bronze folders, as a batch or as a stream, and filing uploads into them."""
+"""Listing and reading the bronze folders, as a batch or as a stream, and putting CSV files into them."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import date_text, hour_text
+from gaugelake.functions.parsing import text_lines
+from gaugelake.operators.reshape import computed_once
 from gaugelake.operators.skew import lookup
-from gaugelake.operators.uploads import bind_fields, header_positions
+from gaugelake.operators.uploads import bind_fields, header_layout
 from gaugelake.schemas import BATCH, RAW, ddl
 from gaugelake.sources.lake import CSV_OPTIONS, BatchHour, Lake
 
 # Spark skips files a week older than the newest it has seen; a late file must be read however old it is.
 ANY_FILE_AGE = "36500d"
 
-_BATCH_FOLDER = r"dt=(\d{4}-\d\d-\d\d)/hour=(\d\d)/"
-_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+_IN_BRONZE = r"^.*/(dt=\d{4}-\d\d-\d\d/hour=\d\d/.*)"
 
 
-def read_landed(lake: Lake, hours: Sequence[BatchHour]) -> DataFrame:
-    """The six text columns of files with the standard header, such as landing writes. Any other header is an error."""
-    return lake.bronze.read(hour.folder for hour in hours).select(*RAW)
+class BronzeFile(NamedTuple):
+    """A file by its path within the lake. Another file under the same key differs in size or time."""
 
+    key: str
+    size: int
+    modified: int
 
-def read_uploaded(lake: Lake, hours: Sequence[BatchHour]) -> DataFrame:
-    """The six text columns of files with any header, each bound by name. Fields must hold no line breaks.
+    @property
+    def batch(self) -> BatchHour:
+        return BatchHour(*(part.partition("=")[2] for part in self.key.split("/")[1:3]))
 
-    Files are read as lines, so one huge upload is split over many tasks like any other input. A line
-    that repeats its file's header is skipped.
-    """
-    paths = lake.bronze.paths(hour.folder for hour in hours)
-    if not paths:
-        return lake.bronze.empty().select(*RAW)
-    text = lake.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 
-    def lines(source: DataFrame) -> DataFrame:
-        line = F.regexp_replace("value", r"\r\z", "").alias("line")
-        return source.select(F.col("_metadata.file_path").alias("file"), line).where(F.col("line") != "")
+def _key() -> Column:
+    return F.concat(F.lit("bronze/"), F.regexp_extract("_metadata.file_path", _IN_BRONZE, 1))
 
-    openings = lines(text.where(F.col("_metadata.file_block_start") == 0))
-    headers = (
-        openings.withColumn("line_no", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("line", "line_no").alias("header"))
-        .withColumn("positions", header_positions(F.col("header")))
-    )
-    return bind_fields(lookup(lines(text), headers, ["file"]).where(~F.col("line").eqNullSafe(F.col("header"))))
+
+def _file() -> Column:
+    """The fields of :class:`BronzeFile` for each row of a scan."""
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return F.struct(_key().alias("key"), F.col("_metadata.file_size").alias("size"), modified.alias("modified"))
+
+
+def landed_hours(lake: Lake) -> list[BatchHour]:
+    """The batch hours that have a bronze folder, oldest first."""
+    return [BatchHour(*lake.bronze.folder_values(folder)) for folder in lake.bronze.folders()]
+
+
+def landed_files(lake: Lake, hours: Sequence[BatchHour]) -> list[BronzeFile]:
+    """The files that the folders of ``hours`` hold now, empty ones aside. None is opened."""
+    if not lake.bronze.paths(hour.folder for hour in hours):
+        return []
+    return sorted(BronzeFile(*file) for (file,) in _scan(lake, hours, "binaryFile").select(_file()).collect())
+
+
+def read_landed(lake: Lake, files: Sequence[BronzeFile]) -> DataFrame:
+    """The ``object_key`` and six text columns of files with the standard header. Any other header is an error."""
+    return _scan_files(lake, files, "csv", schema=ddl(RAW), **CSV_OPTIONS).select(_key().alias("object_key"), *RAW)
+
+
+def read_uploaded(lake: Lake, files: Sequence[BronzeFile]) -> DataFrame:
+    """Like :func:`read_landed` for files with any header, each bound by name. Fields must hold no line breaks.
+
+    A file that fits one input split is read once, with its header at hand. A larger one is read as
+    lines by many tasks, and only its first split a second time, for the header.
+    """
+    limit = lake.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    small, large = ([file for file in files if (file.size <= limit) is fits] for fits in (True, False))
+    parts = [read(lake, own) for read, own in ((_whole_files, small), (_split_files, large)) if own]
+    return bind_fields(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), ["object_key"])
 
 
 def stream_landed(lake: Lake, max_bytes: int | None = None) -> DataFrame:
-    """The six text columns of every landed file as it appears, in whichever batch hour's folder."""
-    options = CSV_OPTIONS | {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE}
+    """The ``file`` and six text columns of every landed file as it appears, in whichever batch hour's folder."""
+    options = CSV_OPTIONS | {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE, "ignoreMissingFiles": "true"}
     if max_bytes:
         options["maxBytesPerTrigger"] = str(max_bytes)
     lake.bronze.storage.make_folder(lake.bronze.path)
-    return lake.spark.readStream.schema(ddl(RAW)).options(**options).csv(lake.bronze.path)
+    rows = lake.spark.readStream.schema(ddl(RAW)).options(**options).csv(lake.bronze.path)
+    return rows.select(_file().alias("file"), *RAW)
+
+
+def csv_files(spark: SparkSession, paths: Sequence[str], hour: BatchHour) -> DataFrame:
+    """CSV files from anywhere as the rows that :func:`land_files` takes, all for one batch hour."""
+    files = spark.read.text(list(paths), wholetext=True)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("name")
+    return files.select(F.lit(hour.dt).alias("dt"), F.lit(hour.hour).alias("hour"), name, F.col("value").alias("body"))
 
 
-def file_uploads(lake: Lake, uploads: DataFrame) -> list[BatchHour]:
-    """Store each upload's body under the batch hour its key names, or else the one it arrived in.
+def land_files(lake: Lake, files: DataFrame) -> list[BatchHour]:
+    """Store each ``body`` as the file ``name`` of its batch hour, and name those hours.
 
-    Uploads with the same header line are packed into shared files, since a file per upload would
-    leave millions of tiny ones. They replace whatever their hours held. The result is every batch
-    hour that bronze now has.
+    A file replaces only an earlier one of that name, and one that is there already with the same
+    content is not touched. Characters that would hide a file from Spark or break its path are escaped.
     """
-    named = [F.nullif(F.regexp_extract("object_key", _BATCH_FOLDER, group), F.lit("")) for group in (1, 2)]
-    files = uploads.select(
-        "body",
-        F.coalesce(named[0], date_text("landed_at")).alias("dt"),
-        F.coalesce(named[1], hour_text("landed_at")).alias("hour"),
-        F.md5(F.regexp_extract("body", _FIRST_LINE, 1)).alias("header"),
-    )
-    columns = dict.fromkeys(files.columns, "string")
-    lake.table(lake.bronze.name, columns, BATCH, split_by=("header",), format="text", options={}).replace(files)
-    return landed_hours(lake)
+    lake.bronze.recover()
+    name = F.regexp_replace(F.regexp_replace(F.url_encode("name"), r"^\.", "%2E"), "^_", "%5F")
+    files = files.withColumn("name", F.replace(name, F.lit("*"), F.lit("%2A")))
+    offered: dict[BatchHour, dict[str, str]] = defaultdict(dict)
+    for dt, hour, file_name, digest in files.select(*BATCH, "name", F.md5("body")).collect():
+        if offered[BatchHour(dt, hour)].setdefault(file_name, digest) != digest:
+            raise ValueError(f"two different files are named {file_name} in batch hour {dt}T{hour}")
+
+    due = {}
+    for hour, digests in offered.items():
+        present = set(lake.bronze.storage.names(f"{lake.bronze.path}/{hour.folder}"))
+        landed = {key: digest for remark in lake.bronze.remarks(str(hour)) for key, digest in remark.content.items()}
+        if changed := {
+            key: digest for key, digest in digests.items() if key not in present or landed.get(key) != digest
+        }:
+            due[str(hour)] = changed
+    if due:
+        wanted = F.format_string("%sT%s/%s", *BATCH, "name").isin(
+            [f"{hour}/{key}" for hour in due for key in due[hour]]
+        )
+        lake.bronze.put_files(files.where(wanted).dropDuplicates([*BATCH, "name"]), due)
+    return sorted(offered)
+
+
+def _scan(lake: Lake, hours: Sequence[BatchHour], kind: str, **options: str) -> DataFrame:
+    paths = lake.bronze.paths(hour.folder for hour in hours)
+    return lake.spark.read.load(paths, kind, recursiveFileLookup="true", **options)
 
 
-def landed_hours(lake: Lake) -> list[BatchHour]:
-    """The batch hours that have a bronze folder, oldest first."""
-    return [BatchHour(*lake.bronze.folder_values(folder)) for folder in lake.bronze.folders()]
+def _scan_files(lake: Lake, files: Sequence[BronzeFile], kind: str, **options: str) -> DataFrame:
+    """Spark applies a filter on the path while it plans, so the folders' other files are not opened."""
+    folders = _scan(lake, sorted({file.batch for file in files}), kind, **options)
+    return folders.where(_key().isin([file.key for file in files]))
+
+
+def _whole_files(lake: Lake, files: Sequence[BronzeFile]) -> DataFrame:
+    bodies = _scan_files(lake, files, "text", wholetext="true").select(_key().alias("object_key"), "value")
+    split = computed_once(bodies, lines=text_lines(F.col("value")))
+    headed = computed_once(split, **header_layout(F.get("lines", 0)))
+    data = F.explode(F.slice("lines", 2, F.size("lines"))).alias("line")
+    return headed.select("object_key", "positions", "other", data)
+
+
+def _split_files(lake: Lake, files: Sequence[BronzeFile]) -> DataFrame:
+    """A task cannot tell a header from its repeats here, so they all go. Cleaning would drop the repeats anyway."""
+    text = _scan_files(lake, files, "text", lineSep="\n")
+    opening = F.col("_metadata.file_block_start") == 0
+
+    def lines(source: DataFrame) -> DataFrame:
+        line = F.regexp_replace("value", r"\r\z", "").alias("line")
+        return source.select(_key().alias("object_key"), line).where(F.col("line") != "")
+
+    headers = (
+        lines(text.where(opening))
+        .withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("object_key")
+        .agg(F.min_by("line", "line_no").alias("header"))
+        .withColumns(header_layout(F.col("header")))
+    )
+    headed = lookup(lines(text), headers, ["object_key"])
+    return headed.where(F.col("line") != F.col("header")).select("object_key", "positions", "other", "line")

@@ -73,7 +73,9 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, by_device: bool | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        stored = _has_device_folders(Storage(spark, self.root), f"{self.root}/silver", len(CALENDAR))
+        storage = Storage(spark, self.root)
+        layouts = (_has_device_folders(storage, f"{self.root}/{tier}", len(CALENDAR)) for tier in ("silver", "archive"))
+        stored = next((layout for layout in layouts if layout is not None), None)
         if None not in (stored, by_device) and stored != by_device:
             raise ValueError(f"{self.root} was written with by_device={stored}, and layouts cannot be mixed")
         self.by_device = next(choice for choice in (stored, by_device, True) if choice is not None)
@@ -84,13 +86,7 @@ class Lake:
         self.summary = self.table("gold_summary", SUMMARY, BATCH, format="json", options={})
         self.summary_document = self.table("gold_summary_doc", {"value": "string"}, format="text", options={})
         self.baselines = self.moments_table("baselines")
-        self.archive = self.table(
-            "archive",
-            SILVER | LINEAGE,
-            ("year", "month", "day"),
-            sort_by=("device_id", "event_time"),
-            options={"compression": "zstd"},
-        )
+        self.archive = self.hourly_table("archive", SILVER | LINEAGE)
 
     def table(self, name: str, columns: Columns, folders_by: Iterable[str] = (), **layout: Any) -> Table:
         """A table of this lake."""

@@ -4,9 +4,25 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T, R = TypeVar("T"), TypeVar("R")
+
+# A rename or a listing is a round trip to the store, and on an object store a rename is a copy.
+CONCURRENT_CALLS = 16
+
+
+def concurrently(action: Callable[[T], R], items: Sequence[T]) -> list[R]:
+    """The results of independent file system calls, made side by side."""
+    if len(items) < CONCURRENT_CALLS:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        return list(pool.map(action, items))
+
 
 class Storage:
     """The Hadoop file system that holds ``root``. Only names and small control files pass through it."""
@@ -43,15 +59,19 @@ class Storage:
             raise OSError(f"could not move {source} to {target}")
 
     def merge(self, source: str, target: str) -> None:
-        """Move a tree of uniquely named files into another. A folder the target lacks takes one rename."""
-        if not self.exists(target):
-            self.move(source, target)
-            return
-        for name in self.names(source):
-            if "=" in name:
-                self.merge(f"{source}/{name}", f"{target}/{name}")
-            else:
-                self.move(f"{source}/{name}", f"{target}/{name}")
+        """Move a tree of uniquely named files into another, level by level. What the target lacks takes one rename."""
+
+        def step(inner: str) -> list[str]:
+            if not self.exists(target + inner):
+                self.move(source + inner, target + inner)
+                return []
+            if not self._system.getFileStatus(self._path(source + inner)).isDirectory():
+                raise FileExistsError(target + inner)
+            return [f"{inner}/{name}" for name in self.names(source + inner)]
+
+        level = [""]
+        while level:
+            level = [inner for found in concurrently(step, level) for inner in found]
 
     def mark(self, path: str) -> None:
         """Make sure an empty marker file exists."""

@@ -11,19 +11,19 @@ from __future__ import annotations
 
 import json
 import posixpath
-import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.runtime import setting
 from gaugelake.schemas import Columns, ddl
-from gaugelake.sources.storage import Storage
+from gaugelake.sources.storage import Storage, concurrently
 
 WHOLE_TABLE = ""
 
@@ -32,6 +32,13 @@ class UnfinishedChange(RuntimeError):
     """A writer stopped while putting a change in place, so the table's folders are not consistent."""
 
 
+class Remark(NamedTuple):
+    """What a writer noted about a topic along with a change, and the folders that the change wrote to."""
+
+    content: Any
+    folders: list[str]
+
+
 @dataclass(frozen=True)
 class Table:
     """The files under ``root/name``.
@@ -129,29 +136,70 @@ class Table:
         receipts: Sequence[str] = (),
         expected_rows: int | None = None,
         file_number: Column | None = None,
+        remarks: Mapping[str, Any] | None = None,
     ) -> bool:
         """Put ``rows`` in place of ``folders``, by default the folders they fall in; say if any file was written.
 
         ``rows`` may read this table, and columns it lacks read back as null. With ``expected_rows``,
         nothing is replaced unless the new files hold exactly that many. With ``file_number``, a
-        partition gets at most one file per value of it.
+        partition gets at most one file per value of it. The ``remarks`` on each topic take effect with the change.
         """
         self.recover()
         change = self._stage(rows, expected_rows, file_number)
         staged = f"{self.journal}/staged/{change}"
-        wrote_files = bool(self.storage.names(staged))
+        written = self._list_folders(staged) if self.storage.names(staged) else []
         if folders is None:
-            folders = self._list_folders(staged)
-        self._commit(change, self.name, folders, receipts)
-        return wrote_files
+            folders = written if self.folders_by else [WHOLE_TABLE]
+        self._commit(change, folders, receipts=list(receipts), wrote=written, remarks=dict(remarks or {}))
+        return bool(written)
+
+    def put_files(self, files: DataFrame, remarks: Mapping[str, Any]) -> None:
+        """Store each ``body`` as the text file ``name`` in its folder, in place of one that has this name.
+
+        A line break is added to a body that does not end in one.
+        """
+        self.recover()
+        columns = dict.fromkeys((*self.folders_by, "name", "body"), "string")
+        layout = Table(self.spark, self.root, self.name, columns, (*self.folders_by, "name"), format="text", options={})
+        encoded = {"name": F.hex("name"), "body": F.regexp_replace("body", r"\n\z", "")}
+        change = layout._stage(files.withColumns(encoded), None)
+        staged, flat = f"{self.journal}/staged/{change}", _new_change()
+
+        def give_name(folder: str) -> str:
+            parent, _, name = folder.rpartition("/name=")
+            path = f"{parent}/{bytes.fromhex(name).decode()}"
+            (part,) = self.storage.names(f"{staged}/{folder}")
+            self.storage.move(f"{staged}/{folder}/{part}", f"{self.journal}/staged/{flat}/{path}")
+            return path
+
+        if paths := concurrently(give_name, layout._list_folders(staged)):
+            self._commit(flat, paths, wrote=sorted({posixpath.dirname(path) for path in paths}), remarks=dict(remarks))
+
+    def move_to(self, other: Table, folders: Sequence[str]) -> None:
+        """Rename ``folders`` into another table of the same lake and layout. No row is copied."""
+        self.recover()
+        other.recover()
+        self._commit(_new_change(), folders, into=other.name)
 
-    def move_to(self, other: Table, folders: Sequence[str]) -> int:
-        """Rewrite ``folders`` into another table of the same lake and only then take them out; give the row count."""
+    def changes(self) -> list[str]:
+        """The names of all changes made so far, oldest first."""
         self.recover()
-        rows = self.read(folders)
-        count = rows.count()
-        self._commit(other._stage(rows, count), other.name, folders, ())
-        return count
+        return self.storage.names(f"{self.journal}/finished")
+
+    def folders_changed_by(self, change: str) -> list[str]:
+        """The folders that a change wrote to or replaced. One whose note does not tell may have touched any."""
+        note = json.loads(self.storage.read_text(f"{self.journal}/finished/{change}"))
+        return note["replaces"] + note.get("wrote", [WHOLE_TABLE])
+
+    def receipts(self) -> list[str]:
+        """Every receipt for which :meth:`has` is true."""
+        self.recover()
+        return self.storage.names(f"{self.journal}/receipts")
+
+    def remarks(self, topic: str) -> list[Remark]:
+        """What the changes so far noted about a topic, oldest first. Call :meth:`recover` before."""
+        folder = f"{self.journal}/remarks/{topic}"
+        return [Remark(*json.loads(self.storage.read_text(f"{folder}/{name}"))) for name in self.storage.names(folder)]
 
     def has(self, receipt: str) -> bool:
         """Whether a change with this receipt was made. For writers: it finishes an interrupted change first."""
@@ -163,30 +211,38 @@ class Table:
         for change in self.storage.names(f"{self.journal}/pending"):
             self._finish(change, json.loads(self.storage.read_text(f"{self.journal}/pending/{change}")))
 
-    def _commit(self, change: str, into: str, folders: Iterable[str], receipts: Sequence[str]) -> None:
-        replaced = [folder for folder in folders if self.storage.exists(_inside(self.path, folder))]
-        note = {"into": into, "replaces": replaced, "receipts": list(receipts)}
+    def _commit(self, change: str, folders: Iterable[str], **details: Any) -> None:
+        folders = list(folders)
+        exist = concurrently(lambda folder: self.storage.exists(_inside(self.path, folder)), folders)
+        replaced = [folder for folder, exists in zip(folders, exist) if exists]
+        note = {"into": self.name, "replaces": replaced, "wrote": [], "receipts": []} | details
         self.storage.write_text(f"{self.journal}/pending/{change}", json.dumps(note))
         self._finish(change, note)
 
     def _finish(self, change: str, note: Mapping[str, Any]) -> None:
         """Every step checks whether it already happened, so this can be repeated from any point."""
-        staged, target = f"{self.root}/_journal/{note['into']}/staged/{change}", f"{self.root}/{note['into']}"
-        if target != self.path:
-            self.storage.merge(staged, target)
-        for folder in note["replaces"]:
-            aside = _inside(f"{self.journal}/replaced/{change}", folder)
-            if not self.storage.exists(aside):
-                self.storage.move(_inside(self.path, folder), aside)
-        if target == self.path:
-            self.storage.merge(staged, target)
-        for receipt in note["receipts"]:
-            self.storage.mark(f"{self.journal}/receipts/{receipt}")
+
+        def take_out(folder: str) -> None:
+            source, aside = _inside(self.path, folder), _inside(f"{self.journal}/replaced/{change}", folder)
+            if note["into"] != self.name and self.storage.exists(source):
+                self.storage.merge(source, _inside(f"{self.root}/{note['into']}", folder))
+            if self.storage.exists(source) and not self.storage.exists(aside):
+                self.storage.move(source, aside)
+
+        def keep(topic: str) -> None:
+            if not self.storage.exists(path := f"{self.journal}/remarks/{topic}/{change}"):
+                self.storage.write_text(path, json.dumps([note["remarks"][topic], note["wrote"]]))
+
+        concurrently(take_out, note["replaces"])
+        if self.storage.exists(staged := f"{self.journal}/staged/{change}"):
+            self.storage.merge(staged, self.path)
+        concurrently(keep, list(note.get("remarks", ())))
+        concurrently(lambda receipt: self.storage.mark(f"{self.journal}/receipts/{receipt}"), note["receipts"])
         self.storage.move(f"{self.journal}/pending/{change}", f"{self.journal}/finished/{change}")
 
     def _stage(self, rows: DataFrame, expected_rows: int | None, file_number: Column | None = None) -> str:
         """Write few, well-sized files: a rebalance gathers each partition but splits those that are too big."""
-        change = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
+        change = _new_change()
         staged = f"{self.journal}/staged/{change}"
         present = set(rows.columns)
         declared = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items() if name in present]
@@ -225,5 +281,9 @@ class Table:
         return found
 
 
+def _new_change() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex}"
+
+
 def _inside(base: str, folder: str) -> str:
     return f"{base}/{folder}" if folder else base

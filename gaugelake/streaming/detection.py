@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugelake.functions.times import utc_date
 from gaugelake.operators.cleaning import clean, to_silver
 from gaugelake.operators.detectors import score_by_batch
-from gaugelake.operators.scoring import THRESHOLD, anomalies, as_baselines, is_anomalous, score
+from gaugelake.operators.scoring import THRESHOLD, anomalies, as_baselines, is_anomalous
 from gaugelake.plans.baselines import fold_in
+from gaugelake.plans.gold import update_gold
 from gaugelake.runtime import checkpoint, measure
 from gaugelake.schemas import BATCH, READING, SCORES
 from gaugelake.sources.lake import Lake
@@ -69,19 +70,11 @@ def keep_gold_current(
 ) -> StreamingQuery:
     """Append each batch to silver and bring gold back in line with scoring all of silver at once.
 
-    The stream must be silver's only source. Baselines are folded forward instead of recomputed, so a
-    batch costs one scan of silver, without a shuffle, to find what the moved baselines add or withdraw.
+    See :func:`update_gold` for what is read again and what is not.
     """
-    baselines = lake.moments_table("gold_baselines")
 
     def handle(batch: DataFrame, receipt: str) -> None:
-        if lake.gold.has(receipt):
-            return
-        kept = checkpoint(batch)
-        lake.silver.append_once(kept, receipt)
-        if not baselines.has(receipt):
-            fold_in(baselines, kept, [receipt])
-        scored = score(lake.readings(), as_baselines(baselines.read()), own_history=True)
-        lake.gold.overwrite(scored.where(is_anomalous(threshold)), [receipt])
+        lake.silver.append_once(batch, receipt)
+        update_gold(lake, threshold)
 
     return start_stream(lake, "keep_gold_current", to_silver(raw), handle, every)

@@ -27,12 +27,14 @@ def start_stream(
 
     After a stop, Spark offers the last batch again with the same receipt, which lets each table
     skip a change it already has. The stream's checkpoint lies in the lake, beside those receipts.
+    A receipt names the checkpoint's query, so batches numbered anew after a reset are not taken for done.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spark turns adaptive execution off for stateful streams; the batch work after them still wants it.
         with setting(batch.sparkSession, ADAPTIVE, lake.spark.conf.get(ADAPTIVE)):
-            handle(batch, f"{name}-{number}")
+            handle(batch, f"{name}-{query_id}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{lake.root}/_checkpoints/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}

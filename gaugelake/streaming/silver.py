@@ -6,23 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugelake.operators.cleaning import clean, to_silver, with_calendar
+from gaugelake.operators.cleaning import clean, with_calendar
 from gaugelake.operators.skew import sieve
+from gaugelake.plans.loading import Revision
 from gaugelake.runtime import measure
 from gaugelake.schemas import INSTANT, READING
-from gaugelake.sources.bronze import stream_landed
+from gaugelake.sources.bronze import BronzeFile, stream_landed
 from gaugelake.sources.lake import Lake
 from gaugelake.streaming.runner import start_stream
 
 
 def clean_new_files(lake: Lake, every: str | None = None, max_bytes: int | None = None) -> StreamingQuery:
-    """Append each landed file to silver once, even one that turns up in an earlier batch hour's folder.
+    """Load each landed file into silver once, even one that turns up in an earlier batch hour's folder.
 
-    Files are told apart by name, so deliver more rows by appending to bronze; an hour that is landed
-    again counts as new files. ``max_bytes`` cuts a backlog into micro-batches of about that size.
+    The batch jobs' ledger decides, so a file that they loaded is skipped, and the rows of an hour
+    that is landed again are replaced. A stream sees only new names: a file rewritten in place takes
+    a batch load. ``max_bytes`` cuts a backlog into micro-batches of about that size.
     """
-    cleaned = to_silver(stream_landed(lake, max_bytes))
-    return start_stream(lake, "clean_new_files", cleaned, lake.silver.append_once, every)
+
+    def handle(batch: DataFrame, _: str) -> None:
+        arrived = measure(batch, files=F.collect_set("file"))
+        files = {BronzeFile(*file) for file in arrived.facts["files"]}
+        revision = Revision.of(lake, list({file.batch for file in files}), only=files)
+        if revision.ledger:
+            rows = with_calendar(clean(arrived.frame)).withColumn("object_key", F.col("file.key"))
+            revision.commit(rows.where(F.col("object_key").isin([file.key for file in revision.due])))
+
+    return start_stream(lake, "clean_new_files", stream_landed(lake, max_bytes), handle, every)
 
 
 def append_distinct(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -5,24 +5,38 @@ from __future__ import annotations
 from gaugelake import Lake
 from gaugelake.cli import main
 from gaugelake.queries.registry import named_queries
+from gaugelake.schemas import RAW
+from tests.samples import as_text, csv_text, raw, series
 
+ROWS = [row for device in range(5) for row in series(f"dev-{device}", [20.0] * 39 + [80.0])]
 
-def test_a_simulated_batch_goes_through_every_stage(spark, tmp_path, capsys):
+
+def test_a_batch_goes_through_every_stage(spark, tmp_path, capsys):
     root, batch = str(tmp_path / "lake"), str(tmp_path / "batch")
-    main(["simulate", batch, "2024-03-01T00", "--devices", "5"])
+    raw(spark, "2024-03-01T00", ROWS).write.parquet(batch)
     steps = [["land", root, batch], ["silver", root, "2024-03-01T00"], ["gold", root], ["dashboards", root]]
     for command in [*steps, ["compact", root]]:
         main(command)
     lake = Lake(spark, root)
-    anomalies = lake.gold.read().count()
-    assert lake.readings().count() == 200 and anomalies > 0
+    assert (lake.readings().count(), lake.gold.read().count()) == (200, 5)
 
     main(["run", root, batch, "--database", "command_line"])
     main(["catalog", root, "--database", "command_line"])
-    assert capsys.readouterr().out == f"ALERT {anomalies}\n2024-02-29 23 {anomalies}\n"
+    assert capsys.readouterr().out == "ALERT 5\n2024-02-29 23 5\n"
+    main(["follow", root])
     assert lake.readings().count() == 200
 
 
+def test_a_csv_file_goes_through_the_run_and_a_device_is_purged(spark, tmp_path, capsys):
+    root, file = str(tmp_path / "lake"), tmp_path / "hour one.csv"
+    file.write_text(csv_text([*RAW, "battery"], map(as_text, ROWS)))
+    main(["run", root, str(file), "--batch-hour", "2024-03-01T00", "--database", "from_csv"])
+    main(["columns", root])
+    assert capsys.readouterr().out == "ALERT 5\nbattery 200\n"
+    main(["purge", root, "dev-0", "dev-1"])
+    assert Lake(spark, root).summary.read().first().anomaly_count == 3
+
+
 def test_a_named_query_is_listed_and_can_be_written(spark, odd_folder, tmp_path, capsys):
     main(["queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

@@ -108,7 +108,7 @@ def test_a_large_upload_is_read_in_splits_by_its_own_header(lake):
     folder.mkdir(parents=True)
     (folder / "reversed.csv").write_bytes(("﻿" + csv_text(list(RAW)[::-1], rows, "\r\n")).encode())
     with setting(lake.spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        read = bronze.read_uploaded(lake, [BatchHour.parse(FIRST)])
+        read = bronze.read_uploaded(lake, bronze.landed_files(lake, [BatchHour.parse(FIRST)])).select(*RAW)
         assert read.select(F.spark_partition_id()).distinct().count() > 3
         assert_same_rows(read, rows)
 
@@ -134,7 +134,7 @@ def test_a_withdrawn_anomaly_leaves_gold_and_both_summaries(lake):
     assert lake.readings().count() == 12
 
 
-@pytest.mark.parametrize("place", ["/silver/", "_runs/", "receipts/batch", "_journal/gold_summary/finished"])
+@pytest.mark.parametrize("place", ["/silver/", "_runs/", "silver/remarks", "_journal/gold_summary/finished"])
 def test_a_stopped_hourly_run_resumes_without_losing_or_doubling(lake, place):
     loading.import_history(lake, readings(lake.spark, SPIKED[:5]))
     rows, names = raw(lake.spark, FIRST, SPIKED[5:] + series("dev-001", [1.0], 60)), database()
@@ -152,9 +152,9 @@ def test_hourly_runs_retry_a_stage_once_and_repeat_without_effect(lake, monkeypa
     def flaky(*arguments):
         if failures:
             raise failures.pop()
-        return gold.write_gold(*arguments)
+        return gold.update_gold(*arguments)
 
-    monkeypatch.setattr(hourly, "write_gold", flaky)
+    monkeypatch.setattr(hourly, "update_gold", flaky)
     rows, names = raw(lake.spark, "2024-02-29T23", SPIKED), database()
     first = hourly.run_hourly(lake, rows, names)
     assert first.fetched == {BatchHour("2024-02-29", "23"): 1} and not failures

@@ -61,7 +61,9 @@ def test_a_long_upload_is_parsed_in_pieces_without_losing_a_line(spark, monkeypa
     bodies = [(size, "key", None, csv_text(list(RAW)[::-1], own)) for size, own in rows.items()]
     files = frame(spark, EXTRACTS["bronze_files"], bodies)
     assert uploads.upload_pieces(files, ["upload_id"]).count() == 1 + 1 + 2 + 6
-    assert_same_rows(uploads.upload_rows(files), [(size, *row) for size, own in rows.items() for row in own])
+    assert_same_rows(
+        uploads.upload_rows(files).drop("added"), [(size, *row) for size, own in rows.items() for row in own]
+    )
     assert_same_rows(uploads.audit(files), [(size, "key", "compatible", size, 0, 0, size < 23) for size in rows])
 
 

@@ -53,13 +53,18 @@ def test_a_change_stopped_at_any_step_is_made_exactly_once(lake, kind):
 
 
 def test_a_move_stopped_at_any_step_leaves_each_row_in_one_table(lake):
-    for step in range(6):
+    for step in count():
         source, target = filled(lake, f"from-{step}"), filled(lake, f"to-{step}")
-        with pytest.raises(Stopped), stop_at(step):
+        try:
+            with stop_at(step):
+                source.move_to(target, ["part=01", "part=02"])
+        except Stopped:
             source.move_to(target, ["part=01", "part=02"])
-        source.move_to(target, ["part=01", "part=02"])
-        assert_same_rows(source.read(), OLD[2:])
-        assert_same_rows(target.read(), OLD + OLD[:2])
+            assert_same_rows(source.read(), OLD[2:])
+            assert_same_rows(target.read(), OLD + OLD[:2])
+        else:
+            assert step >= 6
+            break
 
 
 def test_a_half_changed_table_refuses_to_be_read(lake):
