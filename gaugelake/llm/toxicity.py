@@ -31,6 +31,8 @@ _CLAUSE_ENDS = bytes(byte in b".!?;\n" for byte in range(256))
 # A term's key leaves this many bits free for the number of a text within its piece.
 _TEXT_BITS = np.uint64(16)
 _CANDIDATES = 20_000
+# A term is learned only if it explains this many toxic texts more than clean ones.
+_LEAST_GAIN = 2.5
 _VERDICT = "score double, clauses array<struct<reading: string, weight: double, text: string>>"
 
 
@@ -54,7 +56,7 @@ class ToxicityModel:
     weights: tuple[float, ...] = PRIOR
 
     def clauses(self, words: Words) -> Iterator[tuple[int, Tag, float, int, int]]:
-        """Each matched clause: its text, reading and weight, and its first and last word."""
+        """Each matched clause: its text, reading and weight, and its first and last word. Attacks add up."""
         keys, known = _term_keys(words), np.array(list(self.lexicon), np.int64)
         entry = positions(keys.ravel(), known).reshape(keys.shape)
         # The whole word decides before any stem, and a longer stem before a shorter one.
@@ -70,7 +72,7 @@ class ToxicityModel:
         opens = np.union1d(np.searchsorted(words.starts, stops), np.append(np.flatnonzero(tags == Tag.END) + 1, 0))
         clause = np.searchsorted(opens, triggers, "right") - 1
         firsts, grammar = run_starts(clause), clause_grammar()
-        for at, strength in zip(clause[firsts], np.maximum.reduceat(strengths[entry[triggers]], firsts)):
+        for at, strength in zip(clause[firsts], np.add.reduceat(strengths[entry[triggers]], firsts)):
             start, end = opens[at], opens[at + 1] - (tags[opens[at + 1] - 1] == Tag.END)
             reading, weight = grammar.read(tags[start:end].tolist())
             if reading != Tag.OTHER:
@@ -125,17 +127,19 @@ def fit_toxicity(
 
     toxic, clean = F.col("toxic"), F.col("clean")
     candidates = (
-        sample.mapInArrow(_count_terms, "term bigint, toxic bigint, clean bigint")
+        sample.mapInArrow(_count_terms, "term bigint, toxic double, clean double")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic >= 3) & (toxic > clean))
+        .where(toxic - clean >= _LEAST_GAIN)
         .orderBy(F.desc(toxic - clean), "term")
         .limit(_CANDIDATES)
     )
     slurs = [key for key, (tag, _) in model.lexicon.items() if tag == Tag.SLUR]
     terms = np.array(slurs + [row.term for row in candidates.collect() if row.term not in model.lexicon], np.int64)
     shared = context.broadcast(terms)
-    holds = text_function(lambda texts: _held_terms(texts, shared.value), "array<int>")
+    holds = text_function(
+        lambda texts: _held_terms(texts, shared.value), "array<struct<term: bigint, presence: double>>"
+    )
     held = sample.select("toxic", holds("text").alias("terms")).toArrow()
     learned = {int(terms[at]): (Tag.SLUR, weight) for at, weight in _choose_terms(held, len(slurs), len(terms))}
     model = replace(model, lexicon=model.lexicon | learned)
@@ -166,59 +170,59 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None, text_col
     )
 
 
+def _presences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each term with each text that holds it, by term, and how present it is there: fully from one word in a hundred.
+
+    Abuse is dense, whereas a long clean text holds almost any word once.
+    """
+    words = Words.plain(texts)
+    cells = np.sort((_term_keys(words).view(np.uint64) << _TEXT_BITS | words.owners.view(np.uint64)).ravel())
+    cells = cells[cells >> _TEXT_BITS > 0]
+    starts = run_starts(cells)
+    terms, owners = (cells[starts] >> _TEXT_BITS).view(np.int64), cells[starts].astype(np.uint16)
+    return terms, owners, np.minimum(100 * np.diff(starts, append=len(cells)) / words.counts[owners], 1)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and how many clean texts each term stands."""
     for piece in pieces(batches, "text", 2 << 20):
-        words = Words.plain(piece["text"])
-        cells = np.sort((_term_keys(words).view(np.uint64) << _TEXT_BITS | words.owners.view(np.uint64)).ravel())
-        cells = cells[run_starts(cells)]
-        cells = cells[cells >> _TEXT_BITS > 0]
-        if len(cells):
-            terms = (cells >> _TEXT_BITS).view(np.int64)
-            starts, labels = run_starts(terms), piece["toxic"].to_numpy(zero_copy_only=False)
-            toxic = np.add.reduceat(labels[cells.astype(np.uint16)].astype(np.int64), starts)
-            yield pa.record_batch(
-                {"term": terms[starts], "toxic": toxic, "clean": np.diff(starts, append=len(terms)) - toxic}
-            )
+        terms, owners, presence = _presences(piece["text"])
+        if len(terms):
+            starts, toxic = run_starts(terms), piece["toxic"].to_numpy(zero_copy_only=False)[owners]
+            sums = {
+                name: np.add.reduceat(presence * own, starts) for name, own in (("toxic", toxic), ("clean", ~toxic))
+            }
+            yield pa.record_batch({"term": terms[starts]} | sums)
 
 
-def _held_terms(texts: pa.Array, terms: np.ndarray) -> pa.Array:
-    """Which of ``terms`` each text holds. One that it repeats is listed up to four times."""
-    words = Words.plain(texts)
-    keys = _term_keys(words)
-    found = positions(keys.ravel(), terms).reshape(keys.shape)
-    cells, counts = np.unique(
-        words.owners[np.nonzero(found >= 0)[1]] * len(terms) + found[found >= 0], return_counts=True
-    )
-    text, term = np.divmod(np.repeat(cells, np.minimum(counts, 4)), len(terms))
-    return pa.ListArray.from_arrays(
-        np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), term.astype(np.int32)
-    )
+def _held_terms(texts: pa.Array, wanted: np.ndarray) -> pa.Array:
+    """For each text, the wanted terms that it holds, by their position, with their presence."""
+    terms, owners, presence = _presences(texts)
+    term = positions(terms, wanted).astype(np.int64)
+    held = np.flatnonzero(term >= 0)
+    held = held[np.argsort(owners[held], kind="stable")]
+    entries = pa.StructArray.from_arrays([term[held], presence[held]], ["term", "presence"])
+    return pa.ListArray.from_arrays(np.searchsorted(owners[held], np.arange(len(texts) + 1)).astype(np.int32), entries)
 
 
 def _choose_terms(held: pa.Table, given: int, count: int) -> Iterator[tuple[int, float]]:
-    """Greedily, the terms that explain most toxic texts not yet explained, each with its precision as its weight.
+    """Greedily, the terms that explain most of what is unexplained in toxic texts, with their precision as weight.
 
     The first ``given`` terms are in the lexicon already. Explaining away keeps out the rare words
     that merely stand next to a slur in a text which has many near copies.
     """
     lists, labels = held["terms"].combine_chunks(), held["toxic"].to_numpy()
-    text, term = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    first = np.zeros(len(text), bool)
-    first[run_starts(text * count + term)] = True
-    toxic, clean = (np.bincount(term[first & (labels[text] == label)], minlength=count) for label in (True, False))
-    explained = np.zeros(len(labels), bool)
-    explained[text[term < given]] = True
+    text, (term, presence) = lists.value_parent_indices().to_numpy(), map(np.asarray, lists.flatten().flatten())
+    toxic, clean = (np.bincount(term, presence * (labels[text] == label), count) for label in (True, False))
+    unexplained, chosen = labels.astype(float), term < given
     while True:
-        fresh = labels[text] & ~explained[text]
-        text, term, first = text[fresh], term[fresh], first[fresh]
-        # Abuse comes in bursts, so a repeat within a text counts a little too.
-        gain = np.bincount(term, np.where(first, 1.0, 0.4), count) - clean / 2
-        gain[np.bincount(term[first], minlength=count) < 3] = 0
-        if gain[best := int(gain.argmax())] < 3.5:
+        unexplained -= np.bincount(text[chosen], presence[chosen], len(labels))
+        remains = ~chosen & (unexplained[text] > 0)
+        text, term, presence = text[remains], term[remains], presence[remains]
+        gain = np.bincount(term, np.minimum(presence, unexplained[text]), count) - clean
+        if gain[best := int(gain.argmax())] < _LEAST_GAIN:
             return
-        explained[text[term == best]] = True
-        yield best, float(toxic[best] / (toxic[best] + clean[best] + 1))
+        chosen = term == best
+        yield best, float(toxic[best] / (toxic[best] + clean[best] + 0.5))
 
 
 def _fit_weights(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
