@@ -21,6 +21,10 @@ class Carried:
         self._names = {f"_carried_{at}": name for at, name in enumerate(frame.columns)}
         self.frame = frame.select("*", *working.values()).toDF(*self._names, *working)
 
+    def without(self, name: str) -> DataFrame:
+        """The frame less an original column that an output will replace."""
+        return self.frame.drop(*(slot for slot, own in self._names.items() if own.lower() == name.lower()))
+
     def restore(self, frame: DataFrame, **outputs: Column) -> DataFrame:
         """The original columns of a frame derived from this one, followed by ``outputs``."""
         replaced = {name.lower() for name in outputs}

@@ -55,10 +55,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     text = F.col(text_col).cast("string")
     identity = {"id": F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text)), "checksum": F.hash(text)}
     carried = Carried(docs, **identity, text=text.cast("binary"))
-    texts = carried.frame.select(*_ROW, "text")
+    # Both joins below read the same columns, so Spark shuffles the documents once for the two.
+    rows = carried.without(text_col)
 
     minimisers = stored(
-        texts.mapInArrow(partial(_list_minimisers, window=window), f"{_PLACE}, minimiser bigint")
+        rows.select(*_ROW, "text")
+        .mapInArrow(partial(_list_minimisers, window=window), f"{_PLACE}, minimiser bigint")
         .groupBy("minimiser")
         .agg(F.count("*").alias("count"), *(F.min(name).alias(name) for name in (*_ROW, "first")))
         .withColumn("minimiser", F.when(F.col("count") > group_rows(docs.sparkSession) // 16, F.col("minimiser")))
@@ -70,7 +72,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
 
     end = F.col("first") + F.col("windows") + window - 1
     repeats = (
-        texts.join(lonely.hint("shuffle_hash"), _ROW, "left")
+        rows.join(lonely.hint("shuffle_hash"), _ROW, "left")
         .mapInArrow(
             partial(_pack, window=window, crowded=crowded), f"{_PLACE}, windows int, bucket bigint, packed binary"
         )
@@ -83,7 +85,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     cut = F.arrow_udf(
         _cut, "text binary, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
     )
-    result = carried.frame.join(repeats.hint("shuffle_hash"), _ROW, "left")
+    result = rows.join(repeats.hint("shuffle_hash"), _ROW, "left")
     result = result.withColumn("cut", cut.asNondeterministic()("text", "covered"))
     figures = {name: F.col("cut")[name] for name in ("n_words", "n_removed", "removed")}
     return carried.restore(result, **{text_col: F.col("cut.text").cast("string")}, **figures)
