@@ -68,7 +68,7 @@ def run_hourly(
     than before replaces them. Every stage is safe to repeat on its own, so it does not matter whether
     a stop came before or after a stage was recorded.
     """
-    hours = list(_with_retry("land", lambda: land(lake, raw)))
+    hours = _with_retry("land", lambda: land(lake, raw))
     return _run_from_bronze(lake, hours, hours, database, threshold, progress_of)
 
 

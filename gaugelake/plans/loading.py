@@ -8,7 +8,7 @@ added, the rows of a replaced or vanished file are withdrawn, and no unchanged f
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -51,16 +51,29 @@ class Revision:
     def of(cls, lake: Lake, hours: Sequence[BatchHour], only: Collection[BronzeFile] | None = None) -> Revision:
         """Compare the ledger with what the folders of ``hours`` hold now. With ``only``, no other file falls due."""
         lake.bronze.recover()
-        lake.silver.recover()
         present = {hour: set() for hour in sorted(hours)}
         for file in landed_files(lake, list(present)):
             present[file.batch].add(file)
+        return cls._towards(lake, present, only)
+
+    @classmethod
+    def of_rows(cls, lake: Lake, raw: DataFrame) -> Revision:
+        """For rows that bypass bronze. Each batch hour counts as one file, whose key is :func:`batch_key`."""
+        present = {hour: {BronzeFile(f"bronze/{hour.folder}/", *marks)} for hour, marks in _fingerprints(raw).items()}
+        return cls._towards(lake, present, None)
+
+    @classmethod
+    def _towards(
+        cls, lake: Lake, present: Mapping[BatchHour, set[BronzeFile]], only: Collection[BronzeFile] | None
+    ) -> Revision:
+        lake.silver.recover()
         due, withdrawn, folders, ledger = [], [], set(), {}
         for hour, files in present.items():
             remarks = lake.silver.remarks(str(hour))
             loaded = {BronzeFile(*file) for file in remarks[-1].content} if remarks else set()
             new = {file for file in files - loaded if only is None or file in only}
-            if gone := loaded - files:
+            # Rows that bypassed bronze stay until something else is delivered for their hour.
+            if gone := {file for file in loaded - files if files or not file.key.endswith("/")}:
                 folders.update(*(remark.folders for remark in remarks))
             if new or gone:
                 ledger[hour] = sorted(loaded - gone | new)
@@ -80,6 +93,18 @@ class Revision:
         return silver.replace(rows, self.folders, remarks={str(hour): files for hour, files in self.ledger.items()})
 
 
+def batch_key() -> Column:
+    """The ``object_key`` of a raw row that goes to silver without being landed: its batch hour's folder."""
+    return F.format_string("bronze/dt=%s/hour=%s/", *BATCH)
+
+
+def _fingerprints(raw: DataFrame) -> dict[BatchHour, list[int]]:
+    """Each batch hour's number of rows and a checksum of them that does not depend on their order."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*RAW))).cast("decimal(38, 0)"))
+    found = sorted(raw.groupBy(*BATCH).agg(F.count("*"), checksum).collect())
+    return {BatchHour(dt, hour): [rows, int(total)] for dt, hour, rows, total in found}
+
+
 def batch_receipt(hour: BatchHour) -> str:
     return f"batch-{hour}"
 
@@ -92,15 +117,13 @@ def hours_due(table: Table, hours: Sequence[BatchHour]) -> list[BatchHour]:
     return due
 
 
-def land(lake: Lake, raw: DataFrame) -> dict[BatchHour, str]:
-    """Write raw rows, untouched, as CSV under their batch hour, and give a fingerprint of each hour's rows.
+def land(lake: Lake, raw: DataFrame) -> list[BatchHour]:
+    """Write raw rows, untouched, as CSV under their batch hour, and name those hours.
 
     An hour that was landed before is replaced, unless that was with just these rows; others stay.
     """
     lake.bronze.recover()
-    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*RAW))).cast("decimal(38, 0)"))
-    found = raw.groupBy(*BATCH).agg(F.concat_ws("/", F.count("*"), checksum)).collect()
-    fingerprints = dict(sorted((BatchHour(dt, hour), fingerprint) for dt, hour, fingerprint in found))
+    fingerprints = _fingerprints(raw)
 
     def is_landed(hour: BatchHour) -> bool:
         remarks = lake.bronze.remarks(f"rows-{hour}")
@@ -109,7 +132,7 @@ def land(lake: Lake, raw: DataFrame) -> dict[BatchHour, str]:
     if due := [hour for hour in fingerprints if not is_landed(hour)]:
         remarks = {f"rows-{hour}": fingerprints[hour] for hour in due}
         lake.bronze.replace(in_batch_hours(raw, due), [hour.folder for hour in due], remarks=remarks)
-    return fingerprints
+    return list(fingerprints)
 
 
 def import_history(lake: Lake, readings: DataFrame) -> None:

@@ -54,7 +54,10 @@ def test_a_refresh_replaces_an_hour_that_comes_again(lake):
     again = series("007", [80.0] + [20.0] * 14)
     changes = gold.refresh_gold(lake, raw(lake.spark, FIRST, again))
     assert_same_rows(changes.select("event_time", "change"), [(minutes(10), "withdrawn"), (minutes(0), "new")])
+    loading.run_silver(lake, [HOUR])
     assert_same_rows(temperatures(lake.readings()), again)
+    loading.run_silver(lake, loading.land(lake, raw(lake.spark, FIRST, SPIKED)))
+    assert_same_rows(temperatures(lake.readings()), SPIKED)
 
 
 def test_batch_loads_and_the_stream_share_one_ledger(lake):
