@@ -7,6 +7,8 @@
 3. What was joined forms families. A family's shingle sets are intersected exactly, in blocks.
 
 No step emits a row per candidate pair: a block reports its links as counts and a spanning forest.
+A large family is first measured against its most central text. Jaccard distance is a metric, so the
+texts within half the allowed distance of that one are all linked, and are counted without being compared.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.batches import ranges, run_starts, slices, text_function, whole_groups
@@ -128,16 +130,20 @@ def similar_pairs(
     docs: DataFrame, forest: Forest = Forest(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The links between different texts as ``left_id``, ``right_id`` and ``jaccard``; copies go by ``copy_of``."""
-    _, _, blocks = _candidates(docs, forest, id_col, text_col)
+    _, _, families = _families(docs, forest, id_col, text_col)
+    blocks = _blocks(_with_lanes(families.withColumn("core", F.lit(False)), forest))
     return blocks.mapInArrow(partial(_list_pairs, forest=forest), "left_id bigint, right_id bigint, jaccard double")
 
 
 def _classes(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """The signed rows, and the class of each text that has a copy or a link."""
-    rows, texts, blocks = _candidates(docs, forest, id_col, text_col)
-    verified = checkpoint(
-        blocks.mapInArrow(partial(_sum_up_links, forest=forest), "digest binary, root binary, links bigint")
+    rows, texts, families = _families(docs, forest, id_col, text_col)
+    laned = _with_lanes(_with_cores(families, forest), forest)
+    compared = _blocks(laned).mapInArrow(
+        partial(_sum_up_links, forest=forest), "digest binary, root binary, links bigint"
     )
+    implied = laned.where("core").select("digest", "centre", F.col("core_copies") - F.col("copies"))
+    verified = checkpoint(compared.union(implied).where(F.col("links") > 0))
     roots = connected_components(verified, "digest", "root").withColumnRenamed("node", "digest")
     links = verified.groupBy("digest").agg(F.sum("links").alias("links"))
     members = checkpoint(
@@ -158,8 +164,8 @@ def _classes(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> tup
     )
 
 
-def _candidates(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The signed rows, the distinct texts, and the families' texts sorted into the blocks that verify them."""
+def _families(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signed rows, the distinct texts, and each family's texts with its ``root`` and its ``centre``."""
     expose_package(docs.sparkSession)
     plain = docs.select(F.col(id_col).cast("long").alias("id"), valid_text(text_col).alias("text"))
     plain = plain.withColumn("digest", digest(F.col("text")))
@@ -175,38 +181,85 @@ def _candidates(docs: DataFrame, forest: Forest, id_col: str, text_col: str) ->
         )
     )
 
-    families = connected_components(_forest_edges(texts, forest), "digest", "other")
-    families = families.selectExpr("node AS digest", "root").union(families.select("root", "root").distinct())
-    members = checkpoint(texts.drop("signature").join(families, "digest"))
-    lanes = F.greatest(F.ceil(F.count("*") / forest.block_texts), F.ceil(F.sum("bytes") / _BLOCK_BYTES))
-    sizes = members.groupBy("root").agg(lanes.alias("lanes"), F.count("*").alias("texts"))
-    members = lookup(members, sizes, ["root"], weight="texts").drop("bytes", "texts")
-
-    own, other = F.col("lane"), F.col("other")
-    blocks = (
-        lookup(plain.drop("id"), members, ["digest"], "inner", weight="copies")
-        .dropDuplicates(["digest"])
-        .withColumn("lane", F.pmod(F.xxhash64("digest"), F.col("lanes")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+    leaves = _shared_leaves(texts, forest)
+    roots = connected_components(_forest_edges(leaves, texts, forest), "digest", "other")
+    roots = roots.selectExpr("node AS digest", "root").union(roots.select("root", "root").distinct())
+    company = leaves.groupBy("digest").agg(F.sum("count").alias("company"))
+    members = checkpoint(texts.drop("signature").join(roots, "digest").join(company, "digest"))
+    central = F.when(_lanes(forest) > 1, F.max(F.struct("company", "digest"))["digest"])
+    sizes = members.groupBy("root").agg(central.alias("centre"), F.count("*").alias("texts"))
+    members = lookup(members, sizes, ["root"], weight="texts").drop("company")
+    families = lookup(plain.drop("id"), members, ["digest"], "inner", weight="copies").dropDuplicates(["digest"])
+    return rows, texts, stored(families)
+
+
+def _with_cores(families: DataFrame, forest: Forest) -> DataFrame:
+    """Mark as ``core`` the texts that are close to their family's centre. A family that fits one block has none."""
+
+    def is_close(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        sets, close = {}, []
+        for part in slices(texts):
+            shingles, counts = forest.shingles(texts[part])
+            for own, centre in zip(np.split(shingles, np.cumsum(counts)[:-1]), centres[part].to_pylist()):
+                if centre not in sets:
+                    sets[centre] = set(forest.shingles(pa.array([centre]))[0].tolist())
+                own = set(own.tolist())
+                close.append(len(own & sets[centre]) / len(own | sets[centre]) > (1 + forest.threshold) / 2 + 1e-12)
+        return pa.array(close, pa.bool_())
+
+    large = families.where(F.col("centre").isNotNull())
+    centres = large.where(F.col("digest") == F.col("centre")).select("root", "texts", F.col("text").alias("central"))
+    measured = lookup(large.drop("texts"), centres, ["root"], weight="texts")
+    measured = measured.withColumn("core", F.arrow_udf(is_close, "boolean")("text", "central")).drop("central")
+    return stored(measured).unionByName(families.where(F.col("centre").isNull()).withColumn("core", F.lit(False)))
+
+
+def _lanes(forest: Forest, among: Column | bool = True) -> Column:
+    """Aggregate: how many blocks some of a family's texts fill."""
+    size = F.sum(F.when(F.lit(among), F.col("bytes")))
+    return F.greatest(F.ceil(F.count_if(F.lit(among)) / forest.block_texts), F.ceil(size / _BLOCK_BYTES))
+
+
+def _with_lanes(families: DataFrame, forest: Forest) -> DataFrame:
+    core = F.col("core")
+    sizes = families.groupBy("root").agg(
+        _lanes(forest, core).alias("core_lanes"),
+        _lanes(forest, ~core).alias("fringe_lanes"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+        F.count("*").alias("members"),
+    )
+    return lookup(families, sizes, ["root"], weight="members")
+
+
+def _blocks(laned: DataFrame) -> DataFrame:
+    """Each text in every block that must see it, sorted by block. The core's lanes come last and never meet."""
+    core, fringe, draw = F.col("core"), F.col("fringe_lanes"), F.xxhash64("digest")
+    own = F.when(core, fringe + F.pmod(draw, F.col("core_lanes"))).otherwise(F.pmod(draw, fringe))
+    others = F.sequence(F.lit(0), fringe + F.when(core, 0).otherwise(F.col("core_lanes")) - 1)
+    return (
+        laned.where(fringe > 0)
+        .select("*", own.alias("lane"), F.explode(others).alias("other"))
+        .withColumns({"low": F.least("lane", "other"), "high": F.greatest("lane", "other")})
         .withColumn("block", F.xxhash64("root", "low", "high"))
+        .select("block", "root", "low", "high", "lane", "digest", "copy_of", "copies", "text")
         .repartition("block")
         .sortWithinPartitions("block", "root", "low", "high", "digest")
     )
-    return rows, texts, blocks.select("block", "root", "low", "high", "lane", "digest", "copy_of", "copies", "text")
 
 
-def _forest_edges(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Edges that connect every pair of texts which the forest finds. Only shared nodes are sent signatures."""
-    prefixes = (
-        F.substring("signature", 2 * forest.depth * tree + 1, 2 * forest.shortest_prefix)
-        for tree in range(forest.trees)
-    )
+def _shared_leaves(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Each text under each trie ``node`` at the shortest prefix that it shares, with that node's ``count`` of texts."""
+    size = 2 * forest.shortest_prefix
+    prefixes = (F.substring("signature", 2 * forest.depth * tree + 1, size) for tree in range(forest.trees))
     nodes = F.array(*(F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)))
-    leaves = texts.select("digest", "signature", F.posexplode(nodes).alias("tree", "node"))
+    leaves = texts.select("digest", F.posexplode(nodes).alias("tree", "node"))
     shared = leaves.groupBy("node").count().where(F.col("count") > 1)
-    leaves = lookup(leaves.drop("signature"), shared, ["node"], "inner", weight="count")
-    leaves = checkpoint(leaves.withColumn("crowded", F.col("count") > forest.block_texts).drop("count"))
+    return checkpoint(lookup(leaves, shared, ["node"], "inner", weight="count"))
+
+
+def _forest_edges(leaves: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Edges that connect every pair of texts which the forest finds."""
+    leaves = leaves.withColumn("crowded", F.col("count") > forest.block_texts).drop("count")
     climbed = (
         leaves.where(~F.col("crowded"))
         .join(texts.select("digest", "signature"), "digest")

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from gaugelake.llm import similarity
 from gaugelake.llm.similarity import Forest, drop_near_duplicates, similar_pairs, similarity_classes
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import BLANKS, assert_carried, documents, edited, prose, with_clashes
@@ -58,6 +59,16 @@ def test_crowded_nodes_and_small_blocks_lose_no_link(spark, crowded, texts):
     check(spark, texts, Forest(block_texts=12))
 
 
+def test_a_large_family_of_close_copies_is_counted_without_being_compared(spark, monkeypatch):
+    draw, blocks, sent = random.Random(3), similarity._blocks, []
+    monkeypatch.setattr(similarity, "_blocks", lambda laned: sent.append(blocks(laned)) or sent[0])
+    original = prose(draw, 300)
+    texts = [edited(draw, original, 1) for _ in range(120)] + [edited(draw, original, 6) for _ in range(3)]
+    check(spark, texts + texts[:5], Forest(block_texts=8))
+    # Comparing all blocks with all would send each text sixteen times.
+    assert sent[0].count() < 2 * len(texts)
+
+
 def test_pairs_have_their_exact_similarity(spark, texts):
     distinct = {
         (*pair, jaccard)
