@@ -94,7 +94,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class and number of links, at a Jaccard similarity of 0.8 over shingles of five words."""
-    return similarity_classes(table(spark, folder, "documents"))
+    return similarity_classes(table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ FROM scored QUALIFY rank <= 5
 """
 
 NEAR_DUPLICATE_CLASSES = f"""
-WITH RECURSIVE texts AS (SELECT doc_id, text, [lower(word) FOR word IN {_WORDS}] AS words FROM documents),
+WITH RECURSIVE texts AS (SELECT doc_id, [lower(word) FOR word IN {_WORDS}] AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS start FROM texts WHERE len(words) > 0)
@@ -66,8 +66,7 @@ reached AS (
     SELECT doc_id, doc_id AS member FROM texts
     UNION SELECT reached.doc_id, partner FROM reached JOIN links ON member = links.doc_id
 )
-SELECT doc_id, CASE WHEN len(words) > 0 THEN min(doc_id) OVER (PARTITION BY text) ELSE doc_id END AS copy_of,
-       class_id, coalesce(n_links, 0) AS n_links
-FROM texts JOIN (SELECT doc_id, min(member) AS class_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, class_id, coalesce(n_links, 0) AS n_links
+FROM (SELECT doc_id, min(member) AS class_id FROM reached GROUP BY doc_id)
 LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
 """
