@@ -13,7 +13,7 @@ The corpus is read three times for each block of the benchmark and never shuffle
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -34,7 +34,9 @@ _LEAST_TERMS = 8
 # All passages of the corpus together weigh this much against the benchmark's, which must not drown in them.
 _CORPUS_WEIGHT = 0.1
 _OVERSAMPLING = 16
-_SLAB_ROWS, _DENSE_ROWS = 512, 512
+_DENSE_ROWS = 512
+# Tasks' partial sums travel in slabs of this many rows, and are first added up this many tasks at a time.
+_SLAB_ROWS, _FAN_IN = 64, 512
 _LEAKS = "array<struct<item_id: bigint, cosine: double, overlap: double, has_answer: boolean, start: int, end: int>>"
 
 
@@ -314,7 +316,7 @@ def _sparse_product(
         yield rows[first], sums
 
 
-def _summed(texts: DataFrame, add, shape: tuple[int, int], kind: type) -> np.ndarray:
+def _summed(texts: DataFrame, add: Callable[..., None], shape: tuple[int, int], kind: type) -> np.ndarray:
     """The sum over all tasks of a matrix that ``add`` fills. Executors add it up in slabs; one copy comes back."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,14 +329,14 @@ def _summed(texts: DataFrame, add, shape: tuple[int, int], kind: type) -> np.nda
         for batch in batches:
             for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
                 sums[start] = sums.get(start, 0.0) + np.frombuffer(cells.as_buffer(), kind).astype(float)
-        yield _slabs(sums)
+        yield _slabs({start: cells.astype(kind) for start, cells in sums.items()})
 
     schema, total = "start bigint, cells binary", np.zeros(shape)
-    lanes = -(-shape[0] // _SLAB_ROWS)
-    for start, cells in texts.mapInArrow(
-        partial_sums, schema
-    ).repartition(lanes, "start").mapInArrow(add_slabs, schema).collect():
-        total[start : start + _SLAB_ROWS] = np.frombuffer(cells).reshape(-1, shape[1])
+    slabs = texts.mapInArrow(partial_sums, schema).withColumn("group", F.floor(F.spark_partition_id() / _FAN_IN))
+    for keys in (["start", "group"], ["start"]):
+        slabs = slabs.repartition(*keys).mapInArrow(add_slabs, schema)
+    for start, cells in slabs.collect():
+        total[start : start + _SLAB_ROWS] = np.frombuffer(cells, kind).reshape(-1, shape[1])
     return total
 
 
