@@ -8,7 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.models import imputation
-from gaugelake.operators import alerts, detectors, incidents, quality, recurrences, scoring, shifts, summaries, uploads
+from gaugelake.operators import (
+    alerts,
+    detectors,
+    health,
+    incidents,
+    quality,
+    recurrences,
+    scoring,
+    shifts,
+    summaries,
+    tuning,
+    uploads,
+)
 from gaugelake.queries.extracts import EXTRACTS
 from gaugelake.schemas import DOCUMENT, READING
 from tests.comparing import assert_same_rows
@@ -138,3 +150,87 @@ def test_an_episode_goes_on_across_exactly_its_gap(spark):
     found = incidents.episodes(scoring.anomalies(readings(spark, rows)), 600)
     expected = [(minutes(0), minutes(10), 2), (minutes(20 + 1 / 60), minutes(20 + 1 / 60), 1)]
     assert_same_rows(found.select("episode_start", "episode_end", "anomaly_count"), expected)
+
+
+def test_a_rolling_baseline_reaches_back_3600_seconds_and_needs_ten_values(spark):
+    # Five values of 19 and five of 21 have mean 20 and variance 10 / 9. The late device has lost its first one.
+    rows = series("on time", [19.0, 21.0] * 5) + series("late", [19.0, 21.0] * 5)
+    rows += [(minutes(60), "on time", 30.0)] * 2 + [(minutes(60 + 1 / 60), "late", 30.0)]
+    found = detectors.rolling(readings(spark, rows)).select("device_id", "base_count", "base_mean", "score")
+    assert_same_rows(found, [("on time", 10, 20.0, 10 / math.sqrt(10 / 9))] * 2)
+
+
+def test_four_readings_in_three_dimensions_are_all_equally_far(spark):
+    # The corners of any simplex lie at (n - 1)² / n from their mean. Three readings span no volume.
+    corners = [(0.0, 0.0, 0.0), (2.0, 0.0, 0.0), (1.0, 30.0, 0.0), (5.0, 1.0, 0.5)]
+    rows = [(minutes(0), device, *corner) for device, size in (("a", 4), ("b", 3)) for corner in corners[:size]]
+    found = detectors.multivariate(readings(spark, rows), limit=2.2).select("device_id", "distance_sq")
+    assert_same_rows(found, [("a", 2.25)] * 4)
+
+
+def test_a_young_sensor_is_judged_by_the_old_ones_at_its_place(spark):
+    old = [(minutes(step), "old", value, None, None, "hall") for step, value in enumerate([19.0, 21.0] * 5 + [20.0])]
+    young = [
+        (minutes(0), "new", value, None, None, place)
+        for value, place in ((22.9, "hall"), (24.0, "hall"), (99.0, "yard"))
+    ]
+    found = detectors.young_devices(readings(spark, old + young)).select("device_id", "value", "score")
+    assert_same_rows(found, [("new", 24.0, 4.0)])
+
+
+def test_a_sweep_counts_a_score_only_below_it(spark):
+    # One odd value among n scores (n - 1) / √n, which is 3.75 for 16 and 2.67 for 9.
+    rows = series("a", [20.0] * 15 + [80.0]) + series("b", [20.0] * 8 + [80.0], 60)
+    found = tuning.threshold_sweep(readings(spark, rows)).select(
+        "threshold", "anomaly_count", "hum_count", "hour_count"
+    )
+    assert_same_rows(
+        found, [(limit, count, 0, count) for limit, count in zip((2.0, 2.5, 3.0, 3.5, 4.0, 5.0), (2, 2, 1, 1, 0, 0))]
+    )
+
+
+def test_a_gap_is_longer_than_3600_seconds(spark):
+    last = minutes(120 + 1 / 60)
+    rows = [(minutes(0), "a"), (minutes(60), "a"), (last, "a"), (minutes(60), "silent"), (minutes(60 + 1 / 60), "just")]
+    expected = [("a", minutes(60), last, 3601), ("silent", minutes(60), None, 3601)]
+    assert_same_rows(health.reporting_gaps(readings(spark, rows)), expected)
+
+
+def test_a_trend_is_the_least_squares_line(spark):
+    rows = [(minutes(1440 * day), "a", value, 5.0) for day, value in enumerate([1.0, 3.0, 2.0])] + series("once", [1.0])
+    expected = [("a", "temp_c", 3, 0.5, 2.5, 0.25), ("a", "humidity_pc", 3, 0.0, 5.0, None)]
+    assert_same_rows(health.drift_trends(readings(spark, rows)), expected)
+
+
+def test_an_outage_takes_ten_instants_without_a_value(spark):
+    rows = series("dead", [1.0] + [None] * 9 + [float("nan"), 2.0]) + series("nine", [None] * 9 + [1.0])
+    found = health.sensor_outages(readings(spark, rows)).where("metric = 'temp_c'").drop("metric")
+    assert_same_rows(found, [("dead", minutes(1), minutes(10), 10, minutes(11))])
+
+
+def test_an_id_is_shared_if_it_is_in_two_places_within_a_minute(spark):
+    visits = [
+        ("a", 0, "north"),
+        ("a", 59 / 60, "south"),
+        ("a", 1, "north"),
+        ("moved", 59 / 60, "north"),
+        ("moved", 1, "south"),
+    ]
+    rows = [(minutes(minute), device, None, None, None, place) for device, minute, place in visits]
+    assert_same_rows(health.shared_ids(readings(spark, rows)), [("a", 2, 1, 2)])
+
+
+def test_a_clock_is_faulty_if_ahead_or_over_thirty_days_behind(spark):
+    month = -30 * 1440
+    rows = [
+        (minutes(0), "fine"), (minutes(month), "fine"), (minutes(1 / 60), "ahead"), (minutes(month - 1 / 60), "reset")
+    ]
+    assert_same_rows(
+        quality.clock_faults(raw(spark, "2024-02-29T23", rows)), [("ahead", 1, 1, 0, 1), ("reset", 1, 0, 1, 0)]
+    )
+
+
+def test_an_arrived_row_is_new_resent_or_in_conflict(spark):
+    history = readings(spark, series("a", [1.0, float("nan")]) * 2 + series("a", [2.0]))
+    arrived = series("a", [2.0, None]) * 2 + series("a", [3.0]) + series("A", [1.0]) + [("junk", "a")]
+    assert_same_rows(quality.reconcile(raw(spark, "2024-03-01T00", arrived), history), [("2024-03-01", "00", 1, 4, 1)])
