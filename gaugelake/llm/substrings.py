@@ -72,7 +72,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
 
     end = F.col("first") + F.col("windows") + window - 1
     repeats = (
-        rows.join(lonely.hint("shuffle_hash"), _ROW, "left")
+        rows.join(lonely.hint("merge"), _ROW, "left")
+        # What a task sends and what it settles depends on its rows' order, which a rerun must therefore repeat.
+        .sortWithinPartitions(*_ROW)
         .mapInArrow(
             partial(_pack, window=window, crowded=crowded), f"{_PLACE}, windows int, bucket bigint, packed binary"
         )
@@ -85,7 +87,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     cut = F.arrow_udf(
         _cut, "text binary, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
     )
-    result = rows.join(repeats.hint("shuffle_hash"), _ROW, "left")
+    result = rows.join(repeats.hint("merge"), _ROW, "left")
     result = result.withColumn("cut", cut.asNondeterministic()("text", "covered"))
     figures = {name: F.col("cut")[name] for name in ("n_words", "n_removed", "removed")}
     return carried.restore(result, **{text_col: F.col("cut.text").cast("string")}, **figures)
