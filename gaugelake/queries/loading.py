@@ -30,7 +30,7 @@ def silver_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the current uploads in two rounds, and give each reading with every field that it has beyond the six."""
+    """Load the current uploads in two halves, and give each reading with every field that it has beyond the six."""
     lake, current = scratch_lake(spark), uploads.current_uploads(extract(spark, folder, "bronze_files"))
     for arrival in arrivals(current, "landed_at"):
         corrections.load_uploads(lake, arrival)
