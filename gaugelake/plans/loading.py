@@ -100,7 +100,8 @@ def batch_key() -> Column:
 
 def _fingerprints(raw: DataFrame) -> dict[BatchHour, list[int]]:
     """Each batch hour's number of rows and a checksum of them that does not depend on their order."""
-    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*RAW))).cast("decimal(38, 0)"))
+    # The hash skips nulls, so it is also told where they are.
+    checksum = F.sum(F.xxhash64(*RAW, *map(F.isnull, RAW)).cast("decimal(38, 0)"))
     found = sorted(raw.groupBy(*BATCH).agg(F.count("*"), checksum).collect())
     return {BatchHour(dt, hour): [rows, int(total)] for dt, hour, rows, total in found}
 
