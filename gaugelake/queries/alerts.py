@@ -22,8 +22,9 @@ def summary_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per element of every summary document; invalid documents are recorded and list nothing."""
-    parsed = alerting.report_invalid(scratch_lake(spark), summaries.parse(extract(spark, folder, "summary_files")))
-    return summaries.listed_hours(parsed.frame).select("version_id", "element_no", *CALENDAR, "anomaly_count")
+    parsed = summaries.parse(extract(spark, folder, "summary_files"))
+    alerting.report_invalid(scratch_lake(spark), parsed.where("invalid").drop("elements"))
+    return summaries.listed_hours(parsed).select("version_id", "element_no", *CALENDAR, "anomaly_count")
 
 
 def broken_summary_report(spark: SparkSession, folder: str) -> DataFrame:
