@@ -20,7 +20,6 @@ from gaugelake.operators.quality import cleaning_counts
 from gaugelake.schemas import BATCH, RAW, SILVER
 from gaugelake.sources.bronze import BronzeFile, landed_files, read_uploaded
 from gaugelake.sources.lake import BatchHour, Lake, batch_hours, in_batch_hours
-from gaugelake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +58,8 @@ class Revision:
     @classmethod
     def of_rows(cls, lake: Lake, raw: DataFrame) -> Revision:
         """For rows that bypass bronze. Each batch hour counts as one file, whose key is :func:`batch_key`."""
-        present = {hour: {BronzeFile(f"bronze/{hour.folder}/", *marks)} for hour, marks in _fingerprints(raw).items()}
+        delivered = batch_fingerprints(raw)
+        present = {hour: {BronzeFile(f"bronze/{hour.folder}/", *marks)} for hour, marks in delivered.items()}
         return cls._towards(lake, present, None)
 
     @classmethod
@@ -98,7 +98,7 @@ def batch_key() -> Column:
     return F.format_string("bronze/dt=%s/hour=%s/", *BATCH)
 
 
-def _fingerprints(raw: DataFrame) -> dict[BatchHour, list[int]]:
+def batch_fingerprints(raw: DataFrame) -> dict[BatchHour, list[int]]:
     """Each batch hour's number of rows and a checksum of them that does not depend on their order."""
     # The hash skips nulls, so it is also told where they are.
     checksum = F.sum(F.xxhash64(*RAW, *map(F.isnull, RAW)).cast("decimal(38, 0)"))
@@ -106,29 +106,16 @@ def _fingerprints(raw: DataFrame) -> dict[BatchHour, list[int]]:
     return {BatchHour(dt, hour): [rows, int(total)] for dt, hour, rows, total in found}
 
 
-def batch_receipt(hour: BatchHour) -> str:
-    return f"batch-{hour}"
-
-
-def hours_due(table: Table, hours: Sequence[BatchHour]) -> list[BatchHour]:
-    """The batch hours that have not gone into ``table`` yet."""
-    due = [hour for hour in sorted(set(hours)) if not table.has(batch_receipt(hour))]
-    if skipped := sorted(set(hours) - set(due)):
-        log.info("%s already holds batch hours %s", table.name, ", ".join(map(str, skipped)))
-    return due
-
-
 def land(lake: Lake, raw: DataFrame) -> list[BatchHour]:
     """Write raw rows, untouched, as CSV under their batch hour, and name those hours.
 
     An hour that was landed before is replaced, unless that was with just these rows; others stay.
     """
     lake.bronze.recover()
-    fingerprints = _fingerprints(raw)
+    fingerprints = batch_fingerprints(raw)
 
     def is_landed(hour: BatchHour) -> bool:
-        remarks = lake.bronze.remarks(f"rows-{hour}")
-        return bool(remarks) and remarks[-1].content == fingerprints[hour] and bool(lake.bronze.paths([hour.folder]))
+        return lake.bronze.last_remark(f"rows-{hour}") == fingerprints[hour] and bool(lake.bronze.paths([hour.folder]))
 
     if due := [hour for hour in fingerprints if not is_landed(hour)]:
         remarks = {f"rows-{hour}": fingerprints[hour] for hour in due}

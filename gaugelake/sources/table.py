@@ -92,6 +92,12 @@ class Table:
         """The folders that exist, relative to the table."""
         return self._list_folders(self.path)
 
+    def partitions_in(self, folder: str) -> list[str]:
+        """The innermost partitions in one folder, relative to the table."""
+        if not self.storage.exists(_inside(self.path, folder)):
+            return []
+        return self._descend(self.path, folder, len(self.partitions) - len(self.folder_values(folder)))
+
     def folder(self, *values: object) -> str:
         """The folder for the given leading values of ``folders_by``."""
         return "/".join(f"{name}={value}" for name, value in zip(self.folders_by, values))
@@ -182,15 +188,23 @@ class Table:
         self._commit(_new_change(), folders, into=other.name)
 
     def changes(self) -> list[str]:
-        """The names of all changes made so far, oldest first."""
+        """The names of all changes made so far, oldest first. For writers: it finishes an interrupted one first."""
         self.recover()
+        return self.finished_changes()
+
+    def finished_changes(self) -> list[str]:
+        """The names of the changes that are in place, oldest first."""
         return self.storage.names(f"{self.journal}/finished")
 
     def folders_changed_by(self, change: str) -> list[str]:
         """The folders that a change wrote to or replaced. One whose note does not tell may have touched any."""
-        note = json.loads(self.storage.read_text(f"{self.journal}/finished/{change}"))
+        note = self._note(change)
         return note["replaces"] + note.get("wrote", [WHOLE_TABLE])
 
+    def only_added(self, change: str) -> bool:
+        """Whether a change left all earlier rows in place."""
+        return not self._note(change)["replaces"]
+
     def receipts(self) -> list[str]:
         """Every receipt for which :meth:`has` is true."""
         self.recover()
@@ -201,6 +215,11 @@ class Table:
         folder = f"{self.journal}/remarks/{topic}"
         return [Remark(*json.loads(self.storage.read_text(f"{folder}/{name}"))) for name in self.storage.names(folder)]
 
+    def last_remark(self, topic: str) -> Any:
+        """The content of the newest of :meth:`remarks`, or None."""
+        remarks = self.remarks(topic)
+        return remarks[-1].content if remarks else None
+
     def has(self, receipt: str) -> bool:
         """Whether a change with this receipt was made. For writers: it finishes an interrupted change first."""
         self.recover()
@@ -211,6 +230,9 @@ class Table:
         for change in self.storage.names(f"{self.journal}/pending"):
             self._finish(change, json.loads(self.storage.read_text(f"{self.journal}/pending/{change}")))
 
+    def _note(self, change: str) -> dict[str, Any]:
+        return json.loads(self.storage.read_text(f"{self.journal}/finished/{change}"))
+
     def _commit(self, change: str, folders: Iterable[str], **details: Any) -> None:
         folders = list(folders)
         exist = concurrently(lambda folder: self.storage.exists(_inside(self.path, folder)), folders)
@@ -270,8 +292,11 @@ class Table:
         return reader.option("basePath", base).load(paths).select(*self.columns)
 
     def _list_folders(self, base: str) -> list[str]:
-        found = [WHOLE_TABLE]
-        for _ in self.folders_by:
+        return self._descend(base, WHOLE_TABLE, len(self.folders_by))
+
+    def _descend(self, base: str, folder: str, levels: int) -> list[str]:
+        found = [folder]
+        for _ in range(levels):
             found = [
                 posixpath.join(parent, name)
                 for parent in found
