@@ -3,39 +3,47 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.schemas import SILVER, SUMMARY, Columns, ddl
 from gaugelake.sources.lake import Lake
-from gaugelake.sources.table import Table
+from gaugelake.sources.table import WHOLE_TABLE, Table
 
 DEFAULT_DATABASE = "telemetry"
 SILVER_EVENTS = "silver_events"
 GOLD_ANOMALIES = "gold_anomalies"
 GOLD_SUMMARY = "gold_summary"
 
+# The table property that names the newest change whose partitions are registered.
+_REGISTERED = "gaugelake.registered"
+_PARTITIONS_PER_STATEMENT = 500
+
 
 def table_name(database: str, name: str) -> str:
     """The quoted, qualified name of a table."""
     return f"{_quoted(database)}.{_quoted(name)}"
 
 
-def declare_tables(lake: Lake, database: str = DEFAULT_DATABASE) -> None:
+def declare_tables(lake: Lake, database: str = DEFAULT_DATABASE, repair: bool = True) -> None:
     """Declare silver, gold and the summary, and register their partitions. Repeating it changes nothing.
 
     Silver and gold both show only the ten silver columns; lineage and scores stay in the files.
     """
-    declare_table(lake.silver, database, SILVER_EVENTS, SILVER)
-    declare_table(lake.gold, database, GOLD_ANOMALIES, SILVER)
-    declare_table(lake.summary, database, GOLD_SUMMARY, SUMMARY)
+    declare_table(lake.silver, database, SILVER_EVENTS, SILVER, repair)
+    declare_table(lake.gold, database, GOLD_ANOMALIES, SILVER, repair)
+    declare_table(lake.summary, database, GOLD_SUMMARY, SUMMARY, repair)
 
 
-def declare_table(table: Table, database: str, name: str, columns: Columns) -> str:
+def declare_table(table: Table, database: str, name: str, columns: Columns, repair: bool = True) -> str:
     """Declare one external table, and its database if that is absent; register its partitions and give its name.
 
     A table of that name over another folder is an error, since queries would answer for the wrong lake.
+    Without ``repair``, a table that was declared before has only those folders listed that its
+    journal names as changed since, so the work does not grow with the history.
     """
     spark, qualified = table.spark, table_name(database, name)
     location = table.storage.qualified(table.path)
@@ -46,13 +54,39 @@ def declare_table(table: Table, database: str, name: str, columns: Columns) -> s
         f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(columns)}) USING {table.format} "
         f"PARTITIONED BY ({', '.join(map(_quoted, table.partitions))}) LOCATION {_text(location)}"
     )
-    declared = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {qualified} AS JSON").first()[0])["location"]
-    if table.storage.qualified(declared) != location:
-        raise ValueError(f"{qualified} is already declared over {declared}, not over {location}")
-    repair_partitions(spark, qualified)
+    declared = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {qualified} AS JSON").first()[0])
+    if table.storage.qualified(declared["location"]) != location:
+        raise ValueError(f"{qualified} is already declared over {declared['location']}, not over {location}")
+
+    changes, registered = table.finished_changes(), declared.get("table_properties", {}).get(_REGISTERED)
+    changed = {WHOLE_TABLE}
+    if not repair and registered in changes:
+        unseen = changes[changes.index(registered) + 1 :]
+        changed = {folder for change in unseen for folder in table.folders_changed_by(change)}
+    if WHOLE_TABLE in changed:
+        repair_partitions(spark, qualified)
+    else:
+        register_folders(table, qualified, changed)
+    if changes and changes[-1] != registered:
+        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({_text(_REGISTERED)} = {_text(changes[-1])})")
     return qualified
 
 
+def register_folders(table: Table, qualified: str, folders: Iterable[str]) -> None:
+    """Like :func:`repair_partitions`, for the partitions in some of a table's folders only."""
+    spark, known, present = table.spark, set(), set()
+    for folder in folders:
+        known.update(row[0] for row in spark.sql(f"SHOW PARTITIONS {qualified} {_partition(folder)}").collect())
+        present.update(table.partitions_in(folder))
+    steps = ("DROP IF EXISTS", ", ", known - present), ("ADD IF NOT EXISTS", " ", present - known)
+    for action, separator, paths in steps:
+        clauses = [_partition(path) for path in sorted(paths)]
+        for at in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+            listed = separator.join(clauses[at : at + _PARTITIONS_PER_STATEMENT])
+            spark.sql(f"ALTER TABLE {qualified} {action} {listed}")
+    spark.catalog.refreshTable(qualified)
+
+
 def repair_partitions(spark: SparkSession, qualified: str) -> None:
     """Register folders that have appeared and forget those that are gone. No file is touched."""
     spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
@@ -68,9 +102,15 @@ def repair_and_report(spark: SparkSession, qualified: str) -> DataFrame:
     return before.join(after, "partition", "full").select(partition, change.alias("change"))
 
 
+def _partition(folder: str) -> str:
+    levels = (level.split("=", 1) for level in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{_quoted(name)} = {_text(unquote(value))}' for name, value in levels)})"
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
 def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. The brace is escaped because Spark would take ``${name}`` for a variable."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.operators import scoring, uploads
-from gaugelake.plans import alerting, corrections, gold, hourly, loading, maintenance
+from gaugelake.plans import alerting, baselines, corrections, gold, hourly, loading, maintenance
 from gaugelake.queries.extracts import EXTRACTS
 from gaugelake.runtime import setting
-from gaugelake.schemas import DOCUMENT, GOLD, NOTICE, RAW
-from gaugelake.sources import bronze
+from gaugelake.schemas import DOCUMENT, GOLD, NOTICE, RAW, SILVER
+from gaugelake.sources import bronze, catalog
 from gaugelake.sources.lake import BatchHour
 from gaugelake.streaming.runner import start_stream
 from gaugelake.streaming.silver import clean_new_files
@@ -60,6 +60,20 @@ def test_a_refresh_replaces_an_hour_that_comes_again(lake):
     assert_same_rows(temperatures(lake.readings()), SPIKED)
 
 
+def test_baselines_take_an_hour_that_comes_again_in_place_of_its_first_delivery(lake):
+    def deliver(hour, rows):
+        baselines.update_baselines(lake, raw(lake.spark, hour, rows))
+        return baselines.read_baselines(lake).where("metric = 'temp_c'").drop("metric")
+
+    baselines.build_baselines(lake, readings(lake.spark, series("a", [1.0])))
+    with stop_at(touching="baselines/pending"), pytest.raises(Stopped):
+        deliver(FIRST, series("a", [1e17]) + series("gone", [4.0]))
+    assert_same_rows(deliver(SECOND, series("a", [3.0])).select("device_id", "value_count"), [("a", 3), ("gone", 1)])
+    corrected = series("a", [2.0]) + series("late", [7.0, 7.0])
+    for rows in (corrected, corrected[::-1]):
+        assert_same_rows(deliver(FIRST, rows), [("a", 3, 2.0, 1.0), ("late", 2, 7.0, 0.0)])
+
+
 def test_batch_loads_and_the_stream_share_one_ledger(lake):
     loading.land(lake, raw(lake.spark, FIRST, SPIKED))
     loading.run_silver(lake, [HOUR])
@@ -176,6 +190,28 @@ def test_a_gold_log_keeps_earlier_runs_and_summarises_the_last(lake):
     assert lake.summary.read().count() == 0
 
 
+@pytest.mark.parametrize("layout", ["lake", "device_lake"])
+def test_changed_partitions_are_registered_without_a_repair(request, layout, monkeypatch):
+    lake, names = request.getfixturevalue(layout), database()
+
+    def registered():
+        name = catalog.declare_table(lake.silver, names, catalog.SILVER_EVENTS, SILVER, repair=False)
+        partitions = lake.spark.sql(f"SHOW PARTITIONS {name}").count()
+        assert partitions == lake.readings().select(*lake.silver.partitions).distinct().count()
+        return temperatures(lake.spark.table(name))
+
+    old, recent = series("a", [1.0], -3 * 24 * 60), series("a", [2.0])
+    loading.import_history(lake, readings(lake.spark, old + recent))
+    assert_same_rows(registered(), old + recent)
+    monkeypatch.setattr(catalog, "repair_partitions", lambda *_: pytest.fail("the whole table was listed"))
+    devices = ("a", "007", "a ", "x/y:z=%41", "it's \\ ${odd}")
+    late = [row for device in devices for row in series(device, [3.0, 4.0], 59)]
+    loading.import_history(lake, readings(lake.spark, late))
+    assert_same_rows(registered(), old + recent + late)
+    maintenance.archive_old_days(lake, 2)
+    assert_same_rows(registered(), recent + late)
+
+
 def test_archiving_stores_no_byte_twice(lake):
     def parquet_bytes() -> int:
         return sum(size for path, size in all_files(lake).items() if path.suffix == ".parquet")
