@@ -8,8 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import DAY
-from gaugelake.models.planes import PLANE, Inputs, fit_planes, predict, with_planes
+from gaugelake.functions.times import DAY, utc_date
+from gaugelake.models.planes import (
+    PLANE,
+    Inputs,
+    device_sums,
+    fit_planes,
+    pooled_sums,
+    predict,
+    solve_planes,
+    with_planes,
+)
 from gaugelake.operators.quantiles import quantiles_in_one_scan
 from gaugelake.operators.reshape import computed_once, finite_metrics
 from gaugelake.operators.skew import lookup
@@ -54,8 +63,7 @@ def without_outliers(readings: DataFrame, metrics: Sequence[Metric] = METRICS) -
 
 def fit_cycles(ordinary: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """The model of readings that are already free of outliers."""
-    targets = {f"{metric.name}_cycle": F.col(metric.name) for metric in metrics}
-    return fit_planes(ordinary, targets, time_of_day(), FLEET_READINGS / 2)
+    return fit_planes(ordinary, _targets(metrics), time_of_day(), FLEET_READINGS / 2)
 
 
 def fit(readings: DataFrame) -> DataFrame:
@@ -63,6 +71,21 @@ def fit(readings: DataFrame) -> DataFrame:
     return fit_cycles(without_outliers(readings))
 
 
+def daily_sums(readings: DataFrame) -> DataFrame:
+    """All that :func:`fit` needs of some readings, per device and ``event_date``, in a form that can be merged."""
+    ordinary = without_outliers(readings).withColumn("event_date", utc_date("event_time"))
+    return device_sums(ordinary, _targets(METRICS), time_of_day(), ["event_date"])
+
+
+def fit_sums(sums: DataFrame) -> DataFrame:
+    """The model of the readings behind any number of :func:`daily_sums`."""
+    return solve_planes(pooled_sums(sums), list(_targets(METRICS)), FLEET_READINGS / 2)
+
+
+def _targets(metrics: Sequence[Metric]) -> dict[str, Column]:
+    return {f"{metric.name}_cycle": F.col(metric.name) for metric in metrics}
+
+
 def updated(old: DataFrame, new: DataFrame) -> DataFrame:
     """``new``, with the parameters from ``old`` wherever it has none."""
     both = old.withColumn("age", F.lit(1)).unionByName(new.withColumn("age", F.lit(0)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.parsing import finite
@@ -26,6 +26,7 @@ ORDINARY_RATIO = 10
 # The sums that are kept of the inputs a and b and of the target y.
 _PRODUCTS = ("aa", "ab", "bb", "ay", "by", "yy")
 _SUMS = ("n", "a", "b", "y", *_PRODUCTS)
+SUMS = {"device_id": "string", "target": "string"} | dict.fromkeys(_SUMS, "double")
 
 
 class Inputs(NamedTuple):
@@ -41,7 +42,12 @@ def fit_planes(rows: DataFrame, targets: Mapping[str, Column], inputs: Inputs, r
     No value is too large to count: sums of products are taken around each device's own means.
     ``ridge`` is the weight of the fleet's slopes, in the units of the inputs' summed squares.
     """
-    devices = checkpoint(_device_sums(rows, targets, inputs))
+    return solve_planes(device_sums(rows, targets, inputs), list(targets), ridge)
+
+
+def solve_planes(sums: DataFrame, targets: Sequence[str], ridge: float) -> DataFrame:
+    """The planes of :func:`fit_planes` from one row of sums per device and target."""
+    devices = checkpoint(sums)
     voters = _weighted(devices)
     plain = {pair: F.expr(f"`{pair}` + {pair[0]} * {pair[1]} / n") for pair in _PRODUCTS}
     fleet = _centred(_total(voters.withColumns(plain), _SUMS))
@@ -52,12 +58,12 @@ def fit_planes(rows: DataFrame, targets: Mapping[str, Column], inputs: Inputs, r
         "target", "first AS prior_first", "second AS prior_second", "greatest(error / n, 1e-18) AS noise"
     )
     # The priors have one row per target.
-    sums = devices.unionByName(fleet, allowMissingColumns=True).join(F.broadcast(priors), "target")
+    everyone = devices.unionByName(fleet, allowMissingColumns=True).join(F.broadcast(priors), "target")
 
     # Spreads differ by factors between devices, so the fleet's counts as two more values on a log scale.
     variance = "exp(((n - 1) * ln(greatest(error / greatest(n - 1, 1), noise / 1e4)) + 2 * ln(noise)) / (n + 1))"
     plane = f"struct((y - first * a - second * b) / n AS intercept, first, second, sqrt({variance}) AS spread)"
-    planes = _solved(_tempered(sums), ridge).selectExpr("device_id", "target", f"{plane} AS plane")
+    planes = _solved(_tempered(everyone), ridge).selectExpr("device_id", "target", f"{plane} AS plane")
     picks = (F.expr(f"max(if(target = '{name}', plane, NULL)) AS {name}") for name in targets)
     return checkpoint(planes.groupBy("device_id").agg(*picks))
 
@@ -77,8 +83,8 @@ def predict(plane: Column, inputs: Inputs) -> Column:
     return plane["intercept"] + plane["first"] * inputs.first + plane["second"] * inputs.second
 
 
-def _device_sums(rows: DataFrame, targets: Mapping[str, Column], inputs: Inputs) -> DataFrame:
-    """One row per device and target that has values: the ``_SUMS``, the products around the device's own means."""
+def device_sums(rows: DataFrame, targets: Mapping[str, Column], inputs: Inputs, by: Sequence[str] = ()) -> DataFrame:
+    """The ``SUMS`` per device, target and ``by`` that has values, the products around that group's own means."""
 
     def sums_of(target: str) -> str:
         factors = {
@@ -92,9 +98,19 @@ def _device_sums(rows: DataFrame, targets: Mapping[str, Column], inputs: Inputs)
         return f"struct('{target}' AS target, {', '.join(sums)})"
 
     named = (target.alias(name) for name, target in targets.items())
-    terms = rows.select("device_id", inputs.first.alias("a"), inputs.second.alias("b"), *named)
-    wide = terms.groupBy("device_id").agg(F.expr(f"array({', '.join(map(sums_of, targets))}) AS sums"))
-    return wide.select("device_id", F.inline("sums")).where("n > 0")
+    terms = rows.select("device_id", *by, inputs.first.alias("a"), inputs.second.alias("b"), *named)
+    wide = terms.groupBy("device_id", *by).agg(F.expr(f"array({', '.join(map(sums_of, targets))}) AS sums"))
+    return wide.select("device_id", *by, F.inline("sums")).where("n > 0")
+
+
+def pooled_sums(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Results of :func:`device_sums` combined per device, target and ``by``, as if their rows were summed at once."""
+    keys, n = ["device_id", "target", *by], F.col("n")
+    group = Window.partitionBy(*keys)
+    offsets = {f"off_{name}": F.col(name) / n - F.sum(name).over(group) / F.sum(n).over(group) for name in "aby"}
+    recentred = {pair: F.expr(f"`{pair}` + n * off_{pair[0]} * off_{pair[1]}") for pair in _PRODUCTS}
+    totals = (F.sum(key).alias(key) for key in _SUMS)
+    return parts.withColumns(offsets).withColumns(recentred).groupBy(*keys).agg(*totals)
 
 
 def _weighted(devices: DataFrame) -> DataFrame:

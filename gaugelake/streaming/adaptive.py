@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugelake.functions.times import batch_start, utc_date
 from gaugelake.models import normal
+from gaugelake.models.planes import SUMS, pooled_sums
 from gaugelake.operators.cleaning import clean, with_calendar
-from gaugelake.runtime import measure
+from gaugelake.runtime import checkpoint, measure
 from gaugelake.schemas import READING
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.table import Table
@@ -33,16 +34,23 @@ def adaptive_scores(lake: Lake) -> Table:
     return lake.table("adaptive_scores", SCORED, ["event_date"])
 
 
+def training_sums(lake: Lake) -> Table:
+    """What training needs of each device's day, so that no reading is read a second time."""
+    return lake.table("adaptive_sums", SUMS | {"event_date": "date"}, ["event_date"])
+
+
 def score_and_retrain(
     lake: Lake, raw: DataFrame, memory: timedelta = timedelta(days=3), every: str | None = None
 ) -> StreamingQuery:
     """Score each batch with the latest model, add it to silver, and train the next version.
 
-    A version learns from the ``memory`` before the newest batch hour, which unlike a device's clock
-    can be trusted. Devices that were off all that time keep their previous parameters. No reading is
-    scored by a model that has seen it; the first version learns from what silver held before.
+    A version learns from the UTC days of the ``memory`` before the newest batch hour, which unlike a
+    device's clock can be trusted. Each batch is cleared of its own outliers and merged into sums per
+    device and day, so the work follows the batch and the fleet, not the readings in the memory.
+    Devices that were off all that time keep their previous parameters. No reading is scored by a
+    model that has seen it; the first version learns from what silver held before.
     """
-    models, scores = model_versions(lake), adaptive_scores(lake)
+    models, scores, sums = model_versions(lake), adaptive_scores(lake), training_sums(lake)
 
     def latest() -> tuple[int, DataFrame]:
         version = max(int(*models.folder_values(folder)) for folder in models.folders())
@@ -56,17 +64,25 @@ def score_and_retrain(
         if not kept.rows:
             return
         lake.silver.recover()
+        if not sums.has("first"):
+            sums.append(normal.daily_sums(lake.readings()), ["first"])
         if not models.has("first"):
-            models.append(normal.fit(lake.readings()).withColumn("version", F.lit(0)), ["first"])
+            models.append(normal.fit_sums(sums.read()).withColumn("version", F.lit(0)), ["first"])
         version, model = latest()
 
         if not scores.has(receipt):
             filed = {"model_version": F.lit(version), "event_date": utc_date("event_time")}
             scores.append(normal.outlier_scores(kept.frame, model).withColumns(filed), [receipt])
         lake.silver.append_once(with_calendar(kept.frame), receipt)
-
-        until = datetime.fromtimestamp(kept.facts["until"], timezone.utc) + timedelta(hours=1)
-        retrained = normal.updated(model, normal.fit(lake.readings_between(until - memory, until)))
+        if not sums.has(receipt):
+            arrived = checkpoint(normal.daily_sums(kept.frame))
+            days = sums.folders_of(arrived)
+            sums.replace(pooled_sums(sums.read(days).unionByName(arrived), ["event_date"]), days, [receipt])
+
+        newest = datetime.fromtimestamp(kept.facts["until"], timezone.utc)
+        first_day = (newest + timedelta(hours=1) - memory).date()
+        remembered = (first_day + timedelta(days=ahead) for ahead in range((newest.date() - first_day).days + 1))
+        retrained = normal.updated(model, normal.fit_sums(sums.read(map(sums.folder, remembered))))
         models.append(retrained.withColumn("version", F.lit(version + 1)), [receipt])
         log.info("adaptive: scored %d readings with version %d and trained the next", kept.rows, version)
 

@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugelake.models import normal
 from gaugelake.plans.baselines import build_baselines
 from gaugelake.plans.loading import import_history
 from gaugelake.schemas import BRONZE, DOCUMENT, NOTICE
+from gaugelake.sources.lake import Lake
 from gaugelake.sources.replay import stream_of
 from gaugelake.streaming import adaptive, alerts, detection, silver, status
 from tests.comparing import assert_same_rows, rows_of
@@ -124,6 +126,18 @@ def test_the_adaptive_detector_follows_a_new_level_and_keeps_its_versions(lake):
     assert adaptive.model_versions(lake).folders() == ["version=0", "version=1", "version=2"]
 
 
+def test_retraining_reads_no_stored_reading_and_counts_a_replayed_batch_once(lake, monkeypatch):
+    import_history(lake, readings(lake.spark, series("a", [20.0, 21.0, 23.0] * 4, -30)))
+    scans, read = [], Lake.readings
+    monkeypatch.setattr(Lake, "readings", lambda *arguments: scans.append(1) or read(*arguments))
+    batches = [series("a", [22.0, 20.5, 21.5] * 4, start) for start in (0, 6 * 60)]
+    deliver_readings(lake, adaptive.score_and_retrain, batches, "adaptive/pending")
+    assert len(scans) == 1
+    models = adaptive.model_versions(lake).read().where("version = 2"), normal.fit(lake.readings())
+    learned, at_once = (rows_of(model.select("device_id", "temp_c_cycle.*")) for model in models)
+    assert_same_rows(learned, at_once)
+
+
 def documents(lake, *written):
     return frame(lake.spark, DOCUMENT, [(minute, "b", "k", minutes(minute), ALERTING) for minute in written])
 
