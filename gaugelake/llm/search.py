@@ -6,18 +6,21 @@ each tree is a set of pages. An entry of a page holds an object, the radius that
 it, and its distance to the object that routes to the page.
 
 A block of queries searches a tree best first. The stored distances rule entries out by the triangle
-inequality before any distance to them is computed, and the radii rule out pages. The winners of all
-trees are then merged.
+inequality before any distance to them is computed, and the radii rule out pages. A task takes its
+queries through a grove of trees, so that the winners so far bound the search of the next tree. The
+winners of all groves are then merged.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +28,14 @@ from gaugelake.llm.frames import expose_package
 from gaugelake.runtime import stored
 
 _PAGES = (
-    "tree int, page int, leaf boolean, sphere double, "
+    "tree int, page int, leaf boolean, sphere double, component_bytes int, "
     "targets array<bigint>, objects binary, radii array<double>, parent_distances array<double>"
 )
 # Bounds are widened by this share of the vectors' length, so that rounding never rules out a winner or a tie.
 _SLACK = 1e-6
 _NO_SCORE = np.iinfo(np.int64).min + 1
+# This many queries go through a tree together, which bounds the queue of pages.
+_QUERIES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -82,15 +87,30 @@ class MTree:
         write(np.arange(len(ids)), 0)
         return cls(pages, float(lengths.max()))
 
-    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, int]:
-        """Each query's best scores and their ids, and how many inner products it took to find them."""
+    @property
+    def width(self) -> int:
+        return self.pages[0].objects.shape[1]
+
+    def search(
+        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None, so_far: Sequence[np.ndarray] = ()
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each query's best scores and their ids, and how many inner products it took to find them.
+
+        The scores and ids ``so_far``, from other trees, compete too and rule out pages from the start.
+        """
         base = np.einsum("ij,ij->i", queries, queries, dtype=float) + self.sphere
         slack = _SLACK * np.sqrt(base) + _SLACK
         kind = float if base.max() < 2.0**52 else np.int64
         operands = queries.astype(kind)
-        scores, ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
+        shape = len(queries), k
+        scores, ids = map(np.copy, so_far) if so_far else (np.full(shape, _NO_SCORE), np.zeros(shape, np.int64))
         reach, computed, turn = np.full(len(queries), np.inf), 0, count()
 
+        def tighten(rows: np.ndarray) -> None:
+            full = rows[scores[rows, -1] > _NO_SCORE]
+            reach[full] = np.sqrt(np.maximum(base[full] - 2.0 * scores[full, -1], 0)) + slack[full]
+
+        tighten(np.arange(len(queries)))
         # Each query first dives to its most promising leaf, which gives it a bound; then the nearest page goes first.
         queue = [(False, 0.0, next(turn), len(self.pages) - 1, np.arange(len(queries)), np.zeros(len(queries)), None)]
         while queue:
@@ -116,8 +136,7 @@ class MTree:
                 )
                 best = np.lexsort((pool[1], -pool[0]))[:, :k]
                 scores[asking], ids[asking] = (np.take_along_axis(values, best, axis=1) for values in pool)
-                full = asking[scores[asking, -1] > _NO_SCORE]
-                reach[full] = np.sqrt(np.maximum(base[full] - 2.0 * scores[full, -1], 0)) + slack[full]
+                tighten(asking)
                 continue
             distances = np.sqrt(np.maximum(base[asking, None] - 2.0 * products, 0))
             nearest, bounds = distances.argmin(axis=1), distances - page.radii[entries]
@@ -156,22 +175,24 @@ def build_index(
     trees = max(-(-vectors.count() // tree_rows), 1)
 
     def load(rows: pa.Table) -> pa.Table:
-        tree = MTree.load(rows["id"].to_numpy(), _matrix(rows["vector"]))
+        matrix = _matrix(rows["vector"])
+        tree = MTree.load(rows["id"].to_numpy(), matrix)
+        narrowest = np.min_scalar_type(-np.abs(matrix).max() - 1)
         pages = [
             vars(page) | {
                 "tree": rows["tree"][0].as_py(),
                 "page": number,
                 "sphere": tree.sphere,
-                "objects": page.objects.tobytes(),
+                "component_bytes": narrowest.itemsize,
+                "objects": page.objects.astype(narrowest).tobytes(),
             }
             for number, page in enumerate(tree.pages)
         ]
         lists = {
             "targets": pa.list_(pa.int64()), "radii": pa.list_(pa.float64()), "parent_distances": pa.list_(pa.float64())
         }
-        plain = {
-            "tree": pa.int32(), "page": pa.int32(), "leaf": pa.bool_(), "sphere": pa.float64(), "objects": pa.binary()
-        }
+        plain = dict.fromkeys(("tree", "page", "component_bytes"), pa.int32())
+        plain |= {"leaf": pa.bool_(), "sphere": pa.float64(), "objects": pa.binary()}
         return pa.Table.from_pylist(pages, pa.schema(plain | lists))
 
     rows = _usable(vectors, id_col, vector_col).withColumn("tree", F.pmod(F.xxhash64("id"), trees).cast("int"))
@@ -185,25 +206,36 @@ def top_k(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     skip_own: bool = True,
-    block_queries: int = 2048,
+    block_queries: int = 32_768,
+    grove_trees: int = 16,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, all if fewer: ``query_id``, ``rank``, the id and ``score``.
 
     Ties go to the smaller id. With ``skip_own``, rows that have the query's id are no candidates.
     Queries take part as rows do in ``build_index``. A repeated row of the index can take several
     ranks; a repeated query is answered once, and different queries under one id share one ranking.
+
+    A task holds about ``block_queries`` queries and at most ``grove_trees`` trees, fewer if cores
+    would stand idle. The index is shuffled once per block and the queries once per grove.
     """
     expose_package(index.sparkSession)
     queries = _usable(queries, id_col, vector_col).distinct()
     blocks = max(-(-queries.count() // block_queries), 1)
     trees = (index.agg(F.max("tree")).first()[0] or 0) + 1
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    groves = min(max(-(-trees // grove_trees), -(-cores // blocks)), trees)
 
     def search(pages: pa.Table, asked: pa.Table) -> pa.Table:
         found = {name: np.zeros(0, np.int64) for name in ("query_id", "id", "score")}
         if len(pages) and len(asked):
-            tree, own = _read_tree(pages), asked["id"].to_numpy()
-            vectors = _matrix(asked["vector"], tree.pages[0].objects.shape[1])
-            scores, ids, _ = tree.search(vectors, k, own if skip_own else None)
+            grove = [_read_tree(pages.filter(pc.equal(pages["tree"], tree))) for tree in pages["tree"].unique()]
+            own, vectors = asked["id"].to_numpy(), _matrix(asked["vector"], max(tree.width for tree in grove))
+            scores, ids = np.full((len(own), k), _NO_SCORE), np.zeros((len(own), k), np.int64)
+            for start, tree in product(range(0, len(own), _QUERIES_AT_ONCE), grove):
+                rows = slice(start, start + _QUERIES_AT_ONCE)
+                scores[rows], ids[rows], _ = tree.search(
+                    vectors[rows, : tree.width], k, own[rows] if skip_own else None, (scores[rows], ids[rows])
+                )
             real = scores > _NO_SCORE
             found = {"query_id": own[np.nonzero(real)[0]], "id": ids[real], "score": scores[real]}
         return pa.table(found)
@@ -211,8 +243,10 @@ def top_k(
     def every(number: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
 
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("tree", every(trees))
-    meetings = index.withColumn("block", every(blocks)).groupBy("tree", "block").cogroup(asked.groupBy("tree", "block"))
+    asked = queries.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    asked = asked.withColumn("grove", every(groves)).groupBy("grove", "block")
+    planted = index.withColumn("grove", F.col("tree") % groves).withColumn("block", every(blocks))
+    meetings = planted.groupBy("grove", "block").cogroup(asked)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (
         meetings.applyInArrow(search, "query_id bigint, id bigint, score bigint")
@@ -241,7 +275,7 @@ def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
 def _read_tree(rows: pa.Table) -> MTree:
     pages = []
     for row in rows.sort_by("page").to_pylist():
-        objects = np.frombuffer(row["objects"], np.int64).reshape(len(row["targets"]), -1)
+        objects = np.frombuffer(row["objects"], f"i{row['component_bytes']}").reshape(len(row["targets"]), -1)
         pages.append(
             Page(
                 row["leaf"],

@@ -36,6 +36,28 @@ def test_stored_bounds_avoid_most_products_on_clustered_vectors():
     assert computed < 0.25 * 80 * 8000
 
 
+def test_the_winners_of_one_tree_spare_products_in_the_next():
+    draw = np.random.default_rng(3)
+    vectors = draw.integers(-1000, 1000, (12_000, 3))
+    trees, queries = [MTree.load(ids, vectors[ids], 16, 4) for ids in np.split(np.arange(12_000), 6)], vectors[:1]
+    so_far, carried = (), 0
+    for tree in trees:
+        *so_far, computed = tree.search(queries, 5, None, so_far)
+        carried += computed
+    expected = brute_force(list(enumerate(vectors.tolist())), [(None, queries[0].tolist())], 5)
+    assert list(zip(so_far[1][0], so_far[0][0])) == [row[2:] for row in expected]
+    assert carried < sum(tree.search(queries, 5, None)[2] for tree in trees)
+
+
+def test_groves_of_trees_with_other_widths_and_integer_sizes_agree_with_brute_force(spark):
+    draw = np.random.default_rng(4)
+    rows = [(id, draw.integers(-2, 3, draw.integers(1, 4)).tolist()) for id in range(400)]
+    rows += [(400 + at, [edge, 0, 0, -edge]) for at, edge in enumerate((127, 128, -128, 32_768, 2**30))]
+    vectors = table(spark, VECTORS, rows)
+    found = top_k(build_index(vectors, tree_rows=10), vectors.where("vec_id % 4 = 0"), 5, block_queries=16)
+    assert_same_rows(found, brute_force(rows, rows[::4], 5))
+
+
 def test_many_trees_and_query_blocks_agree_with_brute_force(spark):
     rows = list(enumerate(np.random.default_rng(2).integers(-3, 4, (600, 5)).tolist()))
     vectors = with_clashes(table(spark, VECTORS, rows), "vector", "tree", "score", "rank")
