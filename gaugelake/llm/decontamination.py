@@ -8,14 +8,15 @@
 4. A candidate counts only if the words themselves bear it out: a long common subsequence, or a
    shorter one together with the item's answer.
 
-The corpus is read three times for each block of the benchmark and never shuffled.
+The corpus is read three times for each block of the benchmark. An executor holds one block at a time:
+what the earlier ones find is stored by the texts' digests and joined to what the last one finds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.batches import pieces, positions, ranges, run_starts, text_function
-from gaugelake.llm.frames import Carried, expose_package, valid_text
+from gaugelake.llm.frames import Carried, digest, expose_package, valid_text
 from gaugelake.llm.words import Words
+from gaugelake.operators.skew import lookup
+from gaugelake.runtime import stored
 
 # Passages overlap by half, so each passage of an item lies whole within one of a document that holds it.
 ITEM_PASSAGE, DOCUMENT_PASSAGE = 32, 64
@@ -172,13 +175,23 @@ def find_leaks(
     )
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
     blocks, corpus = -(-size // criteria.block_bytes), docs.select(valid_text(text_col).alias("text"))
-    searches = [F.array().cast(_LEAKS)]
+    earlier, shared = [], None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), blocks) == block).distinct()
         if fitted := _fit(corpus, own, criteria):
-            searches.append(_searcher(docs.sparkSession.sparkContext.broadcast(fitted), valid_text(text_col)))
-    carried = Carried(docs, leaks=F.array_sort(F.concat(*searches)))
-    return carried.restore(carried.frame, contaminated=F.size("leaks") > 0, leaks=F.col("leaks"))
+            if shared:
+                earlier.append(_leaking_texts(corpus, shared))
+                shared.unpersist()
+            shared = docs.sparkSession.sparkContext.broadcast(fitted)
+
+    text, nothing = valid_text(text_col), F.array().cast(_LEAKS)
+    carried = Carried(docs, digest=digest(text), leaks=_searcher(shared, text) if shared else nothing)
+    rows, leaks = carried.frame, F.col("leaks")
+    if earlier:
+        texts = reduce(DataFrame.unionByName, earlier).groupBy("digest")
+        known = texts.agg(F.flatten(F.collect_list("leaks")).alias("known"), F.max("copies").alias("copies"))
+        rows, leaks = lookup(rows, known, ["digest"], weight="copies"), F.concat(leaks, F.coalesce("known", nothing))
+    return carried.restore(rows, contaminated=F.size(leaks) > 0, leaks=F.array_sort(leaks))
 
 
 def common_subsequence(one: np.ndarray, other: np.ndarray) -> int:
@@ -211,6 +224,13 @@ def _searcher(shared: Broadcast, text: Column) -> Column:
     return text_function(lambda texts: shared.value.leaks(texts), _LEAKS)(text)
 
 
+def _leaking_texts(corpus: DataFrame, shared: Broadcast) -> DataFrame:
+    """The ``digest`` of each text that holds an item of one block, with its ``leaks`` and its number of ``copies``."""
+    found = corpus.withColumn("leaks", _searcher(shared, F.col("text"))).where(F.size("leaks") > 0)
+    texts = found.groupBy(digest(F.col("text")).alias("digest"))
+    return stored(texts.agg(F.max("leaks").alias("leaks"), F.count("*").alias("copies")))
+
+
 def _fit(corpus: DataFrame, items: DataFrame, criteria: Criteria) -> _Benchmark | None:
     table = items.toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
     table = table.filter(Words.plain(table["text"].combine_chunks()).counts >= criteria.min_item_words)
@@ -256,9 +276,10 @@ def _latent_basis(corpus: DataFrame, items: DataFrame, block: _Benchmark, corpus
 
     def gram_times(texts: DataFrame, length: int, stride: int, matrix: np.ndarray) -> np.ndarray:
         shared = texts.sparkSession.sparkContext.broadcast((block.terms, (idf * matrix).astype(np.float32)))
-        return idf * _summed(
-            texts, partial(_gram_product, shared=shared, length=length, stride=stride), matrix.shape, np.float32
-        )
+        add = partial(_gram_product, shared=shared, length=length, stride=stride)
+        product = _summed(texts, add, matrix.shape, np.float32)
+        shared.unpersist()
+        return idf * product
 
     of_items = partial(gram_times, items.select("text"), ITEM_PASSAGE, ITEM_PASSAGE // 2)
     draws = np.random.default_rng(rules.seed).standard_normal((len(idf), min(rules.rank + _OVERSAMPLING, len(idf))))

@@ -54,6 +54,19 @@ def test_planted_items_are_found_and_nothing_else(spark, criteria):
     assert leaked(find_leaks(documents(spark, texts), table(spark, ITEMS, enumerate(items)), criteria)) == expected
 
 
+def test_a_benchmark_of_many_blocks_is_held_one_block_at_a_time(spark, crowded):
+    draw = random.Random(2)
+    items = [prose(draw, 25) for _ in range(12)]
+    texts = [" ".join(items)] * 20 + items + BLANKS + [prose(draw, 200) for _ in range(20)]
+    docs = with_clashes(documents(spark, texts), "digest", "known", "copies")
+    result = find_leaks(docs, table(spark, ITEMS, enumerate(items)), Criteria(block_bytes=len("".join(items)) // 2))
+    assert leaked(result) == dict.fromkeys(range(20), list(range(12))) | {20 + id: [id] for id in range(12)}
+    assert result.count() == len(texts)
+    assert_carried(result)
+    plan = result._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [step.count("apply(") for step in plan if "ArrowEvalPython" in step] == [1]
+
+
 def test_a_paraphrase_counts_only_with_the_answer(spark):
     # A made-up question, its paraphrase, and filler.
     question = (
