@@ -105,18 +105,18 @@ class LanguageModels:
         """The language, confidence, cross-entropy and rejection of each text."""
         known = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
         best = score = cost = np.zeros(len(texts), int)
-        rejected = np.ones(len(texts), bool)
+        rejected = ~known
         if self.levels:
             bits, lengths = self.cross_entropies(texts)
             best, cost = bits.argmin(axis=1), bits.min(axis=1)
             score = _posteriors(bits, lengths, self.sharpness).max(axis=1)
-            rejected = self.excess(bits, lengths) > self.excess_limit
+            rejected |= self.excess(bits, lengths) > self.excess_limit
         known = known & bool(self.levels)
         columns = {
             "lang_pred": pa.array([*self.levels, UNDETERMINED]).take(np.where(known, best, len(self.levels))),
             "score": pa.array(np.where(known, score, 0.0)),
             "cross_entropy": pa.array(cost.astype(float), mask=~known),
-            "rejected": pa.array(rejected | ~known),
+            "rejected": pa.array(rejected),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -154,7 +154,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str =
 
     Every character of a text counts, and nothing but the text. A rejected text still names its
     nearest language; ties go to the first by name. A text that is null or has no letter is ``und``
-    with score 0 and rejected, and so is every text if no language was learned.
+    with score 0 and rejected. If no language was learned, every text is ``und`` with score 0, but
+    one with a letter is not rejected, since nothing speaks against it.
     """
     expose_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)

@@ -96,7 +96,8 @@ def test_ties_empty_tables_and_malformed_text(spark, models):
     twins = fit_languages(table(spark, LABELLED, [("same words", "b"), ("same words", "a")]))
     assert tuple(identify_languages(documents(spark, ["same"]), twins).first())[2:4] == ("a", 0.5)
     untaught = fit_languages(table(spark, LABELLED, []))
-    assert identify_languages(documents(spark, ["skor"]), untaught).first().lang_pred == "und"
+    found = identify_languages(documents(spark, ["skor", "12", None]), untaught).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.rejected) for row in found] == [("und", False), ("und", True), ("und", True)]
     assert identify_languages(documents(spark, []), models).count() == 0
     # Made up for the test: bytes that are not UTF-8.
     broken = spark.sql("SELECT CAST(X'736B6F72FF20736B' AS STRING) AS text")

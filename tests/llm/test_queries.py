@@ -61,6 +61,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_carried(shards)
 
 
+def test_the_pipeline_keeps_a_corpus_that_has_no_labels_and_no_sources(spark, tmp_path):
+    draw = random.Random(1)
+    rows = [(id, prose(draw, 64), None, None) for id in range(6)]
+    table(spark, DOCUMENTS, [*rows, rows[0], (None,) * 4]).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, "item_id bigint, text string", [(None, None)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(6))
+
+
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, "item_id bigint, text string", []).write.parquet(str(tmp_path / "benchmark.parquet"))
