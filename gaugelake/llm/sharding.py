@@ -11,6 +11,7 @@ two walks differ. When both need the same capacity, that capacity is exact.
 
 from __future__ import annotations
 
+import logging
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable
 from itertools import accumulate, pairwise
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from gaugelake.llm.frames import Carried, digest, integers
 from gaugelake.runtime import checkpoint
 
+log = logging.getLogger(__name__)
+
 # Running totals are taken within this many buckets of groups, and a group's rows are numbered within this many lanes.
 _BUCKETS, _LANES = 8192, 1024
 _EVENING_SWEEPS = 32
@@ -50,7 +53,8 @@ def assign_shards(
     form one group. A group larger than the capacity gets a shard to itself while the others stay
     even, and shards are left empty only if there are too few groups. Repeated rows take consecutive
     slots, and null ids come first among equals. The search holds about ``max_boundaries`` totals at
-    most, which makes it exact up to some hundreds of shards; with more, it cuts at the totals it has.
+    most, which makes it exact up to some hundreds of shards; with more, it cuts at the totals it has
+    and warns, naming the capacity it reached and the least that any cut could reach.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -101,6 +105,8 @@ def minimax_cuts(
             parts = min(width, 2 + max(probes, 8 * shards) * (after.size - before.size) // size)
             wanted.update(before.groups + width * part // parts for part in range(1, parts))
         if len(line.known) > 2 and len(line.known) + len(wanted) > max_boundaries:
+            reached, least = (line.smallest_capacity(hopeful) for hopeful in (False, True))
+            log.warning("max_boundaries ends the search at a capacity of %d; the best is at least %d", reached, least)
             break
         line = _Line(line.known + look_up(sorted(wanted)), shards)
         gaps = line.doubtful_gaps()

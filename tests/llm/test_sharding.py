@@ -50,6 +50,15 @@ def test_the_search_is_exact_after_seeing_few_of_many_groups():
     assert max(loads(sizes, 40, probes=8192, max_boundaries=1)[0]) < 1.01 * max(found)
 
 
+def test_a_search_that_is_cut_short_says_how_far_off_it_can_be(caplog):
+    sizes = random.Random(2).choices(range(1, 100), k=20_000)
+    best = max(loads(sizes, 7, probes=16)[0])
+    assert not caplog.records
+    found = max(loads(sizes, 7, probes=16, max_boundaries=1)[0])
+    ((reached, least),) = (record.args for record in caplog.records)
+    assert least <= best <= found <= reached
+
+
 def test_a_giant_group_leaves_the_other_shards_even():
     found, _ = loads([10] * 450 + [5000] + [10] * 450, 11, probes=16)
     assert sorted(found) == [900] * 10 + [5000]
