@@ -20,7 +20,7 @@ from gaugelake.runtime import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is in none of the labelled languages, or has no letter. Without any label, that is everything."""
+    """Drop what is in none of the labelled languages, or has no letter. Without any label, only the latter."""
     carried = Carried(docs, text=F.col("text"))
     return carried.restore(identify_languages(carried.frame, fit_languages(docs)).where(~F.col("rejected")))
 
