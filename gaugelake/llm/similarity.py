@@ -9,6 +9,8 @@
 No step emits a row per candidate pair: a block reports its links as counts and a spanning forest.
 A large family is first measured against its most central text. Jaccard distance is a metric, so the
 texts within half the allowed distance of that one are all linked, and are counted without being compared.
+If many texts are left over, a common passage may be all that holds them together. Such a family is
+split by its texts' rarest shingles, of which any two similar texts share one (Xiao et al., 2008).
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.llm.batches import ranges, run_starts, slices, text_function, whole_groups
+from gaugelake.llm.batches import pieces, ranges, run_starts, slices, text_function, whole_groups
 from gaugelake.llm.frames import Carried, digest, expose_package, valid_text
 from gaugelake.llm.words import Words, mix, run_hashes
 from gaugelake.operators.components import connected_components
@@ -36,6 +38,8 @@ from gaugelake.runtime import checkpoint, stored
 _AGREEMENT_LOSS = 1e-5
 _BLOCK_BYTES = 2 << 20
 _MATRIX_CELLS = 1 << 22
+# Beyond this many lanes, sending each text to all of them costs more than counting its shingles.
+_FRINGE_LANES = 4
 
 
 @dataclass(frozen=True)
@@ -131,14 +135,14 @@ def similar_pairs(
 ) -> DataFrame:
     """The links between different texts as ``left_id``, ``right_id`` and ``jaccard``; copies go by ``copy_of``."""
     _, _, families = _families(docs, forest, id_col, text_col)
-    blocks = _blocks(_with_lanes(families.withColumn("core", F.lit(False)), forest))
+    blocks = _blocks(_in_lanes(families, forest, cores=False))
     return blocks.mapInArrow(partial(_list_pairs, forest=forest), "left_id bigint, right_id bigint, jaccard double")
 
 
 def _classes(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """The signed rows, and the class of each text that has a copy or a link."""
     rows, texts, families = _families(docs, forest, id_col, text_col)
-    laned = _with_lanes(_with_cores(families, forest), forest)
+    laned = _in_lanes(families, forest, cores=True)
     compared = _blocks(laned).mapInArrow(
         partial(_sum_up_links, forest=forest), "digest binary, root binary, links bigint"
     )
@@ -182,15 +186,72 @@ def _families(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> tu
     )
 
     leaves = _shared_leaves(texts, forest)
-    roots = connected_components(_forest_edges(leaves, texts, forest), "digest", "other")
-    roots = roots.selectExpr("node AS digest", "root").union(roots.select("root", "root").distinct())
+    roots = _roots(_forest_edges(leaves, texts, forest))
     company = leaves.groupBy("digest").agg(F.sum("count").alias("company"))
     members = checkpoint(texts.drop("signature").join(roots, "digest").join(company, "digest"))
+    families = lookup(plain.drop("id"), _with_centres(members, forest), ["digest"], "inner", weight="copies")
+    return rows, texts, stored(families.dropDuplicates(["digest"]))
+
+
+def _roots(edges: DataFrame) -> DataFrame:
+    """The ``root`` of every ``digest`` that an edge joins to an ``other``."""
+    roots = connected_components(edges, "digest", "other")
+    return roots.selectExpr("node AS digest", "root").union(roots.select("root", "root").distinct())
+
+
+def _with_centres(members: DataFrame, forest: Forest) -> DataFrame:
+    """Add the family's number of ``texts`` and, unless it fits one block, its text with the most ``company``."""
     central = F.when(_lanes(forest) > 1, F.max(F.struct("company", "digest"))["digest"])
     sizes = members.groupBy("root").agg(central.alias("centre"), F.count("*").alias("texts"))
-    members = lookup(members, sizes, ["root"], weight="texts").drop("company")
-    families = lookup(plain.drop("id"), members, ["digest"], "inner", weight="copies").dropDuplicates(["digest"])
-    return rows, texts, stored(families)
+    return lookup(members, sizes, ["root"], weight="texts")
+
+
+def _in_lanes(families: DataFrame, forest: Forest, cores: bool) -> DataFrame:
+    """The families with their numbers of lanes, after those with a wide fringe have been split."""
+
+    def laned(members: DataFrame) -> DataFrame:
+        return _with_lanes(_with_cores(members, forest) if cores else members.withColumn("core", F.lit(False)), forest)
+
+    whole, wide = laned(families), F.col("fringe_lanes") > _FRINGE_LANES
+    if whole.where(wide).isEmpty():
+        return whole
+    tangled = whole.where(wide).select(*families.columns).drop("root", "centre", "texts")
+    parts = stored(tangled.join(_roots(_rare_shingle_edges(tangled, forest)), "digest"))
+    return whole.where(~wide).unionByName(laned(_with_centres(parts, forest)))
+
+
+def _rare_shingle_edges(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Edges that connect every two texts which reach the threshold, but not those that only share common shingles.
+
+    Rank each text's shingles from the most common. The last one that two texts share ranks at least
+    as high, in both, as they have shingles in common. At threshold t that is the share t of either
+    text, and the share 2t / (1 + t) of the smaller.
+    """
+    held = texts.select("digest", "text").mapInArrow(
+        partial(_list_shingles, forest=forest), "digest binary, size bigint, shingle bigint"
+    )
+    shared = held.groupBy("shingle").count().where(F.col("count") > 1)
+    rank = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("count"), "shingle"))
+    rare = checkpoint(
+        lookup(held, shared, ["shingle"], "inner", weight="count")
+        .select("digest", "shingle", ((rank + 1e-6) / F.col("size")).alias("share"))
+        .where(F.col("share") >= forest.threshold)
+    )
+    as_smaller = F.when(F.col("share") >= 2 * forest.threshold / (1 + forest.threshold), F.col("digest"))
+    hubs = rare.groupBy("shingle").agg(F.min(as_smaller).alias("other"), F.count("*").alias("count"))
+    hubs = hubs.where(F.col("other").isNotNull() & (F.col("count") > 1))
+    return lookup(rare, hubs, ["shingle"], "inner", weight="count").select("digest", "other")
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches, "text"):
+        shingles, counts = forest.shingles(piece["text"])
+        sets = [np.unique(own).view(np.int64) for own in np.split(shingles, np.cumsum(counts)[:-1])]
+        sizes = np.array([len(own) for own in sets])
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        yield pa.record_batch(
+            {"digest": piece["digest"].take(owners), "size": sizes[owners], "shingle": np.concatenate(sets)}
+        )
 
 
 def _with_cores(families: DataFrame, forest: Forest) -> DataFrame:

@@ -59,9 +59,16 @@ def test_crowded_nodes_and_small_blocks_lose_no_link(spark, crowded, texts):
     check(spark, texts, Forest(block_texts=12))
 
 
-def test_a_large_family_of_close_copies_is_counted_without_being_compared(spark, monkeypatch):
-    draw, blocks, sent = random.Random(3), similarity._blocks, []
-    monkeypatch.setattr(similarity, "_blocks", lambda laned: sent.append(blocks(laned)) or sent[0])
+@pytest.fixture
+def sent(monkeypatch):
+    """What each join sends to its blocks to be compared."""
+    blocks, frames = similarity._blocks, []
+    monkeypatch.setattr(similarity, "_blocks", lambda laned: frames.append(blocks(laned)) or frames[-1])
+    return frames
+
+
+def test_a_large_family_of_close_copies_is_counted_without_being_compared(spark, sent):
+    draw = random.Random(3)
     original = prose(draw, 300)
     texts = [edited(draw, original, 1) for _ in range(120)] + [edited(draw, original, 6) for _ in range(3)]
     check(spark, texts + texts[:5], Forest(block_texts=8))
@@ -69,6 +76,29 @@ def test_a_large_family_of_close_copies_is_counted_without_being_compared(spark,
     assert sent[0].count() < 2 * len(texts)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, sent):
+    draw = random.Random(4)
+    footer = prose(draw, 170)
+    texts = [f"{prose(draw, draw.randint(30, 90))} {footer}" for _ in range(200)]
+    texts += [edited(draw, text, 2) for text in texts[:10]]
+    texts += [f"{prose(draw, 1, 'east')} {text}" for text in texts[10:12] for _ in range(20)]
+    classes = check(spark, texts, Forest(block_texts=8))
+    assert len(set(classes)) == 200 and sent[0].count() < len(texts) / 2
+
+
+def test_splitting_a_family_keeps_the_links_just_at_the_threshold(spark):
+    draw = random.Random(5)
+    bases = [prose(draw, size, "south").split() for size in (9, 14, 49, 104, 184)]
+    # Each shorter text has exactly four fifths of the longest one's shingles, or one fewer.
+    texts = [" ".join(words[:end]) for words in bases for end in (None, -(len(words) // 5), -(len(words) // 5) - 1)]
+    rows = documents(spark, texts).selectExpr("cast(string(doc_id) AS binary) AS digest", "text")
+    edges = similarity._rare_shingle_edges(rows, Forest())
+    roots = {int(digest): root for digest, root in similarity._roots(edges).collect()}
+    links = brute_force(texts)
+    assert sum(jaccard == 0.8 for jaccard in links.values()) >= 5
+    assert all(roots[one] == roots[other] for one, other in links)
+
+
 def test_pairs_have_their_exact_similarity(spark, texts):
     distinct = {
         (*pair, jaccard)
