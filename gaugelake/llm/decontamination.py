@@ -4,7 +4,9 @@
    telling words, with frequencies counted over the whole corpus.
 2. A randomised SVD (Halko, Martinsson and Tropp, 2011) of all passages gives the latent space. Spark
    multiplies the passages with a thin matrix and sums the products; only that matrix is factorised.
-3. Every passage of the corpus is compared with the benchmark's by cosine in that space.
+3. Every passage of the corpus is compared with the benchmark's by cosine in that space. The space has
+   fewer dimensions than a large benchmark has passages, so two exact lookups add to the candidates:
+   passages that hold enough of an item passage's terms, and those that share a run of words with it.
 4. A candidate counts only if the words themselves bear it out: a long common subsequence, or a
    shorter one together with the item's answer.
 
@@ -17,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.llm.batches import pieces, positions, ranges, run_starts, text_function
 from gaugelake.llm.frames import Carried, digest, expose_package, valid_text
-from gaugelake.llm.words import Words
+from gaugelake.llm.words import Words, run_hashes
 from gaugelake.operators.skew import lookup
 from gaugelake.runtime import stored
 
@@ -38,6 +41,7 @@ _LEAST_TERMS = 8
 _CORPUS_WEIGHT = 0.1
 _OVERSAMPLING = 16
 _DENSE_ROWS = 512
+_PAIRS_AT_ONCE = 1 << 20
 # Tasks' partial sums travel in slabs of this many rows, and are first added up this many tasks at a time.
 _SLAB_ROWS, _FAN_IN = 64, 512
 _LEAKS = "array<struct<item_id: bigint, cosine: double, overlap: double, has_answer: boolean, start: int, end: int>>"
@@ -48,8 +52,10 @@ class Criteria:
     """When a passage is a candidate, and when a candidate is a leak.
 
     A candidate has a latent cosine of ``min_cosine`` with a passage of an item and reaches
-    ``min_projection`` of that passage's length along it. It is a leak if a common subsequence covers
-    ``copied`` of the item or of that passage, or ``reworded`` of the item with the answer close by.
+    ``min_projection`` of that passage's length along it. Whatever the ``rank``, so is a passage that
+    reaches that projection by the terms themselves, or shares ``min_matched`` words in a row with an
+    item, or all of a shorter one. A candidate is a leak if a common subsequence covers ``copied`` of
+    the item or of that passage, or ``reworded`` of the item with the answer close by.
     Either way ``min_matched`` words must match, or all of a shorter item. Items of fewer than
     ``min_item_words`` words would match by chance and are not looked for.
     """
@@ -91,6 +97,56 @@ class _Passages:
         return cells >> 32, cells & 0xFFFFFFFF
 
 
+@dataclass(frozen=True)
+class _Postings:
+    """The item passages that hold each key: ``holders[first[i]:first[i + 1]]`` hold key ``i``."""
+
+    first: np.ndarray
+    holders: np.ndarray
+    weights: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, width: int) -> _Postings:
+        order = np.argsort(columns, kind="stable")
+        return cls(np.searchsorted(columns[order], np.arange(len(weights) + 1)), rows[order], weights, width)
+
+    def shared(self, rows: np.ndarray, columns: np.ndarray, height: int) -> np.ndarray:
+        """The weight of the keys that each of ``height`` passages, given as (row, key), shares with each holder."""
+        total, counts = np.zeros(height * self.width, np.float32), self.first[columns + 1] - self.first[columns]
+        for low, high in pairwise([*run_starts(np.cumsum(counts) // _PAIRS_AT_ONCE), len(rows)]):
+            keys, own = columns[low:high], counts[low:high]
+            cells = np.repeat(rows[low:high] * self.width, own) + self.holders[ranges(self.first[keys], own)]
+            np.add.at(total, cells, np.repeat(self.weights[keys], own))
+        return total.reshape(height, self.width)
+
+
+@dataclass(frozen=True)
+class _Runs:
+    """The hashes of the items' runs of one ``length``, and the passages in which they begin."""
+
+    length: int
+    hashes: np.ndarray
+    postings: _Postings
+
+    @classmethod
+    def of(cls, words: Words, hashes: np.ndarray, passages: _Passages, longest: int) -> Iterator[_Runs]:
+        """Runs of ``longest`` words, and each shorter item as one run."""
+        lengths = np.minimum(words.counts, longest)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            at = words.windows(length)
+            at, keys = at[lengths[words.owners[at]] == length], np.full(len(hashes), -1)
+            known, keys[at] = np.unique(run_hashes(hashes, length)[at], return_inverse=True)
+            weights = np.ones(len(known), np.float32)
+            yield cls(length, known, _Postings.of(*passages.entries(keys), weights, len(passages.owners)))
+
+    def find(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """Which of the runs begins at each word, or -1."""
+        at, keys = words.windows(self.length), np.full(len(hashes), -1)
+        keys[at] = positions(run_hashes(hashes, self.length)[at], self.hashes)
+        return keys
+
+
 @dataclass(frozen=True)
 class _Benchmark:
     """One block of items, and the space they are looked for in. Term frequencies are binary."""
@@ -104,18 +160,21 @@ class _Benchmark:
     idf: np.ndarray
     basis: np.ndarray | None = None
     latent: np.ndarray | None = None
+    postings: _Postings | None = None
+    energies: np.ndarray | None = None
+    runs: tuple[_Runs, ...] = ()
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The best evidence for each item that each text holds."""
         words = Words.plain(texts)
         hashes, found = words.hashes(), [{} for _ in range(len(texts))]
         passages = _Passages.of(words, DOCUMENT_PASSAGE, DOCUMENT_PASSAGE // 2)
-        for passage, wanted, cosine in self._candidates(passages, positions(hashes, self.terms)):
+        for passage, wanted, cosine, quoting in self._candidates(words, hashes, passages):
             text, item = passages.owners[passage], self.passages.owners[wanted]
             best = found[text].get(item)
             if best is None or best[2] < 1:
                 own = hashes[words.first[text] : words.first[text + 1]]
-                evidence = self._verify(own, passages.starts[passage] - words.first[text], wanted)
+                evidence = self._verify(own, passages.starts[passage] - words.first[text], wanted, quoting)
                 if evidence and (best is None or evidence[0] > best[2]):
                     found[text][item] = (self.ids[item], cosine, *evidence)
         fields = {"item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "has_answer": pa.bool_()}
@@ -124,25 +183,46 @@ class _Benchmark:
             pa.list_(pa.struct(fields | {"start": pa.int32(), "end": pa.int32()})),
         )
 
-    def _candidates(self, passages: _Passages, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        rows, columns = passages.entries(terms)
+    def _candidates(
+        self, words: Words, hashes: np.ndarray, passages: _Passages
+    ) -> Iterator[tuple[int, int, float, bool]]:
+        """Pairs of a text's and an item's passage, with their latent cosine and whether they share a run."""
+        rules, terms = self.criteria, passages.entries(positions(hashes, self.terms))
+        quotes = [(runs.postings, passages.entries(runs.find(words, hashes))) for runs in self.runs]
         lengths = np.linalg.norm(self.latent, axis=1)
-        needed = np.maximum(self.criteria.min_projection * lengths, 1e-6)
+        needed = np.maximum(rules.min_projection * lengths, 1e-6)
         directions = (self.latent / np.maximum(lengths, 1e-12)[:, None]).T
-        for at, vectors in _sparse_product(rows, columns, self.basis):
+        for low in range(0, len(passages.owners), _DENSE_ROWS):
+            height = min(_DENSE_ROWS, len(passages.owners) - low)
+            rows, columns = _rows_from(*terms, low, height)
+            quoting = np.zeros((height, len(lengths)), bool)
+            for postings, entries in quotes:
+                quoting |= postings.shared(*_rows_from(*entries, low, height), height) > 0
+            exact = quoting | (self.postings.shared(rows, columns, height) >= rules.min_projection * self.energies)
+
+            vectors = np.zeros((height, len(directions)), np.float32)
+            for at, sums in _sparse_product(rows, columns, self.basis):
+                vectors[at] = sums
             norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-            long = np.flatnonzero(norms >= needed.min())
-            along = vectors[long] @ directions
-            for row, wanted in zip(*np.nonzero(along >= needed)):
-                if (cosine := along[row, wanted] / norms[long[row]]) >= self.criteria.min_cosine:
-                    yield at[long[row]], wanted, min(float(cosine), 1.0)
-
-    def _verify(self, text: np.ndarray, at: int, wanted: int) -> tuple[float, bool, int, int] | None:
+            live = np.flatnonzero((norms >= needed.min()) | exact.any(axis=1))
+            along = vectors[live] @ directions
+            cosines = along / np.maximum(norms[live], 1e-12)[:, None]
+            row, wanted = np.nonzero(exact[live] | (along >= needed) & (cosines >= rules.min_cosine))
+            found = np.clip(cosines[row, wanted], -1, 1)
+            for pair in np.argsort(-found, kind="stable"):
+                at = live[row[pair]]
+                yield low + at, wanted[pair], float(found[pair]), quoting[at, wanted[pair]]
+
+    def _verify(self, text: np.ndarray, at: int, wanted: int, quoting: bool) -> tuple[float, bool, int, int] | None:
         """The overlap, whether the answer is there, and the words of the text that were compared."""
         item, rules = self.passages.owners[wanted], self.criteria
         whole, answer = self.words[item], self.answers[item]
         part = whole[self.passages.starts[wanted] : self.passages.ends[wanted]]
         matched, start, end = _align(whole, text, at)
+        # The item's words nearby can draw the alignment away from a verbatim copy.
+        run, begin = _longest_run(whole, text, at) if quoting and matched < len(whole) else (0, 0)
+        if run > matched:
+            matched, start, end = run, begin, begin + run
         nearby = text[start : end + 2 * len(answer)]
         has_answer = bool(len(answer)) and common_subsequence(answer, nearby) >= 0.75 * len(answer)
         least = min(rules.min_matched, len(whole))
@@ -220,6 +300,26 @@ def _align(item: np.ndarray, text: np.ndarray, at: int) -> tuple[int, int, int]:
     return common_subsequence(item, stretch), low + start, low + start + len(stretch)
 
 
+def _longest_run(item: np.ndarray, text: np.ndarray, at: int) -> tuple[int, int]:
+    """The most words in a row that the item shares with the text near ``at``, and where in the text they begin."""
+    low = max(at - len(item), 0)
+    region = text[low : at + DOCUMENT_PASSAGE + len(item)]
+    longest, begin, bound = 0, 0, min(len(item), len(region))
+    while longest < bound:
+        length = (longest + bound + 1) // 2
+        if (shared := np.isin(run_hashes(region, length), run_hashes(item, length))).any():
+            longest, begin = length, int(shared.argmax())
+        else:
+            bound = length - 1
+    return longest, low + begin
+
+
+def _rows_from(rows: np.ndarray, columns: np.ndarray, low: int, height: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of ``height`` of the sorted ``rows``, numbered from ``low``."""
+    own = slice(*np.searchsorted(rows, [low, low + height]))
+    return rows[own] - low, columns[own]
+
+
 def _searcher(shared: Broadcast, text: Column) -> Column:
     return text_function(lambda texts: shared.value.leaks(texts), _LEAKS)(text)
 
@@ -263,7 +363,14 @@ def _fit(corpus: DataFrame, items: DataFrame, criteria: Criteria) -> _Benchmark
     latent = np.zeros((len(passages.owners), basis.shape[1]), np.float32)
     for at, vectors in _sparse_product(rows, columns, basis):
         latent[at] = vectors
-    return replace(block, basis=basis, latent=latent)
+    return replace(
+        block,
+        basis=basis,
+        latent=latent,
+        postings=_Postings.of(rows, columns, idf**2, len(latent)),
+        energies=np.bincount(rows, idf[columns] ** 2, len(latent)).astype(np.float32),
+        runs=tuple(_Runs.of(words, hashes, passages, criteria.min_matched)),
+    )
 
 
 def _latent_basis(corpus: DataFrame, items: DataFrame, block: _Benchmark, corpus_weight: float) -> np.ndarray:

@@ -54,6 +54,45 @@ def test_planted_items_are_found_and_nothing_else(spark, criteria):
     assert leaked(find_leaks(documents(spark, texts), table(spark, ITEMS, enumerate(items)), criteria)) == expected
 
 
+def test_a_large_benchmark_with_a_minority_language_equals_a_search_for_every_item(spark):
+    draw = random.Random(3)
+    vocabulary = sorted(set(prose(draw, 2000).split()))
+
+    def majority(size: int) -> str:
+        return " ".join(draw.choices(vocabulary, k=size))
+
+    items = [majority(draw.randint(20, 50)) for _ in range(3000)]
+    items += [prose(draw, size, "south") for size in range(5, 17)]
+
+    def planted(passage: str) -> str:
+        return f"{majority(70)} {passage} {majority(70)}"
+
+    texts = [planted(item) for item in items[2972:]] + [planted("") for _ in range(2500)]
+    expected = {
+        id: held for id, text in enumerate(texts) if (held := [at for at, item in enumerate(items) if item in text])
+    }
+    assert len(expected) == 40
+    # With every fifth word replaced, these share no long run with their item.
+    for at in range(3000, len(items)):
+        if len(parts := items[at].split()) >= 10:
+            expected[len(texts)] = [at]
+            texts.append(planted(" ".join("new" if place % 5 == 4 else word for place, word in enumerate(parts))))
+    assert leaked(find_leaks(documents(spark, texts), table(spark, ITEMS, enumerate(items)))) == expected
+
+
+def test_a_copy_is_found_among_its_own_shuffled_words(spark):
+    draw = random.Random(4)
+    items = [prose(draw, size) for size in (5, 6, 7, 8, 12, 20) * 5]
+
+    def shuffled(item: str) -> str:
+        return " ".join(word for _ in range(2) for word in sorted(item.split()))
+
+    texts = [f"{shuffled(item)} {prose(draw, 12, 'east')} {item} {prose(draw, 12, 'east')}" for item in items]
+    result = find_leaks(documents(spark, texts), table(spark, ITEMS, enumerate(items))).collect()
+    found = {row.doc_id: [(leak.item_id, leak.overlap) for leak in row.leaks] for row in result}
+    assert found == {id: [(id, 1.0)] for id in range(len(items))}
+
+
 def test_a_benchmark_of_many_blocks_is_held_one_block_at_a_time(spark, crowded):
     draw = random.Random(2)
     items = [prose(draw, 25) for _ in range(12)]
