@@ -7,8 +7,8 @@
 3. Every passage of the corpus is compared with the benchmark's by cosine in that space. The space has
    fewer dimensions than a large benchmark has passages, so two exact lookups add to the candidates:
    passages that hold enough of an item passage's terms, and those that share a run of words with it.
-4. A candidate counts only if the words themselves bear it out: a long common subsequence, or a
-   shorter one together with the item's answer.
+4. A candidate counts only if the words themselves bear it out: a long common subsequence, a
+   shorter one together with the item's answer, or a long unbroken run of the item's words.
 
 The corpus is read three times for each block of the benchmark. An executor holds one block at a time:
 what the earlier ones find is stored by the texts' digests and joined to what the last one finds.
@@ -16,6 +16,7 @@ what the earlier ones find is stored by the texts' digests and joined to what th
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -33,6 +34,8 @@ from gaugelake.llm.words import Words, run_hashes
 from gaugelake.operators.skew import lookup
 from gaugelake.runtime import stored
 
+log = logging.getLogger(__name__)
+
 # Passages overlap by half, so each passage of an item lies whole within one of a document that holds it.
 ITEM_PASSAGE, DOCUMENT_PASSAGE = 32, 64
 # Of an item passage's words that the corpus has, this many of the rarest are terms however common they are.
@@ -56,8 +59,9 @@ class Criteria:
     reaches that projection by the terms themselves, or shares ``min_matched`` words in a row with an
     item, or all of a shorter one. A candidate is a leak if a common subsequence covers ``copied`` of
     the item or of that passage, or ``reworded`` of the item with the answer close by.
-    Either way ``min_matched`` words must match, or all of a shorter item. Items of fewer than
-    ``min_item_words`` words would match by chance and are not looked for.
+    Either way ``min_matched`` words must match, or all of a shorter item. A quote of ``min_run`` words
+    in a row is a leak however long the item is. Items of fewer than ``min_item_words`` words would
+    match by chance and are not looked for; a warning says how many there are.
     """
 
     rank: int = 256
@@ -70,6 +74,7 @@ class Criteria:
     min_item_words: int = 5
     block_bytes: int = 1 << 20
     seed: int = 0
+    min_run: int = 13
 
 
 @dataclass(frozen=True)
@@ -226,7 +231,8 @@ class _Benchmark:
         nearby = text[start : end + 2 * len(answer)]
         has_answer = bool(len(answer)) and common_subsequence(answer, nearby) >= 0.75 * len(answer)
         least = min(rules.min_matched, len(whole))
-        leaked = matched >= max((rules.reworded if has_answer else rules.copied) * len(whole), least)
+        share = rules.reworded if has_answer else rules.copied
+        leaked = run >= rules.min_run or matched >= max(share * len(whole), least)
         if not leaked and len(part) < len(whole):
             leaked = _align(part, text, at)[0] >= max(rules.copied * len(part), least)
         return (matched / len(whole), has_answer, start, end) if leaked else None
@@ -333,7 +339,10 @@ def _leaking_texts(corpus: DataFrame, shared: Broadcast) -> DataFrame:
 
 def _fit(corpus: DataFrame, items: DataFrame, criteria: Criteria) -> _Benchmark | None:
     table = items.toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
-    table = table.filter(Words.plain(table["text"].combine_chunks()).counts >= criteria.min_item_words)
+    sizes = Words.plain(table["text"].combine_chunks()).counts
+    if short := np.count_nonzero((sizes > 0) & (sizes < criteria.min_item_words)):
+        log.warning("%d items have fewer than %d words and are not looked for", short, criteria.min_item_words)
+    table = table.filter(sizes >= criteria.min_item_words)
     if not len(table):
         return None
     words, given = (Words.plain(table[name].combine_chunks()) for name in ("text", "answer"))
@@ -369,7 +378,7 @@ def _fit(corpus: DataFrame, items: DataFrame, criteria: Criteria) -> _Benchmark
         latent=latent,
         postings=_Postings.of(rows, columns, idf**2, len(latent)),
         energies=np.bincount(rows, idf[columns] ** 2, len(latent)).astype(np.float32),
-        runs=tuple(_Runs.of(words, hashes, passages, criteria.min_matched)),
+        runs=tuple(_Runs.of(words, hashes, passages, min(criteria.min_matched, criteria.min_run))),
     )
 
 

@@ -93,6 +93,20 @@ def test_a_copy_is_found_among_its_own_shuffled_words(spark):
     assert found == {id: [(id, 1.0)] for id in range(len(items))}
 
 
+def test_thirteen_words_in_a_row_are_a_leak_however_long_the_item(spark, caplog):
+    draw = random.Random(5)
+    items = [prose(draw, 40), prose(draw, 300), "too short"]
+    quotes = [(0, 0, 20), (0, 0, 13), (0, 27, 13), (1, 25, 13), (1, 150, 13), (0, 0, 12), (1, 150, 12)]
+    texts = [
+        " ".join([prose(draw, 58, "east"), *items[item].split()[at : at + size], prose(draw, 60, "east")])
+        for item, at, size in quotes
+    ]
+    result = find_leaks(documents(spark, texts), table(spark, ITEMS, enumerate(items))).collect()
+    found = {row.doc_id: [(leak.item_id, leak.overlap) for leak in row.leaks] for row in result if row.contaminated}
+    assert found == {0: [(0, 20 / 40)], 1: [(0, 13 / 40)], 2: [(0, 13 / 40)], 3: [(1, 13 / 300)], 4: [(1, 13 / 300)]}
+    assert "1 items have fewer than 5 words" in caplog.text
+
+
 def test_a_benchmark_of_many_blocks_is_held_one_block_at_a_time(spark, crowded):
     draw = random.Random(2)
     items = [prose(draw, 25) for _ in range(12)]
