@@ -31,6 +31,8 @@ ORDER, _BITS = 4, 16
 _PIECE_BYTES = 2 << 20
 # One text in this many is left out of a trial model, on which the rejection limit is calibrated.
 _CALIBRATION_SHARE = 8
+# Fewer calibration texts than this say too little about how far their scores spread.
+_ENOUGH_TEXTS = 20
 # At this many characters, chance adds as much variance to a text's cross-entropy as its subject does.
 _SHORT_TEXT = 100
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -134,9 +136,10 @@ def fit_languages(
 
     The models together hold at most ``max_ngrams`` n-grams. Rarer ones are counted too, and leave
     their probability to the order below. Calibration takes at most ``calibration_rows`` texts that
-    a trial model has not seen. The limit rejects the share ``false_rejections`` of them, but never
-    a text within ``least_excess`` bits a character of its language's median. A language of which
-    calibration sees no text rejects nothing.
+    a trial model has not seen. The limit is the score that the share ``false_rejections`` of them
+    exceed, plus a margin as wide as from their median to their 99th percentile. Only with fewer than
+    20 such texts is it raised to ``least_excess`` bits a character above a language's median. A
+    language of which calibration sees no text rejects nothing.
     """
     expose_package(labelled.sparkSession)
     rows = labelled.select(valid_text(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
@@ -145,8 +148,9 @@ def fit_languages(
     models = LanguageModels(final, {})
     if not trial:
         return models
-    found = _calibrate(LanguageModels(trial, {}), rows.where("unseen"), calibration_rows, false_rejections)
-    return replace(found, levels=final, excess_limit=max(found.excess_limit, least_excess))
+    unseen = rows.where("unseen")
+    found = _calibrate(LanguageModels(trial, {}), unseen, calibration_rows, false_rejections, least_excess)
+    return replace(found, levels=final)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
@@ -278,7 +282,9 @@ def _level(counts: pa.Table, order: int, discount: float) -> Level:
     return Level(HashArray.of(grams, shares), HashArray.of(contexts, left))
 
 
-def _calibrate(trial: LanguageModels, unseen: DataFrame, rows: int, false_rejections: float) -> LanguageModels:
+def _calibrate(
+    trial: LanguageModels, unseen: DataFrame, rows: int, false_rejections: float, least_excess: float
+) -> LanguageModels:
     shared, names = unseen.sparkSession.sparkContext.broadcast(trial), list(trial.levels)
 
     def measure(texts: pa.Array) -> pa.Array:
@@ -304,10 +310,22 @@ def _calibrate(trial: LanguageModels, unseen: DataFrame, rows: int, false_reject
     def log_loss(sharpness: float) -> float:
         return -np.log(_posteriors(bits, lengths, sharpness)[np.arange(len(truth)), truth] + 1e-4).sum()
 
-    limit = np.quantile(trial.excess(bits, lengths), 1 - false_rejections, method="higher")
+    limit = _rejection_limit(trial.excess(bits, lengths), false_rejections, least_excess)
     return replace(trial, excess_limit=float(limit), sharpness=float(min(np.geomspace(0.01, 2, 24), key=log_loss)))
 
 
+def _rejection_limit(scores: np.ndarray, false_rejections: float, least_excess: float) -> float:
+    limit = np.quantile(scores, 1 - false_rejections, method="higher")
+    if len(scores) < _ENOUGH_TEXTS:
+        return max(limit, least_excess)
+    # Rounding the percentile down keeps the one worst text of a small sample from counting twice.
+    median, high = np.quantile(scores, [0.5, 0.99], method="lower")
+    margin, beyond = high - median, max(0.01, 2 / (len(scores) + 1))
+    # A small sample has not seen the rarest scores, so its tail is continued as an exponential one.
+    continued = median + margin * np.log(2 * max(false_rejections, 1e-9)) / np.log(2 * beyond)
+    return max(limit, continued) + margin
+
+
 def _posteriors(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
     """Characters are not independent, so evidence grows with the root of the length rather than with the length."""
     odds = np.exp2(-sharpness * np.sqrt(lengths)[:, None] * (bits - bits.min(axis=1, keepdims=True)))

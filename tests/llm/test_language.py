@@ -72,6 +72,22 @@ def test_known_languages_stay_and_others_are_rejected(spark, models):
     assert all(0.9 < row.score <= 1 for row in found[:6])
 
 
+def test_the_calibrated_limit_rejects_a_close_relative(models):
+    draw = random.Random(3)
+    known = [prose(draw, draw.randint(5, 150), language) for language in ("north", "south") for _ in range(200)]
+    # Made up for the test: a language that spells one syllable of a known one the other way round.
+    related = [prose(draw, 150).replace("ty", "yt") for _ in range(50)]
+    assert not any(models.judge(pa.array(known)).field("rejected").to_pylist())
+    assert all(models.judge(pa.array(related)).field("rejected").to_pylist())
+
+
+def test_a_handful_of_calibration_texts_does_not_reject_their_own_language(labelled):
+    draw = random.Random(4)
+    texts = [prose(draw, 40, language) for language in ("north", "south") for _ in range(20)]
+    models = fit_languages(labelled, calibration_rows=2)
+    assert not any(models.judge(pa.array(texts)).field("rejected").to_pylist())
+
+
 def test_odd_rows_have_defined_results(spark, models):
     draw = random.Random(2)
     short, late = prose(draw, 9), prose(draw, 2_000) + " " + prose(draw, 300_000, "south")
