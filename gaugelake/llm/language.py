@@ -8,6 +8,7 @@ than texts of known languages cost. A text is read as its lower-case words, one
 
 from __future__ import annotations
 
+import logging
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,10 +26,14 @@ from gaugelake.llm.frames import Carried, expose_package, valid_text
 from gaugelake.llm.words import joined, mix
 from gaugelake.runtime import checkpoint
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 # An n-gram is one integer of 16 bits per character, the newest character in the highest bits.
 ORDER, _BITS = 4, 16
 _PIECE_BYTES = 2 << 20
+# N-grams are pruned by grades, of which there are this many for each doubling of the count.
+_GRADES = 16
 # One text in this many is left out of a trial model, on which the rejection limit is calibrated.
 _CALIBRATION_SHARE = 8
 # Fewer calibration texts than this say too little about how far their scores spread.
@@ -134,12 +139,15 @@ def fit_languages(
 ) -> LanguageModels:
     """Learn a model for each language from every row that has a text and a language; repeated rows all count.
 
-    The models together hold at most ``max_ngrams`` n-grams. Rarer ones are counted too, and leave
-    their probability to the order below. Calibration takes at most ``calibration_rows`` texts that
-    a trial model has not seen. The limit is the score that the share ``false_rejections`` of them
-    exceed, plus a margin as wide as from their median to their 99th percentile. Only with fewer than
-    20 such texts is it raised to ``least_excess`` bits a character above a language's median. A
-    language of which calibration sees no text rejects nothing.
+    The models together hold at most ``max_ngrams`` n-grams, and room that one language or order does
+    not need goes to the others. Rarer n-grams are counted too, and leave their probability to the
+    order below; a warning then gives the mass that each language lost.
+
+    Calibration takes at most ``calibration_rows`` texts that a trial model has not seen. The limit is
+    the score that the share ``false_rejections`` of them exceed, plus a margin as wide as from their
+    median to their 99th percentile. Only with fewer than 20 such texts is it raised to ``least_excess``
+    bits a character above a language's median. A language of which calibration sees no text rejects
+    nothing.
     """
     expose_package(labelled.sparkSession)
     rows = labelled.select(valid_text(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
@@ -239,41 +247,65 @@ def _kneser_ney_counts(rows: DataFrame) -> DataFrame:
 def _estimate(counts: DataFrame, max_ngrams: int) -> tuple[dict[str, list[Level]], dict[str, list[Level]]]:
     """The final and the trial models. A histogram of the counts gives the discounts and tells what fits."""
     table = ["lang", "trial", "order"]
-    counts = counts.withColumn("magnitude", F.length(F.bin("count")))
-    histogram = counts.groupBy(*table, "magnitude").agg(F.count("*"), F.count_if(F.col("count") == 2))
-    sizes, twice = defaultdict(dict), defaultdict(int)
-    for *key, magnitude, grams, doubles in histogram.collect():
-        sizes[tuple(key)][magnitude] = grams
-        twice[tuple(key)] += doubles
+    # A fraction drawn from the n-gram breaks ties, so that equally frequent ones need not all go together.
+    fraction = F.pmod(F.xxhash64("gram"), 1024) / 1024
+    counts = counts.withColumn("grade", F.floor(_GRADES * F.log2(F.col("count") + fraction)))
+    histogram = counts.groupBy(*table, "grade").agg(
+        F.count("*"), F.sum("count"), *(F.count_if(F.col("count") == count) for count in (1, 2))
+    )
+    sizes, masses, once, twice = defaultdict(dict), defaultdict(int), defaultdict(int), defaultdict(int)
+    for *key, grade, grams, mass, singles, doubles in histogram.collect():
+        key = tuple(key)
+        sizes[key][grade] = grams
+        masses[key] += mass
+        once[key] += singles
+        twice[key] += doubles
     if not sizes:
         return {}, {}
 
-    room = max_ngrams // sum(not trial for _, trial, _ in sizes)
     floors = {
-        f"{order}/{str(trial).lower()}/{lang}": min(
-            floor for floor in range(1, 66) if sum(grams for at, grams in found.items() if at >= floor) <= room
-        )
-        for (lang, trial, order), found in sizes.items()
+        f"{order}/{str(trial).lower()}/{lang}": floor
+        for (lang, trial, order), floor in _lowest_grades(sizes, max_ngrams).items()
     }
     floor_of = F.create_map(*(F.lit(part) for item in floors.items() for part in item))
     context = F.col("gram").bitwiseAND(F.expr(f"shiftleft(1L, {_BITS} * (`order` - 1)) - 1"))
     kept = (
         counts.withColumn("total", F.sum("count").over(Window.partitionBy(*table, context)))
-        .where(F.col("magnitude") >= floor_of[F.concat_ws("/", "order", "trial", "lang")])
-        .drop("magnitude")
+        .where(F.col("grade") >= floor_of[F.concat_ws("/", "order", "trial", "lang")])
+        .drop("grade")
         .toArrow()
     )
 
     models: tuple[dict[str, list[Level]], ...] = ({}, {})
+    pruned = defaultdict(list)
     for key in sorted(sizes):
         lang, trial, order = key
         own = kept.filter(reduce(pc.and_, (pc.equal(kept[name], value) for name, value in zip(table, key))))
-        once = sizes[key].get(1, 0)
-        discount = np.clip((once + 1) / (once + 2 * twice[key] + 2), 0.1, 0.95)
+        discount = np.clip((once[key] + 1) / (once[key] + 2 * twice[key] + 2), 0.1, 0.95)
         models[trial].setdefault(lang, []).append(_level(own.sort_by("gram"), order, discount))
+        if not trial and (lost := masses[key] - own["count"].to_numpy().sum()):
+            pruned[lang].append(f"{100 * lost / masses[key]:.3g}% at order {order}")
+    for lang, shares in pruned.items():
+        log.warning("max_ngrams prunes the probability mass of %s by %s", lang, ", ".join(shares))
     return models
 
 
+def _lowest_grades(sizes: dict[tuple, dict[int, int]], max_ngrams: int) -> dict[tuple, int]:
+    """The lowest grade that each table keeps. The smallest tables go first and leave what they do not use."""
+    floors = {}
+    for trial in (False, True):
+        tables = sorted((sum(found.values()), key) for key, found in sizes.items() if key[1] == trial)
+        room = max_ngrams
+        for done, (_, key) in enumerate(tables):
+            share, held, floors[key] = room // (len(tables) - done), 0, max(sizes[key]) + 1
+            for grade, grams in sorted(sizes[key].items(), reverse=True):
+                if held + grams > share:
+                    break
+                held, floors[key] = held + grams, grade
+            room -= held
+    return floors
+
+
 def _level(counts: pa.Table, order: int, discount: float) -> Level:
     grams = counts["gram"].to_numpy().view(np.uint64)
     shares = (counts["count"].to_numpy() - discount) / counts["total"].to_numpy()

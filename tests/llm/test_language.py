@@ -42,6 +42,17 @@ def test_every_context_gives_a_distribution_even_when_pruned(labelled, models):
             ] == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_nothing_is_pruned_while_there_is_room_and_pruning_is_reported(labelled, models, caplog):
+    def held(model) -> int:
+        return sum(len(level.shares.hashes) for levels in model.levels.values() for level in levels)
+
+    needed = held(models)
+    assert held(fit_languages(labelled, max_ngrams=needed)) == needed
+    assert "prunes" not in caplog.text
+    assert 0.9 * (needed // 2) <= held(fit_languages(labelled, max_ngrams=needed // 2)) <= needed // 2
+    assert all(f"prunes the probability mass of {language} by" in caplog.text for language in ("north", "south"))
+
+
 def test_probabilities_equal_the_textbook_recursion(spark):
     text = "abab abba baab abab"
     model = fit_languages(table(spark, LABELLED, [(text, "one")]))
