@@ -26,9 +26,10 @@ class Carried:
         return self.frame.drop(*(slot for slot, own in self._names.items() if own.lower() == name.lower()))
 
     def restore(self, frame: DataFrame, **outputs: Column) -> DataFrame:
-        """The original columns of a frame derived from this one, followed by ``outputs``."""
-        replaced = {name.lower() for name in outputs}
-        kept = [F.col(slot).alias(name) for slot, name in self._names.items() if name.lower() not in replaced]
+        """The original columns that a frame derived from this one still has, followed by ``outputs``."""
+        replaced, present = {name.lower() for name in outputs}, set(frame.columns)
+        names = {slot: name for slot, name in self._names.items() if slot in present}
+        kept = [F.col(slot).alias(name) for slot, name in names.items() if name.lower() not in replaced]
         return frame.select(*kept, *(value.alias(name) for name, value in outputs.items()))
 
 
@@ -42,6 +43,12 @@ def digest(value: Column) -> Column:
     return F.coalesce(F.unhex(F.substring(F.sha2(value.cast("binary"), 256), 1, 32)), F.lit(b""))
 
 
+def seeded_draws(seed: int, id: Column, count: int) -> list[Column]:
+    """Up to eight unsigned 32-bit numbers from the SHA-256 of ``<seed>:<id>``. A null id counts as empty."""
+    hashed = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(id.cast("string"), F.lit(""))), 256)
+    return [F.conv(F.substring(hashed, 8 * at + 1, 8), 16, 10).cast("long") for at in range(count)]
+
+
 def integers(values: Iterable[int]) -> Column:
     """A constant array that is built in one call to the JVM, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
