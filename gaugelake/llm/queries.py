@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugelake.llm.copies import mark_copies
 from gaugelake.llm.decontamination import find_leaks
+from gaugelake.llm.infilling import fill_in_middle, restored
 from gaugelake.llm.language import fit_languages, identify_languages
 from gaugelake.llm.mixing import Mix, mix_sources, rotating_weights
+from gaugelake.llm.resampling import draw_best, fit_importance, score_importance
 from gaugelake.llm.search import build_index, quantize, top_k
 from gaugelake.llm.sharding import assign_shards
 from gaugelake.llm.similarity import similarity_classes
@@ -102,3 +105,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     overlap = F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0))
     return found.select("doc_id", "contaminated", F.col("leaks.item_id").alias("item_ids"), overlap.alias("overlap"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document is cut for filling in the middle, and digests of the output and of the text read back."""
+    examples = fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"), 50, 80, seed=42)
+    output, form = F.col("output"), F.col("form")
+    digests = F.sha2(output, 256).alias("output_sha256"), F.sha2(restored(output, form), 256).alias("restored_sha256")
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark by its words, and its rank if it is among the tenth that is drawn."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_importance(docs, fit_importance(docs, table(spark, folder, "benchmark")), seed=2024)
+    drawn = draw_best(scored.drop("text"), percent=10, min_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which of those that equal it but for white space stays, and how many they are."""
+    return mark_copies(table(spark, folder, "documents").select("doc_id", "text"))

@@ -53,6 +53,12 @@ class Words:
         data, offsets = joined(texts)
         return cls._cut(data, offsets, np.frombuffer(data.translate(_NOT_SPACE), bool))
 
+    @classmethod
+    def ascii_folded(cls, texts: pa.Array) -> Words:
+        """Runs of ASCII letters, digits and any characters beyond ASCII, with only A to Z in lower case."""
+        data, offsets = joined(texts)
+        return cls._cut(data.lower(), offsets, np.frombuffer(data.translate(_ALPHANUMERIC), bool))
+
     @classmethod
     def plain(cls, texts: pa.Array) -> Words:
         """Runs of letters and digits in lower case, so that case, spacing and punctuation do not matter."""

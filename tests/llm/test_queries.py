@@ -14,7 +14,14 @@ from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpus import BLANKS, assert_carried, edited, prose, table, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
-WITH_SQL = ["repeated_passages", "archived_pages", "nearest_vectors", "near_duplicate_classes"]
+WITH_SQL = [
+    "repeated_passages",
+    "archived_pages",
+    "nearest_vectors",
+    "near_duplicate_classes",
+    "infilling_examples",
+    "exact_copies",
+]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -24,8 +31,8 @@ def test_a_query_gives_what_its_sql_gives(spark, medium_folder, name):
     )
 
 
-@pytest.mark.parametrize("query", [queries.balanced_shards, queries.source_mix])
-def test_sharding_and_mixing_stay_in_the_jvm(spark, small_folder, query):
+@pytest.mark.parametrize("query", [queries.balanced_shards, queries.source_mix, queries.exact_copies])
+def test_sharding_mixing_and_exact_deduplication_stay_in_the_jvm(spark, small_folder, query):
     result = query(spark, small_folder)
     assert result.count() == queries.table(spark, small_folder, "documents").count()
     plan = result._jdf.queryExecution().executedPlan().toString()
