@@ -6,7 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -44,6 +45,12 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
+    """The results of a few independent Spark actions, submitted at once so that they share the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        return [started.result() for started in [pool.submit(action) for action in actions]]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which outlives any executor.
 

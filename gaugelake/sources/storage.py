@@ -6,14 +6,21 @@ import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import AbstractContextManager
+from typing import Any, TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gaugelake.runtime import setting
+from gaugelake.sources.files import list_files
 
 T, R = TypeVar("T"), TypeVar("R")
 
 # A rename or a listing is a round trip to the store, and on an object store a rename is a copy.
 CONCURRENT_CALLS = 16
+# The driver finds a table's folders down to the day at most; the executors list all below.
+_DRIVER_LEVELS = 3
 
 
 def concurrently(action: Callable[[T], R], items: Sequence[T]) -> list[R]:
@@ -24,10 +31,26 @@ def concurrently(action: Callable[[T], R], items: Sequence[T]) -> list[R]:
         return list(pool.map(action, items))
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark's readers list many paths with a task per core. A task per path costs more than the listing."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
+def data_files(spark: SparkSession, table: str, levels: int) -> DataFrame:
+    """The ``partition``, ``file`` name and ``size`` of what Spark would read in a table with ``levels`` of folders."""
+    storage = Storage(spark, table)
+    tops = storage.partition_folders(table, min(levels - 1, _DRIVER_LEVELS))
+    files = list_files(spark, storage.qualified(table), tops).where(~F.col("path").rlike(r"(^|/)[._]"))
+    partition, file = F.regexp_extract("path", "(?s)(.*)/", 1), F.substring_index("path", "/", -1)
+    return files.select(partition.alias("partition"), file.alias("file"), "size")
+
+
 class Storage:
     """The Hadoop file system that holds ``root``. Only names and small control files pass through it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -42,10 +65,16 @@ class Storage:
         """What lies directly in a folder, without hidden files and markers; nothing if the folder is absent."""
         if not self.exists(folder):
             return []
-        entries = self._system.listStatus(self._path(folder))
-        names = (entry.getPath().getName() for entry in entries)
+        names = map(posixpath.basename, self._paths_of(self._system.listStatus(self._path(folder))))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def partition_folders(self, base: str, levels: int) -> list[str]:
+        """The ``name=value`` folders that lie ``levels`` deep in ``base``, relative to it."""
+        if not levels:
+            return [""]
+        found = self._paths_of(self._system.globStatus(self._path(base + "/[!._]*=*" * levels)))
+        return sorted("/".join(path.split("/")[-levels:]) for path in found)
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -93,3 +122,10 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _paths_of(self, statuses: Any) -> list[str]:
+        """Joined in the JVM, so that the number of calls to it does not grow with the number of entries."""
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
