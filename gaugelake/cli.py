@@ -10,8 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from gaugelake.functions.times import time_text
 from gaugelake.operators.scoring import THRESHOLD
-from gaugelake.plans import corrections, dashboards, gold, hourly, loading, maintenance
+from gaugelake.plans import audit, corrections, dashboards, gold, hourly, loading, maintenance
 from gaugelake.queries.registry import named_queries
 from gaugelake.schemas import BRONZE, ddl
 from gaugelake.session import build_session
@@ -25,13 +26,13 @@ ARGUMENTS = {
     "root": {"help": "the lake's folder or URI"},
     "raw": {"help": "Parquet with the six raw text columns, dt and hour"},
     "devices": {"nargs": "+", "help": "device ids, compared exactly"},
-    "hours": _BATCH_HOUR | {"nargs": "+"},
+    "hours": _BATCH_HOUR | {"nargs": "*", "help": "the batch hours to look at; all by default"},
     "name": {"choices": sorted(named_queries()), "metavar": "name"},
     "folder": {"help": "a folder of Parquet extracts"},
     "--batch-hour": _BATCH_HOUR | {"help": "raw is a CSV file, or a folder of them, for this batch hour"},
     "--append-run": {"type": int, "help": "keep gold as a log, and append this run's anomalies to it"},
     "--no-device-folders": {"action": "store_true", "help": "file a new lake's readings by event hour only"},
-    "--standard-header": {"action": "store_true", "help": "files are as landed, and fields may hold line breaks"},
+    "--loaded-only": {"action": "store_true", "help": "leave out silver's rows that name no file"},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "deviations beyond which a value is flagged"},
     "--database": {"default": catalog.DEFAULT_DATABASE},
     "--every": {"help": 'keep running and look again at this interval, such as "1 minute"'},
@@ -96,16 +97,15 @@ def land_command(options: Namespace) -> None:
     land(_lake(options), source(options))
 
 
-@command(*LAKE, "hours", "--standard-header")
+@command(*LAKE, "hours")
 def silver_command(options: Namespace) -> None:
     """Load what is new or changed in bronze batch hours into silver."""
-    read = bronze.read_landed if options.standard_header else bronze.read_uploaded
-    loading.run_silver(_lake(options), options.hours, read)
+    loading.run_silver(_lake(options), options.hours or None)
 
 
 @command(*LAKE, "--every")
 def follow_command(options: Namespace) -> None:
-    """Clean every bronze file that is new since the last call into silver."""
+    """Clean every bronze file that is new or replaced since the last call into silver."""
     clean_new_files(_lake(options), options.every).awaitTermination()
 
 
@@ -166,10 +166,21 @@ def archive_command(options: Namespace) -> None:
 
 @command(*LAKE, "devices")
 def purge_command(options: Namespace) -> None:
-    """Erase devices from silver, the archive and gold, and correct the summary."""
+    """Erase devices from silver, the archive and gold, correct the summary, and keep them out from now on."""
     maintenance.purge_devices(_lake(options), options.devices)
 
 
+@command(*LAKE, "--threshold", "--loaded-only")
+def audit_command(options: Namespace) -> None:
+    """Print each hour in which a layer has too few or too many rows for the one before it, and fail if there is any."""
+    found = audit.audit(_lake(options), options.threshold, options.loaded_only)
+    wrong = sorted(found.withColumn("hour_start", time_text("hour_start")).collect())
+    for layer, hour, missing, surplus in wrong:
+        print(f"{layer} {hour}: {missing} missing, {surplus} surplus")
+    if wrong:
+        raise SystemExit(1)
+
+
 @command(*LAKE)
 def columns_command(options: Namespace) -> None:
     """Print the fields that uploads added to silver, with their numbers of values."""

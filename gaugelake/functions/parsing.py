@@ -19,6 +19,8 @@ NUMBER = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *"
 
 # One CSV field with the comma that ends it: quoted, with quotes doubled, or bare.
 CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One record of well-formed CSV: anything up to a line break outside quotes.
+CSV_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -53,10 +55,19 @@ def parse_zoned_time(text: Column) -> Column:
     return zoned.when(_matches(text, f"{TIME}(?:{FRACTION})?"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
+def split_lines(text: Column) -> Column:
+    """The lines of a text, which may end in LF or CRLF, without the empty ones."""
+    return F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
+
+
 def text_lines(body: Column) -> Column:
-    """The lines of a text, which may end in LF or CRLF, without the empty ones. A byte-order mark is no part of it."""
-    unmarked = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
-    return F.array_remove(F.split(unmarked, r"\r?\n|\r\z"), "")
+    """The :func:`split_lines` of a whole file. A byte-order mark is no part of it."""
+    return split_lines(F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body))
+
+
+def csv_records(text: Column) -> Column:
+    """The records of well-formed CSV with LF line ends, whose quoted fields may span lines."""
+    return F.regexp_extract_all(text, F.lit(CSV_RECORD), 0)
 
 
 def csv_fields(line: Column) -> Column:

@@ -19,11 +19,11 @@ def hourly_summary(anomalies: DataFrame) -> DataFrame:
 
 
 def summary_rows(summary: DataFrame) -> DataFrame:
-    """The hourly summary with its hour as the zero-padded text that the summary table uses."""
+    """The hourly summary with its hour as the zero-padded text that the summary table uses, and as ``event_hour``."""
     date, hour = date_text(calendar_start()), hour_text(calendar_start())
-    return summary.select(
-        "anomaly_count", date.alias("proc_date"), hour.alias("proc_hour"), date.alias("dt"), hour.alias("hour")
-    )
+    texts = {"proc_date": date, "proc_hour": hour, "dt": date, "hour": hour}
+    named = (text.alias(name) for name, text in texts.items())
+    return summary.select("anomaly_count", *named, F.struct(*CALENDAR).alias("event_hour"))
 
 
 def summary_document(summary: DataFrame) -> DataFrame:

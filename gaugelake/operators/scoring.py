@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.moments import deviation, merge, moments, zscore
+from gaugelake.functions.moments import deviation, merge, moments, pooled, zscore
 from gaugelake.operators.reshape import finite_metrics, per_metric
 from gaugelake.operators.skew import lookup
 from gaugelake.runtime import Measured
@@ -38,6 +38,13 @@ def merge_moments(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+def pooled_moments(parts: DataFrame, *others: Column) -> DataFrame:
+    """Like :func:`merge_moments` for any number of rows per device, with any ``others`` aggregated alongside."""
+    pivots = {f"{name}_pivot": F.min(f"{name}.mean").over(Window.partitionBy(*DEVICE)) for name in METRIC_NAMES}
+    totals = (pooled(F.col(name), F.col(f"{name}_pivot")).alias(name) for name in METRIC_NAMES)
+    return parts.withColumns(pivots).groupBy(*DEVICE).agg(F.sum("readings").alias("readings"), *totals, *others)
+
+
 def as_baselines(stats: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """Replace each metric's moments with its mean and sample standard deviation."""
     columns = {}

@@ -15,13 +15,13 @@ from gaugelake.functions.parsing import csv_fields, csv_value, text_lines
 from gaugelake.functions.times import HOUR, date_text, hour_text, slot_start
 from gaugelake.operators.reshape import computed_once
 from gaugelake.operators.skew import lookup
-from gaugelake.runtime import checkpoint
 from gaugelake.schemas import RAW
 
 LINES_PER_PIECE = 5_000
-PACK_BYTES = 16 * 1024 * 1024
 
-_BATCH_KEY = r"dt=(\d{4}-\d\d-\d\d)/hour=(\d\d)/(.*)"
+BATCH_FOLDER = r"dt=(\d{4}-\d\d-\d\d)/hour=(\d\d)"
+# The batch date and hour under which uploads are filed whose keys name none.
+UNFILED = ("1970-01-01", "00")
 
 
 def header_names(header: Column) -> Column:
@@ -91,30 +91,27 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
     return with_history(uploads).where(F.col("upload_id") == F.col("last_upload")).select(*uploads.columns)
 
 
-def as_files(uploads: DataFrame) -> DataFrame:
-    """Each upload's ``body`` and file ``name``, with the batch hour its key names, or else that of its arrival."""
-    named = [F.nullif(F.regexp_extract("object_key", _BATCH_KEY, group), F.lit("")) for group in (1, 2, 3)]
-    return uploads.select(
-        F.coalesce(named[0], date_text("landed_at")).alias("dt"),
-        F.coalesce(named[1], hour_text("landed_at")).alias("hour"),
-        F.coalesce(named[2], F.col("object_key")).alias("name"),
-        "body",
-    )
+def first_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads that replaced no earlier one of their key."""
+    return with_history(uploads).where(F.col("upload_id") == F.col("first_upload")).select(*uploads.columns)
 
 
-def packed(files: DataFrame, pack_bytes: int = PACK_BYTES) -> DataFrame:
-    """The data lines of :func:`as_files` in fewer files: each has one header and batch hour, and about ``pack_bytes``.
+def key_parts() -> dict[str, Column]:
+    """The ``dt``, ``hour`` and file ``name`` in an ``object_key``. Any other key is the name of an unfiled file."""
+    pattern, fallbacks = rf"(?s)\Abronze/{BATCH_FOLDER}/(.+)", (*map(F.lit, UNFILED), F.col("object_key"))
+    found = (F.nullif(F.regexp_extract("object_key", pattern, group), F.lit("")) for group in (1, 2, 3))
+    return dict(zip(("dt", "hour", "name"), map(F.coalesce, found, fallbacks)))
 
-    For a backfill, in which a file per upload would leave millions of tiny ones.
-    """
-    kind = ["dt", "hour", "header"]
-    split = computed_once(files, lines=text_lines(F.col("body"))).where(F.size("lines") > 1)
-    data = F.array_join(F.slice("lines", 2, F.size("lines")), "\n")
-    parts = checkpoint(split.select("dt", "hour", F.get("lines", 0).alias("header"), "name", data.alias("data")))
-    sizes = parts.groupBy(*kind).agg(F.ceil(F.sum(F.octet_length("data")) / pack_bytes).alias("packs"))
-    pack = F.format_string("pack-%s-%d.csv", F.md5("header"), F.pmod(F.xxhash64("name"), F.col("packs")))
-    body = F.concat_ws("\n", "header", F.sort_array(F.collect_list("data")))
-    return lookup(parts, sizes, kind).groupBy(*kind, pack.alias("name")).agg(body.alias("body")).drop("header")
+
+def landed_key() -> Column:
+    """The path in the lake of the file ``name`` of a batch hour. Only what no file name can hold is escaped."""
+    name = F.replace(F.replace("name", F.lit("/"), F.lit("%2F")), F.lit("\0"), F.lit("%00"))
+    return F.format_string("bronze/dt=%s/hour=%s/%s", "dt", "hour", F.regexp_replace(name, r"\A\.{0,2}\z", "%$0"))
+
+
+def as_files(uploads: DataFrame) -> DataFrame:
+    """Each upload's ``body`` and ``upload_id``, with the batch hour and file ``name`` that its key gives."""
+    return uploads.withColumns(key_parts()).select("dt", "hour", "name", "body", "upload_id")
 
 
 def audit(uploads: DataFrame) -> DataFrame:

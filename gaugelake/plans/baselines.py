@@ -10,24 +10,30 @@ from pyspark.sql import functions as F
 from gaugelake.functions.moments import deviation
 from gaugelake.operators.cleaning import clean
 from gaugelake.operators.reshape import melt
-from gaugelake.operators.scoring import device_moments, merge_moments
-from gaugelake.plans.loading import batch_fingerprints
-from gaugelake.plans.profiles import pooled_moments
-from gaugelake.schemas import BATCH, Metric
+from gaugelake.operators.scoring import device_moments, merge_moments, pooled_moments
+from gaugelake.plans.manifest import Delivery
+from gaugelake.schemas import BATCH, FILE_VERSION, Metric
 from gaugelake.sources.lake import BatchHour, Lake, in_batch_hours
-from gaugelake.sources.table import Table
+from gaugelake.sources.table import WHOLE_TABLE, Table, commit, stage_all
 
 
 def baseline_parts(lake: Lake) -> Table:
     """The moments of the history and of each batch hour, kept apart so that one can be replaced."""
-    return lake.table("baseline_parts", lake.baselines.columns | {"batch": "string"}, ["batch"])
+    columns = lake.baselines.columns | {"batch": "string"}
+    return lake.table("baseline_parts", columns, ["batch"], commits_with=lake.baselines.name)
+
+
+def folded_batches(lake: Lake) -> Table:
+    """The fingerprint of each batch hour that the baselines hold."""
+    return lake.table("baseline_batches", BATCH | FILE_VERSION, commits_with=lake.baselines.name)
 
 
 def build_baselines(lake: Lake, history: DataFrame) -> None:
     """Replace the baselines with those of ``history``."""
-    parts = baseline_parts(lake)
-    parts.overwrite(device_moments(history).withColumn("batch", F.lit("history")))
-    lake.baselines.overwrite(parts.read(), parts.changes())
+    lake.baselines.recover()
+    folded, whole = folded_batches(lake), [WHOLE_TABLE]
+    part = baseline_parts(lake).stage(device_moments(history).withColumn("batch", F.lit("history")), whole)
+    commit(part, *stage_all((lake.baselines, part.read(), whole), (folded, folded.empty(), whole)))
 
 
 def update_baselines(lake: Lake, raw: DataFrame) -> list[BatchHour]:
@@ -36,27 +42,18 @@ def update_baselines(lake: Lake, raw: DataFrame) -> list[BatchHour]:
     An hour that comes again with the same rows changes nothing; with other rows, it replaces what
     it gave before. Nothing is subtracted, which would lose precision: the parts are pooled anew.
     """
-    parts, delivered = baseline_parts(lake), batch_fingerprints(raw)
-    parts.recover()
-    if due := [hour for hour, marks in delivered.items() if parts.last_remark(str(hour)) != marks]:
+    parts, delivery = baseline_parts(lake), Delivery.of(raw, folded_batches(lake))
+    if due := delivery.changed:
         readings = clean(in_batch_hours(raw, due)).withColumn("batch", F.concat_ws("T", *BATCH))
-        remarks = {str(hour): delivered[hour] for hour in due}
-        parts.replace(device_moments(readings, ["device_id", "batch"]), map(parts.folder, due), remarks=remarks)
-    _catch_up(lake.baselines, parts)
+        arrived = parts.stage(device_moments(readings, ["device_id", "batch"]), map(parts.folder, due))
+        others = lake.baselines.read()
+        if parts.existing(arrived.replaces):
+            others = parts.read().where(~F.col("batch").isin([str(hour) for hour in due]))
+        pooled = pooled_moments(arrived.read().unionByName(others, allowMissingColumns=True))
+        commit(arrived, *stage_all((lake.baselines, pooled, [WHOLE_TABLE]), delivery.record))
     return due
 
 
-def _catch_up(baselines: Table, parts: Table) -> None:
-    """The baselines' receipts are the changes of the parts that they reflect, so a stop between the two is made up."""
-    seen = set(baselines.receipts())
-    unseen = [change for change in parts.changes() if change not in seen]
-    if not all(map(parts.only_added, unseen)):
-        baselines.overwrite(pooled_moments(parts.read()), unseen)
-    elif unseen:
-        added = parts.read(folder for change in unseen for folder in parts.folders_changed_by(change))
-        baselines.overwrite(merge_moments(baselines.read(), pooled_moments(added)), unseen)
-
-
 def fold_in(baselines: Table, readings: DataFrame, receipts: Sequence[str]) -> None:
     """Merge the moments of ``readings`` into a table of moments. The work follows the fleet, not its history."""
     baselines.overwrite(merge_moments(baselines.read(), device_moments(readings)), receipts)

@@ -17,9 +17,9 @@ from gaugelake.operators.reports import latest_summaries
 from gaugelake.operators.scoring import THRESHOLD
 from gaugelake.operators.summaries import totals
 from gaugelake.plans.gold import publish_summary, read_summary_document, update_gold
-from gaugelake.plans.loading import BronzeReader, land, run_silver
+from gaugelake.plans.loading import land, run_silver
 from gaugelake.schemas import VERDICT
-from gaugelake.sources.bronze import land_files, landed_hours, read_landed, read_uploaded
+from gaugelake.sources.bronze import land_files
 from gaugelake.sources.catalog import DEFAULT_DATABASE, GOLD_SUMMARY, declare_tables, table_name
 from gaugelake.sources.lake import BatchHour, Lake
 from gaugelake.sources.table import Table
@@ -81,26 +81,24 @@ def run_uploads(
     what silver holds, so late and changed files are caught up with wherever they lie.
     """
     hours = _with_retry("land", lambda: land_files(lake, files))
-    return _run_from_bronze(lake, hours, landed_hours(lake), database, threshold, Progress, read_uploaded)
+    return _run_from_bronze(lake, hours, None, database, threshold, Progress)
 
 
 def _run_from_bronze(
     lake: Lake,
     hours: Sequence[BatchHour],
-    folders: Sequence[BatchHour],
+    compared: Sequence[BatchHour] | None,
     database: str,
     threshold: float,
     progress_of: Callable[[Lake, str], Progress],
-    read: BronzeReader = read_landed,
 ) -> RunResult:
-    """Landing and loading know from their ledgers what is done. The run is then named after the silver it scores."""
-    _with_retry("silver", lambda: run_silver(lake, folders, read))
-    run = _run_name(hours, f"{max(lake.silver.changes(), default='')} {threshold}")
+    """Landing and loading know by themselves what is done. The run is then named after the silver it scores."""
+    _with_retry("silver", lambda: run_silver(lake, compared))
+    run = _run_name(hours, f"{lake.silver.version()} {threshold}")
     progress = progress_of(lake, run)
     progress.record("silver")
-    for stage, action in {
-        "gold": lambda: update_gold(lake, threshold), "summary": lambda: publish_summary(lake)
-    }.items():
+    stages = {"gold": lambda: update_gold(lake, threshold), "summary": lambda: publish_summary(lake)}
+    for stage, action in stages.items():
         if progress.is_finished(stage):
             log.info("run %s: %s is already finished", run, stage)
             continue
@@ -108,7 +106,7 @@ def _run_from_bronze(
         progress.record(stage)
 
     # These only read the layers, and a session's catalog may be new, so every call makes them.
-    _with_retry("catalog", lambda: declare_tables(lake, database, repair=False))
+    _with_retry("catalog", lambda: declare_tables(lake, database))
     fetched = _with_retry("fetch", lambda: fetch_summaries(lake, hours))
     latest = _with_retry("validate", lambda: validate_summary(lake.spark, database))
     verdict = _with_retry("alert", lambda: record_verdict(lake, run))

@@ -1,160 +1,101 @@
 """Getting readings into the lake: landing raw rows, cleaning them into silver, and keeping the rejects.
 
-Silver mirrors the bronze files. Each of its changes notes, per batch hour, which files it then holds,
-and each row names its file. That one ledger serves every loader, batch or stream: a late file is
-added, the rows of a replaced or vanished file are withdrawn, and no unchanged file is read again.
+Silver mirrors the bronze files. Every loader, batch or stream, asks the same manifest: a late file is
+added, the rows of a replaced, emptied or vanished file are withdrawn, and no unchanged file is opened again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import time_text
 from gaugelake.operators.cleaning import cast_metrics, drop_missing_keys, parse_event_time, rejected, with_calendar
 from gaugelake.operators.quality import cleaning_counts
-from gaugelake.schemas import BATCH, RAW, SILVER
-from gaugelake.sources.bronze import BronzeFile, landed_files, read_uploaded
+from gaugelake.operators.uploads import key_parts, landed_key, upload_history
+from gaugelake.plans.lineage import sources_of
+from gaugelake.plans.manifest import Delivery, Revision
+from gaugelake.runtime import side_by_side
+from gaugelake.schemas import RAW, SILVER
+from gaugelake.sources.bronze import land_uploads, read_files
 from gaugelake.sources.lake import BatchHour, Lake, batch_hours, in_batch_hours
+from gaugelake.sources.table import commit, stage_all
 
 log = logging.getLogger(__name__)
 
-BronzeReader = Callable[[Lake, Sequence[BronzeFile]], DataFrame]
-
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The batch hours that a load changed, and its row counts before cleaning, after it and as filed."""
+    """The batch hours that a load changed, its numbers of files, and its rows before cleaning, after it and filed."""
 
     hours: Sequence[BatchHour]
+    loaded_files: int
+    withdrawn_files: int
     raw: int = 0
     cleaned: int = 0
     partitioned: int = 0
 
 
-@dataclass(frozen=True)
-class Revision:
-    """What it takes to bring silver in line with bronze: files to load, and keys to withdraw from some folders."""
-
-    lake: Lake
-    due: list[BronzeFile]
-    withdrawn: list[str]
-    folders: list[str]
-    ledger: dict[BatchHour, list[BronzeFile]]
-
-    @classmethod
-    def of(cls, lake: Lake, hours: Sequence[BatchHour], only: Collection[BronzeFile] | None = None) -> Revision:
-        """Compare the ledger with what the folders of ``hours`` hold now. With ``only``, no other file falls due."""
-        lake.bronze.recover()
-        present = {hour: set() for hour in sorted(hours)}
-        for file in landed_files(lake, list(present)):
-            present[file.batch].add(file)
-        return cls._towards(lake, present, only)
-
-    @classmethod
-    def of_rows(cls, lake: Lake, raw: DataFrame) -> Revision:
-        """For rows that bypass bronze. Each batch hour counts as one file, whose key is :func:`batch_key`."""
-        delivered = batch_fingerprints(raw)
-        present = {hour: {BronzeFile(f"bronze/{hour.folder}/", *marks)} for hour, marks in delivered.items()}
-        return cls._towards(lake, present, None)
-
-    @classmethod
-    def _towards(
-        cls, lake: Lake, present: Mapping[BatchHour, set[BronzeFile]], only: Collection[BronzeFile] | None
-    ) -> Revision:
-        lake.silver.recover()
-        due, withdrawn, folders, ledger = [], [], set(), {}
-        for hour, files in present.items():
-            remarks = lake.silver.remarks(str(hour))
-            loaded = {BronzeFile(*file) for file in remarks[-1].content} if remarks else set()
-            new = {file for file in files - loaded if only is None or file in only}
-            # Rows that bypassed bronze stay until something else is delivered for their hour.
-            if gone := {file for file in loaded - files if files or not file.key.endswith("/")}:
-                folders.update(*(remark.folders for remark in remarks))
-            if new or gone:
-                ledger[hour] = sorted(loaded - gone | new)
-                due += sorted(new)
-                withdrawn += [file.key for file in gone]
-        return cls(lake, due, withdrawn, sorted(folders), ledger)
-
-    def stays(self) -> Column:
-        """Whether a row of silver outlasts this revision."""
-        return ~F.coalesce(F.col("object_key").isin(self.withdrawn), F.lit(False))
-
-    def commit(self, rows: DataFrame) -> bool:
-        """Add the due files' cleaned rows, withdraw the others and update the ledger, all in one change."""
-        silver = self.lake.silver
-        if self.folders:
-            rows = silver.read(self.folders).where(self.stays()).unionByName(rows, allowMissingColumns=True)
-        return silver.replace(rows, self.folders, remarks={str(hour): files for hour, files in self.ledger.items()})
-
-
-def batch_key() -> Column:
-    """The ``object_key`` of a raw row that goes to silver without being landed: its batch hour's folder."""
-    return F.format_string("bronze/dt=%s/hour=%s/", *BATCH)
-
-
-def batch_fingerprints(raw: DataFrame) -> dict[BatchHour, list[int]]:
-    """Each batch hour's number of rows and a checksum of them that does not depend on their order."""
-    # The hash skips nulls, so it is also told where they are.
-    checksum = F.sum(F.xxhash64(*RAW, *map(F.isnull, RAW)).cast("decimal(38, 0)"))
-    found = sorted(raw.groupBy(*BATCH).agg(F.count("*"), checksum).collect())
-    return {BatchHour(dt, hour): [rows, int(total)] for dt, hour, rows, total in found}
-
-
 def land(lake: Lake, raw: DataFrame) -> list[BatchHour]:
     """Write raw rows, untouched, as CSV under their batch hour, and name those hours.
 
     An hour that was landed before is replaced, unless that was with just these rows; others stay.
     """
-    lake.bronze.recover()
-    fingerprints = batch_fingerprints(raw)
-
-    def is_landed(hour: BatchHour) -> bool:
-        return lake.bronze.last_remark(f"rows-{hour}") == fingerprints[hour] and bool(lake.bronze.paths([hour.folder]))
-
-    if due := [hour for hour in fingerprints if not is_landed(hour)]:
-        remarks = {f"rows-{hour}": fingerprints[hour] for hour in due}
-        lake.bronze.replace(in_batch_hours(raw, due), [hour.folder for hour in due], remarks=remarks)
-    return list(fingerprints)
+    delivery = Delivery.of(raw, lake.landed_batches)
+    unchanged = set(lake.bronze.existing(hour.folder for hour in set(delivery.hours) - set(delivery.changed)))
+    if due := [hour for hour in delivery.hours if hour.folder not in unchanged]:
+        rows = in_batch_hours(raw, due) if unchanged else raw
+        commit(*stage_all((lake.bronze, rows, [hour.folder for hour in due]), delivery.record))
+    return delivery.hours
 
 
 def import_history(lake: Lake, readings: DataFrame) -> None:
     """Add readings that are already typed to silver, filed by their event time."""
-    lake.silver.append(with_calendar(readings))
+    lake.silver.append(with_calendar(lake.admitted(readings)))
 
 
-def run_silver(lake: Lake, hours: Sequence[BatchHour], read: BronzeReader = read_uploaded) -> LoadReport:
-    """Make silver hold the cleaned rows of the files that the bronze folders of ``hours`` hold now.
+def run_silver(lake: Lake, hours: Sequence[BatchHour] | None = None) -> LoadReport:
+    """Make the lake hold the cleaned rows of the files that the bronze folders of ``hours``, or all, hold now.
 
     Rows are filed by event hour. The counts are taken during the write, so the files are parsed once.
     """
     revision = Revision.of(lake, hours)
-    if not revision.due:
-        log.info("silver: no file to load, %d to withdraw", len(revision.withdrawn))
-        if revision.withdrawn:
+    files = revision.due.rows, revision.gone.rows
+    log.info("silver: %d files to load, %d to withdraw", *files)
+    if not revision.due.rows:
+        if revision.gone.rows:
             revision.commit(lake.silver.empty())
-        return LoadReport(list(revision.ledger))
-    raw = read(lake, revision.due)
-    log.info("silver: %d files with input schema %s", len(revision.due), raw.select(*RAW).schema.simpleString())
-    typed = parse_event_time(raw)
-    for device, time in drop_missing_keys(typed).select("device_id", time_text("event_time")).take(5):
-        log.info("silver: cleaned row from %s at %s", device, time)
-
-    seen = Observation()
+        return LoadReport(revision.hours, *files)
+    raw = read_files(lake, revision.due.frame)
+    log.info("silver: input schema %s", raw.select(*RAW).schema.simpleString())
+    typed, seen = parse_event_time(raw), Observation()
     kept = with_calendar(cast_metrics(drop_missing_keys(typed.observe(seen, *cleaning_counts()))))
-    wrote_files = revision.commit(kept)
+    wrote_files, _ = side_by_side(partial(revision.commit, kept), partial(_show_rows, typed))
     # Spark discards what it observed in a stage that turns out empty, which is when the counts matter most.
     counts = seen.get if wrote_files else typed.agg(*cleaning_counts()).first().asDict()
-    report = LoadReport(list(revision.ledger), **counts)
+    report = LoadReport(revision.hours, *files, **counts)
     log.info("silver: %d raw, %d cleaned, %d final rows", report.raw, report.cleaned, report.partitioned)
     return report
 
 
+def load_uploads(lake: Lake, uploads: DataFrame) -> LoadReport:
+    """Land each key's latest upload and load it in place of any earlier one. An older one changes nothing."""
+    return run_silver(lake, land_uploads(lake, uploads))
+
+
+def describe_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
+    """Per key of ``uploads``: its latest upload, how often it came, and how many rows the lake holds from it."""
+    keys = upload_history(uploads).withColumns(key_parts()).withColumn("file", landed_key())
+    held = sources_of(lake).groupBy(F.col("object_key").alias("file")).agg(F.sum("copies").alias("silver_rows"))
+    described = keys.join(held, "file", "left").fillna(0, ["silver_rows"])
+    return described.select("object_key", F.col("last_upload").alias("upload_id"), "uploads", "silver_rows")
+
+
 def added_columns(lake: Lake) -> dict[str, int]:
     """The fields that uploads had besides the six standard ones, each with its number of values in silver."""
     names = lake.silver.read().select(F.explode("added.name").alias("name"))
@@ -187,3 +128,8 @@ def quarantine(lake: Lake, raw: DataFrame) -> dict[str, int]:
     counts = dict(reasons.collect())
     log.info("quarantine: rejected rows by reason %s", counts)
     return counts
+
+
+def _show_rows(typed: DataFrame) -> None:
+    for device, time in drop_missing_keys(typed).select("device_id", time_text("event_time")).take(5):
+        log.info("silver: cleaned row from %s at %s", device, time)

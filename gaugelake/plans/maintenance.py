@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.operators.cleaning import with_calendar
 from gaugelake.operators.skew import lookup
-from gaugelake.plans.gold import publish_summary
+from gaugelake.plans.gold import gold_log, publish_summary
+from gaugelake.plans.lineage import repeated_readings, stage_merge
+from gaugelake.plans.watchlist import Watchlist
 from gaugelake.runtime import checkpoint, measure
-from gaugelake.schemas import CALENDAR, LINEAGE, READING
-from gaugelake.sources.lake import Lake
-from gaugelake.sources.table import WHOLE_TABLE
+from gaugelake.schemas import CALENDAR
+from gaugelake.sources.lake import Lake, as_utc
+from gaugelake.sources.table import WHOLE_TABLE, commit
 
 log = logging.getLogger(__name__)
 
@@ -25,19 +26,16 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 def deduplicate(lake: Lake, folders: Sequence[str] = (WHOLE_TABLE,)) -> int:
     """Keep one of each set of equal readings, noting its ``copies``, and give the number of rows removed.
 
-    Copies share their event hour, so any set of hour folders can be treated on its own. The
-    aggregate collapses copies inside each input split first, however many of them there are.
+    Silver and the archive count as one. The row that is left lasts as long as any file holds the reading.
+    Copies share their event hour, so any set of hour folders can be treated on its own, and only
+    those with copies are rewritten. The aggregate collapses copies inside each input split first.
     """
     lake.silver.recover()
-    stored = lake.silver.read(folders)
-    before = stored.count()
-    lineage = F.struct(*(name for name in LINEAGE if name != "copies"))
-    distinct = stored.groupBy(*READING).agg(
-        F.sum(F.coalesce("copies", F.lit(1))).alias("copies"), F.max(lineage).alias("lineage")
-    )
-    lake.silver.replace(with_calendar(distinct.select(*READING, "copies", "lineage.*")), folders)
-    removed = before - lake.silver.read(folders).count()
-    log.info("deduplicate: removed %d of %d rows", removed, before)
+    repeated = repeated_readings(lake, folders)
+    if repeated.rows:
+        commit(*stage_merge(lake, repeated))
+    removed = repeated.facts["surplus"] or 0
+    log.info("deduplicate: removed %d copies of %d readings", removed, repeated.rows)
     return removed
 
 
@@ -82,21 +80,41 @@ def archive_old_days(lake: Lake, keep_days: int, today: date | None = None) -> l
     return old
 
 
+def archive_before(lake: Lake, cutoff: datetime) -> int:
+    """Like :func:`archive_old_days`, for the event hours that end by ``cutoff``; give their number."""
+    lake.silver.recover()
+    first_kept = list(as_utc(cutoff).timetuple()[: len(CALENDAR)])
+    old = [hour for hour in lake.silver.folders() if list(map(int, lake.silver.folder_values(hour))) < first_kept]
+    if old:
+        lake.silver.move_to(lake.archive, old)
+        log.info("archive: moved %d hours", len(old))
+    return len(old)
+
+
 def purge_devices(lake: Lake, devices: Sequence[str]) -> DataFrame:
     """Erase devices from silver, the archive and gold, correct the summary, and count silver's erased rows by hour.
 
-    No baseline depends on another device, so gold needs no new scores. Only the hours that hold the
-    devices are rewritten, each checked to keep all its other rows. The old files leave the layers for
-    ``_journal/<layer>/replaced``; expiring them there is what destroys the data for good.
+    A tombstone is written first, which keeps each device out of all later loads. No baseline depends
+    on another device, so gold needs no new scores. Only the hours that hold the devices are rewritten,
+    each checked to keep all its other rows. The old files leave the layers for ``_journal/<layer>/replaced``;
+    expiring them there, and the bronze files, is what destroys the data for good.
     """
+    named = lake.admitted(lake.spark.range(1).select(F.explode(F.lit(sorted(set(devices)))).alias("device_id")))
+    if not named.isEmpty():
+        lake.tombstones.append(named)
+
     erased, found = F.col("device_id").isin(list(devices)), {}
-    for table in (lake.silver, lake.archive, lake.gold):
+    for table in (*lake.tiers, lake.holders, gold_log(lake)):
         table.recover()
         found[table.name] = checkpoint(table.read().where(erased).groupBy(*CALENDAR).agg(F.count("*").alias("rows")))
         if folders := table.folders_of(found[table.name]):
             others = table.read(folders).where(~erased)
             table.replace(others, folders, expected_rows=others.count())
             log.info("purge: rewrote %d event hours of %s", len(folders), table.name)
-    if not lake.summary.has(receipt := f"after-{max(lake.gold.changes(), default='nothing')}"):
-        publish_summary(lake, receipts=[receipt])
+
+    watchlist = Watchlist(lake)
+    watchlist.devices.recover()
+    if not watchlist.devices.read().where(erased).isEmpty():
+        watchlist.update()
+    publish_summary(lake)
     return found[lake.silver.name]

@@ -1,74 +1,200 @@
-"""A stored digest of silver: per device and event hour, each metric's moments and extremes.
+"""The readings that are or could soon be anomalous, kept beside silver so that rescoring need not read it.
 
-It is a small fraction of silver's size, and is renewed only for the hours that silver's journal names
-as changed. Baselines follow from the moments, and the extremes tell which hours can hold an anomaly.
+A device's band, outside which a value is anomalous, moves with every batch. The watchlist holds the
+readings that lay outside a narrower guard band when they were read, and for each device and metric a
+bound: an interval that holds all its other values. While the band contains that bound, only listed
+readings can be anomalous. Once it does not, the device is stale, and those of its hours whose extremes
+lie outside the new guard band are read again. So the result is always that of scoring all of silver.
+
+What has changed is told from a listing of silver, by segments: the files that one write left in one
+event hour. Each segment is read once, for the moments and extremes of its devices. When one goes, the
+baselines are pooled anew from the others, since subtracting would lose precision.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.moments import MOMENTS, moments, pooled
+from gaugelake.functions.moments import deviation, moments, zscore
+from gaugelake.functions.parsing import finite
 from gaugelake.operators.reshape import finite_metrics, per_metric
-from gaugelake.schemas import CALENDAR, METRIC_NAMES
+from gaugelake.operators.scoring import DEVICE, THRESHOLD, as_baselines, pooled_moments
+from gaugelake.operators.skew import lookup
+from gaugelake.runtime import Measured, measure
+from gaugelake.schemas import BASELINE, CALENDAR, METRIC_NAMES, SILVER
 from gaugelake.sources.lake import Lake
-from gaugelake.sources.table import WHOLE_TABLE, Table
-
-_VALUES = f"struct<{', '.join(f'{name}: double' for name in METRIC_NAMES)}>"
-PROFILE = {
-    "device_id": "string",
-    "readings": "bigint",
-    **dict.fromkeys(METRIC_NAMES, MOMENTS),
-    "extremes": f"array<{_VALUES}>",
-    **CALENDAR,
-}
-
-
-def hour_profiles(lake: Lake) -> Table:
-    """The digest, filed by event date. Its receipts are the changes of silver that it reflects."""
-    return lake.table("hour_profiles", PROFILE, ("year", "month", "day"))
-
-
-def update_profiles(lake: Lake) -> DataFrame:
-    """Bring the digest up to date with silver and give it."""
-    table = hour_profiles(lake)
-    seen = set(table.receipts())
-    unseen = [change for change in lake.silver.changes() if change not in seen]
-    changed = {folder for change in unseen for folder in lake.silver.folders_changed_by(change)} if seen else None
-    if changed is None or WHOLE_TABLE in changed:
-        table.overwrite(_profile(lake.readings()), unseen)
-    elif unseen:
-        days = sorted({_day_of(folder) for folder in changed})
-        outermost = [folder for folder in changed if folder == _day_of(folder) or _day_of(folder) not in changed]
-        kept = table.read(days).where(~in_folders(sorted(changed)))
-        table.replace(kept.unionByName(_profile(read_hours(lake, outermost))), days, unseen)
-    return table.read()
-
-
-def pooled_moments(profiles: DataFrame) -> DataFrame:
-    """Each device's moments over all its hours, as if its readings had been aggregated at once."""
-    pivots = {f"{name}_pivot": F.min(f"{name}.mean").over(Window.partitionBy("device_id")) for name in METRIC_NAMES}
-    totals = (pooled(F.col(name), F.col(f"{name}_pivot")).alias(name) for name in METRIC_NAMES)
-    return profiles.withColumns(pivots).groupBy("device_id").agg(F.sum("readings").alias("readings"), *totals)
-
-
-def read_hours(lake: Lake, folders: list[str]) -> DataFrame:
-    """Some hour or day folders of silver. Their days are listed, and the other hours are pruned unopened."""
-    return lake.readings(sorted({_day_of(folder) for folder in folders})).where(in_folders(folders))
-
-
-def in_folders(folders: list[str]) -> Column:
-    """Whether a row's calendar columns put it in one of these hour or day folders."""
-    day = F.format_string("year=%d/month=%d/day=%d", "year", "month", "day")
-    return day.isin(folders) | F.concat(day, F.lit("/hour="), "hour").isin(folders)
-
-
-def _day_of(folder: str) -> str:
-    return "/".join(folder.split("/")[:3])
-
-
-def _profile(readings: DataFrame) -> DataFrame:
-    extremes = F.array(*(F.struct(*per_metric(extreme)) for extreme in (F.min, F.max)))
-    hours = finite_metrics(readings).groupBy("device_id", *CALENDAR)
-    return hours.agg(F.count("*").alias("readings"), *per_metric(moments), extremes.alias("extremes"))
+from gaugelake.sources.storage import data_files
+from gaugelake.sources.table import WHOLE_TABLE, commit, stage_all
+
+log = logging.getLogger(__name__)
+
+# The guard band's width as a share of the band's. A narrower one lists more readings and rereads fewer devices.
+GUARD = 2 / 3
+# Up to this many stale devices are also named in a filter, with which the scan skips the row groups of others.
+_FILTERED_DEVICES = 1_000
+
+_DAY = ("year", "month", "day")
+_EXTREMES = {f"{name}_{end}": "double" for name in METRIC_NAMES for end in ("min", "max")}
+_BOUNDS = {f"{name}_{end}": "double" for name in METRIC_NAMES for end in ("low", "high")}
+_GUARDS = [f"{name}_{end}" for name in METRIC_NAMES for end in ("floor", "ceiling")]
+
+
+@dataclass(frozen=True)
+class WatchUpdate:
+    """The current ``baselines``, and how many segments of silver were new, gone, and read again for stale devices."""
+
+    baselines: Measured
+    added: int
+    removed: int
+    reread: int
+    stale_devices: int
+
+
+class Watchlist:
+    """The listed ``readings`` and the three small tables that keep them complete. All four change together."""
+
+    def __init__(self, lake: Lake, threshold: float = THRESHOLD, guard: float = GUARD) -> None:
+        self.lake, self.threshold, self.guard = lake, threshold, guard
+        totals, segment, shared = lake.baselines.columns | _EXTREMES, {"segment": "string"}, "watch_readings"
+        filed = dict.fromkeys(_DAY, "int")
+        self.readings = lake.table(shared, SILVER | segment, _DAY)
+        self.devices = lake.table("watch_devices", totals | _BOUNDS, commits_with=shared)
+        self.profiles = lake.table("watch_profiles", totals | segment | filed, _DAY, commits_with=shared)
+        self.segments = lake.table("watch_segments", segment | {"checksum": "bigint"}, commits_with=shared)
+
+    def update(self) -> WatchUpdate:
+        """Catch up with whatever was done to silver, and by whom, since the last update."""
+        self.lake.silver.recover()
+        self.readings.recover()
+        segments = self._compare_segments()
+        added, removed = segments.facts["added"], segments.facts["removed"]
+        remains = ~F.col("segment").isin(removed)
+        arrived = self._read_segments(added, everything=not segments.facts["known"])
+        profiled = self.profiles.stage(self._profile(arrived))
+
+        history = self.devices.read()
+        if removed:
+            bounds = history.select(*DEVICE, *_BOUNDS)
+            history = self.profiles.read().where(remains).unionByName(bounds, allowMissingColumns=True)
+        pooled = self._pooled(history.unionByName(profiled.read(), allowMissingColumns=True))
+        devices = measure(pooled, stale=F.count_if("stale"))
+        guards = devices.narrowed(devices.frame.select(*DEVICE, "readings", "stale", *_GUARDS))
+        stale = guards.narrowed(guards.frame.where("stale"))
+        reread = self._unguarded_segments(stale, remains) if devices.facts["stale"] else []
+
+        rewritten = _days([*removed, *reread])
+        listed = self.readings.read(rewritten).where(remains)
+        if reread:
+            is_renewed = F.col("stale").isNotNull() & F.col("segment").isin(reread)
+            listed = lookup(listed, stale, DEVICE).where(~is_renewed).select(*self.readings.columns)
+            arrived = arrived.unionByName(self._rows_of(stale, reread))
+        writes = [
+            (self.readings, listed.unionByName(self._near_band(arrived, guards)), rewritten),
+            (self.devices, devices.frame, [WHOLE_TABLE]),
+            (self.segments, segments.frame.where(F.col("checksum").isNotNull()), [WHOLE_TABLE]),
+        ]
+        if removed:
+            writes.append((self.profiles, self.profiles.read(_days(removed)).where(remains), _days(removed)))
+        commit(*stage_all(*writes), profiled)
+
+        counts = len(added), len(removed), len(reread), devices.facts["stale"]
+        log.info("watchlist: %d new segments, %d gone, and %d read again for %d stale devices", *counts)
+        baselines = as_baselines(devices.frame).select(*DEVICE, "readings", *BASELINE)
+        return WatchUpdate(devices.narrowed(baselines), *counts)
+
+    def _compare_segments(self) -> Measured:
+        """Silver's segments beside the known ones. One whose files differ counts as removed and added."""
+        files = data_files(self.lake.spark, self.lake.silver.path, len(CALENDAR))
+        segment = _segment(F.substring_index("partition", "/", len(CALENDAR)))
+        present = files.groupBy(segment).agg(F.bit_xor(F.xxhash64("partition", "file", "size")).alias("checksum"))
+        both = present.join(self.segments.read().withColumnRenamed("checksum", "known"), "segment", "full")
+
+        def differing(side: str) -> Column:
+            return F.collect_set(F.when(F.expr(f"{side} IS NOT NULL AND NOT checksum <=> known"), F.col("segment")))
+
+        return measure(both, added=differing("checksum"), removed=differing("known"), known=F.count("known"))
+
+    def _read_segments(self, segments: Sequence[str], everything: bool = False) -> DataFrame:
+        """Their readings, each with its ``file``. Spark tests names while it plans, so no other file is opened."""
+        silver = self.lake.silver
+        if not segments:
+            return silver.empty().select(*SILVER, F.lit("").alias("file"))
+        folders, _, writes = (sorted(set(parts)) for parts in zip(*(name.rpartition("/") for name in segments)))
+        rows = silver.read(None if everything else folders).select(*SILVER, F.col("_metadata.file_name").alias("file"))
+        if not everything:
+            rows = rows.where(_write().isin(writes) & _segment(silver.row_folder()).isin(list(segments)))
+        return finite_metrics(rows)
+
+    def _profile(self, readings: DataFrame) -> DataFrame:
+        ends = {"min": F.min, "max": F.max}
+        extremes = (extreme(name).alias(f"{name}_{end}") for name in METRIC_NAMES for end, extreme in ends.items())
+        hours = readings.groupBy(*DEVICE, *CALENDAR, "file")
+        profiles = hours.agg(F.count("*").alias("readings"), *per_metric(moments), *extremes)
+        return profiles.select("*", _segment(self.lake.silver.row_folder()))
+
+    def _pooled(self, parts: DataFrame) -> DataFrame:
+        """Each device's totals and guard bands, whether it is ``stale``, and its bounds once this update is done."""
+        ends = {"min": F.min, "max": F.max, "low": F.min, "high": F.max}
+        spans = {f"{name}_{end}": outermost for name in METRIC_NAMES for end, outermost in ends.items()}
+        devices = pooled_moments(parts, *(outermost(name).alias(name) for name, outermost in spans.items()))
+
+        crossings, guards, bounds = [], {}, {}
+        for name in METRIC_NAMES:
+            mean, std, floor, ceiling = F.col(name)["mean"], F.col(f"{name}_std"), f"{name}_floor", f"{name}_ceiling"
+            for end, sign in ((floor, -1), (ceiling, 1)):
+                # Null stands for no limit. Rounding can push the end of a very thin guard band beyond the band.
+                limit = finite(mean + sign * self.guard * self.threshold * std)
+                guards[end] = F.when(F.abs(zscore(limit, mean, std)) > self.threshold, mean).otherwise(limit)
+            for bound, extreme, wider in ((f"{name}_low", "min", F.least), (f"{name}_high", "max", F.greatest)):
+                crossings.append(F.abs(zscore(F.col(bound), mean, std)) > self.threshold)
+                guarded = F.least(F.greatest(f"{name}_{extreme}", floor), ceiling)
+                bounds[bound] = wider(guarded, F.when(~F.col("stale"), F.col(bound)))
+        return (
+            devices.where("readings > 0")
+            .withColumns({f"{name}_std": deviation(F.col(name)) for name in METRIC_NAMES})
+            .withColumns(guards | {"stale": reduce(or_, crossings)})
+            .withColumns(bounds)
+        )
+
+    def _unguarded_segments(self, stale: Measured, remains: Column) -> list[str]:
+        """The known segments in which a stale device has a value outside its new guard band."""
+        profiles = lookup(self.profiles.read().where(remains), stale, DEVICE, "inner")
+        return profiles.where(_leaves_guard("{}_min", "{}_max")).agg(F.collect_set("segment")).first()[0]
+
+    def _rows_of(self, stale: Measured, segments: Sequence[str]) -> DataFrame:
+        rows = self._read_segments(segments)
+        named = [device for (device,) in stale.frame.select(*DEVICE).take(_FILTERED_DEVICES + 1)]
+        if len(named) <= _FILTERED_DEVICES:
+            return rows.where(F.col("device_id").isin(named))
+        return lookup(rows, stale, DEVICE, "semi", weight="readings")
+
+    def _near_band(self, readings: DataFrame, guards: Measured) -> DataFrame:
+        found = lookup(readings, guards, DEVICE, "inner", weight="readings").where(_leaves_guard("{}", "{}"))
+        return found.select(*SILVER, _segment(self.lake.silver.row_folder()))
+
+
+def _leaves_guard(lowest: str, highest: str) -> Column:
+    """Whether any metric's lowest or highest value, in columns named by these templates, is outside its guard band."""
+    below = (F.col(lowest.format(name)) < F.col(f"{name}_floor") for name in METRIC_NAMES)
+    above = (F.col(highest.format(name)) > F.col(f"{name}_ceiling") for name in METRIC_NAMES)
+    return reduce(or_, [*below, *above])
+
+
+def _write() -> Column:
+    """The id that Spark puts in the name of each ``file`` of one write. Files from elsewhere share the empty id."""
+    return F.regexp_extract("file", r"^part-\d+-([0-9a-f-]{36})", 1)
+
+
+def _segment(folder: Column) -> Column:
+    return F.concat(folder, F.lit("/"), _write()).alias("segment")
+
+
+def _days(segments: Sequence[str]) -> list[str]:
+    return sorted({"/".join(segment.split("/")[: len(_DAY)]) for segment in segments})

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.operators import cleaning, quality, uploads
-from gaugelake.plans import corrections, loading
+from gaugelake.plans import loading
 from gaugelake.queries.extracts import extract, history, raw_readings, scratch_lake
-from gaugelake.sources.bronze import land_files, landed_hours
+from gaugelake.sources.bronze import land_uploads, landed_bodies, landed_files, landed_hours
 from gaugelake.sources.lake import in_batch_hours
-from gaugelake.sources.replay import arrivals
+from gaugelake.sources.replay import arrivals, stretches
 
 
 def bronze_landing_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,11 +21,20 @@ def bronze_landing_job(spark: SparkSession, folder: str) -> DataFrame:
     return lake.bronze.read()
 
 
+def upload_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every upload as the file it was, in two deliveries, and give the size and digest of each stored file."""
+    lake = scratch_lake(spark)
+    for delivery in stretches(extract(spark, folder, "bronze_files"), F.col("upload_id"), 2):
+        land_uploads(lake, delivery)
+    stored = landed_bodies(lake, landed_files(lake)).withColumnRenamed("name", "file_name")
+    figures = F.length("body").cast("long").alias("size_bytes"), F.sha2("body", 256).alias("sha256")
+    return stored.select("object_key", "dt", "hour", "file_name", *figures)
+
+
 def silver_job(spark: SparkSession, folder: str) -> DataFrame:
     """File the current version of every upload in bronze, clean all batch hours into silver and read it back."""
     lake = scratch_lake(spark)
-    files = uploads.as_files(uploads.current_uploads(extract(spark, folder, "bronze_files")))
-    loading.run_silver(lake, land_files(lake, uploads.packed(files)))
+    loading.run_silver(lake, land_uploads(lake, extract(spark, folder, "bronze_files")))
     return lake.readings()
 
 
@@ -33,7 +42,7 @@ def silver_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Load the current uploads in two halves, and give each reading with every field that it has beyond the six."""
     lake, current = scratch_lake(spark), uploads.current_uploads(extract(spark, folder, "bronze_files"))
     for arrival in arrivals(current, "landed_at"):
-        corrections.load_uploads(lake, arrival)
+        loading.load_uploads(lake, arrival)
     loading.added_columns(lake)
     fields = F.inline_outer("added").alias("column_name", "value")
     return lake.silver.read().select("event_time", "device_id", "location", fields)

@@ -22,6 +22,12 @@ BRONZE_LANDING_JOB = f"""
 SELECT {', '.join(f"nullif({name}, '') AS {name}" for name in READING.split(', '))}, dt, hour FROM bronze_readings
 """
 
+UPLOAD_LANDING_JOB = """
+SELECT object_key, object_key[11:20] AS dt, object_key[27:28] AS hour, object_key[30:] AS file_name,
+       strlen(arg_max(body, upload_id)) AS size_bytes, sha256(arg_max(body, upload_id)) AS sha256
+FROM bronze_files GROUP BY object_key
+"""
+
 SILVER_JOB = f"""
 WITH {UPLOADED}
 SELECT {READING}, {CALENDAR} FROM uploaded

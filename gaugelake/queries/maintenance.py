@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import batch_start, calendar_start, utc_date
-from gaugelake.operators.uploads import with_history
-from gaugelake.plans import baselines, corrections, gold, hourly, maintenance
+from gaugelake.operators.uploads import first_uploads
+from gaugelake.plans import baselines, corrections, gold, hourly, loading, maintenance
 from gaugelake.queries.extracts import extract, history, lake_with_history, raw_readings, scratch_lake
+from gaugelake.runtime import checkpoint
 from gaugelake.schemas import READING
 from gaugelake.sources.replay import arrivals
 
@@ -38,9 +39,11 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def silver_backfill_relanded(spark: SparkSession, folder: str) -> DataFrame:
     """Load each file's first upload, then the later ones in their place, and describe what silver holds of each."""
     lake, uploads = scratch_lake(spark), extract(spark, folder, "bronze_files")
-    corrections.load_uploads(lake, with_history(uploads).where("upload_id = first_upload").select(*uploads.columns))
-    corrections.load_uploads(lake, uploads)
-    return corrections.describe_uploads(lake)
+    loading.load_uploads(lake, first_uploads(uploads))
+    first = checkpoint(loading.describe_uploads(lake, uploads).selectExpr("object_key", "silver_rows AS first_rows"))
+    loading.load_uploads(lake, uploads)
+    described = loading.describe_uploads(lake, uploads).join(first, "object_key")
+    return described.select("object_key", "upload_id", "uploads", "first_rows", "silver_rows")
 
 
 def silver_retention(spark: SparkSession, folder: str, keep_days: int = KEEP_DAYS) -> DataFrame:

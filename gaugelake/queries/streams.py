@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed an extract in two arrivals with a stop and restart between them.
+"""The streaming jobs, each fed an extract in two or three arrivals with a stop and restart between them.
 
 Where a job accepts any order, the later half arrives first, so that all of the other half is late.
 """
@@ -8,13 +8,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugelake.functions.times import batch_start
 from gaugelake.plans.baselines import build_baselines
+from gaugelake.plans.loading import load_uploads
 from gaugelake.queries.extracts import extract, history, lake_with_history, raw_readings, scratch_lake
 from gaugelake.schemas import BRONZE, DOCUMENT, NOTICE, READING, SCORES
+from gaugelake.sources.bronze import land_uploads
 from gaugelake.sources.lake import Lake
-from gaugelake.sources.replay import Starter, arrivals, replay, stream_of
+from gaugelake.sources.replay import Starter, arrivals, replay, stream_of, stretches
 from gaugelake.streaming import adaptive, alerts, detection, silver, status
 
 
@@ -37,6 +40,17 @@ def incremental_silver(spark: SparkSession, folder: str) -> DataFrame:
     return lake.readings()
 
 
+def stream_upload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a third of the uploads as a batch, follow the rest as they arrive or replace others, and read silver."""
+    lake = scratch_lake(spark)
+    first, *later = stretches(extract(spark, folder, "bronze_files"), F.col("upload_id"), 3)
+    load_uploads(lake, first)
+    for arrival in later:
+        land_uploads(lake, arrival)
+        silver.clean_new_files(lake).awaitTermination()
+    return lake.silver.read().select("object_key", *READING)
+
+
 def stream_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each distinct reading on to silver once, however often it is sent, and read silver back."""
     lake = scratch_lake(spark)

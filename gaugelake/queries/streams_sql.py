@@ -11,6 +11,7 @@ from gaugelake.queries.common_sql import (
     READING,
     SCORES,
     TOTALS,
+    UPLOADED,
     baseline_columns,
     each_metric,
     scored,
@@ -92,3 +93,8 @@ WHERE NOT EXISTS (
     AND sent_at BETWEEN written_at AND written_at + INTERVAL 10 MINUTE
 )
 """
+
+STREAM_UPLOAD_JOB = f"""
+WITH {UPLOADED}, current AS (SELECT object_key, max(upload_id) AS upload_id FROM bronze_files GROUP BY object_key)
+SELECT object_key, {READING} FROM uploaded JOIN current USING (upload_id)
+"""

@@ -55,14 +55,20 @@ SILVER = READING | CALENDAR
 # Where a silver row came from. Each is null unless a job that needs to find its rows again filled it in.
 LINEAGE = {
     "object_key": "string",
-    "upload_id": "bigint",
     "batch_time": "timestamp",
     "origin": "string",
+    # Of a row that stands for several equal ones: how many they were, and how many files hold them.
     "copies": "bigint",
+    "source_files": "bigint",
     # The fields that an upload had besides the six standard ones, as text.
     "added": "array<struct<name: string, value: string>>",
 }
 
+# What tells one delivery of a file from the next, a landed file, and a loaded one with the event hours it reached.
+FILE_VERSION = {"size": "bigint", "stamp": "bigint"}
+ARRIVAL = {"object_key": "string", "upload_id": "bigint"} | FILE_VERSION
+MANIFEST = {"object_key": "string"} | FILE_VERSION | {"rows": "bigint", "folders": "array<string>"} | BATCH
+
 BASELINE = {name: "double" for metric in METRICS for name in (metric.mean, metric.std)}
 SCORES = {metric.score: "double" for metric in METRICS}
 GOLD = SILVER | BASELINE | SCORES

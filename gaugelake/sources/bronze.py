@@ -1,47 +1,34 @@
-"""Listing and reading the bronze folders, as a batch or as a stream, and putting CSV files into them."""
+"""Putting CSV files into the bronze folders, listing and reading them, and following their arrival.
+
+A year of uploads is millions of files, so they are always the rows of a DataFrame and only executors
+touch them. The driver deals in batch hours.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import posixpath
+import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.functions.parsing import text_lines
+from gaugelake.functions.parsing import csv_records, split_lines
 from gaugelake.operators.reshape import computed_once
 from gaugelake.operators.skew import lookup
-from gaugelake.operators.uploads import bind_fields, header_layout
-from gaugelake.schemas import BATCH, RAW, ddl
-from gaugelake.sources.lake import CSV_OPTIONS, BatchHour, Lake
-
-# Spark skips files a week older than the newest it has seen; a late file must be read however old it is.
-ANY_FILE_AGE = "36500d"
-
-_IN_BRONZE = r"^.*/(dt=\d{4}-\d\d-\d\d/hour=\d\d/.*)"
-
-
-class BronzeFile(NamedTuple):
-    """A file by its path within the lake. Another file under the same key differs in size or time."""
-
-    key: str
-    size: int
-    modified: int
-
-    @property
-    def batch(self) -> BatchHour:
-        return BatchHour(*(part.partition("=")[2] for part in self.key.split("/")[1:3]))
-
+from gaugelake.operators.uploads import BATCH_FOLDER, as_files, bind_fields, header_layout, key_parts, landed_key
+from gaugelake.runtime import measure
+from gaugelake.schemas import BATCH
+from gaugelake.sources.files import list_files, read_bodies, read_csv_pieces, write_bodies
+from gaugelake.sources.lake import BatchHour, Lake
+from gaugelake.sources.replay import ANY_FILE_AGE, stream_of
+from gaugelake.sources.storage import Storage
+from gaugelake.sources.table import unique_name
 
-def _key() -> Column:
-    return F.concat(F.lit("bronze/"), F.regexp_extract("_metadata.file_path", _IN_BRONZE, 1))
-
-
-def _file() -> Column:
-    """The fields of :class:`BronzeFile` for each row of a scan."""
-    modified = F.unix_millis("_metadata.file_modification_time")
-    return F.struct(_key().alias("key"), F.col("_metadata.file_size").alias("size"), modified.alias("modified"))
+# What other tools leave among the data: hidden folders, hidden files that are not CSV, and unfinished copies.
+_LITTER = r"(^|/)[._][^/]*/|(^|/)[._][^/]*(?<!\.csv)\z|\._COPYING_\z"
+_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landed_hours(lake: Lake) -> list[BatchHour]:
@@ -49,111 +36,107 @@ def landed_hours(lake: Lake) -> list[BatchHour]:
     return [BatchHour(*lake.bronze.folder_values(folder)) for folder in lake.bronze.folders()]
 
 
-def landed_files(lake: Lake, hours: Sequence[BatchHour]) -> list[BronzeFile]:
-    """The files that the folders of ``hours`` hold now, empty ones aside. None is opened."""
-    if not lake.bronze.paths(hour.folder for hour in hours):
-        return []
-    return sorted(BronzeFile(*file) for (file,) in _scan(lake, hours, "binaryFile").select(_file()).collect())
+def landed_files(lake: Lake, hours: Sequence[BatchHour] | None = None) -> DataFrame:
+    """The files that the folders of ``hours``, or all, hold now, empty ones too. None is opened.
+
+    Each has its ``object_key``, ``dt``, ``hour`` and ``name``. Another file under the same key differs
+    in ``size`` or in its time ``stamp``.
+    """
+    lake.bronze.check_finished()
+    folders = [f"{lake.bronze.name}/{hour.folder}" for hour in (landed_hours(lake) if hours is None else set(hours))]
+    found = list_files(lake.spark, lake.uri, sorted(folders)).where(~F.col("path").rlike(_LITTER))
+    return found.withColumnRenamed("path", "object_key").withColumns(key_parts())
 
 
-def read_landed(lake: Lake, files: Sequence[BronzeFile]) -> DataFrame:
-    """The ``object_key`` and six text columns of files with the standard header. Any other header is an error."""
-    return _scan_files(lake, files, "csv", schema=ddl(RAW), **CSV_OPTIONS).select(_key().alias("object_key"), *RAW)
+def landed_bodies(lake: Lake, files: DataFrame) -> DataFrame:
+    """Some of :func:`landed_files`, each with its stored bytes as ``body``."""
+    found = read_bodies(files.withColumnRenamed("object_key", "path"), lake.uri)
+    return found.withColumnRenamed("path", "object_key").withColumns(key_parts())
 
 
-def read_uploaded(lake: Lake, files: Sequence[BronzeFile]) -> DataFrame:
-    """Like :func:`read_landed` for files with any header, each bound by name. Fields must hold no line breaks.
+def read_files(lake: Lake, files: DataFrame) -> DataFrame:
+    """The ``object_key``, six text columns and ``added`` fields of each line of some of :func:`landed_files`.
 
-    A file that fits one input split is read once, with its header at hand. A larger one is read as
-    lines by many tasks, and only its first split a second time, for the header.
+    Fields are bound by the names in each file's own header, and a large file is read by many tasks.
+    Every line break ends a record, so that a line which is cut off inside quotes spoils no other.
+    Only in the files that Spark wrote, which are well formed, may a quoted field span lines.
     """
-    limit = lake.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    small, large = ([file for file in files if (file.size <= limit) is fits] for fits in (True, False))
-    parts = [read(lake, own) for read, own in ((_whole_files, small), (_split_files, large)) if own]
-    return bind_fields(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), ["object_key"])
+    from_spark = F.col("object_key").rlike(r"/part-\d+-[0-9a-f-]{36}[.-]c\d+\.csv\z").alias("multiline")
+    pieces = read_csv_pieces(files.select(F.col("object_key").alias("path"), "size", from_spark), lake.uri)
+    lines = F.when(F.col("multiline"), csv_records(F.col("records"))).otherwise(split_lines(F.col("records")))
+    headed = computed_once(pieces.withColumnRenamed("path", "object_key"), **header_layout(F.col("header")))
+    return bind_fields(headed.withColumn("line", F.explode(lines)), ["object_key"])
 
 
-def stream_landed(lake: Lake, max_bytes: int | None = None) -> DataFrame:
-    """The ``file`` and six text columns of every landed file as it appears, in whichever batch hour's folder."""
-    options = CSV_OPTIONS | {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE, "ignoreMissingFiles": "true"}
+def stream_arrivals(lake: Lake, max_bytes: int | None = None) -> DataFrame:
+    """A stream with the ``dt`` and ``hour`` of every file as it arrives, however old that hour is. None is opened.
+
+    New names are seen whoever puts them there. Spark takes no notice of a name it has seen, so
+    replaced and emptied files come from the log that :func:`land_files` keeps.
+    """
+    options = {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE, "ignoreMissingFiles": "true"}
     if max_bytes:
         options["maxBytesPerTrigger"] = str(max_bytes)
     lake.bronze.storage.make_folder(lake.bronze.path)
-    rows = lake.spark.readStream.schema(ddl(RAW)).options(**options).csv(lake.bronze.path)
-    return rows.select(_file().alias("file"), *RAW)
+    appearing = lake.spark.readStream.load(lake.bronze.path, "binaryFile", _FILE_STATUS, **options)
+    key = F.regexp_extract("path", f"(?s).*/({lake.bronze.name}/{BATCH_FOLDER}/.*)", 1).alias("object_key")
+    keys = appearing.select(key).where("object_key != ''").union(stream_of(lake.arrivals).select("object_key"))
+    return keys.withColumns(key_parts()).select(*BATCH)
 
 
 def csv_files(spark: SparkSession, paths: Sequence[str], hour: BatchHour) -> DataFrame:
-    """CSV files from anywhere as the rows that :func:`land_files` takes, all for one batch hour."""
-    files = spark.read.text(list(paths), wholetext=True)
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("name")
-    return files.select(F.lit(hour.dt).alias("dt"), F.lit(hour.hour).alias("hour"), name, F.col("value").alias("body"))
+    """CSV files from anywhere, or folders of them, as the rows that :func:`land_files` takes, for one batch hour."""
+
+    def read(path: str) -> DataFrame:
+        parent, name = posixpath.split(Storage(spark, path).qualified(path))
+        found = list_files(spark, f"{parent}/", [name])
+        return read_bodies(found.where(~F.substr("path", F.lit(len(name) + 1)).rlike(_LITTER)), f"{parent}/")
+
+    batch = F.lit(hour.dt).alias("dt"), F.lit(hour.hour).alias("hour")
+    files = reduce(DataFrame.union, map(read, paths))
+    return files.select(*batch, F.substring_index("path", "/", -1).alias("name"), "body")
 
 
 def land_files(lake: Lake, files: DataFrame) -> list[BatchHour]:
-    """Store each ``body`` as the file ``name`` of its batch hour, and name those hours.
+    """Store each ``body``, byte for byte, as the file ``name`` of its ``dt`` and ``hour``, and name those hours.
 
-    A file replaces only an earlier one of that name, and one that is there already with the same
-    content is not touched. Characters that would hide a file from Spark or break its path are escaped.
+    Text is stored as UTF-8, and null as an empty file. A file replaces only an earlier one of its name,
+    and one that is there already with the same bytes is not touched. Nothing is landed if two
+    different files claim one name.
     """
     lake.bronze.recover()
-    name = F.regexp_replace(F.regexp_replace(F.url_encode("name"), r"^\.", "%2E"), "^_", "%5F")
-    files = files.withColumn("name", F.replace(name, F.lit("*"), F.lit("%2A")))
-    offered: dict[BatchHour, dict[str, str]] = defaultdict(dict)
-    for dt, hour, file_name, digest in files.select(*BATCH, "name", F.md5("body")).collect():
-        if offered[BatchHour(dt, hour)].setdefault(file_name, digest) != digest:
-            raise ValueError(f"two different files are named {file_name} in batch hour {dt}T{hour}")
-
-    due = {}
-    for hour, digests in offered.items():
-        present = set(lake.bronze.storage.names(f"{lake.bronze.path}/{hour.folder}"))
-        landed = {key: digest for remark in lake.bronze.remarks(str(hour)) for key, digest in remark.content.items()}
-        if changed := {
-            key: digest for key, digest in digests.items() if key not in present or landed.get(key) != digest
-        }:
-            due[str(hour)] = changed
-    if due:
-        wanted = F.format_string("%sT%s/%s", *BATCH, "name").isin(
-            [f"{hour}/{key}" for hour in due for key in due[hour]]
-        )
-        lake.bronze.put_files(files.where(wanted).dropDuplicates([*BATCH, "name"]), due)
-    return sorted(offered)
-
-
-def _scan(lake: Lake, hours: Sequence[BatchHour], kind: str, **options: str) -> DataFrame:
-    paths = lake.bronze.paths(hour.folder for hour in hours)
-    return lake.spark.read.load(paths, kind, recursiveFileLookup="true", **options)
-
-
-def _scan_files(lake: Lake, files: Sequence[BronzeFile], kind: str, **options: str) -> DataFrame:
-    """Spark applies a filter on the path while it plans, so the folders' other files are not opened."""
-    folders = _scan(lake, sorted({file.batch for file in files}), kind, **options)
-    return folders.where(_key().isin([file.key for file in files]))
-
-
-def _whole_files(lake: Lake, files: Sequence[BronzeFile]) -> DataFrame:
-    bodies = _scan_files(lake, files, "text", wholetext="true").select(_key().alias("object_key"), "value")
-    split = computed_once(bodies, lines=text_lines(F.col("value")))
-    headed = computed_once(split, **header_layout(F.get("lines", 0)))
-    data = F.explode(F.slice("lines", 2, F.size("lines"))).alias("line")
-    return headed.select("object_key", "positions", "other", data)
-
-
-def _split_files(lake: Lake, files: Sequence[BronzeFile]) -> DataFrame:
-    """A task cannot tell a header from its repeats here, so they all go. Cleaning would drop the repeats anyway."""
-    text = _scan_files(lake, files, "text", lineSep="\n")
-    opening = F.col("_metadata.file_block_start") == 0
-
-    def lines(source: DataFrame) -> DataFrame:
-        line = F.regexp_replace("value", r"\r\z", "").alias("line")
-        return source.select(_key().alias("object_key"), line).where(F.col("line") != "")
-
-    headers = (
-        lines(text.where(opening))
-        .withColumn("line_no", F.monotonically_increasing_id())
-        .groupBy("object_key")
-        .agg(F.min_by("line", "line_no").alias("header"))
-        .withColumns(header_layout(F.col("header")))
+    upload_id = F.col("upload_id") if "upload_id" in files.columns else F.lit(None)
+    offered = files.select(
+        landed_key().alias("path"),
+        *BATCH,
+        upload_id.cast("long").alias("upload_id"),
+        F.coalesce(F.col("body").cast("binary"), F.lit(b"")).alias("body"),
     )
-    headed = lookup(lines(text), headers, ["object_key"])
-    return headed.where(F.col("line") != F.col("header")).select("object_key", "positions", "other", "line")
+    digest = F.xxhash64("body")
+    names = offered.groupBy("path", *BATCH).agg(F.count("*").alias("copies"), F.min(digest) != F.max(digest))
+    hours, copies, disputed = names.agg(
+        F.collect_set(F.struct(*BATCH)), F.max("copies"), F.max(F.when(names[-1], F.col("path")))
+    ).first()
+    hours = [BatchHour(*hour) for hour in hours]
+    if disputed:
+        raise ValueError(f"two different files are named {disputed}")
+    if malformed := [hour for hour in hours if not re.fullmatch(BATCH_FOLDER, hour.folder, re.ASCII)]:
+        raise ValueError(f"{malformed[0]} is no batch hour")
+
+    if hours:
+        journal, landing = f"_journal/{lake.bronze.name}", unique_name()
+        distinct = offered.dropDuplicates(["path"]) if copies > 1 else offered
+        written = write_bodies(distinct, lake.uri, f"{journal}/staged/{landing}", f"{journal}/replaced/{landing}")
+        # The receipt names what is stored now, so a retry announces what a stopped attempt wrote, and a repeat nothing.
+        landed = measure(written, receipt=F.hex(F.bit_xor(F.xxhash64(*written.columns))))
+        lake.arrivals.append_once(landed.frame.withColumnRenamed("path", "object_key"), landed.facts["receipt"])
+    return sorted(hours)
+
+
+def land_uploads(lake: Lake, uploads: DataFrame) -> list[BatchHour]:
+    """Land each ``object_key``'s highest ``upload_id``, unless a higher one was landed before. No body is sorted."""
+    lake.arrivals.recover()
+    files, upload = as_files(uploads).withColumn("object_key", landed_key()), ["object_key", "upload_id"]
+    seen = files.select(*upload, F.lit(True).alias("offered")).union(lake.arrivals.read().select(*upload, F.lit(False)))
+    latest = seen.groupBy("object_key").agg(F.max("upload_id").alias("upload_id"), F.max("offered").alias("offered"))
+    return land_files(lake, lookup(files, latest.where("offered"), upload, "semi"))

@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+import logging
+from functools import partial
+from itertools import islice
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugelake.runtime import measure, side_by_side
 from gaugelake.schemas import SILVER, SUMMARY, Columns, ddl
 from gaugelake.sources.lake import Lake
-from gaugelake.sources.table import WHOLE_TABLE, Table
+from gaugelake.sources.storage import data_files
+from gaugelake.sources.table import Table
+
+log = logging.getLogger(__name__)
 
 DEFAULT_DATABASE = "telemetry"
 SILVER_EVENTS = "silver_events"
 GOLD_ANOMALIES = "gold_anomalies"
 GOLD_SUMMARY = "gold_summary"
 
-# The table property that names the newest change whose partitions are registered.
-_REGISTERED = "gaugelake.registered"
-_PARTITIONS_PER_STATEMENT = 500
+_PARTITIONS_PER_STATEMENT = 5_000
+# For each kind of change to a partition: the statement's action, and what stands between its clauses.
+_ALTERATIONS = {"dropped": ("DROP IF EXISTS", ", "), "added": ("ADD IF NOT EXISTS", " ")}
 
 
 def table_name(database: str, name: str) -> str:
@@ -28,23 +35,25 @@ def table_name(database: str, name: str) -> str:
     return f"{_quoted(database)}.{_quoted(name)}"
 
 
-def declare_tables(lake: Lake, database: str = DEFAULT_DATABASE, repair: bool = True) -> None:
+def declare_tables(lake: Lake, database: str = DEFAULT_DATABASE) -> None:
     """Declare silver, gold and the summary, and register their partitions. Repeating it changes nothing.
 
     Silver and gold both show only the ten silver columns; lineage and scores stay in the files.
     """
-    declare_table(lake.silver, database, SILVER_EVENTS, SILVER, repair)
-    declare_table(lake.gold, database, GOLD_ANOMALIES, SILVER, repair)
-    declare_table(lake.summary, database, GOLD_SUMMARY, SUMMARY, repair)
+    layers = [
+        (lake.silver, database, SILVER_EVENTS, SILVER),
+        (lake.gold, database, GOLD_ANOMALIES, SILVER),
+        (lake.summary, database, GOLD_SUMMARY, SUMMARY),
+    ]
+    side_by_side(*(partial(declare_table, *layer) for layer in layers))
 
 
-def declare_table(table: Table, database: str, name: str, columns: Columns, repair: bool = True) -> str:
+def declare_table(table: Table, database: str, name: str, columns: Columns) -> str:
     """Declare one external table, and its database if that is absent; register its partitions and give its name.
 
     A table of that name over another folder is an error, since queries would answer for the wrong lake.
-    Without ``repair``, a table that was declared before has only those folders listed that its
-    journal names as changed since, so the work does not grow with the history.
     """
+    table.check_finished()
     spark, qualified = table.spark, table_name(database, name)
     location = table.storage.qualified(table.path)
     warehouse = table.storage.qualified(f"{table.root}/_warehouse/{database}")
@@ -54,52 +63,41 @@ def declare_table(table: Table, database: str, name: str, columns: Columns, repa
         f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(columns)}) USING {table.format} "
         f"PARTITIONED BY ({', '.join(map(_quoted, table.partitions))}) LOCATION {_text(location)}"
     )
-    declared = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {qualified} AS JSON").first()[0])
-    if table.storage.qualified(declared["location"]) != location:
-        raise ValueError(f"{qualified} is already declared over {declared['location']}, not over {location}")
-
-    changes, registered = table.finished_changes(), declared.get("table_properties", {}).get(_REGISTERED)
-    changed = {WHOLE_TABLE}
-    if not repair and registered in changes:
-        unseen = changes[changes.index(registered) + 1 :]
-        changed = {folder for change in unseen for folder in table.folders_changed_by(change)}
-    if WHOLE_TABLE in changed:
-        repair_partitions(spark, qualified)
-    else:
-        register_folders(table, qualified, changed)
-    if changes and changes[-1] != registered:
-        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({_text(_REGISTERED)} = {_text(changes[-1])})")
+    declared = _description(spark, qualified)["location"]
+    if table.storage.qualified(declared) != location:
+        raise ValueError(f"{qualified} is already declared over {declared}, not over {location}")
+    repair_partitions(spark, qualified)
     return qualified
 
 
-def register_folders(table: Table, qualified: str, folders: Iterable[str]) -> None:
-    """Like :func:`repair_partitions`, for the partitions in some of a table's folders only."""
-    spark, known, present = table.spark, set(), set()
-    for folder in folders:
-        known.update(row[0] for row in spark.sql(f"SHOW PARTITIONS {qualified} {_partition(folder)}").collect())
-        present.update(table.partitions_in(folder))
-    steps = ("DROP IF EXISTS", ", ", known - present), ("ADD IF NOT EXISTS", " ", present - known)
-    for action, separator, paths in steps:
-        clauses = [_partition(path) for path in sorted(paths)]
-        for at in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
-            listed = separator.join(clauses[at : at + _PARTITIONS_PER_STATEMENT])
-            spark.sql(f"ALTER TABLE {qualified} {action} {listed}")
-    spark.catalog.refreshTable(qualified)
+def repair_partitions(spark: SparkSession, qualified: str) -> DataFrame:
+    """Register the folders that have gained data files and forget those that have none left. No file is touched.
 
-
-def repair_partitions(spark: SparkSession, qualified: str) -> None:
-    """Register folders that have appeared and forget those that are gone. No file is touched."""
-    spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
+    The executors list the table, and the listing is joined with one reading of the catalog. Only the
+    differences come back to be altered, thousands to a statement. The result says of each
+    ``partition``, a map from column to text, whether it was ``added``, ``dropped`` or ``kept``.
+    """
+    described = _description(spark, qualified)
+    columns = described["partition_columns"]
+    folders = data_files(spark, described["location"], len(columns)).select("partition").distinct()
+    present = folders.where(F.regexp_replace("partition", "=[^/]+", "") == "/".join(columns))
+    registered = spark.sql(f"SHOW PARTITIONS {qualified}").withColumn("before", F.lit(True))
+    both = registered.join(present.withColumn("after", F.lit(True)), "partition", "full")
+    change = F.when(F.col("before") & F.col("after"), "kept").when(F.col("after"), "added").otherwise("dropped")
+    found = measure(both.select("partition", change.alias("change")), changes=F.collect_set("change"))
+
+    for kind in sorted(_ALTERATIONS.keys() & set(found.facts["changes"])):
+        action, separator = _ALTERATIONS[kind]
+        due = found.frame.where(F.col("change") == kind).toLocalIterator()
+        while clauses := [_partition(row.partition) for row in islice(due, _PARTITIONS_PER_STATEMENT)]:
+            spark.sql(f"ALTER TABLE {qualified} {action} {separator.join(clauses)}")
+            log.info("catalog: %s %d partitions of %s", kind, len(clauses), qualified)
+    spark.catalog.refreshTable(qualified)
+    return found.frame.withColumn("partition", F.str_to_map("partition", F.lit("/"), F.lit("=")))
 
 
-def repair_and_report(spark: SparkSession, qualified: str) -> DataFrame:
-    """Repair a table and say of each ``partition``, a map from column to text, if it was added, dropped or kept."""
-    before = spark.sql(f"SHOW PARTITIONS {qualified}").withColumn("before", F.lit(True))
-    repair_partitions(spark, qualified)
-    after = spark.sql(f"SHOW PARTITIONS {qualified}").withColumn("after", F.lit(True))
-    change = F.when(F.col("before") & F.col("after"), "kept").when(F.col("after"), "added").otherwise("dropped")
-    partition = F.str_to_map("partition", F.lit("/"), F.lit("=")).alias("partition")
-    return before.join(after, "partition", "full").select(partition, change.alias("change"))
+def _description(spark: SparkSession, qualified: str) -> dict[str, Any]:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {qualified} AS JSON").collect()[0][0])
 
 
 def _partition(folder: str) -> str:

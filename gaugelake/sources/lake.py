@@ -6,11 +6,25 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.moments import MOMENTS
-from gaugelake.schemas import BATCH, BRONZE, CALENDAR, GOLD, LINEAGE, METRIC_NAMES, SILVER, SUMMARY, Columns
+from gaugelake.operators.skew import lookup
+from gaugelake.schemas import (
+    ARRIVAL,
+    BATCH,
+    BRONZE,
+    CALENDAR,
+    FILE_VERSION,
+    GOLD,
+    LINEAGE,
+    MANIFEST,
+    METRIC_NAMES,
+    SILVER,
+    SUMMARY,
+    Columns,
+)
 from gaugelake.sources.storage import Storage
 from gaugelake.sources.table import Table
 
@@ -56,13 +70,18 @@ def batch_hours(raw: DataFrame) -> list[BatchHour]:
     return sorted(BatchHour(*values) for values in raw.select(*BATCH).distinct().collect())
 
 
+def is_in_batch_hours(hours: Iterable[BatchHour]) -> Column:
+    """Whether a row is filed under one of ``hours``."""
+    return F.concat_ws("T", *BATCH).isin([str(hour) for hour in hours])
+
+
 def in_batch_hours(raw: DataFrame, hours: Iterable[BatchHour]) -> DataFrame:
     """The rows of ``raw`` that are filed under one of ``hours``."""
-    return raw.where(F.concat_ws("T", *BATCH).isin([str(hour) for hour in hours]))
+    return raw.where(is_in_batch_hours(hours))
 
 
 class Lake:
-    """The tables under one root, which may be any URI that Spark can write to.
+    """The tables under one root, which may be any URI that both Spark and Arrow can write to.
 
     With ``by_device``, silver and gold have a folder per device inside each event hour. That suits
     small fleets. A large one is better off without it: each hour then holds a few big files sorted
@@ -74,29 +93,40 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         storage = Storage(spark, self.root)
+        self.uri = storage.qualified(self.root)
         layouts = (_has_device_folders(storage, f"{self.root}/{tier}", len(CALENDAR)) for tier in ("silver", "archive"))
         stored = next((layout for layout in layouts if layout is not None), None)
         if None not in (stored, by_device) and stored != by_device:
             raise ValueError(f"{self.root} was written with by_device={stored}, and layouts cannot be mixed")
         self.by_device = next(choice for choice in (stored, by_device, True) if choice is not None)
         self.bronze = self.table("bronze", BRONZE, BATCH, format="csv", options=CSV_OPTIONS)
+        self.landed_batches = self.table("bronze_batches", BATCH | FILE_VERSION, commits_with="bronze")
+        self.arrivals = self.table("bronze_arrivals", ARRIVAL)
         self.quarantine = self.table("quarantine", BRONZE | {"reason": "string"}, BATCH)
+
         self.silver = self.hourly_table("silver", SILVER | LINEAGE)
+        self.archive = self.hourly_table("archive", SILVER | LINEAGE, commits_with="silver")
+        self.tiers = (self.silver, self.archive)
+        self.manifest = self.table("silver_manifest", MANIFEST, ["dt"], commits_with="silver")
+        self.holders = self.table("silver_holders", SILVER | LINEAGE, CALENDAR, commits_with="silver")
+        self.tombstones = self.table("purged_devices", {"device_id": "string"})
+
         self.gold = self.hourly_table("gold", GOLD)
         self.summary = self.table("gold_summary", SUMMARY, BATCH, format="json", options={})
-        self.summary_document = self.table("gold_summary_doc", {"value": "string"}, format="text", options={})
+        self.summary_document = self.table(
+            "gold_summary_doc", {"value": "string"}, format="text", options={}, commits_with="gold_summary"
+        )
         self.baselines = self.moments_table("baselines")
-        self.archive = self.hourly_table("archive", SILVER | LINEAGE)
 
     def table(self, name: str, columns: Columns, folders_by: Iterable[str] = (), **layout: Any) -> Table:
         """A table of this lake."""
         return Table(self.spark, self.root, name, columns, tuple(folders_by), **layout)
 
-    def hourly_table(self, name: str, columns: Columns) -> Table:
+    def hourly_table(self, name: str, columns: Columns, **layout: Any) -> Table:
         """A table of readings, filed by event hour like silver."""
         if self.by_device:
-            return self.table(name, columns, CALENDAR, split_by=("device_id",), sort_by=("event_time",))
-        return self.table(name, columns, CALENDAR, sort_by=("device_id", "event_time"))
+            return self.table(name, columns, CALENDAR, split_by=("device_id",), sort_by=("event_time",), **layout)
+        return self.table(name, columns, CALENDAR, sort_by=("device_id", "event_time"), **layout)
 
     def moments_table(self, name: str) -> Table:
         """A table of mergeable baselines, one row per device."""
@@ -106,12 +136,24 @@ class Lake:
         """Silver in its ten public columns."""
         return self.silver.read(folders).select(*SILVER)
 
+    def both_tiers(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of silver and of the archive, each with the name of its ``tier``."""
+        recent, archived = (tier.read(folders).withColumn("tier", F.lit(tier.name)) for tier in self.tiers)
+        return recent.union(archived)
+
+    def admitted(self, readings: DataFrame) -> DataFrame:
+        """The readings that may enter the lake: all but those of purged devices."""
+        self.tombstones.recover()
+        if not self.tombstones.storage.exists(self.tombstones.path):
+            return readings
+        return lookup(readings, self.tombstones.read(), ["device_id"], "anti").select(*readings.columns)
+
     def readings_between(self, start: datetime, end: datetime) -> DataFrame:
         """Silver from ``start`` up to but not including ``end``; times without a zone are UTC.
 
         Only the folders of the hours in the range are listed, however long the history is.
         """
-        start, end = _as_utc(start), _as_utc(end)
+        start, end = as_utc(start), as_utc(end)
         in_range = (F.col("event_time") >= start) & (F.col("event_time") < end)
         return self.readings(self._covering_folders(start, end)).where(in_range)
 
@@ -137,5 +179,5 @@ def _has_device_folders(storage: Storage, folder: str, levels: int) -> bool | No
     return next((answer for answer in answers if answer is not None), None)
 
 
-def _as_utc(moment: datetime) -> datetime:
+def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=timezone.utc) if moment.tzinfo is None else moment.astimezone(timezone.utc)

@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugelake.schemas import ddl
-from gaugelake.sources.bronze import ANY_FILE_AGE
 from gaugelake.sources.table import Table
 
+# Spark skips files a week older than the newest it has seen; a late file must be read however old it is.
+ANY_FILE_AGE = "36500d"
+
 Starter = Callable[[DataFrame], StreamingQuery]
 
 
 def arrivals(rows: DataFrame, time: Column | str, count: int = 2) -> list[DataFrame]:
     """Cut ``rows`` into ``count`` consecutive stretches of ``time``, earliest first. Every row is in exactly one."""
-    micros = F.unix_micros(time)
-    first, last = rows.agg(F.min(micros), F.max(micros)).first()
-    width = ((last or 0) - (first or 0)) // count + 1
-    stretch = F.coalesce(F.floor((micros - (first or 0)) / width), F.lit(0))
-    return [rows.where(F.least(stretch, F.lit(count - 1)) == number) for number in range(count)]
+    return stretches(rows, F.unix_micros(time), count)
+
+
+def stretches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    """Like :func:`arrivals`, by any integer."""
+    first, last = (end or 0 for end in rows.agg(F.min(position), F.max(position)).first())
+    cuts = (first + ((last - first) // count + 1) * number for number in range(1, count))
+    stretch = sum(((position >= min(cut, 2**63 - 1)).eqNullSafe(True).cast("int") for cut in cuts), F.lit(0))
+    return [rows.where(stretch == number) for number in range(count)]
 
 
 def stream_of(inbox: Table) -> DataFrame:

@@ -4,39 +4,56 @@ Spark's append doubles rows when a job is retried, and its overwrite deletes the
 the new ones are in place. So Spark writes each change to a staging folder, a small note then
 records which folders it replaces, and renames put it in place. A change without a note never
 happened; one with a note is finished by the next writer. Replaced folders are set aside in the
-journal and never deleted. A table takes one writer at a time.
+journal and never deleted. Tables that share their notes can change together, and take one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.runtime import setting
+from gaugelake.runtime import setting, side_by_side
 from gaugelake.schemas import Columns, ddl
-from gaugelake.sources.storage import Storage, concurrently
+from gaugelake.sources.storage import Storage, concurrently, few_listing_tasks
 
 WHOLE_TABLE = ""
 
+# Opening a file costs the same however little goes into it, so small partitions should still use every core.
+_EVERY_CORE = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"
+# Spark's name for the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class UnfinishedChange(RuntimeError):
     """A writer stopped while putting a change in place, so the table's folders are not consistent."""
 
 
-class Remark(NamedTuple):
-    """What a writer noted about a topic along with a change, and the folders that the change wrote to."""
+class Change(NamedTuple):
+    """Staged files that are to take the place of some folders. Those are set aside, or go ``into`` another table."""
+
+    table: Table
+    name: str
+    replaces: Sequence[str]
+    into: str | None = None
+
+    @property
+    def path(self) -> str:
+        return f"{self.table.journal}/staged/{self.name}"
+
+    def has_files(self) -> bool:
+        return bool(self.table.storage.names(self.path))
 
-    content: Any
-    folders: list[str]
+    def read(self) -> DataFrame:
+        """The staged rows, until they are committed."""
+        return self.table.scan(self.path, [self.path])
 
 
 @dataclass(frozen=True)
@@ -45,6 +62,7 @@ class Table:
 
     ``folders_by`` are the time columns that name its folders, which are the unit of replacement.
     ``split_by`` adds further partition levels inside them, and ``sort_by`` orders each file.
+    ``commits_with`` names the table whose notes and receipts this one shares.
     """
 
     spark: SparkSession
@@ -56,6 +74,7 @@ class Table:
     sort_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=lambda: {"compression": "snappy"})
+    commits_with: str | None = None
 
     @property
     def path(self) -> str:
@@ -65,6 +84,10 @@ class Table:
     def journal(self) -> str:
         return f"{self.root}/_journal/{self.name}"
 
+    @property
+    def notes(self) -> str:
+        return f"{self.root}/_journal/{self.commits_with or self.name}"
+
     @property
     def partitions(self) -> list[str]:
         return [*self.folders_by, *self.split_by]
@@ -75,13 +98,33 @@ class Table:
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the given folders without listing any other. Absent means empty."""
-        return self._scan(self.path, self.paths([WHOLE_TABLE] if folders is None else folders))
+        return self.scan(self.path, self.paths([WHOLE_TABLE] if folders is None else folders))
 
     def paths(self, folders: Iterable[str]) -> list[str]:
         """The full paths of those ``folders`` that exist, provided the table is safe to read."""
-        if self.storage.names(f"{self.journal}/pending"):
+        self.check_finished()
+        return [_inside(self.path, folder) for folder in self.existing(folders)]
+
+    def check_finished(self) -> None:
+        """Refuse to go on while a change is only partly in place."""
+        if self.storage.names(f"{self.notes}/pending"):
             raise UnfinishedChange(f"{self.path} has an unfinished change; rerun its job or call recover()")
-        return [path for path in (_inside(self.path, folder) for folder in folders) if self.storage.exists(path)]
+
+    def existing(self, folders: Iterable[str]) -> list[str]:
+        """Those of ``folders`` that are there."""
+        if not self.storage.exists(self.path):
+            return []
+        folders = list(folders)
+        found = concurrently(lambda folder: self.storage.exists(_inside(self.path, folder)), folders)
+        return [folder for folder, exists in zip(folders, found) if exists]
+
+    def scan(self, base: str, paths: list[str]) -> DataFrame:
+        """Always with the declared schema: inference would read the device ``007`` as the number 7."""
+        if not paths:
+            return self.empty()
+        reader = self.spark.read.format(self.format).options(**self.options).schema(ddl(self.columns))
+        with few_listing_tasks(self.spark):
+            return reader.option("basePath", base).load(paths).select(*self.columns)
 
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
@@ -90,18 +133,17 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that exist, relative to the table."""
-        return self._list_folders(self.path)
-
-    def partitions_in(self, folder: str) -> list[str]:
-        """The innermost partitions in one folder, relative to the table."""
-        if not self.storage.exists(_inside(self.path, folder)):
-            return []
-        return self._descend(self.path, folder, len(self.partitions) - len(self.folder_values(folder)))
+        return self.storage.partition_folders(self.path, len(self.folders_by))
 
     def folder(self, *values: object) -> str:
         """The folder for the given leading values of ``folders_by``."""
         return "/".join(f"{name}={value}" for name, value in zip(self.folders_by, values))
 
+    def row_folder(self) -> Column:
+        """The folder that a row belongs in."""
+        values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in self.folders_by)
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in zip(self.folders_by, values)))
+
     @staticmethod
     def folder_values(folder: str) -> list[str]:
         """The values in a folder's name."""
@@ -122,18 +164,18 @@ class Table:
         files = splits.groupBy(*splits.columns).count().groupBy(*self.partitions, "file")
         return files.agg(F.sum("count").alias("rows"), F.sum("bytes").alias("bytes"))
 
-    def append(self, rows: DataFrame, receipts: Sequence[str] = ()) -> bool:
+    def append(self, rows: DataFrame, receipts: Sequence[str] = ()) -> None:
         """Add rows. Once the change is in place, :meth:`has` is true for each of the ``receipts``."""
-        return self.replace(rows, [], receipts)
+        self.replace(rows, [], receipts)
 
     def append_once(self, rows: DataFrame, receipt: str) -> None:
         """Add rows unless a change with this receipt was made before."""
         if not self.has(receipt):
             self.append(rows, [receipt])
 
-    def overwrite(self, rows: DataFrame, receipts: Sequence[str] = ()) -> bool:
+    def overwrite(self, rows: DataFrame, receipts: Sequence[str] = ()) -> None:
         """Replace everything, so that a folder whose last row is gone goes too."""
-        return self.replace(rows, [WHOLE_TABLE], receipts)
+        self.replace(rows, [WHOLE_TABLE], receipts)
 
     def replace(
         self,
@@ -142,171 +184,113 @@ class Table:
         receipts: Sequence[str] = (),
         expected_rows: int | None = None,
         file_number: Column | None = None,
-        remarks: Mapping[str, Any] | None = None,
-    ) -> bool:
-        """Put ``rows`` in place of ``folders``, by default the folders they fall in; say if any file was written.
+    ) -> None:
+        """Put ``rows`` in place of ``folders``, by default the folders they fall in.
 
-        ``rows`` may read this table, and columns it lacks read back as null. With ``expected_rows``,
-        nothing is replaced unless the new files hold exactly that many. With ``file_number``, a
-        partition gets at most one file per value of it. The ``remarks`` on each topic take effect with the change.
+        With ``expected_rows``, nothing is replaced unless the new files hold exactly that many.
         """
         self.recover()
-        change = self._stage(rows, expected_rows, file_number)
-        staged = f"{self.journal}/staged/{change}"
-        written = self._list_folders(staged) if self.storage.names(staged) else []
+        change = self.stage(rows, folders or (), file_number)
+        if expected_rows is not None and (written := change.read().count()) != expected_rows:
+            raise RuntimeError(f"{self.path} is unchanged: expected {expected_rows} new rows but wrote {written}")
         if folders is None:
-            folders = written if self.folders_by else [WHOLE_TABLE]
-        self._commit(change, folders, receipts=list(receipts), wrote=written, remarks=dict(remarks or {}))
-        return bool(written)
+            change = change._replace(replaces=self.storage.partition_folders(change.path, len(self.folders_by)))
+        commit(change, receipts=receipts)
 
-    def put_files(self, files: DataFrame, remarks: Mapping[str, Any]) -> None:
-        """Store each ``body`` as the text file ``name`` in its folder, in place of one that has this name.
+    def stage(self, rows: DataFrame, replaces: Iterable[str] = (), file_number: Column | None = None) -> Change:
+        """Write ``rows`` for :func:`commit` to put in place. They may read this table; absent columns become null.
 
-        A line break is added to a body that does not end in one.
+        A rebalance gathers each partition into few files but splits those that are too big. With
+        ``file_number``, a partition gets at most one file per value of it instead.
         """
-        self.recover()
-        columns = dict.fromkeys((*self.folders_by, "name", "body"), "string")
-        layout = Table(self.spark, self.root, self.name, columns, (*self.folders_by, "name"), format="text", options={})
-        encoded = {"name": F.hex("name"), "body": F.regexp_replace("body", r"\n\z", "")}
-        change = layout._stage(files.withColumns(encoded), None)
-        staged, flat = f"{self.journal}/staged/{change}", _new_change()
-
-        def give_name(folder: str) -> str:
-            parent, _, name = folder.rpartition("/name=")
-            path = f"{parent}/{bytes.fromhex(name).decode()}"
-            (part,) = self.storage.names(f"{staged}/{folder}")
-            self.storage.move(f"{staged}/{folder}/{part}", f"{self.journal}/staged/{flat}/{path}")
-            return path
-
-        if paths := concurrently(give_name, layout._list_folders(staged)):
-            self._commit(flat, paths, wrote=sorted({posixpath.dirname(path) for path in paths}), remarks=dict(remarks))
+        change, present = Change(self, unique_name(), list(replaces)), set(rows.columns)
+        declared = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items() if name in present]
+        if file_number is not None:
+            rows = rows.withColumn("_file", file_number).repartition(*self.partitions, "_file")
+        arranged = rows.selectExpr(*declared)
+        if self.partitions and file_number is None:
+            arranged = arranged.hint("rebalance", *self.partitions)
+        if self.partitions or self.sort_by:
+            arranged = arranged.sortWithinPartitions(*self.partitions, *self.sort_by)
+        writer = arranged.write.format(self.format).options(**self.options).partitionBy(*self.partitions)
+        if self.partitions:
+            with setting(rows.sparkSession, *_EVERY_CORE):
+                writer.save(change.path)
+        else:
+            writer.save(change.path)
+        return change
 
     def move_to(self, other: Table, folders: Sequence[str]) -> None:
         """Rename ``folders`` into another table of the same lake and layout. No row is copied."""
         self.recover()
         other.recover()
-        self._commit(_new_change(), folders, into=other.name)
+        commit(Change(self, unique_name(), folders, into=other.name))
 
-    def changes(self) -> list[str]:
-        """The names of all changes made so far, oldest first. For writers: it finishes an interrupted one first."""
+    def version(self) -> str:
+        """A name that every change replaces. For writers: it finishes an interrupted change first."""
         self.recover()
-        return self.finished_changes()
-
-    def finished_changes(self) -> list[str]:
-        """The names of the changes that are in place, oldest first."""
-        return self.storage.names(f"{self.journal}/finished")
-
-    def folders_changed_by(self, change: str) -> list[str]:
-        """The folders that a change wrote to or replaced. One whose note does not tell may have touched any."""
-        note = self._note(change)
-        return note["replaces"] + note.get("wrote", [WHOLE_TABLE])
-
-    def only_added(self, change: str) -> bool:
-        """Whether a change left all earlier rows in place."""
-        return not self._note(change)["replaces"]
+        return max(self.storage.names(f"{self.notes}/finished"), default="")
 
     def receipts(self) -> list[str]:
-        """Every receipt for which :meth:`has` is true."""
-        self.recover()
-        return self.storage.names(f"{self.journal}/receipts")
-
-    def remarks(self, topic: str) -> list[Remark]:
-        """What the changes so far noted about a topic, oldest first. Call :meth:`recover` before."""
-        folder = f"{self.journal}/remarks/{topic}"
-        return [Remark(*json.loads(self.storage.read_text(f"{folder}/{name}"))) for name in self.storage.names(folder)]
-
-    def last_remark(self, topic: str) -> Any:
-        """The content of the newest of :meth:`remarks`, or None."""
-        remarks = self.remarks(topic)
-        return remarks[-1].content if remarks else None
+        """Every receipt of a change that is in place."""
+        return self.storage.names(f"{self.notes}/receipts")
 
     def has(self, receipt: str) -> bool:
         """Whether a change with this receipt was made. For writers: it finishes an interrupted change first."""
         self.recover()
-        return self.storage.exists(f"{self.journal}/receipts/{receipt}")
+        return self.storage.exists(f"{self.notes}/receipts/{receipt}")
 
     def recover(self) -> None:
-        """Finish the change, if any, that an earlier writer stopped in the middle of."""
-        for change in self.storage.names(f"{self.journal}/pending"):
-            self._finish(change, json.loads(self.storage.read_text(f"{self.journal}/pending/{change}")))
-
-    def _note(self, change: str) -> dict[str, Any]:
-        return json.loads(self.storage.read_text(f"{self.journal}/finished/{change}"))
-
-    def _commit(self, change: str, folders: Iterable[str], **details: Any) -> None:
-        folders = list(folders)
-        exist = concurrently(lambda folder: self.storage.exists(_inside(self.path, folder)), folders)
-        replaced = [folder for folder, exists in zip(folders, exist) if exists]
-        note = {"into": self.name, "replaces": replaced, "wrote": [], "receipts": []} | details
-        self.storage.write_text(f"{self.journal}/pending/{change}", json.dumps(note))
-        self._finish(change, note)
+        """Finish the change, if any, whose note is written. Every step checks whether it already happened."""
+        for name in self.storage.names(f"{self.notes}/pending"):
+            note = json.loads(self.storage.read_text(f"{self.notes}/pending/{name}"))
+            for step in note["steps"]:
+                self._put_in_place(**step)
+            concurrently(lambda receipt: self.storage.mark(f"{self.notes}/receipts/{receipt}"), note["receipts"])
+            self.storage.move(f"{self.notes}/pending/{name}", f"{self.notes}/finished/{name}")
 
-    def _finish(self, change: str, note: Mapping[str, Any]) -> None:
-        """Every step checks whether it already happened, so this can be repeated from any point."""
+    def _put_in_place(self, table: str, change: str, replaces: list[str], into: str | None) -> None:
+        path, journal = f"{self.root}/{table}", f"{self.root}/_journal/{table}"
 
         def take_out(folder: str) -> None:
-            source, aside = _inside(self.path, folder), _inside(f"{self.journal}/replaced/{change}", folder)
-            if note["into"] != self.name and self.storage.exists(source):
-                self.storage.merge(source, _inside(f"{self.root}/{note['into']}", folder))
+            source, aside = _inside(path, folder), _inside(f"{journal}/replaced/{change}", folder)
+            if into and self.storage.exists(source):
+                self.storage.merge(source, _inside(f"{self.root}/{into}", folder))
             if self.storage.exists(source) and not self.storage.exists(aside):
                 self.storage.move(source, aside)
 
-        def keep(topic: str) -> None:
-            if not self.storage.exists(path := f"{self.journal}/remarks/{topic}/{change}"):
-                self.storage.write_text(path, json.dumps([note["remarks"][topic], note["wrote"]]))
-
-        concurrently(take_out, note["replaces"])
-        if self.storage.exists(staged := f"{self.journal}/staged/{change}"):
-            self.storage.merge(staged, self.path)
-        concurrently(keep, list(note.get("remarks", ())))
-        concurrently(lambda receipt: self.storage.mark(f"{self.journal}/receipts/{receipt}"), note["receipts"])
-        self.storage.move(f"{self.journal}/pending/{change}", f"{self.journal}/finished/{change}")
-
-    def _stage(self, rows: DataFrame, expected_rows: int | None, file_number: Column | None = None) -> str:
-        """Write few, well-sized files: a rebalance gathers each partition but splits those that are too big."""
-        change = _new_change()
-        staged = f"{self.journal}/staged/{change}"
-        present = set(rows.columns)
-        declared = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items() if name in present]
-        if file_number is not None:
-            rows = rows.withColumn("_file", file_number).repartition(*self.partitions, "_file")
-        arranged = rows.selectExpr(*declared)
-        if self.partitions and file_number is None:
-            arranged = arranged.hint("rebalance", *self.partitions)
-        if self.partitions or self.sort_by:
-            arranged = arranged.sortWithinPartitions(*self.partitions, *self.sort_by)
-        writer = arranged.write.format(self.format).options(**self.options).partitionBy(*self.partitions)
-        # Opening a file costs the same however little goes into it, so small partitions still use every core.
-        smallest_task = "1b" if self.partitions else "1m"
-        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
-            writer.save(staged)
-        if expected_rows is not None and (written := self._scan(staged, [staged]).count()) != expected_rows:
-            raise RuntimeError(f"{self.path} is unchanged: expected {expected_rows} new rows but wrote {written}")
-        return change
+        concurrently(take_out, replaces)
+        if self.storage.exists(staged := f"{journal}/staged/{change}"):
+            self.storage.merge(staged, path)
 
-    def _scan(self, base: str, paths: list[str]) -> DataFrame:
-        """Always with the declared schema: inference would read the device ``007`` as the number 7."""
-        if not paths:
-            return self.empty()
-        reader = self.spark.read.format(self.format).options(**self.options).schema(ddl(self.columns))
-        return reader.option("basePath", base).load(paths).select(*self.columns)
 
-    def _list_folders(self, base: str) -> list[str]:
-        return self._descend(base, WHOLE_TABLE, len(self.folders_by))
+Write = tuple[Table, DataFrame, Sequence[str]]
+
+
+def stage_all(*writes: Write) -> list[Change]:
+    """:meth:`Table.stage` for several tables side by side, so that a small write does not wait for a large one."""
+    if not writes:
+        return []
+    with setting(writes[0][1].sparkSession, *_EVERY_CORE):
+        return side_by_side(*(partial(Table.stage, *write) for write in writes))
+
 
-    def _descend(self, base: str, folder: str, levels: int) -> list[str]:
-        found = [folder]
-        for _ in range(levels):
-            found = [
-                posixpath.join(parent, name)
-                for parent in found
-                for name in self.storage.names(_inside(base, parent))
-                if "=" in name
-            ]
-        return found
+def commit(*changes: Change, receipts: Sequence[str] = ()) -> None:
+    """Put staged changes in place, in this order, and either all or none. Recover their tables before staging."""
+    table = changes[0].table
+    if any(change.table.notes != table.notes for change in changes):
+        raise ValueError("only tables that share their notes can change together")
+    steps: list[dict[str, Any]] = [
+        {"table": own.name, "change": name, "replaces": own.existing(replaces), "into": into}
+        for own, name, replaces, into in changes
+    ]
+    note = json.dumps({"steps": steps, "receipts": list(receipts)})
+    table.storage.write_text(f"{table.notes}/pending/{unique_name()}", note)
+    table.recover()
 
 
-def _new_change() -> str:
+def unique_name() -> str:
+    """A new name that sorts after those given before."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex}"
 
 

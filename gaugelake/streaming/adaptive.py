@@ -60,7 +60,7 @@ def score_and_retrain(
         # The new version is written last, so a batch that is offered again is scored by the same model.
         if models.has(receipt):
             return
-        kept = measure(batch, until=F.max(F.unix_seconds("batch_time")))
+        kept = measure(lake.admitted(batch), until=F.max(F.unix_seconds("batch_time")))
         if not kept.rows:
             return
         lake.silver.recover()

@@ -74,7 +74,7 @@ def keep_gold_current(
     """
 
     def handle(batch: DataFrame, receipt: str) -> None:
-        lake.silver.append_once(batch, receipt)
+        lake.silver.append_once(lake.admitted(batch), receipt)
         update_gold(lake, threshold)
 
     return start_stream(lake, "keep_gold_current", to_silver(raw), handle, every)

@@ -8,31 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugelake.operators.cleaning import clean, with_calendar
 from gaugelake.operators.skew import sieve
-from gaugelake.plans.loading import Revision
+from gaugelake.plans.loading import run_silver
 from gaugelake.runtime import measure
 from gaugelake.schemas import INSTANT, READING
-from gaugelake.sources.bronze import BronzeFile, stream_landed
-from gaugelake.sources.lake import Lake
+from gaugelake.sources.bronze import stream_arrivals
+from gaugelake.sources.lake import Lake, batch_hours
+from gaugelake.sources.storage import few_listing_tasks
 from gaugelake.streaming.runner import start_stream
 
 
 def clean_new_files(lake: Lake, every: str | None = None, max_bytes: int | None = None) -> StreamingQuery:
-    """Load each landed file into silver once, even one that turns up in an earlier batch hour's folder.
+    """Follow bronze: load each file once as it arrives, by its own header, in place of any earlier one of its name.
 
-    The batch jobs' ledger decides, so a file that they loaded is skipped, and the rows of an hour
-    that is landed again are replaced. A stream sees only new names: a file rewritten in place takes
-    a batch load. ``max_bytes`` cuts a backlog into micro-batches of about that size.
+    The stream carries only arrivals. Each micro-batch is a batch load of the hours that they name, so
+    the manifest decides before anything is parsed, and a batch that is offered again finds nothing due.
+    ``max_bytes`` cuts a backlog of new files into micro-batches of about that size, in whole batch hours.
     """
 
     def handle(batch: DataFrame, _: str) -> None:
-        arrived = measure(batch, files=F.collect_set("file"))
-        files = {BronzeFile(*file) for file in arrived.facts["files"]}
-        revision = Revision.of(lake, list({file.batch for file in files}), only=files)
-        if revision.ledger:
-            rows = with_calendar(clean(arrived.frame)).withColumn("object_key", F.col("file.key"))
-            revision.commit(rows.where(F.col("object_key").isin([file.key for file in revision.due])))
+        run_silver(lake, batch_hours(batch))
 
-    return start_stream(lake, "clean_new_files", stream_landed(lake, max_bytes), handle, every)
+    with few_listing_tasks(lake.spark):
+        return start_stream(lake, "clean_new_files", stream_arrivals(lake, max_bytes), handle, every)
 
 
 def append_distinct(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -45,7 +42,7 @@ def append_distinct(lake: Lake, raw: DataFrame, every: str | None = None) -> Str
     def handle(batch: DataFrame, receipt: str) -> None:
         if lake.silver.has(receipt):
             return
-        arrived = measure(with_calendar(batch))
+        arrived = measure(with_calendar(lake.admitted(batch)))
         stored = sieve(lake.readings(lake.silver.folders_of(arrived.frame)), arrived, INSTANT)
         both = arrived.frame.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
         unseen = both.groupBy(*READING).agg(F.bool_or("stored").alias("stored")).where("NOT stored")

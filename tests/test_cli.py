@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from gaugelake import Lake
 from gaugelake.cli import main
 from gaugelake.queries.registry import named_queries
@@ -24,7 +26,12 @@ def test_a_batch_goes_through_every_stage(spark, tmp_path, capsys):
     main(["catalog", root, "--database", "command_line"])
     assert capsys.readouterr().out == "ALERT 5\n2024-02-29 23 5\n"
     main(["follow", root])
+    main(["audit", root])
     assert lake.readings().count() == 200
+    lake.gold.append(lake.gold.read().limit(1))
+    with pytest.raises(SystemExit):
+        main(["audit", root])
+    assert capsys.readouterr().out.startswith("gold 2024-02-29T23:00:00: 0 missing, 1 surplus\n")
 
 
 def test_a_csv_file_goes_through_the_run_and_a_device_is_purged(spark, tmp_path, capsys):

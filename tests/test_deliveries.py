@@ -66,7 +66,7 @@ def test_baselines_take_an_hour_that_comes_again_in_place_of_its_first_delivery(
         return baselines.read_baselines(lake).where("metric = 'temp_c'").drop("metric")
 
     baselines.build_baselines(lake, readings(lake.spark, series("a", [1.0])))
-    with stop_at(touching="baselines/pending"), pytest.raises(Stopped):
+    with stop_at(touching="lake/baselines"), pytest.raises(Stopped):
         deliver(FIRST, series("a", [1e17]) + series("gone", [4.0]))
     assert_same_rows(deliver(SECOND, series("a", [3.0])).select("device_id", "value_count"), [("a", 3), ("gone", 1)])
     corrected = series("a", [2.0]) + series("late", [7.0, 7.0])
@@ -74,7 +74,7 @@ def test_baselines_take_an_hour_that_comes_again_in_place_of_its_first_delivery(
         assert_same_rows(deliver(FIRST, rows), [("a", 3, 2.0, 1.0), ("late", 2, 7.0, 0.0)])
 
 
-def test_batch_loads_and_the_stream_share_one_ledger(lake):
+def test_batch_loads_and_the_stream_share_one_manifest(lake):
     loading.land(lake, raw(lake.spark, FIRST, SPIKED))
     loading.run_silver(lake, [HOUR])
     lake.bronze.append(raw(lake.spark, FIRST, series("late", [1.0])))
@@ -88,7 +88,7 @@ def test_batch_loads_and_the_stream_share_one_ledger(lake):
     assert_same_rows(temperatures(lake.readings()), SPIKED[:2])
 
 
-@pytest.mark.parametrize("place", ["lake/bronze/", "bronze/remarks", "silver/replaced", "silver/remarks"])
+@pytest.mark.parametrize("place", ["bronze_arrivals/pending", "silver/replaced", "silver_manifest/replaced"])
 def test_a_changed_file_replaces_only_its_own_rows_even_after_a_stop(device_lake, place):
     lake, names = device_lake, database()
     first = {
@@ -96,7 +96,7 @@ def test_a_changed_file_replaces_only_its_own_rows_even_after_a_stop(device_lake
     }
     hourly.run_uploads(lake, files(lake.spark, first), names)
     second = files(lake.spark, first | {"a.csv": body(series("x", [4.0], 200)), "c.csv": ""})
-    untouched = Path(lake.bronze.path, HOUR.folder, "%5Fb+%3D1.csv")
+    untouched = Path(lake.bronze.path, HOUR.folder, "_b =1.csv")
     written = untouched.stat().st_mtime_ns
     with pytest.raises(Stopped), stop_at(touching=place):
         hourly.run_uploads(lake, second, names)
@@ -110,7 +110,7 @@ def test_receipts_of_a_stream_with_a_new_checkpoint_are_new(lake, spark, tmp_pat
     lake.bronze.append(raw(spark, FIRST, SPIKED))
     for own in (lake, type(lake)(spark, str(tmp_path / "reset"))):
         start_stream(
-            own, "job", bronze.stream_landed(lake), lambda _, receipt: receipts.append(receipt)
+            own, "job", bronze.stream_arrivals(lake), lambda _, receipt: receipts.append(receipt)
         ).awaitTermination()
     assert len(set(receipts)) == 2 and all(receipt.endswith("-0") for receipt in receipts)
 
@@ -126,12 +126,14 @@ def test_every_reader_has_the_same_header_rule(lake, split_bytes):
     assert_same_rows(temperatures(lake.readings()), SPIKED[:2])
 
 
-def test_packed_uploads_count_the_lines_that_the_audit_counts(lake):
+@pytest.mark.parametrize("split_bytes", ["150", "128m"])
+def test_a_load_counts_the_lines_that_the_audit_counts_at_any_split_size(lake, split_bytes):
     log = [(number, f"bronze/{HOUR.folder}/{number}.csv", minutes(0), body(SPIKED) * number) for number in range(4)]
     log = frame(lake.spark, EXTRACTS["bronze_files"], log)
-    report = loading.run_silver(lake, bronze.land_files(lake, uploads.packed(uploads.as_files(log))))
+    with setting(lake.spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        report = loading.load_uploads(lake, log)
     assert (report.raw, report.cleaned) == (uploads.audit(log).agg(F.sum("data_lines")).first()[0], 66)
-    assert len(bronze.landed_files(lake, [HOUR])) == 1
+    assert bronze.landed_files(lake, [HOUR]).count() == report.loaded_files == 4
 
 
 def test_a_new_column_rewrites_nothing_and_reads_as_null_in_older_rows(lake):
@@ -174,7 +176,7 @@ def test_an_hour_that_can_hold_no_anomaly_is_not_read(lake):
     gold.update_gold(lake)
     (quiet,) = Path(lake.silver.path).rglob("hour=22/part-*")
     # Made up for the test: the quiet hour's file becomes unreadable.
-    quiet.write_bytes(b"not parquet")
+    quiet.write_bytes(bytes(quiet.stat().st_size))
     loading.import_history(lake, readings(lake.spark, series("007", [20.0] * 3, 70)))
     gold.update_gold(lake)
     assert_same_rows(lake.gold.read().select("temp_c", "avg_t"), [(80.0, 440 / 19)])
@@ -191,11 +193,14 @@ def test_a_gold_log_keeps_earlier_runs_and_summarises_the_last(lake):
 
 
 @pytest.mark.parametrize("layout", ["lake", "device_lake"])
-def test_changed_partitions_are_registered_without_a_repair(request, layout, monkeypatch):
-    lake, names = request.getfixturevalue(layout), database()
+def test_only_changed_partitions_are_registered_in_a_fixed_number_of_statements(request, layout, monkeypatch):
+    lake, names, statements = request.getfixturevalue(layout), database(), []
+    monkeypatch.setattr(lake.spark, "sql", lambda text, run=lake.spark.sql: statements.append(text) or run(text))
 
     def registered():
-        name = catalog.declare_table(lake.silver, names, catalog.SILVER_EVENTS, SILVER, repair=False)
+        statements.clear()
+        name = catalog.declare_table(lake.silver, names, catalog.SILVER_EVENTS, SILVER)
+        assert [text.split()[0] for text in statements] == ["CREATE", "CREATE", "DESCRIBE", "DESCRIBE", "SHOW", "ALTER"]
         partitions = lake.spark.sql(f"SHOW PARTITIONS {name}").count()
         assert partitions == lake.readings().select(*lake.silver.partitions).distinct().count()
         return temperatures(lake.spark.table(name))
@@ -203,11 +208,11 @@ def test_changed_partitions_are_registered_without_a_repair(request, layout, mon
     old, recent = series("a", [1.0], -3 * 24 * 60), series("a", [2.0])
     loading.import_history(lake, readings(lake.spark, old + recent))
     assert_same_rows(registered(), old + recent)
-    monkeypatch.setattr(catalog, "repair_partitions", lambda *_: pytest.fail("the whole table was listed"))
     devices = ("a", "007", "a ", "x/y:z=%41", "it's \\ ${odd}")
     late = [row for device in devices for row in series(device, [3.0, 4.0], 59)]
     loading.import_history(lake, readings(lake.spark, late))
     assert_same_rows(registered(), old + recent + late)
+    assert not any("'26'" in text for text in statements)
     maintenance.archive_old_days(lake, 2)
     assert_same_rows(registered(), recent + late)
 

@@ -108,7 +108,7 @@ def test_a_large_upload_is_read_in_splits_by_its_own_header(lake):
     folder.mkdir(parents=True)
     (folder / "reversed.csv").write_bytes(("﻿" + csv_text(list(RAW)[::-1], rows, "\r\n")).encode())
     with setting(lake.spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        read = bronze.read_uploaded(lake, bronze.landed_files(lake, [BatchHour.parse(FIRST)])).select(*RAW)
+        read = bronze.read_files(lake, bronze.landed_files(lake, [BatchHour.parse(FIRST)])).select(*RAW)
         assert read.select(F.spark_partition_id()).distinct().count() > 3
         assert_same_rows(read, rows)
 
@@ -134,7 +134,7 @@ def test_a_withdrawn_anomaly_leaves_gold_and_both_summaries(lake):
     assert lake.readings().count() == 12
 
 
-@pytest.mark.parametrize("place", ["/silver/", "_runs/", "silver/remarks", "_journal/gold_summary/finished"])
+@pytest.mark.parametrize("place", ["/silver/", "_runs/", "lake/silver_manifest", "_journal/gold_summary/finished"])
 def test_a_stopped_hourly_run_resumes_without_losing_or_doubling(lake, place):
     loading.import_history(lake, readings(lake.spark, SPIKED[:5]))
     rows, names = raw(lake.spark, FIRST, SPIKED[5:] + series("dev-001", [1.0], 60)), database()
@@ -230,12 +230,14 @@ def test_a_new_upload_withdraws_only_its_own_rows_even_after_a_stop(lake):
     log = [
         ("a.csv", series("a", [1.0, 2.0], 59)), ("b.csv", series("a", [1.0], 59)), ("a.csv", series("a", [3.0], 200))
     ]
-    corrections.load_uploads(lake, uploads(*log[:2]))
-    with pytest.raises(Stopped), stop_at(touching="upload_ledger"):
-        corrections.load_uploads(lake, uploads(*log))
+    loading.load_uploads(lake, uploads(*log[:2]))
+    with pytest.raises(Stopped), stop_at(touching="silver_manifest"):
+        loading.load_uploads(lake, uploads(*log))
     log.append(("a.csv", series("a", [4.0], 400)))
-    assert [corrections.load_uploads(lake, uploads(*log)) for _ in range(2)] == [1, 0]
-    assert_same_rows(lake.silver.read().select("object_key", "temp_c"), [("b.csv", 1.0), ("a.csv", 4.0)])
+    assert [loading.load_uploads(lake, uploads(*log)).loaded_files for _ in range(2)] == [1, 0]
+    stored = lake.silver.read().select(F.substring_index("object_key", "/", -1), "temp_c")
+    assert_same_rows(stored, [("b.csv", 1.0), ("a.csv", 4.0)])
+    assert_same_rows(loading.describe_uploads(lake, uploads(*log)), [("a.csv", 3, 3, 1), ("b.csv", 1, 1, 1)])
 
 
 def test_deduplicating_twice_removes_nothing_more(lake):
