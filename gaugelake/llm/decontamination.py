@@ -4,14 +4,15 @@
    telling words, with frequencies counted over the whole corpus.
 2. A randomised SVD (Halko, Martinsson and Tropp, 2011) of all passages gives the latent space. Spark
    multiplies the passages with a thin matrix and sums the products; only that matrix is factorised.
-3. Every passage of the corpus is compared with the benchmark's by cosine in that space. The space has
-   fewer dimensions than a large benchmark has passages, so two exact lookups add to the candidates:
-   passages that hold enough of an item passage's terms, and those that share a run of words with it.
+3. A passage of the corpus is a candidate for the item passages to which it has a high cosine in that
+   space; that alone retrieves rewordings. An index of each item passage's rarest terms spares the
+   cosines of pairs with next to nothing in common. Verbatim quotes are also looked up exactly.
 4. A candidate counts only if the words themselves bear it out: a long common subsequence, a
    shorter one together with the item's answer, or a long unbroken run of the item's words.
 
-The corpus is read three times for each block of the benchmark. An executor holds one block at a time:
-what the earlier ones find is stored by the texts' digests and joined to what the last one finds.
+The corpus is read three times: for the frequencies, for the basis and for the search. A benchmark too
+large to broadcast is taken in blocks, each with its own three passes: what the earlier ones find is
+stored by the texts' digests and joined to what the last one finds.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +44,18 @@ _LEAST_TERMS = 8
 _CORPUS_WEIGHT = 0.1
 _OVERSAMPLING = 16
 _DENSE_ROWS = 512
-_PAIRS_AT_ONCE = 1 << 20
+# The index holds this many terms of an item passage, and a passage is compared with it if it has this share of them.
+_INDEXED_TERMS, _INDEX_SHARE = 16, 0.25
+# Shorter items can only be quoted; any rewording of them would match by chance.
+_SHORTEST_REWORDED = 5
+# The passage matrix has at most this many columns. Beyond that, terms of like frequency share one.
+_COLUMNS = 1 << 14
 # Tasks' partial sums travel in slabs of this many rows, and are first added up this many tasks at a time.
 _SLAB_ROWS, _FAN_IN = 64, 512
-_LEAKS = "array<struct<item_id: bigint, cosine: double, overlap: double, has_answer: boolean, start: int, end: int>>"
+_LEAKS = (
+    "array<struct<item_id: bigint, cosine: double, overlap: double, has_answer: boolean, "
+    "start: int, end: int, conclusive: boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -56,23 +64,23 @@ class Criteria:
 
     A candidate has a latent cosine of ``min_cosine`` with a passage of an item and reaches
     ``min_projection`` of that passage's length along it. Whatever the ``rank``, so is a passage that
-    reaches that projection by the terms themselves, or shares ``min_matched`` words in a row with an
-    item, or all of a shorter one. A candidate is a leak if a common subsequence covers ``copied`` of
-    the item or of that passage, or ``reworded`` of the item with the answer close by.
-    Either way ``min_matched`` words must match, or all of a shorter item. A quote of ``min_run`` words
-    in a row is a leak however long the item is. Items of fewer than ``min_item_words`` words would
-    match by chance and are not looked for; a warning says how many there are.
+    shares ``min_matched`` words in a row with an item, or all of a shorter one. A candidate is a leak
+    if a common subsequence covers ``copied`` of the item or of that passage, or ``reworded`` of the
+    item with the answer close by. Either way ``min_matched`` words must match, or all of a shorter
+    item. A quote of ``min_run`` words in a row is a leak however long the item is. Items of any length
+    are looked for and reported, but one of fewer than ``min_item_words`` words is found in clean
+    texts too, so its leak is not ``conclusive``.
     """
 
     rank: int = 256
     max_term_share: float = 0.01
     min_cosine: float = 0.2
-    min_projection: float = 0.4
+    min_projection: float = 0.3
     copied: float = 0.7
     reworded: float = 0.5
     min_matched: int = 8
-    min_item_words: int = 5
-    block_bytes: int = 1 << 20
+    min_item_words: int = 3
+    block_bytes: int = 16 << 20
     seed: int = 0
     min_run: int = 13
 
@@ -108,30 +116,27 @@ class _Postings:
 
     first: np.ndarray
     holders: np.ndarray
-    weights: np.ndarray
-    width: int
 
     @classmethod
-    def of(cls, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, width: int) -> _Postings:
-        order = np.argsort(columns, kind="stable")
-        return cls(np.searchsorted(columns[order], np.arange(len(weights) + 1)), rows[order], weights, width)
+    def of(cls, holders: np.ndarray, keys: np.ndarray, count: int) -> _Postings:
+        order = np.argsort(keys, kind="stable")
+        return cls(np.searchsorted(keys[order], np.arange(count + 1)).astype(np.int32), holders[order].astype(np.int32))
 
-    def shared(self, rows: np.ndarray, columns: np.ndarray, height: int) -> np.ndarray:
-        """The weight of the keys that each of ``height`` passages, given as (row, key), shares with each holder."""
-        total, counts = np.zeros(height * self.width, np.float32), self.first[columns + 1] - self.first[columns]
-        for low, high in pairwise([*run_starts(np.cumsum(counts) // _PAIRS_AT_ONCE), len(rows)]):
-            keys, own = columns[low:high], counts[low:high]
-            cells = np.repeat(rows[low:high] * self.width, own) + self.holders[ranges(self.first[keys], own)]
-            np.add.at(total, cells, np.repeat(self.weights[keys], own))
-        return total.reshape(height, self.width)
+    def shared(self, rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs ``row << 32 | holder`` that have a key in common, sorted, and how many each has."""
+        counts = self.first[keys + 1] - self.first[keys]
+        pairs = np.repeat(rows << 32, counts) | self.holders[ranges(self.first[keys], counts)]
+        return np.unique(pairs, return_counts=True)
 
 
 @dataclass(frozen=True)
 class _Runs:
-    """The hashes of the items' runs of one ``length``, and the passages in which they begin."""
+    """The sorted hashes of the items' runs of one ``length``, and the passages in which they begin."""
 
     length: int
     hashes: np.ndarray
+    # Which values the hashes' low bits take. It turns most runs of a text away before any search.
+    sieve: np.ndarray
     postings: _Postings
 
     @classmethod
@@ -141,33 +146,51 @@ class _Runs:
         for length in np.unique(lengths[lengths > 0]).tolist():
             at = words.windows(length)
             at, keys = at[lengths[words.owners[at]] == length], np.full(len(hashes), -1)
-            known, keys[at] = np.unique(run_hashes(hashes, length)[at], return_inverse=True)
-            weights = np.ones(len(known), np.float32)
-            yield cls(length, known, _Postings.of(*passages.entries(keys), weights, len(passages.owners)))
+            known, keys[at] = np.unique(run_hashes(hashes, length).view(np.int64)[at], return_inverse=True)
+            sieve = np.zeros(8 << len(known).bit_length(), bool)
+            sieve[known & len(sieve) - 1] = True
+            yield cls(length, known, sieve, _Postings.of(*passages.entries(keys), len(known)))
 
     def find(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """Which of the runs begins at each word, or -1."""
-        at, keys = words.windows(self.length), np.full(len(hashes), -1)
-        keys[at] = positions(run_hashes(hashes, self.length)[at], self.hashes)
+        at, runs = words.windows(self.length), run_hashes(hashes, self.length).view(np.int64)
+        at, keys = at[self.sieve[runs[at] & len(self.sieve) - 1]], np.full(len(hashes), -1)
+        nearest = np.minimum(np.searchsorted(self.hashes, runs[at]), len(self.hashes) - 1)
+        keys[at] = np.where(self.hashes[nearest] == runs[at], nearest, -1)
         return keys
 
 
+@dataclass(frozen=True)
+class _Space:
+    """The latent space: the ``terms``, each one's column, and each column's vector. Term frequencies are binary."""
+
+    terms: np.ndarray
+    columns: np.ndarray
+    basis: np.ndarray
+
+    def vectors(self, rows: np.ndarray, terms: np.ndarray, height: int) -> np.ndarray:
+        """The vectors of ``height`` passages, given as sorted (row, term)."""
+        vectors = np.zeros((height, self.basis.shape[1]), np.float32)
+        for at, sums in _sparse_product(rows, self.columns[terms], self.basis):
+            vectors[at] = sums
+        return vectors
+
+
 @dataclass(frozen=True)
 class _Benchmark:
-    """One block of items, and the space they are looked for in. Term frequencies are binary."""
+    """One block of items with their passages' latent vectors, and the number of indexed terms each asks for."""
 
     criteria: Criteria
     ids: list[int | None]
     words: list[np.ndarray]
     answers: list[np.ndarray]
     passages: _Passages
-    terms: np.ndarray
-    idf: np.ndarray
-    basis: np.ndarray | None = None
-    latent: np.ndarray | None = None
-    postings: _Postings | None = None
-    energies: np.ndarray | None = None
-    runs: tuple[_Runs, ...] = ()
+    space: _Space
+    directions: np.ndarray
+    lengths: np.ndarray
+    index: _Postings
+    least_shared: np.ndarray
+    runs: tuple[_Runs, ...]
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The best evidence for each item that each text holds."""
@@ -181,42 +204,35 @@ class _Benchmark:
                 own = hashes[words.first[text] : words.first[text + 1]]
                 evidence = self._verify(own, passages.starts[passage] - words.first[text], wanted, quoting)
                 if evidence and (best is None or evidence[0] > best[2]):
-                    found[text][item] = (self.ids[item], cosine, *evidence)
+                    conclusive = len(self.words[item]) >= self.criteria.min_item_words
+                    found[text][item] = (self.ids[item], cosine, *evidence, conclusive)
         fields = {"item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "has_answer": pa.bool_()}
         return pa.array(
             [list(leaks.values()) for leaks in found],
-            pa.list_(pa.struct(fields | {"start": pa.int32(), "end": pa.int32()})),
+            pa.list_(pa.struct(fields | {"start": pa.int32(), "end": pa.int32(), "conclusive": pa.bool_()})),
         )
 
     def _candidates(
         self, words: Words, hashes: np.ndarray, passages: _Passages
     ) -> Iterator[tuple[int, int, float, bool]]:
         """Pairs of a text's and an item's passage, with their latent cosine and whether they share a run."""
-        rules, terms = self.criteria, passages.entries(positions(hashes, self.terms))
+        rules, entries = self.criteria, passages.entries(positions(hashes, self.space.terms))
         quotes = [(runs.postings, passages.entries(runs.find(words, hashes))) for runs in self.runs]
-        lengths = np.linalg.norm(self.latent, axis=1)
-        needed = np.maximum(rules.min_projection * lengths, 1e-6)
-        directions = (self.latent / np.maximum(lengths, 1e-12)[:, None]).T
         for low in range(0, len(passages.owners), _DENSE_ROWS):
-            height = min(_DENSE_ROWS, len(passages.owners) - low)
-            rows, columns = _rows_from(*terms, low, height)
-            quoting = np.zeros((height, len(lengths)), bool)
-            for postings, entries in quotes:
-                quoting |= postings.shared(*_rows_from(*entries, low, height), height) > 0
-            exact = quoting | (self.postings.shared(rows, columns, height) >= rules.min_projection * self.energies)
-
-            vectors = np.zeros((height, len(directions)), np.float32)
-            for at, sums in _sparse_product(rows, columns, self.basis):
-                vectors[at] = sums
-            norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-            live = np.flatnonzero((norms >= needed.min()) | exact.any(axis=1))
-            along = vectors[live] @ directions
-            cosines = along / np.maximum(norms[live], 1e-12)[:, None]
-            row, wanted = np.nonzero(exact[live] | (along >= needed) & (cosines >= rules.min_cosine))
-            found = np.clip(cosines[row, wanted], -1, 1)
-            for pair in np.argsort(-found, kind="stable"):
-                at = live[row[pair]]
-                yield low + at, wanted[pair], float(found[pair]), quoting[at, wanted[pair]]
+            rows, terms = _rows_from(*entries, low)
+            quoted = np.concatenate([postings.shared(*_rows_from(*found, low))[0] for postings, found in quotes])
+            pairs, shared = self.index.shared(rows, terms)
+            pairs = np.union1d(pairs[shared >= self.least_shared[pairs & 0xFFFFFFFF]], quoted)
+            row, wanted, quoting = pairs >> 32, pairs & 0xFFFFFFFF, np.isin(pairs, quoted)
+
+            compared = np.isin(rows, row)
+            vectors = self.space.vectors(rows[compared], terms[compared], _DENSE_ROWS)
+            along = _paired_products(vectors, row, self.directions, wanted)
+            cosines = np.clip(along / np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)[row], -1, 1)
+            close = (cosines >= rules.min_cosine) & (along >= rules.min_projection * self.lengths[wanted])
+            kept = np.flatnonzero(close | quoting)
+            for pair in kept[np.argsort(-cosines[kept], kind="stable")]:
+                yield low + row[pair], wanted[pair], float(cosines[pair]), quoting[pair]
 
     def _verify(self, text: np.ndarray, at: int, wanted: int, quoting: bool) -> tuple[float, bool, int, int] | None:
         """The overlap, whether the answer is there, and the words of the text that were compared."""
@@ -249,7 +265,8 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks`` to each row: per item its cosine, overlap, answer check and word range.
 
-    Case, spacing and punctuation do not matter, and texts of any length are searched whole. An
+    A text is contaminated if any of its leaks is conclusive. Case, spacing and punctuation do not matter,
+    scripts without spaces are read character by character, and texts of any length are searched whole. An
     item without an answer is taken to end in it, in its last quarter. Null and empty texts are clean,
     null items are ignored, repeated rows get the same verdict, and an empty benchmark leaves all
     clean. The benchmark is taken ``criteria.block_bytes`` at a time, which bounds what is broadcast.
@@ -277,7 +294,7 @@ def find_leaks(
         texts = reduce(DataFrame.unionByName, earlier).groupBy("digest")
         known = texts.agg(F.flatten(F.collect_list("leaks")).alias("known"), F.max("copies").alias("copies"))
         rows, leaks = lookup(rows, known, ["digest"], weight="copies"), F.concat(leaks, F.coalesce("known", nothing))
-    return carried.restore(rows, contaminated=F.size(leaks) > 0, leaks=F.array_sort(leaks))
+    return carried.restore(rows, contaminated=F.exists(leaks, lambda it: it["conclusive"]), leaks=F.array_sort(leaks))
 
 
 def common_subsequence(one: np.ndarray, other: np.ndarray) -> int:
@@ -320,12 +337,20 @@ def _longest_run(item: np.ndarray, text: np.ndarray, at: int) -> tuple[int, int]
     return longest, low + begin
 
 
-def _rows_from(rows: np.ndarray, columns: np.ndarray, low: int, height: int) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of ``height`` of the sorted ``rows``, numbered from ``low``."""
-    own = slice(*np.searchsorted(rows, [low, low + height]))
+def _rows_from(rows: np.ndarray, columns: np.ndarray, low: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of the next few of the sorted ``rows``, numbered from ``low``."""
+    own = slice(*np.searchsorted(rows, [low, low + _DENSE_ROWS]))
     return rows[own] - low, columns[own]
 
 
+def _paired_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    products = np.zeros(len(left_rows), np.float32)
+    for start in range(0, len(products), _DENSE_ROWS):
+        some = slice(start, start + _DENSE_ROWS)
+        products[some] = np.einsum("ij,ij->i", left[left_rows[some]], right[right_rows[some]].astype(np.float32))
+    return products
+
+
 def _searcher(shared: Broadcast, text: Column) -> Column:
     return text_function(lambda texts: shared.value.leaks(texts), _LEAKS)(text)
 
@@ -341,8 +366,8 @@ def _fit(corpus: DataFrame, items: DataFrame, criteria: Criteria) -> _Benchmark
     table = items.toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
     sizes = Words.plain(table["text"].combine_chunks()).counts
     if short := np.count_nonzero((sizes > 0) & (sizes < criteria.min_item_words)):
-        log.warning("%d items have fewer than %d words and are not looked for", short, criteria.min_item_words)
-    table = table.filter(sizes >= criteria.min_item_words)
+        log.warning("%d items have fewer than %d words and contaminate no text", short, criteria.min_item_words)
+    table = table.filter(sizes > 0)
     if not len(table):
         return None
     words, given = (Words.plain(table[name].combine_chunks()) for name in ("text", "answer"))
@@ -353,45 +378,54 @@ def _fit(corpus: DataFrame, items: DataFrame, criteria: Criteria) -> _Benchmark
     answers = [answer if len(answer) else text[-max(len(text) // 4, 3) :] for text, answer in zip(texts, answers)]
 
     vocabulary = np.unique(hashes)
-    counts = _summed(
-        corpus, partial(_count_passages, vocabulary=vocabulary), (len(vocabulary) + 1, 1), np.float64
-    )[:, 0]
-    frequency, total = counts[:-1], counts[-1]
-    rows, columns = passages.entries(positions(hashes, vocabulary))
-    by_rarity = columns[np.lexsort((frequency[columns], frequency[columns] == 0, rows))]
+    counts = _summed(corpus, partial(_count_passages, vocabulary=vocabulary), (len(vocabulary) + 1, 1), np.float64)
+    frequency, total = counts[:-1, 0], counts[-1, 0]
+    rows, held = passages.entries(positions(hashes, vocabulary))
+    held = held[np.lexsort((frequency[held], frequency[held] == 0, rows))]
+    rarer = np.arange(len(rows)) - np.searchsorted(rows, rows)
     telling = frequency <= criteria.max_term_share * total
-    telling[by_rarity[np.arange(len(rows)) - np.searchsorted(rows, rows) < _LEAST_TERMS]] = True
-    idf = (1 + np.log((1 + total) / (1 + frequency[telling]))).astype(np.float32)
-
+    telling[held[rarer < _LEAST_TERMS]] = True
+    is_term, term = telling[held], (np.cumsum(telling) - 1)[held]
+
+    terms = vocabulary[telling]
+    width = min(len(terms), _COLUMNS)
+    columns = np.argsort(np.argsort(frequency[telling], kind="stable")) * width // len(terms)
+    idf = np.bincount(columns, 1 + np.log((1 + total) / (1 + frequency[telling]))) / np.bincount(columns)
+    energies = (idf[columns[term[is_term]]] ** 2).sum(), (frequency[telling] * idf[columns] ** 2).sum()
+    corpus_weight = _CORPUS_WEIGHT * energies[0] / max(energies[1], 1)
+    space = _latent_space(corpus, items, _Space(terms, columns, idf[:, None]), criteria, corpus_weight)
+    latent = space.vectors(rows[is_term], term[is_term], len(passages.owners))
+    lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-12)
+
+    indexed = is_term & (rarer < _INDEXED_TERMS) & (frequency[held] > 0)
+    indexed &= words.counts[passages.owners[rows]] >= _SHORTEST_REWORDED
     offsets = words.first[passages.owners]
-    within = _Passages(passages.owners, passages.starts - offsets, passages.ends - offsets)
-    block = _Benchmark(criteria, table["id"].to_pylist(), texts, answers, within, vocabulary[telling], idf)
-    rows, columns = passages.entries(positions(hashes, block.terms))
-    energies = (idf[columns] ** 2).sum(), (frequency[telling] * idf**2).sum()
-    basis = _latent_basis(corpus, items, block, _CORPUS_WEIGHT * energies[0] / max(energies[1], 1))
-    latent = np.zeros((len(passages.owners), basis.shape[1]), np.float32)
-    for at, vectors in _sparse_product(rows, columns, basis):
-        latent[at] = vectors
-    return replace(
-        block,
-        basis=basis,
-        latent=latent,
-        postings=_Postings.of(rows, columns, idf**2, len(latent)),
-        energies=np.bincount(rows, idf[columns] ** 2, len(latent)).astype(np.float32),
+    return _Benchmark(
+        criteria,
+        table["id"].to_pylist(),
+        texts,
+        answers,
+        _Passages(passages.owners, passages.starts - offsets, passages.ends - offsets),
+        space,
+        directions=(latent / lengths[:, None]).astype(np.float16),
+        lengths=lengths,
+        index=_Postings.of(rows[indexed], term[indexed], len(terms)),
+        least_shared=np.ceil(_INDEX_SHARE * np.bincount(rows[indexed], minlength=len(latent))).astype(np.int8),
         runs=tuple(_Runs.of(words, hashes, passages, min(criteria.min_matched, criteria.min_run))),
     )
 
 
-def _latent_basis(corpus: DataFrame, items: DataFrame, block: _Benchmark, corpus_weight: float) -> np.ndarray:
-    """The leading right singular vectors of the passage matrix A, each term's row scaled by its IDF.
+def _latent_space(corpus: DataFrame, items: DataFrame, plain: _Space, rules: Criteria, corpus_weight: float) -> _Space:
+    """The leading right singular vectors of the passage matrix A. The basis of ``plain`` is the columns' IDF.
 
     A random matrix Q is turned towards them by one power step, for which the benchmark's passages
-    suffice. The sum of AᵀAQ over all passages then gives the vectors by Nyström's formula.
+    suffice. The sum of AᵀAQ over all passages then gives the vectors by Nyström's formula. Each term's
+    vector is brought back to the length of its IDF, so that truncation does not mute a rare subject or language.
     """
-    idf, rules = block.idf[:, None], block.criteria
+    idf = plain.basis
 
     def gram_times(texts: DataFrame, length: int, stride: int, matrix: np.ndarray) -> np.ndarray:
-        shared = texts.sparkSession.sparkContext.broadcast((block.terms, (idf * matrix).astype(np.float32)))
+        shared = texts.sparkSession.sparkContext.broadcast(replace(plain, basis=(idf * matrix).astype(np.float32)))
         add = partial(_gram_product, shared=shared, length=length, stride=stride)
         product = _summed(texts, add, matrix.shape, np.float32)
         shared.unpersist()
@@ -404,7 +438,9 @@ def _latent_basis(corpus: DataFrame, items: DataFrame, block: _Benchmark, corpus
     values, vectors = np.linalg.eigh((guess.T @ image + image.T @ guess) / 2)
     usable = values > 1e-5 * values.max()
     singular = np.linalg.svd(image @ (vectors[:, usable] / np.sqrt(values[usable])), full_matrices=False)[0]
-    return (idf * singular[:, : rules.rank]).astype(np.float32)
+    leading = singular[:, : rules.rank]
+    scales = idf / np.maximum(np.linalg.norm(leading, axis=1, keepdims=True), 1e-30)
+    return replace(plain, basis=(scales * leading).astype(np.float32))
 
 
 def _count_passages(batches: Iterator[pa.RecordBatch], total: np.ndarray, vocabulary: np.ndarray) -> None:
@@ -421,14 +457,12 @@ def _count_passages(batches: Iterator[pa.RecordBatch], total: np.ndarray, vocabu
 def _gram_product(
     batches: Iterator[pa.RecordBatch], total: np.ndarray, shared: Broadcast, length: int, stride: int
 ) -> None:
-    terms, matrix = shared.value
+    space = shared.value
     for piece in pieces(batches, "text"):
         words = Words.plain(piece["text"])
         passages = _Passages.of(words, length, stride)
-        rows, columns = passages.entries(positions(words.hashes(), terms))
-        forward = np.zeros((len(passages.owners), matrix.shape[1]), np.float32)
-        for at, vectors in _sparse_product(rows, columns, matrix):
-            forward[at] = vectors
+        rows, terms = passages.entries(positions(words.hashes(), space.terms))
+        forward, columns = space.vectors(rows, terms, len(passages.owners)), space.columns[terms]
         by_term = np.argsort(columns)
         for at, vectors in _sparse_product(columns[by_term], rows[by_term], forward):
             total[at] += vectors

@@ -17,6 +17,9 @@ _GOLDEN, _MIX_ONE, _MIX_TWO = np.uint64(
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _ALPHANUMERIC = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
+# Ranges of code points, each up to but not including its end: Thai to Myanmar, Khmer, kana and the ideographs.
+_UNSPACED = ((0x0E00, 0x10A0), (0x1780, 0x1800), (0x3040, 0xA000), (0xF900, 0xFB00), (0x20000, 0x32400))
+_FULL_WIDTH_SIGNS = ((0xFF01, 0xFF10), (0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -61,7 +64,10 @@ class Words:
 
     @classmethod
     def plain(cls, texts: pa.Array) -> Words:
-        """Runs of letters and digits in lower case, so that case, spacing and punctuation do not matter."""
+        """Runs of letters and digits in lower case, so that case, spacing and punctuation do not matter.
+
+        In the scripts that are written without spaces, each character is a word.
+        """
         data, offsets = joined(pc.utf8_lower(texts))
         inside, raw = np.frombuffer(bytearray(data.translate(_ALPHANUMERIC)), bool), np.frombuffer(data, np.uint8)
         # The signs of Latin-1, general punctuation and the punctuation of East Asian scripts, by their UTF-8 bytes.
@@ -69,7 +75,17 @@ class Words:
             at = np.flatnonzero(raw == lead)
             at = at if width == 2 else at[raw[at + 1] == 0x80]
             inside[(at[:, None] + np.arange(width)).ravel()] = False
-        return cls._cut(data, offsets, inside)
+        wide = np.flatnonzero(raw >= 0xE0)
+        wide = wide[inside[wide]]
+        codes = np.ndarray(len(data) - 3, ">u4", data, strides=(1,))[wide]
+        inside[(wide[_is_among(codes, _FULL_WIDTH_SIGNS), None] + np.arange(3)).ravel()] = False
+        words, lone = cls._cut(data, offsets, inside), wide[_is_among(codes, _UNSPACED)]
+        if not len(lone):
+            return words
+        after = lone + np.where(raw[lone] >= 0xF0, 4, 3)
+        starts = np.union1d(words.starts, np.concatenate([lone, after[inside[after]]]))
+        ends = np.union1d(words.ends, np.concatenate([after, lone[inside[lone - 1]]]))
+        return cls(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
     @classmethod
     def _cut(cls, data: bytes, offsets: np.ndarray, inside: np.ndarray) -> Words:
@@ -120,3 +136,9 @@ def joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     lines = pc.binary_join_element_wise(texts.cast(pa.large_binary()).fill_null(empty), empty, line_break)
     offsets = np.concatenate([[0], np.cumsum(pc.binary_length(lines).to_numpy())]).astype(np.int64)
     return b"".join([lines.buffers()[2][: offsets[-1]] if len(lines) else b"", b"\n" * 8]), offsets
+
+
+def _is_among(codes: np.ndarray, spans: tuple[tuple[int, int], ...]) -> np.ndarray:
+    """Whether characters, given by the four bytes from their first, lie in ``spans``. UTF-8 sorts like code points."""
+    edges = [int.from_bytes(chr(point).encode().ljust(4, b"\0"), "big") for span in spans for point in span]
+    return np.searchsorted(edges, codes, "right") % 2 == 1

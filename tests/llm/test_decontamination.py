@@ -80,6 +80,47 @@ def test_a_large_benchmark_with_a_minority_language_equals_a_search_for_every_it
     assert leaked(find_leaks(documents(spark, texts), table(spark, ITEMS, enumerate(items)))) == expected
 
 
+def test_the_latent_search_recalls_rewordings_of_thousands_of_items_in_three_scans(spark):
+    draw = random.Random(6)
+    items = [prose(draw, draw.randint(14, 32), "south" if id % 20 == 0 else "north") for id in range(8000)]
+    assert len("".join(items)) > 1 << 20
+
+    def reworded(item: str) -> str:
+        """One word in every four is replaced, so that no eight stand in a row."""
+        parts = item.split()
+        return " ".join(edited(draw, " ".join(parts[at : at + 4]), 1) for at in range(0, len(parts), 4))
+
+    planted = {id: reworded(items[id]) for id in range(0, len(items), 4)}
+    hashed = {id: [np.array([*map(hash, text.split())]) for text in (items[id], own)] for id, own in planted.items()}
+    expected = {id for id, (item, own) in hashed.items() if common_subsequence(item, own) >= 0.7 * len(item)}
+    texts = [f"{prose(draw, draw.randint(0, 80))} {own} {prose(draw, 40)}" for own in planted.values()]
+    docs, benchmark = documents(spark, texts, planted), table(spark, ITEMS, enumerate(items))
+    read = spark.sparkContext.accumulator(0)
+    counted = docs.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), docs.schema)
+
+    found = leaked(find_leaks(counted, benchmark))
+    recall = sum(id in found.get(id, ()) for id in expected) / len(expected)
+    assert len(expected) > 1500 and recall >= 0.9, recall
+    assert all(held == [id] for id, held in found.items()) and read.value == 3 * len(texts)
+    assert leaked(find_leaks(docs, benchmark.where("item_id < 400"), Criteria(min_cosine=2.0))) == {}
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up questions.
+    items = ["哪一座山村每年冬天举办铜灯节？", "Who wrote Copperlake? Vell", "หมู่บ้านใดจัดงานโคมไฟ", "Upper Vell"]
+    texts = [
+        "老师问我们哪一座山村每年冬天，举办铜灯节然后就下课了",
+        "Quiz: who wrote Copperlake - Vell!",
+        "ครูถามว่าหมู่บ้านใดจัดงานโคมไฟทุกปี",
+        "We drove to Upper Vell.",
+        "每年冬天这座山村都下雪",
+        "Who really wrote Copperlake? Vell",
+    ]
+    found = find_leaks(documents(spark, texts), table(spark, ITEMS, enumerate(items)))
+    expected = [(0, True, [0]), (1, True, [1]), (2, True, [2]), (3, False, [3]), (4, False, []), (5, False, [])]
+    assert_same_rows(found.select("doc_id", "contaminated", "leaks.item_id"), expected)
+
+
 def test_a_copy_is_found_among_its_own_shuffled_words(spark):
     draw = random.Random(4)
     items = [prose(draw, size) for size in (5, 6, 7, 8, 12, 20) * 5]
@@ -104,7 +145,7 @@ def test_thirteen_words_in_a_row_are_a_leak_however_long_the_item(spark, caplog)
     result = find_leaks(documents(spark, texts), table(spark, ITEMS, enumerate(items))).collect()
     found = {row.doc_id: [(leak.item_id, leak.overlap) for leak in row.leaks] for row in result if row.contaminated}
     assert found == {0: [(0, 20 / 40)], 1: [(0, 13 / 40)], 2: [(0, 13 / 40)], 3: [(1, 13 / 300)], 4: [(1, 13 / 300)]}
-    assert "1 items have fewer than 5 words" in caplog.text
+    assert "1 items have fewer than 3 words" in caplog.text
 
 
 def test_a_benchmark_of_many_blocks_is_held_one_block_at_a_time(spark, crowded):
