@@ -1,22 +1,22 @@
 """Exact top-k search by inner product in M-trees (Ciaccia, Patella and Zezula, 1997).
 
 One more coordinate lifts all vectors of a tree onto a sphere, where a higher inner product with a
-query is a smaller Euclidean distance. The vectors are dealt evenly over trees of bounded size, and
-each tree is a set of pages. An entry of a page holds an object, the radius that covers all below
-it, and its distance to the object that routes to the page.
+query is a smaller Euclidean distance. Routing objects deal the vectors to trees of bounded size, close
+ones together, and each tree is a set of pages. An entry of a page holds an object, the radius that covers
+all below it, and its distance to the object that routes to the page.
 
 A block of queries searches a tree best first. The stored distances rule entries out by the triangle
-inequality before any distance to them is computed, and the radii rule out pages. A task takes its
-queries through a grove of trees, so that the winners so far bound the search of the next tree. The
-winners of all groves are then merged.
+inequality before any distance to them is computed, and the radii rule out pages. Each query first searches
+its most promising tree, whose k-th score is a floor for the result. It then travels only to the groves of
+trees that can reach that floor, and the winners of all groves are merged.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, product
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.llm.frames import expose_package
-from gaugelake.runtime import stored
+from gaugelake.llm.frames import expose_package, integers
+from gaugelake.llm.routing import SLACK, Routing, lengths, nearest_balls, routing_objects
+from gaugelake.operators.skew import lookup
+from gaugelake.runtime import measure, stored
 
 _PAGES = (
     "tree int, page int, leaf boolean, sphere double, component_bytes int, "
     "targets array<bigint>, objects binary, radii array<double>, parent_distances array<double>"
 )
-# Bounds are widened by this share of the vectors' length, so that rounding never rules out a winner or a tie.
-_SLACK = 1e-6
+_FOUND = "query_id bigint, id bigint, score bigint"
+_PLACE = ("ball", "distance", "length")
+# Several small balls bound a tree more tightly than one large one.
+_BALLS_PER_TREE = 16
 _NO_SCORE = np.iinfo(np.int64).min + 1
 # This many queries go through a tree together, which bounds the queue of pages.
 _QUERIES_AT_ONCE = 2048
@@ -59,8 +63,8 @@ class MTree:
     @classmethod
     def load(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = 64, fanout: int = 16) -> MTree:
         """Bulk-load by halving at the median between two far objects, which balances even equal vectors."""
-        lengths = np.einsum("ij,ij->i", vectors, vectors, dtype=float)
-        lifted, pages = np.column_stack([vectors, np.sqrt(lengths.max() - lengths)]), []
+        squares = np.einsum("ij,ij->i", vectors, vectors, dtype=float)
+        lifted, pages = np.column_stack([vectors, np.sqrt(squares.max() - squares)]), []
 
         def distances(members: np.ndarray, point: np.ndarray) -> np.ndarray:
             return np.linalg.norm(lifted[members] - point, axis=1)
@@ -85,7 +89,7 @@ class MTree:
             return len(pages) - 1
 
         write(np.arange(len(ids)), 0)
-        return cls(pages, float(lengths.max()))
+        return cls(pages, float(squares.max()))
 
     @property
     def width(self) -> int:
@@ -99,9 +103,8 @@ class MTree:
         The scores and ids ``so_far``, from other trees, compete too and rule out pages from the start.
         """
         base = np.einsum("ij,ij->i", queries, queries, dtype=float) + self.sphere
-        slack = _SLACK * np.sqrt(base) + _SLACK
-        kind = float if base.max() < 2.0**52 else np.int64
-        operands = queries.astype(kind)
+        slack = SLACK * np.sqrt(base) + SLACK
+        operands, floats_are_exact = queries.astype(float), base.max() < 2.0**52
         shape = len(queries), k
         scores, ids = map(np.copy, so_far) if so_far else (np.full(shape, _NO_SCORE), np.zeros(shape, np.int64))
         reach, computed, turn = np.full(len(queries), np.inf), 0, count()
@@ -122,13 +125,14 @@ class MTree:
             asking, entries = asking[possible.any(axis=1)], np.flatnonzero(possible.any(axis=0))
             if not len(asking):
                 continue
-            products = (operands[asking] @ page.objects[entries].T.astype(kind)).astype(np.int64)
+            objects, targets = page.objects[entries], page.targets[entries]
+            products = operands[asking] @ objects.T.astype(float)
             computed += products.size
-            targets = page.targets[entries]
 
             if page.leaf:
-                if own_ids is not None:
-                    products[own_ids[asking, None] == targets] = _NO_SCORE
+                is_own = np.zeros(products.shape, bool) if own_ids is None else own_ids[asking, None] == targets
+                products = products.astype(np.int64) if floats_are_exact else _exact(queries[asking], objects, ~is_own)
+                products[is_own] = _NO_SCORE
                 better = (products >= scores[asking, -1:]).any(axis=1)
                 asking, products = asking[better], products[better]
                 pool = np.hstack([scores[asking], products]), np.hstack(
@@ -157,50 +161,67 @@ class MTree:
         return scores, ids, computed
 
 
+@dataclass(frozen=True)
+class Index:
+    """The ``pages`` of all trees, a table like any other, and the routing above them, None if there is no vector."""
+
+    pages: DataFrame
+    routing: Routing | None
+
+
 def quantize(vector: Column, scale: float) -> Column:
-    """Each component x as floor(scale * x); null if one is null, not finite, or too large for an integer."""
+    """Each component x as floor(scale * x); null if one is null or not finite. One beyond 64 bits is an error."""
+    overflow = F.raise_error("a component of a vector is too large for an integer")
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**62), F.transform(scaled, lambda x: F.floor(x)))
+    steps = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)).otherwise(overflow))
+    return F.when(F.forall(vector, lambda x: F.abs(x) < float("inf")), steps)
 
 
 def build_index(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", tree_rows: int = 8192
-) -> DataFrame:
-    """The pages of M-trees over all integer vectors, about ``tree_rows`` to a tree; a table like any other.
-
-    Rows whose id or vector is null, or whose vector holds a null, take no part; nor does a vector
-    so long that its inner products could overflow. Shorter vectors count as padded with zeros.
+    vectors: DataFrame,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    tree_rows: int = 8192,
+    max_routers: int = 1024,
+    sample_rows: int = 16_384,
+) -> Index:
+    """M-trees over all integer vectors, about ``tree_rows`` to a tree.
+
+    At most ``max_routers`` routing objects are chosen among ``sample_rows`` vectors, which decides how
+    much a search can skip but never what it finds. Rows whose id or vector is null, or whose vector
+    holds a null, take no part. Shorter vectors count as padded with zeros.
     """
-    expose_package(vectors.sparkSession)
-    trees = max(-(-vectors.count() // tree_rows), 1)
-
-    def load(rows: pa.Table) -> pa.Table:
-        matrix = _matrix(rows["vector"])
-        tree = MTree.load(rows["id"].to_numpy(), matrix)
-        narrowest = np.min_scalar_type(-np.abs(matrix).max() - 1)
-        pages = [
-            vars(page) | {
-                "tree": rows["tree"][0].as_py(),
-                "page": number,
-                "sphere": tree.sphere,
-                "component_bytes": narrowest.itemsize,
-                "objects": page.objects.astype(narrowest).tobytes(),
-            }
-            for number, page in enumerate(tree.pages)
-        ]
-        lists = {
-            "targets": pa.list_(pa.int64()), "radii": pa.list_(pa.float64()), "parent_distances": pa.list_(pa.float64())
-        }
-        plain = dict.fromkeys(("tree", "page", "component_bytes"), pa.int32())
-        plain |= {"leaf": pa.bool_(), "sphere": pa.float64(), "objects": pa.binary()}
-        return pa.Table.from_pylist(pages, pa.schema(plain | lists))
-
-    rows = _usable(vectors, id_col, vector_col).withColumn("tree", F.pmod(F.xxhash64("id"), trees).cast("int"))
-    return stored(rows.groupBy("tree").applyInArrow(load, _PAGES))
+    spark, rows = vectors.sparkSession, _usable(vectors, id_col, vector_col)
+    expose_package(spark)
+    total = vectors.count()
+    drawn = rows.where(F.pmod(F.xxhash64("id"), max(total, 1)) < sample_rows)
+    sample = drawn.limit(sample_rows).toArrow() or rows.limit(1).toArrow()
+    if not sample:
+        return Index(spark.createDataFrame([], _PAGES), None)
+    routers = min(_BALLS_PER_TREE * total // tree_rows + 1, max_routers)
+    objects = routing_objects(_matrix(sample.sort_by("id")["vector"].combine_chunks()), routers)
+    shared = spark.sparkContext.broadcast(objects)
+
+    def place(matrix: np.ndarray, _: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([*nearest_balls(matrix, shared.value), lengths(matrix)], _PLACE)
+
+    placed = stored(rows.withColumn("place", _by_vector(place, "ball bigint, distance double, length double", "id")))
+    figures = F.count("*"), F.max("place.distance"), F.max("place.length")
+    found = placed.groupBy(F.col("place.ball").alias("ball")).agg(*figures).toArrow().sort_by("ball")
+    balls, sizes, radii, longest = (column.to_numpy() for column in found.columns)
+    ends = np.cumsum(sizes)
+    routing = Routing(objects[balls], radii, longest, (ends - sizes) // tree_rows, (ends - 1) // tree_rows)
+
+    def of_ball(values: np.ndarray) -> Column:
+        return F.get(integers(map(int, np.bincount(balls, values))), F.col("place.ball").cast("int"))
+
+    tree = F.floor((of_ball(ends - sizes) + F.pmod(F.xxhash64("id", "id"), of_ball(sizes))) / tree_rows).cast("int")
+    dealt = placed.select("id", "vector", tree.alias("tree")).groupBy("tree")
+    return Index(stored(dealt.applyInArrow(_tree_pages, _PAGES)), routing)
 
 
 def top_k(
-    index: DataFrame,
+    index: Index,
     queries: DataFrame,
     k: int,
     id_col: str = "vec_id",
@@ -214,64 +235,132 @@ def top_k(
     Ties go to the smaller id. With ``skip_own``, rows that have the query's id are no candidates.
     Queries take part as rows do in ``build_index``. A repeated row of the index can take several
     ranks; a repeated query is answered once, and different queries under one id share one ranking.
+    Scores are exact for vectors of any length, and only one that does not fit 64 bits is an error.
 
     A task holds about ``block_queries`` queries and at most ``grove_trees`` trees, fewer if cores
-    would stand idle. The index is shuffled once per block and the queries once per grove.
+    would stand idle. A grove is shuffled once per block of the queries that need it, if any do.
     """
-    expose_package(index.sparkSession)
-    queries = _usable(queries, id_col, vector_col).distinct()
-    blocks = max(-(-queries.count() // block_queries), 1)
-    trees = (index.agg(F.max("tree")).first()[0] or 0) + 1
-    cores = index.sparkSession.sparkContext.defaultParallelism
-    groves = min(max(-(-trees // grove_trees), -(-cores // blocks)), trees)
+    spark = index.pages.sparkSession
+    found = spark.createDataFrame([], _FOUND)
+    if index.routing:
+        shared = spark.sparkContext.broadcast(index.routing)
+        size = max(min(grove_trees, index.routing.trees // spark.sparkContext.defaultParallelism), 1)
+
+        def groves(matrix: np.ndarray, floors: np.ndarray) -> pa.Array:
+            return pa.array(shared.value.groves(matrix, floors, size), pa.list_(pa.int64()))
+
+        def search(pages: pa.Table, asked: pa.Table) -> pa.Table:
+            beaten = np.maximum(asked["floor"].to_numpy() - 1, _NO_SCORE)
+            scores, ids = _search_grove(pages, asked, beaten, shared.value, k, skip_own)
+            real = scores > beaten[:, None]
+            own = asked["id"].to_numpy()[np.nonzero(real)[0]]
+            return pa.table({"query_id": own, "id": ids[real], "score": scores[real]})
+
+        floors = score_floors(index, _usable(queries, id_col, vector_col), k, skip_own, block_queries)
+        visits = floors.withColumn("grove", F.explode(_by_vector(groves, "array<bigint>", "floor")))
+        found = _meet(index, size, visits, block_queries, search, _FOUND)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
+
+
+def score_floors(
+    index: Index, queries: DataFrame, k: int, skip_own: bool = True, block_queries: int = 32_768
+) -> DataFrame:
+    """Each distinct ``id`` and ``vector`` with a ``floor`` that its k-th score reaches: that within its home tree."""
+    expose_package(queries.sparkSession)
+    shared = queries.sparkSession.sparkContext.broadcast(index.routing)
 
     def search(pages: pa.Table, asked: pa.Table) -> pa.Table:
-        found = {name: np.zeros(0, np.int64) for name in ("query_id", "id", "score")}
-        if len(pages) and len(asked):
-            grove = [_read_tree(pages.filter(pc.equal(pages["tree"], tree))) for tree in pages["tree"].unique()]
-            own, vectors = asked["id"].to_numpy(), _matrix(asked["vector"], max(tree.width for tree in grove))
-            scores, ids = np.full((len(own), k), _NO_SCORE), np.zeros((len(own), k), np.int64)
-            for start, tree in product(range(0, len(own), _QUERIES_AT_ONCE), grove):
-                rows = slice(start, start + _QUERIES_AT_ONCE)
-                scores[rows], ids[rows], _ = tree.search(
-                    vectors[rows, : tree.width], k, own[rows] if skip_own else None, (scores[rows], ids[rows])
-                )
-            real = scores > _NO_SCORE
-            found = {"query_id": own[np.nonzero(real)[0]], "id": ids[real], "score": scores[real]}
-        return pa.table(found)
+        scores, _ = _search_grove(pages, asked, np.full(len(asked), _NO_SCORE), shared.value, k, skip_own)
+        return asked.select(["id", "vector"]).append_column("floor", pa.array(scores[:, -1]))
 
-    def every(number: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+    home = _by_vector(lambda matrix, ids: pa.array(shared.value.home_trees(matrix, ids)), "bigint", "id")
+    visits = stored(queries.distinct().withColumn("grove", home))
+    return stored(_meet(index, 1, visits, block_queries, search, "id bigint, vector array<bigint>, floor bigint"))
 
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    asked = asked.withColumn("grove", every(groves)).groupBy("grove", "block")
-    planted = index.withColumn("grove", F.col("tree") % groves).withColumn("block", every(blocks))
-    meetings = planted.groupBy("grove", "block").cogroup(asked)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return (
-        meetings.applyInArrow(search, "query_id bigint, id bigint, score bigint")
-        .select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
-        .where(F.col("rank") <= k)
-    )
+
+def _meet(
+    index: Index, grove_trees: int, visits: DataFrame, block_queries: int, search: Callable[..., pa.Table], layout: str
+) -> DataFrame:
+    """Bring each grove's pages together with each block of the queries that visit that ``grove``."""
+    counts = visits.groupBy("grove").count()
+    loads = measure(counts.withColumn("blocks", F.ceil(F.col("count") / block_queries)))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+    asked = lookup(visits, loads, ["grove"], "inner", weight="count").select(*visits.columns, block)
+    planted = index.pages.withColumn("grove", F.floor(F.col("tree") / grove_trees))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    copies = lookup(planted, loads, ["grove"], "inner").withColumn("block", every_block).drop("count", "blocks")
+    return copies.groupBy("grove", "block").cogroup(asked.groupBy("grove", "block")).applyInArrow(search, layout)
+
+
+def _search_grove(
+    pages: pa.Table, asked: pa.Table, beaten: np.ndarray, routing: Routing, k: int, skip_own: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best scores and their ids. Ranks that no vector takes from ``beaten`` keep that score."""
+    own, vectors = asked["id"].to_numpy(), asked["vector"].combine_chunks()
+    scores, ids = np.repeat(beaten[:, None], k, axis=1), np.zeros((len(own), k), np.int64)
+    for number in pages["tree"].unique().to_pylist():
+        tree = _read_tree(pages.filter(pc.equal(pages["tree"], number)))
+        for part in _parts(len(own)):
+            matrix = _matrix(vectors[part], tree.width)
+            needed = routing.needs_tree(matrix, scores[part, -1], number)
+            if len(rows := part.start + np.flatnonzero(needed)):
+                so_far = scores[rows], ids[rows]
+                scores[rows], ids[rows], _ = tree.search(matrix[needed], k, own[rows] if skip_own else None, so_far)
+    return scores, ids
+
+
+def _exact(queries: np.ndarray, objects: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Inner products in integers. Those wrap around, which does no harm as long as the sum itself fits."""
+    for row, column in zip(*np.nonzero(wanted & (np.outer(lengths(queries), lengths(objects)) >= 2.0**62))):
+        if abs(queries[row].astype(object) @ objects[column].astype(object)) >= -_NO_SCORE:
+            raise OverflowError("an inner product is too large for 64 bits")
+    return queries @ objects.T.astype(np.int64)
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector")
-    )
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("id").isNotNull() & (length < 2.0**62))
+    id, vector = F.col(id_col).cast("long"), F.col(vector_col).cast("array<bigint>")
+    rows = vectors.select(id.alias("id"), vector.alias("vector"))
+    return rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+
+
+def _by_vector(compute: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str, beside: str) -> Column:
+    """A column computed from the matrix of some rows' ``vector`` at a time, and from a number ``beside`` each."""
 
+    def apply(vectors: pa.Array, numbers: pa.Array) -> pa.Array:
+        parts = _parts(len(vectors))
+        return pa.concat_arrays([compute(_matrix(vectors[part]), numbers[part].to_numpy()) for part in parts])
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    return F.arrow_udf(apply, kind)("vector", beside)
+
+
+def _parts(rows: int) -> Iterator[slice]:
+    return (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, rows, _QUERIES_AT_ONCE))
+
+
+def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """The vectors as rows, padded with zeros or cut to ``width``."""
-    vectors = vectors.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), width or 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    sizes = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), max(sizes.max(), width or 1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     return matrix[:, :width]
 
 
+def _tree_pages(rows: pa.Table) -> pa.Table:
+    matrix = _matrix(rows["vector"].combine_chunks())
+    tree = MTree.load(rows["id"].to_numpy(), matrix)
+    narrowest = np.min_scalar_type(min(matrix.min(), -matrix.max() - 1, -1))
+    shared = {"tree": rows["tree"][0].as_py(), "sphere": tree.sphere, "component_bytes": narrowest.itemsize}
+    pages = [
+        vars(page) | shared | {"page": number, "objects": page.objects.astype(narrowest).tobytes()}
+        for number, page in enumerate(tree.pages)
+    ]
+    fields = dict.fromkeys(("tree", "page", "component_bytes"), pa.int32())
+    fields |= {"leaf": pa.bool_(), "sphere": pa.float64(), "objects": pa.binary(), "targets": pa.list_(pa.int64())}
+    fields |= dict.fromkeys(("radii", "parent_distances"), pa.list_(pa.float64()))
+    return pa.Table.from_pylist(pages, pa.schema(fields))
+
+
 def _read_tree(rows: pa.Table) -> MTree:
     pages = []
     for row in rows.sort_by("page").to_pylist():

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.llm.search import MTree, build_index, quantize, top_k
+from gaugelake.llm.search import MTree, build_index, quantize, score_floors, top_k
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import table, with_clashes
 
@@ -66,16 +66,40 @@ def test_many_trees_and_query_blocks_agree_with_brute_force(spark):
 
 
 def test_odd_vectors_have_defined_results(spark):
-    usable = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (1, [3]), (2, []), (3, [0, 0, 5]), (4, [-1, -1])]
-    vectors = table(spark, VECTORS, [*usable, (5, None), (6, [1, None]), (None, [9, 9]), (7, [2**40, 0])])
+    usable = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (1, [3]), (2, []), (3, [0, 0, 5]), (4, [-1, -1]), (7, [2**40, 0])]
+    vectors = table(spark, VECTORS, [*usable, (5, None), (6, [1, None]), (None, [9, 9])])
     index = build_index(vectors, tree_rows=2)
     assert_same_rows(top_k(index, vectors, 10), brute_force(usable, dict(usable).items(), 10))
-    assert_same_rows(top_k(index, vectors.where("vec_id = 0"), 1, skip_own=False), [(0, 1, 0, 5)])
+    assert_same_rows(top_k(index, vectors.where("vec_id = 0"), 2, skip_own=False), [(0, 1, 7, 2**40), (0, 2, 0, 5)])
     nothing = table(spark, VECTORS, [])
     assert top_k(build_index(nothing), vectors, 5).count() == top_k(index, nothing, 5).count() == 0
 
 
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
-    rows = [([0.5, -0.001],), ([float("nan")],), ([float("-inf")],), ([None, 1.0],), ([3e38],), (None,)]
+    rows = [([0.5, -0.001],), ([np.nan],), ([-np.inf],), ([None, 1.0],), ([3e38, np.nan],), (None,)]
     found = table(spark, "vector array<float>", rows, 1).select(quantize(F.col("vector"), 256)).collect()
     assert [row[0] for row in found] == [[128, -1], None, None, None, None, None]
+    with pytest.raises(Exception, match="too large for an integer"):
+        table(spark, "vector array<float>", [([3e38],)], 1).select(quantize(F.col("vector"), 256)).collect()
+
+
+def test_huge_vectors_are_scored_exactly_and_only_a_real_overflow_is_an_error():
+    vectors, ids = np.array([[256, 0], [256 * 10**7, 0], [128, 0], [2**54 + 1, 2**54], [0, 0]]), np.arange(5)
+    tree = MTree.load(ids, vectors)
+    scores, found, _ = tree.search(np.array([[256, 0], [2**20, -(2**20)]]), 3, ids[:2])
+    assert found.tolist() == [[3, 1, 2], [0, 2, 3]] and scores[0, 0] == 2**62 + 256 and scores[1, 2] == 2**20
+    with pytest.raises(OverflowError):
+        tree.search(vectors[1:2], 1, None)
+
+
+def test_a_query_among_clustered_vectors_visits_under_a_quarter_of_the_trees(spark):
+    draw = np.random.default_rng(5)
+    matrix = draw.integers(-256, 256, (64, 16))[draw.integers(0, 64, 8192)] + draw.integers(-12, 12, (8192, 16))
+    rows = list(enumerate(matrix.tolist()))
+    vectors = table(spark, VECTORS, rows)
+    index, asked = build_index(vectors, tree_rows=256), vectors.where("vec_id % 200 = 0")
+    assert_same_rows(top_k(index, asked, 5), brute_force(rows, rows[::200], 5))
+
+    _, queries, floors = map(np.array, zip(*score_floors(index, asked.toDF("id", "vector"), 5).collect()))
+    visited = [len(trees) for trees in index.routing.groves(queries, floors, grove_trees=1)]
+    assert index.routing.trees == 32 and np.mean(visited) < 32 / 4
