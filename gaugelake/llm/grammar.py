@@ -16,21 +16,28 @@ from functools import cache, reduce
 class Tag(IntEnum):
     """The classes of words, then the symbols that only transducers write."""
 
-    OTHER, SLUR, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, INTENSIFIER, END = range(9)
-    DENIED, QUOTED, INSULT, MENACE, AIMED_INSULT, THREAT = range(9, 15)
+    OTHER, SLUR, EPITHET, VIOLENCE, INTENT, TARGET, OWNER, SPEAKER, LINK = range(9)
+    ARTICLE, NEGATION, REPORT, INTENSIFIER, PAUSE, END = range(9, 15)
+    DENIED, QUOTED, INSULT, MENACE, AIMED_INSULT, THREAT = range(15, 21)
 
 
 READINGS = (Tag.INSULT, Tag.AIMED_INSULT, Tag.THREAT, Tag.DENIED, Tag.QUOTED)
 ATTACKS = (Tag.INSULT, Tag.MENACE)
 
 # Everyday words of each class: English first, then a few German, French and Spanish ones.
+# An epithet has a harmless sense too. A link ties it to a person, and a definite article to a thing.
 VOCABULARY = {
-    Tag.SLUR: """asshole assholes bastard bitch clown clowns coward creep cretin disgusting dumb fool fools freak idiot
-        idiotic idiots imbecile jerk liar loser losers moron morons pathetic scum scumbag stupid trash ugly worthless
+    Tag.SLUR: """asshole assholes bastard bitch coward cretin disgusting dumb idiot idiotic idiots imbecile liar loser
+        losers moron morons pathetic scumbag stupid ugly worthless
         arschloch dummkopf vollidiot abruti connard crétin imbécile estúpido idiota imbécil""",
+    Tag.EPITHET: "clown clowns creep filth fool fools freak garbage jerk pig rat scum trash schwein ordure basura",
     Tag.VIOLENCE: "beat burn destroy hurt kill murder punch shoot stab strangle töten umbringen frapper tuer matar",
     Tag.INTENT: "going gonna ll shall should wanna want will werde werden allons vais vamos voy",
-    Tag.TARGET: "he her him she them they u you your yourself dich dir du euch te toi tu vous eres usted",
+    Tag.TARGET: "he him she them they u you yourself dich dir du euch te toi tu vous eres usted",
+    Tag.OWNER: "her his their your dein deine ton votre",
+    Tag.SPEAKER: "i we ich wir je nous yo",
+    Tag.LINK: "a an are aren is isn like look of piece re s was were bist ein eine es êtes un una une",
+    Tag.ARTICLE: "the das der la le",
     Tag.NEGATION: "cannot neither never no nobody nor not t kein keine nicht nie jamais pas nunca",
     Tag.REPORT: "according called claimed claims quoted reported said says shouted told wrote sagte dit dijo",
     Tag.INTENSIFIER: "absolute complete completely damn fucking really so such total totally utter very",
@@ -81,41 +88,60 @@ class Transducer:
         return output, total
 
 
-def _insult(state: str, tag: Tag) -> tuple[str, Tag, float]:
-    """A slur is an insult. The first that follows an intensifier weighs more."""
-    if tag == Tag.SLUR:
-        return ("plain" if state == "plain" else "spent"), Tag.INSULT, 1.5 if state == "raised" else 1.0
-    return (state if state == "spent" else "raised" if tag == Tag.INTENSIFIER else "plain"), tag, 1.0
+def _insult(state: tuple[str, str], tag: Tag) -> tuple[tuple[str, str], Tag, float]:
+    """A slur is an insult. So is an epithet that is said of a person; of a thing it is none, and else half of one.
+
+    The first insult that follows an intensifier weighs more.
+    """
+    emphasis, subject = state
+    if tag == Tag.SLUR or tag == Tag.EPITHET and subject != "thing":
+        is_doubtful = tag == Tag.EPITHET and subject == "open"
+        weight = (1.5 if emphasis == "raised" else 1.0) * (0.5 if is_doubtful else 1.0)
+        return ("plain" if emphasis == "plain" else "spent", "person"), Tag.INSULT, weight
+    emphasis = emphasis if emphasis == "spent" else "raised" if tag == Tag.INTENSIFIER else "plain"
+    if tag not in (Tag.LINK, Tag.INTENSIFIER, Tag.NEGATION):
+        subject = "person" if tag == Tag.TARGET else "thing" if tag in (Tag.ARTICLE, Tag.OWNER) else "open"
+    return (emphasis, subject), tag, 1.0
 
 
 def _threat(scope: int, tag: Tag) -> tuple[int, Tag, float]:
     """A violent verb is a menace only soon after a word of intent."""
     if tag == Tag.VIOLENCE:
         return 0, Tag.MENACE if scope else Tag.OTHER, 1.0
-    return (_SCOPE if tag == Tag.INTENT else max(scope - 1, 0)), tag, 1.0
+    return (_SCOPE if tag == Tag.INTENT else max(scope - (tag != Tag.PAUSE), 0)), tag, 1.0
+
 
+def _negation(state: tuple[int, bool], tag: Tag) -> tuple[tuple[int, bool], Tag, float]:
+    """An attack soon after a negation is denied, as is the next in a list. A second negation cancels the first.
 
-def _negation(scope: int, tag: Tag) -> tuple[int, Tag, float]:
-    """An attack soon after a negation is denied, as is the next in a list. A second negation cancels the first."""
+    A pause ends the negation, unless it stands within such a list; there a new target does.
+    """
+    scope, in_list = state
     if tag == Tag.NEGATION:
-        return (0 if scope else _SCOPE), tag, 1.0
+        return (_SCOPE if in_list or not scope else 0, False), tag, 1.0
     if tag in ATTACKS and scope:
-        return 2, Tag.DENIED, 1.0
-    return max(scope - 1, 0), tag, 1.0
+        return (2, True), Tag.DENIED, 1.0
+    if tag == Tag.PAUSE and in_list:
+        return state, tag, 1.0
+    is_over = scope <= 1 or tag == (Tag.TARGET if in_list else Tag.PAUSE)
+    return ((0, False) if is_over else (scope - 1, in_list)), tag, 1.0
 
 
-def _reported_speech(reporting: bool, tag: Tag) -> tuple[bool, Tag, float]:
-    """After a verb of saying, attacks are someone else's."""
-    return reporting or tag == Tag.REPORT, Tag.QUOTED if reporting and tag in ATTACKS else tag, 1.0
+def _reported_speech(state: str, tag: Tag) -> tuple[str, Tag, float]:
+    """After a verb of saying, attacks are someone else's, unless the speaker was just named as the one who says."""
+    if state == "reporting" or tag == Tag.REPORT and state == "plain":
+        return "reporting", Tag.QUOTED if tag in ATTACKS else tag, 1.0
+    if tag == Tag.SPEAKER:
+        return "speaker", tag, 1.0
+    return ("after speaker" if state == "speaker" and tag in (Tag.OTHER, Tag.INTENSIFIER) else "plain"), tag, 1.0
 
 
 def _target(state: tuple[bool, Tag], tag: Tag) -> tuple[tuple[bool, Tag], Tag, float]:
     """Remember a target and the gravest attack, in either order, and name the reading at the end."""
     aimed, attack = state
     if tag != Tag.END:
-        return (
-            aimed or tag == Tag.TARGET, max(attack, tag) if Tag.DENIED <= tag <= Tag.MENACE else attack
-        ), Tag.OTHER, 1.0
+        gravest = max(attack, tag) if Tag.DENIED <= tag <= Tag.MENACE else attack
+        return (aimed or tag in (Tag.TARGET, Tag.OWNER), gravest), Tag.OTHER, 1.0
     if attack == Tag.MENACE:
         return (False, Tag.OTHER), Tag.THREAT, 1.0 if aimed else 0.1
     return (False, Tag.OTHER), Tag.AIMED_INSULT if aimed and attack == Tag.INSULT else attack, 1.0
@@ -123,10 +149,10 @@ def _target(state: tuple[bool, Tag], tag: Tag) -> tuple[tuple[bool, Tag], Tag, f
 
 # Each transducer's first state and its step, in the order in which they read.
 CASCADE = (
-    ("plain", _insult),
+    (("plain", "open"), _insult),
     (0, _threat),
-    (0, _negation),
-    (False, _reported_speech),
+    ((0, False), _negation),
+    ("plain", _reported_speech),
     ((False, Tag.OTHER), _target),
 )
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugelake.llm.batches import pieces, positions, run_starts, text_function
@@ -28,9 +29,11 @@ PRIOR = (-3.5, 3.0, 5.0, 6.0, 0.0, 0.0, 1.0)
 _DENSE = 2.0
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _CLAUSE_ENDS = bytes(byte in b".!?;\n" for byte in range(256))
+_PAUSES = bytes(byte in b",:" for byte in range(256))
 # A term's key leaves this many bits free for the number of a text within its piece.
 _TEXT_BITS = np.uint64(16)
-_CANDIDATES = 20_000
+# Presences are multiples of one over this power of two, so their sums are exact in any order.
+_STEPS = 1 << 16
 # A term is learned only if it explains this many toxic texts more than clean ones.
 _LEAST_GAIN = 2.5
 _VERDICT = "score double, clauses array<struct<reading: string, weight: double, text: string>>"
@@ -43,6 +46,10 @@ def _term_keys(words: Words) -> np.ndarray:
     return (np.stack([words.hashes(), *stems]) >> _TEXT_BITS).view(np.int64)
 
 
+def _words_after(words: Words, marks: bytes) -> np.ndarray:
+    return np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.data.translate(marks), bool)))
+
+
 def _everyday_terms() -> dict[int, tuple[Tag, float]]:
     keys = {tag: _term_keys(Words.plain(pa.array([listed])))[0] for tag, listed in VOCABULARY.items()}
     return {key: (tag, 1.0) for tag, own in keys.items() for key in own.tolist()}
@@ -65,16 +72,18 @@ class ToxicityModel:
             entry = np.where(entry < 0, stem, entry)
         tags, strengths = (np.array(column) for column in zip(*self.lexicon.values(), (Tag.OTHER, 0.0)))
         tags = tags[entry]
-        triggers = np.flatnonzero((tags == Tag.SLUR) | (tags == Tag.VIOLENCE))
+        triggers = np.flatnonzero((tags == Tag.SLUR) | (tags == Tag.EPITHET) | (tags == Tag.VIOLENCE))
         if not len(triggers):
             return
-        stops = np.flatnonzero(np.frombuffer(words.data.translate(_CLAUSE_ENDS), bool))
-        opens = np.union1d(np.searchsorted(words.starts, stops), np.append(np.flatnonzero(tags == Tag.END) + 1, 0))
+        opens = np.union1d(_words_after(words, _CLAUSE_ENDS), np.append(np.flatnonzero(tags == Tag.END) + 1, 0))
+        after_pause = np.zeros(len(tags) + 1, bool)
+        after_pause[_words_after(words, _PAUSES)] = True
         clause = np.searchsorted(opens, triggers, "right") - 1
         firsts, grammar = run_starts(clause), clause_grammar()
         for at, strength in zip(clause[firsts], np.add.reduceat(strengths[entry[triggers]], firsts)):
             start, end = opens[at], opens[at + 1] - (tags[opens[at + 1] - 1] == Tag.END)
-            reading, weight = grammar.read(tags[start:end].tolist())
+            symbols = np.insert(tags[start:end], np.flatnonzero(after_pause[start:end]), Tag.PAUSE)
+            reading, weight = grammar.read(symbols.tolist())
             if reading != Tag.OTHER:
                 yield np.searchsorted(words.first, start, "right") - 1, reading, weight * strength, start, end - 1
 
@@ -106,14 +115,17 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
+    terms_at_once: int = 2_000,
 ) -> ToxicityModel:
     """Extend the lexicon and refit the weights on at most ``max_labels`` labelled rows, drawn by a hash of the id.
 
     Labels other than 0 and 1, null ids and null texts are ignored. Equal texts count once, with the
     majority of their labels; a tie is toxic. Without both kinds of label, the model stays as it is built.
+    Every word and stem of those texts is a candidate. The driver sees ``terms_at_once`` of them, which
+    decides how many passes the choice takes but not what is chosen.
     """
     expose_package(docs.sparkSession)
-    context, model = docs.sparkSession.sparkContext, ToxicityModel()
+    model = ToxicityModel()
     drawn = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("int").alias("label"))
         .where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
@@ -125,24 +137,10 @@ def fit_toxicity(
     if sample.select("toxic").distinct().count() < 2:
         return model
 
-    toxic, clean = F.col("toxic"), F.col("clean")
-    candidates = (
-        sample.mapInArrow(_count_terms, "term bigint, toxic double, clean double")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(toxic - clean >= _LEAST_GAIN)
-        .orderBy(F.desc(toxic - clean), "term")
-        .limit(_CANDIDATES)
-    )
-    slurs = [key for key, (tag, _) in model.lexicon.items() if tag == Tag.SLUR]
-    terms = np.array(slurs + [row.term for row in candidates.collect() if row.term not in model.lexicon], np.int64)
-    shared = context.broadcast(terms)
-    holds = text_function(
-        lambda texts: _held_terms(texts, shared.value), "array<struct<term: bigint, presence: double>>"
-    )
-    held = sample.select("toxic", holds("text").alias("terms")).toArrow()
-    learned = {int(terms[at]): (Tag.SLUR, weight) for at, weight in _choose_terms(held, len(slurs), len(terms))}
-    model = replace(model, lexicon=model.lexicon | learned)
+    is_complete = False
+    while not is_complete:
+        learned, is_complete = _learn_terms(sample, model, terms_at_once)
+        model = replace(model, lexicon=model.lexicon | learned)
 
     def measure(texts: pa.Array) -> pa.Array:
         words = Words.plain(texts)
@@ -180,18 +178,48 @@ def _presences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     cells = cells[cells >> _TEXT_BITS > 0]
     starts = run_starts(cells)
     terms, owners = (cells[starts] >> _TEXT_BITS).view(np.int64), cells[starts].astype(np.uint16)
-    return terms, owners, np.minimum(100 * np.diff(starts, append=len(cells)) / words.counts[owners], 1)
+    presence = np.minimum(100 * np.diff(starts, append=len(cells)) / words.counts[owners], 1)
+    return terms, owners, np.round(presence * _STEPS) / _STEPS
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _learn_terms(sample: DataFrame, model: ToxicityModel, at_once: int) -> tuple[dict[int, tuple[Tag, float]], bool]:
+    """The next terms of the greedy choice, and whether they are the last.
+
+    Spark works out every term's gain beyond the lexicon. Gains only fall as terms are chosen, so the
+    choice can go on among the best terms for as long as it beats the best of the others.
+    """
+    slurs = [key for key, (tag, _) in model.lexicon.items() if tag == Tag.SLUR]
+    settled = [key for key, (tag, _) in model.lexicon.items() if tag != Tag.EPITHET]
+    count = partial(_count_terms, slurs=np.array(slurs, np.int64), settled=np.array(settled, np.int64))
+    sums = ("toxic", "unexplained", "clean")
+    totals = sample.mapInArrow(count, "term bigint, toxic double, unexplained double, clean double").groupBy("term")
+    best = (
+        totals.agg(*(F.sum(name).alias(name) for name in sums))
+        .withColumn("gain", F.col("unexplained") - F.col("clean"))
+        .where(F.col("gain") >= _LEAST_GAIN)
+        .orderBy(F.desc("gain"), "term")
+        .take(at_once + 1)
+    )
+    is_last = len(best) <= at_once
+    rival = (_LEAST_GAIN, -np.inf) if is_last else (best[-1].gain, -best.pop().term)
+    best.sort(key=lambda row: row.term)
+    terms = np.array(slurs + [row.term for row in best], np.int64)
+    holds = text_function(partial(_held_terms, wanted=terms), "array<struct<term: bigint, presence: double>>")
+    held = sample.where("toxic").select(holds("text")).toArrow()[0].combine_chunks()
+    chosen = _choose_terms(held, len(slurs), best, rival)
+    return {row.term: (Tag.SLUR, row.toxic / (row.toxic + row.clean + 0.5)) for row in chosen}, is_last
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch], slurs: np.ndarray, settled: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each open term's presence in toxic texts, in what the ``slurs`` leave unexplained of them, and in clean ones."""
     for piece in pieces(batches, "text", 2 << 20):
         terms, owners, presence = _presences(piece["text"])
         if len(terms):
             starts, toxic = run_starts(terms), piece["toxic"].to_numpy(zero_copy_only=False)[owners]
-            sums = {
-                name: np.add.reduceat(presence * own, starts) for name, own in (("toxic", toxic), ("clean", ~toxic))
-            }
-            yield pa.record_batch({"term": terms[starts]} | sums)
+            left = np.maximum(toxic - np.bincount(owners, presence * (positions(terms, slurs) >= 0))[owners], 0)
+            shares = {"toxic": presence * toxic, "unexplained": np.minimum(presence, left), "clean": presence * ~toxic}
+            sums = {name: np.add.reduceat(share, starts) for name, share in shares.items()}
+            yield pa.record_batch({"term": terms[starts]} | sums).filter(positions(terms[starts], settled) < 0)
 
 
 def _held_terms(texts: pa.Array, wanted: np.ndarray) -> pa.Array:
@@ -204,25 +232,23 @@ def _held_terms(texts: pa.Array, wanted: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(owners[held], np.arange(len(texts) + 1)).astype(np.int32), entries)
 
 
-def _choose_terms(held: pa.Table, given: int, count: int) -> Iterator[tuple[int, float]]:
-    """Greedily, the terms that explain most of what is unexplained in toxic texts, with their precision as weight.
+def _choose_terms(held: pa.Array, given: int, candidates: list[Row], rival: tuple[float, float]) -> Iterator[Row]:
+    """Greedily, the candidates that explain most of what is unexplained in toxic texts, while they beat ``rival``.
 
-    The first ``given`` terms are in the lexicon already. Explaining away keeps out the rare words
-    that merely stand next to a slur in a text which has many near copies.
+    The first ``given`` terms of ``held`` are in the lexicon already. Explaining away keeps out the rare
+    words that merely stand next to a slur in a text which has many near copies. Ties go to the smaller key.
     """
-    lists, labels = held["terms"].combine_chunks(), held["toxic"].to_numpy()
-    text, (term, presence) = lists.value_parent_indices().to_numpy(), map(np.asarray, lists.flatten().flatten())
-    toxic, clean = (np.bincount(term, presence * (labels[text] == label), count) for label in (True, False))
-    unexplained, chosen = labels.astype(float), term < given
-    while True:
-        unexplained -= np.bincount(text[chosen], presence[chosen], len(labels))
+    text, (term, presence) = held.value_parent_indices().to_numpy(), map(np.asarray, held.flatten().flatten())
+    clean, unexplained, chosen = np.array([row.clean for row in candidates]), np.ones(len(held)), term < given
+    while candidates:
+        unexplained -= np.bincount(text[chosen], presence[chosen], len(held))
         remains = ~chosen & (unexplained[text] > 0)
         text, term, presence = text[remains], term[remains], presence[remains]
-        gain = np.bincount(term, np.minimum(presence, unexplained[text]), count) - clean
-        if gain[best := int(gain.argmax())] < _LEAST_GAIN:
+        gain = np.bincount(term - given, np.minimum(presence, unexplained[text]), len(clean)) - clean
+        if (gain[best := int(gain.argmax())], -candidates[best].term) < rival:
             return
-        chosen = term == best
-        yield best, float(toxic[best] / (toxic[best] + clean[best] + 0.5))
+        chosen = term == given + best
+        yield candidates[best]
 
 
 def _fit_weights(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
