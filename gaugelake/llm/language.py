@@ -1,6 +1,6 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
-Spark counts the character 4-grams of all labelled texts and derives the continuation counts of the
+Spark counts the character 4-grams of the labelled texts and derives the continuation counts of the
 shorter ones. Each model keeps its probabilities in arrays sorted by n-gram hash. A text gets the
 language under which it costs the fewest bits per character, and is rejected if even that is more
 than texts of known languages cost. A text is read as its lower-case words, one boundary after each.
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from gaugelake.llm.batches import slices, text_function
 from gaugelake.llm.frames import Carried, expose_package, valid_text
 from gaugelake.llm.words import joined, mix
-from gaugelake.runtime import checkpoint
+from gaugelake.operators.skew import lookup
+from gaugelake.runtime import checkpoint, stored
 
 log = logging.getLogger(__name__)
 
@@ -132,16 +133,18 @@ def fit_languages(
     labelled: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    max_ngrams: int = 1_000_000,
+    sample_bytes: int = 64 << 20,
+    max_ngrams: int | None = None,
     calibration_rows: int = 20_000,
     false_rejections: float = 0.001,
     least_excess: float = 2.0,
 ) -> LanguageModels:
-    """Learn a model for each language from every row that has a text and a language; repeated rows all count.
+    """Learn a model for each language from the rows that have a text and a language; repeated rows all count.
 
-    The models together hold at most ``max_ngrams`` n-grams, and room that one language or order does
-    not need goes to the others. Rarer n-grams are counted too, and leave their probability to the
-    order below; a warning then gives the mass that each language lost.
+    A language with more than ``sample_bytes`` of text is learned from whole rows of about that many
+    bytes, drawn by a hash of the text. That bounds the models, which keep every n-gram they see.
+    Smaller ones can be asked for with ``max_ngrams``: rarer n-grams then leave their probability to
+    the order below, and a warning gives the mass that each language lost.
 
     Calibration takes at most ``calibration_rows`` texts that a trial model has not seen. The limit is
     the score that the share ``false_rejections`` of them exceed, plus a margin as wide as from their
@@ -151,7 +154,7 @@ def fit_languages(
     """
     expose_package(labelled.sparkSession)
     rows = labelled.select(valid_text(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
-    rows = rows.withColumn("unseen", F.pmod(F.xxhash64("text"), _CALIBRATION_SHARE) == 0)
+    rows = stored(_sample(rows, sample_bytes).withColumn("unseen", F.pmod("hash", _CALIBRATION_SHARE) == 0))
     final, trial = _estimate(_kneser_ney_counts(rows), max_ngrams)
     models = LanguageModels(final, {})
     if not trial:
@@ -210,6 +213,14 @@ def _context(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & np.uint64((1 << _BITS * (order - 1)) - 1)
 
 
+def _sample(rows: DataFrame, sample_bytes: int) -> DataFrame:
+    """Of each language, the rows with the lowest ``hash``, and at least one."""
+    hashed, draw = rows.withColumn("hash", F.xxhash64("text")), F.col("hash") / 2.0**64 + 0.5
+    share = F.greatest(sample_bytes / (F.sum(F.octet_length("text")) + 1), F.min(draw))
+    shares = hashed.groupBy("lang").agg(share.alias("share"))
+    return lookup(hashed, shares, ["lang"], "inner").where(draw <= F.col("share")).drop("share")
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table({"lang": batch["lang"], "unseen": batch["unseen"], "row": np.arange(len(batch))})
@@ -228,7 +239,7 @@ def _kneser_ney_counts(rows: DataFrame) -> DataFrame:
     def suffix(length: Column) -> Column:
         return F.call_function("shiftrightunsigned", F.col("gram"), (ORDER - length) * _BITS)
 
-    longest = (
+    longest = checkpoint(
         rows.mapInArrow(_count_grams, "lang string, unseen boolean, gram bigint, count bigint")
         .withColumn("trial", F.explode(F.when(F.col("unseen"), F.lit([False])).otherwise(F.lit([False, True]))))
         .groupBy("lang", "trial", "gram")
@@ -244,7 +255,7 @@ def _kneser_ney_counts(rows: DataFrame) -> DataFrame:
     return checkpoint(shorter.unionByName(longest.withColumn("order", F.lit(ORDER))))
 
 
-def _estimate(counts: DataFrame, max_ngrams: int) -> tuple[dict[str, list[Level]], dict[str, list[Level]]]:
+def _estimate(counts: DataFrame, max_ngrams: int | None) -> tuple[dict[str, list[Level]], ...]:
     """The final and the trial models. A histogram of the counts gives the discounts and tells what fits."""
     table = ["lang", "trial", "order"]
     # A fraction drawn from the n-gram breaks ties, so that equally frequent ones need not all go together.
@@ -263,10 +274,8 @@ def _estimate(counts: DataFrame, max_ngrams: int) -> tuple[dict[str, list[Level]
     if not sizes:
         return {}, {}
 
-    floors = {
-        f"{order}/{str(trial).lower()}/{lang}": floor
-        for (lang, trial, order), floor in _lowest_grades(sizes, max_ngrams).items()
-    }
+    lowest = dict.fromkeys(sizes, 0) if max_ngrams is None else _lowest_grades(sizes, max_ngrams)
+    floors = {f"{order}/{str(trial).lower()}/{lang}": floor for (lang, trial, order), floor in lowest.items()}
     floor_of = F.create_map(*(F.lit(part) for item in floors.items() for part in item))
     context = F.col("gram").bitwiseAND(F.expr(f"shiftleft(1L, {_BITS} * (`order` - 1)) - 1"))
     kept = (
@@ -323,15 +332,10 @@ def _calibrate(
         return pa.array(np.column_stack(shared.value.cross_entropies(texts)).tolist(), pa.list_(pa.float64()))
 
     figures = text_function(measure, "array<double>", _PIECE_BYTES)
-    sample = (
-        unseen.where(F.col("lang").isin(names))
-        .select(F.xxhash64("text").alias("draw"), "lang", figures("text").alias("figures"))
-        .where(F.element_at("figures", -1) > 0)
-        .distinct()
-        .orderBy("draw", "lang")
-        .limit(rows)
-        .collect()
-    )
+    usable = unseen.where(F.col("lang").isin(names) & F.col("text").rlike(r"\p{L}"))
+    (last_drawn,) = usable.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()
+    drawn = usable.where(F.col("hash") <= last_drawn).select("hash", "lang", figures("text").alias("figures"))
+    sample = drawn.where(F.element_at("figures", -1) > 0).distinct().orderBy("hash", "lang").limit(rows).collect()
     if not sample:
         return trial
     found, truth = np.array([row.figures for row in sample]), np.array([names.index(row.lang) for row in sample])

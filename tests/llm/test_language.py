@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -53,11 +54,13 @@ def test_nothing_is_pruned_while_there_is_room_and_pruning_is_reported(labelled,
     assert all(f"prunes the probability mass of {language} by" in caplog.text for language in ("north", "south"))
 
 
-def test_probabilities_equal_the_textbook_recursion(spark):
-    text = "abab abba baab abab"
-    model = fit_languages(table(spark, LABELLED, [(text, "one")]))
-    padded = f"   {text} "
-    counts = {4: Counter(padded[at : at + 4] for at in range(len(padded) - 3))}
+def grams_of(text: str) -> list[str]:
+    return [f"   {text} "[at : at + 4] for at in range(len(text) + 1)]
+
+
+def textbook_model(*texts: str) -> Callable[[str], float]:
+    """The probability of a 4-gram's last character, by the recursion as it is printed."""
+    counts = {4: Counter(gram for text in texts for gram in grams_of(text))}
     for order in (3, 2, 1):
         counts[order] = Counter(longer[1:] for longer in counts[order + 1])
 
@@ -70,10 +73,34 @@ def test_probabilities_equal_the_textbook_recursion(spark):
         lower = chance(gram[1:])
         return (max(seen[gram] - discount, 0) + discount * len(after) * lower) / sum(after) if after else lower
 
+    return chance
+
+
+def test_probabilities_equal_the_textbook_recursion(spark):
+    text = "abab abba baab abab"
+    model, chance = fit_languages(table(spark, LABELLED, [(text, "one")])), textbook_model(text)
     (found,) = model.probabilities(character_grams(pa.array(["Abba, bc!"]))[0])
     assert found.tolist() == pytest.approx([chance("   abba bc "[at : at + 4]) for at in range(8)], rel=1e-4)
 
 
+def test_the_language_with_the_lowest_textbook_cross_entropy_is_chosen(spark):
+    draw = random.Random(6)
+    corpus = {language: [prose(draw, 15, language) for _ in range(4)] for language in SYLLABLES}
+    models = fit_languages(table(spark, LABELLED, [(text, name) for name, own in corpus.items() for text in own]))
+    chances = {language: textbook_model(*texts) for language, texts in corpus.items()}
+    mixed = [" ".join(prose(draw, 1, draw.choice(list(SYLLABLES))) for _ in range(4)) for _ in range(25)]
+    for text, verdict in zip(mixed, models.judge(pa.array(mixed)).to_pylist()):
+        bits, language = min((-np.log2([*map(own, grams_of(text))]).mean(), name) for name, own in chances.items())
+        assert (verdict["lang_pred"], verdict["cross_entropy"]) == (language, pytest.approx(bits, rel=1e-4))
+
+
+def test_the_sample_bounds_a_large_language_and_keeps_every_small_one(labelled, models):
+    giant = table(labelled.sparkSession, LABELLED, [(prose(random.Random(7), 50_000, "east"), "east")])
+    sampled = fit_languages(labelled.union(giant), sample_bytes=3000)
+    assert list(sampled.levels) == ["east", "north", "south"]
+    assert 0 < len(sampled.levels["north"][-1].shares.hashes) < len(models.levels["north"][-1].shares.hashes)
+
+
 def test_known_languages_stay_and_others_are_rejected(spark, models):
     draw = random.Random(1)
     texts = [prose(draw, size, language) for language in SYLLABLES for size in (12, 60, 400)]
