@@ -6,12 +6,12 @@ greedy walk along the groups needs no more shards than there are.
 
 The running totals of the groups stay in Spark. The search sees only a bounded number of them, walks
 once by what it knows for sure and once by what it may hope for, and asks for more totals wherever the
-two walks differ. When both need the same capacity, that capacity is exact.
+two walks differ. When both need the same capacity, that capacity is exact. If the totals held reach their
+bound first, each remaining capacity is tried on its own, forgetting the totals that its walk has passed.
 """
 
 from __future__ import annotations
 
-import logging
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable
 from itertools import accumulate, pairwise
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from gaugelake.llm.frames import Carried, digest, integers
 from gaugelake.runtime import checkpoint
 
-log = logging.getLogger(__name__)
-
 # Running totals are taken within this many buckets of groups, and a group's rows are numbered within this many lanes.
 _BUCKETS, _LANES = 8192, 1024
 _EVENING_SWEEPS = 32
@@ -46,27 +44,32 @@ def assign_shards(
     row_overhead: int = 16,
     seed: int = 0,
     max_boundaries: int = 1_000_000,
+    order_col: str | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """Add each row's ``size``, its ``shard`` and its ``slot`` in that shard, both counted from 0 without gaps.
 
     A row's size is the UTF-8 bytes of its text plus ``row_overhead``. Null texts have no bytes and
     form one group. A group larger than the capacity gets a shard to itself while the others stay
     even, and shards are left empty only if there are too few groups. Repeated rows take consecutive
-    slots, and null ids come first among equals. The search holds about ``max_boundaries`` totals at
-    most, which makes it exact up to some hundreds of shards; with more, it cuts at the totals it has
-    and warns, naming the capacity it reached and the least that any cut could reach.
+    slots, and null ids come first among equals. A text of any length stays whole. The search holds
+    about ``max_boundaries`` totals, which bounds its memory and never its result.
+
+    With ``order_col``, a number from 0 to 1, the rows are cut in that order instead, and those with
+    equal numbers are the groups; null counts as 0. With ``size_col``, the sizes are given, 1 at least.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     text = F.col(text_col).cast("string")
-    carried = Carried(
-        docs,
-        id=F.col(id_col),
-        lane=F.pmod(F.xxhash64(F.col(id_col)), _LANES),
-        digest=digest(text),
-        size=F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + row_overhead,
-    )
-    lanes, end = _running_totals(carried.frame, seed)
+    size, group = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + row_overhead, digest(text)
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "group"), _BUCKETS)
+    if size_col:
+        size = F.greatest(F.col(size_col).cast("long"), F.lit(1))
+    if order_col:
+        group = F.least(F.greatest(F.col(order_col).cast("double"), F.lit(0.0)), F.lit(1.0))
+        bucket = F.floor(F.col("group") * (_BUCKETS - 1))
+    carried = Carried(docs, id=F.col(id_col), lane=F.pmod(F.xxhash64(F.col(id_col)), _LANES), group=group, size=size)
+    lanes, end = _running_totals(carried.frame, bucket)
 
     def look_up(wanted: Iterable[int]) -> list[Boundary]:
         asked = docs.sparkSession.range(1, numPartitions=1).select(F.explode(integers(wanted)).alias("groups"))
@@ -76,9 +79,9 @@ def assign_shards(
     starts = minimax_cuts(end, shards, look_up, max_boundaries)
     shard = _last_at_most([start.groups for start in starts], F.col("groups"))
     first_slot = F.col("rows_before") - F.get(integers(start.rows for start in starts), F.col("shard"))
-    places = lanes.withColumn("shard", shard).select("digest", "lane", "shard", first_slot.alias("first_slot"))
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("digest", "lane").orderBy("id")) - 1
-    placed = carried.frame.join(places.hint("merge"), ["digest", "lane"])
+    places = lanes.withColumn("shard", shard).select("group", "lane", "shard", first_slot.alias("first_slot"))
+    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("group", "lane").orderBy("id")) - 1
+    placed = carried.frame.join(places.hint("merge"), ["group", "lane"])
     return carried.restore(placed, size=F.col("size"), shard=F.col("shard"), slot=slot)
 
 
@@ -105,14 +108,43 @@ def minimax_cuts(
             parts = min(width, 2 + max(probes, 8 * shards) * (after.size - before.size) // size)
             wanted.update(before.groups + width * part // parts for part in range(1, parts))
         if len(line.known) > 2 and len(line.known) + len(wanted) > max_boundaries:
-            reached, least = (line.smallest_capacity(hopeful) for hopeful in (False, True))
-            log.warning("max_boundaries ends the search at a capacity of %d; the best is at least %d", reached, least)
-            break
+            return _settled(line, look_up, max(max_boundaries // 4, probes, 2)).cuts()
         line = _Line(line.known + look_up(sorted(wanted)), shards)
         gaps = line.doubtful_gaps()
     return line.cuts()
 
 
+def _settled(coarse: _Line, look_up: Callable[[list[int]], list[Boundary]], room: int) -> _Line:
+    """The end of the binary search, one capacity at a time: a line that holds the cuts of the smallest that fits."""
+    (low, high), best = (coarse.smallest_capacity(hopeful) for hopeful in (True, False)), coarse
+    while low < high:
+        if fitting := _walked(coarse, middle := (low + high) // 2, look_up, room):
+            high, best = middle, fitting
+        else:
+            low = middle + 1
+    return best
+
+
+def _walked(coarse: _Line, capacity: int, look_up: Callable[[list[int]], list[Boundary]], room: int) -> _Line | None:
+    """A line on which ``capacity`` is sure to fit, if it does. The earliest doubts are settled ``room`` at a time."""
+    line, total = coarse, coarse.sizes[-1]
+    while (sure := line.walk(capacity, hopeful=False))[-1] < total:
+        hoped = line.walk(capacity, hopeful=True)
+        if hoped[-1] < total:
+            return None
+        needed, wanted, done = set(coarse.known), set(), 0
+        for earliest, latest in zip(sure, hoped):
+            first, last = max(bisect_right(line.sizes, earliest) - 1, done), bisect_right(line.sizes, latest)
+            needed.update(line.known[first : last + 1])
+            for before, after in pairwise(line.known[first : last + 1] if earliest < latest else ()):
+                width = after.groups - before.groups
+                parts = min(width, room - len(wanted))
+                wanted.update(before.groups + width * part // parts for part in range(1, parts))
+            done = max(done, last)
+        line = _Line([*needed, *look_up(sorted(wanted))], line.shards)
+    return line
+
+
 class _Line:
     """The row of groups as far as it is known. Between two known boundaries lie one group or several unknown ones."""
 
@@ -173,24 +205,24 @@ class _Line:
         return min((max(above - 1, start + 1), above), key=lambda at: abs(2 * self.sizes[at] - twice))
 
 
-def _running_totals(rows: DataFrame, seed: int) -> tuple[DataFrame, Boundary]:
+def _running_totals(rows: DataFrame, bucket: Column) -> tuple[DataFrame, Boundary]:
     """What lies before each lane of each group, and the boundary after the last group."""
-    order = Window.partitionBy("bucket").orderBy("digest", "lane")
+    order = Window.partitionBy("bucket").orderBy("group", "lane")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lanes = checkpoint(
-        rows.groupBy("digest", "lane")
+        rows.groupBy("group", "lane")
         .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-        .withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "digest"), _BUCKETS).cast("int"))
-        .withColumn("opens", ~F.lag("digest").over(order).eqNullSafe(F.col("digest")))
+        .withColumn("bucket", bucket.cast("int"))
+        .withColumn("opens", ~F.lag("group").over(order).eqNullSafe(F.col("group")))
         .withColumns(
             {"groups": F.count_if("opens").over(so_far) - 1}
             | {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in ("size", "rows")}
         )
     )
     sums = lanes.groupBy("bucket").agg(F.count_if("opens"), F.sum("size"), F.sum("rows"))
-    totals = {bucket: figures for bucket, *figures in sums.collect()}
+    totals = {number: figures for number, *figures in sums.collect()}
     offsets = {
-        name: list(accumulate((totals.get(bucket, (0, 0, 0))[at] for bucket in range(_BUCKETS)), initial=0))
+        name: list(accumulate((totals.get(number, (0, 0, 0))[at] for number in range(_BUCKETS)), initial=0))
         for at, name in enumerate(("groups", "size_before", "rows_before"))
     }
     shifted = {name: F.col(name) + F.get(integers(before), F.col("bucket")) for name, before in offsets.items()}

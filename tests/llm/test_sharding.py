@@ -40,6 +40,7 @@ def test_the_largest_shard_equals_the_best_of_all_partitions(sizes, shards):
 
     found, _ = loads(sizes, shards, probes=1)
     assert max(found) == best(0, shards) and len(found) == min(shards, len(sizes)) and min(found) > 0
+    assert max(loads(sizes, shards, probes=1, max_boundaries=1)[0]) == best(0, shards)
 
 
 def test_the_search_is_exact_after_seeing_few_of_many_groups():
@@ -47,16 +48,14 @@ def test_the_search_is_exact_after_seeing_few_of_many_groups():
     sizes = [int(draw.lognormvariate(7, 1.2)) + 16 for _ in range(300_000)]
     found, asked = loads(sizes, 40, probes=8192)
     assert max(found) == max(loads(sizes, 40, probes=10**7)[0]) and asked < 40_000
-    assert max(loads(sizes, 40, probes=8192, max_boundaries=1)[0]) < 1.01 * max(found)
+    assert max(loads(sizes, 40, probes=8192, max_boundaries=1)[0]) == max(found)
 
 
-def test_a_search_that_is_cut_short_says_how_far_off_it_can_be(caplog):
+@pytest.mark.parametrize("shards, max_boundaries", [(7, 1), (300, 4000)])
+def test_a_search_with_little_memory_is_just_as_exact(shards, max_boundaries):
     sizes = random.Random(2).choices(range(1, 100), k=20_000)
-    best = max(loads(sizes, 7, probes=16)[0])
-    assert not caplog.records
-    found = max(loads(sizes, 7, probes=16, max_boundaries=1)[0])
-    ((reached, least),) = (record.args for record in caplog.records)
-    assert least <= best <= found <= reached
+    found, _ = loads(sizes, shards, probes=16, max_boundaries=max_boundaries)
+    assert max(found) == max(loads(sizes, shards, probes=10**6)[0])
 
 
 def test_a_giant_group_leaves_the_other_shards_even():
