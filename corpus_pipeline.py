@@ -2,7 +2,8 @@
 
 Every stage reads all that the one before kept and is written as Parquet, so the loss of an executor
 costs at most a part of one stage. All stages but the last return the columns of ``documents``. Null
-and empty texts leave at the first stage, and an empty table passes through them all.
+and empty texts leave at the first stage, every stage takes texts of any length whole, and an empty table
+passes through them all.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugelake.llm.decontamination import find_leaks
 from gaugelake.llm.frames import Carried
 from gaugelake.llm.language import fit_languages, identify_languages
+from gaugelake.llm.mixing import interleave
 from gaugelake.llm.queries import SHARDS, table, weighted_mix
 from gaugelake.llm.sharding import assign_shards
 from gaugelake.llm.similarity import drop_near_duplicates
@@ -43,8 +45,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, ``shard`` and ``slot``."""
-    return assign_shards(docs, SHARDS)
+    """Put the mix in training order, copies an ``epoch`` apart, and cut it so that every ``shard`` has that mix."""
+    return assign_shards(interleave(docs), SHARDS, order_col="turn", size_col="size")
 
 
 STAGES = [

@@ -87,9 +87,9 @@ def mix_sources(
 
     No source is read more than ``max_epochs`` times; what it cannot supply is shared among the
     others by weight. Null is a source like any other. A source whose weight is missing or not above
-    0 gets nothing, and one listed twice gets the sum. Null and empty texts have size 0, repeated
-    rows all count, and equal quotients go to the source that sorts first. The same seed gives the
-    same mix however the input is partitioned.
+    0 gets nothing, and one listed twice gets the sum. Null and empty texts have size 0, a very long
+    one counts whole and fills many blocks, repeated rows all count, and equal quotients go to the
+    source that sorts first. The same seed gives the same mix however the input is partitioned.
     """
     text = F.col(text_col).cast("string")
     carried = Carried(
@@ -122,6 +122,49 @@ def mix_sources(
     return Mix(quotas.select(source, "shard", "blocks", "start", "end"), documents, source_col)
 
 
+def interleave(
+    docs: DataFrame,
+    row_overhead: int = 16,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """Add each row's ``epoch``, its ``size`` in bytes and its ``turn``, from 0 to 1, in a training order.
+
+    This is for the rows of :meth:`Mix.whole_documents`, with the mix's seed. Each source is read in its
+    seeded order, epoch after epoch, so repeated rows lie one epoch apart. A row's turn is the share of
+    its source that is read by the row's middle, which is the Sainte-Laguë order for blocks of unequal
+    size. Up to any turn, every source is then within half a document of that share of itself. A null or
+    empty text has the size ``row_overhead``, and a very long one stays whole.
+    """
+    text = F.col(text_col).cast("string")
+    carried = Carried(
+        docs,
+        key=_key(F.col(source_col)),
+        draw=F.xxhash64(F.lit(seed), F.col(id_col), text),
+        size=F.greatest(F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + row_overhead, F.lit(1)),
+    )
+    rows, source = carried.frame.withColumn("lane", F.pmod("draw", _LANES)), Window.partitionBy("key")
+    lanes = (
+        rows.groupBy("key", "lane", "draw", "size")
+        .count()
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        .groupBy("key", "lane", "epoch")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("start", _sum_before("size", source.orderBy("epoch", "lane")))
+        .withColumn("total", F.sum("size").over(source))
+        .groupBy("key", "lane", "total")
+        .agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    )
+    in_lane = Window.partitionBy("key", "lane").orderBy("draw", "size")
+    earlier_copies = F.row_number().over(in_lane) - F.rank().over(in_lane)
+    placed = rows.join(lanes, ["key", "lane"]).withColumn("epoch", earlier_copies)
+    within = _sum_before("size", Window.partitionBy("key", "lane", "epoch").orderBy("draw", "size"))
+    turn = (F.get("starts", F.col("epoch")) + within + F.col("size") / 2) / F.col("total")
+    return carried.restore(placed, epoch=F.col("epoch"), size=F.col("size"), turn=turn)
+
+
 def _key(source: Column) -> Column:
     """A join key that tells null from every name."""
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))

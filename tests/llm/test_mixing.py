@@ -7,7 +7,9 @@ from collections import Counter
 
 import pytest
 
-from gaugelake.llm.mixing import mix_sources, rotating_weights
+from gaugelake.llm.mixing import interleave, mix_sources, rotating_weights
+from gaugelake.llm.sharding import assign_shards
+from gaugelake.runtime import stored
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import BLANKS, assert_carried, table, with_clashes
 
@@ -96,3 +98,25 @@ def test_ties_missing_weights_and_empty_tables(spark):
         mix_sources(docs, table(spark, WEIGHTS, [])).documents.select("target", "taken").distinct(), [(0.0, 0)]
     )
     assert mix_sources(table(spark, DOCS, []), weights).documents.count() == 0
+
+
+def test_every_shard_follows_the_mix_and_copies_lie_an_epoch_apart(spark):
+    draw = random.Random(1)
+    sources = ["big"] * 2400 + ["small"] * 300 + [None] * 900
+    docs = table(spark, DOCS, [(id, "w " * draw.randint(0, 40) or None, source) for id, source in enumerate(sources)])
+    mix = mix_sources(docs, table(spark, WEIGHTS, [("big", 2.0), ("small", 1.0), (None, 2.0)]))
+    ordered = interleave(with_clashes(stored(mix.whole_documents().select(docs.columns)), "EPOCH", "starts"))
+    result = stored(assign_shards(ordered, 8, order_col="turn", size_col="size"))
+    assert_carried(result)
+    found = result.orderBy("shard", "slot").collect()
+    assert [row.turn for row in found] == sorted(row.turn for row in found)
+
+    largest = max(row.size for row in found)
+    for source in set(sources):
+        own = [row for row in found if row.source == source]
+        quota = sum(row.size for row in own) / 8
+        assert all(abs(sum(row.size for row in own if row.shard == at) - quota) <= 2 * largest for at in range(8))
+        epoch = sources.count(source)
+        assert all((row.doc_id, row.epoch) == (own[at % epoch].doc_id, at // epoch) for at, row in enumerate(own))
+    assert max(row.epoch for row in found) == 2
+    assert interleave(table(spark, DOCS, [])).count() == 0
