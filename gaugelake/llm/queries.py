@@ -16,6 +16,7 @@ from gaugelake.llm.sharding import assign_shards
 from gaugelake.llm.similarity import similarity_classes
 from gaugelake.llm.substrings import remove_repeats
 from gaugelake.llm.toxicity import fit_toxicity, score_toxicity
+from gaugelake.llm.urls import judge_captures, validity_intervals
 from gaugelake.llm.warc import Archive, header_field, payload_digest
 from gaugelake.runtime import scratch_folder
 
@@ -80,6 +81,11 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def url_verdicts(captures: DataFrame, list_entries: DataFrame) -> DataFrame:
+    """Every capture with the verdict of a log of list entries as it stood when the capture was fetched."""
+    return judge_captures(captures, validity_intervals(list_entries))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the weighted mix takes from each document."""
     mixed = weighted_mix(table(spark, folder, "documents")).documents

@@ -14,13 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.llm.addresses import host_labels, path_segments
 from gaugelake.llm.frames import Carried
+from gaugelake.operators.reshape import computed_once
 from gaugelake.operators.skew import lookup
 from gaugelake.runtime import measure
 
-# Scheme, user and port are skipped; the groups are the host and the path.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?([^?#]*)"
-_ADDRESS = r"^(\[.*\]|[0-9.]+)$"
 # Times are microseconds while they are compared, with these two for "since always" and "until further notice".
 _ALWAYS, _OPEN = -(2**63), 2**63 - 1
 
@@ -33,9 +32,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     without a date has always held. At one instant, remove beats block and block beats allow. Repeated
     entries change nothing, and those without a host or a known action are ignored.
     """
-    labels, segments = _parts(F.col("pattern"))
+    parts = {"labels": host_labels(F.col("pattern")), "segments": path_segments(F.col("pattern"))}
+    labels, segments = map(F.col, parts)
     history = Window.partitionBy("list_name", "pattern").orderBy("changed_at")
-    changes = entries.select(
+    changes = computed_once(entries.select("list_name", "pattern", "action", "changed_at"), **parts).select(
         F.col("list_name").cast("string").alias("list_name"),
         F.when(F.size(labels) > 0, _key(labels, segments)).alias("pattern"),
         F.lower("action").alias("action"),
@@ -60,11 +60,13 @@ def judge_captures(
 
     Of the entries active at fetch time, that with the longest host decides, then that with the
     longest path; among equals a block beats an allow, and then the last list by name. Hosts ignore
-    case, paths do not, and query and fragment play no part. A capture that no entry covers, or that
-    has no host, is not blocked. One without a time is judged by the lists as they stand now. Repeated
-    rows each get the verdict.
+    case, paths do not, and query and fragment play no part. Escapes, backslashes, dot segments and
+    Punycode are resolved first, in URLs of any length. A capture that no entry covers, or that has no
+    host, is not blocked. One without a time is judged by the lists as they stand now. Repeated rows
+    each get the verdict.
     """
-    depths = [F.size(part) for part in _parts(F.col("pattern"))]
+    host = F.substring_index("pattern", "/", 1)
+    depths = F.size(F.split(host, r"\.")), F.size(F.split("pattern", "/")) - 1
     rules = measure(
         intervals.select(
             "pattern",
@@ -79,18 +81,18 @@ def judge_captures(
     )
     # No pattern is deeper than the deepest, so the rest of a URL cannot matter.
     most_labels, most_segments = rules.facts["labels"] or 1, rules.facts["segments"] or 0
-    labels, segments = _parts(F.col(url_col))
-    carried = Carried(
-        captures,
-        labels=F.reverse(F.slice(F.reverse(labels), 1, most_labels)),
-        segments=F.slice(segments, 1, most_segments),
-        at=F.coalesce(F.unix_micros(F.col(time_col).cast("timestamp")), F.lit(_OPEN - 1)),
+    at = F.coalesce(F.unix_micros(F.col(time_col).cast("timestamp")), F.lit(_OPEN - 1))
+    carried = Carried(captures, url=F.col(url_col), at=at)
+    rows = computed_once(
+        carried.frame,
+        labels=F.reverse(F.slice(F.reverse(host_labels(F.col("url"))), 1, most_labels)),
+        segments=F.slice(path_segments(F.col("url")), 1, most_segments),
     )
     place = ["labels", "segments", "at"]
     hosts = F.transform("labels", lambda _, at: F.slice("labels", at + 1, most_labels))
     paths = F.transform(F.sequence(F.lit(0), F.size("segments")), lambda depth: F.slice("segments", 1, depth))
     keys = F.flatten(F.transform(hosts, lambda host: F.transform(paths, lambda path: _key(host, path))))
-    probes = carried.frame.select(*place).distinct().withColumn("pattern", F.explode(keys))
+    probes = rows.select(*place).distinct().withColumn("pattern", F.explode(keys))
     decided = (
         lookup(probes, rules, ["pattern"], "inner")
         .where((F.col("since") <= F.col("at")) & (F.col("at") < F.col("until")))
@@ -98,18 +100,11 @@ def judge_captures(
         .agg(F.max("rule").alias("rule"))
     )
     return carried.restore(
-        lookup(carried.frame, decided, place),
+        lookup(rows, decided, place),
         blocked=F.col("rule.action").eqNullSafe("block"),
         **{name: F.col("rule")[name] for name in ("list_name", "pattern", "valid_from")},
     )
 
 
-def _parts(url: Column) -> tuple[Column, Column]:
-    """The labels of a URL's host and the segments of its path. A numeric address is one label."""
-    host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.rtrim(F.regexp_extract(url, _URL, 2))
-    labels = F.when(host.rlike(_ADDRESS), F.array(host)).otherwise(F.split(host, r"\."))
-    return F.array_remove(labels, ""), F.array_remove(F.split(path, "/"), "")
-
-
 def _key(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)

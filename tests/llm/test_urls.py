@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import random
+from urllib.parse import urlsplit
 
+from pyspark.sql import functions as F
+
+from gaugelake.llm import queries
+from gaugelake.llm.addresses import host_labels
 from gaugelake.llm.urls import judge_captures, validity_intervals
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import assert_carried, table, with_clashes
 from tests.samples import minutes
 
@@ -100,3 +105,43 @@ def test_against_replaying_the_log_with_a_hot_host(spark, crowded):
 def test_empty_tables(spark):
     assert_same_rows(judged(spark, [], [("http://a.example/", 0)]).select("blocked", "pattern"), [(False, None)])
     assert judged(spark, [("l", "a.example", "block", 0)], []).count() == 0
+
+
+def test_no_spelling_of_a_place_gets_around_its_entry(spark):
+    patterns = ["bad.example", "ok.example/adult", "xn--bcher-kva.example", "例え.example/a%20b+c", "ok.example/%2541"]
+    blocked = [
+        "http://b%61d.example/",
+        "http://bad.example\\@good.example/",
+        "http:\\\\bad。example",
+        "http:/ba\td.example",
+        "http://ok.example/%61dult/x",
+        "http://ok.example/x/../adult/y",
+        "http://ok.example/../%2e/x/%2E%2e/adult/100%",
+        "http://BÜCHER.example/",
+        "http://xn--r8jz45g.example/a b%2Bc",
+        "http://ok.example/%2541",
+    ]
+    passed = ["http://ok.example/adult/../x", "http://good.example\\@bad.example/", "http://ok.example/%41", "%", "%ff"]
+    found = judged(spark, [("l", pattern, "block", 0) for pattern in patterns], [(url, 1) for url in blocked + passed])
+    assert_same_rows(found.select("url", "blocked"), [(url, url in blocked) for url in blocked + passed])
+
+
+def test_punycode_is_decoded_as_pythons_codec_does(spark):
+    draw = random.Random(5)
+    names = ["".join(draw.choices("ab1-éüжя例えテ😀", k=draw.randint(0, 9))) + draw.choice("éж例😀") for _ in range(300)]
+    malformed = ["xn--", "xn--" + "9" * 58 + "a", "xn--a-" + "z" * 100]
+    hosts = [f"xn--{name.encode('punycode').decode()}" for name in names] + malformed
+    found = table(spark, "url string", zip(hosts)).select(host_labels(F.col("url"))[0])
+    assert_same_rows(found, zip(names + malformed))
+
+
+def test_a_whole_crawl_is_judged_by_the_entries_of_its_fetch_times(spark, medium_folder):
+    urls = [url for (url,) in rows_of(queries.table(spark, medium_folder, "pages").select("url"))]
+    captures = [(url, at % 90) for at, url in enumerate(urls)]
+    listed = sorted({urlsplit(url).hostname for url in urls})[::3]
+    entries = [("l", host, *change) for host in listed for change in (("block", 30), ("remove", 60))]
+    found = queries.url_verdicts(table(spark, CAPTURES, timed(captures)), table(spark, ENTRIES, timed(entries)))
+    covered = tuple(f".{host}" for host in listed)
+    expected = [(url, 30 <= at < 60 and f".{urlsplit(url).hostname}".endswith(covered)) for url, at in captures]
+    assert_same_rows(found.select("url", "blocked"), expected)
+    assert any(blocked for _, blocked in expected)
