@@ -108,7 +108,8 @@ def similarity_classes(
     Jaccard similarity, and ``n_links`` counts a row's links. ``class_id`` is the smallest id that
     chains of links lead to, and ``copy_of`` the smallest with the very same text. A text shorter than
     a shingle is one shingle. A null or blank text has none and is a class of its own. Repeated rows
-    are copies of each other. A null id is linked like any other but never names a class.
+    are copies of each other. A null id is linked like any other but never names a class. All shingles
+    of a very long text count.
     """
     rows, classes = _classes(docs, forest, id_col, text_col)
     return lookup(rows.select("id", "digest"), classes, ["digest"], weight="copies").select(

@@ -47,7 +47,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     within one text too, and windows are judged on the input. Each row comes back with what is left
     of its text, ``n_words``, ``n_removed`` and ``removed``, the ranges [start, end) of word positions.
     Kept words keep their spacing. A null text has no words and stays null, a text shorter than the
-    window stays whole, repeated rows are repeats of each other, and null ids are like any other.
+    window stays whole, a very long one is searched to its end, repeated rows are repeats of each
+    other, and null ids are like any other.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

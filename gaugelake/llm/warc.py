@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.llm.frames import expose_package
 from gaugelake.operators.skew import lookup
-from gaugelake.runtime import stored
+from gaugelake.runtime import Measured, stored
 
 _CRLF = "\r\n"
 _PARTS = ("warc_header", "http_header", "payload")
@@ -35,6 +35,8 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.IGNORECASE | re.MULTILINE)
 _HOLDS_HTTP = re.compile(rb"^content-type:\s*application/http", re.IGNORECASE | re.MULTILINE)
 _BATCH_BYTES = 8 << 20
+# What a stored payload takes in memory besides its compressed bytes.
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class Archive:
         id is a response and the others revisit it. Null HTML is an empty payload, a null URL is
         ``about:blank``, and white space in a URL is escaped. Without ``fetched_at``, or where it is
         null, the date is the time of writing. Repeated rows give repeated records, and a page without
-        an id is always a response.
+        an id is always a response. A payload of any length is stored whole.
         """
         expose_package(self.spark)
         now = F.lit(datetime.now(timezone.utc))
@@ -101,7 +103,8 @@ class Archive:
     def records(self) -> DataFrame:
         """Every record as stored, and as ``content`` its payload or, for a revisit made here, the one it refers to.
 
-        A payload that is missing or no longer matches its address fails the read.
+        The records of a payload that many share are spread over tasks. A payload that is missing or
+        no longer matches its address fails the read.
         """
         expose_package(self.spark)
         headers = self.spark.read.schema(
@@ -109,7 +112,9 @@ class Archive:
         )
         payloads = self.spark.read.schema("address binary, blob binary").parquet(f"{self.path}/payloads")
         content = F.arrow_udf(_verified, "binary").asNondeterministic()("address", "blob")
-        rows = headers.parquet(f"{self.path}/records").join(payloads, "address", "left").withColumn("content", content)
+        count, size = payloads.agg(F.count("*"), F.sum(F.length("blob") + _ROW_BYTES)).first()
+        joined = lookup(headers.parquet(f"{self.path}/records"), Measured(payloads, count, size or 0, {}), ["address"])
+        rows = joined.withColumn("content", content)
         payload = F.when(F.col("carries_payload"), F.col("content")).otherwise(F.lit(b""))
         return rows.select("warc_header", "http_header", payload.alias("payload"), "content")
 

@@ -36,7 +36,8 @@ def by_hand(rows: list[tuple], target: list[str | None], features: Features, per
     corpus = Counter(bucket for _, text in rows for bucket in buckets(text))
     wanted = Counter(bucket for text in target for bucket in buckets(text))
     sizes = corpus.total() + features.buckets, wanted.total() + features.buckets
-    gains = {at: math.floor(1000 * math.log((wanted[at] + 1) * sizes[0] / ((corpus[at] + 1) * sizes[1]))) for at in corpus}
+    ratios = {at: (wanted[at] + 1) * sizes[0] / ((corpus[at] + 1) * sizes[1]) for at in corpus}
+    gains = {at: math.floor(1000 * math.log(ratio)) for at, ratio in ratios.items()}
     weights = [sum(gains[bucket] for bucket in buckets(text)) for _, text in rows]
     scores = [weight + noise(id) for weight, (id, _) in zip(weights, rows)]
     eligible = [at for at, (_, text) in enumerate(rows) if len(words(text)) >= min_words]
