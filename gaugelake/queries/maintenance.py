@@ -26,7 +26,7 @@ def silver_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     """Store the history, remove the copies that retried appends left, and give each reading with its count of them."""
     lake = lake_with_history(spark, folder)
     maintenance.deduplicate(lake)
-    return lake.silver.read().select(*READING, "copies")
+    return lake.silver.read().select(*READING, F.coalesce("copies", F.lit(1)).alias("copies"))
 
 
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:

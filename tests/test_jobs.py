@@ -186,7 +186,7 @@ def test_repair_registers_new_folders_and_forgets_lost_ones(lake):
     lake.silver.replace(readings(lake.spark, series("a", [3.0], 120)), [lake.silver.folder(2024, 2, 29, 23)])
 
     def repair():
-        return catalog.repair_and_report(lake.spark, name).select(F.col("partition")["hour"], "change")
+        return catalog.repair_partitions(lake.spark, name).select(F.col("partition")["hour"], "change")
 
     assert_same_rows(repair(), [("23", "dropped"), ("0", "kept"), ("1", "added")])
     assert_same_rows(repair(), [("0", "kept"), ("1", "kept")])
@@ -317,3 +317,8 @@ def test_an_older_summary_never_overwrites_a_newer_one(lake):
         assert_same_rows(
             alerting.fleet_summary(lake).read().select("hour", "anomaly_count", "version_id"), [("09", 5, 1)]
         )
+
+
+def test_a_run_without_any_reading_is_ok(lake):
+    result = hourly.run_hourly(lake, raw(lake.spark, FIRST, []), database())
+    assert (result.status, result.anomalies, result.latest) == ("OK", 0, [])
