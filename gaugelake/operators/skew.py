@@ -42,7 +42,20 @@ def lookup(
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     strategy = "shuffle_hash" if table.size / partitions <= broadcast_bytes(spark) else "merge"
-    sizes = table.frame.select(*keys, F.col(weight).alias("count")) if weight else rows.groupBy(*keys).count()
+    sizes = table.frame.select(*keys, F.col(weight).alias("count")) if weight else None
+    return salted_join(rows, table.frame, keys, how, sizes, strategy)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    sizes: DataFrame | None = None,
+    strategy: str = "merge",
+) -> DataFrame:
+    """:func:`lookup` for a table that is known to be large. ``sizes`` has each key's ``count`` of rows, if known."""
+    spark, sizes = rows.sparkSession, rows.groupBy(*keys).count() if sizes is None else sizes
     crowded = measure(
         sizes.where(F.col("count") > group_rows(spark))
         .orderBy(F.desc("count"))
@@ -50,13 +63,13 @@ def lookup(
         .select(*keys, F.ceil(F.col("count") / group_rows(spark)).alias("_lanes"))
     )
     if not crowded.rows:
-        return rows.join(table.frame.hint(strategy), keys, how)
+        return rows.join(table.hint(strategy), keys, how)
 
     # The salt is the input partition, not the row: identical rows spread too, and a rerun task salts alike.
     lane = F.pmod(F.xxhash64(F.spark_partition_id()), F.col("_lanes"))
     every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
     salted = _with_lanes(rows, crowded.frame, keys).withColumn("_lane", lane).drop("_lanes")
-    copies = _with_lanes(table.frame, crowded.frame, keys).withColumn("_lane", every_lane).drop("_lanes")
+    copies = _with_lanes(table, crowded.frame, keys).withColumn("_lane", every_lane).drop("_lanes")
     return salted.join(copies.hint(strategy), [*keys, "_lane"], how).drop("_lane")
 
 
