@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.llm.frames import expose_package
-from gaugelake.operators.skew import lookup
-from gaugelake.runtime import Measured, stored
+from gaugelake.operators.skew import lookup, salted_join
+from gaugelake.runtime import stored
 
 _CRLF = "\r\n"
 _PARTS = ("warc_header", "http_header", "payload")
@@ -35,8 +35,6 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.IGNORECASE | re.MULTILINE)
 _HOLDS_HTTP = re.compile(rb"^content-type:\s*application/http", re.IGNORECASE | re.MULTILINE)
 _BATCH_BYTES = 8 << 20
-# What a stored payload takes in memory besides its compressed bytes.
-_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -112,8 +110,7 @@ class Archive:
         )
         payloads = self.spark.read.schema("address binary, blob binary").parquet(f"{self.path}/payloads")
         content = F.arrow_udf(_verified, "binary").asNondeterministic()("address", "blob")
-        count, size = payloads.agg(F.count("*"), F.sum(F.length("blob") + _ROW_BYTES)).first()
-        joined = lookup(headers.parquet(f"{self.path}/records"), Measured(payloads, count, size or 0, {}), ["address"])
+        joined = salted_join(headers.parquet(f"{self.path}/records"), payloads, ["address"])
         rows = joined.withColumn("content", content)
         payload = F.when(F.col("carries_payload"), F.col("content")).otherwise(F.lit(b""))
         return rows.select("warc_header", "http_header", payload.alias("payload"), "content")

@@ -105,3 +105,13 @@ def test_damage_is_noticed(spark, tmp_path):
 
 def test_no_pages_give_no_records(spark, tmp_path):
     assert stored(spark, tmp_path, []).records().count() == 0
+
+
+def test_the_records_of_a_common_payload_are_read_back_by_several_tasks(spark, tmp_path, crowded):
+    rows = [(id, "http://a.example/", "same" if id % 10 else f"page {id}") for id in range(300)]
+    archive = Archive(spark, str(tmp_path / "archive"))
+    parts = "cast(page_id AS string) AS warc_header", "url AS http_header", "html AS payload"
+    archive.store_records(table(spark, "page_id bigint, url string, html string", rows, 12).selectExpr(*parts))
+    found = archive.records().selectExpr("cast(content AS string) AS html", "spark_partition_id() AS task").collect()
+    assert sorted(row.html for row in found) == sorted(html for *_, html in rows)
+    assert len({row.task for row in found if row.html == "same"}) > 1
