@@ -22,6 +22,7 @@ from gaugelake.schemas import VERDICT
 from gaugelake.sources.bronze import land_files
 from gaugelake.sources.catalog import DEFAULT_DATABASE, GOLD_SUMMARY, declare_tables, table_name
 from gaugelake.sources.lake import BatchHour, Lake
+from gaugelake.sources.storage import few_listing_tasks
 from gaugelake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -124,7 +125,8 @@ def fetch_summaries(lake: Lake, hours: Sequence[BatchHour]) -> dict[BatchHour, i
 
 def validate_summary(spark: SparkSession, database: str = DEFAULT_DATABASE) -> list[Row]:
     """Query the summary table by name for its five newest hours. A failing query raises; an empty table does not."""
-    latest = latest_summaries(spark.table(table_name(database, GOLD_SUMMARY))).collect()
+    with few_listing_tasks(spark):
+        latest = latest_summaries(spark.table(table_name(database, GOLD_SUMMARY))).collect()
     log.info("newest summaries: %s", [tuple(row) for row in latest])
     return latest
 

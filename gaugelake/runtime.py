@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -46,9 +47,13 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
-    """The results of a few independent Spark actions, submitted at once so that they share the cluster."""
+    """The results of a few independent Spark actions, submitted at once so that they share the cluster.
+
+    They keep the caller's job group and scheduler pool, so stopping a stream or cancelling a group ends them too.
+    """
+    as_caller = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(actions)) as pool:
-        return [started.result() for started in [pool.submit(action) for action in actions]]
+        return [started.result() for started in [pool.submit(as_caller(action)) for action in actions]]
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gaugelake.runtime import scratch_folder, setting, shared_folder
+from gaugelake.runtime import scratch_folder, setting, shared_folder, side_by_side
 
 
 class StandInContext:
@@ -46,3 +46,13 @@ def test_a_setting_is_restored_after_an_error(spark):
     with pytest.raises(ZeroDivisionError), setting(spark, "spark.gaugelake.example", "1"):
         raise ZeroDivisionError
     assert spark.conf.get("spark.gaugelake.example", None) is None
+
+
+def test_concurrent_actions_belong_to_the_callers_job_group(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "caller")
+    try:
+        assert side_by_side(spark.range(2).count, spark.range(3).count) == [2, 3]
+        assert side_by_side(lambda: context.getLocalProperty("spark.jobGroup.id")) == ["caller"]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
