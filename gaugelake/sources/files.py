@@ -12,6 +12,7 @@ import io
 import posixpath
 import re
 import sys
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, BinaryIO
@@ -32,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PIECE_BYTES = 8 * 1024 * 1024
 # Opening a file weighs as much as reading this many bytes.
 _OPENING_BYTES = 64 * 1024
+# How long to wait for a store's clock to tick. Object stores give times only to the second.
+_TICK_SECONDS = 0.25
 # Hadoop's names for the stores that Arrow calls otherwise.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -66,6 +69,7 @@ def write_bodies(files: DataFrame, base: str, drafts: str, aside: str) -> DataFr
 
     A file appears whole, by a rename from the folder ``drafts``. One that has these bytes already is
     not touched, so a task can run twice; one that has others is first moved to the folder ``aside``.
+    A replacement never has the stamp of the file it replaces, however coarse the store's clock is.
     """
 
     def holds(store: fs.FileSystem, found: fs.FileInfo, body: bytes) -> bool:
@@ -82,8 +86,7 @@ def write_bodies(files: DataFrame, base: str, drafts: str, aside: str) -> DataFr
         path, body = file["path"], file.pop("body")
         if not holds(store, found := store.get_file_info(path), body):
             draft = prepared(store, f"{drafts}/{uuid.uuid4().hex}")
-            with store.open_output_stream(draft) as stream:
-                stream.write(body)
+            _write_anew(store, draft, body, found.mtime_ns)
             if found.is_file:
                 store.move(path, prepared(store, f"{aside}/{path}"))
             store.move(draft, prepared(store, path))
@@ -131,6 +134,22 @@ def read_csv_pieces(files: DataFrame, base: str) -> DataFrame:
     return pieces.withColumns({name: F.col(name).cast("string") for name in ("header", "records")})
 
 
+def open_file(uri: str) -> io.BufferedReader:
+    """A buffered, seekable stream of one file, for a task that works through it in parts."""
+    folder, name = posixpath.split(uri)
+    return io.BufferedReader(_open_store(f"{folder}/").open_input_file(name), PIECE_BYTES)
+
+
+def _write_anew(store: fs.FileSystem, path: str, body: bytes, taken_stamp: int | None) -> None:
+    """Write a file, and again for as long as it gets the stamp that is taken."""
+    while True:
+        with store.open_output_stream(path) as stream:
+            stream.write(body)
+        if not taken_stamp or store.get_file_info(path).mtime_ns != taken_stamp:
+            return
+        time.sleep(_TICK_SECONDS)
+
+
 def _read_header(stream: BinaryIO) -> bytes:
     """The first line that is not empty, without a byte-order mark. The stream is left at its end."""
     if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:

@@ -7,17 +7,19 @@ import io
 import os
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.clientserver import ClientServerConnection
+from pyarrow import fs
 
 from gaugelake.plans import loading
 from gaugelake.runtime import setting
 from gaugelake.schemas import BRONZE, RAW
 from gaugelake.sources import bronze
-from gaugelake.sources.files import _read_header, _read_records
+from gaugelake.sources.files import _read_header, _read_records, _write_anew
 from gaugelake.streaming.silver import clean_new_files
 from tests.comparing import assert_same_rows
 from tests.samples import frame, series
@@ -138,3 +140,14 @@ def test_the_drivers_work_does_not_grow_with_the_number_of_files(spark, tmp_path
 
     monkeypatch.setattr(ClientServerConnection, "send_command", lambda to, text: sent.append(text) or send(to, text))
     assert calls_for(1) + 100 > calls_for(400)
+
+
+def test_a_replacement_gets_a_new_stamp_from_a_store_that_counts_whole_seconds(tmp_path):
+    def described(path: str) -> SimpleNamespace:
+        return SimpleNamespace(mtime_ns=int(os.stat(path).st_mtime) * 10**9)
+
+    store = SimpleNamespace(open_output_stream=fs.LocalFileSystem().open_output_stream, get_file_info=described)
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    _write_anew(store, first, b"20.5", None)
+    _write_anew(store, second, b"20.6", described(first).mtime_ns)
+    assert described(second).mtime_ns > described(first).mtime_ns and Path(second).read_bytes() == b"20.6"
