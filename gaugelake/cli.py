@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from gaugelake.functions.times import time_text
 from gaugelake.operators.scoring import THRESHOLD
-from gaugelake.plans import audit, corrections, dashboards, gold, hourly, loading, maintenance
+from gaugelake.plans import audit, corrections, dashboards, gold, hourly, loading, maintenance, manifest
 from gaugelake.queries.registry import named_queries
 from gaugelake.schemas import BRONZE, ddl
 from gaugelake.session import build_session
@@ -27,6 +27,7 @@ ARGUMENTS = {
     "raw": {"help": "Parquet with the six raw text columns, dt and hour"},
     "devices": {"nargs": "+", "help": "device ids, compared exactly"},
     "hours": _BATCH_HOUR | {"nargs": "*", "help": "the batch hours to look at; all by default"},
+    "before": _BATCH_HOUR | {"help": "the first batch hour that is not sealed"},
     "name": {"choices": sorted(named_queries()), "metavar": "name"},
     "folder": {"help": "a folder of Parquet extracts"},
     "--batch-hour": _BATCH_HOUR | {"help": "raw is a CSV file, or a folder of them, for this batch hour"},
@@ -164,6 +165,18 @@ def archive_command(options: Namespace) -> None:
     maintenance.archive_old_days(_lake(options), options.keep_days, options.today)
 
 
+@command(*LAKE, "before")
+def seal_command(options: Namespace) -> None:
+    """Let the bronze files of earlier batch hours expire without taking their readings along."""
+    loading.seal_bronze(_lake(options), options.before)
+
+
+@command(*LAKE)
+def manifest_command(options: Namespace) -> None:
+    """Restore lost manifest entries from the stored readings, and print their number."""
+    print(manifest.repair_manifest(_lake(options)))
+
+
 @command(*LAKE, "devices")
 def purge_command(options: Namespace) -> None:
     """Erase devices from silver, the archive and gold, correct the summary, and keep them out from now on."""

@@ -2,6 +2,7 @@
 
 Silver mirrors the bronze files. Every loader, batch or stream, asks the same manifest: a late file is
 added, the rows of a replaced, emptied or vanished file are withdrawn, and no unchanged file is opened again.
+Seal old batch hours before the store's lifecycle rules expire their files.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from gaugelake.plans.lineage import sources_of
 from gaugelake.plans.manifest import Delivery, Revision
 from gaugelake.runtime import side_by_side
 from gaugelake.schemas import RAW, SILVER
-from gaugelake.sources.bronze import land_uploads, read_files
+from gaugelake.sources.bronze import land_uploads, landed_hours, read_files
 from gaugelake.sources.lake import BatchHour, Lake, batch_hours, in_batch_hours
 from gaugelake.sources.table import commit, stage_all
 
@@ -45,9 +46,14 @@ def land(lake: Lake, raw: DataFrame) -> list[BatchHour]:
     """Write raw rows, untouched, as CSV under their batch hour, and name those hours.
 
     An hour that was landed before is replaced, unless that was with just these rows; others stay.
+    Nothing is landed if a sealed hour would change, since the rows it had could not be taken back.
     """
-    delivery = Delivery.of(raw, lake.landed_batches)
+    delivery, seal = Delivery.of(raw, lake.landed_batches), lake.sealed_before()
+    sealed = {hour for hour in delivery.hours if seal and hour < seal}
+    if refused := sealed.intersection(delivery.changed):
+        raise ValueError(f"batch hour {min(refused)} is sealed and takes only files, under their own names")
     unchanged = set(lake.bronze.existing(hour.folder for hour in set(delivery.hours) - set(delivery.changed)))
+    unchanged.update(hour.folder for hour in sealed)
     if due := [hour for hour in delivery.hours if hour.folder not in unchanged]:
         rows = in_batch_hours(raw, due) if unchanged else raw
         commit(*stage_all((lake.bronze, rows, [hour.folder for hour in due]), delivery.record))
@@ -88,6 +94,19 @@ def load_uploads(lake: Lake, uploads: DataFrame) -> LoadReport:
     return run_silver(lake, land_uploads(lake, uploads))
 
 
+def seal_bronze(lake: Lake, before: BatchHour) -> LoadReport:
+    """Let the files of all earlier batch hours expire, or go to cold storage, while their readings stay.
+
+    Whatever is still due in those hours is loaded, so their files may go once this returns. A late file
+    is still added, and a restored or re-sent one takes the place of its namesake's rows. A seal never
+    moves back. It is written first, so that files which have just expired cost no reading either.
+    """
+    seal = lake.sealed_before()
+    if seal is None or seal < before:
+        lake.seals.append(lake.spark.range(1).select(F.lit(before.dt).alias("dt"), F.lit(before.hour).alias("hour")))
+    return run_silver(lake, [hour for hour in landed_hours(lake) if hour < before])
+
+
 def describe_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
     """Per key of ``uploads``: its latest upload, how often it came, and how many rows the lake holds from it."""
     keys = upload_history(uploads).withColumns(key_parts()).withColumn("file", landed_key())

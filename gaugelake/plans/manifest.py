@@ -3,6 +3,7 @@
 The manifest is a Parquet table with a row per loaded file: the size and time it had, and the event hours
 that its rows went to. Joined with a listing of bronze, it leaves the files that are due and those that
 are gone. It changes in the same commit as the readings, so no stop can leave the two at odds.
+A file that vanishes from a sealed batch hour has only expired, and keeps its entry and its readings.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.operators.skew import lookup
-from gaugelake.plans.lineage import stage_withdrawal
+from gaugelake.operators.uploads import BATCH_FOLDER
+from gaugelake.plans.corrections import uncorrected
+from gaugelake.plans.lineage import sources_of, stage_withdrawal
 from gaugelake.runtime import Measured, measure
 from gaugelake.schemas import BATCH, CALENDAR, FILE_VERSION, RAW
 from gaugelake.sources.bronze import landed_files
@@ -42,7 +45,7 @@ class Revision:
     def of(cls, lake: Lake, hours: Sequence[BatchHour] | None = None) -> Revision:
         """Compare the manifest with what the folders of ``hours``, or all folders, hold now."""
         lake.bronze.recover()
-        return cls._towards(lake, landed_files(lake, hours), hours)
+        return cls._towards(lake, landed_files(lake, hours), hours, lake.sealed_before())
 
     @classmethod
     def of_rows(cls, lake: Lake, raw: DataFrame) -> Revision:
@@ -51,14 +54,16 @@ class Revision:
         return cls._towards(lake, batches.frame, _sorted_hours(batches.facts["hours"]))
 
     @classmethod
-    def _towards(cls, lake: Lake, listing: DataFrame, hours: Sequence[BatchHour] | None) -> Revision:
+    def _towards(
+        cls, lake: Lake, listing: DataFrame, hours: Sequence[BatchHour] | None, seal: BatchHour | None = None
+    ) -> Revision:
         lake.silver.recover()
         entries = lake.manifest.read() if hours is None else in_batch_hours(lake.manifest.read(_days(hours)), hours)
         version, is_listed = F.struct(*FILE_VERSION), F.col("listed").isNotNull()
         loaded = entries.select(*_FILE, version.alias("loaded"), "folders")
         compared = listing.select(*_FILE, version.alias("listed")).join(loaded, _FILE, "full")
         differing = measure(
-            compared.where("NOT listed <=> loaded"),
+            compared.where("NOT listed <=> loaded").where(is_listed | ~may_expire(seal)),
             due=F.count("listed"),
             outdated=F.count("loaded"),
             hours=_hours_where(is_listed),
@@ -82,11 +87,15 @@ class Revision:
             changed,
         )
 
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        """The due files' cleaned rows, less those of purged devices and those that a correction has replaced."""
+        return uncorrected(self.lake, self.lake.admitted(rows), min(self.hours, default=None))
+
     def commit(self, rows: DataFrame) -> bool:
         """Add the due files' cleaned rows, withdraw the others and update the manifest; say if any row was added."""
         lake, days = self.lake, _days(self.hours)
         withdrawal = stage_withdrawal(lake, self.gone, self.folders) if self.folders else []
-        added = lake.silver.stage(lake.admitted(rows))
+        added = lake.silver.stage(self.admitted(rows))
         entries = lake.manifest.read(days)
         if self.gone.rows:
             entries = lookup(entries, self.gone, ["object_key"], "anti")
@@ -124,6 +133,29 @@ class Delivery:
         return cls(_sorted_hours(found.facts["hours"]), _sorted_hours(found.facts["changed"]), record)
 
 
+def repair_manifest(lake: Lake) -> int:
+    """Enter the files that stored readings name but the manifest lacks, and give their number.
+
+    Run it before the next load if the manifest was lost in whole or in part; that load would otherwise add
+    those files a second time. Which version of a file was loaded is not known, so the next load puts the
+    current one in its place, and withdraws the readings of one that is gone unless its hour is sealed.
+    """
+    lake.silver.recover()
+    reach = F.sum("copies").alias("rows"), F.collect_set(lake.silver.row_folder()).alias("folders")
+    named = sources_of(lake).where(F.col("object_key").isNotNull()).groupBy("object_key").agg(*reach)
+    unknown = measure(named.join(lake.manifest.read(), "object_key", "anti"))
+    if unknown.rows:
+        batch = {name: F.regexp_extract("object_key", BATCH_FOLDER, group) for group, name in enumerate(BATCH, 1)}
+        lake.manifest.append(unknown.frame.withColumns(batch))
+    return unknown.rows
+
+
+def may_expire(seal: BatchHour | None) -> Column:
+    """Whether ``object_key`` names a file of a batch hour before ``seal``. Keys sort as their hours do."""
+    key = F.col("object_key")
+    return (key < f"bronze/{seal.folder}") & ~key.endswith("/") if seal else F.lit(False)
+
+
 def fingerprints(raw: DataFrame) -> DataFrame:
     """Each batch hour's number of rows as ``size``, and as ``stamp`` a checksum of them in any order."""
     # The hash skips nulls, so it is also told where they are.

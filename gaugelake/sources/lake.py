@@ -18,6 +18,7 @@ from gaugelake.schemas import (
     CALENDAR,
     FILE_VERSION,
     GOLD,
+    INSTANT,
     LINEAGE,
     MANIFEST,
     METRIC_NAMES,
@@ -102,6 +103,7 @@ class Lake:
         self.bronze = self.table("bronze", BRONZE, BATCH, format="csv", options=CSV_OPTIONS)
         self.landed_batches = self.table("bronze_batches", BATCH | FILE_VERSION, commits_with="bronze")
         self.arrivals = self.table("bronze_arrivals", ARRIVAL)
+        self.seals = self.table("bronze_seals", BATCH)
         self.quarantine = self.table("quarantine", BRONZE | {"reason": "string"}, BATCH)
 
         self.silver = self.hourly_table("silver", SILVER | LINEAGE)
@@ -109,6 +111,8 @@ class Lake:
         self.tiers = (self.silver, self.archive)
         self.manifest = self.table("silver_manifest", MANIFEST, ["dt"], commits_with="silver")
         self.holders = self.table("silver_holders", SILVER | LINEAGE, CALENDAR, commits_with="silver")
+        corrected = {name: SILVER[name] for name in INSTANT} | BATCH
+        self.corrections = self.table("silver_corrections", corrected, ["dt"], commits_with="silver")
         self.tombstones = self.table("purged_devices", {"device_id": "string"})
 
         self.gold = self.hourly_table("gold", GOLD)
@@ -148,6 +152,13 @@ class Lake:
             return readings
         return lookup(readings, self.tombstones.read(), ["device_id"], "anti").select(*readings.columns)
 
+    def sealed_before(self) -> BatchHour | None:
+        """The batch hour before which bronze files may expire without taking their readings along, if there is one."""
+        self.seals.recover()
+        if not self.seals.storage.exists(self.seals.path):
+            return None
+        return max(batch_hours(self.seals.read()), default=None)
+
     def readings_between(self, start: datetime, end: datetime) -> DataFrame:
         """Silver from ``start`` up to but not including ``end``; times without a zone are UTC.
 
