@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import io
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from gaugelake.llm.frames import expose_package
 from gaugelake.operators.skew import lookup, salted_join
 from gaugelake.runtime import stored
+from gaugelake.sources.files import open_file
 
 _CRLF = "\r\n"
 _PARTS = ("warc_header", "http_header", "payload")
@@ -147,9 +147,13 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000) ->
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all WARC files under ``path``, gzipped or not. A malformed file fails the read."""
+    """The records of all WARC files under ``path``, gzipped or not. A malformed file fails the read.
+
+    Tasks stream their files through Arrow's file systems, so a file may be of any size and only a record
+    has to fit in memory.
+    """
     expose_package(spark)
-    files = spark.read.format("binaryFile").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("path")
     return files.mapInArrow(_parse_files, ", ".join(f"{part} binary" for part in _PARTS))
 
 
@@ -223,9 +227,8 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([pa.array(column, pa.binary()) for column in zip(*records)], names=_PARTS)
 
     records, size = [], 0
-    for content in (file.as_py() for batch in batches for file in batch["content"]):
-        stream = io.BytesIO(content)
-        for record in _parse(gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream):
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        for record in _parse_file(path):
             records.append(record)
             if (size := size + sum(map(len, record))) >= _BATCH_BYTES:
                 yield as_batch(records)
@@ -234,6 +237,11 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_batch(records)
 
 
+def _parse_file(path: str) -> Iterator[tuple[bytes, bytes, bytes]]:
+    with open_file(path) as stream:
+        yield from _parse(gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream)
+
+
 def _parse(stream: BinaryIO) -> Iterator[tuple[bytes, bytes, bytes]]:
     while header := stream.readline():
         while not header.endswith(b"\r\n\r\n") and (line := stream.readline()):

@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from gaugelake.llm.warc import Archive, header_field, read_warc, write_warc
+from gaugelake.runtime import setting
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import table, with_clashes
 
@@ -87,6 +88,16 @@ def test_files_survive_a_round_trip_byte_for_byte(spark, tmp_path):
     assert sorted(read_warc(spark, str(tmp_path / "pages")).collect()) == sorted(records.collect())
 
 
+def test_a_file_too_large_for_one_value_is_streamed(spark, tmp_path):
+    # Made-up records that add up to several of the reader's buffers.
+    payloads = [b"%04d" % number * 50_000 for number in range(100)]
+    records = (b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(payload), payload) for payload in payloads)
+    (tmp_path / "crawl 100%.warc").write_bytes(b"".join(records))
+    with setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000000"):
+        found = read_warc(spark, str(tmp_path)).select(F.md5("payload"))
+        assert_same_rows(found, [(hashlib.md5(payload).hexdigest(),) for payload in payloads])
+
+
 def test_damage_is_noticed(spark, tmp_path):
     archive = stored(spark, tmp_path, ROWS[:1])
     payloads = pq.read_table(tmp_path / "archive" / "payloads")
