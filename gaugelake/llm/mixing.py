@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.llm.frames import WORD, Carried
-from gaugelake.runtime import checkpoint
+from gaugelake.runtime import checkpoint, stored
 
 # A source's documents are laid out in this many lanes, so that a large source is not one task's work.
 _LANES = 4096
@@ -82,6 +82,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    keep_text: bool = True,
 ) -> Mix:
     """Plan a mix of ``share`` times all words, divided by the ``weight`` that ``weights`` gives each ``source``.
 
@@ -90,6 +91,9 @@ def mix_sources(
     0 gets nothing, and one listed twice gets the sum. Null and empty texts have size 0, a very long
     one counts whole and fills many blocks, repeated rows all count, and equal quotients go to the
     source that sorts first. The same seed gives the same mix however the input is partitioned.
+
+    The texts are read twice rather than copied. Without ``keep_text`` the result leaves them out, so
+    they are read and counted only once.
     """
     text = F.col(text_col).cast("string")
     carried = Carried(
@@ -99,7 +103,8 @@ def mix_sources(
         draw=F.xxhash64(F.lit(seed), F.col(id_col), text),
         size=F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"),
     )
-    rows = carried.frame.withColumn("lane", F.pmod("draw", _LANES))
+    sized = carried.frame if keep_text else stored(carried.without(text_col))
+    rows = sized.withColumn("lane", F.pmod("draw", _LANES))
     lanes = checkpoint(rows.groupBy("key", "lane").agg(F.sum("size").alias("lane_size")))
     weighted = weights.groupBy(_key(F.col("source")).alias("key")).agg(F.sum("weight").cast("double").alias("weight"))
     sources = lanes.groupBy("key").agg(F.sum("lane_size").alias("source_size")).join(weighted, "key", "left")

@@ -34,9 +34,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def weighted_mix(docs: DataFrame) -> Mix:
+def weighted_mix(docs: DataFrame, keep_text: bool = True) -> Mix:
     """As many words as there are, with the sources weighted 5, 2, 1 in turn and none read more than three times."""
-    return mix_sources(docs, rotating_weights(docs, SOURCE_WEIGHTS), share=1.0, max_epochs=3, shards=SHARDS)
+    weights = rotating_weights(docs, SOURCE_WEIGHTS)
+    return mix_sources(docs, weights, share=1.0, max_epochs=3, shards=SHARDS, keep_text=keep_text)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,8 @@ def url_verdicts(captures: DataFrame, list_entries: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the weighted mix takes from each document."""
-    mixed = weighted_mix(table(spark, folder, "documents")).documents
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source")
+    mixed = weighted_mix(docs, keep_text=False).documents
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -86,6 +86,14 @@ def test_only_the_seed_decides_which_documents_are_taken(spark, rows):
     assert first == taken(rows[::-1], 4, 0) != taken(rows, 1, 1) and {row.source for row in first} == {"big"}
 
 
+def test_a_plan_without_the_texts_is_the_same_and_counts_them_once(spark, rows):
+    docs, weights = with_clashes(table(spark, DOCS, rows), "Size", "draw"), table(spark, WEIGHTS, [("é", 1.0)])
+    planned = mix_sources(docs, weights, keep_text=False).documents
+    assert "regexp_" not in planned._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(planned.collect()) == Counter(mix_sources(docs, weights).documents.drop("text").collect())
+    assert mix_sources(table(spark, DOCS, []), weights, keep_text=False).documents.count() == 0
+
+
 def test_ties_missing_weights_and_empty_tables(spark):
     docs = table(spark, DOCS, [(id, "w " * 10, source) for id, source in enumerate("abcd")])
     weights = table(spark, WEIGHTS, [("b", 0.5), ("b", 0.5), ("a", 1.0), ("c", None), ("d", -1.0), ("absent", 9.0)])
