@@ -107,7 +107,7 @@ def _run_from_bronze(
         progress.record(stage)
 
     # These only read the layers, and a session's catalog may be new, so every call makes them.
-    _with_retry("catalog", lambda: declare_tables(lake, database))
+    _with_retry("catalog", lambda: declare_tables(lake, database, changes_only=True))
     fetched = _with_retry("fetch", lambda: fetch_summaries(lake, hours))
     latest = _with_retry("validate", lambda: validate_summary(lake.spark, database))
     verdict = _with_retry("alert", lambda: record_verdict(lake, run))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
 from itertools import islice
 from typing import Any
 from urllib.parse import unquote
@@ -12,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.runtime import measure, side_by_side
+from gaugelake.runtime import checkpoint, measure, side_by_side
 from gaugelake.schemas import SILVER, SUMMARY, Columns, ddl
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.storage import data_files
@@ -28,6 +29,10 @@ GOLD_SUMMARY = "gold_summary"
 _PARTITIONS_PER_STATEMENT = 5_000
 # For each kind of change to a partition: the statement's action, and what stands between its clauses.
 _ALTERATIONS = {"dropped": ("DROP IF EXISTS", ", "), "added": ("ADD IF NOT EXISTS", " ")}
+# A table property of this prefix and a day's folder holds a checksum of the partitions registered for that day.
+_REGISTERED = "gaugelake.registered."
+# Beyond this many changed days, one reading of the whole catalog is cheaper than one for each.
+_DAYS_ASKED_SINGLY = 64
 
 
 def table_name(database: str, name: str) -> str:
@@ -35,20 +40,21 @@ def table_name(database: str, name: str) -> str:
     return f"{_quoted(database)}.{_quoted(name)}"
 
 
-def declare_tables(lake: Lake, database: str = DEFAULT_DATABASE) -> None:
+def declare_tables(lake: Lake, database: str = DEFAULT_DATABASE, changes_only: bool = False) -> None:
     """Declare silver, gold and the summary, and register their partitions. Repeating it changes nothing.
 
     Silver and gold both show only the ten silver columns; lineage and scores stay in the files.
+    With ``changes_only``, :func:`register_changes` takes the place of a whole :func:`repair_partitions`.
     """
     layers = [
         (lake.silver, database, SILVER_EVENTS, SILVER),
         (lake.gold, database, GOLD_ANOMALIES, SILVER),
         (lake.summary, database, GOLD_SUMMARY, SUMMARY),
     ]
-    side_by_side(*(partial(declare_table, *layer) for layer in layers))
+    side_by_side(*(partial(declare_table, *layer, changes_only) for layer in layers))
 
 
-def declare_table(table: Table, database: str, name: str, columns: Columns) -> str:
+def declare_table(table: Table, database: str, name: str, columns: Columns, changes_only: bool = False) -> str:
     """Declare one external table, and its database if that is absent; register its partitions and give its name.
 
     A table of that name over another folder is an error, since queries would answer for the wrong lake.
@@ -66,7 +72,8 @@ def declare_table(table: Table, database: str, name: str, columns: Columns) -> s
     declared = _description(spark, qualified)["location"]
     if table.storage.qualified(declared) != location:
         raise ValueError(f"{qualified} is already declared over {declared}, not over {location}")
-    repair_partitions(spark, qualified)
+    register = register_changes if changes_only else repair_partitions
+    register(spark, qualified)
     return qualified
 
 
@@ -78,11 +85,65 @@ def repair_partitions(spark: SparkSession, qualified: str) -> DataFrame:
     ``partition``, a map from column to text, whether it was ``added``, ``dropped`` or ``kept``.
     """
     described = _description(spark, qualified)
+    _note_checksums(spark, qualified, dict.fromkeys(_checksums(described)))
+    return _reconcile(qualified, spark.sql(f"SHOW PARTITIONS {qualified}"), _present(spark, described))
+
+
+def register_changes(spark: SparkSession, qualified: str) -> list[str]:
+    """Repair only the days whose folders differ from when this was last called, and name those days.
+
+    Whatever the catalog is asked passes through the driver, and a year of a large fleet is millions of
+    partitions. So the table's properties keep a checksum of each day's partitions, and the catalog is
+    asked only about the days whose listing no longer has it. The checksums are blanked while their days
+    are altered, so a stop is made good by the next call. Partitions that someone altered by hand in an
+    unchanged day need :func:`repair_partitions`.
+    """
+    described = _description(spark, qualified)
+    day = F.substring_index("partition", "/", described["partition_columns"].index("hour"))
+    present, known = checkpoint(_present(spark, described)), _checksums(described)
+    listed = dict(present.groupBy(day).agg(F.hex(F.bit_xor(F.xxhash64("partition")))).collect())
+    changed = sorted(folder for folder in listed | known if listed.get(folder) != known.get(folder))
+    if known and not changed:
+        spark.catalog.refreshTable(qualified)
+        return changed
+
+    questions = [f"SHOW PARTITIONS {qualified}"]
+    if known:
+        _note_checksums(spark, qualified, dict.fromkeys(changed, "unknown"))
+        present = present.where(day.isin(changed))
+        if len(changed) <= _DAYS_ASKED_SINGLY:
+            questions = [f"SHOW PARTITIONS {qualified} {_partition(folder)}" for folder in changed]
+    registered = reduce(DataFrame.union, map(spark.sql, questions))
+    _reconcile(qualified, registered.where(day.isin(changed)) if known else registered, present)
+    _note_checksums(spark, qualified, {folder: listed.get(folder) for folder in changed})
+    return changed
+
+
+def _present(spark: SparkSession, described: Mapping[str, Any]) -> DataFrame:
+    """Each ``partition`` whose folder holds a data file."""
     columns = described["partition_columns"]
     folders = data_files(spark, described["location"], len(columns)).select("partition").distinct()
-    present = folders.where(F.regexp_replace("partition", "=[^/]+", "") == "/".join(columns))
-    registered = spark.sql(f"SHOW PARTITIONS {qualified}").withColumn("before", F.lit(True))
-    both = registered.join(present.withColumn("after", F.lit(True)), "partition", "full")
+    return folders.where(F.regexp_replace("partition", "=[^/]+", "") == "/".join(columns))
+
+
+def _checksums(described: Mapping[str, Any]) -> dict[str, str]:
+    properties = described.get("table_properties", {}).items()
+    return {key.removeprefix(_REGISTERED): value for key, value in properties if key.startswith(_REGISTERED)}
+
+
+def _note_checksums(spark: SparkSession, qualified: str, days: Mapping[str, str | None]) -> None:
+    """Set the days' checksums, and forget the days that have none."""
+    keys = {_text(_REGISTERED + day): checksum for day, checksum in days.items()}
+    if noted := [f"{key} = {_text(checksum)}" for key, checksum in keys.items() if checksum]:
+        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({', '.join(noted)})")
+    if forgotten := [key for key, checksum in keys.items() if not checksum]:
+        spark.sql(f"ALTER TABLE {qualified} UNSET TBLPROPERTIES IF EXISTS ({', '.join(forgotten)})")
+
+
+def _reconcile(qualified: str, registered: DataFrame, present: DataFrame) -> DataFrame:
+    """Add the partitions that are only ``present``, and drop those that are only ``registered``."""
+    spark, known = present.sparkSession, registered.withColumn("before", F.lit(True))
+    both = known.join(present.withColumn("after", F.lit(True)), "partition", "full")
     change = F.when(F.col("before") & F.col("after"), "kept").when(F.col("after"), "added").otherwise("dropped")
     found = measure(both.select("partition", change.alias("change")), changes=F.collect_set("change"))
 
