@@ -18,7 +18,7 @@ from gaugelake.schemas import BRONZE, ddl
 from gaugelake.session import build_session
 from gaugelake.sources import bronze, catalog
 from gaugelake.sources.lake import BatchHour, Lake
-from gaugelake.streaming.silver import clean_new_files
+from gaugelake.streaming.silver import clean_new_files, follow_notices
 
 _BATCH_HOUR = {"type": BatchHour.parse, "metavar": "yyyy-MM-ddTHH"}
 
@@ -37,6 +37,7 @@ ARGUMENTS = {
     "--threshold": {"type": float, "default": THRESHOLD, "help": "deviations beyond which a value is flagged"},
     "--database": {"default": catalog.DEFAULT_DATABASE},
     "--every": {"help": 'keep running and look again at this interval, such as "1 minute"'},
+    "--landed-only": {"action": "store_true", "help": "follow the log of landed files instead of listing bronze"},
     "--keep-days": {"type": int, "required": True},
     "--today": {"type": date.fromisoformat, "help": "count back from this date, not from silver's newest"},
     "--output": {"help": "a new folder for the result as Parquet; without it a few rows are shown"},
@@ -104,10 +105,11 @@ def silver_command(options: Namespace) -> None:
     loading.run_silver(_lake(options), options.hours or None)
 
 
-@command(*LAKE, "--every")
+@command(*LAKE, "--every", "--landed-only")
 def follow_command(options: Namespace) -> None:
     """Clean every bronze file that is new or replaced since the last call into silver."""
-    clean_new_files(_lake(options), options.every).awaitTermination()
+    follow = follow_notices if options.landed_only else clean_new_files
+    follow(_lake(options), every=options.every).awaitTermination()
 
 
 @command(*LAKE, "--threshold", "--append-run")

@@ -26,6 +26,7 @@ from gaugelake.schemas import RAW, SILVER
 from gaugelake.sources.bronze import land_uploads, landed_hours, read_files
 from gaugelake.sources.lake import BatchHour, Lake, batch_hours, in_batch_hours
 from gaugelake.sources.table import commit, stage_all
+from gaugelake.sources.turns import takes_turns
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ class LoadReport:
     partitioned: int = 0
 
 
+@takes_turns
 def land(lake: Lake, raw: DataFrame) -> list[BatchHour]:
     """Write raw rows, untouched, as CSV under their batch hour, and name those hours.
 
@@ -65,6 +67,7 @@ def import_history(lake: Lake, readings: DataFrame) -> None:
     lake.silver.append(with_calendar(lake.admitted(readings)))
 
 
+@takes_turns
 def run_silver(lake: Lake, hours: Sequence[BatchHour] | None = None) -> LoadReport:
     """Make the lake hold the cleaned rows of the files that the bronze folders of ``hours``, or all, hold now.
 

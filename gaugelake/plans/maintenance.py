@@ -17,12 +17,14 @@ from gaugelake.runtime import checkpoint, measure
 from gaugelake.schemas import CALENDAR
 from gaugelake.sources.lake import Lake, as_utc
 from gaugelake.sources.table import WHOLE_TABLE, commit
+from gaugelake.sources.turns import takes_turns
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
+@takes_turns
 def deduplicate(lake: Lake, folders: Sequence[str] = (WHOLE_TABLE,)) -> int:
     """Keep one of each set of equal readings, noting its ``copies``, and give the number of rows removed.
 
@@ -30,10 +32,10 @@ def deduplicate(lake: Lake, folders: Sequence[str] = (WHOLE_TABLE,)) -> int:
     Copies share their event hour, so any set of hour folders can be treated on its own, and only
     those with copies are rewritten. The aggregate collapses copies inside each input split first.
     """
-    lake.silver.recover()
+    version = lake.silver.version()
     repeated = repeated_readings(lake, folders)
     if repeated.rows:
-        commit(*stage_merge(lake, repeated))
+        commit(*stage_merge(lake, repeated), based_on=version)
     removed = repeated.facts["surplus"] or 0
     log.info("deduplicate: removed %d copies of %d readings", removed, repeated.rows)
     return removed
@@ -44,13 +46,14 @@ def files_per_hour(lake: Lake) -> DataFrame:
     return lake.silver.files().groupBy(*CALENDAR).agg(F.count("*").alias("files"))
 
 
+@takes_turns
 def compact(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the hours that have more files than their size calls for, and give the number of such hours.
 
     The new files are counted against the old ones before anything is replaced.
     """
     silver = lake.silver
-    silver.recover()
+    version = silver.version()
     needed = F.least(F.ceil(F.sum("bytes") / target_bytes), F.count("*"))
     files = silver.files().groupBy(*silver.partitions)
     partitions = measure(files.agg(F.count("*").alias("files"), F.sum("rows").alias("rows"), needed.alias("needed")))
@@ -59,11 +62,12 @@ def compact(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> int:
     if due:
         rows = lookup(silver.read(due), partitions, silver.partitions, weight="rows")
         file_number = F.pmod(F.xxhash64("device_id", "event_time", F.spark_partition_id()), F.col("needed"))
-        silver.replace(rows, due, expected_rows=sum(due.values()), file_number=file_number)
+        silver.replace(rows, due, expected_rows=sum(due.values()), file_number=file_number, based_on=version)
     log.info("compact: rewrote %d event hours", len(due))
     return len(due)
 
 
+@takes_turns
 def archive_old_days(lake: Lake, keep_days: int, today: date | None = None) -> list[date]:
     """Move all but the last ``keep_days`` calendar days of silver to the archive, and name the days moved.
 
@@ -80,6 +84,7 @@ def archive_old_days(lake: Lake, keep_days: int, today: date | None = None) -> l
     return old
 
 
+@takes_turns
 def archive_before(lake: Lake, cutoff: datetime) -> int:
     """Like :func:`archive_old_days`, for the event hours that end by ``cutoff``; give their number."""
     lake.silver.recover()
@@ -91,6 +96,7 @@ def archive_before(lake: Lake, cutoff: datetime) -> int:
     return len(old)
 
 
+@takes_turns
 def purge_devices(lake: Lake, devices: Sequence[str]) -> DataFrame:
     """Erase devices from silver, the archive and gold, correct the summary, and count silver's erased rows by hour.
 
@@ -105,12 +111,14 @@ def purge_devices(lake: Lake, devices: Sequence[str]) -> DataFrame:
 
     erased, found = F.col("device_id").isin(list(devices)), {}
     for table in (*lake.tiers, lake.holders, gold_log(lake)):
-        table.recover()
+        version = table.version()
         found[table.name] = checkpoint(table.read().where(erased).groupBy(*CALENDAR).agg(F.count("*").alias("rows")))
         if folders := table.folders_of(found[table.name]):
             others = table.read(folders).where(~erased)
-            table.replace(others, folders, expected_rows=others.count())
+            table.replace(others, folders, expected_rows=others.count(), based_on=version)
             log.info("purge: rewrote %d event hours of %s", len(folders), table.name)
+        else:
+            table.check_version(version)
 
     watchlist = Watchlist(lake)
     watchlist.devices.recover()

@@ -23,6 +23,7 @@ from gaugelake.schemas import BATCH, CALENDAR, FILE_VERSION, RAW
 from gaugelake.sources.bronze import landed_files
 from gaugelake.sources.lake import BatchHour, Lake, in_batch_hours, is_in_batch_hours
 from gaugelake.sources.table import WHOLE_TABLE, Change, Table, Write, commit
+from gaugelake.sources.turns import takes_turns
 
 _FILE = ["object_key", *BATCH]
 
@@ -33,6 +34,7 @@ class Revision:
 
     The ``due`` files are to be loaded, and the rows of the ``gone`` ones withdrawn from the event
     hours ``folders``. A replaced file is among both. ``hours`` are the batch hours of them all.
+    It can be committed only while silver has the ``version`` that it was worked out from.
     """
 
     lake: Lake
@@ -40,6 +42,7 @@ class Revision:
     gone: Measured
     folders: list[str]
     hours: list[BatchHour]
+    version: str
 
     @classmethod
     def of(cls, lake: Lake, hours: Sequence[BatchHour] | None = None) -> Revision:
@@ -57,7 +60,7 @@ class Revision:
     def _towards(
         cls, lake: Lake, listing: DataFrame, hours: Sequence[BatchHour] | None, seal: BatchHour | None = None
     ) -> Revision:
-        lake.silver.recover()
+        based_on = lake.silver.version()
         entries = lake.manifest.read() if hours is None else in_batch_hours(lake.manifest.read(_days(hours)), hours)
         version, is_listed = F.struct(*FILE_VERSION), F.col("listed").isNotNull()
         loaded = entries.select(*_FILE, version.alias("loaded"), "folders")
@@ -85,6 +88,7 @@ class Revision:
             Measured(gone.select("object_key"), withdrawn, differing.size, {}),
             sorted(folders),
             changed,
+            based_on,
         )
 
     def admitted(self, rows: DataFrame) -> DataFrame:
@@ -101,7 +105,7 @@ class Revision:
             entries = lookup(entries, self.gone, ["object_key"], "anti")
         recorded = lake.manifest.stage(entries.unionByName(self._new_entries(added)), days)
         added_any = added.has_files()
-        commit(*withdrawal, added, recorded)
+        commit(*withdrawal, added, recorded, based_on=self.version)
         return added_any
 
     def _new_entries(self, added: Change) -> DataFrame:
@@ -133,6 +137,7 @@ class Delivery:
         return cls(_sorted_hours(found.facts["hours"]), _sorted_hours(found.facts["changed"]), record)
 
 
+@takes_turns
 def repair_manifest(lake: Lake) -> int:
     """Enter the files that stored readings name but the manifest lacks, and give their number.
 
@@ -140,13 +145,13 @@ def repair_manifest(lake: Lake) -> int:
     those files a second time. Which version of a file was loaded is not known, so the next load puts the
     current one in its place, and withdraws the readings of one that is gone unless its hour is sealed.
     """
-    lake.silver.recover()
+    version = lake.silver.version()
     reach = F.sum("copies").alias("rows"), F.collect_set(lake.silver.row_folder()).alias("folders")
     named = sources_of(lake).where(F.col("object_key").isNotNull()).groupBy("object_key").agg(*reach)
     unknown = measure(named.join(lake.manifest.read(), "object_key", "anti"))
     if unknown.rows:
         batch = {name: F.regexp_extract("object_key", BATCH_FOLDER, group) for group, name in enumerate(BATCH, 1)}
-        lake.manifest.append(unknown.frame.withColumns(batch))
+        commit(lake.manifest.stage(unknown.frame.withColumns(batch)), based_on=version)
     return unknown.rows
 
 

@@ -71,7 +71,7 @@ class Watchlist:
 
     def update(self) -> WatchUpdate:
         """Catch up with whatever was done to silver, and by whom, since the last update."""
-        self.lake.silver.recover()
+        version = self.lake.silver.version()
         self.readings.recover()
         segments = self._compare_segments()
         added, removed = segments.facts["added"], segments.facts["removed"]
@@ -102,7 +102,9 @@ class Watchlist:
         ]
         if removed:
             writes.append((self.profiles, self.profiles.read(_days(removed)).where(remains), _days(removed)))
-        commit(*stage_all(*writes), profiled)
+        staged = stage_all(*writes)
+        self.lake.silver.check_version(version)
+        commit(*staged, profiled)
 
         counts = len(added), len(removed), len(reread), devices.facts["stale"]
         log.info("watchlist: %d new segments, %d gone, and %d read again for %d stale devices", *counts)

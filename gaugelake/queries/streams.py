@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.times import batch_start
 from gaugelake.plans.baselines import build_baselines
 from gaugelake.plans.loading import load_uploads
+from gaugelake.plans.maintenance import compact, deduplicate
 from gaugelake.queries.extracts import extract, history, lake_with_history, raw_readings, scratch_lake
 from gaugelake.schemas import BRONZE, DOCUMENT, NOTICE, READING, SCORES
 from gaugelake.sources.bronze import land_uploads
@@ -51,6 +52,22 @@ def stream_upload_job(spark: SparkSession, folder: str) -> DataFrame:
     return lake.silver.read().select("object_key", *READING)
 
 
+def stream_with_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicate and compact silver while a running stream loads uploads; give each reading with its copies."""
+    lake = scratch_lake(spark)
+    stream = silver.follow_notices(lake, every="200 milliseconds")
+    try:
+        for arrival in stretches(extract(spark, folder, "bronze_files"), F.col("upload_id"), 2):
+            land_uploads(lake, arrival)
+            compact(lake)
+            deduplicate(lake)
+        stream.processAllAvailable()
+        deduplicate(lake)
+    finally:
+        stream.stop()
+    return lake.silver.read().select(*READING, F.coalesce("copies", F.lit(1)).alias("copies"))
+
+
 def stream_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each distinct reading on to silver once, however often it is sent, and read silver back."""
     lake = scratch_lake(spark)

@@ -98,3 +98,5 @@ STREAM_UPLOAD_JOB = f"""
 WITH {UPLOADED}, current AS (SELECT object_key, max(upload_id) AS upload_id FROM bronze_files GROUP BY object_key)
 SELECT object_key, {READING} FROM uploaded JOIN current USING (upload_id)
 """
+
+STREAM_WITH_UPKEEP = f"SELECT {READING}, count(*) AS copies FROM ({STREAM_UPLOAD_JOB}) GROUP BY ALL"

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,10 @@ BROADCAST_BYTES = "spark.gaugelake.broadcastBytes"
 GROUP_ROWS = "spark.gaugelake.groupRows"
 OUTPUT_ROOT = "spark.gaugelake.outputRoot"
 
+# For each session and setting that is overridden: its own value, then that of each block that is still open.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overriding = Lock()
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that may be broadcast."""
@@ -34,16 +39,24 @@ def group_rows(spark: SparkSession) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change a session setting for the length of a block. The blocks of several threads may end in any order."""
+    block = object()
+    with _overriding:
+        values = _overrides.get((spark, key)) or {None: spark.conf.get(key, None)}
+        spark.conf.set(key, value)
+        _overrides[spark, key] = values | {block: value}
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _overriding:
+            values = _overrides.pop((spark, key))
+            del values[block]
+            if len(values) > 1:
+                _overrides[spark, key] = values
+            if (latest := next(reversed(values.values()))) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, latest)
 
 
 def side_by_side(*actions: Callable[[], Any]) -> list[Any]:

@@ -25,6 +25,7 @@ from gaugelake.sources.lake import BatchHour, Lake
 from gaugelake.sources.replay import ANY_FILE_AGE, stream_of
 from gaugelake.sources.storage import Storage
 from gaugelake.sources.table import unique_name
+from gaugelake.sources.turns import takes_turns
 
 # What other tools leave among the data: hidden folders, hidden files that are not CSV, and unfinished copies.
 _LITTER = r"(^|/)[._][^/]*/|(^|/)[._][^/]*(?<!\.csv)\z|\._COPYING_\z"
@@ -84,6 +85,17 @@ def stream_arrivals(lake: Lake, max_bytes: int | None = None) -> DataFrame:
     return keys.withColumns(key_parts()).select(*BATCH)
 
 
+def noticed_hours(lake: Lake, notices: DataFrame) -> DataFrame:
+    """The ``dt`` and ``hour`` of each notice whose ``object_key`` lies in a bronze folder; all others are left out.
+
+    A key may be relative to the lake or to its bucket, or a whole URI, and stores may percent-encode it.
+    """
+    key = F.regexp_replace(F.regexp_replace("object_key", "(?i)%3D", "="), "(?i)%2F", "/")
+    folder = F.regexp_extract(key, f"(?:^|/)({lake.bronze.name}/{BATCH_FOLDER})/", 1).alias("folder")
+    batch = (F.regexp_extract("folder", BATCH_FOLDER, group).alias(name) for group, name in enumerate(BATCH, 1))
+    return notices.select(folder).where("folder != ''").select(*batch)
+
+
 def csv_files(spark: SparkSession, paths: Sequence[str], hour: BatchHour) -> DataFrame:
     """CSV files from anywhere, or folders of them, as the rows that :func:`land_files` takes, for one batch hour."""
 
@@ -97,6 +109,7 @@ def csv_files(spark: SparkSession, paths: Sequence[str], hour: BatchHour) -> Dat
     return files.select(*batch, F.substring_index("path", "/", -1).alias("name"), "body")
 
 
+@takes_turns
 def land_files(lake: Lake, files: DataFrame) -> list[BatchHour]:
     """Store each ``body``, byte for byte, as the file ``name`` of its ``dt`` and ``hour``, and name those hours.
 
@@ -133,6 +146,7 @@ def land_files(lake: Lake, files: DataFrame) -> list[BatchHour]:
     return sorted(hours)
 
 
+@takes_turns
 def land_uploads(lake: Lake, uploads: DataFrame) -> list[BatchHour]:
     """Land each ``object_key``'s highest ``upload_id``, unless a higher one was landed before. No body is sorted."""
     lake.arrivals.recover()

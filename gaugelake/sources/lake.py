@@ -113,7 +113,7 @@ class Lake:
         self.holders = self.table("silver_holders", SILVER | LINEAGE, CALENDAR, commits_with="silver")
         corrected = {name: SILVER[name] for name in INSTANT} | BATCH
         self.corrections = self.table("silver_corrections", corrected, ["dt"], commits_with="silver")
-        self.tombstones = self.table("purged_devices", {"device_id": "string"})
+        self.tombstones = self.table("purged_devices", {"device_id": "string"}, commits_with="silver")
 
         self.gold = self.hourly_table("gold", GOLD)
         self.summary = self.table("gold_summary", SUMMARY, BATCH, format="json", options={})

@@ -36,6 +36,10 @@ class UnfinishedChange(RuntimeError):
     """A writer stopped while putting a change in place, so the table's folders are not consistent."""
 
 
+class Overtaken(RuntimeError):
+    """Another writer changed the table after this one had read it, so what this one staged is out of date."""
+
+
 class Change(NamedTuple):
     """Staged files that are to take the place of some folders. Those are set aside, or go ``into`` another table."""
 
@@ -184,10 +188,12 @@ class Table:
         receipts: Sequence[str] = (),
         expected_rows: int | None = None,
         file_number: Column | None = None,
+        based_on: str | None = None,
     ) -> None:
         """Put ``rows`` in place of ``folders``, by default the folders they fall in.
 
-        With ``expected_rows``, nothing is replaced unless the new files hold exactly that many.
+        With ``expected_rows``, nothing is replaced unless the new files hold exactly that many, and
+        with ``based_on``, unless that is still the table's :meth:`version`.
         """
         self.recover()
         change = self.stage(rows, folders or (), file_number)
@@ -195,7 +201,7 @@ class Table:
             raise RuntimeError(f"{self.path} is unchanged: expected {expected_rows} new rows but wrote {written}")
         if folders is None:
             change = change._replace(replaces=self.storage.partition_folders(change.path, len(self.folders_by)))
-        commit(change, receipts=receipts)
+        commit(change, receipts=receipts, based_on=based_on)
 
     def stage(self, rows: DataFrame, replaces: Iterable[str] = (), file_number: Column | None = None) -> Change:
         """Write ``rows`` for :func:`commit` to put in place. They may read this table; absent columns become null.
@@ -229,7 +235,15 @@ class Table:
     def version(self) -> str:
         """A name that every change replaces. For writers: it finishes an interrupted change first."""
         self.recover()
-        return max(self.storage.names(f"{self.notes}/finished"), default="")
+        days = self.storage.names(finished := f"{self.notes}/finished")[-2:]
+        # A writer whose clock is behind does not leave the last name, but it does change the count.
+        recent = [name for day in days for name in self.storage.names(f"{finished}/{day}")]
+        return f"{max(recent)}-{len(recent)}" if recent else ""
+
+    def check_version(self, version: str) -> None:
+        """Refuse to go on if the table has changed since it had this :meth:`version`."""
+        if self.version() != version:
+            raise Overtaken(f"another job changed {self.path} while this one worked from it")
 
     def receipts(self) -> list[str]:
         """Every receipt of a change that is in place."""
@@ -247,7 +261,7 @@ class Table:
             for step in note["steps"]:
                 self._put_in_place(**step)
             concurrently(lambda receipt: self.storage.mark(f"{self.notes}/receipts/{receipt}"), note["receipts"])
-            self.storage.move(f"{self.notes}/pending/{name}", f"{self.notes}/finished/{name}")
+            self.storage.move(f"{self.notes}/pending/{name}", f"{self.notes}/finished/day-{name[:8]}/{name}")
 
     def _put_in_place(self, table: str, change: str, replaces: list[str], into: str | None) -> None:
         path, journal = f"{self.root}/{table}", f"{self.root}/_journal/{table}"
@@ -275,8 +289,11 @@ def stage_all(*writes: Write) -> list[Change]:
         return side_by_side(*(partial(Table.stage, *write) for write in writes))
 
 
-def commit(*changes: Change, receipts: Sequence[str] = ()) -> None:
-    """Put staged changes in place, in this order, and either all or none. Recover their tables before staging."""
+def commit(*changes: Change, receipts: Sequence[str] = (), based_on: str | None = None) -> None:
+    """Put staged changes in place, in this order, and either all or none. Recover their tables before staging.
+
+    Changes that were worked out from the tables' own rows name the version that they are ``based_on``.
+    """
     table = changes[0].table
     if any(change.table.notes != table.notes for change in changes):
         raise ValueError("only tables that share their notes can change together")
@@ -285,6 +302,8 @@ def commit(*changes: Change, receipts: Sequence[str] = ()) -> None:
         for own, name, replaces, into in changes
     ]
     note = json.dumps({"steps": steps, "receipts": list(receipts)})
+    if based_on is not None:
+        table.check_version(based_on)
     table.storage.write_text(f"{table.notes}/pending/{unique_name()}", note)
     table.recover()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +12,13 @@ from gaugelake.operators.cleaning import clean, with_calendar
 from gaugelake.operators.skew import sieve
 from gaugelake.plans.loading import run_silver
 from gaugelake.runtime import measure
-from gaugelake.schemas import INSTANT, READING
-from gaugelake.sources.bronze import stream_arrivals
+from gaugelake.schemas import INSTANT, READING, SILVER
+from gaugelake.sources.bronze import noticed_hours, stream_arrivals
 from gaugelake.sources.lake import Lake, batch_hours
+from gaugelake.sources.replay import stream_of
 from gaugelake.sources.storage import few_listing_tasks
+from gaugelake.sources.table import commit
+from gaugelake.sources.turns import takes_turns
 from gaugelake.streaming.runner import start_stream
 
 
@@ -23,6 +28,8 @@ def clean_new_files(lake: Lake, every: str | None = None, max_bytes: int | None
     The stream carries only arrivals. Each micro-batch is a batch load of the hours that they name, so
     the manifest decides before anything is parsed, and a batch that is offered again finds nothing due.
     ``max_bytes`` cuts a backlog of new files into micro-batches of about that size, in whole batch hours.
+    Spark's file source lists all of bronze for each micro-batch and keeps every name on the driver, so a
+    lake of millions of files is better served by :func:`follow_notices`.
     """
 
     def handle(batch: DataFrame, _: str) -> None:
@@ -32,20 +39,39 @@ def clean_new_files(lake: Lake, every: str | None = None, max_bytes: int | None
         return start_stream(lake, "clean_new_files", stream_arrivals(lake, max_bytes), handle, every)
 
 
+def follow_notices(lake: Lake, notices: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
+    """Like :func:`clean_new_files`, but told where to look by a stream of ``object_key`` instead of listing bronze.
+
+    By default that is the library's own log of landed files. Pass the store's event notifications to
+    follow the files that other programs write, rewrite in place or remove. A notice is only a hint: the
+    executors list its batch hour and the manifest decides. So notices may be repeated or out of order,
+    and a lost one is made good by any other for that hour. The driver holds no name of a bronze file.
+    """
+
+    def handle(batch: DataFrame, _: str) -> None:
+        if hours := batch_hours(batch):
+            run_silver(lake, hours)
+
+    name, source = ("follow_landings", stream_of(lake.arrivals)) if notices is None else ("follow_notices", notices)
+    return start_stream(lake, name, noticed_hours(lake, source), handle, every)
+
+
 def append_distinct(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each distinct reading to silver once, however late its copies come.
 
-    Silver is its own memory: a copy can only lie in its reading's event hour, so each batch is
-    checked against just those folders. A state store would have to hold every reading ever seen.
+    The lake is its own memory: a copy can only lie in its reading's event hour, so each batch is checked
+    against just those folders of silver and the archive. A state store would have to hold every reading.
     """
+    return start_stream(lake, "append_distinct", clean(raw).select(*READING), partial(_append_unseen, lake), every)
 
-    def handle(batch: DataFrame, receipt: str) -> None:
-        if lake.silver.has(receipt):
-            return
-        arrived = measure(with_calendar(lake.admitted(batch)))
-        stored = sieve(lake.readings(lake.silver.folders_of(arrived.frame)), arrived, INSTANT)
-        both = arrived.frame.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
-        unseen = both.groupBy(*READING).agg(F.bool_or("stored").alias("stored")).where("NOT stored")
-        lake.silver.append(with_calendar(unseen), [receipt])
 
-    return start_stream(lake, "append_distinct", clean(raw).select(*READING), handle, every)
+@takes_turns
+def _append_unseen(lake: Lake, batch: DataFrame, receipt: str) -> None:
+    if lake.silver.has(receipt):
+        return
+    version = lake.silver.version()
+    arrived = measure(with_calendar(lake.admitted(batch)))
+    stored = sieve(lake.both_tiers(lake.silver.folders_of(arrived.frame)).select(*SILVER), arrived, INSTANT)
+    both = arrived.frame.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
+    unseen = both.groupBy(*READING).agg(F.bool_or("stored").alias("stored")).where("NOT stored")
+    commit(lake.silver.stage(with_calendar(unseen)), receipts=[receipt], based_on=version)
