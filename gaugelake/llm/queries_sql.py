@@ -96,6 +96,52 @@ SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN length(prefix) END AS pre
 FROM parts
 """
 
+# DuckDB has no CRC-32, so each distinct word is divided bit by bit by its polynomial, 0xEDB88320.
+IMPORTANCE_SAMPLE = r"""
+WITH texts AS (
+    SELECT doc_id, text, false AS is_target FROM documents UNION ALL SELECT NULL, text, true FROM benchmark
+),
+words AS MATERIALIZED (
+    SELECT doc_id, is_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS word
+    FROM texts
+),
+spelled AS (
+    SELECT word, encode(word)::BIT::VARCHAR AS digits,
+           [digits[xor(place, 7) + 1]::BIGINT FOR place IN range(8 * strlen(word))] AS bits
+    FROM (SELECT DISTINCT word FROM words)
+),
+hashed AS (
+    SELECT word, xor(list_reduce(
+        bits, lambda crc, next_bit: xor(crc >> 1, (xor(crc, next_bit) & 1) * 3988292384), 4294967295
+    ), 4294967295) % 10000 AS bucket
+    FROM spelled
+),
+features AS MATERIALIZED (SELECT doc_id, is_target, bucket FROM words JOIN hashed USING (word)),
+counts AS (
+    SELECT bucket, count(*) FILTER (NOT is_target)::DOUBLE AS own, count(*) FILTER (is_target)::DOUBLE AS wanted
+    FROM features GROUP BY bucket
+),
+gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (wanted + 1) * (sum(own) OVER () + 10000) / ((own + 1) * (sum(wanted) OVER () + 10000))
+    ))::BIGINT AS gain
+    FROM counts
+),
+scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           (('0x' || sha256('2024:' || doc_id)[1:8])::BIGINT::DOUBLE + 0.5) / 4294967296 AS draw,
+           weight + floor(-1000 * ln(-ln(draw)))::BIGINT AS score
+    FROM documents LEFT JOIN (features JOIN gains USING (bucket)) USING (doc_id) GROUP BY doc_id
+),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20 QUALIFY 10 * rank <= count(*) OVER ()
+)
+SELECT doc_id, n_features, weight, score, rank FROM scored LEFT JOIN drawn USING (doc_id)
+"""
+
 EXACT_COPIES = r"""
 WITH texts AS (
     SELECT doc_id, length(coalesce(text, '')) AS characters,

@@ -124,10 +124,11 @@ def draw_best(scored: DataFrame, percent: float = 10, min_words: int = 20, id_co
     )
     rows, order = stored(carried.frame), ("shortfall", "id", "row")
     eligible = rows.where("eligible")
-    places = math.floor(Fraction(str(percent)) * eligible.count() / 100)
+    candidates = eligible.count()
+    places = math.floor(Fraction(str(percent)) * candidates / 100)
     if not places:
         return carried.restore(rows, rank=F.lit(None).cast("long"))
-    wins = F.col("eligible") & at_most(order, kth_key(eligible, order, places))
+    wins = F.col("eligible") & at_most(order, kth_key(eligible, order, places, size=candidates))
     everyone = ranked(rows.where(wins), order).unionByName(rows.where(~wins), allowMissingColumns=True)
     return carried.restore(everyone, rank=F.col("rank"))
 

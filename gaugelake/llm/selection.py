@@ -23,12 +23,16 @@ Key = tuple[int, ...]
 _ROW_BITS = 33
 
 
-def kth_key(rows: DataFrame, order: Sequence[str], k: int, pivots: int = 1023, seed: int = 0) -> Key:
-    """The ``k``-th smallest value of the non-null integer columns ``order``, counted from 1. Equal keys all count."""
-    live = rows.select(_key(order).alias("key"))
+def kth_key(
+    rows: DataFrame, order: Sequence[str], k: int, pivots: int = 1023, seed: int = 0, size: int | None = None
+) -> Key:
+    """The ``k``-th smallest value of the non-null integer columns ``order``, counted from 1. Equal keys all count.
+
+    ``size`` is the number of rows, if that is known. It only steers the draw of pivots, never the result.
+    """
+    live, size = rows.select(_key(order).alias("key")), rows.count() if size is None else size
     for attempt in count():
-        drawn = live.orderBy(F.xxhash64(F.lit(seed), F.lit(attempt), "key")).limit(pivots).collect()
-        chosen = sorted({tuple(row.key) for row in drawn})
+        chosen = _draw_pivots(live, size, pivots, F.xxhash64(F.lit(seed), F.lit(attempt), "key"))
         sizes = dict(live.groupBy(_part(chosen, F.col("key"))).count().collect())
         if not 1 <= k <= sum(sizes.values()):
             raise ValueError(f"there is no key number {k} among {sum(sizes.values())}")
@@ -36,7 +40,7 @@ def kth_key(rows: DataFrame, order: Sequence[str], k: int, pivots: int = 1023, s
             if k <= sizes[part]:
                 break
             k -= sizes[part]
-        below, is_pivot = divmod(part, 2)
+        size, (below, is_pivot) = sizes[part], divmod(part, 2)
         if is_pivot:
             return chosen[below]
         if below:
@@ -65,6 +69,17 @@ def _key(order: Sequence[str]) -> Column:
     return F.array(*(F.col(name).cast("long") for name in order))
 
 
+def _draw_pivots(live: DataFrame, size: int, pivots: int, draw: Column) -> list[Key]:
+    """Up to ``pivots`` of the ``size`` live keys, in order.
+
+    The keys are first thinned to about twice that many, or every task would send the driver a full set of its
+    own. Equal keys are drawn together, so a table of a few values may leave none and is then asked whole.
+    """
+    thinned = live.where(F.pmod(draw, F.lit(max(size, 1))) < 2 * pivots)
+    drawn = thinned.orderBy(draw).take(pivots) or live.orderBy(draw).take(1)
+    return sorted({tuple(row.key) for row in drawn})
+
+
 def _part(pivots: list[Key], key: Column) -> Column:
     """Twice the number of sorted ``pivots`` below ``key``, found by bisection, plus one if it equals the next."""
     listed = F.from_json(F.lit(json.dumps(pivots)), "array<array<bigint>>")

@@ -20,6 +20,7 @@ WITH_SQL = [
     "nearest_vectors",
     "near_duplicate_classes",
     "infilling_examples",
+    "importance_sample",
     "exact_copies",
 ]
 
@@ -31,6 +32,21 @@ def test_a_query_gives_what_its_sql_gives(spark, medium_folder, name):
     )
 
 
+@pytest.mark.parametrize("name", ["infilling_examples", "importance_sample", "exact_copies"])
+def test_a_query_gives_what_its_sql_gives_on_awkward_texts_with_crowded_keys(spark, tmp_path, crowded, name):
+    # Made up for the test: scraps of white space that is and is not ASCII, sentinels, and letters of up to four bytes.
+    scraps = [*" \t\n\x0b\x0c\r\x00\x1c\x85\xa0 ́aZ9İß語😀_-<>", "<P>", "<S", "M>", " word ", " Word "]
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(scraps, k=draw.choice([1, 2, 6, 150]))) for _ in range(400)]
+    texts += [*BLANKS, "x" * 300, prose(draw, 30_000), *[prose(draw, 25)] * 200]
+    rows = [(id, text, None, None) for id, text in enumerate(texts, -5)]
+    table(spark, DOCUMENTS, rows, partitions=5).write.parquet(str(tmp_path / "documents.parquet"))
+    items = table(spark, "item_id bigint, text string", enumerate([None, *texts[:40]]))
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    expected = run_sql(getattr(queries_sql, name.upper()), str(tmp_path))
+    assert_same_table(getattr(queries, name)(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("query", [queries.balanced_shards, queries.source_mix, queries.exact_copies])
 def test_sharding_mixing_and_exact_deduplication_stay_in_the_jvm(spark, small_folder, query):
     result = query(spark, small_folder)

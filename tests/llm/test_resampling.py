@@ -101,3 +101,10 @@ def test_the_whole_corpus_is_drawn_as_by_hand(spark, medium_folder):
     rows = rows_of(queries.table(spark, medium_folder, "documents").select("doc_id", "text"))
     target = [text for (text,) in rows_of(queries.table(spark, medium_folder, "benchmark").select("text"))]
     assert_same_rows(queries.importance_sample(spark, medium_folder), by_hand(rows, target, Features(), 10, 20))
+
+
+@pytest.mark.parametrize("size", [0, 10**15])
+def test_a_wrong_size_does_not_change_the_key_that_is_found(spark, size):
+    values = [value % 7 for value in range(500)]
+    rows = table(spark, "value bigint", [(value,) for value in values])
+    assert kth_key(rows, ["value"], 300, pivots=3, size=size) == (sorted(values)[299],)
