@@ -25,7 +25,7 @@ from gaugelake.runtime import side_by_side
 from gaugelake.schemas import RAW, SILVER
 from gaugelake.sources.bronze import land_uploads, landed_hours, read_files
 from gaugelake.sources.lake import BatchHour, Lake, batch_hours, in_batch_hours
-from gaugelake.sources.table import commit, stage_all
+from gaugelake.sources.table import commit, stage_all, unique_name
 from gaugelake.sources.turns import takes_turns
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,15 @@ def land(lake: Lake, raw: DataFrame) -> list[BatchHour]:
 
 def import_history(lake: Lake, readings: DataFrame) -> None:
     """Add readings that are already typed to silver, filed by their event time."""
-    lake.silver.append(with_calendar(lake.admitted(readings)))
+    append_readings(lake, readings, f"import-{unique_name()}")
+
+
+@takes_turns
+def append_readings(lake: Lake, readings: DataFrame, receipt: str) -> None:
+    """Like :func:`import_history`, unless readings were added with this ``receipt`` before."""
+    version = lake.silver.version()
+    if not lake.silver.has(receipt):
+        commit(lake.silver.stage(with_calendar(lake.admitted(readings))), receipts=[receipt], based_on=version)
 
 
 @takes_turns

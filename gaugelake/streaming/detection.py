@@ -11,6 +11,7 @@ from gaugelake.operators.detectors import score_by_batch
 from gaugelake.operators.scoring import THRESHOLD, anomalies, as_baselines, is_anomalous
 from gaugelake.plans.baselines import fold_in
 from gaugelake.plans.gold import update_gold
+from gaugelake.plans.loading import append_readings
 from gaugelake.runtime import checkpoint, measure
 from gaugelake.schemas import BATCH, READING, SCORES
 from gaugelake.sources.lake import Lake
@@ -74,7 +75,7 @@ def keep_gold_current(
     """
 
     def handle(batch: DataFrame, receipt: str) -> None:
-        lake.silver.append_once(lake.admitted(batch), receipt)
+        append_readings(lake, batch, receipt)
         update_gold(lake, threshold)
 
     return start_stream(lake, "keep_gold_current", to_silver(raw), handle, every)
