@@ -11,10 +11,13 @@ import pytest
 from gaugelake.plans import corrections, gold, loading, maintenance
 from gaugelake.plans.watchlist import Watchlist
 from gaugelake.runtime import setting, side_by_side
+from gaugelake.schemas import BRONZE
 from gaugelake.sources import bronze
 from gaugelake.sources.lake import Lake
+from gaugelake.sources.replay import replay
 from gaugelake.sources.table import Overtaken, Table
 from gaugelake.sources.turns import ATTEMPTS, takes_turns
+from gaugelake.streaming.silver import append_distinct
 from tests.comparing import assert_same_rows
 from tests.samples import raw, readings, series
 from tests.test_deliveries import body, files
@@ -90,6 +93,13 @@ def test_the_loads_of_one_process_take_turns(lake):
     assert_same_rows(temperatures(lake.readings()), FIVE)
 
 
+def test_a_copy_of_a_reading_that_was_archived_meanwhile_is_not_streamed_in_again(lake):
+    loading.import_history(lake, readings(lake.spark, FIVE))
+    maintenance.archive_old_days(lake, keep_days=0)
+    replay(lake.table("inbox", BRONZE), [raw(lake.spark, SECOND, FIVE + SIXTH)], partial(append_distinct, lake))
+    assert_same_rows(temperatures(lake.readings()), SIXTH)
+
+
 def test_a_job_gives_up_if_it_is_always_overtaken_and_is_not_repeated_for_its_own_faults(lake):
     attempts = []
 
