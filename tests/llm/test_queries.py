@@ -34,8 +34,8 @@ def test_a_query_gives_what_its_sql_gives(spark, medium_folder, name):
 
 @pytest.mark.parametrize("name", ["infilling_examples", "importance_sample", "exact_copies"])
 def test_a_query_gives_what_its_sql_gives_on_awkward_texts_with_crowded_keys(spark, tmp_path, crowded, name):
-    # Made up for the test: scraps of white space that is and is not ASCII, sentinels, and letters of up to four bytes.
-    scraps = [*" \t\n\x0b\x0c\r\x00\x1c\x85\xa0 ́aZ9İß語😀_-<>", "<P>", "<S", "M>", " word ", " Word "]
+    # Made up for the test: white space in and beyond ASCII, sentinels, and letters of up to four bytes.
+    scraps = [*" \t\n\x0b\x0c\r\x00\x1c\x85\xa0\u2003\u0301aZ9İß語😀_-<>", "<P>", "<S", "M>", " word ", " Word "]
     draw = random.Random(2)
     texts = ["".join(draw.choices(scraps, k=draw.choice([1, 2, 6, 150]))) for _ in range(400)]
     texts += [*BLANKS, "x" * 300, prose(draw, 30_000), *[prose(draw, 25)] * 200]
