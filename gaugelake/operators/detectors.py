@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.moments import deviation, merge, moments, pack, pooled, repeated, zscore
 from gaugelake.functions.parsing import finite
-from gaugelake.functions.times import HOUR, slot_start, utc_hour
+from gaugelake.functions.times import DAY, HOUR, slot_number, slot_start, utc_hour
 from gaugelake.operators.quantiles import medians, medians_and_spreads
 from gaugelake.operators.reshape import computed_once, finite_metrics, melt, per_metric
 from gaugelake.operators.scoring import THRESHOLD, as_baselines, is_anomalous, score
 from gaugelake.operators.series import up_to
-from gaugelake.operators.skew import lookup
-from gaugelake.runtime import checkpoint
+from gaugelake.operators.skew import lookup, spread
+from gaugelake.runtime import checkpoint, group_rows, measure, small_tasks
 from gaugelake.schemas import BATCH, INSTANT, METRIC_NAMES, METRICS, READING, SCORES, Metric
 
 # The upper quartile of the standard normal distribution, which scales a MAD to a deviation.
@@ -117,48 +117,81 @@ def young_devices(readings: DataFrame, min_values: int = 11, threshold: float =
 def rolling(readings: DataFrame, seconds: int = HOUR, min_values: int = 10, threshold: float = THRESHOLD) -> DataFrame:
     """Values far from their device's values of the preceding ``seconds``, the same instant excluded.
 
-    Baselines are computed per instant, and only those of instants that may hold an outlier are
-    brought back to the readings.
+    A device's readings are shuffled once, a day to a task, and scored where they land. Only the devices
+    that send more in a day than one task should get are first reduced to their instants.
     """
 
+    def alone(value: Column) -> Column:
+        return repeated(value, F.when(value.isNotNull(), F.lit(1).cast("long")))
+
+    values, limit = _values(readings).dropna(subset=list(INSTANT)), group_rows(readings.sparkSession)
+    days = values.groupBy("device_id", slot_number("event_time", max(DAY, seconds))).count()
+    sizes = days.groupBy("device_id").agg(F.sum("count").alias("readings"), (F.max("count") > limit).alias("crowded"))
+    devices = measure(sizes, crowded=F.count_if("crowded"), others=F.sum(F.when(~F.col("crowded"), F.col("readings"))))
+    crowded = measure(devices.frame.where("crowded").select("device_id")) if devices.facts["crowded"] else None
+
+    others = lookup(values, crowded, ["device_id"], "anti") if crowded else values
+    based = _with_trailing_moments(others, devices.facts["others"] or 0, seconds, alone)
+    if crowded:
+        busy = lookup(values, crowded, ["device_id"], "semi")
+        based = based.unionByName(_suspects_by_instant(busy, seconds, min_values, threshold))
+    return _outliers(based, lambda m: F.col(f"{m.name}_base"), threshold).where(F.col("base_count") >= min_values)
+
+
+def _suspects_by_instant(values: DataFrame, seconds: int, min_values: int, threshold: float) -> DataFrame:
+    """The readings of the instants that may hold an outlier, with baselines that are computed once per instant."""
+
     def may_trip(name: str) -> Column:
         """No value of an instant lies further than the root of its ``m2`` from the instant's mean."""
         own, base = F.col(name), F.col(f"{name}_base")
         reach = F.abs(own["mean"] - base["mean"]) + F.sqrt(own["m2"])
         return (base["n"] >= min_values) & (base["m2"] > 0) & (reach > 0.999 * threshold * deviation(base))
 
-    values = _values(readings)
-    instants = _with_trailing_moments(values.groupBy(*INSTANT).agg(*per_metric(moments)), seconds)
-    suspects = instants.where(reduce(or_, map(may_trip, METRIC_NAMES))).drop(*METRIC_NAMES)
-    found = _outliers(lookup(values, suspects, INSTANT, "inner"), lambda m: F.col(f"{m.name}_base"), threshold)
-    return found.where(F.col("base_count") >= min_values)
+    with small_tasks(values.sparkSession):
+        instants = measure(values.groupBy(*INSTANT).agg(*per_metric(moments)))
+        based = _with_trailing_moments(instants.frame, instants.rows, seconds, lambda part: part)
+        suspects = based.where(reduce(or_, map(may_trip, METRIC_NAMES))).drop(*METRIC_NAMES)
+        return lookup(values, suspects, INSTANT, "inner")
 
 
-def _with_trailing_moments(instants: DataFrame, seconds: int) -> DataFrame:
-    """Add ``<metric>_base``, the moments of the device's instants in the ``seconds`` before each.
+def _with_trailing_moments(
+    rows: DataFrame, count: int, seconds: int, as_moments: Callable[[Column], Column]
+) -> DataFrame:
+    """Add ``<metric>_base`` to ``count`` rows: the moments of the device's rows in the ``seconds`` before each.
 
-    Time is cut into blocks of that length, and every instant is also ``lent`` to the next block. A
+    Time is cut into blocks of that length, and every row is also ``lent`` to the next block. A
     baseline is then the head of the own block plus the tail of the lent one. Each is a growing frame,
-    which costs one addition per row, subtracts nothing, and gives a task two blocks of one device.
+    which costs one addition per row and subtracts nothing. A task gets a ``stretch`` of a day's blocks
+    and lends within it, so only the rows of a stretch's last block are shuffled twice.
     """
     lent, micros = F.col("lent"), seconds * 1_000_000
-    blocks = instants.withColumn("lent", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "block": F.floor(F.unix_micros("event_time") / micros) + lent.cast("int"),
-            "offset": F.pmod(F.unix_micros("event_time"), F.lit(micros)),
-        }
+    own_block = F.floor(F.unix_micros("event_time") / micros)
+
+    def stretch_of(number: Column) -> Column:
+        return F.floor(number / max(DAY // seconds, 1))
+
+    reached = rows.withColumn("stretch", F.explode(F.sequence(stretch_of(own_block), stretch_of(own_block + 1))))
+    places = {"block": own_block + lent.cast("int"), "offset": F.pmod(F.unix_micros("event_time"), F.lit(micros))}
+    blocks = (
+        spread(reached, count, ["device_id", "stretch"])
+        .withColumn("lent", F.explode(F.lit([False, True])))
+        .withColumns(places)
+        .where(stretch_of(F.col("block")) == F.col("stretch"))
     )
-    block = Window.partitionBy("device_id", "block")
-    forward, backward = block.orderBy("offset", "lent"), block.orderBy(F.desc("offset"), F.desc("lent"))
-    for side, belongs, order in (("head", ~lent, forward), ("tail", lent, backward)):
+    block = Window.partitionBy("device_id", "stretch", "block")
+    forward, backward = block.orderBy("offset"), block.orderBy(F.desc("offset"), F.desc("lent"))
+    for side, belongs, order, before in (
+        ("head", ~lent, forward, forward.rangeBetween(Window.unboundedPreceding, -1)),
+        ("tail", lent, backward, up_to(backward, -1)),
+    ):
         pivots, sums = {}, {}
         for name in METRIC_NAMES:
-            part = F.when(belongs, F.col(name))
+            part = as_moments(F.when(belongs, F.col(name)))
             pivots[f"{name}_pivot"] = F.first(part["mean"], ignorenulls=True).over(up_to(order, 0))
-            sums[f"{name}_{side}"] = pooled(part, F.col(f"{name}_pivot"), up_to(order, -1))
+            sums[f"{name}_{side}"] = pooled(part, F.col(f"{name}_pivot"), before)
         blocks = blocks.withColumns(pivots).withColumns(sums)
     bases = {f"{name}_base": merge(F.col(f"{name}_head"), F.col(f"{name}_tail")) for name in METRIC_NAMES}
-    return computed_once(blocks.where(~lent), **bases).select(*instants.columns, *bases)
+    return computed_once(blocks.where(~lent), **bases).select(*rows.columns, *bases)
 
 
 def robust(readings: DataFrame, threshold: float = 3.5) -> DataFrame:

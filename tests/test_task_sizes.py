@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from statistics import mean, stdev
+
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.operators import skew
+from gaugelake.operators import detectors, skew
 from gaugelake.plans import lineage, loading, maintenance
-from gaugelake.runtime import BROADCAST_BYTES, measure, setting, small_tasks
+from gaugelake.runtime import BROADCAST_BYTES, GROUP_ROWS, measure, setting, small_tasks
 from tests.comparing import assert_same_rows
 from tests.samples import minutes, readings
 
@@ -44,3 +46,24 @@ def test_only_likely_copies_are_joined_when_they_are_too_many_to_broadcast(spark
         assert maintenance.deduplicate(lake) == 20
     assert 40 <= max(joined) < 100
     assert_same_rows(lake.silver.read().groupBy(F.col("copies")).count(), [(1, 483), (2, 20)])
+
+
+def test_rolling_scores_shuffle_the_readings_once_and_join_nothing(spark, capsys):
+    detectors.rolling(readings(spark, [(minutes(step), "dev", float(step)) for step in range(20)])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("limit", ["1000", "40"], ids=["by reading", "one device by instant"])
+def test_rolling_baselines_cross_midnight_and_leave_out_their_own_instant(spark, limit):
+    midnight = 24 * 60 - 60 * minutes(0).hour - minutes(0).minute
+    steps = {"quiet": range(-65, 0, 3), "busy": [*range(-65, 10), *range(-65, 10)]}
+    rows, expected = [], []
+    for device, own in steps.items():
+        rows += [(minutes(midnight + step), device, float(step % 7)) for step in own]
+        rows += [(minutes(midnight + 1), device, value) for value in (90.0, 90.0, None)]
+        base = [step % 7 for step in own if -59 <= step < 1]
+        expected += [(device, len(base), float(mean(base)), stdev(base))] * 2
+    with setting(spark, GROUP_ROWS, limit):
+        found = detectors.rolling(readings(spark, rows))
+    assert_same_rows(found.select("device_id", "base_count", "base_mean", "base_std"), expected)
