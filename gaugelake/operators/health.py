@@ -10,7 +10,8 @@ from gaugelake.functions.times import DAY, HOUR, MINUTE, batch_start, seconds_be
 from gaugelake.operators.reshape import SERIES, finite_metrics, melt, metric_values, per_metric
 from gaugelake.operators.scoring import as_baselines, score, trips
 from gaugelake.operators.series import in_days, next_value, runs
-from gaugelake.operators.skew import running_sums
+from gaugelake.operators.skew import running_sums, spread
+from gaugelake.runtime import small_tasks, stored
 from gaugelake.schemas import METRIC_NAMES, METRICS, Metric
 
 
@@ -100,12 +101,15 @@ def resample_and_fill(readings: DataFrame, max_minutes: int = 30) -> DataFrame:
         .groupBy("device_id", slot_start("event_time", MINUTE).alias("minute_start"))
         .agg(*per_metric(F.avg))
     )
+    with small_tasks(readings.sparkSession):
+        minutes = stored(minutes)
+    days = spread(in_days(minutes, "minute_start", after=max_minutes * MINUTE), minutes.count(), ["device_id", "day"])
     in_day = Window.partitionBy("device_id", "day").orderBy("minute_start")
     ahead = {}
     for name in METRIC_NAMES:
         ahead[f"next_{name}"] = next_value(name, in_day)
         ahead[f"next_{name}_at"] = next_value(f"if({name} IS NULL, NULL, minute_start)", in_day)
-    paired = in_days(minutes, "minute_start", after=max_minutes * MINUTE).withColumns(ahead).where("own")
+    paired = days.withColumns(ahead).where("own")
 
     def segment(metric: Metric) -> dict[str, Column]:
         span = (seconds_between("minute_start", f"next_{metric.name}_at") / MINUTE).cast("int")

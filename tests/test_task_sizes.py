@@ -2,17 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from statistics import mean, stdev
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.operators import detectors, skew
+from gaugelake.operators import detectors, health, skew
 from gaugelake.plans import lineage, loading, maintenance
 from gaugelake.runtime import BROADCAST_BYTES, GROUP_ROWS, measure, setting, small_tasks
 from tests.comparing import assert_same_rows
 from tests.samples import minutes, readings
 
+FILES, FILE_ROWS = 8, 20
+
+
+class Packed:
+    """Readings in several files, all of which the session would give to one task."""
+
+    def __init__(self, stored: DataFrame) -> None:
+        self.stored = stored
+
+    def check(self, job: Callable[[DataFrame], object]) -> None:
+        """The job must make a whole pass over them in tasks of at most two files."""
+        finely_read = self.stored.sparkSession.sparkContext.accumulator(0)
+        most = 2 * FILE_ROWS
+
+        def counted(batches):
+            held = list(batches)
+            rows = sum(batch.num_rows for batch in held)
+            finely_read.add(rows if rows <= most else 0)
+            yield from held
+
+        job(self.stored.mapInArrow(counted, self.stored.schema))
+        assert finely_read.value >= FILES * FILE_ROWS
+
+
+@pytest.fixture
+def packed(spark, tmp_path) -> Iterator[Packed]:
+    rows = [(minutes(n), f"dev-{n % 2}", float(n % 9), float(n % 5), 0.5, "site") for n in range(FILES * FILE_ROWS)]
+    readings(spark, rows).coalesce(1).write.option("maxRecordsPerFile", FILE_ROWS).parquet(str(tmp_path / "readings"))
+    with setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        yield Packed(spark.read.parquet(str(tmp_path / "readings")))
+
 
 def test_small_tasks_keep_finer_sizes_and_leave_the_session_as_it_was(spark):
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1k"):
@@ -67,3 +100,7 @@ def test_rolling_baselines_cross_midnight_and_leave_out_their_own_instant(spark,
     with setting(spark, GROUP_ROWS, limit):
         found = detectors.rolling(readings(spark, rows))
     assert_same_rows(found.select("device_id", "base_count", "base_mean", "base_std"), expected)
+
+
+def test_minutes_are_averaged_in_small_tasks(packed):
+    packed.check(lambda rows: health.resample_and_fill(rows).collect())
