@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.parsing import finite
 from gaugelake.functions.times import HOUR, slot_start
 from gaugelake.operators.skew import crowded_keys, lookup, running_sums
-from gaugelake.runtime import checkpoint
+from gaugelake.runtime import checkpoint, small_tasks
 
 
 def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -54,7 +54,9 @@ def quantiles_in_one_scan(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:
     """Like :func:`quantiles`, from stored value counts. For large groups, which have few values for their rows."""
-    return _wide(_of_counts(checkpoint(value_counts(rows, keys, columns)), keys, shares), keys, columns)
+    with small_tasks(rows.sparkSession):
+        counts = checkpoint(value_counts(rows, keys, columns))
+        return checkpoint(_wide(_of_counts(counts, keys, shares), keys, columns))
 
 
 def medians_and_spreads(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

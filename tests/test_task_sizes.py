@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.models import faults
 from gaugelake.operators import detectors, health, skew
 from gaugelake.plans import lineage, loading, maintenance
 from gaugelake.runtime import BROADCAST_BYTES, GROUP_ROWS, measure, setting, small_tasks
@@ -104,3 +105,7 @@ def test_rolling_baselines_cross_midnight_and_leave_out_their_own_instant(spark,
 
 def test_minutes_are_averaged_in_small_tasks(packed):
     packed.check(lambda rows: health.resample_and_fill(rows).collect())
+
+
+def test_the_classifier_counts_its_context_in_small_tasks(packed):
+    packed.check(lambda rows: faults.FaultClassifier.train(packed.stored.withColumn("is_fault", F.lit(False)), rows))
