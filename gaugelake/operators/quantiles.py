@@ -61,12 +61,14 @@ def quantiles_in_one_scan(
 
 def medians_and_spreads(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key; each column becomes its median and its median absolute deviation, both from one scan."""
-    counts, series = checkpoint(value_counts(rows, keys, columns)), [*keys, "_column"]
-    centres = checkpoint(_of_counts(counts, keys, [0.5]).select(*series, F.col("_quantiles")[0].alias("_median")))
-    distance = F.abs(F.col("_value") - F.col("_median")).alias("_value")
-    distances = checkpoint(lookup(counts, centres, series).groupBy(*series, distance).agg(F.sum("_n").alias("_n")))
-    both = _of_counts(distances, keys, [0.5]).join(centres, series)
-    return _wide(both.withColumn("_quantiles", F.array("_median", F.col("_quantiles")[0])), keys, columns)
+    series, distance = [*keys, "_column"], F.abs(F.col("_value") - F.col("_median")).alias("_value")
+    with small_tasks(rows.sparkSession):
+        counts = checkpoint(value_counts(rows, keys, columns))
+        centres = checkpoint(_of_counts(counts, keys, [0.5]).select(*series, F.col("_quantiles")[0].alias("_median")))
+        distances = checkpoint(lookup(counts, centres, series).groupBy(*series, distance).agg(F.sum("_n").alias("_n")))
+        both = _of_counts(distances, keys, [0.5]).join(centres, series)
+        paired = both.withColumn("_quantiles", F.array("_median", F.col("_quantiles")[0]))
+        return checkpoint(_wide(paired, keys, columns))
 
 
 def _of_counts(counts: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:

@@ -109,3 +109,7 @@ def test_minutes_are_averaged_in_small_tasks(packed):
 
 def test_the_classifier_counts_its_context_in_small_tasks(packed):
     packed.check(lambda rows: faults.FaultClassifier.train(packed.stored.withColumn("is_fault", F.lit(False)), rows))
+
+
+def test_medians_count_values_in_small_tasks(packed):
+    packed.check(lambda rows: detectors.robust(rows).collect())
