@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.models import faults
+from gaugelake.models import faults, normal
 from gaugelake.operators import detectors, health, skew
 from gaugelake.plans import lineage, loading, maintenance
 from gaugelake.runtime import BROADCAST_BYTES, GROUP_ROWS, measure, setting, small_tasks
@@ -113,3 +113,7 @@ def test_the_classifier_counts_its_context_in_small_tasks(packed):
 
 def test_medians_count_values_in_small_tasks(packed):
     packed.check(lambda rows: detectors.robust(rows).collect())
+
+
+def test_the_model_of_normal_readings_counts_values_in_small_tasks(packed):
+    packed.check(lambda rows: normal.fit(rows))
