@@ -11,7 +11,7 @@ from gaugelake.operators.reshape import SERIES, finite_metrics, melt, metric_val
 from gaugelake.operators.scoring import as_baselines, score, trips
 from gaugelake.operators.series import in_days, next_value, runs
 from gaugelake.operators.skew import running_sums, spread
-from gaugelake.runtime import small_tasks, stored
+from gaugelake.runtime import checkpoint, small_tasks, stored
 from gaugelake.schemas import METRIC_NAMES, METRICS, Metric
 
 
@@ -79,7 +79,8 @@ def shared_ids(readings: DataFrame) -> DataFrame:
             F.max("places").alias("most_places"),
         )
     )
-    return devices.where(F.col("shared_minutes") > 0)
+    with small_tasks(readings.sparkSession):
+        return checkpoint(devices.where(F.col("shared_minutes") > 0))
 
 
 def location_history(readings: DataFrame) -> DataFrame:

@@ -117,3 +117,7 @@ def test_medians_count_values_in_small_tasks(packed):
 
 def test_the_model_of_normal_readings_counts_values_in_small_tasks(packed):
     packed.check(lambda rows: normal.fit(rows))
+
+
+def test_places_per_minute_are_counted_in_small_tasks(packed):
+    packed.check(lambda rows: health.shared_ids(rows).collect())
