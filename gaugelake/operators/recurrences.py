@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.operators.skew import lookup
-from gaugelake.runtime import checkpoint, measure
+from gaugelake.runtime import checkpoint, measure, small_tasks
 
 UNCUT = 0
 
@@ -70,9 +70,10 @@ def scan(blocks: DataFrame, keys: Sequence[str], recurrence: Recurrence, any_cut
     order. A series in one piece has the block ``UNCUT``; if all do, one pass is enough. Empty blocks
     are left out, so a sensor's dead days cost no pass.
     """
-    blocks, start = blocks.where(F.size("points") > 0), F.lit(list(recurrence.start))
+    # Gathering the blocks holds every point of a task in memory.
+    with small_tasks(blocks.sparkSession):
+        blocks, start = checkpoint(blocks.where(F.size("points") > 0)), F.lit(list(recurrence.start))
     if any_cut:
-        blocks = checkpoint(blocks)
         starts = _settle(blocks.where(F.col("block") != UNCUT), list(keys), recurrence)
         blocks, start = lookup(blocks, starts, [*keys, "block"]), F.coalesce("start", start)
     return blocks.select(*keys, F.inline(recurrence.signals(F.col("points"), start)))

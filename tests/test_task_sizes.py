@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.models import faults, normal
-from gaugelake.operators import detectors, health, skew
+from gaugelake.operators import detectors, health, shifts, skew
 from gaugelake.plans import lineage, loading, maintenance
 from gaugelake.runtime import BROADCAST_BYTES, GROUP_ROWS, measure, setting, small_tasks
 from tests.comparing import assert_same_rows
@@ -121,3 +121,7 @@ def test_the_model_of_normal_readings_counts_values_in_small_tasks(packed):
 
 def test_places_per_minute_are_counted_in_small_tasks(packed):
     packed.check(lambda rows: health.shared_ids(rows).collect())
+
+
+def test_cumulative_sums_gather_their_points_in_small_tasks(packed):
+    packed.check(lambda rows: shifts.cusum_alarms(rows).collect())
