@@ -125,3 +125,7 @@ def test_places_per_minute_are_counted_in_small_tasks(packed):
 
 def test_cumulative_sums_gather_their_points_in_small_tasks(packed):
     packed.check(lambda rows: shifts.cusum_alarms(rows).collect())
+
+
+def test_weighted_averages_gather_their_points_in_small_tasks(packed):
+    packed.check(lambda rows: shifts.ewma_chart(rows).collect())
