@@ -137,15 +137,17 @@ def distribution_drift(history: DataFrame, arrived: DataFrame) -> DataFrame:
     counts = sides.groupBy(*SERIES, "value").agg(
         F.count_if(~F.col("is_new")).alias("history"), F.count_if("is_new").alias("new")
     )
-    ranked = running_sums(counts, SERIES, ["value"], ["history", "new"]).where("history_total > 0 AND new_total > 0")
     gap = F.col("history_so_far") / F.col("history_total") - F.col("new_so_far") / F.col("new_total")
-    return ranked.groupBy(*SERIES).agg(
+    figures = (
         F.sum("history").alias("history_count"),
         F.sum("new").alias("new_count"),
         (F.sum(F.col("value") * F.col("history")) / F.sum("history")).alias("history_mean"),
         (F.sum(F.col("value") * F.col("new")) / F.sum("new")).alias("new_mean"),
         F.max(F.abs(gap)).alias("distance"),
     )
+    with small_tasks(history.sparkSession):
+        ranked = running_sums(counts, SERIES, ["value"], ["history", "new"])
+        return checkpoint(ranked.where("history_total > 0 AND new_total > 0").groupBy(*SERIES).agg(*figures))
 
 
 def drift_trends(readings: DataFrame) -> DataFrame:

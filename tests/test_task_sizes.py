@@ -129,3 +129,7 @@ def test_cumulative_sums_gather_their_points_in_small_tasks(packed):
 
 def test_weighted_averages_gather_their_points_in_small_tasks(packed):
     packed.check(lambda rows: shifts.ewma_chart(rows).collect())
+
+
+def test_drift_counts_values_in_small_tasks(packed):
+    packed.check(lambda rows: health.distribution_drift(rows, packed.stored).collect())
