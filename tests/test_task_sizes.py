@@ -14,7 +14,7 @@ from gaugelake.operators import detectors, health, shifts, skew
 from gaugelake.plans import lineage, loading, maintenance
 from gaugelake.runtime import BROADCAST_BYTES, GROUP_ROWS, measure, setting, small_tasks
 from tests.comparing import assert_same_rows
-from tests.samples import minutes, readings
+from tests.samples import frame, minutes, readings
 
 FILES, FILE_ROWS = 8, 20
 
@@ -133,3 +133,16 @@ def test_weighted_averages_gather_their_points_in_small_tasks(packed):
 
 def test_drift_counts_values_in_small_tasks(packed):
     packed.check(lambda rows: health.distribution_drift(rows, packed.stored).collect())
+
+
+def test_a_files_rows_are_counted_without_shuffling_readings(spark, lake, capsys):
+    keys = [f"bronze/dt=2024-03-01/hour=01/{name}.csv" for name in "abc"]
+    for key, values in zip(keys, ([1.0, 1.0, 2.0], [1.0, 3.0])):
+        rows = readings(spark, [(minutes(0), "dev", value) for value in values])
+        lake.silver.append(rows.withColumn("object_key", F.lit(key)))
+    maintenance.deduplicate(lake)
+    uploads = frame(spark, {"upload_id": "bigint", "object_key": "string"}, enumerate(keys))
+    described = loading.describe_uploads(lake, uploads)
+    described.explain()
+    assert "hashpartitioning(event_time" not in capsys.readouterr().out
+    assert_same_rows(described.select("object_key", "silver_rows"), zip(keys, [3, 2, 0]))
