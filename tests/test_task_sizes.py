@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.models import faults, normal
+from gaugelake.models import faults, imputation, normal
 from gaugelake.operators import detectors, health, shifts, skew
 from gaugelake.plans import lineage, loading, maintenance
 from gaugelake.runtime import BROADCAST_BYTES, GROUP_ROWS, measure, setting, small_tasks
@@ -146,3 +146,7 @@ def test_a_files_rows_are_counted_without_shuffling_readings(spark, lake, capsys
     described.explain()
     assert "hashpartitioning(event_time" not in capsys.readouterr().out
     assert_same_rows(described.select("object_key", "silver_rows"), zip(keys, [3, 2, 0]))
+
+
+def test_imputation_counts_values_in_small_tasks(packed):
+    packed.check(lambda rows: imputation.impute_humidity(rows, packed.stored))
