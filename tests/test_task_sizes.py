@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.models import faults, imputation, normal
-from gaugelake.operators import detectors, health, shifts, skew
+from gaugelake.operators import clipping, detectors, health, shifts, skew
 from gaugelake.plans import lineage, loading, maintenance
 from gaugelake.runtime import BROADCAST_BYTES, GROUP_ROWS, measure, setting, small_tasks
 from tests.comparing import assert_same_rows
@@ -150,3 +150,7 @@ def test_a_files_rows_are_counted_without_shuffling_readings(spark, lake, capsys
 
 def test_imputation_counts_values_in_small_tasks(packed):
     packed.check(lambda rows: imputation.impute_humidity(rows, packed.stored))
+
+
+def test_clipping_counts_values_in_small_tasks(packed):
+    packed.check(lambda rows: clipping.sigma_clipped_baselines(rows).collect())
