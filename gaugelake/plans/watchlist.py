@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 GUARD = 2 / 3
 # Up to this many stale devices are also named in a filter, with which the scan skips the row groups of others.
 _FILTERED_DEVICES = 1_000
+# The segments of up to this many writes are read in a scan per write.
+_SEPARATE_WRITES = 8
 
 _DAY = ("year", "month", "day")
 _EXTREMES = {f"{name}_{end}": "double" for name in METRIC_NAMES for end in ("min", "max")}
@@ -124,15 +126,29 @@ class Watchlist:
         return measure(both, added=differing("checksum"), removed=differing("known"), known=F.count("known"))
 
     def _read_segments(self, segments: Sequence[str], everything: bool = False) -> DataFrame:
-        """Their readings, each with its ``file``. Spark tests names while it plans, so no other file is opened."""
+        """Their readings, each with its ``file``. Spark tests names while it plans, so no other file is opened.
+
+        A filter on names is tested again for every row, which costs several times more than reading it.
+        The files of a few writes are therefore picked from the listing instead, in a scan for each.
+        """
         silver = self.lake.silver
         if not segments:
             return silver.empty().select(*SILVER, F.lit("").alias("file"))
         folders, _, writes = (sorted(set(parts)) for parts in zip(*(name.rpartition("/") for name in segments)))
-        rows = silver.read(None if everything else folders).select(*SILVER, F.col("_metadata.file_name").alias("file"))
-        if not everything:
-            rows = rows.where(_write().isin(writes) & _segment(silver.row_folder()).isin(list(segments)))
-        return finite_metrics(rows)
+
+        def named(rows: DataFrame) -> DataFrame:
+            return finite_metrics(rows.select(*SILVER, F.col("_metadata.file_name").alias("file")))
+
+        def written(write: str) -> DataFrame:
+            own = sorted(name.rpartition("/")[0] for name in segments if name.endswith(f"/{write}"))
+            return named(replace(silver, options={**silver.options, "pathGlobFilter": _files_of(write)}).read(own))
+
+        if everything:
+            return named(silver.read())
+        if all(writes) and len(writes) <= _SEPARATE_WRITES:
+            return reduce(DataFrame.union, map(written, writes))
+        wanted = _write().isin(writes) & _segment(silver.row_folder()).isin(list(segments))
+        return named(silver.read(folders)).where(wanted)
 
     def _profile(self, readings: DataFrame) -> DataFrame:
         ends = {"min": F.min, "max": F.max}
@@ -194,6 +210,12 @@ def _write() -> Column:
     return F.regexp_extract("file", r"^part-\d+-([0-9a-f-]{36})", 1)
 
 
+def _files_of(write: str) -> str:
+    """A glob for the names that have this :func:`_write`. A task's number has at most ten digits."""
+    numbers = ",".join("[0-9]" * digits for digits in range(1, 11))
+    return f"part-{{{numbers}}}-{write}*"
+
+
 def _segment(folder: Column) -> Column:
     return F.concat(folder, F.lit("/"), _write()).alias("segment")
 
