@@ -19,7 +19,7 @@ from gaugelake.models.planes import (
     solve_planes,
     with_planes,
 )
-from gaugelake.operators.quantiles import quantiles_in_one_scan
+from gaugelake.operators.quantiles import stored_quantiles
 from gaugelake.operators.reshape import computed_once, finite_metrics
 from gaugelake.operators.skew import lookup
 from gaugelake.schemas import METRICS, READING, Metric
@@ -49,7 +49,7 @@ def without_outliers(readings: DataFrame, metrics: Sequence[Metric] = METRICS) -
     """The readings with values outside their device's quartile fences as null."""
     names = [metric.name for metric in metrics]
     values = finite_metrics(readings, metrics)
-    boxes = quantiles_in_one_scan(values, ["device_id"], names, [0.25, 0.75])
+    boxes = stored_quantiles(values, ["device_id"], names, [0.25, 0.75])
     boxes = boxes.withColumnsRenamed({name: f"{name}_box" for name in names})
 
     def inside(name: str) -> Column:

@@ -50,13 +50,24 @@ def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return long.groupBy(*keys, "_column", "_value").agg(F.count("_value").alias("_n"))
 
 
-def quantiles_in_one_scan(
+def stored_quantiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:
-    """Like :func:`quantiles`, from stored value counts. For large groups, which have few values for their rows."""
+    """Like :func:`quantiles`, computed once and in small tasks, for groups as large as a device's whole history.
+
+    A task sees few of a device's values twice, so counting them would shuffle nearly a row per value.
+    They travel as one list per task and key instead, and only those of crowded keys are counted.
+    """
+    rows = rows.select(*keys, *columns)
     with small_tasks(rows.sparkSession):
-        counts = checkpoint(value_counts(rows, keys, columns))
-        return checkpoint(_wide(_of_counts(counts, keys, shares), keys, columns))
+        crowded = crowded_keys(rows, keys)
+        small = lookup(rows, crowded, keys, "anti") if crowded.rows else rows
+        ordered = small.groupBy(*keys).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
+        found = ordered.select(*keys, *(_of_sorted(F.col(name), shares).alias(name) for name in columns))
+        if crowded.rows:
+            counts = checkpoint(value_counts(lookup(rows, crowded, keys, "semi"), keys, columns))
+            found = found.unionByName(_wide(_of_counts(counts, keys, shares), keys, columns))
+        return checkpoint(found)
 
 
 def medians_and_spreads(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -71,6 +82,19 @@ def medians_and_spreads(rows: DataFrame, keys: Sequence[str], columns: Sequence[
         return checkpoint(_wide(paired, keys, columns))
 
 
+def _of_sorted(values: Column, shares: Sequence[float]) -> Column:
+    def quantile(share: float) -> Column:
+        rank = (F.size(values) - 1) * float(share)
+        below, above = (F.get(values, rounded(rank).cast("int")) for rounded in (F.floor, F.ceil))
+        return _between(below, above, rank - F.floor(rank))
+
+    return F.when(F.size(values) > 0, F.array(*map(quantile, shares)))
+
+
+def _between(below: Column, above: Column, part: Column) -> Column:
+    return F.when(below == above, below).otherwise((1 - part) * below + part * above)
+
+
 def _of_counts(counts: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
     series = [*keys, "_column"]
     crowded = crowded_keys(counts, series)
@@ -90,9 +114,7 @@ def _by_rank(counts: DataFrame, keys: Sequence[str], shares: Sequence[float]) ->
 
     def quantile(share: float) -> Column:
         rank = (F.col("_n_total") - 1) * share
-        part = F.max(rank - F.floor(rank))
-        below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return F.when(below == above, below).otherwise((1 - part) * below + part * above)
+        return _between(value_at(F.floor(rank)), value_at(F.ceil(rank)), F.max(rank - F.floor(rank)))
 
     return ranked.groupBy(*keys, "_column").agg(
         F.when(F.max("_n_total") > 0, F.array(*map(quantile, shares))).alias("_quantiles")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugelake.runtime import short_scans
 from gaugelake.schemas import ddl
 from gaugelake.sources.table import Table
 
@@ -38,7 +39,11 @@ def stream_of(inbox: Table) -> DataFrame:
 
 
 def replay(inbox: Table, deliveries: Sequence[DataFrame], start: Starter) -> None:
-    """Append each delivery to ``inbox`` and let the job that ``start`` starts catch up and stop."""
-    for delivery in deliveries:
-        inbox.append(delivery)
-        start(stream_of(inbox)).awaitTermination()
+    """Append each delivery to ``inbox`` and let the job that ``start`` starts catch up and stop.
+
+    A delivery often lies in a few of a table's files. Short scans share it, and so its batch, among more tasks.
+    """
+    with short_scans(inbox.spark):
+        for delivery in deliveries:
+            inbox.append(delivery)
+            start(stream_of(inbox)).awaitTermination()
