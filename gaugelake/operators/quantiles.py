@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.parsing import finite
 from gaugelake.functions.times import HOUR, slot_start
 from gaugelake.operators.skew import crowded_keys, lookup, running_sums
-from gaugelake.runtime import checkpoint, small_tasks
+from gaugelake.runtime import checkpoint, group_rows, measure, small_tasks
 
 
 def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -50,22 +50,25 @@ def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return long.groupBy(*keys, "_column", "_value").agg(F.count("_value").alias("_n"))
 
 
-def stored_quantiles(
+def quantiles_in_one_scan(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:
-    """Like :func:`quantiles`, computed once and in small tasks, for groups as large as a device's whole history.
+    """Like :func:`quantiles`, from stored lists of values. For groups as large as a device's whole history.
 
     A task sees few of a device's values twice, so counting them would shuffle nearly a row per value.
     They travel as one list per task and key instead, and only those of crowded keys are counted.
     """
-    rows = rows.select(*keys, *columns)
+    by_task = rows.withColumn("_task", F.spark_partition_id()).groupBy(*keys, "_task")
     with small_tasks(rows.sparkSession):
-        crowded = crowded_keys(rows, keys)
-        small = lookup(rows, crowded, keys, "anti") if crowded.rows else rows
-        ordered = small.groupBy(*keys).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
+        lists = checkpoint(by_task.agg(F.count("*").alias("_rows"), *(F.collect_list(c).alias(c) for c in columns)))
+        sizes = lists.groupBy(*keys).agg(F.sum("_rows").alias("_rows"))
+        crowded = measure(sizes.where(F.col("_rows") > group_rows(rows.sparkSession)).drop("_rows"))
+        small = lookup(lists, crowded, keys, "anti") if crowded.rows else lists
+        ordered = small.groupBy(*keys).agg(*(F.sort_array(F.flatten(F.collect_list(c))).alias(c) for c in columns))
         found = ordered.select(*keys, *(_of_sorted(F.col(name), shares).alias(name) for name in columns))
         if crowded.rows:
-            counts = checkpoint(value_counts(lookup(rows, crowded, keys, "semi"), keys, columns))
+            values = lookup(lists, crowded, keys, "semi").select(*keys, F.inline_outer(F.arrays_zip(*columns)))
+            counts = checkpoint(value_counts(values, keys, columns))
             found = found.unionByName(_wide(_of_counts(counts, keys, shares), keys, columns))
         return checkpoint(found)
 

@@ -23,7 +23,7 @@ def test_stored_quantiles_are_exact(spark, limit):
     }
     rows = frame(spark, {"key": "string", "value": "double"}, ((key, one) for key in values for one in values[key]))
     with setting(spark, GROUP_ROWS, limit):
-        found = dict(quantiles.stored_quantiles(rows.repartition(3), ["key"], ["value"], shares).collect())
+        found = dict(quantiles.quantiles_in_one_scan(rows.repartition(3), ["key"], ["value"], shares).collect())
     present = {key: [one for one in own if one is not None] for key, own in values.items()}
     assert found == {key: np.quantile(own, shares).tolist() if own else None for key, own in present.items()}
 
