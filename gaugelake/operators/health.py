distribution_drift: shuffle a device's readings once

Symptom: Comparing stored and new values shuffled 413 MB for 51 MB of input.
Evidence: A scan task sees few values twice, so counting them sent 15.7 million rows (303 MB) for 8.5 million readings. The counts were then shuffled again to be ranked (100 MB).
Fix: Whole readings are dealt out by device once, to tasks sized by row count, and are counted, ranked and summed there. Crowded devices are still counted before the shuffle and ranked in slices.
Effect: at 1 GB of input CPU 1041 -> 674 s, shuffle 5.06 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.30 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 252 -> 152 MB; at 6 GB of input CPU 5646 -> 3854 s, shuffle 31.02 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 7.81 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 181 MB; with hot keys, at 1 GB of input CPU 1236 -> 943 s, shuffle 4.57 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.49 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 147 MB.

@@ -10,7 +10,7 @@ from gaugelake.functions.times import DAY, HOUR, MINUTE, batch_start, seconds_be
 from gaugelake.operators.reshape import SERIES, finite_metrics, melt, metric_values, per_metric
 from gaugelake.operators.scoring import as_baselines, score, trips
 from gaugelake.operators.series import in_days, next_value, runs
-from gaugelake.operators.skew import running_sums, spread
+from gaugelake.operators.skew import gather, running_sums, spread
 from gaugelake.runtime import checkpoint, small_tasks, stored
 from gaugelake.schemas import METRIC_NAMES, METRICS, Metric
 
@@ -131,10 +131,22 @@ def resample_and_fill(readings: DataFrame, max_minutes: int = 30) -> DataFrame:
 
 
 def distribution_drift(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between each sensor's stored and newly arrived values."""
-    sides = metric_values(history, ["device_id"]).withColumn("is_new", F.lit(False))
-    sides = sides.unionByName(metric_values(arrived, ["device_id"]).withColumn("is_new", F.lit(True)))
-    counts = sides.groupBy(*SERIES, "value").agg(
+    """The exact Kolmogorov-Smirnov distance between each sensor's stored and newly arrived values.
+
+    A scan task sees few of a device's values twice, so its readings are shuffled whole, once, and counted where
+    they land. Only a crowded device's values are counted before the shuffle.
+    """
+    sides = history.select("device_id", *METRIC_NAMES, F.lit(False).alias("is_new"))
+    sides = sides.unionByName(arrived.select("device_id", *METRIC_NAMES, F.lit(True).alias("is_new")))
+    with small_tasks(history.sparkSession):
+        ordinary, crowded = gather(sides, ["device_id"], len(METRICS))
+        found = _distances(ordinary, gathered=True)
+        return checkpoint(found if crowded is None else found.unionByName(_distances(crowded, gathered=False)))
+
+
+def _distances(sides: DataFrame, gathered: bool) -> DataFrame:
+    values = metric_values(sides, ["device_id", "is_new"])
+    counts = values.groupBy(*SERIES, "value").agg(
         F.count_if(~F.col("is_new")).alias("history"), F.count_if("is_new").alias("new")
     )
     gap = F.col("history_so_far") / F.col("history_total") - F.col("new_so_far") / F.col("new_total")
@@ -145,9 +157,8 @@ def distribution_drift(history: DataFrame, arrived: DataFrame) -> DataFrame:
         (F.sum(F.col("value") * F.col("new")) / F.sum("new")).alias("new_mean"),
         F.max(F.abs(gap)).alias("distance"),
     )
-    with small_tasks(history.sparkSession):
-        ranked = running_sums(counts, SERIES, ["value"], ["history", "new"])
-        return checkpoint(ranked.where("history_total > 0 AND new_total > 0").groupBy(*SERIES).agg(*figures))
+    ranked = running_sums(counts, SERIES, ["value"], ["history", "new"], gathered)
+    return ranked.where("history_total > 0 AND new_total > 0").groupBy(*SERIES).agg(*figures)
 
 
 def drift_trends(readings: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from gaugelake.runtime import Measured, broadcast_bytes, checkpoint, group_rows, measure
+from gaugelake.runtime import Measured, broadcast_bytes, checkpoint, group_rows, measure, stored
 
 # Only this many keys are salted, which bounds the list that is broadcast. Every other key holds
 # less than one part in this many of the rows, and is joined just as exactly without a salt.
@@ -122,15 +122,34 @@ def spread(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(max(count // _TASK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
-    """The keys that have more rows than one task should get."""
+def crowded_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Measured:
+    """The keys that have more rows than one task should get, if each row becomes ``fan_out`` rows there."""
     sizes = rows.groupBy(*keys).count()
-    return measure(sizes.where(F.col("count") > group_rows(rows.sparkSession)).drop("count"))
+    return measure(sizes.where(F.col("count") * fan_out > group_rows(rows.sparkSession)).drop("count"))
 
 
-def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_so_far``, the sum up to and including each row, and the key's ``<column>_total``."""
-    return _running(rows, keys, order, columns, F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own)
+def gather(rows: DataFrame, keys: Sequence[str], fan_out: int) -> tuple[DataFrame, DataFrame | None]:
+    """Part ``rows`` into those of ordinary keys, each key within one task, and those of :func:`crowded_keys`, if any.
+
+    Aggregates and windows within a key need no further shuffle on the first part. The second is not shuffled.
+    ``rows`` is computed once, and null is a key like any other.
+    """
+    seen = Observation()
+    keyed = stored(rows.observe(seen, F.count("*").alias("rows"))).withColumn("_key", F.struct(*keys))
+    crowded = crowded_keys(keyed, ["_key"], fan_out)
+    ordinary = lookup(keyed, crowded, ["_key"], "anti") if crowded.rows else keyed
+    busy = lookup(keyed, crowded, ["_key"], "semi").drop("_key") if crowded.rows else None
+    return spread(ordinary.drop("_key"), seen.get["rows"] * fan_out, keys), busy
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], gathered: bool = False
+) -> DataFrame:
+    """Add ``<column>_so_far``, the sum up to and including each row, and the key's ``<column>_total``.
+
+    Rows that :func:`gather` has ``gathered`` by key are summed where they lie.
+    """
+    return _running(rows, keys, order, columns, F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own, gathered)
 
 
 def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
@@ -145,6 +164,7 @@ def _running(
     columns: Sequence[str],
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
+    gathered: bool = False,
 ) -> DataFrame:
     """A cumulative aggregate per non-null key. ``order`` must be unique within a key.
 
@@ -157,12 +177,14 @@ def _running(
         return {f"{name}_so_far": aggregate(name).over(window) for name in columns}
 
     totals = {f"{name}_total": aggregate(name).over(Window.partitionBy(*keys)) for name in columns}
-    stored = measure(rows)
-    if stored.rows <= group_rows(rows.sparkSession) or not crowded_keys(stored.frame, keys).rows:
-        return stored.frame.withColumns(so_far(*keys) | totals)
+    if gathered:
+        return rows.withColumns(so_far(*keys) | totals)
+    kept = measure(rows)
+    if kept.rows <= group_rows(rows.sparkSession) or not crowded_keys(kept.frame, keys).rows:
+        return kept.frame.withColumns(so_far(*keys) | totals)
 
     # Range bounds come from a sample, so both uses below must see the same stored slices.
-    sliced = checkpoint(stored.frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpoint(kept.frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, "_slice")
