robust_zscore_anomalies: take both medians after one shuffle

Symptom: Finding each device's median and median absolute deviation shuffled 392 MB for 36 MB of input.
Evidence: Counting values sent 11.2 million rows (198 MB) for 6.0 million readings. The median, the distances and their median each took another shuffle (51, 94 and 40 MB).
Fix: Whole readings are dealt out by device once, to tasks sized by row count, and both exact medians are taken there. Crowded devices keep the separate steps, which give no task a whole device.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1251 -> 724 s, shuffle 4.80 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.25 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 151 MB; at 6 GB of input CPU 7221 -> 3079 s, shuffle 35.24 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 7.48 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 268 -> 155 MB; with hot keys, at 1 GB of input CPU 1214 -> 736 s, shuffle 4.40 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.42 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.parsing import finite
 from gaugelake.functions.times import HOUR, slot_start
-from gaugelake.operators.skew import crowded_keys, lookup, running_sums
+from gaugelake.operators.skew import crowded_keys, gather, lookup, running_sums
 from gaugelake.runtime import checkpoint, group_rows, measure, small_tasks
 
 
@@ -74,15 +74,32 @@ def quantiles_in_one_scan(
 
 
 def medians_and_spreads(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key; each column becomes its median and its median absolute deviation, both from one scan."""
-    series, distance = [*keys, "_column"], F.abs(F.col("_value") - F.col("_median")).alias("_value")
+    """One row per non-null key; each column becomes its median and its median absolute deviation, both from one scan.
+
+    A key's rows are shuffled once, and both medians are taken where they land. Only crowded keys take several steps.
+    """
+    series = [*keys, "_column"]
+    median = F.percentile("_value", 0.5, F.col("_n")).over(Window.partitionBy(*series))
+    pair = F.array(F.max("_median"), F.percentile(_distance(), 0.5, F.col("_n"))).alias("_quantiles")
     with small_tasks(rows.sparkSession):
-        counts = checkpoint(value_counts(rows, keys, columns))
-        centres = checkpoint(_of_counts(counts, keys, [0.5]).select(*series, F.col("_quantiles")[0].alias("_median")))
-        distances = checkpoint(lookup(counts, centres, series).groupBy(*series, distance).agg(F.sum("_n").alias("_n")))
-        both = _of_counts(distances, keys, [0.5]).join(centres, series)
-        paired = both.withColumn("_quantiles", F.array("_median", F.col("_quantiles")[0]))
-        return checkpoint(_wide(paired, keys, columns))
+        ordinary, crowded = gather(rows.select(*keys, *columns).dropna(subset=list(keys)), keys, len(columns))
+        centred = value_counts(ordinary, keys, columns).withColumn("_median", median)
+        found = _wide(centred.groupBy(*series).agg(pair), keys, columns)
+        return checkpoint(found if crowded is None else found.unionByName(_spreads_in_steps(crowded, keys, columns)))
+
+
+def _spreads_in_steps(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """:func:`medians_and_spreads` without giving any task a whole key."""
+    series, distance = [*keys, "_column"], _distance().alias("_value")
+    counts = checkpoint(value_counts(rows, keys, columns))
+    centres = checkpoint(_of_counts(counts, keys, [0.5]).select(*series, F.col("_quantiles")[0].alias("_median")))
+    distances = checkpoint(lookup(counts, centres, series).groupBy(*series, distance).agg(F.sum("_n").alias("_n")))
+    both = _of_counts(distances, keys, [0.5]).join(centres, series)
+    return _wide(both.withColumn("_quantiles", F.array("_median", F.col("_quantiles")[0])), keys, columns)
+
+
+def _distance() -> Column:
+    return F.abs(F.col("_value") - F.col("_median"))
 
 
 def _of_sorted(values: Column, shares: Sequence[float]) -> Column:

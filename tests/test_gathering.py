@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.operators import health, skew
+from gaugelake.operators import detectors, health, quantiles, skew
 from gaugelake.runtime import GROUP_ROWS, setting
 from tests.comparing import assert_same_rows
 from tests.samples import frame, minutes, readings
@@ -66,3 +66,29 @@ def test_drift_counts_repeats_and_skips_what_is_not_finite(spark, limit):
 def test_nothing_drifts_without_readings(spark, lake):
     assert health.distribution_drift(lake.readings(), temperatures(spark, {"a": [1.0]})).isEmpty()
     assert health.distribution_drift(lake.readings(), lake.readings()).isEmpty()
+
+
+def test_robust_scores_shuffle_key_sizes_and_whole_readings_only(spark, shuffle_keys):
+    detectors.robust(temperatures(spark, {"a": [1.0, 2.0, 3.0]})).explain()
+    assert shuffle_keys() == [["_key"], ["device_id"]]
+
+
+@at_any_crowding
+def test_robust_scores_count_repeats_and_skip_null_devices_and_values(spark, limit):
+    spiked = [1.0, 2.0, 3.0, 90.0]
+    values = {"a": [*spiked, 4.0, 90.0, None, math.inf], "A": spiked, None: spiked, "frozen": [1.0, 1.0, 9.0]}
+    with setting(spark, GROUP_ROWS, limit):
+        found = detectors.robust(temperatures(spark, values)).select("device_id", "value", "median_value", "mad")
+    assert_same_rows(found, [("a", 90.0, 3.5, 2.0), ("a", 90.0, 3.5, 2.0), ("A", 90.0, 2.5, 1.0)])
+
+
+@at_any_crowding
+def test_a_key_without_values_keeps_its_row_and_a_null_key_has_none(spark, limit):
+    rows = frame(spark, {"key": "string", "value": "double"}, [("dead", None)] * 30 + [("once", 7.0), (None, 1.0)])
+    with setting(spark, GROUP_ROWS, limit):
+        found = dict(quantiles.medians_and_spreads(rows, ["key"], ["value"]).collect())
+    assert found == {"dead": [None, None], "once": [7.0, 0.0]}
+
+
+def test_no_readings_have_no_robust_scores(lake):
+    assert detectors.robust(lake.readings()).isEmpty()
